@@ -1,0 +1,43 @@
+"""An account of every line of the trip files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallygrid.operators.trips.charges import in_bucket_range
+from tallygrid.sources.trip_files import (
+    HEADER_PREFIX,
+    TRIP_FIELDS,
+    is_data_line,
+    trip_texts,
+    with_charge_fields,
+)
+
+
+def audit_trip_files(lines: DataFrame) -> DataFrame:
+    """For each file, how many lines the distance job skips, rejects, filters out or uses.
+
+    ``n_odd_width`` counts used lines of an unusual width, whose last field may not be the total.
+    """
+    line, fate = F.col("line"), F.col("fate")
+    fates = (
+        F.when(line.startswith(HEADER_PREFIX), "headers")
+        .when(~is_data_line(line), "skipped")
+        .when(F.col("distance").isNull() | F.col("amount").isNull(), "malformed")
+        .when(~in_bucket_range(F.col("distance")), "out_of_range")
+        .when(F.size(trip_texts(line)) != len(TRIP_FIELDS), "odd_width")
+        .otherwise("used")
+    )
+    unused = ("headers", "skipped", "malformed", "out_of_range")
+    return (
+        with_charge_fields(lines)
+        .withColumn("fate", fates)
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_lines"),
+            *(F.count_if(fate == name).alias(f"n_{name}") for name in unused),
+            F.count_if(fate.isin("used", "odd_width")).alias("n_used"),
+            F.count_if(fate == "odd_width").alias("n_odd_width"),
+        )
+    )

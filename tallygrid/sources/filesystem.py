@@ -1,0 +1,68 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through the session's Hadoop file systems, so they work on every path Spark can write to.
+Only names and small markers pass through here, never table rows.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+from tallygrid.errors import OutputExistsError
+
+
+class FileSystem:
+    """The file system that holds ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._hadoop.exists(self._path(path))
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        entries = self._hadoop.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def make_folder(self, folder: str) -> None:
+        self._hadoop.mkdirs(self._path(folder))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename ``source``, refusing a target that exists."""
+        if self.exists(target):
+            raise OutputExistsError(f"{target} already exists")
+        if not self._hadoop.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def remove(self, path: str) -> None:
+        self._hadoop.delete(self._path(path), True)
+
+    def read_text(self, path: str) -> str:
+        stream = self._hadoop.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that readers see either whole or not at all."""
+        folder, name = path.rsplit("/", 1)
+        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        stream = self._hadoop.create(self._path(draft), False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that is taken, before any work is spent on it."""
+    if FileSystem(spark, path).exists(path):
+        raise OutputExistsError(f"{path} already exists")

@@ -1,0 +1,106 @@
+"""Intermediate tables in the shared folder that the session names in ``spark.checkpoint.dir``.
+
+Writing a result there and reading it back cuts its lineage and survives the loss of any executor.
+It also tells Spark the table's true size, by which Spark decides whether to broadcast it.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tallygrid.errors import SharedFolderError
+from tallygrid.sources.filesystem import FileSystem
+from tallygrid.sources.tables import load_table
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise SharedFolderError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrid-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh path in the shared folder. Nothing is created yet."""
+    return f"{shared_folder(spark)}/tallygrid/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, and return them as read from the shared folder."""
+    return _write(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def materialize_and_measure(
+    rows: DataFrame, purpose: str, **metrics: Column
+) -> tuple[DataFrame, dict]:
+    """As ``materialize``, also returning aggregates that are measured during the write."""
+    return _write_and_measure(rows, scratch_path(rows.sparkSession, purpose), metrics)
+
+
+class Scratch:
+    """The intermediate tables of one computation, removed when its ``with`` block ends.
+
+    Only tables that this object wrote are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._purpose = purpose
+        self._files = FileSystem(spark, shared_folder(spark))
+        self._written: list[str] = []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self._keep_newest(0)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and return them as read back."""
+        return _write(rows, self._new_path())
+
+    def save_and_measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """As ``save``, also returning aggregates that are measured during the write."""
+        return _write_and_measure(rows, self._new_path(), metrics)
+
+    def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        """Save and measure the next state of a loop, and remove the earlier ones."""
+        saved = self.save_and_measure(rows, **metrics)
+        self._keep_newest(1)
+        return saved
+
+    def keep_last(self) -> None:
+        """Let the table written last outlive the ``with`` block, as the computation's result."""
+        self._written.pop()
+
+    def _new_path(self) -> str:
+        self._written.append(scratch_path(self._spark, self._purpose))
+        return self._written[-1]
+
+    def _keep_newest(self, count: int) -> None:
+        while len(self._written) > count:
+            self._files.remove(self._written.pop(0))
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return load_table(rows.sparkSession, path, rows.schema)
+
+
+def _write_and_measure(
+    rows: DataFrame, path: str, metrics: dict[str, Column]
+) -> tuple[DataFrame, dict]:
+    if not metrics:
+        return _write(rows, path), {}
+    observation = Observation()
+    observed = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
+    return _write(observed, path), observation.get

@@ -1,0 +1,143 @@
+"""A Parquet table that incremental and streaming jobs update one delivery at a time."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallygrid.errors import ConcurrentWriteError, OutputExistsError
+from tallygrid.functions.numeric import quotient
+from tallygrid.sources.filesystem import FileSystem
+from tallygrid.sources.tables import empty_table, rebalance
+
+MAX_SHARDS = 4096
+
+_SHARD = "table_shard"
+
+
+def shard_by_range(key: Column, span: int) -> Column:
+    """Shards of ``span`` neighbouring integer keys, so a delivery of recent keys touches few.
+
+    The ranges wrap around after ``MAX_SHARDS``, however widely the keys are spread.
+    """
+    return F.pmod(quotient(F.coalesce(key, F.lit(0)), span), F.lit(MAX_SHARDS))
+
+
+@dataclass(frozen=True)
+class Commit:
+    """One finished state of a table: the delivery that led to it, and each shard's folder."""
+
+    version: int = 0
+    delivery: str | None = None
+    folders: dict[str, str] = field(default_factory=dict)
+
+
+class StoredTable:
+    """A table whose updates are atomic and may be repeated.
+
+    An update writes the shards it changes to a new folder and then publishes a small commit file,
+    so a stop at any moment leaves the last finished state readable. An update that names the same
+    ``delivery`` as the last commit is skipped, which makes a replayed stream batch harmless. Earlier
+    states stay readable. The table expects one writer at a time.
+
+    ``shard`` is an integer expression over the table's columns; without it there is one shard.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        shard: Column | None = None,
+        write_options: Mapping[str, str] | None = None,
+    ) -> None:
+        self.spark = spark
+        self._path = path
+        self._schema = StructType.fromDDL(schema)
+        self._write_options = write_options or {}
+        self._shard = shard
+        self._files = FileSystem(spark, path)
+
+    def history(self) -> list[Commit]:
+        """All commits, oldest first."""
+        return [self._load(name) for name in self._commit_names()]
+
+    def latest(self) -> Commit:
+        """The last commit, or an empty one for a table that was never written."""
+        names = self._commit_names()
+        return self._load(names[-1]) if names else Commit()
+
+    def read(self, shards: Collection[str] | None = None, at: Commit | None = None) -> DataFrame:
+        """The rows of the given shards, by default all, now or as of the commit ``at``."""
+        folders = (at or self.latest()).folders
+        paths = [f"{self._path}/{f}" for s, f in folders.items() if shards is None or s in shards]
+        if not paths:
+            return empty_table(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        delivery: str | None = None,
+    ) -> set[str]:
+        """Replace the shards that ``changes`` touches by ``combine(their rows, changes)``.
+
+        Returns those shards.
+        """
+        base = self.latest()
+        shards = self._shards_of(changes) if base.folders else None
+        self._commit(base, lambda: combine(self.read(shards, base), changes), shards, delivery)
+        return set(self.latest().folders) if shards is None else shards
+
+    def replace(
+        self, rows: DataFrame, delivery: str | None = None, shards: Collection[str] | None = None
+    ) -> None:
+        """Make ``rows`` the content of the given shards, by default of the whole table."""
+        self._commit(self.latest(), lambda: rows, shards, delivery)
+
+    def _shards_of(self, rows: DataFrame) -> set[str]:
+        if self._shard is None:
+            return {"0"}
+        return {str(shard) for shard in rows.agg(F.collect_set(self._shard)).first()[0]}
+
+    def _commit(
+        self,
+        base: Commit,
+        compute: Callable[[], DataFrame],
+        shards: Collection[str] | None,
+        delivery: str | None,
+    ) -> None:
+        if delivery is not None and delivery == base.delivery:
+            return
+        kept = {s: f for s, f in base.folders.items() if shards is not None and s not in shards}
+        commit = Commit(base.version + 1, delivery, kept | self._write(compute()))
+        target = f"{self._path}/commits/{commit.version:012d}.json"
+        try:
+            self._files.publish_text(target, json.dumps(asdict(commit)))
+        except OutputExistsError as error:
+            raise ConcurrentWriteError(f"{self._path} changed during this update") from error
+
+    def _write(self, rows: DataFrame) -> dict[str, str]:
+        folder = f"data/{uuid.uuid4().hex}"
+        path = f"{self._path}/{folder}"
+        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema))
+        if self._shard is None:
+            rows.write.options(**self._write_options).parquet(path)
+            return {"0": folder}
+        sharded = rebalance(rows.withColumn(_SHARD, self._shard), _SHARD)
+        sharded.write.options(**self._write_options).partitionBy(_SHARD).parquet(path)
+        names = [name for name in self._files.names(path) if name.startswith(_SHARD)]
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+    def _commit_names(self) -> list[str]:
+        return [n for n in self._files.names(f"{self._path}/commits") if n.endswith(".json")]
+
+    def _load(self, name: str) -> Commit:
+        return Commit(**json.loads(self._files.read_text(f"{self._path}/commits/{name}")))

@@ -1,0 +1,62 @@
+"""Plain Parquet tables."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallygrid.sources.filesystem import require_absent
+
+
+def save_table(rows: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:
+    """Write a new table and return it as read back. An existing path is refused."""
+    spark = rows.sparkSession
+    require_absent(spark, path)
+    if partition_by is None:
+        rows.write.parquet(path)
+        return load_table(spark, path, rows.schema)
+    rebalance(rows, partition_by).write.partitionBy(partition_by).parquet(path)
+    return load_table(spark, path, rows.schema).select(*rows.columns)
+
+
+def load_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read a table. Giving its schema saves Spark the job that would infer it."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows, which the optimizer drops from any plan."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while several actions read them. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def rebalance(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
+    """Shuffle equal values together, letting Spark split large partitions and merge small ones.
+
+    The shuffle starts from the session's number of partitions, or from ``at_least`` if that is more.
+    """
+    spark = rows.sparkSession
+    partitions = max(at_least, shuffle_partitions(spark))
+    if spark.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return rows.hint("rebalance", partitions, *columns)
+    return rows.repartition(partitions, *columns)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session divides a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,0 +1,65 @@
+"""The finished stages of a job, from which it goes on after a stop."""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from tallygrid.sources.filesystem import FileSystem
+from tallygrid.sources.scratch import scratch_path
+
+FINISHED_MARKER = "_FINISHED"
+
+
+class WorkFolder:
+    """A folder with one table for each finished stage.
+
+    Every attempt at a stage writes to a path of its own, and a marker names the attempt that
+    finished. What a stopped attempt leaves behind is never read, so it need not be cleared.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._path = path
+        self._files = FileSystem(spark, path)
+
+    @classmethod
+    def for_inputs(
+        cls, spark: SparkSession, path: str | None, inputs: Sequence[str], *settings: object
+    ) -> WorkFolder:
+        """The part of ``path`` that belongs to these input files and settings.
+
+        A run whose files or settings have changed starts afresh instead of using stale stages.
+        Without a path the stages go to the shared folder, and no later run finds them.
+        """
+        if path is None:
+            return cls(spark, scratch_path(spark, "work"))
+        identity = repr(([_fingerprint(spark, one) for one in inputs], settings))
+        return cls(spark, f"{path}/{hashlib.sha256(identity.encode()).hexdigest()[:16]}")
+
+    def finished(self, stage: str) -> str | None:
+        """The path of the stage's table, or None if no attempt has finished."""
+        marker = f"{self._path}/{stage}/{FINISHED_MARKER}"
+        if not self._files.exists(marker):
+            return None
+        return f"{self._path}/{stage}/{self._files.read_text(marker)}"
+
+    def run(self, stage: str, write: Callable[[str], object]) -> str:
+        """The path of the stage's table, after calling ``write(path)`` unless it is finished."""
+        path = self.finished(stage)
+        if path is None:
+            attempt = f"attempt-{uuid.uuid4().hex}"
+            path = f"{self._path}/{stage}/{attempt}"
+            write(path)
+            self._files.publish_text(f"{self._path}/{stage}/{FINISHED_MARKER}", attempt)
+        return path
+
+
+def _fingerprint(spark: SparkSession, path: str) -> int | None:
+    """A hash of the names, sizes and change times of the files. Their content is not read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
