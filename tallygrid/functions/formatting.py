@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ships with Spark, and prints doubles exactly as the JVM does from version 19 on.
+_NUMBER_PRINTER = "com.fasterxml.jackson.core.io.NumberOutput"
+
 
 def shortest_decimal(value: Column) -> Column:
     """A double with the fewest digits that identify it: ``23.0``, ``2.5E7``, ``4.0E-4``.
 
-    Before version 19 the JVM sometimes prints surplus digits in scientific notation (2E23 comes out
-    as 1.9999999999999998E23), so long results are tried again with 15, 16 and 17 digits.
+    Older JVMs sometimes print surplus digits in scientific notation (2E23 comes out as
+    1.9999999999999998E23), so a cast is trusted only with plain numbers.
     """
     text = value.cast("string")
-    attempts = [F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16)]
-    exact = F.coalesce(*(F.when(one.try_cast("double") == value, one) for one in attempts), text)
-    unpadded = F.regexp_replace(exact, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
-    return F.when((F.length(text) > 17) & text.contains("E"), unpadded).otherwise(text)
+    exact = F.reflect(F.lit(_NUMBER_PRINTER), F.lit("toString"), value, F.lit(True))
+    return F.when(text.contains("E"), exact).otherwise(text)
 
 
 def three_decimals(value: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 
 from pyspark.sql import Column
@@ -22,7 +23,9 @@ def is_finite(value: Column) -> Column:
 
 def finite_or_null(value: Column) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.when(is_finite(value), value)
+    # The remainder keeps a finite value and makes an infinite one NaN. Unlike a range test it names
+    # ``value`` once, which matters when that is a costly parse inside an array function.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def fails(condition: Column) -> Column:
@@ -60,6 +63,11 @@ def cents(amount: Column) -> Column:
     return F.when(size <= MAX_AMOUNT, sign * _nearest(size * 100)).otherwise(0)
 
 
+def hashed_fraction(seed: int, *values: Column | str) -> Column:
+    """A number strictly between 0 and 1 that looks random but is the same when a task runs again."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / 2.0**52
+
+
 def _nearest(value: Column) -> Column:
     # floor(value + 0.5) would be wrong for the largest double below one half.
     whole = F.floor(value)

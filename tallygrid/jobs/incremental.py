@@ -76,18 +76,17 @@ class DistanceTotals:
 
 
 class CurrentTrips:
-    """The current version of every trip, with all its fields and its ``first_received_at``."""
+    """The current version of every trip: the ``fields`` to keep, and its ``first_received_at``."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, fields: str = TRIP_SCHEMA) -> None:
         self.shard = shard_by_range(F.col("trip_id"), TRIPS_PER_SHARD)
-        schema = f"{TRIP_SCHEMA}, first_received_at timestamp_ntz"
+        schema = f"{fields}, first_received_at timestamp_ntz"
         self.table = StoredTable(spark, path, schema, self.shard)
 
     def merge(self, trips: DataFrame) -> set[str]:
         """Insert new trips and update known ones, in any order. Returns the shards touched."""
-        return self.table.merge(
-            as_versions(trips), lambda stored, new: current_versions(union_all(stored, new))
-        )
+        versions = as_versions(trips).select(*self.table.columns)
+        return self.table.merge(versions, lambda old, new: current_versions(union_all(old, new)))
 
 
 class CurrentCells:

@@ -63,24 +63,29 @@ def _iterate_subspace(
     # Adding a trace of the old vectors keeps them independent when the matrix has a lower rank.
     shift = _SHIFT * (cells.agg(F.sum(F.pow("v", 2))).first()[0] or 1.0)
     basis = cells.select("j").distinct().withColumn("x", hashed_vector("j", width, seed))
-    product, values = sum_scaled("x", "v", width).alias("x"), np.full(width, np.inf)
+    product, growth = sum_scaled("x", "v", width).alias("x"), np.full(width, np.inf)
     with (
         PinnedTable(cells, "j") as by_column,
         PinnedTable(cells, "i") as by_row,
         Scratch(cells.sparkSession, "subspace") as scratch,
     ):
+
+        def image(vectors: DataFrame) -> DataFrame:
+            return by_column.join(vectors).groupBy("i").agg(product)
+
         for _ in range(_MAX_STEPS):
-            image = by_column.join(basis).groupBy("i").agg(product)
-            terms = union_all(by_row.join(image).drop("i"), basis.withColumn("v", F.lit(shift)))
-            grown, seen = scratch.advance(
-                terms.groupBy("j").agg(product), square=sum_outer_products("x", width)
-            )
+            terms = by_row.join(image(basis)).select("j", "x", "v")
+            grown = union_all(terms, basis.withColumn("v", F.lit(shift))).groupBy("j").agg(product)
+            grown, seen = scratch.advance(grown, square=sum_outer_products("x", width))
             squares, rotation = np.linalg.eigh(np.reshape(seen["square"], (width, width)))
-            lengths = np.sqrt(np.maximum(squares[::-1], squares[-1] * np.finfo(float).eps))
-            basis = grown.withColumn("x", times_matrix("x", rotation[:, ::-1] / lengths))
-            previous, values = values, np.sqrt(np.maximum(lengths - shift, 0))
-            noise = np.sqrt(shift) * _TOLERANCE
-            if np.allclose(previous[:count], values[:count], rtol=_TOLERANCE, atol=noise):
+            floor = squares[-1] * np.finfo(float).eps
+            previous, growth = growth, np.sqrt(np.maximum(squares[::-1], floor))
+            basis = grown.withColumn("x", times_matrix("x", rotation[:, ::-1] / growth))
+            if np.allclose(previous[:count], growth[:count], rtol=_TOLERANCE, atol=shift / 10):
                 break
         scratch.keep_last()
-    return values[:count], basis.withColumn("x", F.slice("x", 1, count))
+        square = image(basis).agg(sum_outer_products("x", width)).first()[0]
+    # One last rotation within the subspace, measured on the matrix itself and so free of the shift.
+    squares, rotation = np.linalg.eigh(np.reshape(square, (width, width)))
+    leading = basis.withColumn("x", times_matrix("x", rotation[:, ::-1][:, :count]))
+    return np.sqrt(np.maximum(squares[::-1][:count], 0)), leading

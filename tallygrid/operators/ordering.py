@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import HotKeys, find_hot_keys
@@ -35,38 +35,27 @@ def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
     return ranges.select(*rows.columns, number.alias(name))
 
 
-def with_running_weight(rows: DataFrame, key: str, order: str, weight: Column) -> DataFrame:
-    """Add each row's place among the rows of its ``key``, by a numeric, non-null ``order`` column.
+def with_rank(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """Add ``rank``: 1 plus the number of rows of the same ``key`` with a smaller ``order``.
+
+    ``order`` is numeric and not null. A hot key is cut into ranges of it, which separate tasks sort.
+    ``rows`` is read more than once, so pass a scan or a saved table.
+    """
+    placed = _place(rows, key, order, F.lit(1), lambda window: F.rank().over(window) - 1)
+    return placed.select(*rows.columns, (F.col("weight_before").cast("bigint") + 1).alias("rank"))
+
 
-    ``weight_before`` sums the integer ``weight`` of the key's rows with a smaller ``order``, and
-    ``weight_total`` that of all its rows. With a weight of 1, ``weight_before`` is a rank from 0.
+def with_running_weight(rows: DataFrame, key: str, order: str, weight: Column) -> DataFrame:
+    """As ``with_rank``, for rows with an integer ``weight`` and an ``order`` without ties.
 
-    A hot key is cut into ranges of ``order`` that are summed by separate tasks. ``rows`` is read more
-    than once, so pass a scan or a saved table.
+    ``weight_before`` sums the weights of the key's earlier rows, and ``weight_total`` all of them.
     """
-    hot = find_hot_keys(rows, key)
-    weighted = rows.withColumn("_weight", weight)
-    columns = [*rows.columns, "weight_before", "weight_total"]
-    if not hot:
-        return _sum_within(weighted, [key], order).select(*columns)
 
-    sliced = weighted.withColumn("_slice", _slice_number(rows, hot, order))
-    # At most two rows per shuffle partition: one for each slice of a hot key.
-    slices = sliced.where(hot.contains()).groupBy(key, "_slice").agg(F.sum("_weight").alias("_weight"))
-    offsets = _sum_within(slices, [key], "_slice").select(
-        F.col(key).alias("_hot_key"),
-        F.col("_slice").alias("_hot_slice"),
-        F.col("weight_before").alias("_offset"),
-        F.col("weight_total").alias("_total"),
-    )
-    same_slice = F.col(key).eqNullSafe(F.col("_hot_key")) & (F.col("_slice") == F.col("_hot_slice"))
-    return (
-        _sum_within(sliced, [key, "_slice"], order)
-        .join(F.broadcast(offsets), same_slice, "left")
-        .withColumn("weight_before", F.col("weight_before") + F.coalesce("_offset", F.lit(0)))
-        .withColumn("weight_total", F.coalesce("_total", "weight_total"))
-        .select(*columns)
-    )
+    def weight_before(window: WindowSpec) -> Column:
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(weight).over(so_far) - weight
+
+    return _place(rows, key, order, weight, weight_before)
 
 
 def values_at_ranks(
@@ -87,13 +76,40 @@ def values_at_ranks(
     )
 
 
-def _sum_within(rows: DataFrame, group: list[str], order: str) -> DataFrame:
-    ordered = Window.partitionBy(*group).orderBy(order)
-    first, here, last = Window.unboundedPreceding, Window.currentRow, Window.unboundedFollowing
-    through = F.sum("_weight").over(ordered.rangeBetween(first, here))
-    ties = F.sum("_weight").over(Window.partitionBy(*group, order))
-    total = F.sum("_weight").over(ordered.rowsBetween(first, last))
-    return rows.withColumns({"weight_before": through - ties, "weight_total": total})
+def _place(
+    rows: DataFrame, key: str, order: str, weight: Column, before: Callable[[WindowSpec], Column]
+) -> DataFrame:
+    """Add ``weight_before`` and ``weight_total``; ``before`` gives the former within one window."""
+
+    def within(*group: str) -> dict[str, Column]:
+        window = Window.partitionBy(*group).orderBy(order)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return {"weight_before": before(window), "weight_total": F.sum(weight).over(whole)}
+
+    hot = find_hot_keys(rows, key)
+    if not hot:
+        return rows.withColumns(within(key))
+
+    sliced = rows.withColumn("_slice", _slice_number(rows, hot, order))
+    slices = sliced.where(hot.contains()).groupBy(key, "_slice").agg(F.sum(weight).alias("_weight"))
+    by_key = Window.partitionBy(key)
+    offsets = slices.select(
+        F.col(key).alias("_hot_key"),
+        F.col("_slice").alias("_hot_slice"),
+        (F.sum("_weight").over(by_key.orderBy("_slice")) - F.col("_weight")).alias("_offset"),
+        F.sum("_weight").over(by_key).alias("_total"),
+    )
+    same_slice = F.col(key).eqNullSafe(F.col("_hot_key")) & (F.col("_slice") == F.col("_hot_slice"))
+    # The offsets have one row per slice, and there are at most two slices per shuffle partition.
+    return (
+        sliced.withColumns(within(key, "_slice"))
+        .join(F.broadcast(offsets), same_slice, "left")
+        .select(
+            *rows.columns,
+            (F.col("weight_before") + F.coalesce("_offset", F.lit(0))).alias("weight_before"),
+            F.coalesce("_total", "weight_total").alias("weight_total"),
+        )
+    )
 
 
 def _slice_number(rows: DataFrame, hot: HotKeys, order: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_FRACTION_BITS = 52
+from tallygrid.functions.numeric import hashed_fraction
 
 
 def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> DataFrame:
@@ -13,22 +13,24 @@ def stratified_sample(rows: DataFrame, stratum: str, size: int, seed: int) -> Da
 
     ``weight`` tells how many rows of its stratum each drawn row stands for.
 
-    Every row gets an exponentially distributed waiting time from a hash, and the earliest win. Copies
-    of a row would share that hash, so they are counted first. Of n copies the first arrives after 1/n
-    of a waiting time, the next after a further 1/(n-1), and so on; only the first ``size`` can win.
-    Spark keeps the earliest rows of each task before it shuffles a stratum together.
+    Every row gets an exponentially distributed waiting time from a hash, and the earliest win.
+    Copies of a row would share that hash, so they are counted first. Of n copies the first arrives
+    after 1/n of a waiting time, the next after a further 1/(n-1), and so on. Later copies are
+    looked at only for the rows whose first copy is among the winners.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    turns = F.sequence(F.lit(0), F.least(F.col("_copies"), F.lit(size)) - 1)
-    bits = F.xxhash64(F.lit(seed), F.to_json(F.struct(*rows.columns)), "_turn")
-    uniform = (F.shiftrightunsigned(bits, 64 - _FRACTION_BITS) + 0.5) / 2.0**_FRACTION_BITS
-    wait = -F.log(uniform) / (F.col("_copies") - F.col("_turn"))
-    arrivals = (
-        copies.withColumn("_turn", F.explode(turns))
-        .withColumn("_arrival", F.sum(wait).over(Window.partitionBy(*rows.columns).orderBy("_turn")))
-    )
-    earliest = Window.partitionBy(stratum).orderBy("_arrival", *rows.columns)
-    drawn = arrivals.withColumn("_place", F.row_number().over(earliest)).where(F.col("_place") <= size)
+    copies, turn = F.col("_copies"), F.col("_turn")
+    wait = -F.log(hashed_fraction(seed, turn, *rows.columns)) / (copies - turn)
+
+    def earliest(arrivals: DataFrame) -> DataFrame:
+        # Spark applies this limit within each task before it shuffles a stratum together.
+        place = F.row_number().over(Window.partitionBy(stratum).orderBy("_arrival", *rows.columns))
+        return arrivals.withColumn("_place", place).where(F.col("_place") <= size)
+
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    leaders = earliest(counted.withColumn("_turn", F.lit(0)).withColumn("_arrival", wait))
+    turns = F.sequence(F.lit(0), F.least(copies, F.lit(size)).cast("int") - 1)
+    arrival = F.sum(wait).over(Window.partitionBy(*rows.columns).orderBy(turn))
+    drawn = earliest(leaders.withColumn("_turn", F.explode(turns)).withColumn("_arrival", arrival))
     weights = rows.groupBy(F.col(stratum).alias("_stratum")).agg(
         F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geo import PICKUP
+from tallygrid.functions.numeric import hashed_fraction
 
 # The first centres are chosen from a weighted summary of at most this many places.
 SUMMARY_SIZE = 2048
@@ -73,8 +74,8 @@ def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
 
 def _summarize(places: DataFrame, seed: int) -> np.ndarray:
     """Rows of x, y and weight that stand for all places without bias (priority sampling)."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("place", F.lit(seed)), 12) + 1) / 2.0**52
-    ranked = places.select("x", "y", "n", (F.col("n") / uniform).alias("priority"))
+    priority = F.col("n") / hashed_fraction(seed, "place")
+    ranked = places.select("x", "y", "n", priority.alias("priority"))
     drawn = np.array(ranked.orderBy(F.desc("priority")).take(SUMMARY_SIZE + 1)).reshape(-1, 4)
     if len(drawn) > SUMMARY_SIZE:
         drawn[:, 2] = np.maximum(drawn[:, 2], drawn[-1, 3])

@@ -1,36 +1,71 @@
-"""Predicting the charge and the duration of a trip from what is known when it starts.
+"""Predicting the charge and the duration of a trip from its distance, time and tariff.
 
-Tariffs, tips and traffic all scale a trip's cost or time, so the models are linear in the logarithm of
-the target. That also keeps a few absurd meter readings from pulling the fit. Training takes one pass:
-Spark sums the normal equations, whose size is fixed by the number of features.
+Tariffs, tips and traffic all scale a trip's cost or time, so the models are additive in the
+logarithm of the target. That also keeps a few absurd meter readings from pulling the fit.
+
+Apart from the distance every input is a *factor* with a few levels. Spark sums the trips for each
+combination of levels, about ten thousand at most, and least squares needs nothing but those sums.
+Vendors, whose number is not bounded, get their effects from a second aggregation.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import is_finite
+from tallygrid.operators.skew import lookup
 from tallygrid.operators.trips.timing import has_moved, has_plausible_duration, trip_minutes
+from tallygrid.sources.tables import load_table, save_table
 
-# Miles at which the distance curve may bend.
-DISTANCE_KNOTS = (0.5, 1, 2, 4, 8, 16)
+# Miles at which a new band of distances begins.
+DISTANCE_BANDS = (0.5, 1, 2, 4, 8, 16)
 
-# Codes that get an effect of their own. Any other value, null included, shares the base level.
+# Codes with a level of their own. All other values, null included, share one more.
 RATE_CODES = (1, 2, 3, 4, 5)
 PAYMENT_TYPES = (1, 2, 3, 4)
 
-# Vendors are hashed into this many effects, however many vendors there are.
-VENDOR_SLOTS = 512
+# Effects are shrunk as if each level, and each vendor, had this many more trips without any.
+LEVEL_PRIOR_TRIPS = 0.1
+VENDOR_PRIOR_TRIPS = 10
+
+# One trip counts toward its vendor's effect with at most this logarithmic error.
+MAX_RESIDUAL = 0.5
 
 _MAX_EXPONENT = 700.0
+_FACTOR_SCHEMA = "factor string, intercepts array<double>, slopes array<double>"
+
+
+@dataclass(frozen=True)
+class Factor:
+    """An input with levels from 0. Each has an intercept, and if ``sloped`` a slope in distance."""
+
+    name: str
+    n_levels: int
+    level: Callable[[], Column]
+    sloped: bool = False
+
+
+@dataclass(frozen=True)
+class Effects:
+    """A fitted model: one row per factor, and one ``vendor_id, vendor_effect`` per vendor."""
+
+    factors: DataFrame
+    vendors: DataFrame
+
+    def save(self, folder: str) -> None:
+        save_table(self.factors, f"{folder}/factors")
+        save_table(self.vendors, f"{folder}/vendors")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Effects:
+        vendors = load_table(spark, f"{folder}/vendors", "vendor_id bigint, vendor_effect double")
+        return cls(load_table(spark, f"{folder}/factors", _FACTOR_SCHEMA), vendors)
 
 
 @dataclass(frozen=True)
@@ -39,53 +74,70 @@ class TripModel:
 
     target: str
     examples: Callable[[DataFrame], DataFrame]
-    uses_billing: bool
+    factors: Sequence[Factor]
+
+    def fit(self, trips: DataFrame) -> Effects:
+        """Learn from the trips that are fit to be examples."""
+        examples, x, y = self.examples(trips), _log_distance(), F.log(self.target)
+        sums = examples.groupBy(*(factor.level().alias(factor.name) for factor in self.factors)).agg(
+            F.count("*").alias("n"),
+            *(F.sum(t).alias(name) for name, t in {"x": x, "xx": x * x, "y": y, "xy": x * y}.items()),
+        )
+        solved = _solve(sums.toArrow(), self.factors)
+        residual = y - self._log_estimate(solved)
+        clipped = F.greatest(F.least(residual, F.lit(MAX_RESIDUAL)), F.lit(-MAX_RESIDUAL))
+        vendors = examples.dropna(subset="vendor_id").groupBy("vendor_id").agg(
+            (F.sum(clipped) / (F.count("*") + VENDOR_PRIOR_TRIPS)).alias("vendor_effect")
+        )
+        return Effects(trips.sparkSession.createDataFrame(solved, _FACTOR_SCHEMA), vendors)
+
+    def predict(self, effects: Effects, trips: DataFrame) -> DataFrame:
+        """The trips that have a pickup time and a distance, each with a finite ``predicted``."""
+        vendor_effect = F.coalesce("vendor_effect", F.lit(0.0))
+        estimate = self._log_estimate(effects.factors.toArrow()) + vendor_effect
+        predicted = F.exp(F.least(estimate, F.lit(_MAX_EXPONENT)))
+        known = lookup(_predictable(trips), effects.vendors, "vendor_id", "left")
+        return known.select(*trips.columns, predicted.alias("predicted"))
 
-    def fit(self, trips: DataFrame, ridge: float = 1e-4) -> LinearRegressionModel:
-        """Learn from the usable trips. The result has Spark ML's ``save`` and ``load``."""
-        examples = self.examples(trips)
-        if examples.isEmpty():
-            raise ValueError(f"no trip is fit to learn {self.target} from")
-        labelled = self._with_features(examples).select("features", F.log(self.target).alias("label"))
-        return LinearRegression(solver="normal", regParam=ridge).fit(labelled)
+    def _log_estimate(self, solved: pa.Table) -> Column:
+        fitted = {row["factor"]: row for row in solved.to_pylist()}
+        intercept = sum(F.lit(fitted[f.name]["intercepts"])[f.level()] for f in self.factors)
+        slope = sum(F.lit(fitted[f.name]["slopes"])[f.level()] for f in self.factors if f.sloped)
+        return intercept + slope * _log_distance()
 
-    def predict(self, fitted: LinearRegressionModel, trips: DataFrame) -> DataFrame:
-        """The trips that have a pickup time and a distance, each with a finite ``predicted``."""
-        scored = fitted.transform(self._with_features(_predictable(trips)))
-        predicted = F.exp(F.least("prediction", F.lit(_MAX_EXPONENT)))
-        return scored.select(*trips.columns, predicted.alias("predicted"))
-
-    def _with_features(self, trips: DataFrame) -> DataFrame:
-        size, pickup = F.log1p("trip_distance"), F.col("pickup_at")
-        bends = [F.greatest(size - math.log1p(knot), F.lit(0.0)) for knot in DISTANCE_KNOTS]
-        is_weekend = F.weekday(pickup.cast("date")) >= 5
-        hour_slot = F.hour(pickup) + F.when(is_weekend, 24).otherwise(0)
-        parts = [
-            F.array(size, *bends),
-            _one_of("rate_code", RATE_CODES, F.lit(1.0)),
-            _one_of("rate_code", RATE_CODES, size),
-            _one_of("_hour_slot", range(48), F.lit(1.0)),
-        ]
-        vectors = ["_effects"]
-        if self.uses_billing:
-            parts.append(_one_of("payment_type", PAYMENT_TYPES, F.lit(1.0)))
-            vectors.append("_vendor")
-            trips = FeatureHasher(
-                numFeatures=VENDOR_SLOTS,
-                inputCols=["vendor_id"],
-                categoricalCols=["vendor_id"],
-                outputCol="_vendor",
-            ).transform(trips)
-        trips = trips.withColumn("_hour_slot", hour_slot)
-        trips = trips.withColumn("_effects", array_to_vector(F.concat(*parts)))
-        return VectorAssembler(inputCols=vectors, outputCol="features").transform(trips)
-
-
-def _one_of(column: str, codes: Sequence[int], value: Column) -> Column:
-    """An array with one element per code: ``value`` where the column has that code, else 0."""
-    return F.transform(
-        F.lit(list(codes)), lambda code: F.when(F.col(column) == code, value).otherwise(0.0)
-    )
+
+def _solve(sums: pa.Table, factors: Sequence[Factor]) -> pa.Table:
+    """Each factor's intercepts and slopes, by ridge regression on the sums per combination."""
+    flat = np.hstack([np.eye(f.n_levels)[sums[f.name].to_numpy()] for f in factors])
+    sloped = flat * np.concatenate([np.full(f.n_levels, f.sloped) for f in factors])
+    n, x, xx, y, xy = (sums[name].to_numpy() for name in ("n", "x", "xx", "y", "xy"))
+    mixed = (flat.T * x) @ sloped
+    normal = np.block([[(flat.T * n) @ flat, mixed], [mixed.T, (sloped.T * xx) @ sloped]])
+    normal += LEVEL_PRIOR_TRIPS * np.eye(len(normal))
+    weights = np.linalg.solve(normal, np.concatenate([flat.T @ y, sloped.T @ xy]))
+    bounds = np.cumsum([factor.n_levels for factor in factors])[:-1]
+    intercepts, slopes = (np.split(half, bounds) for half in weights.reshape(2, -1))
+    return pa.table({"factor": [f.name for f in factors], "intercepts": intercepts, "slopes": slopes})
+
+
+def _log_distance() -> Column:
+    return F.log1p("trip_distance")
+
+
+def _distance_band() -> Column:
+    return sum((F.col("trip_distance") >= start).cast("int") for start in DISTANCE_BANDS)
+
+
+def _hour_of_workday_or_weekend() -> Column:
+    pickup = F.col("pickup_at")
+    return F.hour(pickup) + F.when(F.weekday(pickup.cast("date")) >= 5, 24).otherwise(0)
+
+
+def _coded(column: str, codes: Sequence[int], sloped: bool = False) -> Factor:
+    def level() -> Column:
+        return F.coalesce(F.array_position(F.lit(list(codes)), F.col(column)), F.lit(0))
+
+    return Factor(column, len(codes) + 1, level, sloped)
 
 
 def _predictable(trips: DataFrame) -> DataFrame:
@@ -101,5 +153,14 @@ def _timed_trips(trips: DataFrame) -> DataFrame:
     return _predictable(trips).where(has_plausible_duration()).withColumn("minutes", trip_minutes())
 
 
-AMOUNT_MODEL = TripModel("total_amount", _paid_trips, uses_billing=True)
-DURATION_MODEL = TripModel("minutes", _timed_trips, uses_billing=False)
+_SHARED_FACTORS = (
+    Factor("overall", 1, lambda: F.lit(0), sloped=True),
+    Factor("band", len(DISTANCE_BANDS) + 1, _distance_band, sloped=True),
+    Factor("hour", 48, _hour_of_workday_or_weekend),
+    _coded("rate_code", RATE_CODES, sloped=True),
+)
+
+AMOUNT_MODEL = TripModel(
+    "total_amount", _paid_trips, (*_SHARED_FACTORS, _coded("payment_type", PAYMENT_TYPES))
+)
+DURATION_MODEL = TripModel("minutes", _timed_trips, _SHARED_FACTORS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.geo import DROPOFF, PICKUP
 from tallygrid.functions.numeric import cents, fails, is_finite
-from tallygrid.operators.ordering import with_running_weight
+from tallygrid.operators.ordering import with_rank
 from tallygrid.operators.trips.charges import (
     bucket_totals,
     in_bucket_range,
@@ -105,11 +105,11 @@ def daily_revenue(trips: DataFrame) -> DataFrame:
     )
     days = materialize(days, "vendor-days").withColumn("shortfall", -F.col("revenue_cents"))
     week = Window.partitionBy("vendor_id").orderBy("day").rangeBetween(-6, 0)
-    return with_running_weight(days, "day", "shortfall", F.lit(1)).select(
+    return with_rank(days, "day", "shortfall").select(
         "vendor_id",
         F.date_from_unix_date("day").alias("pickup_date"),
         "n_trips",
         "revenue_cents",
         F.sum("revenue_cents").over(week).alias("week_cents"),
-        (F.col("weight_before") + 1).cast("int").alias("day_rank"),
+        F.col("rank").cast("int").alias("day_rank"),
     )

@@ -29,10 +29,10 @@ def current_versions(versions: DataFrame) -> DataFrame:
     The remaining columns break any last tie, so the result is the same however the versions are
     ordered, repeated or merged in parts. It is a maximum, which Spark pre-aggregates, not a window.
     """
-    fixed = ("trip_id", "first_received_at", *PRECEDENCE)
-    others = [name for name in versions.columns if name not in fixed]
+    deciding = [name for name in PRECEDENCE if name in versions.columns]
+    others = set(versions.columns) - {"trip_id", "first_received_at", *deciding}
     newest = versions.groupBy("trip_id").agg(
-        F.max(F.struct(*PRECEDENCE, *sorted(others))).alias("current"),
+        F.max(F.struct(*deciding, *sorted(others))).alias("current"),
         F.min("first_received_at").alias("first_received_at"),
     )
     return newest.select("trip_id", "current.*", "first_received_at").select(*versions.columns)

@@ -27,11 +27,14 @@ def with_fields(table: str) -> str:
 
 def shortest(value: str) -> str:
     """``value`` with the fewest digits that identify it, in scientific form if large or small."""
-    attempts = ", ".join(f"printf('%.{digits}e', {value})" for digits in range(1, 17))
-    exact = f"list_filter([{attempts}], lambda text: text::DOUBLE = {value})[1]"
+    mantissa, power = (f"split_part(abs({value})::VARCHAR, 'e', {part})" for part in (1, 2))
+    padded = f"replace({mantissa}, '.', '')"
+    digits = f"trim({padded}, '0')"
+    shift = f"strpos({mantissa} || '.', '.') - 1 - strpos({padded}, {digits})"
     return f"""CASE WHEN {value} = 0 THEN '0.0'
         WHEN abs({value}) >= 0.001 AND abs({value}) < 1e7 THEN {value}::VARCHAR
-        ELSE regexp_replace({exact}, 'e[+]?(-?)0*', 'E\\1') END"""
+        ELSE if({value} < 0, '-', '') || {digits}[1] || '.' || coalesce(nullif({digits}[2:], ''), '0')
+            || 'E' || (coalesce(try_cast({power} AS INT), 0) + {shift}) END"""
 
 
 def three_places(value: str) -> str:

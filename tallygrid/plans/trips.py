@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from tallygrid.operators.sampling import stratified_sample
 from tallygrid.operators.trips import charges, timing, vendors, zones
 from tallygrid.operators.trips.audit import audit_trip_files
 from tallygrid.operators.trips.clusters import pickup_clusters
-from tallygrid.operators.trips.models import AMOUNT_MODEL, DURATION_MODEL, TripModel
+from tallygrid.operators.trips.models import AMOUNT_MODEL, DURATION_MODEL, Effects, TripModel
 from tallygrid.operators.trips.versions import PRECEDENCE, with_finite_measures
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.lines import read_lines
@@ -220,5 +219,5 @@ def _backtest(model: TripModel, trips: DataFrame) -> DataFrame:
     path = scratch_path(trips.sparkSession, "model")
     model.fit(trips.where(is_earlier)).save(path)
     later = model.examples(trips.where(~is_earlier))
-    predictions = model.predict(LinearRegressionModel.load(path), later)
+    predictions = model.predict(Effects.load(trips.sparkSession, path), later)
     return predictions.select("trip_id", model.target, "predicted")

@@ -9,7 +9,7 @@ def _nearest(value: str) -> str:
 
 
 def _cents(amount: str) -> str:
-    return f"if(abs({amount}) <= 1e9, try_cast(round({amount} * 100) AS BIGINT), 0)"
+    return f"if(abs({finite(amount)}) <= 1e9, try_cast(round({amount} * 100) AS BIGINT), 0)"
 
 
 def _number_or_nan(text: str) -> str:
@@ -17,10 +17,8 @@ def _number_or_nan(text: str) -> str:
 
 
 def _usable(end: str) -> str:
-    return (
-        f"coalesce(abs({end}_longitude) <= 180 AND abs({end}_latitude) <= 90"
-        f" AND {end}_longitude <> 0 AND {end}_latitude <> 0, false)"
-    )
+    x, y = finite(f"{end}_longitude"), finite(f"{end}_latitude")
+    return f"coalesce(abs({x}) <= 180 AND abs({y}) <= 90 AND {x} <> 0 AND {y} <> 0, false)"
 
 
 def _priced(table: str) -> str:

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numeric import fails
 from tallygrid.functions.parsing import (
     is_blank,
     parse_integer,
@@ -18,13 +19,21 @@ from tallygrid.functions.parsing import (
 )
 from tallygrid.sources.quarantine import fault, with_verdict
 
-# For each field type: its parser, and the reason given when that parser finds no value.
-_TYPES: dict[str, tuple[Callable[[Column], Column], str]] = {
-    "string": (lambda text: F.when(text != "", text), "missing"),
-    "int": (partial(parse_integer, data_type="int"), "bad_integer"),
-    "bigint": (parse_integer, "bad_integer"),
-    "double": (parse_number, "bad_number"),
-    "timestamp_ntz": (parse_time, "bad_time"),
+_PARSERS: dict[str, Callable[[Column], Column]] = {
+    "string": lambda text: F.when(text != "", text),
+    "int": partial(parse_integer, data_type="int"),
+    "bigint": parse_integer,
+    "double": parse_number,
+    "timestamp_ntz": parse_time,
+}
+
+# The reason given when a type's parser finds no value in a field.
+_REASONS = {
+    "string": "missing",
+    "int": "bad_integer",
+    "bigint": "bad_integer",
+    "double": "bad_number",
+    "timestamp_ntz": "bad_time",
 }
 
 
@@ -38,8 +47,8 @@ class Field:
     is_index: bool = False
 
     def __post_init__(self) -> None:
-        if self.data_type not in _TYPES:
-            raise ValueError(f"field {self.name} must have one of the types {', '.join(_TYPES)}")
+        if self.data_type not in _PARSERS:
+            raise ValueError(f"field {self.name} must have one of the types {', '.join(_PARSERS)}")
 
 
 VALUE_FIELDS = (Field("k", "bigint"), Field("v", "double"))
@@ -73,26 +82,36 @@ def type_fields(
     exact_width: bool = False,
 ) -> DataFrame:
     """Type the array of field ``texts`` of each line, and reject it at its first faulty field."""
-    pieces = F.col("_texts")
-    values, faults = {}, []
+    pieces, field_no = F.col("_texts"), F.col("_field_no")
+    single_texts, values, flags = {}, {}, []
+    for index, field in enumerate(fields):
+        text, value = f"_text_{index}", f"_value_{index}"
+        single_texts[text] = F.get(pieces, index)
+        values[value] = _PARSERS[field.data_type](F.col(text))
+        flags.append(_is_faulty(field, F.col(text), F.col(value)))
+    checked = (
+        lines.withColumn("_texts", texts)
+        .withColumns(single_texts)
+        .withColumns(values)
+        .withColumn("_field_no", F.array_position(F.array(*flags), True).cast("int"))
+    )
+
+    text = F.get(pieces, field_no - 1)
+    is_index = F.get(F.lit([field.is_index for field in fields]), field_no - 1)
+    reason = (
+        F.when(fails(text != ""), "missing")
+        .when(is_index & (parse_integer(text) < 0), "negative_index")
+        .otherwise(F.get(F.lit([_REASONS[field.data_type] for field in fields]), field_no - 1))
+    )
+    first_fault = F.when(field_no > 0, fault(field_no, reason))
     if exact_width:
         first_odd = F.least(F.size(pieces), F.lit(len(fields))) + 1
-        faults.append(F.when(F.size(pieces) != len(fields), fault(first_odd, "wrong_width")))
-    for field_no, field in enumerate(fields, start=1):
-        parse, _ = _TYPES[field.data_type]
-        text = F.get(pieces, field_no - 1)
-        values[f"_value_{field_no}"] = parse(text)
-        faults.append(_field_fault(field, field_no, text, F.col(f"_value_{field_no}")))
-    typed = lines.withColumn("_texts", texts).withColumns(values)
+        too_wide_or_narrow = F.when(F.size(pieces) != len(fields), fault(first_odd, "wrong_width"))
+        first_fault = too_wide_or_narrow.otherwise(first_fault)
     named = [F.col(column).alias(field.name) for column, field in zip(values, fields)]
-    return with_verdict(typed, [*keep, *named], F.coalesce(*faults))
+    return with_verdict(checked, [*keep, *named], first_fault)
 
 
-def _field_fault(field: Field, field_no: int, text: Column, value: Column) -> Column:
-    _, unreadable = _TYPES[field.data_type]
-    found = F.when(value.isNull() & (text != ""), fault(field_no, unreadable))
-    if not field.optional:
-        found = found.when(value.isNull(), fault(field_no, "missing"))
-    if field.is_index:
-        found = found.when(value < 0, fault(field_no, "negative_index"))
-    return found
+def _is_faulty(field: Field, text: Column, value: Column) -> Column:
+    lacks_value = fails(value >= 0) if field.is_index else value.isNull()
+    return lacks_value & (text != "") if field.optional else lacks_value

@@ -18,6 +18,9 @@ from tallygrid.sources.tables import empty_table, rebalance
 
 MAX_SHARDS = 4096
 
+# Even a delivery that touches a single shard is written by several tasks.
+WRITERS_PER_SHARD = 16
+
 _SHARD = "table_shard"
 
 
@@ -64,6 +67,10 @@ class StoredTable:
         self._shard = shard
         self._files = FileSystem(spark, path)
 
+    @property
+    def columns(self) -> list[str]:
+        return self._schema.names
+
     def history(self) -> list[Commit]:
         """All commits, oldest first."""
         return [self._load(name) for name in self._commit_names()]
@@ -131,7 +138,9 @@ class StoredTable:
         if self._shard is None:
             rows.write.options(**self._write_options).parquet(path)
             return {"0": folder}
-        sharded = rebalance(rows.withColumn(_SHARD, self._shard), _SHARD)
+        writer = F.pmod(F.hash(*self.columns), F.lit(WRITERS_PER_SHARD))
+        sharded = rows.withColumns({_SHARD: self._shard, "_writer": writer})
+        sharded = rebalance(sharded, _SHARD, "_writer").drop("_writer")
         sharded.write.options(**self._write_options).partitionBy(_SHARD).parquet(path)
         names = [name for name in self._files.names(path) if name.startswith(_SHARD)]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}

@@ -13,13 +13,13 @@ from tallygrid.sources.filesystem import require_absent
 
 
 def save_table(rows: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:
-    """Write a new table and return it as read back. An existing path is refused."""
+    """Write a new table and return it as read back. An existing path is refused.
+
+    ``partition_by`` suits a column with few values, since every task writes a file for each.
+    """
     spark = rows.sparkSession
     require_absent(spark, path)
-    if partition_by is None:
-        rows.write.parquet(path)
-        return load_table(spark, path, rows.schema)
-    rebalance(rows, partition_by).write.partitionBy(partition_by).parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return load_table(spark, path, rows.schema).select(*rows.columns)
 
 

@@ -19,6 +19,7 @@ from tallygrid.sources.tables import cached, load_table
 from tallygrid.sources.trip_files import TRIP_SCHEMA, parse_charges
 from tallygrid.streaming.base import StreamJob
 
+_VERSION_SCHEMA = "trip_id long, trip_distance double, total_amount double, received_at timestamp_ntz"
 _TOTALS_SCHEMA = "bucket int, n_trips bigint, total double"
 _MEANS_SCHEMA = "bucket int, n_trips bigint, mean double"
 
@@ -61,7 +62,7 @@ class CorrectedDistanceMeans(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._trips = CurrentTrips(spark, f"{folder}/trips")
+        self._trips = CurrentTrips(spark, f"{folder}/trips", _VERSION_SCHEMA)
         schema = f"shard bigint, {_TOTALS_SCHEMA}"
         self._totals = StoredTable(spark, f"{folder}/totals", schema)
         self._means = StoredTable(spark, f"{folder}/means", _MEANS_SCHEMA)
