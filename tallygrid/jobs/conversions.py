@@ -41,7 +41,7 @@ def label_vertices(
 def export_adjacency(edges: DataFrame, output: str) -> DataFrame:
     """Write two-way adjacency lists for the component job, and return them as ``id, chunk, line``."""
     require_absent(edges.sparkSession, output)
-    lines = adjacency_lines(edges)
+    lines = materialize(adjacency_lines(edges), "adjacency-lines")
     write_lines(lines, output)
     return lines
 
@@ -53,7 +53,7 @@ def export_largest_component(edges: DataFrame, output: str) -> DataFrame:
     """
     require_absent(edges.sparkSession, output)
     numbers = save_table(number_largest_component(edges), f"{output}/vertices")
-    matrix = adjacency_matrix(edges, numbers)
+    matrix = materialize(adjacency_matrix(edges, numbers), "adjacency-matrix")
     write_entries(matrix.withColumn("v", F.lit(1.0)), f"{output}/entries")
     return matrix
 

@@ -97,9 +97,9 @@ class CurrentCells:
         self.table = StoredTable(spark, path, schema, shard_by_range(F.col("i"), MATRIX_ROWS_PER_SHARD))
         self._quarantine = quarantine
 
-    def merge(self, entries: DataFrame) -> None:
+    def merge(self, entries: DataFrame, delivery: str) -> None:
         """Apply ``matrix, i, j, v, received_at`` entries. An invalid one never erases a value."""
-        self._quarantine.set_aside(invalid_entries(entries), "entries")
+        self._quarantine.for_delivery(delivery).set_aside(invalid_entries(entries), "entries")
         valid = entries.where(is_valid_entry())
         changes = valid.select("matrix", "i", "j", "v", F.col("received_at").alias("updated_at"))
         self.table.merge(changes, lambda stored, new: latest_cells(union_all(stored, new)))

@@ -81,7 +81,8 @@ def employee_departments(
         quarantine.screen(parsed_departments, "departments") as listings,
     ):
         pairs = pair_with_departments(staff, listings)
-        write_tsv(pairs, "dno", ["ename", "dname"], output, single_file=single_file)
+        names = ["ename", "dname"]
+        write_tsv(pairs, "dno", names, output, sort_values=True, single_file=single_file)
     return pairs
 
 

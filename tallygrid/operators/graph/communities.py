@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.components import compose, connected_components, contract
-from tallygrid.operators.graph.edges import both_ways, undirected_edges, vertices
-from tallygrid.operators.skew import lookup
+from tallygrid.operators.graph.edges import ENDS, both_ways, undirected_edges, vertices
+from tallygrid.operators.skew import lookup_each
 from tallygrid.sources.scratch import Scratch
 
 
@@ -47,9 +47,7 @@ def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
 
 def _best_partners(links: DataFrame, volumes: DataFrame, total: float) -> DataFrame:
     """For each community ``src`` the neighbour ``dst`` that gains most; ties go by a hash."""
-    links = links.where(F.col("src") != F.col("dst"))
-    for end in ("src", "dst"):
-        links = lookup(links, volumes.toDF(end, f"{end}_volume"), end)
+    links = lookup_each(links.where(F.col("src") != F.col("dst")), volumes, ENDS)
     gain = F.col("weight") - F.col("src_volume") * F.col("dst_volume") / total
     preference = F.struct(gain, F.xxhash64("src", "dst"))
     return links.where(gain > 0).groupBy("src").agg(F.max_by("dst", preference).alias("dst"))

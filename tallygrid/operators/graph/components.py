@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.operators.graph.edges import undirected_edges, vertices
+from tallygrid.operators.graph.edges import ENDS, vertices
 from tallygrid.operators.kernels import local_roots
 from tallygrid.operators.ordering import number_rows
 from tallygrid.operators.relational import group_count, union_all
-from tallygrid.operators.skew import lookup
-from tallygrid.sources.scratch import materialize_and_measure
+from tallygrid.operators.skew import lookup, lookup_each
+from tallygrid.sources.scratch import Scratch
 from tallygrid.sources.tables import rebalance
 
 # A task holds about this many edges in memory at once, however large its partition is.
@@ -30,49 +29,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the logarithm of the graph's size, not with the length of its paths, and a hub's edges may be
     divided among any number of tasks.
     """
-    links = edges.select(
-        F.col("src").cast("bigint"), F.coalesce("dst", "src").cast("bigint").alias("dst")
-    )
-    smallest_first = Window.partitionBy("id").orderBy("root")
+    ends = (F.col("src").cast("bigint"), F.coalesce("dst", "src").cast("bigint"))
+    links, n_links, levels = edges.select(*ends).toDF(*ENDS), 0, []
     is_link = F.col("root") != F.col("component")
-    levels, n_links = [], 0
-    for level in itertools.count():
-        src_owns = F.xxhash64("src", F.lit(level)) > F.xxhash64("dst", F.lit(level))
-        owned = links.withColumn("owner", F.when(src_owns, F.col("src")).otherwise(F.col("dst")))
-        sightings = (
-            rebalance(owned, "owner", at_least=2 * n_links // EDGES_PER_PASS)
-            .drop("owner")
-            .mapInArrow(partial(local_roots, limit=EDGES_PER_PASS), "id bigint, root bigint")
-            .withColumn("component", F.first("root").over(smallest_first))
-            .withColumn("is_first", F.row_number().over(smallest_first) == 1)
-        )
-        sightings, seen = materialize_and_measure(sightings, "components", links=F.count_if(is_link))
-        levels.append(sightings.where("is_first").select("id", "component"))
-        n_links = seen["links"]
-        if not n_links:
-            break
-        links = sightings.where(is_link).select("root", "component").toDF("src", "dst").distinct()
-    return compose(levels)
+    with Scratch(edges.sparkSession, "components") as scratch:
+        while n_links or not levels:
+            sightings = _group_within_tasks(links, n_links, seed=len(levels))
+            sightings, seen = scratch.save_and_measure(sightings, n_links=F.count_if(is_link))
+            levels.append(sightings.where("is_first").select("id", "component"))
+            links = sightings.where(is_link).select("root", "component").toDF(*ENDS).distinct()
+            n_links = seen["n_links"]
+        components = scratch.save(compose(levels)) if len(levels) > 1 else levels[0]
+        scratch.keep_last()
+    return components
 
 
 def compose(levels: Sequence[DataFrame]) -> DataFrame:
     """Follow ``id, component`` maps, each of which may rename the components of the one before."""
     result = levels[-1]
     for level in reversed(levels[:-1]):
-        result = rename(level, "component", result)
+        result = rename(level, ["component"], result)
     return result
 
 
-def rename(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace each vertex in ``column`` by its component. One that has none keeps its id."""
-    names = components.select(F.col("id").alias(column), F.col("component").alias("_name"))
-    renamed = lookup(rows, names, column, "left").withColumn(column, F.coalesce("_name", column))
-    return renamed.select(*rows.columns)
+def rename(rows: DataFrame, columns: Sequence[str], components: DataFrame) -> DataFrame:
+    """Replace each vertex in ``columns`` by its component. One that has none keeps its id."""
+    found = lookup_each(rows, components.select("id", "component"), columns, "left")
+    names = {column: F.coalesce(f"{column}_component", column) for column in columns}
+    return found.withColumns(names).select(*rows.columns)
 
 
 def contract(edges: DataFrame, components: DataFrame) -> DataFrame:
     """Replace both ends of every edge by their components."""
-    return rename(rename(edges, "src", components), "dst", components)
+    return rename(edges, ENDS, components)
 
 
 def with_sizes(components: DataFrame) -> DataFrame:
@@ -91,7 +80,7 @@ def merge_components(components: DataFrame, new_edges: DataFrame) -> DataFrame:
     anchors = touched.select(F.col("id").alias("src"), F.col("component").alias("dst"))
     merged = connected_components(union_all(new_edges, anchors))
     added = merged.join(components, "id", "left_anti")
-    return union_all(rename(components, "component", merged), added)
+    return union_all(rename(components, ["component"], merged), added)
 
 
 def number_largest_component(edges: DataFrame) -> DataFrame:
@@ -107,8 +96,26 @@ def number_largest_component(edges: DataFrame) -> DataFrame:
 
 def adjacency_matrix(edges: DataFrame, numbers: DataFrame) -> DataFrame:
     """The links among numbered vertices as symmetric ``i, j, src, dst`` rows."""
-    links = undirected_edges(edges)
-    links = lookup(links, numbers.select("id", "number").toDF("src", "i"), "src")
-    links = lookup(links, numbers.select("id", "number").toDF("dst", "j"), "dst")
-    mirrored = F.stack(F.lit(2), "i", "j", "src", "dst", "j", "i", "dst", "src")
-    return links.select(mirrored.alias("i", "j", "src", "dst"))
+    links = lookup_each(edges.where(F.col("src") != F.col("dst")), numbers, ENDS)
+    cell, mirror = ("src_number", "dst_number", "src", "dst"), ("dst_number", "src_number", "dst", "src")
+    return links.select(F.stack(F.lit(2), *cell, *mirror).alias("i", "j", *ENDS)).distinct()
+
+
+def _group_within_tasks(links: DataFrame, n_links: int, seed: int) -> DataFrame:
+    """Each task's ``root`` for each ``id`` it saw, beside the smallest such root, ``component``.
+
+    ``is_first`` marks one row per vertex. A vertex has at most one row per pass of a task.
+    """
+    src_owns = F.xxhash64("src", F.lit(seed)) > F.xxhash64("dst", F.lit(seed))
+    owned = links.withColumn("owner", F.when(src_owns, F.col("src")).otherwise(F.col("dst")))
+    smallest_first = Window.partitionBy("id").orderBy("root")
+    return (
+        rebalance(owned, "owner", at_least=2 * n_links // EDGES_PER_PASS)
+        .drop("owner")
+        .mapInArrow(partial(local_roots, limit=EDGES_PER_PASS), "id bigint, root bigint")
+        .select(
+            "*",
+            F.first("root").over(smallest_first).alias("component"),
+            (F.row_number().over(smallest_first) == 1).alias("is_first"),
+        )
+    )

@@ -10,6 +10,7 @@ from tallygrid.operators.ordering import with_running_weight
 from tallygrid.operators.relational import union_all
 from tallygrid.sources.scratch import materialize
 
+ENDS = ("src", "dst")
 NEIGHBOURS_PER_LINE = 1000
 
 

@@ -8,21 +8,19 @@ is only a neighbour is never a label.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.graph.edges import with_self_loops
+from tallygrid.operators.graph.edges import ENDS, with_self_loops
+from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE, own, pin, receive, settle
 from tallygrid.operators.relational import group_count, group_min, union_all
-from tallygrid.operators.skew import PinnedTable, lookup
+from tallygrid.operators.skew import PinnedTable, lookup, lookup_each
 from tallygrid.sources.scratch import Scratch, materialize
 
 DEFAULT_ROUNDS = 5
 
-# Rounds that run as one plan before the state is written and its lineage cut.
-ROUNDS_PER_SAVE = 5
-
 
 def seed_labels(edges: DataFrame) -> DataFrame:
     """Each declared vertex ``id``, with that id as its ``label``."""
@@ -42,7 +40,7 @@ def propagate_step(labels: DataFrame, edges: DataFrame) -> DataFrame:
 
 def pin_edges(edges: DataFrame) -> PinnedTable:
     """The edges, prepared for repeated calls of ``next_round``."""
-    return PinnedTable(with_self_loops(edges), "src", distinct=True)
+    return pin(with_self_loops(edges))
 
 
 def first_state(edges: DataFrame) -> DataFrame:
@@ -52,37 +50,8 @@ def first_state(edges: DataFrame) -> DataFrame:
 
 def next_round(links: PinnedTable, state: DataFrame) -> DataFrame:
     """The state one round later. Further columns of the state stay with their vertices."""
-    carried = [own(name).alias(name) for name in state.columns if name not in ("id", "label", "age")]
-    label = F.min("label")
-    age = F.when(label == own("label"), F.max("age") + 1).otherwise(0)
-    return receive(links, state, label.alias("label"), age.alias("age"), *carried)
-
-
-def receive(links: PinnedTable, state: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate at every vertex its own state and that of its senders which have just changed."""
-    messages = links.join(state.withColumnRenamed("id", "src"))
-    news = messages.where((F.col("age") == 0) | (F.col("src") == F.col("dst")))
-    return news.groupBy(F.col("dst").alias("id")).agg(*aggregates)
-
-
-def own(column: str) -> Column:
-    """Within ``receive``, the value that the vertex itself had; null if it had no state yet."""
-    return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
-
-
-def run_until_settled(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame]
-) -> tuple[DataFrame, int]:
-    """Repeat ``step`` until no ``age`` is 0. Returns the saved state and the number of rounds run."""
-    rounds, active = 0, True
-    with Scratch(state.sparkSession, "vertex-state") as scratch:
-        while active:
-            for _ in range(ROUNDS_PER_SAVE):
-                state = step(state)
-            state, seen = scratch.advance(state, active=F.count_if(F.col("age") == 0))
-            rounds, active = rounds + ROUNDS_PER_SAVE, seen["active"]
-        scratch.keep_last()
-    return state, rounds
+    further = [name for name in state.columns if name not in ("id", "label", "age")]
+    return receive(links, state, [*_smallest_label(), *(own(name).alias(name) for name in further)])
 
 
 def check_rounds(rounds: int) -> None:
@@ -110,9 +79,8 @@ def propagate_labels(edges: DataFrame, rounds: int = DEFAULT_ROUNDS) -> DataFram
 
 def converged_labels(edges: DataFrame) -> DataFrame:
     """The labels once nothing changes any more, with the ``hops`` that each label travelled."""
-    with pin_edges(edges) as links:
-        state, rounds = run_until_settled(first_state(edges), lambda s: next_round(links, s))
-    return state.select("id", "label", (rounds - F.col("age")).alias("hops"))
+    state = settle(with_self_loops(edges), first_state(edges), _smallest_label(), ["label"])
+    return state.withColumnRenamed("changed_at", "hops")
 
 
 def round_progress(edges: DataFrame) -> DataFrame:
@@ -144,15 +112,20 @@ def round_progress(edges: DataFrame) -> DataFrame:
 
 def label_links(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The graph shrunk to its labels: distinct edges between two labels, and both labels' sizes."""
-    links = edges.where(F.col("src") != F.col("dst"))
-    for end in ("src", "dst"):
-        links = lookup(links, labels.select("id", "label").toDF(end, f"{end}_label"), end)
+    label_pair = ("src_label", "dst_label")
+    links = lookup_each(edges.where(F.col("src") != F.col("dst")), labels, ENDS)
     crossing = links.where(F.col("src_label") != F.col("dst_label")).distinct()
-    counts = crossing.groupBy("src_label", "dst_label").agg(F.count("*").alias("n_edges"))
-    counts, sizes = materialize(counts, "label-links"), group_count(labels, "label")
-    for end in ("src", "dst"):
-        counts = lookup(counts, sizes.toDF(f"{end}_label", f"{end}_size"), f"{end}_label")
-    return counts.select("src_label", "dst_label", "n_edges", "src_size", "dst_size")
+    counts = crossing.groupBy(*label_pair).agg(F.count("*").alias("n_edges"))
+    counts = materialize(counts, "label-links")
+    sizes = [F.col(f"{end}_label_size").alias(f"{end}_size") for end in ENDS]
+    sized = lookup_each(counts, group_count(labels, "label"), label_pair)
+    return sized.select(*label_pair, "n_edges", *sizes)
+
+
+def _smallest_label() -> list[Column]:
+    label = F.min("label")
+    age = F.when(label == own("label"), F.max("age") + 1).otherwise(0)
+    return [label.alias("label"), age.alias("age")]
 
 
 def _labels_by_round(history: DataFrame, trail: list[str], rounds_before: int) -> DataFrame:
@@ -163,6 +136,6 @@ def _labels_by_round(history: DataFrame, trail: list[str], rounds_before: int) -
             F.col(after).alias("label"),
             (~F.col(after).eqNullSafe(F.col(before))).alias("changed"),
         )
-        for round_no, (before, after) in enumerate(zip(trail, trail[1:]), start=rounds_before + 1)
+        for round_no, (before, after) in enumerate(pairwise(trail), start=rounds_before + 1)
     ]
     return history.select(F.inline(F.array(*steps)))

@@ -7,14 +7,9 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.components import connected_components
 from tallygrid.operators.graph.edges import both_ways, with_self_loops
-from tallygrid.operators.graph.labels import (
-    DEFAULT_ROUNDS,
-    ROUNDS_PER_SAVE,
-    own,
-    pin_edges,
-    receive,
-    run_until_settled,
-)
+from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
+from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE, own, settle
+from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import PinnedTable
 from tallygrid.sources.scratch import Scratch, materialize
 
@@ -25,19 +20,18 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     The root is the component's smallest id, and a vertex's parent is its smallest neighbour one hop
     nearer to the root. All components are searched at once.
     """
-    roots = connected_components(edges).where(F.col("id") == F.col("component"))
-    state = roots.select(
-        "id", F.col("id").alias("root"), F.lit(None).cast("long").alias("parent"), F.lit(0).alias("age")
-    )
+    components = connected_components(edges)
+    roots = components.where(F.col("id") == F.col("component")).toDF("id", "root")
+    state = roots.withColumns({"parent": F.lit(None).cast("bigint"), "age": F.lit(0)})
     is_new = own("age").isNull()
     aggregates = (
         F.min("root").alias("root"),
         F.when(is_new, F.min("src")).otherwise(own("parent")).alias("parent"),
         F.when(is_new, 0).otherwise(own("age") + 1).alias("age"),
     )
-    with pin_edges(both_ways(edges)) as links:
-        state, rounds = run_until_settled(state, lambda s: receive(links, s, *aggregates))
-    return state.select("id", "root", (rounds - F.col("age")).alias("hops"), "parent")
+    links = union_all(both_ways(edges), components.select("id", "id").toDF("src", "dst"))
+    tree = settle(links, state, aggregates)
+    return tree.select("id", "root", F.col("changed_at").alias("hops"), "parent")
 
 
 def approximate_reach(edges: DataFrame, steps: int = DEFAULT_ROUNDS, precision: int = 10) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.components import connected_components, contract
-from tallygrid.operators.graph.edges import linked_pairs, vertices
-from tallygrid.operators.graph.labels import own, receive, run_until_settled
+from tallygrid.operators.graph.edges import ENDS, linked_pairs, vertices
+from tallygrid.operators.graph.messages import own, settle
 from tallygrid.operators.relational import union_all
-from tallygrid.operators.skew import PinnedTable, lookup
+from tallygrid.operators.skew import lookup, lookup_each
 from tallygrid.sources.scratch import Scratch
 
 
@@ -47,9 +47,7 @@ def _corridors(arcs: DataFrame) -> DataFrame:
     ends = arcs.select(F.posexplode(F.array("src", "dst")).alias("is_head", "id"))
     degrees = ends.groupBy("id").agg(F.count("*").alias("n_arcs"), F.sum("is_head").alias("n_in"))
     narrow = degrees.where((F.col("n_arcs") == 2) & (F.col("n_in") == 1)).select("id")
-    for end in ("src", "dst"):
-        arcs = lookup(arcs, narrow.toDF(end), end, "left_semi")
-    return connected_components(arcs)
+    return connected_components(lookup_each(arcs, narrow, ENDS, "left_semi"))
 
 
 def _split_by_cycles(arcs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -70,10 +68,7 @@ def _split_by_cycles(arcs: DataFrame, scratch: Scratch) -> tuple[DataFrame, Data
         if not seen["open"]:
             break
         arcs = judged.where(is_open).select("src", "dst")
-        best = _best_ranks(arcs)
-        for end in ("src", "dst"):
-            arcs = lookup(arcs, best.toDF(end, f"{end}_up", f"{end}_down"), end)
-        judged = arcs.select("src", "dst", verdict.alias("on_cycle"))
+        judged = lookup_each(arcs, _best_ranks(arcs), ENDS).select(*ENDS, verdict.alias("on_cycle"))
     judged, on_cycle = union_all(*phases), F.col("on_cycle")
     return judged.where(on_cycle).drop("on_cycle"), judged.where(~on_cycle).drop("on_cycle")
 
@@ -94,6 +89,4 @@ def _best_ranks(arcs: DataFrame) -> DataFrame:
     aggregates = (up.alias("up"), down.alias("down"), age.alias("age"))
     rank = F.xxhash64("id")
     state = vertices(arcs).withColumns({"up": rank, "down": rank, "age": F.lit(0)})
-    with PinnedTable(channels, "src", distinct=True) as links:
-        state, _ = run_until_settled(state, lambda s: receive(links, s, *aggregates))
-    return state.select("id", "up", "down")
+    return settle(channels, state, aggregates, ["up", "down"]).select("id", "up", "down")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import quotient
 from tallygrid.operators.graph.components import connected_components
-from tallygrid.operators.graph.edges import undirected_edges
+from tallygrid.operators.graph.edges import ENDS, undirected_edges
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS, propagate_labels
-from tallygrid.operators.skew import lookup
+from tallygrid.operators.skew import lookup, lookup_each
 from tallygrid.sources.scratch import materialize
 
 
@@ -104,9 +104,7 @@ def triangles(edges: DataFrame) -> DataFrame:
     intersecting the lists at the two ends of a link; pairs of neighbours are never listed.
     """
     counts = materialize(degrees(edges).select("id", F.col("any").alias("degree")), "degrees")
-    links = undirected_edges(edges)
-    for end in ("src", "dst"):
-        links = lookup(links, counts.toDF(end, f"{end}_degree"), end)
+    links = lookup_each(materialize(undirected_edges(edges), "links"), counts, ENDS)
     rises = F.col("src_degree") <= F.col("dst_degree")
     lower = F.when(rises, F.col("src")).otherwise(F.col("dst"))
     higher = F.when(rises, F.col("dst")).otherwise(F.col("src"))

@@ -1,4 +1,4 @@
-"""The two steps that run as NumPy inside tasks, because no Spark function expresses them."""
+"""The few steps that run as NumPy inside tasks, because no Spark function expresses them."""
 
 from __future__ import annotations
 
@@ -29,6 +29,23 @@ def local_roots(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
         yield _roots(pa.Table.from_batches(pending))
 
 
+def local_column_products(
+    batches: Iterator[pa.RecordBatch], columns: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Turn matrix rows, given as lists of ``j`` and ``v``, into ``j1, j2, n_shared, dot`` sums."""
+    shared, dots = np.zeros((2, len(columns), len(columns)))
+    for batch in batches:
+        present, values = np.zeros((2, batch.num_rows, len(columns)))
+        rows = batch["j"].value_parent_indices().to_numpy()
+        places = np.searchsorted(columns, batch["j"].flatten().to_numpy())
+        present[rows, places], values[rows, places] = 1, batch["v"].flatten().to_numpy()
+        shared += present.T @ present
+        dots += values.T @ values
+    pairs = np.nonzero(np.triu(shared))
+    sums = [columns[pairs[0]], columns[pairs[1]], shared[pairs].astype(np.int64), dots[pairs]]
+    yield pa.record_batch(sums, names=["j1", "j2", "n_shared", "dot"])
+
+
 def solve_linear_systems(matrices: pa.Array, vectors: pa.Array) -> pa.Array:
     """Solve ``matrix @ x = vector`` for each row; a matrix is given row by row as one list."""
     right = vectors.flatten().to_numpy().reshape(len(vectors), -1, 1)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import PinnedTable, balanced_join, lookup
-from tallygrid.sources.scratch import Scratch, materialize
+from tallygrid.sources.scratch import Scratch
 
 
 def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -17,16 +17,21 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The product, with a cell wherever a row of ``left`` meets a column of ``right``.
+    """The product, with a cell wherever a row of ``left`` meets a column of ``right``."""
+    return product_terms(left, right).groupBy("i", "j").agg(F.sum("v").alias("v"))
 
-    A dense column of ``left`` or row of ``right`` is divided among tasks. Both inputs are read twice.
+
+def product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``i, j, v`` that add up to the product.
+
+    A dense column of ``left`` or row of ``right`` is divided among tasks. Both are read twice.
     """
-    terms = balanced_join(
+    factors = balanced_join(
         left.select("i", F.col("j").alias("k"), F.col("v").alias("left")),
         right.select(F.col("i").alias("k"), "j", F.col("v").alias("right")),
         "k",
     )
-    return terms.groupBy("i", "j").agg(F.sum(F.col("left") * F.col("right")).alias("v"))
+    return factors.select("i", "j", (F.col("left") * F.col("right")).alias("v"))
 
 
 def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
@@ -36,31 +41,6 @@ def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:
     return lookup(cells, elements, "j", "left").groupBy("i").agg(F.sum(term).alias("v"))
 
 
-def column_products(cells: DataFrame) -> DataFrame:
-    """The upper triangle of the matrix's transpose times itself: ``j1, j2, n_shared, dot``.
-
-    Each task sums its products as it forms them, so what is shuffled grows with the result and not
-    with the number of rows. The input is read more than once.
-    """
-    columns = cells.select("i", "j", "v")
-    terms = balanced_join(columns.toDF("i", "j1", "v1"), columns.toDF("i", "j2", "v2"), "i")
-    return (
-        terms.where(F.col("j1") <= F.col("j2"))
-        .groupBy("j1", "j2")
-        .agg(F.count("*").alias("n_shared"), F.sum(F.col("v1") * F.col("v2")).alias("dot"))
-    )
-
-
-def column_similarities(cells: DataFrame) -> DataFrame:
-    """``column_products`` with the ``cosine`` of the two columns, null if either has length 0."""
-    products = materialize(column_products(cells), "column-products")
-    lengths = products.where(F.col("j1") == F.col("j2")).select("j1", F.sqrt("dot"))
-    for column in ("j1", "j2"):
-        products = lookup(products, lengths.toDF(column, f"{column}_length"), column)
-    cosine = F.try_divide("dot", F.col("j1_length") * F.col("j2_length"))
-    return products.select("j1", "j2", "n_shared", "dot", cosine.alias("cosine"))
-
-
 def power_iteration(cells: DataFrame, steps: int = 10) -> DataFrame:
     """Estimate the leading eigenvector by repeated multiplication, starting from all ones.
 

@@ -8,14 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.vectors import hashed_vector, sum_outer_products, sum_scaled, times_matrix
-from tallygrid.operators.matrix.algebra import column_products
+from tallygrid.operators.matrix.gram import column_products, narrow_columns
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import PinnedTable
 from tallygrid.sources.scratch import Scratch
 
-# Up to this many columns, the matrix of column products is small enough to solve directly.
-MAX_DIRECT_COLUMNS = 256
-
 _SPARE_VECTORS = 7
 _MAX_STEPS = 100
 _TOLERANCE = 1e-4
@@ -25,17 +22,15 @@ _SHIFT = 1e-7
 def leading_singular_vectors(cells: DataFrame, count: int = 3, seed: int = 0) -> DataFrame:
     """``component, j, singular_value, loading`` for the ``count`` largest singular values.
 
-    A narrow matrix takes one pass: Spark sums the products of its columns, and only that square of at
-    most ``MAX_DIRECT_COLUMNS`` rows is decomposed locally. For a wider one the vectors stay distributed
-    and are refined by subspace iteration. The input is read more than once.
+    For a narrow matrix Spark sums the products of its columns, and only that small square is
+    decomposed locally. For a wide one the vectors stay distributed and are refined by subspace
+    iteration. The input is read more than once.
     """
-    columns = cells.select("j").distinct()
-    found = columns.limit(MAX_DIRECT_COLUMNS + 1).toArrow()["j"].to_numpy()
-    if len(found) <= MAX_DIRECT_COLUMNS:
-        values, vectors = _solve_directly(cells, np.sort(found), count)
+    columns = narrow_columns(cells)
+    if columns is None:
+        values, vectors = _iterate_subspace(cells, count, count + _SPARE_VECTORS, seed)
     else:
-        width = min(count + _SPARE_VECTORS, len(found))
-        values, vectors = _iterate_subspace(cells, count, width, seed)
+        values, vectors = _solve_directly(cells, columns, count)
     index = F.col("index")
     return vectors.select("j", F.posexplode("x").alias("index", "loading")).select(
         (index + 1).alias("component"),
@@ -46,7 +41,7 @@ def leading_singular_vectors(cells: DataFrame, count: int = 3, seed: int = 0) ->
 
 
 def _solve_directly(cells: DataFrame, columns: np.ndarray, count: int) -> tuple[np.ndarray, DataFrame]:
-    products = column_products(cells).select("j1", "j2", "dot").toArrow()
+    products = column_products(cells, columns).select("j1", "j2", "dot").toArrow()
     first, second = (np.searchsorted(columns, products[j].to_numpy()) for j in ("j1", "j2"))
     square = np.zeros((len(columns), len(columns)))
     square[first, second] = products["dot"].to_numpy()

@@ -9,13 +9,13 @@ key they are plain joins. Keys are integers.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygrid.sources.tables import shuffle_partitions
+from tallygrid.sources.tables import shuffle_partitions, stable_hash
 
 # A key with no more rows than this is never worth splitting.
 MIN_SLICE_ROWS = 50_000
@@ -47,12 +47,8 @@ class HotKeys:
         return F.when(key.isNull(), values.get(None)).otherwise(listed)
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
-        """Add the column ``salt``, which deals each row of a hot key to one of its slices.
-
-        The source partition is hashed too, so that exact copies spread. Unlike a random number it
-        is the same when a lost task runs again.
-        """
-        spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._slice_count())
+        """Add the column ``salt``, which deals each row of a hot key to one of its slices."""
+        spread = F.pmod(stable_hash(rows), self._slice_count())
         return rows.withColumn(salt, F.when(self.contains(), spread).otherwise(0))
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
@@ -83,35 +79,58 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     broadcast limit is broadcast. Otherwise the keys of ``rows`` are counted and the hot ones salted,
     so pass a scan or a saved table rather than a long computation.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    hot = find_hot_keys(rows, key)
-    if not hot:
-        return rows.join(table, key, how)
-    return hot.scatter(rows, _SALT).join(hot.replicate(table, _SALT), [key, _SALT], how).drop(_SALT)
+    return _lookup(rows, table, key, how, counted=rows)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Many-to-many inner join in which a key is split by the number of matches it produces.
+def lookup_each(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As ``lookup``, for each of ``keys`` in turn, such as the two ends of an edge.
 
-    The side with more rows of such a key is scattered, and the other is replicated.
+    The first column of ``table`` is its key. Each other column is added as ``<key>_<column>``.
     """
-    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    loads = sides.dropna().groupBy(key).agg(
-        (n_left.cast("double") * n_right).alias("load"), (n_left >= n_right).alias("left_heavy")
-    )
-    heavy = _heaviest(loads)
-    left_hot = HotKeys(key, {row[key]: slices for row, slices in heavy if row.left_heavy})
-    right_hot = HotKeys(key, {row[key]: slices for row, slices in heavy if not row.left_heavy})
-    salts = []
-    if left_hot:
-        salts.append("_left_salt")
-        left, right = left_hot.scatter(left, salts[-1]), left_hot.replicate(right, salts[-1])
-    if right_hot:
-        salts.append("_right_salt")
-        left, right = right_hot.replicate(left, salts[-1]), right_hot.scatter(right, salts[-1])
-    return left.join(right, [key, *salts]).drop(*salts)
+    joined = rows
+    for key in keys:
+        renamed = table.toDF(key, *(f"{key}_{column}" for column in table.columns[1:]))
+        joined = _lookup(joined, renamed, key, how, counted=rows)
+    return joined
+
+
+@dataclass(frozen=True)
+class JoinSalting:
+    """For a many-to-many join, the keys to split on the left side and those on the right."""
+
+    left: HotKeys
+    right: HotKeys
+
+    @classmethod
+    def measure(cls, left: DataFrame, right: DataFrame, key: str) -> JoinSalting:
+        """Weigh each key by its number of matches, and split it where it has more rows."""
+        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+        n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+        matches, leans_left = n_left.cast("double") * n_right, n_left >= n_right
+        loads = sides.dropna().groupBy(key).agg(matches.alias("load"), leans_left.alias("on_left"))
+        heavy = _heaviest(loads)
+        return cls(
+            HotKeys(key, {row[key]: slices for row, slices in heavy if row.on_left}),
+            HotKeys(key, {row[key]: slices for row, slices in heavy if not row.on_left}),
+        )
+
+    def join(self, left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
+        """The inner join of two tables or streams, on the key and any further columns."""
+        on = [self.left.key, *also_on]
+        if self.left:
+            on.append("_left_salt")
+            left, right = self.left.scatter(left, on[-1]), self.left.replicate(right, on[-1])
+        if self.right:
+            on.append("_right_salt")
+            left, right = self.right.replicate(left, on[-1]), self.right.scatter(right, on[-1])
+        return left.join(right, on).drop("_left_salt", "_right_salt")
+
+
+def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """A many-to-many inner join with its heavy keys split. Both key columns are read twice."""
+    return JoinSalting.measure(left, right, key).join(left, right)
 
 
 class PinnedTable:
@@ -148,7 +167,16 @@ class PinnedTable:
         return self._rows.join(table.hint("shuffle_hash"), self._on).drop(_SALT)
 
 
-def _heaviest(loads: DataFrame) -> list[tuple]:
+def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str, counted: DataFrame) -> DataFrame:
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    hot = find_hot_keys(counted, key)
+    if not hot:
+        return rows.join(table, key, how)
+    return hot.scatter(rows, _SALT).join(hot.replicate(table, _SALT), [key, _SALT], how).drop(_SALT)
+
+
+def _heaviest(loads: DataFrame) -> list[tuple[Row, int]]:
     """The rows whose ``load`` needs more than one task, each with its number of slices.
 
     Only as many keys as there are shuffle partitions are fetched: no further key can carry more than

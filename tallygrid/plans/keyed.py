@@ -44,7 +44,7 @@ def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
 def sink_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the keyed, finite measures as sorted text, and return the numbered lines as read back."""
     output = scratch_path(spark, "measures")
-    write_tsv(_finite_measures(spark, folder).dropna(), "k", ["v"], output)
+    write_tsv(_finite_measures(spark, folder).dropna(), "k", ["v"], output, sort_values=True)
     return read_numbered_lines(spark, output, per_file=False).select("line_no", "line")
 
 

@@ -15,6 +15,7 @@ from tallygrid.operators.matrix import algebra, blocks, summaries
 from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, block_cells, to_blocks
 from tallygrid.operators.matrix.completion import Factors, fit_factors
 from tallygrid.operators.matrix.entries import is_valid_entry, to_cells
+from tallygrid.operators.matrix.gram import column_similarities
 from tallygrid.operators.matrix.svd import leading_singular_vectors
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.block_tables import load_blocks, save_blocks
@@ -153,7 +154,7 @@ def matrix_power_iteration(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_gram(spark: SparkSession, folder: str) -> DataFrame:
     """Inner products and cosine similarities between the columns of T."""
-    return algebra.column_similarities(materialize(cells_of(spark, folder, "T"), "cells"))
+    return column_similarities(materialize(cells_of(spark, folder, "T"), "cells"))
 
 
 def approx_matrix_svd(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +174,8 @@ def matrix_cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the entries into stored matrices in two deliveries, and return each cell's newest value."""
     path = scratch_path(spark, "current-cells")
     current = CurrentCells(spark, path, Quarantine.beside(path))
-    for delivery in split_by_arrival(_entries(spark, folder), 2):
-        current.merge(delivery)
+    for name, entries in zip(("earlier", "later"), split_by_arrival(_entries(spark, folder), 2)):
+        current.merge(entries, name)
     return current.table.read()
 
 

@@ -50,8 +50,9 @@ def employee_current_department(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_employee_departments(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs, with the time each became known, after both tables have been streamed in."""
-    job = DepartmentPairs(spark, scratch_path(spark, "running-pairs"))
-    return replay_tables(job, *_both_tables(spark, folder))
+    tables = _both_tables(spark, folder)
+    job = DepartmentPairs(spark, scratch_path(spark, "running-pairs"), history=tables)
+    return replay_tables(job, *tables)
 
 
 def _both_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

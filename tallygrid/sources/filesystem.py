@@ -52,8 +52,7 @@ class FileSystem:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        folder, name = path.rsplit("/", 1)
-        draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        draft = draft_path(path)
         stream = self._hadoop.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
@@ -62,6 +61,11 @@ class FileSystem:
         self.move(draft, path)
 
 
+def draft_path(path: str) -> str:
+    """A fresh path beside ``path``, under a name that Spark's readers skip."""
+    return f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken, before any work is spent on it."""
     if FileSystem(spark, path).exists(path):

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.errors import MalformedInputError
-from tallygrid.sources.tables import cached
+from tallygrid.sources.tables import cached, save_once
 
 REJECTED = "rejected"
 
@@ -48,22 +49,31 @@ def rejected(parsed: DataFrame, *extra: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Quarantine:
-    """Appends bad input to one Parquet table per input under ``folder``.
+    """Adds bad input to one Parquet table per input under ``folder``.
 
-    With ``strict``, bad input then also stops the run, before any output is written.
+    With ``strict``, bad input then also stops the run, before any output is written. With a
+    ``delivery`` name the rows form a partition of their own, which a repeated run leaves as it is.
     """
 
     folder: str
     strict: bool = False
+    delivery: str | None = None
 
     @classmethod
     def beside(cls, output: str, strict: bool = False) -> Quarantine:
         """A quarantine in the folder ``<output>_rejected``."""
         return cls(f"{output.rstrip('/')}_rejected", strict)
 
+    def for_delivery(self, delivery: str) -> Quarantine:
+        """This quarantine, for the rows of one named delivery."""
+        return replace(self, delivery=delivery)
+
     def set_aside(self, bad_rows: DataFrame, name: str) -> None:
         """Record the bad rows of the input called ``name``."""
-        bad_rows.write.mode("append").parquet(f"{self.folder}/{name}")
+        if self.delivery is None:
+            bad_rows.write.mode("append").parquet(f"{self.folder}/{name}")
+        else:
+            save_once(bad_rows, f"{self.folder}/{name}/delivery={quote(self.delivery, safe='')}")
         example = bad_rows.first() if self.strict else None
         if example is not None:
             raise MalformedInputError(

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
 from tallygrid.functions.numeric import quotient
 from tallygrid.sources.filesystem import FileSystem
-from tallygrid.sources.tables import empty_table, rebalance
+from tallygrid.sources.tables import empty_table, rebalance, stable_hash
 
 MAX_SHARDS = 4096
 
@@ -138,7 +138,7 @@ class StoredTable:
         if self._shard is None:
             rows.write.options(**self._write_options).parquet(path)
             return {"0": folder}
-        writer = F.pmod(F.hash(*self.columns), F.lit(WRITERS_PER_SHARD))
+        writer = F.pmod(stable_hash(rows), F.lit(WRITERS_PER_SHARD))
         sharded = rows.withColumns({_SHARD: self._shard, "_writer": writer})
         sharded = rebalance(sharded, _SHARD, "_writer").drop("_writer")
         sharded.write.options(**self._write_options).partitionBy(_SHARD).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrid.sources.filesystem import require_absent
+from tallygrid.sources.filesystem import FileSystem, draft_path, require_absent
 
 
 def save_table(rows: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:
@@ -23,6 +23,15 @@ def save_table(rows: DataFrame, path: str, *, partition_by: str | None = None) -
     return load_table(spark, path, rows.schema).select(*rows.columns)
 
 
+def save_once(rows: DataFrame, path: str) -> None:
+    """Write a table unless it exists. It is written under a hidden name, so it appears whole."""
+    files = FileSystem(rows.sparkSession, path)
+    if not files.exists(path):
+        draft = draft_path(path)
+        rows.write.parquet(draft)
+        files.move(draft, path)
+
+
 def load_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. Giving its schema saves Spark the job that would infer it."""
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -57,6 +66,16 @@ def rebalance(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
     return rows.repartition(partitions, *columns)
 
 
+def stable_hash(rows: DataFrame) -> Column:
+    """A hash that spreads rows over tasks, and is the same when a lost task runs again.
+
+    It takes in the source partition, so that exact copies spread too. It leaves out floating-point
+    columns: a recomputed sum may differ in its last bit, and its row would then be sent elsewhere.
+    """
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    return F.hash(*exact, F.spark_partition_id())
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

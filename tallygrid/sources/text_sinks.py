@@ -24,12 +24,22 @@ def in_file_order(rows: DataFrame, keys: Sequence[str], single_file: bool) -> Da
 
 
 def write_tsv(
-    rows: DataFrame, key: str, values: Sequence[str], path: str, *, single_file: bool = False
+    rows: DataFrame,
+    key: str,
+    values: Sequence[str],
+    path: str,
+    *,
+    sort_values: bool = False,
+    single_file: bool = False,
 ) -> None:
-    """Write the key, a tab and the values parted by spaces, ordered by key and then by values."""
+    """Write the key, a tab and the values parted by spaces, in key order.
+
+    With ``sort_values``, the lines of one key are ordered by their values.
+    """
     value_text = F.concat_ws(" ", *(_as_text(rows, value) for value in values))
     line = F.concat_ws("\t", _as_text(rows, key), value_text)
-    write_lines(in_file_order(rows, [key, *values], single_file).select(line.alias("line")), path)
+    ordered = in_file_order(rows, [key, *values] if sort_values else [key], single_file)
+    write_lines(ordered.select(line.alias("line")), path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:

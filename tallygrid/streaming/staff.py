@@ -2,41 +2,54 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.sources.tables import load_table
+from tallygrid.operators.skew import HotKeys, JoinSalting
+from tallygrid.sources.filesystem import FileSystem
+from tallygrid.sources.tables import load_table, stable_hash
 from tallygrid.streaming.base import StreamJob
 
+# Even a department that was never large has its employees spread over this many parts of the state.
+BASE_SLICES = 4
+
 
 class DepartmentPairs(StreamJob):
     """Appends each pair of an employee and a department once, whichever of the two arrives first.
 
-    A stream cannot know which department will grow large, so the employees of every department are
-    spread over ``slices`` parts of the state and each listing is copied to all of them. The number
-    must stay the same for the life of the job's folder.
+    ``history`` is a pair of employee and department tables that resemble the streams. Departments
+    that are heavy in them are split as in a batch join. Rows cannot move once they are in Spark's
+    state, so the split is saved when the job's folder is first used, and kept from then on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, slices: int = 8) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, history: tuple[DataFrame, DataFrame] | None = None
+    ) -> None:
         super().__init__(spark, folder)
-        self._slices = slices
+        files, path = FileSystem(spark, folder), f"{folder}/slices.json"
+        if not files.exists(path):
+            layout = {"base": BASE_SLICES, "employees": {}, "departments": {}}
+            if history is not None:
+                salting = JoinSalting.measure(*history, "dno")
+                layout |= {"employees": salting.left.slices, "departments": salting.right.slices}
+            files.publish_text(path, json.dumps(layout))
+        layout = json.loads(files.read_text(path))
+        self._slices = layout["base"]
+        self._salting = JoinSalting(_hot_keys(layout["employees"]), _hot_keys(layout["departments"]))
 
     def sinks(self, employees: DataFrame, departments: DataFrame) -> dict[str, DataStreamWriter]:
-        spread = F.hash("ename", "received_at", F.spark_partition_id())
-        staff = employees.select(
-            "dno",
-            F.pmod(spread, F.lit(self._slices)).alias("slice"),
-            "ename",
-            F.col("received_at").alias("employee_at"),
-        )
+        staff = employees.select("dno", "ename", F.col("received_at").alias("employee_at"))
+        staff = staff.withColumn("slice", F.pmod(stable_hash(staff), F.lit(self._slices)))
         listings = departments.select(
             "dno",
             F.explode(F.sequence(F.lit(0), F.lit(self._slices - 1))).alias("slice"),
             "dname",
             F.col("received_at").alias("department_at"),
         )
-        pairs = staff.join(listings, ["dno", "slice"]).select(
+        pairs = self._salting.join(staff, listings, "slice").select(
             "dno", "ename", "dname", F.greatest("employee_at", "department_at").alias("matched_at")
         )
         return {"pairs": self.append_to(pairs, "pairs")}
@@ -44,3 +57,7 @@ class DepartmentPairs(StreamJob):
     def result(self) -> DataFrame:
         schema = "dno bigint, ename string, dname string, matched_at timestamp_ntz"
         return load_table(self.spark, f"{self.folder}/pairs", schema)
+
+
+def _hot_keys(slices: dict[str, int]) -> HotKeys:
+    return HotKeys("dno", {int(dno): count for dno, count in slices.items()})

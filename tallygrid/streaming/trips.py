@@ -28,7 +28,7 @@ class RunningDistanceMeans(StreamJob):
     """From a stream of trip lines: the mean charge of each rounded distance where it is above zero.
 
     A distance leaves the result when refunds pull its mean down, and returns if it recovers. Malformed
-    lines go to ``<folder>/rejected/trips``; a batch that is replayed after a failure lists its own twice.
+    lines go to ``<folder>/rejected/trips``.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -45,10 +45,10 @@ class RunningDistanceMeans(StreamJob):
         return self._means.read()
 
     def _merge(self, charges: DataFrame, batch_id: int) -> None:
+        delivery = f"batch-{batch_id}"
         groups = bucket_totals(charges, REJECTED, amount="amount")
-        with self._quarantine.screen(groups, "trips", "n_trips") as totals:
-            in_range = totals.dropna(subset="bucket")
-            self._totals.merge(in_range, partial(add_totals, key="bucket"), f"batch-{batch_id}")
+        with self._quarantine.for_delivery(delivery).screen(groups, "trips", "n_trips") as totals:
+            self._totals.merge(totals.dropna(subset="bucket"), partial(add_totals, key="bucket"), delivery)
         self._means.replace(positive_means(self._totals.read()))
 
 

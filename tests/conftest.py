@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallygrid.operators import skew
-from tallygrid.operators.graph import components
+from tallygrid.operators.graph import components, messages
 from tallygrid.session import build_session
 from tests.odd_rows import write_with_odd_rows
 
@@ -56,6 +56,7 @@ def as_if_large(configure, monkeypatch):
     )
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 10)
     monkeypatch.setattr(components, "EDGES_PER_PASS", 500)
+    monkeypatch.setattr(messages, "MIN_VERTICES_TO_SHRINK", 10)
 
 
 @pytest.fixture(scope="session")

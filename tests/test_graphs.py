@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pytest
 
-from tallygrid.operators.graph import components, labels, structure
+from tallygrid.operators.graph import components, labels, messages, paths, structure
 from tallygrid.operators.graph.communities import communities
 from tallygrid.operators.graph.edges import adjacency_lines
 from tallygrid.operators.graph.strong import strong_components
@@ -49,6 +49,32 @@ def test_components_of_a_long_path_need_few_levels(spark, configure, monkeypatch
     assert 1 < depth[0] < 20
 
 
+@pytest.fixture
+def pinned_sizes(monkeypatch):
+    """The number of links in each graph that a search works on."""
+    sizes, pin = [], messages.pin
+    monkeypatch.setattr(messages, "pin", lambda links: sizes.append(links.count()) or pin(links))
+    return sizes
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_final_labels_leave_the_graph_while_a_path_goes_on(spark, pinned_sizes):
+    edges = [*((0, leaf) for leaf in range(1, 40)), *pairwise(range(100, 108)), (107, 5)]
+    expected = [(0, 0, 0), *((leaf, 0, 1) for leaf in range(1, 40))]
+    expected += [(100 + hops, 100, hops) for hops in range(8)]
+    assert bag(labels.converged_labels(graph(spark, edges))) == bag(expected)
+    assert pinned_sizes[-1] < 10
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_visited_vertices_leave_the_graph_during_a_search(spark, pinned_sizes):
+    edges = [*((leaf, 0) for leaf in range(1, 40)), (7, 100), (100, 3), *pairwise(range(100, 107))]
+    expected = [(0, 0, 0, None), *((leaf, 0, 1, 0) for leaf in range(1, 40)), (100, 0, 2, 3)]
+    expected += [(100 + step, 0, 2 + step, 99 + step) for step in range(1, 7)]
+    assert bag(paths.hop_distances(graph(spark, edges))) == bag(expected)
+    assert pinned_sizes[-1] < 20
+
+
 def test_strong_components_of_rings_corridors_and_a_tangle(spark):
     ring, corridor = [*pairwise(range(100, 400)), (399, 100)], list(pairwise(range(500, 800)))
     bridged_rings = [*pairwise([10, 11, 12, 10, 500]), *pairwise([799, 20, 21, 22, 23, 20])]

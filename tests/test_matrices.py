@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallygrid.errors import BlockShapeError
-from tallygrid.operators.matrix import algebra, blocks, svd
+from tallygrid.operators.matrix import algebra, blocks, gram, svd
 from tallygrid.operators.matrix.blocks import BlockShape, to_blocks
 from tallygrid.operators.matrix.completion import fit_factors
 from tests.helpers import bag, frame
@@ -75,6 +75,19 @@ def test_product_with_a_dense_column_and_a_dense_row(spark):
     assert bag(product) == bag((i, j, v) for (i, j), v in np.ndenumerate(left @ right) if v)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("limit", [2, 512], ids=["wide", "narrow"])
+def test_column_products_count_stored_zeros(spark, monkeypatch, limit):
+    monkeypatch.setattr(gram, "MAX_NARROW_COLUMNS", limit)
+    cells = cells_of(spark, {(0, 0): 3, (0, 7): 0, (2**50, 0): 4, (2**50, 9): 2, (1, 8): -1})
+    assert bag(gram.column_similarities(cells)) == bag(
+        [
+            *((0, 0, 2, 25.0, 1.0), (0, 7, 1, 0.0, None), (0, 9, 1, 8.0, 0.8)),
+            *((7, 7, 1, 0.0, None), (8, 8, 1, 1.0, 1.0), (9, 9, 1, 4.0, 1.0)),
+        ]
+    )
+
+
 def test_power_iteration_survives_a_vanishing_product(spark):
     found = algebra.power_iteration(cells_of(spark, {(0, 1): 2}), steps=3)
     assert bag(found) == bag([(0, 0.0, 0.0), (1, 0.0, 0.0)])
@@ -82,7 +95,7 @@ def test_power_iteration_survives_a_vanishing_product(spark):
 
 @pytest.mark.parametrize("scales", [(9, 5, 3, 1, 1), (4, 2)], ids=["noisy", "rank two"])
 def test_singular_vectors_of_a_wide_matrix_stay_distributed(spark, monkeypatch, scales):
-    monkeypatch.setattr(svd, "MAX_DIRECT_COLUMNS", 15)
+    monkeypatch.setattr(gram, "MAX_NARROW_COLUMNS", 15)
     random = np.random.default_rng(2)
     dense = (random.normal(size=(30, len(scales))) * scales) @ random.normal(size=(len(scales), 40))
     dense += random.normal(size=dense.shape) * (len(scales) > 2)

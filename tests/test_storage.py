@@ -89,10 +89,10 @@ def test_cells_keep_their_newest_valid_value(spark, tmp_path):
     current = CurrentCells(spark, str(tmp_path / "cells"), Quarantine(str(tmp_path / "bad")))
     newer = [("M", 0, 0, 9.0, LATE), ("M", 0, 0, 7.0, LATE), ("M", 0, 1, None, LATE)]
     older = [("M", 0, 0, 1.0, EARLY), ("M", 0, 1, 2.0, EARLY)]
-    for delivery in (newer, older, older):
-        current.merge(frame(spark, SCHEMAS["matrix_entries"], delivery))
+    for name, entries in (("new/1", newer), ("old", older), ("new/1", newer)):
+        current.merge(frame(spark, SCHEMAS["matrix_entries"], entries), name)
     assert bag(current.table.read()) == bag([newer[1], older[1]])
-    assert bag(spark.read.parquet(str(tmp_path / "bad/entries"))) == bag([newer[2]])
+    assert bag(spark.read.parquet(str(tmp_path / "bad/entries"))) == bag([(*newer[2], "new/1")])
 
 
 def test_new_edges_join_stored_components_once(spark, tmp_path):

@@ -10,6 +10,7 @@ from tallygrid.sources.filesystem import FileSystem
 from tallygrid.sources.lines import as_lines
 from tallygrid.streaming.keyed import RunningMeans
 from tallygrid.streaming.replay import split_by_arrival
+from tallygrid.streaming.staff import DepartmentPairs
 from tallygrid.streaming.trips import CorrectedDistanceMeans, HourlyTrips, RunningDistanceMeans
 from tests.helpers import bag, frame, write_file
 from tests.odd_rows import EARLY, LATE, trip, trip_line
@@ -25,7 +26,7 @@ def deliver(spark, tmp_path):
     """Adds rows to an inbox and returns the inbox as a stream."""
 
     def land(table, rows):
-        inbox = str(tmp_path / "inbox")
+        inbox = str(tmp_path / table)
         frame(spark, SCHEMAS[table], rows).write.mode("append").parquet(inbox)
         return spark.readStream.schema(SCHEMAS[table]).parquet(inbox)
 
@@ -85,6 +86,18 @@ def test_a_correction_moves_or_removes_its_trip(spark, folder, deliver, crash):
     assert bag(job.result()) == bag([(3, 1, 20.0), (150, 1, 20.0)])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_heavy_department_stays_split_across_a_restart(spark, folder, deliver):
+    staff = [(f"e{n}", 7, None, EARLY) for n in range(60)]
+    listings = [("old", 7, EARLY), ("new", 7, LATE)]
+    history = frame(spark, SCHEMAS["employees"], staff), frame(spark, SCHEMAS["departments"], listings)
+    job = DepartmentPairs(spark, folder, history)
+    job.catch_up(deliver("employees", staff[:40]), deliver("departments", listings[:1]))
+    restarted = DepartmentPairs(spark, folder)
+    restarted.catch_up(deliver("employees", staff[40:]), deliver("departments", listings[1:]))
+    assert bag(job.result()) == bag((7, e[0], name, at) for e in staff for name, _, at in listings)
+
+
 def test_late_reports_go_to_the_side_table(spark, folder, deliver):
     job = HourlyTrips(spark, folder)
     job.catch_up(deliver("trips", [trip(1), trip(2, received_at=LATE), trip(3, pickup_at=LATE)]))
