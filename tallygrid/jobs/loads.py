@@ -11,12 +11,13 @@ from tallygrid.operators.graph.edges import counted_edges
 from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, nonzero_cells
 from tallygrid.operators.matrix.entries import to_audited_cells
 from tallygrid.operators.relational import union_all
+from tallygrid.partitioning import rebalance
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.block_text import parse_block_text
 from tallygrid.sources.delimited import ENTRY_FIELDS, Field, parse_delimited
 from tallygrid.sources.filesystem import FileSystem, require_absent
 from tallygrid.sources.quarantine import Quarantine, rejected
-from tallygrid.sources.tables import load_table, rebalance, save_table
+from tallygrid.sources.tables import load_table, save_table
 from tallygrid.sources.trip_files import parse_trips
 
 LINE_KEY = ["file_name", "line_no"]

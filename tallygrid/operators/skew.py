@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallygrid.sources.tables import shuffle_partitions, stable_hash
+from tallygrid.partitioning import fits_broadcast, partitions_for, shuffle_partitions, stable_hash
 
 # A key with no more rows than this is never worth splitting.
 MIN_SLICE_ROWS = 50_000
@@ -66,12 +66,6 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return HotKeys(key, {row[key]: slices for row, slices in _heaviest(loads)})
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
@@ -146,7 +140,7 @@ class PinnedTable:
         self._on = [key, _SALT] if self._hot else [key]
         rows = rows.distinct() if distinct else rows
         rows = self._hot.scatter(rows, _SALT) if self._hot else rows
-        self._rows = rows.repartition(*self._on)
+        self._rows = rows.repartition(partitions_for(rows), *self._on)
 
     def __enter__(self) -> PinnedTable:
         # Until the cache is filled, the planner does not know how it is partitioned.

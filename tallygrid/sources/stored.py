@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
 from tallygrid.functions.numeric import quotient
+from tallygrid.partitioning import rebalance, stable_hash
 from tallygrid.sources.filesystem import FileSystem
-from tallygrid.sources.tables import empty_table, rebalance, stable_hash
+from tallygrid.sources.tables import empty_table
 
 MAX_SHARDS = 4096
 

@@ -52,30 +52,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def rebalance(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
-    """Shuffle equal values together, letting Spark split large partitions and merge small ones.
-
-    The shuffle starts from the session's number of partitions, or from ``at_least`` if that is more.
-    """
-    spark = rows.sparkSession
-    partitions = max(at_least, shuffle_partitions(spark))
-    if spark.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return rows.hint("rebalance", partitions, *columns)
-    return rows.repartition(partitions, *columns)
-
-
-def stable_hash(rows: DataFrame) -> Column:
-    """A hash that spreads rows over tasks, and is the same when a lost task runs again.
-
-    It takes in the source partition, so that exact copies spread too. It leaves out floating-point
-    columns: a recomputed sum may differ in its last bit, and its row would then be sent elsewhere.
-    """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
-    return F.hash(*exact, F.spark_partition_id())
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks among which the session divides a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

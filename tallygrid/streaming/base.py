@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,17 +29,24 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
+    def start(
+        self, *streams: DataFrame, state_partitions: int | None = None, **trigger: object
+    ) -> list[StreamingQuery]:
+        """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``.
+
+        The first start fixes the number of partitions of Spark's state for good. It is
+        ``state_partitions``, or else the session's number of shuffle partitions.
+        """
         queries = []
-        for name, writer in self.sinks(*streams).items():
-            writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        with _shuffle_partitions(self.spark, state_partitions):
+            for name, writer in self.sinks(*streams).items():
+                writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived so far, and stop."""
-        queries = self.start(*streams, availableNow=True)
+        queries = self.start(*streams, state_partitions=state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -48,3 +57,15 @@ class StreamJob(ABC):
     def append_to(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """A writer that appends each row exactly once to a Parquet table in the job's folder."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just while streams start; each takes its own copy of the session."""
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

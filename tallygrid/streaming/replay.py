@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.partitioning import partitions_for
 from tallygrid.sources.lines import as_lines
 from tallygrid.streaming.base import StreamJob
 
@@ -40,7 +41,7 @@ def replay_tables(job: StreamJob, *tables: DataFrame) -> DataFrame:
     """
     inboxes = [f"{job.folder}/inbox/{number}" for number in range(len(tables))]
     for deliveries in zip(*map(split_by_arrival, tables)):
-        job.catch_up(*_land(deliveries, inboxes))
+        job.catch_up(*_land(deliveries, inboxes), state_partitions=partitions_for(*tables))
     return job.result()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators import keyed, ordering, skew
 from tallygrid.operators.sampling import stratified_sample
+from tallygrid.partitioning import fits_broadcast, partitions_for
 from tests.helpers import bag, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -41,8 +42,14 @@ def test_exact_copies_are_spread_over_tasks(spark):
 
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
-    assert skew.fits_broadcast(spark.range(1000))
-    assert not skew.fits_broadcast(spark.range(2000))
+    assert fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(spark.range(2000))
+
+
+def test_only_a_small_table_gets_fewer_partitions_than_the_session(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 5000})
+    assert partitions_for(spark.range(10)) == spark.sparkContext.defaultParallelism
+    assert partitions_for(spark.range(10**12)) == 5000
 
 
 def test_many_to_many_join_splits_whichever_side_is_heavy(spark, rows):
