@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.graph.labels import check_rounds, first_state, next_round, pin_edges
+from tallygrid.operators.graph.labels import check_rounds, first_round, initial_state, next_round, pin_edges
 from tallygrid.sources.tables import load_table, save_table
 from tallygrid.sources.work_folder import WorkFolder
 
@@ -39,18 +39,21 @@ class SavedLabelling:
         if not self.has_graph():
             raise FileNotFoundError("the work folder holds no graph")
         edges = self._load("edges", "src bigint, dst bigint")
+        if rounds == 0:
+            return initial_state(edges).drop("age")
+        self._save_round(1, first_round(edges))
         done = self.rounds_done()
         if done < rounds:
             with pin_edges(edges) as links:
                 for round_no in range(done + 1, rounds + 1):
-                    state = next_round(links, self._state(edges, round_no - 1))
-                    numbered = state.withColumn("round_no", F.lit(round_no))
-                    self._work.run(_stage(round_no), partial(save_table, numbered))
-        return self._state(edges, rounds).select("id", "label")
-
-    def _state(self, edges: DataFrame, round_no: int) -> DataFrame:
-        if round_no == 0:
-            return first_state(edges)
+                    self._save_round(round_no, next_round(links, self._load_round(round_no - 1)))
+        return self._load_round(rounds).drop("age")
+
+    def _save_round(self, round_no: int, state: DataFrame) -> None:
+        numbered = state.withColumn("round_no", F.lit(round_no))
+        self._work.run(_stage(round_no), partial(save_table, numbered))
+
+    def _load_round(self, round_no: int) -> DataFrame:
         return self._load(_stage(round_no), "id bigint, label bigint, age int")
 
     def _load(self, stage: str, schema: str) -> DataFrame:

@@ -140,7 +140,7 @@ def matrix_add(
     for name, source in (("left", left), ("right", right)):
         stages = WorkFolder.for_inputs(spark, work, [source], shape, quarantine.strict)
         matrices.append(open_blocks(spark, stages.run("blocks", partial(tile, name, source)), shape))
-    write_block_text(add(*matrices), output, single_file=single_file)
+    write_block_text(add(*matrices, by_range=True), output, single_file=single_file)
 
 
 def graph_component_sizes(

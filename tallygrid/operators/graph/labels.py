@@ -43,11 +43,18 @@ def pin_edges(edges: DataFrame) -> PinnedTable:
     return pin(with_self_loops(edges))
 
 
-def first_state(edges: DataFrame) -> DataFrame:
+def initial_state(edges: DataFrame) -> DataFrame:
     """The state before any round: ``id``, ``label`` and ``age``, the rounds since it changed."""
     return seed_labels(edges).withColumn("age", F.lit(0))
 
 
+def first_round(edges: DataFrame) -> DataFrame:
+    """The state after one round. Every label is still its sender's id, so no join is needed."""
+    offers = edges.select(F.explode(F.array("src", "dst")).alias("id"), F.col("src").alias("label"))
+    labels = group_min(offers.dropna(), "id", "label")
+    return labels.withColumn("age", (F.col("label") == F.col("id")).cast("int"))
+
+
 def next_round(links: PinnedTable, state: DataFrame) -> DataFrame:
     """The state one round later. Further columns of the state stay with their vertices."""
     further = [name for name in state.columns if name not in ("id", "label", "age")]
@@ -63,11 +70,11 @@ def check_rounds(rounds: int) -> None:
 def propagate_labels(edges: DataFrame, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
     """The ``label`` of every vertex ``id`` after the given number of rounds."""
     check_rounds(rounds)
-    state = first_state(edges)
-    if rounds == 0:
+    state = first_round(edges) if rounds else initial_state(edges)
+    if rounds <= 1:
         return state.drop("age")
     with pin_edges(edges) as links, Scratch(edges.sparkSession, "labels") as scratch:
-        for round_no in range(1, rounds + 1):
+        for round_no in range(2, rounds + 1):
             state = next_round(links, state)
             if round_no % ROUNDS_PER_SAVE == 0 or round_no == rounds:
                 state, seen = scratch.advance(state, active=F.count_if(F.col("age") == 0))
@@ -79,13 +86,13 @@ def propagate_labels(edges: DataFrame, rounds: int = DEFAULT_ROUNDS) -> DataFram
 
 def converged_labels(edges: DataFrame) -> DataFrame:
     """The labels once nothing changes any more, with the ``hops`` that each label travelled."""
-    state = settle(with_self_loops(edges), first_state(edges), _smallest_label(), ["label"])
+    state = settle(with_self_loops(edges), initial_state(edges), _smallest_label(), ["label"])
     return state.withColumnRenamed("changed_at", "hops")
 
 
 def round_progress(edges: DataFrame) -> DataFrame:
     """Changed vertices, distinct labels and the largest group, up to the first idle round."""
-    state, tallies, rounds, youngest = first_state(edges), [], 0, 0
+    state, tallies, rounds, youngest = initial_state(edges), [], 0, 0
     with pin_edges(edges) as links, Scratch(edges.sparkSession, "label-history") as scratch:
         while youngest == 0:
             trail = [f"label_{step}" for step in range(ROUNDS_PER_SAVE)]

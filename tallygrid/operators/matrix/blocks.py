@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tallygrid.errors import BlockShapeError
 from tallygrid.functions.numeric import quotient
 from tallygrid.operators.relational import union_all
+from tallygrid.partitioning import shuffle_partitions
 
 BLOCK_SCHEMA = "bi bigint, bj bigint, data array<double>"
 
@@ -122,19 +123,31 @@ def transpose(matrix: BlockMatrix) -> BlockMatrix:
     return to_blocks(mirrored, matrix.shape, *matrix.name_columns)
 
 
-def align(left: BlockMatrix, right: BlockMatrix) -> DataFrame:
-    """``bi, bj, left, right`` for every block of either matrix; a missing side is null."""
+def align(left: BlockMatrix, right: BlockMatrix, *, by_range: bool = False) -> DataFrame:
+    """``bi, bj, left, right`` for every block of either matrix; a missing side is null.
+
+    Freshly tiled matrices are aligned without a shuffle. Stored ones need one, and ``by_range`` lets it
+    serve a sort by block index as well.
+    """
     common_shape([left.shape, right.shape])
-    return left.blocks.select("bi", "bj", F.col("data").alias("left")).join(
-        right.blocks.select("bi", "bj", F.col("data").alias("right")), ["bi", "bj"], "full_outer"
+    lefts = left.blocks.select("bi", "bj", F.col("data").alias("left"))
+    rights = right.blocks.select("bi", "bj", F.col("data").alias("right"))
+    if not by_range:
+        return lefts.join(rights, ["bi", "bj"], "full_outer")
+    return (
+        lefts.unionByName(rights, allowMissingColumns=True)
+        .repartitionByRange(shuffle_partitions(lefts.sparkSession), "bi", "bj")
+        .groupBy("bi", "bj")
+        .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("left", "right")))
     )
 
 
-def add(left: BlockMatrix, right: BlockMatrix) -> BlockMatrix:
-    """The sum of two matrices. It has every block that either has, and never holds -0.0."""
+def add(left: BlockMatrix, right: BlockMatrix, *, by_range: bool = False) -> BlockMatrix:
+    """The sum of two aligned matrices. It has every block that either has, and never holds -0.0."""
     zeros = F.array_repeat(F.lit(0.0), left.shape.size)
     data = F.zip_with(F.coalesce("left", zeros), F.coalesce("right", zeros), lambda a, b: a + b + 0.0)
-    return BlockMatrix(align(left, right).select("bi", "bj", data.alias("data")), left.shape)
+    aligned = align(left, right, by_range=by_range)
+    return BlockMatrix(aligned.select("bi", "bj", data.alias("data")), left.shape)
 
 
 def add_many(matrices: Sequence[BlockMatrix]) -> BlockMatrix:

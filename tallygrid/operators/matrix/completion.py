@@ -49,7 +49,7 @@ def fit_factors(
     cells: DataFrame,
     rank: int = 5,
     *,
-    ridge: float = 0.05,
+    ridge: float = 0.5,
     tolerance: float = 0.05,
     max_sweeps: int = 20,
     seed: int = 0,

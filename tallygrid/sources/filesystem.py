@@ -30,9 +30,6 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def make_folder(self, folder: str) -> None:
-        self._hadoop.mkdirs(self._path(folder))
-
     def move(self, source: str, target: str) -> None:
         """Rename ``source``, refusing a target that exists."""
         if self.exists(target):
@@ -40,9 +37,6 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        self._hadoop.delete(self._path(path), True)
-
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
         try:
@@ -61,9 +55,37 @@ class FileSystem:
         self.move(draft, path)
 
 
+class OwnFolders(FileSystem):
+    """Fresh folders under ``parent``. They are the only paths that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, parent)
+        self._parent = parent
+        self._prefix = prefix
+        self._made: list[str] = []
+
+    def new(self) -> str:
+        """The path for one more folder."""
+        self._made.append(fresh_path(self._parent, self._prefix))
+        return self._made[-1]
+
+    def release_newest(self) -> None:
+        """Leave the newest folder where it is for good."""
+        self._made.pop()
+
+    def remove_all_but(self, newest: int) -> None:
+        while len(self._made) > newest:
+            self._hadoop.delete(self._path(self._made.pop(0)), True)
+
+
+def fresh_path(parent: str, prefix: str) -> str:
+    """A path under ``parent`` that nothing has used before."""
+    return f"{parent}/{prefix}-{uuid.uuid4().hex}"
+
+
 def draft_path(path: str) -> str:
     """A fresh path beside ``path``, under a name that Spark's readers skip."""
-    return f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    return fresh_path(path.rpartition("/")[0], ".draft")
 
 
 def require_absent(spark: SparkSession, path: str) -> None:

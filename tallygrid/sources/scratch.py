@@ -8,30 +8,29 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallygrid.errors import SharedFolderError
-from tallygrid.sources.filesystem import FileSystem
+from tallygrid.sources.filesystem import OwnFolders, fresh_path
 from tallygrid.sources.tables import load_table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The library's part of the checkpoint folder, which only a local session may leave unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise SharedFolderError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrid-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise SharedFolderError("set spark.checkpoint.dir to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrid-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/tallygrid"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh path in the shared folder. Nothing is created yet."""
-    return f"{shared_folder(spark)}/tallygrid/{purpose}-{uuid.uuid4().hex}"
+    return fresh_path(shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -53,42 +52,31 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
-        self._spark = spark
-        self._purpose = purpose
-        self._files = FileSystem(spark, shared_folder(spark))
-        self._written: list[str] = []
+        self._folders = OwnFolders(spark, shared_folder(spark), purpose)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._keep_newest(0)
+        self._folders.remove_all_but(newest=0)
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as read back."""
-        return _write(rows, self._new_path())
+        return _write(rows, self._folders.new())
 
     def save_and_measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """As ``save``, also returning aggregates that are measured during the write."""
-        return _write_and_measure(rows, self._new_path(), metrics)
+        return _write_and_measure(rows, self._folders.new(), metrics)
 
     def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Save and measure the next state of a loop, and remove the earlier ones."""
         saved = self.save_and_measure(rows, **metrics)
-        self._keep_newest(1)
+        self._folders.remove_all_but(newest=1)
         return saved
 
     def keep_last(self) -> None:
         """Let the table written last outlive the ``with`` block, as the computation's result."""
-        self._written.pop()
-
-    def _new_path(self) -> str:
-        self._written.append(scratch_path(self._spark, self._purpose))
-        return self._written[-1]
-
-    def _keep_newest(self, count: int) -> None:
-        while len(self._written) > count:
-            self._files.remove(self._written.pop(0))
+        self._folders.release_newest()
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:

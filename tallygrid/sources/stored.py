@@ -100,32 +100,24 @@ class StoredTable:
         Returns those shards.
         """
         base = self.latest()
-        shards = self._shards_of(changes) if base.folders else None
-        self._commit(base, lambda: combine(self.read(shards, base), changes), shards, delivery)
-        return set(self.latest().folders) if shards is None else shards
+        touched = self._shards_of(changes) if base.folders else set()
+        if delivery is not None and delivery == base.delivery:
+            return touched
+        kept = {shard: folder for shard, folder in base.folders.items() if shard not in touched}
+        written = self._write(combine(self.read(touched, base), changes))
+        self._publish(Commit(base.version + 1, delivery, kept | written))
+        return touched | written.keys()
 
-    def replace(
-        self, rows: DataFrame, delivery: str | None = None, shards: Collection[str] | None = None
-    ) -> None:
-        """Make ``rows`` the content of the given shards, by default of the whole table."""
-        self._commit(self.latest(), lambda: rows, shards, delivery)
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._publish(Commit(self.latest().version + 1, None, self._write(rows)))
 
     def _shards_of(self, rows: DataFrame) -> set[str]:
         if self._shard is None:
             return {"0"}
         return {str(shard) for shard in rows.agg(F.collect_set(self._shard)).first()[0]}
 
-    def _commit(
-        self,
-        base: Commit,
-        compute: Callable[[], DataFrame],
-        shards: Collection[str] | None,
-        delivery: str | None,
-    ) -> None:
-        if delivery is not None and delivery == base.delivery:
-            return
-        kept = {s: f for s, f in base.folders.items() if shards is not None and s not in shards}
-        commit = Commit(base.version + 1, delivery, kept | self._write(compute()))
+    def _publish(self, commit: Commit) -> None:
         target = f"{self._path}/commits/{commit.version:012d}.json"
         try:
             self._files.publish_text(target, json.dumps(asdict(commit)))

@@ -81,7 +81,7 @@ def test_model_beats_the_mean_per_distance(spark, tables, query, target, ceiling
         SELECT trip_id, {BUCKET} AS bucket, {target} AS y, pickup_at < '{trips.TRAINING_END}' AS trains
         FROM trips
         WHERE pickup_at IS NOT NULL AND trip_distance > 0 AND trip_distance < 199.5
-            AND y > 0 AND y <= {ceiling}"""
+            AND isfinite(y) AND y > 0 AND y <= {ceiling}"""
     used = run_sql(tables, sql).to_pandas()
     earlier, later = used[used.trains], used[~used.trains]
     baseline = later.bucket.map(earlier.groupby("bucket").y.mean()).fillna(earlier.y.mean())

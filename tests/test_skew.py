@@ -68,6 +68,15 @@ def test_a_pinned_table_joins_without_being_shuffled_again(spark, rows):
         assert bag(joined) == bag(rows.join(state, "k"))
 
 
+def test_a_pinned_table_recovers_from_losing_its_cache(spark, rows):
+    state = spark.range(100).selectExpr("id AS k", "-id AS x")
+    with skew.PinnedTable(rows, "k") as pinned:
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+            cached.rdd().cleanShuffleDependencies(True)
+        assert bag(pinned.join(state)) == bag(rows.join(state, "k"))
+
+
 def test_ranks_and_running_weights_equal_plain_windows(rows):
     by_value, by_id = (Window.partitionBy("k").orderBy(column) for column in ("v", "id"))
     assert bag(ordering.with_rank(rows, "k", "v")) == bag(rows.select("*", F.rank().over(by_value)))
