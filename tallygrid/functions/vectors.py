@@ -13,9 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def array_of(elements: Iterable[str]) -> Column:
+    """An array of SQL expressions."""
+    return F.expr(f"array({', '.join(elements)})")
+
+
 def hashed_vector(key: str, length: int, seed: int) -> Column:
     """A repeatable, random-looking vector for each key, with elements from -1 to 1."""
-    return _array(f"xxhash64({key}, {k}, {seed}) / pow(2, 63)" for k in range(length))
+    return array_of(f"xxhash64({key}, {k}, {seed}) / pow(2, 63)" for k in range(length))
 
 
 def dot(left: str, right: str, length: int) -> Column:
@@ -25,7 +30,7 @@ def dot(left: str, right: str, length: int) -> Column:
 
 def times_matrix(vector: str, matrix: np.ndarray) -> Column:
     """A row vector times a small constant matrix."""
-    return _array(
+    return array_of(
         " + ".join(f"{vector}[{k}] * {weight!r}D" for k, weight in enumerate(column))
         for column in matrix.T.tolist()
     )
@@ -33,17 +38,13 @@ def times_matrix(vector: str, matrix: np.ndarray) -> Column:
 
 def sum_scaled(vector: str, scale: str, length: int) -> Column:
     """Aggregate: the sum of the vectors, each times its ``scale``."""
-    return _array(f"sum({scale} * {vector}[{k}])" for k in range(length))
+    return array_of(f"sum({scale} * {vector}[{k}])" for k in range(length))
 
 
 def sum_outer_products(vector: str, length: int) -> Column:
     """Aggregate: the sum of each vector's outer product with itself, row by row in one array."""
-    return _array(
+    return array_of(
         f"sum({vector}[{min(row, column)}] * {vector}[{max(row, column)}])"
         for row in range(length)
         for column in range(length)
     )
-
-
-def _array(elements: Iterable[str]) -> Column:
-    return F.expr(f"array({', '.join(elements)})")

@@ -28,7 +28,7 @@ class DistanceTotals:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = "bucket int, n_trips bigint, total double, n_added bigint"
-        self.table = StoredTable(spark, path, schema)
+        self.table = StoredTable(spark, path, schema, states_kept=None)
 
     def merge(self, trips: DataFrame, delivery: str) -> None:
         """Add the trips, unless a delivery of that name was merged at any earlier time."""

@@ -3,6 +3,8 @@
 Each takes input paths, which may be files or folders, and an output folder that must not exist yet.
 All accept these options:
 
+``line_sep``
+    What ends an input line, if not any of the usual line breaks.
 ``quarantine``
     Where malformed lines go and whether they stop the run. By default they are set aside in the
     folder ``<output>_rejected`` and the run goes on.
@@ -48,12 +50,13 @@ def mean_by_key(
     source: str,
     output: str,
     *,
+    line_sep: str | None = None,
     quarantine: Quarantine | None = None,
     single_file: bool = False,
 ) -> None:
     """From ``k,v`` lines, write each key, a tab and the mean of its values."""
     quarantine = _prepare(spark, output, quarantine)
-    parsed = parse_delimited(read_lines(spark, source), VALUE_FIELDS)
+    parsed = parse_delimited(read_lines(spark, source, line_sep), VALUE_FIELDS)
     # Bad lines pass through the aggregation as groups of their own, so only its result is cached.
     with quarantine.screen(group_mean(parsed, ["k", REJECTED], "v"), "values", "n_rows") as means:
         write_tsv(means, "k", ["mean"], output, single_file=single_file)
@@ -65,6 +68,7 @@ def employee_departments(
     departments: str,
     output: str,
     *,
+    line_sep: str | None = None,
     quarantine: Quarantine | None = None,
     single_file: bool = False,
 ) -> DataFrame:
@@ -74,8 +78,8 @@ def employee_departments(
     spaces themselves, so the pairs are also returned as ``dno, ename, dname``.
     """
     quarantine = _prepare(spark, output, quarantine)
-    parsed_employees = parse_delimited(read_lines(spark, employees), EMPLOYEE_FIELDS)
-    parsed_departments = parse_delimited(read_lines(spark, departments), DEPARTMENT_FIELDS)
+    parsed_employees = parse_delimited(read_lines(spark, employees, line_sep), EMPLOYEE_FIELDS)
+    parsed_departments = parse_delimited(read_lines(spark, departments, line_sep), DEPARTMENT_FIELDS)
     with (
         quarantine.screen(parsed_employees.drop("address"), "employees") as staff,
         quarantine.screen(parsed_departments, "departments") as listings,
@@ -93,6 +97,7 @@ def trip_amount_by_distance(
     *,
     bucket_limit: int = BUCKET_LIMIT,
     positive_only: bool = True,
+    line_sep: str | None = None,
     quarantine: Quarantine | None = None,
     single_file: bool = False,
 ) -> None:
@@ -102,7 +107,7 @@ def trip_amount_by_distance(
     ``positive_only`` a distance whose mean is not above zero is left out.
     """
     quarantine = _prepare(spark, output, quarantine)
-    parsed = parse_charges(read_lines(spark, source))
+    parsed = parse_charges(read_lines(spark, source, line_sep))
     bucketed = parsed.withColumn("bucket", bucket_of(F.col("distance"), high=bucket_limit))
     groups = group_mean(bucketed, ["bucket", REJECTED], "amount")
     with quarantine.screen(groups, "trips", "n_rows") as means:
@@ -120,6 +125,7 @@ def matrix_add(
     output: str,
     *,
     work: str | None = None,
+    line_sep: str | None = None,
     quarantine: Quarantine | None = None,
     single_file: bool = False,
 ) -> None:
@@ -132,13 +138,13 @@ def matrix_add(
     quarantine = _prepare(spark, output, quarantine)
 
     def tile(name: str, source: str, table: str) -> None:
-        parsed = parse_delimited(read_lines(spark, source), ENTRY_FIELDS)
+        parsed = parse_delimited(read_lines(spark, source, line_sep), ENTRY_FIELDS)
         with quarantine.screen(parsed, name) as entries:
             save_blocks(to_blocks(to_cells(entries), shape), table)
 
     matrices = []
     for name, source in (("left", left), ("right", right)):
-        stages = WorkFolder.for_inputs(spark, work, [source], shape, quarantine.strict)
+        stages = WorkFolder.for_inputs(spark, work, [source], shape, line_sep, quarantine.strict)
         matrices.append(open_blocks(spark, stages.run("blocks", partial(tile, name, source)), shape))
     write_block_text(add(*matrices, by_range=True), output, single_file=single_file)
 
@@ -150,6 +156,7 @@ def graph_component_sizes(
     rounds: int = DEFAULT_ROUNDS,
     *,
     work: str | None = None,
+    line_sep: str | None = None,
     quarantine: Quarantine | None = None,
     single_file: bool = False,
 ) -> None:
@@ -160,9 +167,10 @@ def graph_component_sizes(
     """
     check_rounds(rounds)
     quarantine = _prepare(spark, output, quarantine)
-    labelling = SavedLabelling(WorkFolder.for_inputs(spark, work, [source], quarantine.strict))
+    labelling = SavedLabelling(WorkFolder.for_inputs(spark, work, [source], line_sep, quarantine.strict))
     if not labelling.has_graph():
-        with quarantine.screen(parse_adjacency(read_lines(spark, source)), "adjacency") as lists:
+        parsed = parse_adjacency(read_lines(spark, source, line_sep))
+        with quarantine.screen(parsed, "adjacency") as lists:
             labelling.save_graph(explode_neighbours(lists))
     sizes = group_count(labelling.labels_after(rounds), "label")
     write_tsv(sizes, "label", ["size"], output, single_file=single_file)

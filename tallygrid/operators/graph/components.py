@@ -14,7 +14,7 @@ from tallygrid.operators.ordering import number_rows
 from tallygrid.operators.relational import group_count, union_all
 from tallygrid.operators.skew import lookup, lookup_each
 from tallygrid.partitioning import rebalance
-from tallygrid.sources.scratch import Scratch
+from tallygrid.sources.scratch import Scratch, materialize
 
 # A task holds about this many edges in memory at once, however large its partition is.
 EDGES_PER_PASS = 4_000_000
@@ -77,9 +77,9 @@ def merge_components(components: DataFrame, new_edges: DataFrame) -> DataFrame:
     component. Merging the same edges again changes nothing.
     """
     touched = components.join(vertices(new_edges), "id", "left_semi")
-    anchors = touched.select(F.col("id").alias("src"), F.col("component").alias("dst"))
+    anchors = materialize(touched.select("id", "component").toDF(*ENDS), "anchors")
     merged = connected_components(union_all(new_edges, anchors))
-    added = merged.join(components, "id", "left_anti")
+    added = merged.join(vertices(anchors), "id", "left_anti")
     return union_all(rename(components, ["component"], merged), added)
 
 

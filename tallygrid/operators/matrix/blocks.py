@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.errors import BlockShapeError
 from tallygrid.functions.numeric import quotient
+from tallygrid.functions.vectors import array_of
 from tallygrid.operators.relational import union_all
 from tallygrid.partitioning import shuffle_partitions
 
@@ -84,15 +85,17 @@ def to_blocks(
     keys = [*by, "bi", "bj"]
     position = F.col("li") * shape.n_cols + F.col("lj")
     placed = with_block_coordinates(cells, shape).select(*keys, position.alias("position"), "v")
-    slot, value = F.col("position") % SEGMENT_CELLS, F.col("v")
-    absent = F.lit(fill).cast("double")
-    values = [F.coalesce(F.max(F.when(slot == s, value)), absent) for s in range(SEGMENT_CELLS)]
+    absent = "NULL" if fill is None else f"double('{fill}')"
+    values = array_of(
+        f"coalesce(max(if(position % {SEGMENT_CELLS} = {slot}, v, NULL)), {absent})"
+        for slot in range(SEGMENT_CELLS)
+    )
     segments = (
         placed.repartition(*keys)
         .groupBy(*keys, quotient(F.col("position"), SEGMENT_CELLS).cast("int").alias("segment"))
-        .agg(F.array(*values).alias("values"))
+        .agg(values.alias("values"))
     )
-    return BlockMatrix(_assemble(segments, keys, shape, absent), shape)
+    return BlockMatrix(_assemble(segments, keys, shape, fill), shape)
 
 
 def block_cells(matrix: BlockMatrix) -> DataFrame:
@@ -162,14 +165,14 @@ def add_many(matrices: Sequence[BlockMatrix]) -> BlockMatrix:
         F.sequence(F.lit(1), F.lit(shape.size), F.lit(SEGMENT_CELLS)),
         lambda start: F.slice("data", start, SEGMENT_CELLS),
     )
-    sums = [F.sum(F.get("values", slot)) + 0.0 for slot in range(SEGMENT_CELLS)]
+    sums = array_of(f"sum(get(values, {slot})) + 0" for slot in range(SEGMENT_CELLS))
     segments = (
         blocks.select("bi", "bj", F.posexplode(pieces).alias("segment", "values"))
         .groupBy("bi", "bj", "segment")
-        .agg(F.count("*").cast("int").alias("n_matrices"), F.array(*sums).alias("values"))
+        .agg(F.count("*").cast("int").alias("n_matrices"), sums.alias("values"))
         .repartition("bi", "bj")
     )
-    return BlockMatrix(_assemble(segments, ["bi", "bj", "n_matrices"], shape, F.lit(0.0)), shape)
+    return BlockMatrix(_assemble(segments, ["bi", "bj", "n_matrices"], shape, 0.0), shape)
 
 
 def overlay(base: BlockMatrix, patch: BlockMatrix) -> BlockMatrix:
@@ -188,17 +191,17 @@ def common_shape(shapes: Sequence[BlockShape]) -> BlockShape:
     return shapes[0]
 
 
-def _assemble(segments: DataFrame, keys: list[str], shape: BlockShape, fill: Column) -> DataFrame:
+def _assemble(segments: DataFrame, keys: list[str], shape: BlockShape, fill: float | None) -> DataFrame:
     """Join each block's segments in order, filling the gap after each, in time linear in its size."""
-    parts = F.col("parts")
+    parts, absent = F.col("parts"), F.lit(fill).cast("double")
     n_segments = F.lit(math.ceil(shape.size / SEGMENT_CELLS))
 
     def with_gap(part: Column, index: Column) -> Column:
         following = F.coalesce(F.get(parts, index + 1).segment, n_segments)
         gap = (following - part.segment - 1) * SEGMENT_CELLS
-        return F.concat(part["values"], F.array_repeat(fill, gap))
+        return F.concat(part["values"], F.array_repeat(absent, gap))
 
-    lead = F.array_repeat(fill, parts[0].segment * SEGMENT_CELLS)
+    lead = F.array_repeat(absent, parts[0].segment * SEGMENT_CELLS)
     data = F.slice(F.concat(lead, F.flatten(F.transform(parts, with_gap))), 1, shape.size)
     gathered = F.sort_array(F.collect_list(F.struct("segment", "values")))
     return segments.groupBy(*keys).agg(gathered.alias("parts")).select(*keys, data.alias("data"))

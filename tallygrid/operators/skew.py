@@ -3,14 +3,15 @@
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That is not
 so when one side was just aggregated or is cached, and it does not notice keys whose output is large
 but whose input is not. The joins here count their keys first and salt the heavy ones. Without a heavy
-key they are plain joins. Keys are integers.
+key they are plain joins.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ class HotKeys:
     """The heavy values of the column ``key``, each with the number of slices to cut it into."""
 
     key: str
-    slices: Mapping[int | None, int]
+    slices: Mapping[Hashable, int]
 
     def __bool__(self) -> bool:
         return bool(self.slices)
@@ -39,11 +40,11 @@ class HotKeys:
         listed = key.isin([value for value in self.slices if value is not None])
         return F.when(key.isNull(), None in self.slices).otherwise(listed)
 
-    def choose(self, values: Mapping[int | None, Column]) -> Column:
+    def choose(self, values: Mapping[Hashable, Column]) -> Column:
         """The constant that ``values`` gives for the row's key, which must be hot."""
         key = F.col(self.key)
-        pairs = [c for k, v in values.items() if k is not None for c in (F.lit(k).cast("long"), v)]
-        listed = F.try_element_at(F.create_map(*pairs), key.cast("long")) if pairs else None
+        pairs = [(F.lit(hot), value) for hot, value in values.items() if hot is not None]
+        listed = F.try_element_at(F.create_map(*chain(*pairs)), key) if pairs else None
         return F.when(key.isNull(), values.get(None)).otherwise(listed)
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tallygrid.operators.graph.ranking import pagerank
 from tallygrid.operators.graph.strong import strong_components
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.adjacency import parse_adjacency
+from tallygrid.sources.lines import LINE_FEED
 from tallygrid.sources.quarantine import Quarantine, accepted
 from tallygrid.sources.scratch import scratch_path
 from tallygrid.sources.tables import save_table
@@ -31,8 +32,8 @@ DELIVERY_START = "2024-02-01 00:00:00"
 
 def graph_component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Run the five-round labelling job on the adjacency files, and return its output as read back."""
-    output = scratch_path(spark, "label-sizes")
-    text_jobs.graph_component_sizes(spark, unpack(table(spark, folder, "adjacency_lines")), output)
+    source, output = unpack(table(spark, folder, "adjacency_lines")), scratch_path(spark, "sizes")
+    text_jobs.graph_component_sizes(spark, source, output, line_sep=LINE_FEED)
     return read_tsv(spark, output, "label bigint, size bigint")
 
 

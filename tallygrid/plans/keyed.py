@@ -11,7 +11,7 @@ from tallygrid.jobs.loads import LINE_KEY
 from tallygrid.operators import keyed, ordering, relational
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.delimited import VALUE_FIELDS, parse_delimited
-from tallygrid.sources.lines import read_numbered_lines
+from tallygrid.sources.lines import LINE_FEED, read_numbered_lines
 from tallygrid.sources.quarantine import accepted
 from tallygrid.sources.scratch import scratch_path
 from tallygrid.sources.text_sinks import read_tsv, write_tsv
@@ -21,8 +21,8 @@ from tallygrid.streaming.replay import replay_tables
 
 def mean_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Run the mean job on the value files, and return its output as read back."""
-    output = scratch_path(spark, "means")
-    text_jobs.mean_by_key(spark, unpack(table(spark, folder, "value_lines")), output)
+    source, output = unpack(table(spark, folder, "value_lines")), scratch_path(spark, "means")
+    text_jobs.mean_by_key(spark, source, output, line_sep=LINE_FEED)
     return read_tsv(spark, output, "k bigint, mean double")
 
 

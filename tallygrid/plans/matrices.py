@@ -21,7 +21,7 @@ from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.block_tables import load_blocks, save_blocks
 from tallygrid.sources.block_text import read_block_records, write_block_text
 from tallygrid.sources.delimited import ENTRY_FIELDS, parse_delimited
-from tallygrid.sources.lines import read_numbered_lines
+from tallygrid.sources.lines import LINE_FEED, read_numbered_lines
 from tallygrid.sources.quarantine import Quarantine, accepted
 from tallygrid.sources.scratch import materialize, scratch_path
 from tallygrid.sources.text_sinks import read_entries, write_entries
@@ -35,8 +35,8 @@ LARGE_BLOCKS = BlockShape(200, 300)
 def matrix_add(spark: SparkSession, folder: str) -> DataFrame:
     """Run the addition job on the files of M and N, and return the printed rows as read back."""
     left, right = (unpack(_lines_of(spark, folder, name)) for name in "MN")
-    output = scratch_path(spark, "sum")
-    text_jobs.matrix_add(spark, LARGE_BLOCKS.n_rows, LARGE_BLOCKS.n_cols, left, right, output)
+    shape, output = LARGE_BLOCKS, scratch_path(spark, "sum")
+    text_jobs.matrix_add(spark, shape.n_rows, shape.n_cols, left, right, output, line_sep=LINE_FEED)
     rows = F.posexplode("row_texts").alias("li", "row_text")
     return read_block_records(spark, output).select("bi", "bj", rows)
 

@@ -9,6 +9,7 @@ from tallygrid.jobs.loads import load_delimited
 from tallygrid.operators import staff
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.delimited import EMPLOYEE_FIELDS
+from tallygrid.sources.lines import LINE_FEED
 from tallygrid.sources.quarantine import Quarantine
 from tallygrid.sources.scratch import scratch_path
 from tallygrid.streaming.replay import replay_tables
@@ -19,7 +20,8 @@ def employee_departments(spark: SparkSession, folder: str) -> DataFrame:
     """Run the join job on the employee and department files, and return the pairs it wrote."""
     employees = unpack(table(spark, folder, "employee_lines"))
     departments = unpack(table(spark, folder, "department_lines"))
-    return text_jobs.employee_departments(spark, employees, departments, scratch_path(spark, "pairs"))
+    output = scratch_path(spark, "pairs")
+    return text_jobs.employee_departments(spark, employees, departments, output, line_sep=LINE_FEED)
 
 
 def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:

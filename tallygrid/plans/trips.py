@@ -17,7 +17,7 @@ from tallygrid.operators.trips.clusters import pickup_clusters
 from tallygrid.operators.trips.models import AMOUNT_MODEL, DURATION_MODEL, Effects, TripModel
 from tallygrid.operators.trips.versions import PRECEDENCE, with_finite_measures
 from tallygrid.plans.catalog import table, unpack
-from tallygrid.sources.lines import read_lines
+from tallygrid.sources.lines import LINE_FEED, read_lines
 from tallygrid.sources.quarantine import Quarantine, accepted
 from tallygrid.sources.scratch import scratch_path
 from tallygrid.sources.text_sinks import read_tsv
@@ -37,13 +37,14 @@ TRAINING_END = "2024-02-12 00:00:00"
 def trip_amount_by_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Run the distance job on the trip files, and return its output as read back."""
     source, output = unpack(table(spark, folder, "trip_lines")), scratch_path(spark, "distance-means")
-    text_jobs.trip_amount_by_distance(spark, source, output, single_file=True)
+    text_jobs.trip_amount_by_distance(spark, source, output, line_sep=LINE_FEED, single_file=True)
     return read_tsv(spark, output, "bucket int, mean double")
 
 
 def scan_trips(spark: SparkSession, folder: str) -> DataFrame:
     """The distance and amount of every well-formed trip in a folder of trip files."""
-    return accepted(parse_charges(read_lines(spark, unpack(table(spark, folder, "trip_lines")))))
+    source = unpack(table(spark, folder, "trip_lines"))
+    return accepted(parse_charges(read_lines(spark, source, LINE_FEED)))
 
 
 def scan_trips_full(spark: SparkSession, folder: str) -> DataFrame:

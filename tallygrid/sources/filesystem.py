@@ -7,6 +7,7 @@ Only names and small markers pass through here, never table rows.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -74,8 +75,14 @@ class OwnFolders(FileSystem):
         self._made.pop()
 
     def remove_all_but(self, newest: int) -> None:
-        while len(self._made) > newest:
-            self._hadoop.delete(self._path(self._made.pop(0)), True)
+        """Remove this object's folders, except that many of the newest."""
+        self.remove_unneeded(self._made[len(self._made) - newest :])
+
+    def remove_unneeded(self, needed: Collection[str]) -> None:
+        """Remove this object's folders, except the ``needed`` ones."""
+        for folder in [made for made in self._made if made not in needed]:
+            self._hadoop.delete(self._path(folder), True)
+            self._made.remove(folder)
 
 
 def fresh_path(parent: str, prefix: str) -> str:

@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 from tallygrid.sources.filesystem import require_absent
 from tallygrid.sources.scratch import materialize
 
+LINE_FEED = "\n"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file or a folder of files, in one pass. ``line_no`` is null."""
-    return as_lines(spark.read.text(path))
+
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """The lines of a file or a folder of files, in one pass. ``line_no`` is null.
+
+    Unless ``line_sep`` is given, a line ends with a line feed, a carriage return, or both.
+    """
+    return as_lines(spark.read.text(path, lineSep=line_sep))
 
 
 def as_lines(text: DataFrame) -> DataFrame:
@@ -62,4 +67,4 @@ def write_lines(lines: DataFrame, path: str) -> None:
     An existing path is refused.
     """
     require_absent(lines.sparkSession, path)
-    lines.select("line").write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+    lines.select("line").write.option("maxRecordsPerFile", 0).text(path, lineSep=LINE_FEED)

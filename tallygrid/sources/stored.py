@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import uuid
+from collections import deque
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
 from tallygrid.functions.numeric import quotient
 from tallygrid.partitioning import rebalance, stable_hash
-from tallygrid.sources.filesystem import FileSystem
+from tallygrid.sources.filesystem import OwnFolders
 from tallygrid.sources.tables import empty_table
 
 MAX_SHARDS = 4096
@@ -23,6 +23,7 @@ MAX_SHARDS = 4096
 WRITERS_PER_SHARD = 16
 
 _SHARD = "table_shard"
+_ONLY_SHARD = "0"
 
 
 def shard_by_range(key: Column, span: int) -> Column:
@@ -43,14 +44,15 @@ class Commit:
 
 
 class StoredTable:
-    """A table whose updates are atomic and may be repeated.
+    """A table whose updates are atomic and may be repeated. It expects one writer at a time.
 
-    An update writes the shards it changes to a new folder and then publishes a small commit file,
-    so a stop at any moment leaves the last finished state readable. An update that names the same
-    ``delivery`` as the last commit is skipped, which makes a replayed stream batch harmless. Earlier
-    states stay readable. The table expects one writer at a time.
+    An update writes the shards it changes to a new folder and then publishes a small commit file, so
+    a stop at any moment leaves the last finished state readable. An update that names the same
+    ``delivery`` as the last commit is skipped, which makes a replayed stream batch harmless.
 
     ``shard`` is an integer expression over the table's columns; without it there is one shard.
+    ``states_kept`` recent states stay readable, or all if it is None. Older data is removed only if
+    this object wrote it; what earlier runs left behind is never touched.
     """
 
     def __init__(
@@ -59,34 +61,43 @@ class StoredTable:
         path: str,
         schema: str,
         shard: Column | None = None,
+        *,
+        states_kept: int | None = 10,
         write_options: Mapping[str, str] | None = None,
     ) -> None:
+        if states_kept is not None and states_kept < 1:
+            raise ValueError("at least the current state must be kept")
         self.spark = spark
-        self._path = path
+        self._commits, self._data = f"{path}/commits", f"{path}/data"
         self._schema = StructType.fromDDL(schema)
-        self._write_options = write_options or {}
         self._shard = shard
-        self._files = FileSystem(spark, path)
+        self._write_options = write_options or {}
+        self._files = OwnFolders(spark, self._data, "update")
+        self._recent: deque[Commit] = deque(maxlen=states_kept)
+        stems = [name.removesuffix(".json") for name in self._files.names(self._commits)]
+        self._version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
 
     @property
     def columns(self) -> list[str]:
         return self._schema.names
 
-    def history(self) -> list[Commit]:
-        """All commits, oldest first."""
-        return [self._load(name) for name in self._commit_names()]
-
     def latest(self) -> Commit:
         """The last commit, or an empty one for a table that was never written."""
-        names = self._commit_names()
-        return self._load(names[-1]) if names else Commit()
+        while self._files.exists(self._commit_path(self._version + 1)):
+            self._version += 1
+        return self._load(self._version) if self._version else Commit()
+
+    def history(self) -> list[Commit]:
+        """All commits, oldest first."""
+        return [self._load(version) for version in range(1, self.latest().version + 1)]
 
     def read(self, shards: Collection[str] | None = None, at: Commit | None = None) -> DataFrame:
         """The rows of the given shards, by default all, now or as of the commit ``at``."""
         folders = (at or self.latest()).folders
-        paths = [f"{self._path}/{f}" for s, f in folders.items() if shards is None or s in shards]
-        if not paths:
+        wanted = folders.keys() if shards is None else folders.keys() & shards
+        if not wanted:
             return empty_table(self.spark, self._schema)
+        paths = [f"{self._data}/{folders[shard]}" for shard in wanted]
         return self.spark.read.schema(self._schema).parquet(*paths)
 
     def merge(
@@ -114,23 +125,17 @@ class StoredTable:
 
     def _shards_of(self, rows: DataFrame) -> set[str]:
         if self._shard is None:
-            return {"0"}
+            return {_ONLY_SHARD}
         return {str(shard) for shard in rows.agg(F.collect_set(self._shard)).first()[0]}
 
-    def _publish(self, commit: Commit) -> None:
-        target = f"{self._path}/commits/{commit.version:012d}.json"
-        try:
-            self._files.publish_text(target, json.dumps(asdict(commit)))
-        except OutputExistsError as error:
-            raise ConcurrentWriteError(f"{self._path} changed during this update") from error
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid.uuid4().hex}"
-        path = f"{self._path}/{folder}"
+        """Write the rows to a new folder, and return where each of their shards lies."""
+        path = self._files.new()
+        folder = path.rpartition("/")[2]
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema))
         if self._shard is None:
             rows.write.options(**self._write_options).parquet(path)
-            return {"0": folder}
+            return {_ONLY_SHARD: folder}
         writer = F.pmod(stable_hash(rows), F.lit(WRITERS_PER_SHARD))
         sharded = rows.withColumns({_SHARD: self._shard, "_writer": writer})
         sharded = rebalance(sharded, _SHARD, "_writer").drop("_writer")
@@ -138,8 +143,17 @@ class StoredTable:
         names = [name for name in self._files.names(path) if name.startswith(_SHARD)]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
 
-    def _commit_names(self) -> list[str]:
-        return [n for n in self._files.names(f"{self._path}/commits") if n.endswith(".json")]
+    def _publish(self, commit: Commit) -> None:
+        try:
+            self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
+        except OutputExistsError as error:
+            raise ConcurrentWriteError(f"{self._commits} changed during this update") from error
+        self._recent.append(commit)
+        updates = {f.partition("/")[0] for state in self._recent for f in state.folders.values()}
+        self._files.remove_unneeded({f"{self._data}/{update}" for update in updates})
+
+    def _load(self, version: int) -> Commit:
+        return Commit(**json.loads(self._files.read_text(self._commit_path(version))))
 
-    def _load(self, name: str) -> Commit:
-        return Commit(**json.loads(self._files.read_text(f"{self._path}/commits/{name}")))
+    def _commit_path(self, version: int) -> str:
+        return f"{self._commits}/{version:012d}.json"

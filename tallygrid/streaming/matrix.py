@@ -38,7 +38,7 @@ class RunningBlockSum(StreamJob):
         self._shape = shape
         shard = shard_by_range(F.col("bi"), max(1, MATRIX_ROWS_PER_SHARD // shape.n_rows))
         options = block_write_options(shape)
-        self._blocks = StoredTable(spark, f"{folder}/blocks", BLOCK_SCHEMA, shard, options)
+        self._blocks = StoredTable(spark, f"{folder}/blocks", BLOCK_SCHEMA, shard, write_options=options)
 
     def sinks(self, entries: DataFrame) -> dict[str, DataStreamWriter]:
         matrix = F.col("matrix")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.partitioning import partitions_for
-from tallygrid.sources.lines import as_lines
+from tallygrid.sources.lines import LINE_FEED, as_lines
 from tallygrid.streaming.base import StreamJob
 
 DELIVERIES = 3
@@ -49,8 +49,8 @@ def replay_lines(job: StreamJob, lines: DataFrame) -> DataFrame:
     """As ``replay_tables``, for a line table that lands as text files."""
     inbox = f"{job.folder}/inbox"
     for delivery in split_by_file(lines):
-        delivery.select("line").write.mode("append").text(inbox)
-        job.catch_up(as_lines(job.spark.readStream.text(inbox)))
+        delivery.select("line").write.mode("append").text(inbox, lineSep=LINE_FEED)
+        job.catch_up(as_lines(job.spark.readStream.text(inbox, lineSep=LINE_FEED)))
     return job.result()
 
 

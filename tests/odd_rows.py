@@ -45,19 +45,19 @@ def trip(trip_id: int, **changes: object) -> dict:
 LINES = {
     "value_lines": [
         *("", "   ", ",", "7", "7,", ",7", "7, ", "7,NaN", "7,Infinity", "7,1e999", "7,1d", "7,0x1p3"),
-        *("007,1.", "+7,-.5", " 7 , 1E+2 ,more", "7,.", "7,1e", "7\t,1", "7.0,1", "٧,1", "- 7,1"),
-        *(f"{LONG_MAX},1", f"{LONG_MAX + 1},1", f"{LONG_MIN},2e23", "-0,-0.0", '"7",1', "7,1 "),
+        *("007,1.", "+7,-.5", " 7 , 1E+2 ,more", "7,.", "7,1e", "7\t,1", "7.0,1", "\u0667,1", "- 7,1"),
+        *(f"{LONG_MAX},1", f"{LONG_MAX + 1},1", f"{LONG_MIN},2e23", "-0,-0.0", '"7",1', "7,1\u2028"),
     ],
     "employee_lines": [
         *("Ann,777777,x", " ann ,+0777777, ", "Bo,777777", "Bo,777777,", ",777777,x", "Bo,,x"),
-        *('"Lee, Jo",777777,x', "Zoë\tTab,777777,a,b", "Nobody,888888,x"),
+        *('"Lee, Jo",777777,x', "Zoë\tTab,777777,a,b", "Nobody,888888,x", "Cy\rReturn,777777,x"),
     ],
     "department_lines": ["Two Words,777777", " ,777777,x", ",777777", "Lone,999999", "Bad,7e5", "Cut"],
     "trip_lines": [
         *("", "VendorID,x", "vendorid,x", " " + trip_line(), ":" + trip_line(), "1,2,3,4", "1,2,3,4,,,"),
         *("1,a,b,c,.50,9,7.0,,", "1,a,b,c,170", "1,a,b,c,,5", "1,a,b,c,5, ", trip_line() + ",1"),
         *(trip_line(distance) for distance in ("-0.5", "-0.51", "199.49", "199.5", "NaN", "1e300")),
-        *(trip_line("0.49999999999999994"), trip_line("nan"), trip_line(total="")),
+        *(trip_line("0.49999999999999994"), trip_line("nan"), trip_line(total=""), trip_line() + "\r"),
         *(trip_line("171", "5"), trip_line("171", " NaN "), trip_line("172", "-1")),
         *(trip_line("173", "3"), trip_line("173", "-3"), trip_line(flag=" y "), trip_line(flag=" ")),
         *(trip_line(pickup=time) for time in ("2024-02-30 10:00:00", "2024-01-05 24:00:00", "")),
@@ -88,7 +88,7 @@ ROWS = {
         *(("a", None, "x", EARLY), ("a", 888888, "x", EARLY), ("b", 666666, "x", EARLY)),
     ],
     "departments": [
-        *(("old", 777777, EARLY), ("\U0001f600", 777777, LATE), ("Ａ", 777777, LATE)),
+        *(("old", 777777, EARLY), ("\U0001f600", 777777, LATE), ("\uff21", 777777, LATE)),
         *((None, 777777, LATE), (None, 666666, LATE), ("none", None, LATE), ("lone", 999999, LATE)),
     ],
     "matrix_entries": [

@@ -53,7 +53,7 @@ def test_finite_values_pass_unchanged(check):
 
 def test_integers_are_ascii_digits_within_64_bits(check):
     good = [("007", 7), (" +7 ", 7), (str(-(2**63)), -(2**63)), ("0" * 40 + "1", 1)]
-    bad = [(text, None) for text in ("", " ", "+", "7.0", "1e2", "7\t", "٧", str(2**63), None)]
+    bad = [(text, None) for text in ("", " ", "+", "7.0", "1e2", "7\t", "\u0667", str(2**63), None)]
     check(parsing.parse_integer, "string", good + bad)
 
 

@@ -34,6 +34,13 @@ def test_salted_lookup_equals_a_plain_join(spark, rows, how):
     assert bag(skew.lookup(rows, names, "k", how)) == bag(rows.join(names, "k", how))
 
 
+@pytest.mark.parametrize("key", ["string(k)", "k + 5000000000", "date_add(date'2024-01-01', int(k))"])
+def test_hot_keys_may_have_other_types(rows, key):
+    keyed_rows = rows.withColumn("k", F.expr(key))
+    sizes = keyed_rows.groupBy("k").count()
+    assert bag(skew.lookup(keyed_rows, sizes, "k")) == bag(keyed_rows.join(sizes, "k"))
+
+
 def test_exact_copies_are_spread_over_tasks(spark):
     copies = spark.range(0, 3200, 1, 32).selectExpr("if(id < 0, id, 7) AS k")
     joined = skew.lookup(copies, spark.range(10).toDF("k"), "k")

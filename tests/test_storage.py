@@ -52,6 +52,16 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, counts):
     assert bag(counts.read(at=first)) == bag([(1, 1), (None, 1), (15, 1)])
 
 
+def test_a_table_removes_only_outdated_data_of_its_own(spark, tmp_path):
+    StoredTable(spark, str(tmp_path), COUNTS).replace(frame(spark, COUNTS, [(1, 0)]))
+    table = StoredTable(spark, str(tmp_path), COUNTS, states_kept=2)
+    for n in (1, 2, 3):
+        table.replace(frame(spark, COUNTS, [(1, n)]))
+    left = [(tmp_path / "data" / commit.folders["0"]).exists() for commit in table.history()]
+    assert left == [True, False, True, True]
+    assert table.read().collect() == [(1, 3)]
+
+
 def test_a_failed_merge_leaves_the_last_state(spark, counts):
     counts.replace(frame(spark, COUNTS, [(1, 1)]))
     with pytest.raises(Exception, match="disk on fire"):
