@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split an oversized join partition even when that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge the small partitions of a cached aggregate, as of any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Keep the state of streams on disk rather than on the heap, and checkpoint only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
