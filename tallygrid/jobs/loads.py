@@ -11,13 +11,15 @@ from tallygrid.operators.graph.edges import counted_edges
 from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, nonzero_cells
 from tallygrid.operators.matrix.entries import to_audited_cells
 from tallygrid.operators.relational import union_all
+from tallygrid.operators.skew import lookup
 from tallygrid.partitioning import rebalance
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.block_text import parse_block_text
 from tallygrid.sources.delimited import ENTRY_FIELDS, Field, parse_delimited
-from tallygrid.sources.filesystem import FileSystem, require_absent
+from tallygrid.sources.filesystem import require_absent
 from tallygrid.sources.quarantine import Quarantine, rejected
-from tallygrid.sources.tables import load_table, save_table
+from tallygrid.sources.scratch import materialize
+from tallygrid.sources.tables import append_table, load_or_empty, load_table, save_table
 from tallygrid.sources.trip_files import parse_trips
 
 LINE_KEY = ["file_name", "line_no"]
@@ -66,13 +68,12 @@ def load_trips(lines: DataFrame, table: str, quarantine: Quarantine) -> DataFram
     spark = lines.sparkSession
     with quarantine.screen(parse_trips(lines, LINE_KEY), "trips") as trips:
         trips = trips.withColumn("pickup_date", F.col("pickup_at").cast("date"))
-        schema = trips.schema
-        if FileSystem(spark, table).exists(table):
-            files = trips.select("file_name").distinct()
-            known = load_table(spark, table, schema).join(files, "file_name", "left_semi")
-            trips = trips.join(known, LINE_KEY, "left_anti")
-        rebalance(trips, "pickup_date").write.mode("append").partitionBy("pickup_date").parquet(table)
-    return load_table(spark, table, schema)
+        known = load_or_empty(spark, table, trips.schema).select(*LINE_KEY)
+        if known.inputFiles():
+            files = materialize(trips.select("file_name").distinct(), "file-names")
+            trips = trips.join(lookup(known, files, "file_name", "left_semi"), LINE_KEY, "left_anti")
+        append_table(rebalance(trips, "pickup_date"), table, partition_by="pickup_date")
+    return load_table(spark, table, trips.schema)
 
 
 def malformed_lines(parses: Mapping[str, DataFrame]) -> DataFrame:

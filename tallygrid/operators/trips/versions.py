@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from tallygrid.functions.numeric import finite_or_null, unsigned_zero
+from tallygrid.functions.numeric import finite_or_null
+from tallygrid.operators.relational import union_all
 
 # The report that is greatest in these columns, taken in order with null lowest, is the current one.
 PRECEDENCE = ("received_at", "total_amount", "trip_distance", "pickup_at", "vendor_id")
@@ -38,10 +38,16 @@ def current_versions(versions: DataFrame) -> DataFrame:
     return newest.select("trip_id", "current.*", "first_received_at").select(*versions.columns)
 
 
-def distinct_reports(trips: DataFrame) -> DataFrame:
-    """One copy of each report; copies differ only in ``received_at``. It works on streams too."""
-    # A stream's state compares bytes, so each zero and each NaN is given one spelling.
-    doubles = [field.name for field in trips.schema if isinstance(field.dataType, DoubleType)]
-    nan = F.lit(float("nan"))
-    canonical = trips.withColumns({name: F.nanvl(unsigned_zero(F.col(name)), nan) for name in doubles})
-    return canonical.dropDuplicates([name for name in trips.columns if name != "received_at"])
+def unseen_reports(trips: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first copy of each report in ``trips`` of which ``seen`` holds no copy.
+
+    Copies agree in every column but ``received_at``. As in any Spark grouping, null equals null, NaN
+    equals NaN and -0.0 equals 0.0, and copies are folded before the shuffle.
+    """
+    both = union_all(trips.withColumn("_is_new", F.lit(True)), seen.withColumn("_is_new", F.lit(False)))
+    return (
+        both.groupBy(*(name for name in trips.columns if name != "received_at"))
+        .agg(F.min("received_at").alias("received_at"), F.bool_and("_is_new").alias("_is_new"))
+        .where("_is_new")
+        .select(*trips.columns)
+    )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # A partition that would hold less stored input than this costs more to schedule than to compute.
 MIN_PARTITION_BYTES = 4 * 2**20
 
+# Tasks that share the writing of one folder of a divided table, before Spark splits or merges them.
+WRITERS_PER_FOLDER = 16
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks among which the session divides a shuffle."""
@@ -47,6 +50,12 @@ def rebalance(rows: DataFrame, *columns: str, at_least: int = 1) -> DataFrame:
     return rows.repartition(partitions, *columns)
 
 
+def gather_for_writing(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows so that each value of ``column`` is written by a few tasks: neither one nor all."""
+    dealt = rows.withColumn("_writer", F.pmod(stable_hash(rows), F.lit(WRITERS_PER_FOLDER)))
+    return rebalance(dealt, column, "_writer").drop("_writer")
+
+
 def stable_hash(rows: DataFrame) -> Column:
     """A hash that spreads rows over tasks, and is the same when a lost task runs again.
 

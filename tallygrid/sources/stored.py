@@ -13,15 +13,12 @@ from pyspark.sql.types import StructType
 
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
 from tallygrid.functions.numeric import quotient
-from tallygrid.partitioning import rebalance, stable_hash
+from tallygrid.partitioning import gather_for_writing
 from tallygrid.sources.filesystem import OwnFolders
 from tallygrid.sources.tables import empty_table
 
 MAX_SHARDS = 4096
 
-# Even a delivery that touches a single shard is written by several tasks.
-WRITERS_PER_SHARD = 16
-
 _SHARD = "table_shard"
 _ONLY_SHARD = "0"
 
@@ -136,9 +133,7 @@ class StoredTable:
         if self._shard is None:
             rows.write.options(**self._write_options).parquet(path)
             return {_ONLY_SHARD: folder}
-        writer = F.pmod(stable_hash(rows), F.lit(WRITERS_PER_SHARD))
-        sharded = rows.withColumns({_SHARD: self._shard, "_writer": writer})
-        sharded = rebalance(sharded, _SHARD, "_writer").drop("_writer")
+        sharded = gather_for_writing(rows.withColumn(_SHARD, self._shard), _SHARD)
         sharded.write.options(**self._write_options).partitionBy(_SHARD).parquet(path)
         names = [name for name in self._files.names(path) if name.startswith(_SHARD)]
         return {name.partition("=")[2]: f"{folder}/{name}" for name in names}

@@ -32,12 +32,27 @@ def save_once(rows: DataFrame, path: str) -> None:
         files.move(draft, path)
 
 
+def append_table(rows: DataFrame, path: str, *, partition_by: str) -> None:
+    """Add rows to a table that is divided by a column, creating the table if need be.
+
+    Every task writes a file for each value it holds, so bring equal values together first.
+    """
+    rows.write.parquet(path, mode="append", partitionBy=partition_by)
+
+
 def load_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. Giving its schema saves Spark the job that would infer it."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
 
 
+def load_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a table that may not have been created yet."""
+    if FileSystem(spark, path).exists(path):
+        return load_table(spark, path, schema)
+    return empty_table(spark, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer drops from any plan."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.jobs.incremental import CurrentTrips
+from tallygrid.jobs.incremental import TRIPS_PER_SHARD, CurrentTrips
 from tallygrid.operators.relational import add_totals, replace_keys
+from tallygrid.operators.skew import lookup
 from tallygrid.operators.trips.charges import bucket_of, bucket_totals, positive_means, priced_trips
 from tallygrid.operators.trips.timing import hourly_totals, is_late
-from tallygrid.operators.trips.versions import distinct_reports
+from tallygrid.operators.trips.versions import unseen_reports
+from tallygrid.partitioning import gather_for_writing
 from tallygrid.sources.quarantine import REJECTED, Quarantine
-from tallygrid.sources.stored import StoredTable
-from tallygrid.sources.tables import cached, load_table
+from tallygrid.sources.scratch import Scratch
+from tallygrid.sources.stored import StoredTable, shard_by_range
+from tallygrid.sources.tables import append_table, cached, load_or_empty, load_table
 from tallygrid.sources.trip_files import TRIP_SCHEMA, parse_charges
 from tallygrid.streaming.base import StreamJob
 
@@ -111,10 +114,33 @@ class HourlyTrips(StreamJob):
 
 
 class DistinctReports(StreamJob):
-    """Appends each trip report once, however late its copies come. Corrections pass through."""
+    """Appends each trip report once, however late its copies come. Corrections pass through.
+
+    The table itself is the memory of what was seen, which also makes a replayed batch harmless. Spark's
+    own deduplication would keep a second copy of it as state, and send all copies of a report to one
+    task. The table is divided by ranges of trip ids, and a batch reads only those that it touches.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._table = f"{folder}/reports"
 
     def sinks(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"reports": self.append_to(distinct_reports(trips), "reports")}
+        return {"reports": trips.writeStream.foreachBatch(self._append)}
 
     def result(self) -> DataFrame:
-        return load_table(self.spark, f"{self.folder}/reports", TRIP_SCHEMA)
+        return self._stored().drop("shard")
+
+    def _stored(self) -> DataFrame:
+        return load_or_empty(self.spark, self._table, f"{TRIP_SCHEMA}, shard bigint")
+
+    def _append(self, trips: DataFrame, batch_id: int) -> None:
+        shard = shard_by_range(F.col("trip_id"), TRIPS_PER_SHARD)
+        with Scratch(self.spark, "trip-ids") as scratch:
+            ids, touched = scratch.save_and_measure(
+                trips.select("trip_id").distinct(), shards=F.collect_set(shard)
+            )
+            nearby = self._stored().where(F.col("shard").isin(touched["shards"])).drop("shard")
+            fresh = unseen_reports(trips, lookup(nearby, ids, "trip_id", "left_semi"))
+            fresh = gather_for_writing(fresh.withColumn("shard", shard), "shard")
+            append_table(fresh, self._table, partition_by="shard")

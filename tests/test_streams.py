@@ -1,6 +1,7 @@
 """Streaming jobs: what they show between batches, and how they recover from a failure."""
 
 from datetime import timedelta
+from math import nan
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,10 +9,16 @@ from pyspark.errors import StreamingQueryException
 from tallygrid.plans.catalog import SCHEMAS
 from tallygrid.sources.filesystem import FileSystem
 from tallygrid.sources.lines import as_lines
+from tallygrid.sources.tables import append_table
 from tallygrid.streaming.keyed import RunningMeans
 from tallygrid.streaming.replay import split_by_arrival
 from tallygrid.streaming.staff import DepartmentPairs
-from tallygrid.streaming.trips import CorrectedDistanceMeans, HourlyTrips, RunningDistanceMeans
+from tallygrid.streaming.trips import (
+    CorrectedDistanceMeans,
+    DistinctReports,
+    HourlyTrips,
+    RunningDistanceMeans,
+)
 from tests.helpers import bag, frame, write_file
 from tests.odd_rows import EARLY, LATE, trip, trip_line
 
@@ -98,6 +105,22 @@ def test_a_heavy_department_stays_split_across_a_restart(spark, folder, deliver)
     assert bag(job.result()) == bag((7, e[0], name, at) for e in staff for name, _, at in listings)
 
 
+def test_seen_reports_outlast_a_restart_and_a_replayed_batch(spark, folder, deliver, monkeypatch):
+    def append_and_fail(*args, **options):
+        append_table(*args, **options)
+        raise RuntimeError("power cut")
+
+    stream = deliver("trips", [trip(1, extra=nan, received_at=LATE), trip(1, extra=nan)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr("tallygrid.streaming.trips.append_table", append_and_fail)
+        DistinctReports(spark, folder).catch_up(stream)
+
+    job = DistinctReports(spark, folder)
+    job.catch_up(deliver("trips", [trip(1, extra=nan, received_at=LATE), trip(1, received_at=LATE)]))
+    kept = job.result().selectExpr("string(extra)", "received_at")
+    assert bag(kept) == bag([("NaN", EARLY), (None, LATE)])
+
+
 def test_late_reports_go_to_the_side_table(spark, folder, deliver):
     job = HourlyTrips(spark, folder)
     job.catch_up(deliver("trips", [trip(1), trip(2, received_at=LATE), trip(3, pickup_at=LATE)]))
