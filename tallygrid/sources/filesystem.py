@@ -76,7 +76,7 @@ class OwnFolders(FileSystem):
 
     def remove_all_but(self, newest: int) -> None:
         """Remove this object's folders, except that many of the newest."""
-        self.remove_unneeded(self._made[len(self._made) - newest :])
+        self.remove_unneeded(self._made[::-1][:newest])
 
     def remove_unneeded(self, needed: Collection[str]) -> None:
         """Remove this object's folders, except the ``needed`` ones."""

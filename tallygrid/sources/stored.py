@@ -13,14 +13,17 @@ from pyspark.sql.types import StructType
 
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
 from tallygrid.functions.numeric import quotient
-from tallygrid.partitioning import gather_for_writing
+from tallygrid.partitioning import estimated_bytes, gather_for_writing
 from tallygrid.sources.filesystem import OwnFolders
 from tallygrid.sources.tables import empty_table
 
 MAX_SHARDS = 4096
 
+# Up to this size, rewriting a table whole is cheaper than dividing it into shards.
+MAX_UNDIVIDED_BYTES = 256 * 2**20
+
 _SHARD = "table_shard"
-_ONLY_SHARD = "0"
+_WHOLE = "all"
 
 
 def shard_by_range(key: Column, span: int) -> Column:
@@ -39,6 +42,10 @@ class Commit:
     delivery: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def is_divided(self) -> bool:
+        return bool(self.folders) and _WHOLE not in self.folders
+
 
 class StoredTable:
     """A table whose updates are atomic and may be repeated. It expects one writer at a time.
@@ -47,7 +54,7 @@ class StoredTable:
     a stop at any moment leaves the last finished state readable. An update that names the same
     ``delivery`` as the last commit is skipped, which makes a replayed stream batch harmless.
 
-    ``shard`` is an integer expression over the table's columns; without it there is one shard.
+    ``shard`` is an integer expression over the table's columns, by which it is divided once it is large.
     ``states_kept`` recent states stay readable, or all if it is None. Older data is removed only if
     this object wrote it; what earlier runs left behind is never touched.
     """
@@ -102,37 +109,40 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         delivery: str | None = None,
-    ) -> set[str]:
+    ) -> set[str] | None:
         """Replace the shards that ``changes`` touches by ``combine(their rows, changes)``.
 
-        Returns those shards.
+        Returns those shards, or None if the whole table was concerned.
         """
         base = self.latest()
-        touched = self._shards_of(changes) if base.folders else set()
-        if delivery is not None and delivery == base.delivery:
-            return touched
-        kept = {shard: folder for shard, folder in base.folders.items() if shard not in touched}
-        written = self._write(combine(self.read(touched, base), changes))
-        self._publish(Commit(base.version + 1, delivery, kept | written))
-        return touched | written.keys()
+        touched = self._shards_of(changes) if base.is_divided else None
+        if delivery is None or delivery != base.delivery:
+            stored = self.read(touched, base)
+            kept = {s: f for s, f in base.folders.items() if touched is not None and s not in touched}
+            divide = base.is_divided or self._outgrown(stored, changes)
+            written = self._write(combine(stored, changes), divide)
+            self._publish(Commit(base.version + 1, delivery, kept | written))
+        return touched
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._publish(Commit(self.latest().version + 1, None, self._write(rows)))
+        version = self.latest().version + 1
+        self._publish(Commit(version, None, self._write(rows, self._outgrown(rows))))
+
+    def _outgrown(self, *parts: DataFrame) -> bool:
+        return self._shard is not None and sum(map(estimated_bytes, parts)) > MAX_UNDIVIDED_BYTES
 
     def _shards_of(self, rows: DataFrame) -> set[str]:
-        if self._shard is None:
-            return {_ONLY_SHARD}
         return {str(shard) for shard in rows.agg(F.collect_set(self._shard)).first()[0]}
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, divide: bool) -> dict[str, str]:
         """Write the rows to a new folder, and return where each of their shards lies."""
         path = self._files.new()
         folder = path.rpartition("/")[2]
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema))
-        if self._shard is None:
+        if not divide:
             rows.write.options(**self._write_options).parquet(path)
-            return {_ONLY_SHARD: folder}
+            return {_WHOLE: folder}
         sharded = gather_for_writing(rows.withColumn(_SHARD, self._shard), _SHARD)
         sharded.write.options(**self._write_options).partitionBy(_SHARD).parquet(path)
         names = [name for name in self._files.names(path) if name.startswith(_SHARD)]

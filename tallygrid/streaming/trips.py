@@ -66,7 +66,7 @@ class CorrectedDistanceMeans(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._trips = CurrentTrips(spark, f"{folder}/trips", _VERSION_SCHEMA)
-        schema = f"shard bigint, {_TOTALS_SCHEMA}"
+        schema = f"shard string, {_TOTALS_SCHEMA}"
         self._totals = StoredTable(spark, f"{folder}/totals", schema)
         self._means = StoredTable(spark, f"{folder}/means", _MEANS_SCHEMA)
 
@@ -79,11 +79,10 @@ class CorrectedDistanceMeans(StreamJob):
     def _merge(self, trips: DataFrame, batch_id: int) -> None:
         touched = self._trips.merge(trips)
         current = priced_trips(self._trips.table.read(touched))
-        is_outdated = F.col("shard").isin([int(shard) for shard in touched])
-        self._totals.merge(
-            bucket_totals(current, self._trips.shard.alias("shard")),
-            lambda stored, fresh: stored.where(~is_outdated).unionByName(fresh),
-        )
+        fresh = bucket_totals(current, self._trips.shard.cast("string").alias("shard"))
+        if touched is not None:
+            fresh = fresh.unionByName(self._totals.read().where(~F.col("shard").isin(touched)))
+        self._totals.replace(fresh)
         self._means.replace(positive_means(self._totals.read()))
 
 

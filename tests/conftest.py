@@ -10,6 +10,7 @@ import pytest
 from tallygrid.operators import skew
 from tallygrid.operators.graph import components, messages
 from tallygrid.session import build_session
+from tallygrid.sources import stored
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -47,7 +48,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make a few rows take the paths of a large input: no broadcasts, hot keys and many tasks."""
+    """Make a few rows take the paths of a large input: no broadcasts, hot keys, shards, many tasks."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -57,6 +58,7 @@ def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 10)
     monkeypatch.setattr(components, "EDGES_PER_PASS", 500)
     monkeypatch.setattr(messages, "MIN_VERTICES_TO_SHRINK", 10)
+    monkeypatch.setattr(stored, "MAX_UNDIVIDED_BYTES", 0)
 
 
 @pytest.fixture(scope="session")

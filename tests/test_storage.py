@@ -42,6 +42,7 @@ def test_scratch_lies_in_the_shared_folder_and_keeps_only_its_result(spark):
     assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("counting-*"))) == 1
 
 
+@pytest.mark.usefixtures("as_if_large")
 def test_a_merge_rewrites_only_the_shards_it_touches(spark, counts):
     counts.merge(frame(spark, COUNTS, [(1, 1), (None, 1), (15, 1)]), add_counts, "first")
     for _ in range(2):
@@ -52,12 +53,20 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, counts):
     assert bag(counts.read(at=first)) == bag([(1, 1), (None, 1), (15, 1)])
 
 
+def test_a_table_is_divided_once_it_has_grown(spark, counts, monkeypatch):
+    counts.merge(frame(spark, COUNTS, [(1, 1), (15, 1)]), add_counts)
+    assert not counts.latest().is_divided
+    monkeypatch.setattr("tallygrid.sources.stored.MAX_UNDIVIDED_BYTES", 0)
+    assert counts.merge(frame(spark, COUNTS, [(15, 1)]), add_counts) is None
+    assert bag(counts.read({"0"})) == bag([(1, 1)]) and bag(counts.read({"1"})) == bag([(15, 2)])
+
+
 def test_a_table_removes_only_outdated_data_of_its_own(spark, tmp_path):
     StoredTable(spark, str(tmp_path), COUNTS).replace(frame(spark, COUNTS, [(1, 0)]))
     table = StoredTable(spark, str(tmp_path), COUNTS, states_kept=2)
     for n in (1, 2, 3):
         table.replace(frame(spark, COUNTS, [(1, n)]))
-    left = [(tmp_path / "data" / commit.folders["0"]).exists() for commit in table.history()]
+    left = [(tmp_path / "data" / commit.folders["all"]).exists() for commit in table.history()]
     assert left == [True, False, True, True]
     assert table.read().collect() == [(1, 3)]
 
