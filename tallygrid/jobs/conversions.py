@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tallygrid.operators.graph.components import adjacency_matrix, number_largest_component
 from tallygrid.operators.graph.edges import adjacency_lines, invalid_edges, valid_edges
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS, propagate_labels
-from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, to_blocks
-from tallygrid.operators.matrix.entries import invalid_entries, to_cells
+from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, tile
+from tallygrid.operators.matrix.entries import invalid_entries
 from tallygrid.operators.trips.zones import flow_matrix, number_zones, route_counts
 from tallygrid.sources.block_tables import save_blocks
 from tallygrid.sources.filesystem import require_absent
@@ -26,7 +26,7 @@ def tile_matrices(
     """Save ``matrix, i, j, v`` entries as one block table, setting invalid entries aside."""
     require_absent(entries.sparkSession, table)
     quarantine.set_aside(invalid_entries(entries), "entries")
-    return save_blocks(to_blocks(to_cells(entries, "matrix"), shape, "matrix"), table)
+    return save_blocks(tile(entries, shape, "matrix"), table)
 
 
 def label_vertices(

@@ -22,8 +22,7 @@ from pyspark.sql import functions as F
 from tallygrid.jobs.labelling import SavedLabelling
 from tallygrid.operators.graph.edges import explode_neighbours
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS, check_rounds
-from tallygrid.operators.matrix.blocks import BlockShape, add, to_blocks
-from tallygrid.operators.matrix.entries import to_cells
+from tallygrid.operators.matrix.blocks import BlockShape, add, tile
 from tallygrid.operators.relational import group_count, group_mean, having_positive_mean
 from tallygrid.operators.staff import pair_with_departments
 from tallygrid.operators.trips.charges import BUCKET_LIMIT, bucket_of
@@ -137,15 +136,15 @@ def matrix_add(
     shape = BlockShape(block_rows, block_cols)
     quarantine = _prepare(spark, output, quarantine)
 
-    def tile(name: str, source: str, table: str) -> None:
+    def convert(name: str, source: str, table: str) -> None:
         parsed = parse_delimited(read_lines(spark, source, line_sep), ENTRY_FIELDS)
         with quarantine.screen(parsed, name) as entries:
-            save_blocks(to_blocks(to_cells(entries), shape), table)
+            save_blocks(tile(entries, shape), table)
 
     matrices = []
     for name, source in (("left", left), ("right", right)):
         stages = WorkFolder.for_inputs(spark, work, [source], shape, line_sep, quarantine.strict)
-        matrices.append(open_blocks(spark, stages.run("blocks", partial(tile, name, source)), shape))
+        matrices.append(open_blocks(spark, stages.run("blocks", partial(convert, name, source)), shape))
     write_block_text(add(*matrices, by_range=True), output, single_file=single_file)
 
 

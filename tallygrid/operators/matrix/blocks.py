@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tallygrid.errors import BlockShapeError
 from tallygrid.functions.numeric import quotient
 from tallygrid.functions.vectors import array_of
+from tallygrid.operators.matrix.entries import is_valid_entry, to_cells
 from tallygrid.operators.relational import union_all
+from tallygrid.operators.skew import shuffles_evenly
 from tallygrid.partitioning import shuffle_partitions
 
 BLOCK_SCHEMA = "bi bigint, bj bigint, data array<double>"
@@ -75,19 +77,30 @@ def with_block_coordinates(cells: DataFrame, shape: BlockShape) -> DataFrame:
     )
 
 
+def tile(entries: DataFrame, shape: BlockShape, *by: str) -> BlockMatrix:
+    """The blocks of raw entries, of each matrix named by the columns ``by``.
+
+    A first pass checks that no block is crowded with repeats of its cells. Only if one is do the
+    entries take a second shuffle, which folds those repeats before they reach one task.
+    """
+    valid = entries.where(is_valid_entry())
+    is_even = shuffles_evenly(with_block_coordinates(valid, shape), [*by, "bi", "bj"], 4 * shape.size)
+    return to_blocks(valid if is_even else to_cells(valid, *by), shape, *by)
+
+
 def to_blocks(
     cells: DataFrame, shape: BlockShape, *by: str, fill: float | None = 0.0
 ) -> BlockMatrix:
-    """Tile cells into blocks with one shuffle. Absent cells get the value ``fill``.
+    """Gather cells into blocks with one shuffle. Absent cells get the value ``fill``.
 
-    Each position must occur once (see ``entries.to_cells``), so no group is larger than a block.
+    A repeated cell keeps its smallest value, and -0.0 becomes 0.0. For raw entries use ``tile``.
     """
     keys = [*by, "bi", "bj"]
     position = F.col("li") * shape.n_cols + F.col("lj")
     placed = with_block_coordinates(cells, shape).select(*keys, position.alias("position"), "v")
     absent = "NULL" if fill is None else f"double('{fill}')"
     values = array_of(
-        f"coalesce(max(if(position % {SEGMENT_CELLS} = {slot}, v, NULL)), {absent})"
+        f"coalesce(min(if(position % {SEGMENT_CELLS} = {slot}, v, NULL)) + 0, {absent})"
         for slot in range(SEGMENT_CELLS)
     )
     segments = (

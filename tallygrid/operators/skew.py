@@ -67,6 +67,17 @@ def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     return HotKeys(key, {row[key]: slices for row, slices in _heaviest(loads)})
 
 
+def shuffles_evenly(rows: DataFrame, keys: Sequence[str], slack: int = 0) -> bool:
+    """Whether a shuffle by ``keys`` gives no task more than twice its share, plus ``slack`` rows.
+
+    Rows are counted per target partition, so the check itself shuffles next to nothing.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count()
+    counts = loads.toArrow()["count"].to_pylist()
+    return max(counts, default=0) <= max(MIN_SLICE_ROWS, 2 * sum(counts) / partitions + slack)
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 

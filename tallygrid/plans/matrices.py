@@ -12,7 +12,7 @@ from tallygrid.jobs.incremental import CurrentCells
 from tallygrid.jobs.loads import load_matrix_entries
 from tallygrid.operators import relational
 from tallygrid.operators.matrix import algebra, blocks, summaries
-from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, block_cells, to_blocks
+from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, block_cells, tile, to_blocks
 from tallygrid.operators.matrix.completion import Factors, fit_factors
 from tallygrid.operators.matrix.entries import is_valid_entry, to_cells
 from tallygrid.operators.matrix.gram import column_similarities
@@ -69,7 +69,7 @@ def format_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_all(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of M and of N in one table, in which a shared position occurs twice."""
-    return relational.union_all(cells_of(spark, folder, "M"), cells_of(spark, folder, "N"))
+    return relational.union_all(_cells_of(spark, folder, "M"), _cells_of(spark, folder, "N"))
 
 
 def matrix_to_blocks(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def matrix_to_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_blocks_outer(spark: SparkSession, folder: str) -> DataFrame:
     """The blocks of M and N side by side, cell by cell; null where one lacks the block."""
-    aligned = blocks.align(_blocks_of(spark, folder, "M"), _blocks_of(spark, folder, "N"))
+    aligned = blocks.align(blocks_of(spark, folder, "M"), blocks_of(spark, folder, "N"))
     positions = F.explode(F.sequence(F.lit(0), F.lit(SMALL_BLOCKS.size - 1)))
     values = [F.get(side, "position").alias(f"{side}_v") for side in ("left", "right")]
     return aligned.withColumn("position", positions).select("bi", "bj", "position", *values)
@@ -88,32 +88,32 @@ def join_blocks_outer(spark: SparkSession, folder: str) -> DataFrame:
 
 def blocks_add(spark: SparkSession, folder: str) -> DataFrame:
     """The cells of the block sum of M and N."""
-    return block_cells(blocks.add(_blocks_of(spark, folder, "M"), _blocks_of(spark, folder, "N")))
+    return block_cells(blocks.add(blocks_of(spark, folder, "M"), blocks_of(spark, folder, "N")))
 
 
 def blocks_add_many(spark: SparkSession, folder: str) -> DataFrame:
     """Store every matrix as blocks, add them all, and return the cells of the stored sum."""
     path = scratch_path(spark, "blocks")
-    save_blocks(to_blocks(to_cells(_entries(spark, folder), "matrix"), SMALL_BLOCKS, "matrix"), path)
+    save_blocks(tile(_entries(spark, folder), SMALL_BLOCKS, "matrix"), path)
     total = _stored(blocks.add_many([load_blocks(spark, path, SMALL_BLOCKS)]))
     return block_cells(total).select("bi", "bj", "li", "lj", "v", "n_matrices")
 
 
 def matrix_transpose(spark: SparkSession, folder: str) -> DataFrame:
     """Store M as blocks, transpose that table, and return the cells of the stored result."""
-    return block_cells(_stored(blocks.transpose(_stored(_blocks_of(spark, folder, "M")))))
+    return block_cells(_stored(blocks.transpose(_stored(blocks_of(spark, folder, "M")))))
 
 
 def sink_block_text(spark: SparkSession, folder: str) -> DataFrame:
     """Export M in the block text format, and return the numbered lines as read back."""
     output = scratch_path(spark, "block-text")
-    write_block_text(_blocks_of(spark, folder, "M"), output)
+    write_block_text(blocks_of(spark, folder, "M"), output)
     return read_numbered_lines(spark, output, per_file=False).select("line_no", "line")
 
 
 def matrix_compare_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Where and by how much M and N differ, block by block."""
-    left, right = cells_of(spark, folder, "M"), cells_of(spark, folder, "N")
+    left, right = _cells_of(spark, folder, "M"), _cells_of(spark, folder, "N")
     return summaries.compare_blocks(left, right, SMALL_BLOCKS)
 
 
@@ -130,7 +130,7 @@ def matrix_margins(spark: SparkSession, folder: str) -> DataFrame:
 def matrix_difference(spark: SparkSession, folder: str) -> DataFrame:
     """Write M minus N as coordinate text, and return it as read back."""
     output = scratch_path(spark, "difference")
-    write_entries(algebra.subtract(cells_of(spark, folder, "M"), cells_of(spark, folder, "N")), output)
+    write_entries(algebra.subtract(_cells_of(spark, folder, "M"), _cells_of(spark, folder, "N")), output)
     return read_entries(spark, output)
 
 
@@ -143,28 +143,28 @@ def matrix_multiply(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_vector_product(spark: SparkSession, folder: str) -> DataFrame:
     """M times the first column of V."""
-    vector = cells_of(spark, folder, "V").where(F.col("j") == 0)
-    return algebra.multiply_vector(cells_of(spark, folder, "M"), vector)
+    vector = _cells_of(spark, folder, "V").where(F.col("j") == 0)
+    return algebra.multiply_vector(_cells_of(spark, folder, "M"), vector)
 
 
 def matrix_power_iteration(spark: SparkSession, folder: str) -> DataFrame:
     """The leading eigenvector of M as ten multiplications estimate it."""
-    return algebra.power_iteration(materialize(cells_of(spark, folder, "M"), "cells"), 10)
+    return algebra.power_iteration(materialize(_cells_of(spark, folder, "M"), "cells"), 10)
 
 
 def matrix_gram(spark: SparkSession, folder: str) -> DataFrame:
     """Inner products and cosine similarities between the columns of T."""
-    return column_similarities(materialize(cells_of(spark, folder, "T"), "cells"))
+    return column_similarities(materialize(_cells_of(spark, folder, "T"), "cells"))
 
 
 def approx_matrix_svd(spark: SparkSession, folder: str) -> DataFrame:
     """The three leading singular values and right singular vectors of T."""
-    return leading_singular_vectors(materialize(cells_of(spark, folder, "T"), "cells"), 3)
+    return leading_singular_vectors(materialize(_cells_of(spark, folder, "T"), "cells"), 3)
 
 
 def matrix_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Hold out every tenth anti-diagonal of T, and predict it from saved factors of the rest."""
-    cells, path = materialize(cells_of(spark, folder, "T"), "cells"), scratch_path(spark, "factors")
+    cells, path = materialize(_cells_of(spark, folder, "T"), "cells"), scratch_path(spark, "factors")
     is_held_out = (F.col("i") % 10 + F.col("j") % 10) % 10 == 0
     fit_factors(cells.where(~is_held_out), rank=5).save(path)
     return Factors.load(spark, path).predict(cells.where(is_held_out))
@@ -185,9 +185,9 @@ def stream_matrix_add(spark: SparkSession, folder: str) -> DataFrame:
     return replay_tables(job, _entries(spark, folder))
 
 
-def cells_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The ``i, j, v`` of one named matrix."""
-    return to_cells(_entries(spark, folder).where(F.col("matrix") == name))
+def blocks_of(spark: SparkSession, folder: str, name: str) -> BlockMatrix:
+    """One named matrix in small blocks."""
+    return tile(_entries(spark, folder).where(F.col("matrix") == name), SMALL_BLOCKS)
 
 
 def _entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,8 +198,8 @@ def _lines_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table(spark, folder, "matrix_lines").where(F.col("matrix") == name)
 
 
-def _blocks_of(spark: SparkSession, folder: str, name: str) -> BlockMatrix:
-    return to_blocks(cells_of(spark, folder, name), SMALL_BLOCKS)
+def _cells_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return to_cells(_entries(spark, folder).where(F.col("matrix") == name))
 
 
 def _stored(matrix: BlockMatrix) -> BlockMatrix:

@@ -52,6 +52,18 @@ def test_block_operations_match_dense_ones(spark, left, right, shape, other_shap
     assert collected(blocks.transpose(blocks.reblock(a, other_shape))) == tiles(other_shape, mirrored)
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (3000, 2)])
+def test_repeats_are_folded_first_only_where_they_crowd_a_block(spark, capsys, copies, shuffles):
+    matrix, shape = dict.fromkeys(np.ndindex(SIZE, SIZE), 1.0), BlockShape(2, 2)
+    entries = [(i, j, v) for (i, j), v in matrix.items()] + [(-1, 0, 1.0), (0, 0, None)]
+    entries += [(3, 3, float(copy) - 5) for copy in range(copies)]
+    tiled = blocks.tile(frame(spark, CELLS, entries), shape)
+    tiled.blocks.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert collected(tiled) == tiles(shape, matrix | {(3, 3): -5})
+
+
 def test_blocks_of_different_shapes_are_not_added(spark):
     cells = cells_of(spark, {(0, 0): 1})
     wide, tall = to_blocks(cells, BlockShape(2, 3)), to_blocks(cells, BlockShape(3, 2))
