@@ -1,30 +1,34 @@
-"""The command line of the five text jobs."""
+"""The command line: the five text jobs, and the named queries."""
 
 from __future__ import annotations
 
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.errors import PySparkException
 
+import tallygrid
 from tallygrid.errors import TallygridError
 from tallygrid.jobs import text_jobs
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
 from tallygrid.operators.trips.charges import BUCKET_LIMIT
+from tallygrid.plans.listing import named_queries
 from tallygrid.session import build_session
+from tallygrid.sources.filesystem import require_absent
 from tallygrid.sources.quarantine import Quarantine
+from tallygrid.sources.tables import save_table
 
+_OUTPUT_HELP = "output folder, which must not exist"
 _WORK_HELP = "keep finished stages in this folder, and go on from them after a stop"
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 0 on success, 1 on failure and 2 for bad usage."""
+    """Run one command. The exit status is 0 on success, 1 on failure and 2 for bad usage."""
     options = vars(build_parser().parse_args(argv))
-    job, rejected, strict = options.pop("job"), options.pop("rejected"), options.pop("strict")
-    quarantine = Quarantine(rejected, strict) if rejected else Quarantine.beside(options["output"], strict)
     try:
-        job(build_session(f"tallygrid {job.__name__}"), **options, quarantine=quarantine)
+        options.pop("run")(**options)
     except (TallygridError, PySparkException, ValueError) as error:
         print(f"tallygrid: {error}", file=sys.stderr)
         return 1
@@ -32,18 +36,18 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The parser. Its destinations are the parameter names of the jobs."""
-    parser = argparse.ArgumentParser(prog="tallygrid", description="From text files to sorted text.")
-    commands = parser.add_subparsers(required=True, metavar="JOB")
+    """The parser. Its destinations are the parameter names of the function in ``run``."""
+    parser = argparse.ArgumentParser(prog="tallygrid", description=tallygrid.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     means = commands.add_parser("mean-by-key", help="the mean of each key")
     means.add_argument("source", help="file or folder of k,v lines")
-    _add_output(means, text_jobs.mean_by_key)
+    _bind_text_job(means, text_jobs.mean_by_key)
 
     join = commands.add_parser("employee-departments", help="employees with their departments")
     join.add_argument("employees", help="file or folder of ename,dno,address lines")
     join.add_argument("departments", help="file or folder of dname,dno lines")
-    _add_output(join, text_jobs.employee_departments)
+    _bind_text_job(join, text_jobs.employee_departments)
 
     trips = commands.add_parser("trip-amount-by-distance", help="the mean charge per distance")
     trips.add_argument("source", help="trip file or folder of trip files")
@@ -53,7 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
     trips.add_argument(
         "--all-means", dest="positive_only", action="store_false", help="keep means of zero or less"
     )
-    _add_output(trips, text_jobs.trip_amount_by_distance)
+    _bind_text_job(trips, text_jobs.trip_amount_by_distance)
 
     matrices = commands.add_parser("matrix-add", help="the block sum of two matrices")
     matrices.add_argument("block_rows", type=int, help="rows of a block")
@@ -61,19 +65,46 @@ def build_parser() -> argparse.ArgumentParser:
     matrices.add_argument("left", help="file or folder of i,j,v lines")
     matrices.add_argument("right", help="file or folder of i,j,v lines")
     matrices.add_argument("--work", help=_WORK_HELP)
-    _add_output(matrices, text_jobs.matrix_add)
+    _bind_text_job(matrices, text_jobs.matrix_add)
 
     graph = commands.add_parser("graph-component-sizes", help="vertices per propagated label")
     graph.add_argument("source", help="file or folder of adjacency lines")
     graph.add_argument("--rounds", type=int, default=DEFAULT_ROUNDS, help="rounds of propagation")
     graph.add_argument("--work", help=_WORK_HELP)
-    _add_output(graph, text_jobs.graph_component_sizes)
+    _bind_text_job(graph, text_jobs.graph_component_sizes)
+
+    listing = commands.add_parser("list-queries", help="the named queries and what they return")
+    listing.set_defaults(run=_list_queries)
+
+    query = commands.add_parser("query", help="save the result of a named query as a Parquet table")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="see list-queries")
+    query.add_argument("tables", help="folder that holds the tables")
+    query.add_argument("output", help=_OUTPUT_HELP)
+    query.set_defaults(run=_run_query)
     return parser
 
 
-def _add_output(command: argparse.ArgumentParser, job: Callable[..., object]) -> None:
-    command.set_defaults(job=job)
-    command.add_argument("output", help="output folder, which must not exist")
+def _bind_text_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> None:
+    command.set_defaults(run=partial(_run_text_job, job))
+    command.add_argument("output", help=_OUTPUT_HELP)
     command.add_argument("--single-file", action="store_true", help="write one merged file")
     command.add_argument("--strict", action="store_true", help="fail if a line is malformed")
     command.add_argument("--rejected", help="folder for malformed lines (default: OUTPUT_rejected)")
+
+
+def _run_text_job(
+    job: Callable[..., object], output: str, rejected: str | None, strict: bool, **options: object
+) -> None:
+    quarantine = Quarantine(rejected, strict) if rejected else Quarantine.beside(output, strict)
+    job(build_session(f"tallygrid {job.__name__}"), output=output, quarantine=quarantine, **options)
+
+
+def _list_queries() -> None:
+    for name, query in named_queries().items():
+        print(f"{name:32}{query.__doc__}")
+
+
+def _run_query(name: str, tables: str, output: str) -> None:
+    spark = build_session(f"tallygrid {name}")
+    require_absent(spark, output)
+    save_table(named_queries()[name](spark, tables), output)

@@ -83,8 +83,8 @@ class CurrentTrips:
         schema = f"{fields}, first_received_at timestamp_ntz"
         self.table = StoredTable(spark, path, schema, self.shard)
 
-    def merge(self, trips: DataFrame) -> set[str]:
-        """Insert new trips and update known ones, in any order. Returns the shards touched."""
+    def merge(self, trips: DataFrame) -> set[str] | None:
+        """Insert new trips and update known ones. Returns the shards touched, or None for all."""
         versions = as_versions(trips).select(*self.table.columns)
         return self.table.merge(versions, lambda old, new: current_versions(union_all(old, new)))
 

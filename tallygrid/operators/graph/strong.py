@@ -58,19 +58,19 @@ def _split_by_cycles(arcs: DataFrame, scratch: Scratch) -> tuple[DataFrame, Data
     times, they share a cycle with it. The other arcs are searched again among themselves.
     """
     agree = (F.col("src_up") == F.col("dst_up")) & (F.col("src_down") == F.col("dst_down"))
-    verdict = F.when(~agree, False).when(F.col("src_up") == F.col("src_down"), True)
+    outcome = F.when(~agree, False).when(F.col("src_up") == F.col("src_down"), True)
     is_open = F.col("on_cycle").isNull()
-    judged = arcs.select("src", "dst", F.lit(None).cast("boolean").alias("on_cycle"))
+    marked = arcs.select("src", "dst", F.lit(None).cast("boolean").alias("on_cycle"))
     phases = []
     while True:
-        judged, seen = scratch.save_and_measure(judged, open=F.count_if(is_open))
-        phases.append(judged)
+        marked, seen = scratch.save_and_measure(marked, open=F.count_if(is_open))
+        phases.append(marked)
         if not seen["open"]:
             break
-        arcs = judged.where(is_open).select("src", "dst")
-        judged = lookup_each(arcs, _best_ranks(arcs), ENDS).select(*ENDS, verdict.alias("on_cycle"))
-    judged, on_cycle = union_all(*phases), F.col("on_cycle")
-    return judged.where(on_cycle).drop("on_cycle"), judged.where(~on_cycle).drop("on_cycle")
+        arcs = marked.where(is_open).select("src", "dst")
+        marked = lookup_each(arcs, _best_ranks(arcs), ENDS).select(*ENDS, outcome.alias("on_cycle"))
+    marked, on_cycle = union_all(*phases), F.col("on_cycle")
+    return marked.where(on_cycle).drop("on_cycle"), marked.where(~on_cycle).drop("on_cycle")
 
 
 def _best_ranks(arcs: DataFrame) -> DataFrame:

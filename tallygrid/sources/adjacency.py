@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.parsing import is_blank, parse_integer, split_fields
-from tallygrid.sources.quarantine import fault, with_verdict
+from tallygrid.sources.quarantine import fault, with_rejection
 
 
 def parse_adjacency(lines: DataFrame) -> DataFrame:
@@ -25,4 +25,4 @@ def parse_adjacency(lines: DataFrame) -> DataFrame:
     )
     first_bad, ids = F.col("_first_bad"), F.col("_ids")
     columns = [F.get(ids, 0).alias("id"), F.slice(ids, 2, F.size(ids)).alias("neighbours")]
-    return with_verdict(checked, columns, F.when(first_bad > 0, fault(first_bad, "bad_integer")))
+    return with_rejection(checked, columns, F.when(first_bad > 0, fault(first_bad, "bad_integer")))

@@ -14,7 +14,7 @@ from tallygrid.functions.numeric import fails
 from tallygrid.functions.parsing import parse_integer, parse_number
 from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape
 from tallygrid.sources.lines import as_lines, write_lines
-from tallygrid.sources.quarantine import fault, with_verdict
+from tallygrid.sources.quarantine import fault, with_rejection
 from tallygrid.sources.text_sinks import in_file_order
 
 
@@ -77,4 +77,4 @@ def parse_block_text(spark: SparkSession, path: str, shape: BlockShape) -> DataF
         .when(F.exists("_rows", has_wrong_cells), fault(2, "wrong_cell_count"))
         .when(F.exists("data", lambda value: value.isNull()), fault(2, "bad_number"))
     )
-    return with_verdict(blocks, ["bi", "bj", "data"], first_fault)
+    return with_rejection(blocks, ["bi", "bj", "data"], first_fault)

@@ -17,7 +17,7 @@ from tallygrid.functions.parsing import (
     parse_time,
     split_fields,
 )
-from tallygrid.sources.quarantine import fault, with_verdict
+from tallygrid.sources.quarantine import fault, with_rejection
 
 _PARSERS: dict[str, Callable[[Column], Column]] = {
     "string": lambda text: F.when(text != "", text),
@@ -109,7 +109,7 @@ def type_fields(
         too_wide_or_narrow = F.when(F.size(pieces) != len(fields), fault(first_odd, "wrong_width"))
         first_fault = too_wide_or_narrow.otherwise(first_fault)
     named = [F.col(column).alias(field.name) for column, field in zip(values, fields)]
-    return with_verdict(checked, [*keep, *named], first_fault)
+    return with_rejection(checked, [*keep, *named], first_fault)
 
 
 def _is_faulty(field: Field, text: Column, value: Column) -> Column:

@@ -26,7 +26,7 @@ def fault(field_no: Column | int, reason: Column | str) -> Column:
     return F.struct(F.lit(field_no).cast("int").alias("field_no"), F.lit(reason).alias("reason"))
 
 
-def with_verdict(lines: DataFrame, columns: list[Column | str], first_fault: Column) -> DataFrame:
+def with_rejection(lines: DataFrame, columns: list[Column | str], first_fault: Column) -> DataFrame:
     """Finish a parse: select ``columns`` and add ``rejected`` where ``first_fault`` is not null."""
     found = F.col("_fault")
     details = F.struct("file_name", "line_no", found.field_no, found.reason, "line").cast(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.parsing import parse_number_or_nan, split_fields, without_trailing_commas
 from tallygrid.sources.delimited import Field, type_fields
-from tallygrid.sources.quarantine import fault, with_verdict
+from tallygrid.sources.quarantine import fault, with_rejection
 
 # The layout of a trip file: how its header starts, and its fields in order.
 HEADER_PREFIX = "VendorID"
@@ -88,7 +88,7 @@ def parse_charges(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         F.when(F.col("amount").isNull(), fault(width, "bad_number")),
     )
     charges = with_charge_fields(data_lines(lines))
-    return with_verdict(charges, [*keep, "distance", "amount"], first_fault)
+    return with_rejection(charges, [*keep, "distance", "amount"], first_fault)
 
 
 def parse_trips(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

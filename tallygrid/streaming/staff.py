@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallygrid.operators.skew import HotKeys, JoinSalting
 from tallygrid.partitioning import stable_hash
 from tallygrid.sources.filesystem import FileSystem
-from tallygrid.sources.tables import load_table
+from tallygrid.sources.tables import load_or_empty
 from tallygrid.streaming.base import StreamJob
 
 # Even a department that was never large has its employees spread over this many parts of the state.
@@ -57,7 +57,7 @@ class DepartmentPairs(StreamJob):
 
     def result(self) -> DataFrame:
         schema = "dno bigint, ename string, dname string, matched_at timestamp_ntz"
-        return load_table(self.spark, f"{self.folder}/pairs", schema)
+        return load_or_empty(self.spark, f"{self.folder}/pairs", schema)
 
 
 def _hot_keys(slices: dict[str, int]) -> HotKeys:

@@ -18,7 +18,7 @@ from tallygrid.partitioning import gather_for_writing
 from tallygrid.sources.quarantine import REJECTED, Quarantine
 from tallygrid.sources.scratch import Scratch
 from tallygrid.sources.stored import StoredTable, shard_by_range
-from tallygrid.sources.tables import append_table, cached, load_or_empty, load_table
+from tallygrid.sources.tables import append_table, cached, load_or_empty
 from tallygrid.sources.trip_files import TRIP_SCHEMA, parse_charges
 from tallygrid.streaming.base import StreamJob
 
@@ -105,7 +105,7 @@ class HourlyTrips(StreamJob):
 
     def late_reports(self) -> DataFrame:
         """The reports that arrived more than a day after their pickup, with all their fields."""
-        return load_table(self.spark, f"{self.folder}/late", TRIP_SCHEMA)
+        return load_or_empty(self.spark, f"{self.folder}/late", TRIP_SCHEMA)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         with cached(changed):

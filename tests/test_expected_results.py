@@ -4,17 +4,26 @@ from importlib import import_module
 
 import pytest
 
+from tallygrid.cli import main
+from tallygrid.plans.keyed_sql import GROUP_MEAN
+from tallygrid.plans.listing import named_queries
 from tests.comparison import assert_same_rows, run_sql
 
 
 def queries_with_sql():
-    for subject in ("keyed", "staff", "quality", "trips", "matrices", "graphs"):
-        statements = import_module(f"tallygrid.plans.{subject}_sql")
-        for name, query in vars(import_module(f"tallygrid.plans.{subject}")).items():
-            if name.islower() and not name.startswith("_") and hasattr(statements, name.upper()):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in named_queries().items():
+        sql = getattr(import_module(f"{query.__module__}_sql"), name.upper(), None)
+        if sql is not None:
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_its_sql(spark, odd_tables, query, sql):
     assert_same_rows(query(spark, odd_tables), run_sql(odd_tables, sql))
+
+
+def test_the_command_line_lists_and_runs_queries(spark, odd_tables, tmp_path, capsys):
+    assert main(["list-queries"]) == 0
+    assert all(line.endswith(".") for line in capsys.readouterr().out.splitlines())
+    assert main(["query", "group_mean", odd_tables, str(tmp_path / "out")]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), run_sql(odd_tables, GROUP_MEAN))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators import keyed, ordering, skew
 from tallygrid.operators.sampling import stratified_sample
-from tallygrid.partitioning import fits_broadcast, partitions_for
+from tallygrid.partitioning import fits_broadcast, partitions_for, rebalance
 from tests.helpers import bag, frame
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -47,6 +47,12 @@ def test_exact_copies_are_spread_over_tasks(spark):
     assert largest_partition(joined) < 1600
 
 
+def test_rebalancing_splits_a_value_that_outgrows_a_partition(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": 20_000})
+    rows = spark.range(0, 30_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS x")
+    assert largest_partition(rebalance(rows, "k").where(F.col("x") != F.spark_partition_id())) < 5000
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
     assert fits_broadcast(spark.range(1000))
