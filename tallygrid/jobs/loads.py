@@ -66,7 +66,9 @@ def load_trips(lines: DataFrame, table: str, quarantine: Quarantine) -> DataFram
     load that stopped halfway is completed by repeating it.
     """
     spark = lines.sparkSession
-    with quarantine.screen(parse_trips(lines, LINE_KEY), "trips") as trips:
+    line_no = F.coalesce("line_no", F.raise_error("load_trips needs lines from read_numbered_lines"))
+    parsed = parse_trips(lines.withColumn("line_no", line_no), LINE_KEY)
+    with quarantine.screen(parsed, "trips") as trips:
         trips = trips.withColumn("pickup_date", F.col("pickup_at").cast("date"))
         known = load_or_empty(spark, table, trips.schema).select(*LINE_KEY)
         if known.inputFiles():

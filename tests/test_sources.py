@@ -111,6 +111,14 @@ def test_loading_trips_again_adds_only_what_is_missing(spark, target):
     assert dates == ["pickup_date=2024-01-05", "pickup_date=2024-01-06"]
 
 
+def test_trip_files_load_only_with_line_numbers(spark, tmp_path, target):
+    source, quarantine = write_file(tmp_path / "t.csv", "VendorID", trip_line()), Quarantine.beside(target)
+    with pytest.raises(Exception, match="read_numbered_lines"):
+        loads.load_trips(read_lines(spark, source), target, quarantine)
+    loaded = loads.load_trips(read_numbered_lines(spark, source), target, quarantine)
+    assert loaded.select("line_no", "total_amount").collect() == [(2, 9.5)]
+
+
 def test_strict_conversions_fail_on_invalid_rows(spark, target):
     strict = Quarantine.beside(target, strict=True)
     entries = frame(spark, f"matrix string, {CELLS}", [("M", 0, 0, 1.0), ("M", 0, None, 1.0)])

@@ -1,4 +1,7 @@
-"""Streaming jobs: what they show between batches, and how they recover from a failure."""
+"""Streaming jobs: what they show between batches, and how they recover from a failure.
+
+All input is made up for the tests, including the line that is cut short.
+"""
 
 from datetime import timedelta
 from math import nan
