@@ -16,9 +16,9 @@ from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
 from tallygrid.operators.trips.charges import BUCKET_LIMIT
 from tallygrid.plans.listing import named_queries
 from tallygrid.session import build_session
-from tallygrid.sources.filesystem import require_absent
 from tallygrid.sources.quarantine import Quarantine
-from tallygrid.sources.tables import save_table
+from tallygrid.storage.filesystem import require_absent
+from tallygrid.storage.tables import save_table
 
 _OUTPUT_HELP = "output folder, which must not exist"
 _WORK_HELP = "keep finished stages in this folder, and go on from them after a stop"

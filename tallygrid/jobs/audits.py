@@ -1,11 +1,15 @@
-"""An account of every line of the trip files."""
+"""Reports on what the text jobs would make of their input, to be read before a run."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.operators.relational import union_all
 from tallygrid.operators.trips.charges import in_bucket_range
+from tallygrid.sources.quarantine import rejected
 from tallygrid.sources.trip_files import (
     HEADER_PREFIX,
     TRIP_FIELDS,
@@ -15,6 +19,13 @@ from tallygrid.sources.trip_files import (
 )
 
 
+def malformed_lines(parses: Mapping[str, DataFrame]) -> DataFrame:
+    """Every line that a strict run would fail on, with the name of its input as ``source``."""
+    return union_all(
+        *(rejected(parsed).select(F.lit(name).alias("source"), "*") for name, parsed in parses.items())
+    )
+
+
 def audit_trip_files(lines: DataFrame) -> DataFrame:
     """For each file, how many lines the distance job skips, rejects, filters out or uses.
 

@@ -12,12 +12,12 @@ from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, tile
 from tallygrid.operators.matrix.entries import invalid_entries
 from tallygrid.operators.trips.zones import flow_matrix, number_zones, route_counts
 from tallygrid.sources.block_tables import save_blocks
-from tallygrid.sources.filesystem import require_absent
 from tallygrid.sources.lines import write_lines
 from tallygrid.sources.quarantine import Quarantine
-from tallygrid.sources.scratch import materialize
-from tallygrid.sources.tables import save_table
 from tallygrid.sources.text_sinks import write_entries
+from tallygrid.storage.filesystem import require_absent
+from tallygrid.storage.scratch import materialize
+from tallygrid.storage.tables import save_table
 
 
 def tile_matrices(

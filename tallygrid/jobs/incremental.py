@@ -14,9 +14,9 @@ from tallygrid.operators.relational import add_totals, union_all
 from tallygrid.operators.trips.charges import bucket_totals, priced_trips
 from tallygrid.operators.trips.versions import as_versions, current_versions
 from tallygrid.sources.quarantine import Quarantine
-from tallygrid.sources.scratch import Scratch
-from tallygrid.sources.stored import Commit, StoredTable, shard_by_range
 from tallygrid.sources.trip_files import TRIP_SCHEMA
+from tallygrid.storage.scratch import Scratch
+from tallygrid.storage.stored import Commit, StoredTable, shard_by_range
 
 # Keys per shard. A merge rewrites only the shards that its delivery touches.
 TRIPS_PER_SHARD = 2**24

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.labels import check_rounds, first_round, initial_state, next_round, pin_edges
-from tallygrid.sources.tables import load_table, save_table
-from tallygrid.sources.work_folder import WorkFolder
+from tallygrid.storage.tables import load_table, save_table
+from tallygrid.storage.work_folder import WorkFolder
 
 
 class SavedLabelling:

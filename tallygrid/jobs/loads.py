@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from tallygrid.operators.graph.edges import counted_edges
 from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, nonzero_cells
 from tallygrid.operators.matrix.entries import to_audited_cells
-from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import lookup
 from tallygrid.partitioning import rebalance
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.block_text import parse_block_text
 from tallygrid.sources.delimited import ENTRY_FIELDS, Field, parse_delimited
-from tallygrid.sources.filesystem import require_absent
-from tallygrid.sources.quarantine import Quarantine, rejected
-from tallygrid.sources.scratch import materialize
-from tallygrid.sources.tables import append_table, load_or_empty, load_table, save_table
+from tallygrid.sources.quarantine import Quarantine
 from tallygrid.sources.trip_files import parse_trips
+from tallygrid.storage.filesystem import require_absent
+from tallygrid.storage.scratch import materialize
+from tallygrid.storage.tables import append_table, load_or_empty, load_table, save_table
 
 LINE_KEY = ["file_name", "line_no"]
 
@@ -76,10 +75,3 @@ def load_trips(lines: DataFrame, table: str, quarantine: Quarantine) -> DataFram
             trips = trips.join(lookup(known, files, "file_name", "left_semi"), LINE_KEY, "left_anti")
         append_table(rebalance(trips, "pickup_date"), table, partition_by="pickup_date")
     return load_table(spark, table, trips.schema)
-
-
-def malformed_lines(parses: Mapping[str, DataFrame]) -> DataFrame:
-    """Every line that a strict run would fail on, with the name of its input as ``source``."""
-    return union_all(
-        *(rejected(parsed).select(F.lit(name).alias("source"), "*") for name, parsed in parses.items())
-    )

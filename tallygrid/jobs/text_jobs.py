@@ -36,12 +36,12 @@ from tallygrid.sources.delimited import (
     VALUE_FIELDS,
     parse_delimited,
 )
-from tallygrid.sources.filesystem import require_absent
 from tallygrid.sources.lines import read_lines
 from tallygrid.sources.quarantine import REJECTED, Quarantine
 from tallygrid.sources.text_sinks import write_tsv
 from tallygrid.sources.trip_files import parse_charges
-from tallygrid.sources.work_folder import WorkFolder
+from tallygrid.storage.filesystem import require_absent
+from tallygrid.storage.work_folder import WorkFolder
 
 
 def mean_by_key(

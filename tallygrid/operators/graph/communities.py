@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrid.operators.graph.components import compose, connected_components, contract
 from tallygrid.operators.graph.edges import ENDS, both_ways, undirected_edges, vertices
 from tallygrid.operators.skew import lookup_each
-from tallygrid.sources.scratch import Scratch
+from tallygrid.storage.scratch import Scratch
 
 
 def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:

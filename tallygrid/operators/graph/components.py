@@ -14,7 +14,7 @@ from tallygrid.operators.ordering import number_rows
 from tallygrid.operators.relational import group_count, union_all
 from tallygrid.operators.skew import lookup, lookup_each
 from tallygrid.partitioning import rebalance
-from tallygrid.sources.scratch import Scratch, materialize
+from tallygrid.storage.scratch import Scratch, materialize
 
 # A task holds about this many edges in memory at once, however large its partition is.
 EDGES_PER_PASS = 4_000_000

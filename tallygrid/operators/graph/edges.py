@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import quotient
 from tallygrid.operators.ordering import with_running_weight
 from tallygrid.operators.relational import union_all
-from tallygrid.sources.scratch import materialize
+from tallygrid.storage.scratch import materialize
 
 ENDS = ("src", "dst")
 NEIGHBOURS_PER_LINE = 1000

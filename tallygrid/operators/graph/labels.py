@@ -17,7 +17,7 @@ from tallygrid.operators.graph.edges import ENDS, with_self_loops
 from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE, own, pin, receive, settle
 from tallygrid.operators.relational import group_count, group_min, union_all
 from tallygrid.operators.skew import PinnedTable, lookup, lookup_each
-from tallygrid.sources.scratch import Scratch, materialize
+from tallygrid.storage.scratch import Scratch, materialize
 
 DEFAULT_ROUNDS = 5
 

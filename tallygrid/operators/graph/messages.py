@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallygrid.operators.graph.edges import ENDS
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import PinnedTable, lookup_each
-from tallygrid.sources.scratch import Scratch, materialize
+from tallygrid.storage.scratch import Scratch, materialize
 
 # Rounds that run as one plan before the state is written and its lineage cut.
 ROUNDS_PER_SAVE = 5

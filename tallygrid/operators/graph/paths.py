@@ -11,7 +11,7 @@ from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
 from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE, own, settle
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import PinnedTable
-from tallygrid.sources.scratch import Scratch, materialize
+from tallygrid.storage.scratch import Scratch, materialize
 
 
 def hop_distances(edges: DataFrame) -> DataFrame:

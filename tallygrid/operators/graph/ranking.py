@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import PinnedTable
-from tallygrid.sources.scratch import Scratch
+from tallygrid.storage.scratch import Scratch
 
 
 def pagerank(edges: DataFrame, rounds: int = 10, damping: float = 0.85) -> DataFrame:

@@ -10,7 +10,7 @@ from tallygrid.operators.graph.edges import ENDS, linked_pairs, vertices
 from tallygrid.operators.graph.messages import own, settle
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import lookup, lookup_each
-from tallygrid.sources.scratch import Scratch
+from tallygrid.storage.scratch import Scratch
 
 
 def strong_components(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tallygrid.operators.graph.components import connected_components
 from tallygrid.operators.graph.edges import ENDS, undirected_edges
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS, propagate_labels
 from tallygrid.operators.skew import lookup, lookup_each
-from tallygrid.sources.scratch import materialize
+from tallygrid.storage.scratch import materialize
 
 
 def degrees(edges: DataFrame) -> DataFrame:

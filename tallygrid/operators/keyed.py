@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import finite_or_null, quotient, unsigned_zero
 from tallygrid.operators.ordering import values_at_ranks
-from tallygrid.sources.scratch import materialize_and_measure
+from tallygrid.storage.scratch import materialize_and_measure
 
 
 def key_statistics(measures: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallygrid.functions.vectors import dot, hashed_vector, sum_outer_products, sum_scaled
 from tallygrid.operators.kernels import solve_linear_systems
 from tallygrid.operators.skew import PinnedTable, lookup
-from tallygrid.sources.scratch import Scratch, materialize
-from tallygrid.sources.tables import load_table, save_table
+from tallygrid.storage.scratch import Scratch, materialize
+from tallygrid.storage.tables import load_table, save_table
 
 _ROW_SCHEMA = "i bigint, factors array<double>"
 _COLUMN_SCHEMA = "j bigint, factors array<double>, offset double, n_cells bigint"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallygrid.operators.kernels import local_column_products
 from tallygrid.operators.matrix.algebra import product_terms
 from tallygrid.operators.skew import lookup_each
-from tallygrid.sources.scratch import materialize
+from tallygrid.storage.scratch import materialize
 
 # A matrix is narrow if at most this many of its columns have a cell.
 MAX_NARROW_COLUMNS = 512

@@ -11,7 +11,7 @@ from tallygrid.functions.vectors import hashed_vector, sum_outer_products, sum_s
 from tallygrid.operators.matrix.gram import column_products, narrow_columns
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import PinnedTable
-from tallygrid.sources.scratch import Scratch
+from tallygrid.storage.scratch import Scratch
 
 _SPARE_VECTORS = 7
 _MAX_STEPS = 100

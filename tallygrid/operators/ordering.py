@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import HotKeys, find_hot_keys
-from tallygrid.sources.scratch import materialize
+from tallygrid.storage.scratch import materialize
 
 
 def sort_by_key(rows: DataFrame, *keys: str) -> DataFrame:

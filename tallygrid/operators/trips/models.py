@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import is_finite
 from tallygrid.operators.skew import lookup
 from tallygrid.operators.trips.timing import has_moved, has_plausible_duration, trip_minutes
-from tallygrid.sources.tables import load_table, save_table
+from tallygrid.storage.tables import load_table, save_table
 
 # Miles at which a new band of distances begins.
 DISTANCE_BANDS = (0.5, 1, 2, 4, 8, 16)

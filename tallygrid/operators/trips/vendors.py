@@ -17,7 +17,7 @@ from tallygrid.operators.trips.charges import (
     priced_trips,
 )
 from tallygrid.operators.trips.timing import is_late
-from tallygrid.sources.scratch import materialize
+from tallygrid.storage.scratch import materialize
 
 
 def price_index(trips: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from tallygrid.functions.geo import DROPOFF, PICKUP, ZONE_COUNT, ZONES_PER_MERID
 from tallygrid.operators.graph.components import connected_components
 from tallygrid.operators.ordering import number_rows
 from tallygrid.operators.skew import lookup
-from tallygrid.sources.scratch import materialize
+from tallygrid.storage.scratch import materialize
 
 # From a zone's id to its own and to those of the four touching zones with greater ids.
 _FORWARD_STEPS = [0, 1, ZONES_PER_MERIDIAN - 1, ZONES_PER_MERIDIAN, ZONES_PER_MERIDIAN + 1]

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.sources.lines import write_lines
-from tallygrid.sources.scratch import scratch_path
-from tallygrid.sources.tables import load_table
 from tallygrid.sources.trip_files import TRIP_SCHEMA
+from tallygrid.storage.scratch import scratch_path
+from tallygrid.storage.tables import load_table
 
 _LINES = "file_name string, line_no bigint, line string"
 

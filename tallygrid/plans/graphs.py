@@ -19,10 +19,10 @@ from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.lines import LINE_FEED
 from tallygrid.sources.quarantine import Quarantine, accepted
-from tallygrid.sources.scratch import scratch_path
-from tallygrid.sources.tables import save_table
 from tallygrid.sources.text_sinks import read_tsv
-from tallygrid.sources.work_folder import WorkFolder
+from tallygrid.storage.scratch import scratch_path
+from tallygrid.storage.tables import save_table
+from tallygrid.storage.work_folder import WorkFolder
 from tallygrid.streaming.graph import RunningComponents
 from tallygrid.streaming.replay import replay_tables
 

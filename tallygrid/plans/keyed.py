@@ -13,8 +13,8 @@ from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.delimited import VALUE_FIELDS, parse_delimited
 from tallygrid.sources.lines import LINE_FEED, read_numbered_lines
 from tallygrid.sources.quarantine import accepted
-from tallygrid.sources.scratch import scratch_path
 from tallygrid.sources.text_sinks import read_tsv, write_tsv
+from tallygrid.storage.scratch import scratch_path
 from tallygrid.streaming.keyed import RunningMeans
 from tallygrid.streaming.replay import replay_tables
 

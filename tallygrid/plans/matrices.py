@@ -23,8 +23,8 @@ from tallygrid.sources.block_text import read_block_records, write_block_text
 from tallygrid.sources.delimited import ENTRY_FIELDS, parse_delimited
 from tallygrid.sources.lines import LINE_FEED, read_numbered_lines
 from tallygrid.sources.quarantine import Quarantine, accepted
-from tallygrid.sources.scratch import materialize, scratch_path
 from tallygrid.sources.text_sinks import read_entries, write_entries
+from tallygrid.storage.scratch import materialize, scratch_path
 from tallygrid.streaming.matrix import RunningBlockSum
 from tallygrid.streaming.replay import replay_tables, split_by_arrival
 

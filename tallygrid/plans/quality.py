@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.jobs.loads import malformed_lines
+from tallygrid.jobs.audits import malformed_lines
 from tallygrid.plans.catalog import table
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.delimited import (

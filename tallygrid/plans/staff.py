@@ -11,7 +11,7 @@ from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.delimited import EMPLOYEE_FIELDS
 from tallygrid.sources.lines import LINE_FEED
 from tallygrid.sources.quarantine import Quarantine
-from tallygrid.sources.scratch import scratch_path
+from tallygrid.storage.scratch import scratch_path
 from tallygrid.streaming.replay import replay_tables
 from tallygrid.streaming.staff import DepartmentPairs
 

@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions import numeric
 from tallygrid.jobs import text_jobs
+from tallygrid.jobs.audits import audit_trip_files
 from tallygrid.jobs.conversions import export_flow_matrix
 from tallygrid.jobs.incremental import CurrentTrips, DistanceTotals
 from tallygrid.jobs.loads import LINE_KEY, load_trips
 from tallygrid.operators.sampling import stratified_sample
 from tallygrid.operators.trips import charges, timing, vendors, zones
-from tallygrid.operators.trips.audit import audit_trip_files
 from tallygrid.operators.trips.clusters import pickup_clusters
 from tallygrid.operators.trips.models import AMOUNT_MODEL, DURATION_MODEL, Effects, TripModel
 from tallygrid.operators.trips.versions import PRECEDENCE, with_finite_measures
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.lines import LINE_FEED, read_lines
 from tallygrid.sources.quarantine import Quarantine, accepted
-from tallygrid.sources.scratch import scratch_path
 from tallygrid.sources.text_sinks import read_tsv
 from tallygrid.sources.trip_files import data_lines, parse_charges
+from tallygrid.storage.scratch import scratch_path
 from tallygrid.streaming.replay import replay_lines, replay_tables, split_by_arrival
 from tallygrid.streaming.trips import (
     CorrectedDistanceMeans,

@@ -1 +1 @@
-"""Readers and writers: text formats, Parquet tables, quarantine and working storage."""
+"""Readers and writers of the text and block formats, and the quarantine for bad input."""

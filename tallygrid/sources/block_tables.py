@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.matrix.blocks import BLOCK_SCHEMA, BlockMatrix, BlockShape, common_shape
-from tallygrid.sources.filesystem import require_absent
-from tallygrid.sources.tables import load_table
+from tallygrid.storage.filesystem import require_absent
+from tallygrid.storage.tables import load_table
 
 # Spark decodes thousands of records of a row group at once, and sparse blocks compress so well that
 # a size limit would not keep those within memory. Row groups are limited by their cells instead.

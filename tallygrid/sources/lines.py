@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.sources.filesystem import require_absent
-from tallygrid.sources.scratch import materialize
+from tallygrid.storage.filesystem import require_absent
+from tallygrid.storage.scratch import materialize
 
 LINE_FEED = "\n"
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.errors import MalformedInputError
-from tallygrid.sources.tables import cached, save_once
+from tallygrid.storage.tables import cached, save_once
 
 REJECTED = "rejected"
 

@@ -12,8 +12,8 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallygrid.errors import SharedFolderError
-from tallygrid.sources.filesystem import OwnFolders, fresh_path
-from tallygrid.sources.tables import load_table
+from tallygrid.storage.filesystem import OwnFolders, fresh_path
+from tallygrid.storage.tables import load_table
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
 from tallygrid.functions.numeric import quotient
 from tallygrid.partitioning import estimated_bytes, gather_for_writing
-from tallygrid.sources.filesystem import OwnFolders
-from tallygrid.sources.tables import empty_table
+from tallygrid.storage.filesystem import OwnFolders
+from tallygrid.storage.tables import empty_table
 
 MAX_SHARDS = 4096
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallygrid.sources.filesystem import FileSystem, draft_path, require_absent
+from tallygrid.storage.filesystem import FileSystem, draft_path, require_absent
 
 
 def save_table(rows: DataFrame, path: str, *, partition_by: str | None = None) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.sources.filesystem import FileSystem
-from tallygrid.sources.scratch import scratch_path
+from tallygrid.storage.filesystem import FileSystem
+from tallygrid.storage.scratch import scratch_path
 
 FINISHED_MARKER = "_FINISHED"
 

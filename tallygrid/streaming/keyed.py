@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.functions.numeric import is_finite
 from tallygrid.operators.relational import replace_keys
-from tallygrid.sources.stored import StoredTable, shard_by_range
-from tallygrid.sources.tables import cached
+from tallygrid.storage.stored import StoredTable, shard_by_range
+from tallygrid.storage.tables import cached
 from tallygrid.streaming.base import StreamJob
 
 KEYS_PER_SHARD = 2**26

@@ -18,8 +18,8 @@ from tallygrid.operators.matrix.blocks import (
 )
 from tallygrid.operators.matrix.entries import is_valid_entry
 from tallygrid.sources.block_tables import block_write_options
-from tallygrid.sources.stored import StoredTable, shard_by_range
-from tallygrid.sources.tables import cached
+from tallygrid.storage.stored import StoredTable, shard_by_range
+from tallygrid.storage.tables import cached
 from tallygrid.streaming.base import StreamJob
 
 

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.operators.skew import HotKeys, JoinSalting
 from tallygrid.partitioning import stable_hash
-from tallygrid.sources.filesystem import FileSystem
-from tallygrid.sources.tables import load_or_empty
+from tallygrid.storage.filesystem import FileSystem
+from tallygrid.storage.tables import load_or_empty
 from tallygrid.streaming.base import StreamJob
 
 # Even a department that was never large has its employees spread over this many parts of the state.

@@ -16,10 +16,10 @@ from tallygrid.operators.trips.timing import hourly_totals, is_late
 from tallygrid.operators.trips.versions import unseen_reports
 from tallygrid.partitioning import gather_for_writing
 from tallygrid.sources.quarantine import REJECTED, Quarantine
-from tallygrid.sources.scratch import Scratch
-from tallygrid.sources.stored import StoredTable, shard_by_range
-from tallygrid.sources.tables import append_table, cached, load_or_empty
 from tallygrid.sources.trip_files import TRIP_SCHEMA, parse_charges
+from tallygrid.storage.scratch import Scratch
+from tallygrid.storage.stored import StoredTable, shard_by_range
+from tallygrid.storage.tables import append_table, cached, load_or_empty
 from tallygrid.streaming.base import StreamJob
 
 _VERSION_SCHEMA = "trip_id long, trip_distance double, total_amount double, received_at timestamp_ntz"

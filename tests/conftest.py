@@ -10,7 +10,7 @@ import pytest
 from tallygrid.operators import skew
 from tallygrid.operators.graph import components, messages
 from tallygrid.session import build_session
-from tallygrid.sources import stored
+from tallygrid.storage import stored
 from tests.odd_rows import write_with_odd_rows
 
 

@@ -12,8 +12,8 @@ from tallygrid.jobs.incremental import CurrentCells, CurrentComponents, CurrentT
 from tallygrid.operators.relational import add_totals
 from tallygrid.plans.catalog import SCHEMAS
 from tallygrid.sources.quarantine import Quarantine
-from tallygrid.sources.scratch import Scratch, shared_folder
-from tallygrid.sources.stored import StoredTable, shard_by_range
+from tallygrid.storage.scratch import Scratch, shared_folder
+from tallygrid.storage.stored import StoredTable, shard_by_range
 from tests.helpers import bag, frame
 from tests.odd_rows import EARLY, LATE, trip
 
@@ -56,7 +56,7 @@ def test_a_merge_rewrites_only_the_shards_it_touches(spark, counts):
 def test_a_table_is_divided_once_it_has_grown(spark, counts, monkeypatch):
     counts.merge(frame(spark, COUNTS, [(1, 1), (15, 1)]), add_counts)
     assert not counts.latest().is_divided
-    monkeypatch.setattr("tallygrid.sources.stored.MAX_UNDIVIDED_BYTES", 0)
+    monkeypatch.setattr("tallygrid.storage.stored.MAX_UNDIVIDED_BYTES", 0)
     assert counts.merge(frame(spark, COUNTS, [(15, 1)]), add_counts) is None
     assert bag(counts.read({"0"})) == bag([(1, 1)]) and bag(counts.read({"1"})) == bag([(15, 2)])
 

@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallygrid.plans.catalog import SCHEMAS
-from tallygrid.sources.filesystem import FileSystem
 from tallygrid.sources.lines import as_lines
-from tallygrid.sources.tables import append_table
+from tallygrid.storage.filesystem import FileSystem
+from tallygrid.storage.tables import append_table
 from tallygrid.streaming.keyed import RunningMeans
 from tallygrid.streaming.replay import split_by_arrival
 from tallygrid.streaming.staff import DepartmentPairs
