@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of the session's settings for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate of a table's size. For a saved table it rests on the file sizes."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -61,6 +76,7 @@ def stable_hash(rows: DataFrame) -> Column:
 
     It takes in the source partition, so that exact copies spread too. It leaves out floating-point
     columns: a recomputed sum may differ in its last bit, and its row would then be sent elsewhere.
+    It also leaves out the types that Spark cannot hash.
     """
-    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
+    exact = [name for name, kind in rows.dtypes if not re.search("double|float|map<|variant", kind)]
     return F.hash(*exact, F.spark_partition_id())

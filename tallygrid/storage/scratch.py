@@ -7,24 +7,26 @@ It also tells Spark the table's true size, by which Spark decides whether to bro
 from __future__ import annotations
 
 import re
-import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallygrid.errors import SharedFolderError
+from tallygrid.partitioning import setting
 from tallygrid.storage.filesystem import OwnFolders, fresh_path
 from tallygrid.storage.tables import load_table
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The library's part of the checkpoint folder, which only a local session may leave unset."""
+    """The library's part of the checkpoint folder or, where that is unset, of the session's warehouse.
+
+    A cluster session whose warehouse is on a local disk must set the checkpoint folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/scratch"
+        if folder.startswith("file:") and not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SharedFolderError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallygrid-"))
-        folder = context.getCheckpointDir()
     return f"{folder.rstrip('/')}/tallygrid"
 
 
@@ -80,7 +82,9 @@ class Scratch:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    # Once the table exists, the shuffles behind it are dead weight on the executors' disks.
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True):
+        rows.write.parquet(path)
     return load_table(rows.sparkSession, path, rows.schema)
 
 

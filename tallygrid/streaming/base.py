@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallygrid.partitioning import setting, shuffle_partitions
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoints and tables all lie in one ``folder`` on shared storage.
@@ -37,8 +37,9 @@ class StreamJob(ABC):
         The first start fixes the number of partitions of Spark's state for good. It is
         ``state_partitions``, or else the session's number of shuffle partitions.
         """
-        queries = []
-        with _shuffle_partitions(self.spark, state_partitions):
+        queries, partitions = [], state_partitions or shuffle_partitions(self.spark)
+        # Each stream takes its own copy of the session's settings when it starts.
+        with setting(self.spark, "spark.sql.shuffle.partitions", partitions):
             for name, writer in self.sinks(*streams).items():
                 writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                 queries.append((writer.trigger(**trigger) if trigger else writer).start())
@@ -57,15 +58,3 @@ class StreamJob(ABC):
     def append_to(self, rows: DataFrame, table: str) -> DataStreamWriter:
         """A writer that appends each row exactly once to a Parquet table in the job's folder."""
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{table}")
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting just while streams start; each takes its own copy of the session."""
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, count or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
