@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 from tallygrid.errors import BlockShapeError
 from tallygrid.functions.numeric import quotient
 from tallygrid.functions.vectors import array_of
-from tallygrid.operators.matrix.entries import is_valid_entry, to_cells
+from tallygrid.operators.matrix.entries import is_valid_entry
 from tallygrid.operators.relational import union_all
-from tallygrid.operators.skew import shuffles_evenly
 from tallygrid.partitioning import shuffle_partitions
 
 BLOCK_SCHEMA = "bi bigint, bj bigint, data array<double>"
@@ -80,12 +79,12 @@ def with_block_coordinates(cells: DataFrame, shape: BlockShape) -> DataFrame:
 def tile(entries: DataFrame, shape: BlockShape, *by: str) -> BlockMatrix:
     """The blocks of raw entries, of each matrix named by the columns ``by``.
 
-    A first pass checks that no block is crowded with repeats of its cells. Only if one is do the
-    entries take a second shuffle, which folds those repeats before they reach one task.
+    The entries are read once. Each task folds them into segments, so repeats of a cell never crowd a
+    shuffle, and only finished segments travel on to their block.
     """
-    valid = entries.where(is_valid_entry())
-    is_even = shuffles_evenly(with_block_coordinates(valid, shape), [*by, "bi", "bj"], 4 * shape.size)
-    return to_blocks(valid if is_even else to_cells(valid, *by), shape, *by)
+    keys = [*by, "bi", "bj"]
+    segments = _segments(_placed(entries.where(is_valid_entry()), shape, keys), keys, 0.0)
+    return BlockMatrix(_assemble(segments.repartition(*keys), keys, shape, 0.0), shape)
 
 
 def to_blocks(
@@ -96,18 +95,7 @@ def to_blocks(
     A repeated cell keeps its smallest value, and -0.0 becomes 0.0. For raw entries use ``tile``.
     """
     keys = [*by, "bi", "bj"]
-    position = F.col("li") * shape.n_cols + F.col("lj")
-    placed = with_block_coordinates(cells, shape).select(*keys, position.alias("position"), "v")
-    absent = "NULL" if fill is None else f"double('{fill}')"
-    values = array_of(
-        f"coalesce(min(if(position % {SEGMENT_CELLS} = {slot}, v, NULL)) + 0, {absent})"
-        for slot in range(SEGMENT_CELLS)
-    )
-    segments = (
-        placed.repartition(*keys)
-        .groupBy(*keys, quotient(F.col("position"), SEGMENT_CELLS).cast("int").alias("segment"))
-        .agg(values.alias("values"))
-    )
+    segments = _segments(_placed(cells, shape, keys).repartition(*keys), keys, fill)
     return BlockMatrix(_assemble(segments, keys, shape, fill), shape)
 
 
@@ -204,6 +192,21 @@ def common_shape(shapes: Sequence[BlockShape]) -> BlockShape:
     return shapes[0]
 
 
+def _placed(cells: DataFrame, shape: BlockShape, keys: list[str]) -> DataFrame:
+    position = F.col("li") * shape.n_cols + F.col("lj")
+    return with_block_coordinates(cells, shape).select(*keys, position.alias("position"), "v")
+
+
+def _segments(placed: DataFrame, keys: list[str], fill: float | None) -> DataFrame:
+    absent = "NULL" if fill is None else f"double('{fill}')"
+    values = array_of(
+        f"coalesce(min(if(position % {SEGMENT_CELLS} = {slot}, v, NULL)) + 0, {absent})"
+        for slot in range(SEGMENT_CELLS)
+    )
+    segment = quotient(F.col("position"), SEGMENT_CELLS).cast("int").alias("segment")
+    return placed.groupBy(*keys, segment).agg(values.alias("values"))
+
+
 def _assemble(segments: DataFrame, keys: list[str], shape: BlockShape, fill: float | None) -> DataFrame:
     """Join each block's segments in order, filling the gap after each, in time linear in its size."""
     parts, absent = F.col("parts"), F.lit(fill).cast("double")

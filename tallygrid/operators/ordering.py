@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallygrid.operators.skew import HotKeys, find_hot_keys
+from tallygrid.operators.skew import SLICES, HotKeys, find_hot_keys
 from tallygrid.storage.scratch import materialize
 
 
@@ -90,8 +90,8 @@ def _place(
     if not hot:
         return rows.withColumns(within(key))
 
-    sliced = rows.withColumn("_slice", _slice_number(rows, hot, order))
-    slices = sliced.where(hot.contains()).groupBy(key, "_slice").agg(F.sum(weight).alias("_weight"))
+    sliced = _with_slice(rows, hot, order)
+    slices = sliced.dropna(subset="_slice").groupBy(key, "_slice").agg(F.sum(weight).alias("_weight"))
     by_key = Window.partitionBy(key)
     offsets = slices.select(
         F.col(key).alias("_hot_key"),
@@ -112,22 +112,23 @@ def _place(
     )
 
 
-def _slice_number(rows: DataFrame, hot: HotKeys, order: str) -> Column:
-    """For a row of a hot key, how many of the key's cut points lie below it; otherwise 0."""
-    steps = max(hot.slices.values())
+def _with_slice(rows: DataFrame, hot: HotKeys, order: str) -> DataFrame:
+    """Add ``_slice``: for a row of a hot key, how many of the key's cut points lie below it; else null."""
+    steps, wanted = max(hot.slices.values()), F.col(SLICES)
     quantiles = F.percentile_approx(order, [step / steps for step in range(steps)], 100 * steps)
-    wanted = hot.choose({key: F.lit(slices) for key, slices in hot.slices.items()})
     thinned = F.transform(
         F.sequence(F.lit(1), wanted - 1),
         lambda cut: F.col("_quantiles")[(cut * steps / wanted).cast("int")],
     )
-    sketches = rows.where(hot.contains()).groupBy(hot.key).agg(quantiles.alias("_quantiles"))
-    # The cuts are approximate, so they are fixed as constants before two parts of a plan use them.
-    cuts = hot.choose({key: F.lit(at) for key, at in sketches.select(hot.key, thinned).collect()})
+    sketches = hot.mark(rows).where(wanted > 1).groupBy(hot.key, SLICES).agg(quantiles.alias("_quantiles"))
+    # The cuts are approximate, so they are saved before two parts of a plan use them.
+    cuts = materialize(sketches.select(F.col(hot.key).alias("_cut_key"), thinned.alias("_cuts")), "cuts")
     strides = F.lit([2**power for power in reversed(range(steps.bit_length()))])
 
     def bisect(below: Column, stride: Column) -> Column:
-        passed = F.try_element_at(cuts, below + stride) < F.col(order)
+        passed = F.try_element_at("_cuts", below + stride) < F.col(order)
         return F.when(passed, below + stride).otherwise(below)
 
-    return F.when(hot.contains(), F.aggregate(strides, F.lit(0), bisect)).otherwise(0)
+    number = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), bisect))
+    with_cuts = rows.join(F.broadcast(cuts), F.col(hot.key).eqNullSafe(F.col("_cut_key")), "left")
+    return with_cuts.select(*rows.columns, number.alias("_slice"))

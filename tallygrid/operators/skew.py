@@ -8,12 +8,13 @@ key they are plain joins.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Hashable, Mapping, Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallygrid.partitioning import fits_broadcast, partitions_for, shuffle_partitions, stable_hash
@@ -21,61 +22,76 @@ from tallygrid.partitioning import fits_broadcast, partitions_for, shuffle_parti
 # A key with no more rows than this is never worth splitting.
 MIN_SLICE_ROWS = 50_000
 
+SLICES = "_slices"
 _SALT = "_salt"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The heavy values of the column ``key``, each with the number of slices to cut it into."""
+    """The heavy values of the column ``key``. ``heavy`` lists each with its number of ``SLICES``.
+
+    There are fewer of them than shuffle partitions, so the list can always be broadcast.
+    """
 
     key: str
-    slices: Mapping[Hashable, int]
+    heavy: pa.Table
+
+    @classmethod
+    def among(cls, loads: DataFrame, key: str) -> HotKeys:
+        """Of one row per key, those whose ``load`` is more than one task's fair share of the total.
+
+        The slices add up to at most twice the number of shuffle partitions.
+        """
+        partitions, whole = shuffle_partitions(loads.sparkSession), Observation()
+        heavy = (
+            loads.observe(whole, F.sum("load").alias("load"))
+            .where(F.col("load") > MIN_SLICE_ROWS)
+            .orderBy(F.desc("load"))
+            .limit(partitions)
+            .toArrow()
+        )
+        fair_share = whole.get["load"] / partitions if heavy.num_rows else 0
+        slices = np.ceil(heavy["load"].to_numpy() / max(MIN_SLICE_ROWS, fair_share)).astype(np.int32)
+        return cls(key, heavy.append_column(SLICES, [slices]).filter(slices > 1))
 
     def __bool__(self) -> bool:
-        return bool(self.slices)
+        return self.heavy.num_rows > 0
 
-    def contains(self) -> Column:
-        """True for the rows of a hot key."""
-        key = F.col(self.key)
-        listed = key.isin([value for value in self.slices if value is not None])
-        return F.when(key.isNull(), None in self.slices).otherwise(listed)
+    @property
+    def slices(self) -> dict[Hashable, int]:
+        """The number of slices of each hot key."""
+        return dict(zip(self.heavy[self.key].to_pylist(), self.heavy[SLICES].to_pylist()))
 
-    def choose(self, values: Mapping[Hashable, Column]) -> Column:
-        """The constant that ``values`` gives for the row's key, which must be hot."""
-        key = F.col(self.key)
-        pairs = [(F.lit(hot), value) for hot, value in values.items() if hot is not None]
-        listed = F.try_element_at(F.create_map(*chain(*pairs)), key) if pairs else None
-        return F.when(key.isNull(), values.get(None)).otherwise(listed)
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICES``, which is null unless the row's key is hot."""
+        schema = f"_hot_key {dict(rows.dtypes)[self.key]}, {SLICES} int"
+        listed = rows.sparkSession.createDataFrame(self.heavy.select([self.key, SLICES]), schema)
+        is_listed = F.col(self.key).eqNullSafe(F.col("_hot_key"))
+        return rows.join(F.broadcast(listed), is_listed, "left").drop("_hot_key")
 
     def scatter(self, rows: DataFrame, salt: str) -> DataFrame:
         """Add the column ``salt``, which deals each row of a hot key to one of its slices."""
-        spread = F.pmod(stable_hash(rows), self._slice_count())
-        return rows.withColumn(salt, F.when(self.contains(), spread).otherwise(0))
+        spread = F.coalesce(F.pmod(stable_hash(rows), SLICES), F.lit(0))
+        return self.mark(rows).withColumn(salt, spread).drop(SLICES)
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Add the column ``salt``, copying each row of a hot key to all its slices."""
-        last = F.when(self.contains(), self._slice_count() - 1).otherwise(0)
-        return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), last)))
+        last = F.coalesce(SLICES, F.lit(1)) - 1
+        return self.mark(rows).withColumn(salt, F.explode(F.sequence(F.lit(0), last))).drop(SLICES)
 
-    def _slice_count(self) -> Column:
-        return self.choose({key: F.lit(count) for key, count in self.slices.items()})
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+    ) -> DataFrame:
+        """Join ``rows``, whose hot keys these are, to ``table`` on the key and any further columns."""
+        on = [self.key, *also_on]
+        if not self:
+            return rows.join(table, on, how)
+        return self.scatter(rows, _SALT).join(self.replicate(table, _SALT), [*on, _SALT], how).drop(_SALT)
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> HotKeys:
     """Count the rows of each key and return the keys that are too heavy for one task."""
-    loads = rows.groupBy(key).agg(F.count("*").alias("load"))
-    return HotKeys(key, {row[key]: slices for row, slices in _heaviest(loads)})
-
-
-def shuffles_evenly(rows: DataFrame, keys: Sequence[str], slack: int = 0) -> bool:
-    """Whether a shuffle by ``keys`` gives no task more than twice its share, plus ``slack`` rows.
-
-    Rows are counted per target partition, so the check itself shuffles next to nothing.
-    """
-    partitions = shuffle_partitions(rows.sparkSession)
-    loads = rows.groupBy(F.pmod(F.hash(*keys), F.lit(partitions))).count()
-    counts = loads.toArrow()["count"].to_pylist()
-    return max(counts, default=0) <= max(MIN_SLICE_ROWS, 2 * sum(counts) / partitions + slack)
+    return HotKeys.among(rows.groupBy(key).agg(F.count("*").alias("load")), key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -102,57 +118,40 @@ def lookup_each(
     return joined
 
 
-@dataclass(frozen=True)
-class JoinSalting:
-    """For a many-to-many join, the keys to split on the left side and those on the right."""
-
-    left: HotKeys
-    right: HotKeys
-
-    @classmethod
-    def measure(cls, left: DataFrame, right: DataFrame, key: str) -> JoinSalting:
-        """Weigh each key by its number of matches, and split it where it has more rows."""
-        sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-        n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-        matches, leans_left = n_left.cast("double") * n_right, n_left >= n_right
-        loads = sides.dropna().groupBy(key).agg(matches.alias("load"), leans_left.alias("on_left"))
-        heavy = _heaviest(loads)
-        return cls(
-            HotKeys(key, {row[key]: slices for row, slices in heavy if row.on_left}),
-            HotKeys(key, {row[key]: slices for row, slices in heavy if not row.on_left}),
-        )
-
-    def join(self, left: DataFrame, right: DataFrame, *also_on: str) -> DataFrame:
-        """The inner join of two tables or streams, on the key and any further columns."""
-        on = [self.left.key, *also_on]
-        if self.left:
-            on.append("_left_salt")
-            left, right = self.left.scatter(left, on[-1]), self.left.replicate(right, on[-1])
-        if self.right:
-            on.append("_right_salt")
-            left, right = self.right.replicate(left, on[-1]), self.right.scatter(right, on[-1])
-        return left.join(right, on).drop("_left_salt", "_right_salt")
-
-
 def balanced_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """A many-to-many inner join with its heavy keys split. Both key columns are read twice."""
-    return JoinSalting.measure(left, right, key).join(left, right)
+    """A many-to-many inner join with its heavy keys split. Both key columns are read twice.
+
+    A key weighs as much as the rows that its task reads and writes, and is split on its larger side.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    n_left, n_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    load = n_left.cast("double") * n_right + n_left + n_right
+    loads = sides.dropna().groupBy(key).agg(load.alias("load"), (n_left >= n_right).alias("on_left"))
+    heavy, on = HotKeys.among(loads, key).heavy, [key]
+    if hot := HotKeys(key, heavy.filter(heavy["on_left"])):
+        on.append("_left_salt")
+        left, right = hot.scatter(left, on[-1]), hot.replicate(right, on[-1])
+    if hot := HotKeys(key, heavy.filter(pc.invert(heavy["on_left"]))):
+        on.append("_right_salt")
+        left, right = hot.replicate(left, on[-1]), hot.scatter(right, on[-1])
+    return left.join(right, on).drop("_left_salt", "_right_salt")
 
 
 class PinnedTable:
     """The fixed side of a join that a loop repeats, such as the edges of a graph.
 
-    The rows are salted, partitioned by ``key`` and cached once, so each turn of the loop moves only
-    the other side. A lost executor's part is recomputed from the source. The cache is released when
-    the ``with`` block ends.
+    The rows are salted, partitioned and sorted by ``key`` and cached once, so each turn of the loop
+    moves only the other side. A lost executor's part is recomputed from the source. The cache is
+    released when the ``with`` block ends.
     """
 
     def __init__(self, rows: DataFrame, key: str, *, distinct: bool = False) -> None:
         self._hot = find_hot_keys(rows, key)
         self._on = [key, _SALT] if self._hot else [key]
+        partitions = partitions_for(rows)
         rows = rows.distinct() if distinct else rows
         rows = self._hot.scatter(rows, _SALT) if self._hot else rows
-        self._rows = rows.repartition(partitions_for(rows), *self._on)
+        self._rows = rows.repartition(partitions, *self._on).sortWithinPartitions(*self._on)
 
     def __enter__(self) -> PinnedTable:
         # Until the cache is filled, the planner does not know how it is partitioned.
@@ -168,27 +167,15 @@ class PinnedTable:
         return self._rows.drop(_SALT)
 
     def join(self, table: DataFrame) -> DataFrame:
-        """Inner-join a table with one row per key. The pinned rows are neither moved nor sorted."""
+        """Inner-join a table with one row per key. The pinned rows are neither moved nor sorted.
+
+        Spark broadcasts the table if it is within the session's limit, and merges it in otherwise.
+        """
         table = self._hot.replicate(table, _SALT) if self._hot else table
-        return self._rows.join(table.hint("shuffle_hash"), self._on).drop(_SALT)
+        return self._rows.join(table, self._on).drop(_SALT)
 
 
 def _lookup(rows: DataFrame, table: DataFrame, key: str, how: str, counted: DataFrame) -> DataFrame:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    hot = find_hot_keys(counted, key)
-    if not hot:
-        return rows.join(table, key, how)
-    return hot.scatter(rows, _SALT).join(hot.replicate(table, _SALT), [key, _SALT], how).drop(_SALT)
-
-
-def _heaviest(loads: DataFrame) -> list[tuple[Row, int]]:
-    """The rows whose ``load`` needs more than one task, each with its number of slices.
-
-    Only as many keys as there are shuffle partitions are fetched: no further key can carry more than
-    one partition's fair share. The slices add up to at most twice that number.
-    """
-    partitions = shuffle_partitions(loads.sparkSession)
-    heavy = loads.where(F.col("load") > MIN_SLICE_ROWS).orderBy(F.desc("load")).take(partitions)
-    per_slice = max(MIN_SLICE_ROWS, sum(row.load for row in heavy) / partitions)
-    return [(row, math.ceil(row.load / per_slice)) for row in heavy if row.load > per_slice]
+    return find_hot_keys(counted, key).join(rows, table, how)

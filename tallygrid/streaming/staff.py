@@ -2,55 +2,43 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.operators.skew import HotKeys, JoinSalting
-from tallygrid.partitioning import stable_hash
+from tallygrid.partitioning import shuffle_partitions, stable_hash
 from tallygrid.storage.filesystem import FileSystem
 from tallygrid.storage.tables import load_or_empty
 from tallygrid.streaming.base import StreamJob
 
-# Even a department that was never large has its employees spread over this many parts of the state.
-BASE_SLICES = 4
-
 
 class DepartmentPairs(StreamJob):
     """Appends each pair of an employee and a department once, whichever of the two arrives first.
 
-    ``history`` is a pair of employee and department tables that resemble the streams. Departments
-    that are heavy in them are split as in a batch join. Rows cannot move once they are in Spark's
-    state, so the split is saved when the job's folder is first used, and kept from then on.
+    A stream cannot know which departments will grow large, and rows cannot move once they are in
+    Spark's state. So the employees of every department are dealt to ``slices`` parts of the state, and
+    each department row is copied to all of them. The default is one slice per state partition, which
+    spreads even a department that holds every employee; where none can hold more than a share s of
+    them, s times as many slices do. The number is fixed when the job first starts.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, history: tuple[DataFrame, DataFrame] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, slices: int | None = None) -> None:
         super().__init__(spark, folder)
-        files, path = FileSystem(spark, folder), f"{folder}/slices.json"
-        if not files.exists(path):
-            layout = {"base": BASE_SLICES, "employees": {}, "departments": {}}
-            if history is not None:
-                salting = JoinSalting.measure(*history, "dno")
-                layout |= {"employees": salting.left.slices, "departments": salting.right.slices}
-            files.publish_text(path, json.dumps(layout))
-        layout = json.loads(files.read_text(path))
-        self._slices = layout["base"]
-        self._salting = JoinSalting(_hot_keys(layout["employees"]), _hot_keys(layout["departments"]))
+        if slices is not None and slices < 1:
+            raise ValueError("there must be at least one slice")
+        self._wanted_slices = slices
 
     def sinks(self, employees: DataFrame, departments: DataFrame) -> dict[str, DataStreamWriter]:
+        slices = self._fixed_slices()
         staff = employees.select("dno", "ename", F.col("received_at").alias("employee_at"))
-        staff = staff.withColumn("slice", F.pmod(stable_hash(staff), F.lit(self._slices)))
+        staff = staff.withColumn("slice", F.pmod(stable_hash(staff), F.lit(slices)))
         listings = departments.select(
             "dno",
-            F.explode(F.sequence(F.lit(0), F.lit(self._slices - 1))).alias("slice"),
+            F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
             "dname",
             F.col("received_at").alias("department_at"),
         )
-        pairs = self._salting.join(staff, listings, "slice").select(
+        pairs = staff.join(listings, ["dno", "slice"]).select(
             "dno", "ename", "dname", F.greatest("employee_at", "department_at").alias("matched_at")
         )
         return {"pairs": self.append_to(pairs, "pairs")}
@@ -59,6 +47,8 @@ class DepartmentPairs(StreamJob):
         schema = "dno bigint, ename string, dname string, matched_at timestamp_ntz"
         return load_or_empty(self.spark, f"{self.folder}/pairs", schema)
 
-
-def _hot_keys(slices: dict[str, int]) -> HotKeys:
-    return HotKeys("dno", {int(dno): count for dno, count in slices.items()})
+    def _fixed_slices(self) -> int:
+        files, path = FileSystem(self.spark, self.folder), f"{self.folder}/slices"
+        if not files.exists(path):
+            files.publish_text(path, str(self._wanted_slices or shuffle_partitions(self.spark)))
+        return int(files.read_text(path))
