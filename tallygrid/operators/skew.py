@@ -64,8 +64,8 @@ class HotKeys:
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICES``, which is null unless the row's key is hot."""
-        schema = f"_hot_key {dict(rows.dtypes)[self.key]}, {SLICES} int"
-        listed = rows.sparkSession.createDataFrame(self.heavy.select([self.key, SLICES]), schema)
+        listed = self.heavy.select([self.key, SLICES]).rename_columns(["_hot_key", SLICES])
+        listed = rows.sparkSession.createDataFrame(listed, f"_hot_key {dict(rows.dtypes)[self.key]}, {SLICES} int")
         is_listed = F.col(self.key).eqNullSafe(F.col("_hot_key"))
         return rows.join(F.broadcast(listed), is_listed, "left").drop("_hot_key")
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,3 +48,26 @@ def part_files(folder: Path | str) -> list[Path]:
 def output_text(folder: Path | str) -> str:
     """The content of an output folder's files, taken in name order."""
     return "".join(path.read_bytes().decode() for path in part_files(folder))
+
+
+@contextmanager
+def rows_written(folder: Path | str) -> Iterator[list[int]]:
+    """After the block, the number of rows in each Parquet file that it added under the folder."""
+    before, counts = set(Path(folder).rglob("*.parquet")), []
+    yield counts
+    counts += [pq.read_metadata(path).num_rows for path in set(Path(folder).rglob("*.parquet")) - before]
+
+
+@contextmanager
+def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+    """After the block, the number of rows that each of its stages wrote to a shuffle."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
