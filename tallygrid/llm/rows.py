@@ -44,8 +44,10 @@ def keyed_bytes(documents: DataFrame) -> DataFrame:
 
 def unwrap(rows: DataFrame, **columns: Column) -> DataFrame:
     """The fields of ``ROW`` and then ``columns``, which take the place of fields of the same name."""
+    # The new columns are computed first, while none of the caller's names is in scope.
+    rows = rows.select(ROW, *(column.alias(f"new_{name}") for name, column in columns.items()))
     fields = {name.lower(): F.col(ROW)[name].alias(name) for name in rows.schema[ROW].dataType.names}
-    return rows.select(*(fields | {name: column.alias(name) for name, column in columns.items()}).values())
+    return rows.select(*(fields | {name: F.col(f"new_{name}").alias(name) for name in columns}).values())
 
 
 def with_ticket(rows: DataFrame, *identity: str | Column) -> DataFrame:
