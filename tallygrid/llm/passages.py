@@ -76,34 +76,29 @@ def _collisions(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> Data
 
 
 def _overlapping(collisions: DataFrame, agreeing: int) -> DataFrame:
-    """Join the collisions of two documents on overlapping intervals, by one sweep along each side.
+    """Join the collisions of two documents on overlapping intervals, by two sweeps.
 
-    The first sweep finds the ``stretch`` of the source that a collision lies in. The second finds the
-    ``region`` of the document, and the ``depth`` to which its passages' starts are covered. Windows of one
-    hash function never share a start, so that is the number of hash functions that agree.
+    A collision allows an interval of shifts between the two texts, and those whose shifts overlap form
+    one ``alignment``. The second sweep finds the ``depth`` to which an alignment's intervals of starts
+    overlap. Windows of one hash function never share a start, so that many hash functions agree there.
     """
-    along_source = Window.partitionBy(*KEY, *_SOURCE).orderBy("source_start")
-    reach = F.max("source_end").over(along_source.rowsBetween(Window.unboundedPreceding, -1))
-    opening = F.when(reach.isNull() | (F.col("source_start") > reach), F.col("source_start"))
-    stretches = collisions.withColumn("stretch", opening).withColumn(
-        "stretch", F.max("stretch").over(along_source)
-    )
+    least_shift, most_shift = F.col("source_start") - F.col("last_start"), F.col("source_end") - F.col("first_start")
+    by_shift = Window.partitionBy(*KEY, *_SOURCE).orderBy(least_shift)
+    reach = F.max(most_shift).over(by_shift.rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.when(reach.isNull() | (least_shift > reach), least_shift)
 
     events = F.stack(F.lit(2), "first_start", F.lit(1), "last_start", F.lit(-1)).alias("at", "change")
-    along_document = (
-        Window.partitionBy(*KEY, *_SOURCE, "stretch")
-        .orderBy("at", F.desc("change"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    opens_region = (F.col("change") == 1) & (F.col("depth") == 1)
+    by_start = Window.partitionBy(*KEY, *_SOURCE, "alignment").orderBy("at", F.desc("change"))
     return (
-        stretches.select("*", events)
-        .withColumn("depth", F.sum("change").over(along_document))
-        .withColumn("start", F.max(F.when(opens_region, F.col("at"))).over(along_document))
-        .groupBy(*KEY, *_SOURCE, "stretch", "start")
+        collisions.withColumn("opening", opening)
+        .withColumn("alignment", F.max("opening").over(by_shift))
+        .select("*", events)
+        .withColumn("depth", F.sum("change").over(by_start))
+        .groupBy(*KEY, *_SOURCE, "alignment")
         .agg(
+            F.min("first_start").alias("start"),
             F.min("source_start").alias("source_start"),
-            *(F.max(name).alias(name) for name in ("source_end", "end", "depth")),
+            *(F.max(name).alias(name) for name in ("end", "source_end", "depth")),
         )
         .where(F.col("depth") >= agreeing)
         .select(*KEY, "start", "end", *_EXCERPT)
