@@ -17,6 +17,18 @@ class BlockShapeError(TallygridError, ValueError):
     """A block shape is not positive, or differs between blocks that must agree."""
 
 
+class ConvergenceError(TallygridError):
+    """An iteration has not reached its tolerance within the steps it was allowed."""
+
+
+class ChangedDeliveryError(TallygridError):
+    """A delivery that was merged earlier has come back with other rows."""
+
+
+class TooManyFilesError(TallygridError):
+    """A sorted output would have more files than their names can keep in order."""
+
+
 class ConcurrentWriteError(TallygridError):
     """Another writer committed to the same stored table first."""
 

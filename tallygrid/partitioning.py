@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +19,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
-    """Change one of the session's settings for the length of a ``with`` block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def estimated_bytes(table: DataFrame) -> int:
     """The optimizer's estimate of a table's size. For a saved table it rests on the file sizes."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

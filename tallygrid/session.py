@@ -1,12 +1,16 @@
-"""A Spark session with the settings that suit this library.
+"""A Spark session with the settings that suit this library, and ways to run jobs in one.
 
 Results never depend on these settings, so any other session works too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,8 +32,36 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that ``setting`` has changed: its first value, and then one entry per open block.
+_changed: dict[tuple[SparkSession, str], list[object]] = {}
+_changing = threading.Lock()
+
 
 def build_session(name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with ``SETTINGS`` and ``overrides``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int | bool) -> Iterator[None]:
+    """Change one of the session's settings until the last ``with`` block that asks for it has ended."""
+    with _changing:
+        values = _changed.setdefault((spark, key), [spark.conf.get(key)])
+        values.append(value)
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _changing:
+            values.pop()
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _changed[spark, key]
+
+
+def side_by_side[T](spark: SparkSession, *works: Callable[[], T]) -> list[T]:
+    """Run independent chains of Spark jobs at once, so that each fills the cores the others leave idle."""
+    with ThreadPoolExecutor(len(works)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(work)) for work in works]
+        return [work.result() for work in running]

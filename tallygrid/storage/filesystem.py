@@ -13,6 +13,8 @@ from pyspark.sql import SparkSession
 
 from tallygrid.errors import OutputExistsError
 
+_DRAFT = ".draft"
+
 
 class FileSystem:
     """The file system that holds ``path``."""
@@ -65,6 +67,14 @@ class OwnFolders(FileSystem):
         self._prefix = prefix
         self._made: list[str] = []
 
+    @classmethod
+    def beside(cls, spark: SparkSession, path: str) -> OwnFolders:
+        """Folders next to ``path``, under names that Spark's readers skip."""
+        return cls(spark, _parent_of(path), _DRAFT)
+
+    def __len__(self) -> int:
+        return len(self._made)
+
     def new(self) -> str:
         """The path for one more folder."""
         self._made.append(fresh_path(self._parent, self._prefix))
@@ -92,10 +102,15 @@ def fresh_path(parent: str, prefix: str) -> str:
 
 def draft_path(path: str) -> str:
     """A fresh path beside ``path``, under a name that Spark's readers skip."""
-    return fresh_path(path.rpartition("/")[0], ".draft")
+    return fresh_path(_parent_of(path), _DRAFT)
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
     """Refuse an output path that is taken, before any work is spent on it."""
     if FileSystem(spark, path).exists(path):
         raise OutputExistsError(f"{path} already exists")
+
+
+def _parent_of(path: str) -> str:
+    parent, slash, _ = path.rstrip("/").rpartition("/")
+    return parent if slash else "."

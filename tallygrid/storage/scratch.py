@@ -7,11 +7,13 @@ It also tells Spark the table's true size, by which Spark decides whether to bro
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallygrid.errors import SharedFolderError
-from tallygrid.partitioning import setting
+from tallygrid.session import setting
 from tallygrid.storage.filesystem import OwnFolders, fresh_path
 from tallygrid.storage.tables import load_table
 
@@ -60,22 +62,37 @@ class Scratch:
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self._folders.remove_all_but(newest=0)
+        self.remove_all_but(newest=0)
+
+    def new_path(self) -> str:
+        """A fresh path for a table that the caller writes."""
+        return self._folders.new()
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write the rows and return them as read back."""
-        return _write(rows, self._folders.new())
+        return _write(rows, self.new_path())
 
     def save_and_measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """As ``save``, also returning aggregates that are measured during the write."""
-        return _write_and_measure(rows, self._folders.new(), metrics)
+        return _write_and_measure(rows, self.new_path(), metrics)
 
     def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Save and measure the next state of a loop, and remove the earlier ones."""
         saved = self.save_and_measure(rows, **metrics)
-        self._folders.remove_all_but(newest=1)
+        self.remove_all_but(newest=1)
         return saved
 
+    @contextmanager
+    def superseding(self) -> Iterator[None]:
+        """For a state of several tables: once the block has written them, remove the earlier ones."""
+        n_earlier = len(self._folders)
+        yield
+        self.remove_all_but(newest=len(self._folders) - n_earlier)
+
+    def remove_all_but(self, newest: int) -> None:
+        """Remove the tables written so far, except that many of the newest."""
+        self._folders.remove_all_but(newest)
+
     def keep_last(self) -> None:
         """Let the table written last outlive the ``with`` block, as the computation's result."""
         self._folders.release_newest()

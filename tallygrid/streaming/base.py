@@ -7,7 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallygrid.partitioning import setting, shuffle_partitions
+from tallygrid.partitioning import shuffle_partitions
+from tallygrid.session import setting
 
 
 class StreamJob(ABC):
