@@ -7,52 +7,87 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # These functions travel with their tasks, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_ROWS_PER_QR = 100_000
+_BLOCKS_PER_TASK = 2**20
+
 
 def local_roots(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Turn ``src, dst`` edges into ``id, root`` rows, about ``limit`` edges at a time.
 
     A vertex's root is the smallest id that those edges alone link it to.
     """
+    return map(_roots, _gathered(batches, limit))
+
+
+def local_qr(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Factor blocks of ``id, x`` rows. ``x`` becomes a row of Q; a block's first row also gets its R."""
+    first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
+    for block, rows in enumerate(_gathered(batches, _ROWS_PER_QR), start=first_block):
+        matrix = _as_matrix(rows["x"].combine_chunks())
+        # With the largest rows first, Householder's method keeps the digits of the small ones.
+        order = np.argsort(-np.abs(matrix).max(axis=1))
+        q, r = np.linalg.qr(matrix[order])
+        triangle = pa.array([r.tolist()])
+        yield pa.record_batch(
+            {
+                "id": rows["id"].to_numpy()[order],
+                "x": _as_lists(np.pad(q, [(0, 0), (0, matrix.shape[1] - len(r))])),
+                "block": np.full(len(rows), block),
+                "triangle": pa.concat_arrays([triangle, pa.nulls(len(rows) - 1, triangle.type)]),
+            }
+        )
+
+
+def tile_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn pairs of tiles into ``j1, j2, n_shared, dot`` sums for the columns in them.
+
+    The pairs are sorted by their first columns, ``j1`` and ``j2``. An absent cell's value is null.
+    """
+    for batch in batches:
+        j1, j2 = batch["j1"].to_numpy(), batch["j2"].to_numpy()
+        firsts = np.flatnonzero(np.diff(j1, prepend=-1) | np.diff(j2, prepend=-1))
+        terms = _as_matrix(batch["values1"])[:, :, None] * _as_matrix(batch["values2"])[:, None, :]
+        is_present = ~np.isnan(terms)
+        shared = np.add.reduceat(is_present, firsts, dtype=np.int64)
+        dots = np.add.reduceat(np.where(is_present, terms, 0), firsts)
+        pair, row, column = found = np.nonzero(shared)
+        j1, j2 = j1[firsts][pair] + row, j2[firsts][pair] + column
+        yield pa.record_batch({"j1": j1, "j2": j2, "n_shared": shared[found], "dot": dots[found]}).filter(j1 <= j2)
+
+
+def solve_linear_systems(matrices: pa.Array, vectors: pa.Array) -> pa.Array:
+    """Solve ``matrix @ x = vector`` for each row; a matrix is given row by row as one list."""
+    right = _as_matrix(vectors)
+    left = _as_matrix(matrices).reshape(*right.shape, -1)
+    return _as_lists(np.linalg.solve(left, right[:, :, None])[:, :, 0])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of about ``limit`` rows."""
     pending, size = [], 0
     for batch in batches:
         pending.append(batch)
         size += batch.num_rows
         if size >= limit:
-            yield _roots(pa.Table.from_batches(pending))
+            yield pa.Table.from_batches(pending)
             pending, size = [], 0
     if size:
-        yield _roots(pa.Table.from_batches(pending))
+        yield pa.Table.from_batches(pending)
 
 
-def local_column_products(
-    batches: Iterator[pa.RecordBatch], columns: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """Turn matrix rows, given as lists of ``j`` and ``v``, into ``j1, j2, n_shared, dot`` sums."""
-    shared, dots = np.zeros((2, len(columns), len(columns)))
-    for batch in batches:
-        present, values = np.zeros((2, batch.num_rows, len(columns)))
-        rows = batch["j"].value_parent_indices().to_numpy()
-        places = np.searchsorted(columns, batch["j"].flatten().to_numpy())
-        present[rows, places], values[rows, places] = 1, batch["v"].flatten().to_numpy()
-        shared += present.T @ present
-        dots += values.T @ values
-    pairs = np.nonzero(np.triu(shared))
-    sums = [columns[pairs[0]], columns[pairs[1]], shared[pairs].astype(np.int64), dots[pairs]]
-    yield pa.record_batch(sums, names=["j1", "j2", "n_shared", "dot"])
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    """Lists of equal length as rows, with NaN for null."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def solve_linear_systems(matrices: pa.Array, vectors: pa.Array) -> pa.Array:
-    """Solve ``matrix @ x = vector`` for each row; a matrix is given row by row as one list."""
-    right = vectors.flatten().to_numpy().reshape(len(vectors), -1, 1)
-    count, width, _ = right.shape
-    left = matrices.flatten().to_numpy().reshape(count, width, width)
-    offsets = np.arange(count + 1, dtype=np.int32) * width
-    return pa.ListArray.from_arrays(offsets, np.linalg.solve(left, right).ravel())
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
 def _roots(edges: pa.Table) -> pa.RecordBatch:

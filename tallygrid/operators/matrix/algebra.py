@@ -17,12 +17,7 @@ def subtract(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The product, with a cell wherever a row of ``left`` meets a column of ``right``."""
-    return product_terms(left, right).groupBy("i", "j").agg(F.sum("v").alias("v"))
-
-
-def product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The ``i, j, v`` that add up to the product.
+    """The product, with a cell wherever a row of ``left`` meets a column of ``right``.
 
     A dense column of ``left`` or row of ``right`` is divided among tasks. Both are read twice.
     """
@@ -31,7 +26,7 @@ def product_terms(left: DataFrame, right: DataFrame) -> DataFrame:
         right.select(F.col("i").alias("k"), "j", F.col("v").alias("right")),
         "k",
     )
-    return factors.select("i", "j", (F.col("left") * F.col("right")).alias("v"))
+    return factors.groupBy("i", "j").agg(F.sum(F.col("left") * F.col("right")).alias("v"))
 
 
 def multiply_vector(cells: DataFrame, vector: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.errors import ConvergenceError
 from tallygrid.functions.vectors import dot, hashed_vector, sum_outer_products, sum_scaled
 from tallygrid.operators.kernels import solve_linear_systems
 from tallygrid.operators.skew import PinnedTable, lookup
@@ -51,14 +52,15 @@ def fit_factors(
     *,
     ridge: float = 0.5,
     tolerance: float = 0.05,
-    max_sweeps: int = 20,
+    max_sweeps: int = 1000,
     seed: int = 0,
 ) -> Factors:
     """Learn factors from the known cells by alternating least squares.
 
     A sweep fits every row to the current columns and then every column to those rows. It ends the
-    search if it lowers the squared error by less than the share ``tolerance``. A row or column is
-    reduced to a few pre-aggregated sums, so even a column that holds most cells is never gathered.
+    search if it lowers the squared error by less than the share ``tolerance``; if none of ``max_sweeps``
+    does, ``ConvergenceError`` is raised. A row or column is reduced to a few pre-aggregated sums, so
+    even a column that holds most cells is never gathered.
     """
     cells = cells.select(F.col("i").cast("bigint"), F.col("j").cast("bigint"), "v")
     columns = cells.groupBy("j").agg(F.avg("v").alias("offset"), F.count("*").alias("n_cells"))
@@ -83,10 +85,10 @@ def fit_factors(
             fitted, seen = scratch.advance(fitted, error=F.sum("error"))
             columns = fitted.select("j", "factors", "offset", "n_cells")
             previous, error = error, seen["error"] or 0.0
-            if error <= 0 or error >= previous * (1 - tolerance):
-                break
-        scratch.keep_last()
-        return Factors(materialize(fit_rows(columns), "row-factors"), columns)
+            if not 0 < error < previous * (1 - tolerance):
+                scratch.keep_last()
+                return Factors(materialize(fit_rows(columns), "row-factors"), columns)
+    raise ConvergenceError(f"the factors are still improving after {max_sweeps} sweeps")
 
 
 def _least_squares(

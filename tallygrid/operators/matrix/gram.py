@@ -2,53 +2,45 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.kernels import local_column_products
-from tallygrid.operators.matrix.algebra import product_terms
-from tallygrid.operators.skew import lookup_each
-from tallygrid.storage.scratch import materialize
-
-# A matrix is narrow if at most this many of its columns have a cell.
-MAX_NARROW_COLUMNS = 512
-
+from tallygrid.functions.numeric import quotient
+from tallygrid.functions.vectors import array_of
+from tallygrid.operators.kernels import tile_products
+from tallygrid.operators.skew import balanced_join, lookup_each
+from tallygrid.storage.scratch import Scratch, materialize
 
-def narrow_columns(cells: DataFrame) -> np.ndarray | None:
-    """The ascending column indices of a narrow matrix, or None if the matrix is wider."""
-    found = cells.select("j").distinct().take(MAX_NARROW_COLUMNS + 1)
-    columns = np.array(sorted(row.j for row in found), dtype=np.int64)
-    return columns if len(columns) <= MAX_NARROW_COLUMNS else None
+# Neighbouring columns are multiplied in tiles of this many.
+TILE_COLUMNS = 8
 
 
-def column_products(cells: DataFrame, columns: np.ndarray | None) -> DataFrame:
+def column_products(cells: DataFrame) -> DataFrame:
     """``j1, j2, n_shared, dot`` for the columns that share a row, ``j1`` being at most ``j2``.
 
-    ``columns`` comes from ``narrow_columns``. For a narrow matrix each task multiplies its own rows
-    densely and hands on one small square. A wide one is multiplied by its transpose as a sparse
-    matrix. Either way the last shuffle grows with the result and not with the number of rows.
+    Each row is cut into its occupied tiles, and each of those meets itself and the later ones. A task
+    multiplies its pairs of tiles densely and sums them, so the last shuffle grows with the result and
+    not with the number of rows. The pairs of a very long row are divided among tasks.
     """
-    if columns is None:
-        transposed = cells.select(F.col("j").alias("i"), F.col("i").alias("j"), "v")
-        terms = product_terms(transposed, cells).where(F.col("i") <= F.col("j"))
-        parts = terms.select("i", "j", F.lit(1), "v").toDF("j1", "j2", "n_shared", "dot")
-    else:
-        lists = (F.collect_list(name).alias(name) for name in ("j", "v"))
-        rows = cells.repartition("i").groupBy("i").agg(*lists).drop("i")
-        schema = "j1 bigint, j2 bigint, n_shared bigint, dot double"
-        parts = rows.mapInArrow(partial(local_column_products, columns=columns), schema)
-    return parts.groupBy("j1", "j2").agg(*(F.sum(name).alias(name) for name in ("n_shared", "dot")))
+    values = array_of(f"min(if(j % {TILE_COLUMNS} = {slot}, v, NULL))" for slot in range(TILE_COLUMNS))
+    first_column = quotient(F.col("j"), TILE_COLUMNS) * TILE_COLUMNS
+    with Scratch(cells.sparkSession, "tiles") as scratch:
+        tiles = scratch.save(cells.groupBy("i", first_column.alias("j")).agg(values.alias("values")))
+        products = (
+            balanced_join(tiles.toDF("i", "j1", "values1"), tiles.toDF("i", "j2", "values2"), "i")
+            .where(F.col("j1") <= F.col("j2"))
+            .drop("i")
+            .sortWithinPartitions("j1", "j2")
+            .mapInArrow(tile_products, "j1 bigint, j2 bigint, n_shared bigint, dot double")
+            .groupBy("j1", "j2")
+            .agg(*(F.sum(name).alias(name) for name in ("n_shared", "dot")))
+        )
+        return materialize(products, "column-products")
 
 
 def column_similarities(cells: DataFrame) -> DataFrame:
-    """``column_products`` with the ``cosine`` of the two columns, null if either has length 0.
-
-    The input is read more than once.
-    """
-    products = materialize(column_products(cells, narrow_columns(cells)), "column-products")
+    """``column_products`` with the ``cosine`` of the two columns, null if either has length 0."""
+    products = column_products(cells)
     lengths = products.where(F.col("j1") == F.col("j2")).select("j1", F.sqrt("dot").alias("length"))
     cosine = F.try_divide("dot", F.col("j1_length") * F.col("j2_length"))
     measured = lookup_each(products, lengths, ("j1", "j2"))

@@ -2,85 +2,79 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.vectors import hashed_vector, sum_outer_products, sum_scaled, times_matrix
-from tallygrid.operators.matrix.gram import column_products, narrow_columns
-from tallygrid.operators.relational import union_all
+from tallygrid.errors import ConvergenceError
+from tallygrid.functions.vectors import hashed_vector, sum_scaled, times_matrix
+from tallygrid.operators.matrix.qr import orthonormalise
 from tallygrid.operators.skew import PinnedTable
-from tallygrid.storage.scratch import Scratch
+from tallygrid.storage.scratch import Scratch, materialize
 
 _SPARE_VECTORS = 7
-_MAX_STEPS = 100
-_TOLERANCE = 1e-4
-_SHIFT = 1e-7
+
+# A value this far below the largest may be mere rounding noise, whose residual never shrinks. It gets
+# a few steps to prove itself real, and then counts as zero.
+_NOISE = 1e-14
+_STEPS_FOR_NOISE = 6
 
 
-def leading_singular_vectors(cells: DataFrame, count: int = 3, seed: int = 0) -> DataFrame:
+def leading_singular_vectors(
+    cells: DataFrame, count: int = 3, *, tolerance: float = 0.005, max_steps: int = 1000, seed: int = 0
+) -> DataFrame:
     """``component, j, singular_value, loading`` for the ``count`` largest singular values.
 
-    For a narrow matrix Spark sums the products of its columns, and only that small square is
-    decomposed locally. For a wide one the vectors stay distributed and are refined by subspace
-    iteration. The input is read more than once.
+    A few more vectors than asked for are multiplied by the matrix and by its transpose in turn, and made
+    orthonormal after each product. They stay distributed, whatever the matrix's shape. The search ends
+    when each component's residual is at most ``tolerance`` times its own singular value, and raises
+    ``ConvergenceError`` if that takes more than ``max_steps``. The input is read more than once.
     """
-    columns = narrow_columns(cells)
-    if columns is None:
-        values, vectors = _iterate_subspace(cells, count, count + _SPARE_VECTORS, seed)
-    else:
-        values, vectors = _solve_directly(cells, columns, count)
-    index = F.col("index")
-    return vectors.select("j", F.posexplode("x").alias("index", "loading")).select(
-        (index + 1).alias("component"),
-        "j",
-        F.lit(values.tolist()).cast("array<double>")[index].alias("singular_value"),
-        "loading",
-    )
-
-
-def _solve_directly(cells: DataFrame, columns: np.ndarray, count: int) -> tuple[np.ndarray, DataFrame]:
-    products = column_products(cells, columns).select("j1", "j2", "dot").toArrow()
-    first, second = (np.searchsorted(columns, products[j].to_numpy()) for j in ("j1", "j2"))
-    square = np.zeros((len(columns), len(columns)))
-    square[first, second] = products["dot"].to_numpy()
-    squares, vectors = np.linalg.eigh(square, UPLO="U")
-    leading = pa.array(vectors[:, ::-1][:, :count].tolist(), pa.list_(pa.float64()))
-    table = cells.sparkSession.createDataFrame(pa.table({"j": columns, "x": leading}))
-    return np.sqrt(np.maximum(squares[::-1][:count], 0)), table
-
-
-def _iterate_subspace(
-    cells: DataFrame, count: int, width: int, seed: int
-) -> tuple[np.ndarray, DataFrame]:
-    """Multiply ``width`` vectors by the matrix and its transpose until the values stop changing."""
-    # Adding a trace of the old vectors keeps them independent when the matrix has a lower rank.
-    shift = _SHIFT * (cells.agg(F.sum(F.pow("v", 2))).first()[0] or 1.0)
-    basis = cells.select("j").distinct().withColumn("x", hashed_vector("j", width, seed))
-    product, growth = sum_scaled("x", "v", width).alias("x"), np.full(width, np.inf)
+    width = count + _SPARE_VECTORS
+    unit = 2.0 ** (math.frexp(cells.agg(F.max(F.abs("v"))).first()[0] or 1.0)[1] - 1)
+    cells = cells.select(F.col("i").cast("bigint"), F.col("j").cast("bigint"), (F.col("v") / unit).alias("v"))
     with (
         PinnedTable(cells, "j") as by_column,
         PinnedTable(cells, "i") as by_row,
         Scratch(cells.sparkSession, "subspace") as scratch,
     ):
 
-        def image(vectors: DataFrame) -> DataFrame:
-            return by_column.join(vectors).groupBy("i").agg(product)
-
-        for _ in range(_MAX_STEPS):
-            terms = by_row.join(image(basis)).select("j", "x", "v")
-            grown = union_all(terms, basis.withColumn("v", F.lit(shift))).groupBy("j").agg(product)
-            grown, seen = scratch.advance(grown, square=sum_outer_products("x", width))
-            squares, rotation = np.linalg.eigh(np.reshape(seen["square"], (width, width)))
-            floor = squares[-1] * np.finfo(float).eps
-            previous, growth = growth, np.sqrt(np.maximum(squares[::-1], floor))
-            basis = grown.withColumn("x", times_matrix("x", rotation[:, ::-1] / growth))
-            if np.allclose(previous[:count], growth[:count], rtol=_TOLERANCE, atol=shift / 10):
-                break
-        scratch.keep_last()
-        square = image(basis).agg(sum_outer_products("x", width)).first()[0]
-    # One last rotation within the subspace, measured on the matrix itself and so free of the shift.
-    squares, rotation = np.linalg.eigh(np.reshape(square, (width, width)))
-    leading = basis.withColumn("x", times_matrix("x", rotation[:, ::-1][:, :count]))
-    return np.sqrt(np.maximum(squares[::-1][:count], 0)), leading
+        def multiply(matrix: PinnedTable, basis: DataFrame, along: str, onto: str) -> tuple[DataFrame, np.ndarray]:
+            terms = matrix.join(basis.withColumnRenamed("id", along)).groupBy(F.col(onto).alias("id"))
+            with scratch.superseding():
+                return orthonormalise(terms.agg(sum_scaled("x", "v", width).alias("x")), width, scratch)
+
+        columns = cells.select(F.col("j").alias("id")).distinct()
+        right, _ = orthonormalise(columns.withColumn("x", hashed_vector("id", width, seed)), width, scratch)
+        for step in range(1, max_steps + 1):
+            left, forward = multiply(by_column, right, "j", "i")
+            right, backward = multiply(by_row, left, "i", "j")
+            if _has_converged(forward, backward, count, tolerance, _NOISE * (step >= _STEPS_FOR_NOISE)):
+                rotation, values, _ = np.linalg.svd(backward, full_matrices=False)
+                leading = right.withColumn("x", times_matrix("x", rotation[:, :count]).cast("array<double>"))
+                return materialize(_as_components(leading, values[:count] * unit), "singular-vectors")
+    raise ConvergenceError(f"the singular vectors have not settled after {max_steps} steps")
+
+
+def _has_converged(forward: np.ndarray, backward: np.ndarray, count: int, tolerance: float, noise: float) -> bool:
+    """Judge the estimates by the triangles of one step's two products.
+
+    The first gives estimates with A v = s u. The second gives the length of A'u, which is the
+    hypotenuse of s and the residual.
+    """
+    directions, values, _ = np.linalg.svd(forward, full_matrices=False)
+    lengths = np.hypot.reduce(backward[:, : len(forward)] @ directions[:, :count], axis=0, initial=0)
+    is_tight = lengths <= values[:count] * math.hypot(1, tolerance)
+    return bool(np.all(is_tight | (lengths <= noise * values.max(initial=0))))
+
+
+def _as_components(vectors: DataFrame, values: np.ndarray) -> DataFrame:
+    index = F.col("index")
+    return vectors.select("id", F.posexplode("x").alias("index", "loading")).select(
+        (index + 1).alias("component"),
+        F.col("id").alias("j"),
+        F.lit(values.tolist()).cast("array<double>")[index].alias("singular_value"),
+        "loading",
+    )

@@ -154,7 +154,7 @@ def matrix_power_iteration(spark: SparkSession, folder: str) -> DataFrame:
 
 def matrix_gram(spark: SparkSession, folder: str) -> DataFrame:
     """Inner products and cosine similarities between the columns of T."""
-    return column_similarities(materialize(_cells_of(spark, folder, "T"), "cells"))
+    return column_similarities(_cells_of(spark, folder, "T"))
 
 
 def approx_matrix_svd(spark: SparkSession, folder: str) -> DataFrame:

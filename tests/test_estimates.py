@@ -1,8 +1,11 @@
 """Named queries that estimate, sample or learn, against exact answers and held-out rows."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
+from tallygrid.operators.matrix.svd import leading_singular_vectors
 from tallygrid.plans import graphs, matrices, trips
 from tallygrid.plans.matrices_sql import cells_of
 from tests import brute_force
@@ -103,14 +106,16 @@ def test_pickup_clusters_are_tight_and_report_their_true_error(spark, tables):
     assert found.sse.sum() <= 0.07 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_singular_vectors_match_a_dense_decomposition(spark, tables):
+@pytest.mark.parametrize(("tolerance", "error"), [(0.005, 1e-4), (1e-4, 1e-7)], ids=["default", "tight"])
+def test_singular_vectors_match_a_dense_decomposition(spark, tables, monkeypatch, tolerance, error):
+    monkeypatch.setattr(matrices, "leading_singular_vectors", partial(leading_singular_vectors, tolerance=tolerance))
     cells = run_sql(tables, f"SELECT * FROM {cells_of('T')}").to_pandas()
     dense = cells.pivot(index="i", columns="j", values="v").fillna(0).to_numpy()
     exact = np.linalg.svd(dense, compute_uv=False)[:3]
     found = matrices.approx_matrix_svd(spark, tables).toArrow().to_pandas()
     vectors = found.pivot(index="j", columns="component", values="loading").to_numpy()
-    np.testing.assert_allclose(found.singular_value, exact[found.component - 1])
-    np.testing.assert_allclose(np.linalg.norm(dense @ vectors, axis=0), exact)
+    np.testing.assert_allclose(found.singular_value, exact[found.component - 1], error)
+    np.testing.assert_allclose(np.linalg.norm(dense @ vectors, axis=0), exact, error)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=1e-9)
 
 

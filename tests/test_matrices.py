@@ -5,11 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallygrid.errors import BlockShapeError
-from tallygrid.operators.matrix import algebra, blocks, gram, svd
+from tallygrid.errors import BlockShapeError, ConvergenceError
+from tallygrid.operators.matrix import algebra, blocks, gram, qr, svd
 from tallygrid.operators.matrix.blocks import BlockShape, to_blocks
 from tallygrid.operators.matrix.completion import fit_factors
-from tests.helpers import bag, frame
+from tallygrid.storage.scratch import Scratch, materialize
+from tests.helpers import bag, frame, rows_shuffled
 
 SIZE = 24
 CELLS = "i bigint, j bigint, v double"
@@ -53,15 +54,15 @@ def test_block_operations_match_dense_ones(spark, left, right, shape, other_shap
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (3000, 2)])
-def test_repeats_are_folded_first_only_where_they_crowd_a_block(spark, capsys, copies, shuffles):
+def test_repeats_of_a_cell_are_folded_before_they_reach_its_block(spark):
     matrix, shape = dict.fromkeys(np.ndindex(SIZE, SIZE), 1.0), BlockShape(2, 2)
     entries = [(i, j, v) for (i, j), v in matrix.items()] + [(-1, 0, 1.0), (0, 0, None)]
-    entries += [(3, 3, float(copy) - 5) for copy in range(copies)]
-    tiled = blocks.tile(frame(spark, CELLS, entries), shape)
-    tiled.blocks.explain()
-    assert capsys.readouterr().out.count("Exchange") == shuffles
-    assert collected(tiled) == tiles(shape, matrix | {(3, 3): -5})
+    entries += [(3, 3, float(copy) - 5) for copy in range(3000)]
+    with rows_shuffled(spark) as stages_so_far:
+        tiled = blocks.tile(frame(spark, CELLS, entries), shape)
+    with rows_shuffled(spark) as shuffled:
+        assert collected(tiled) == tiles(shape, matrix | {(3, 3): -5})
+    assert not stages_so_far and max(shuffled) < 2 * len(matrix)
 
 
 def test_blocks_of_different_shapes_are_not_added(spark):
@@ -88,9 +89,7 @@ def test_product_with_a_dense_column_and_a_dense_row(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("limit", [2, 512], ids=["wide", "narrow"])
-def test_column_products_count_stored_zeros(spark, monkeypatch, limit):
-    monkeypatch.setattr(gram, "MAX_NARROW_COLUMNS", limit)
+def test_column_products_count_stored_zeros(spark):
     cells = cells_of(spark, {(0, 0): 3, (0, 7): 0, (2**50, 0): 4, (2**50, 9): 2, (1, 8): -1})
     assert bag(gram.column_similarities(cells)) == bag(
         [
@@ -100,25 +99,70 @@ def test_column_products_count_stored_zeros(spark, monkeypatch, limit):
     )
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_column_products_of_a_wide_matrix_with_a_long_row(spark):
+    random = np.random.default_rng(1)
+    is_stored = random.random((20, 600)) < np.array([0.5, *[0.02] * 19])[:, None]
+    dense = random.integers(-9, 9, is_stored.shape) * is_stored
+    found = gram.column_products(cells_of(spark, np.where(is_stored, dense, np.nan)))
+    shared, dots = np.triu(is_stored.T @ is_stored.astype(int)), dense.T @ dense
+    assert bag(found) == bag((*pair, shared[pair], dots[pair]) for pair in zip(*np.nonzero(shared)))
+
+
 def test_power_iteration_survives_a_vanishing_product(spark):
     found = algebra.power_iteration(cells_of(spark, {(0, 1): 2}), steps=3)
     assert bag(found) == bag([(0, 0.0, 0.0), (1, 0.0, 0.0)])
 
 
-@pytest.mark.parametrize("scales", [(9, 5, 3, 1, 1), (4, 2)], ids=["noisy", "rank two"])
-def test_singular_vectors_of_a_wide_matrix_stay_distributed(spark, monkeypatch, scales):
-    monkeypatch.setattr(gram, "MAX_NARROW_COLUMNS", 15)
+def low_rank(n_rows, n_columns, scales, noise):
     random = np.random.default_rng(2)
-    dense = (random.normal(size=(30, len(scales))) * scales) @ random.normal(size=(len(scales), 40))
-    dense += random.normal(size=dense.shape) * (len(scales) > 2)
-    found = svd.leading_singular_vectors(cells_of(spark, dense)).toArrow().to_pandas()
+    dense = (random.normal(size=(n_rows, len(scales))) * scales) @ random.normal(size=(len(scales), n_columns))
+    return dense + noise * random.normal(size=dense.shape)
+
+
+def assert_leading_vectors(spark, dense, exact):
+    found = svd.leading_singular_vectors(materialize(cells_of(spark, dense), "cells")).toArrow().to_pandas()
     vectors = found.pivot(index="j", columns="component", values="loading").to_numpy()
-    exact = np.linalg.svd(dense, compute_uv=False)[:3]
     np.testing.assert_allclose(found.singular_value, exact[found.component - 1], 0.01, 1e-4)
-    np.testing.assert_allclose(np.linalg.norm(dense @ vectors, axis=0), exact, 0.01, 1e-4)
+    np.testing.assert_allclose(np.hypot.reduce(dense @ vectors), exact[:3], 0.01, 1e-4)
     np.testing.assert_allclose(vectors.T @ vectors, np.eye(3), atol=0.001)
 
 
+@pytest.mark.parametrize(("scales", "noise"), [((9, 5, 3, 1, 1), 1), ((4, 2), 0)], ids=["noisy", "rank two"])
+def test_singular_vectors_of_a_wide_matrix(spark, scales, noise):
+    dense = low_rank(30, 40, scales, noise)
+    assert_leading_vectors(spark, dense, np.linalg.svd(dense, compute_uv=False))
+
+
+@pytest.mark.parametrize(("n_columns", "cell"), [(24, 1e8), (24, 1e11), (24, 1e200), (2000, 1e8), (2000, 1e11)])
+def test_one_huge_cell_does_not_swamp_the_other_singular_values(spark, n_columns, cell):
+    dense = low_rank(30, n_columns, (9, 5, 3, 1, 1), 1)
+    dense[17, 11] = cell
+    # So large a cell takes its row and column to itself, and leaves the rest as it is.
+    rest = np.linalg.svd(np.delete(np.delete(dense, 17, axis=0), 11, axis=1), compute_uv=False)
+    assert_leading_vectors(spark, dense, np.array([cell, *rest]))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_triangles_of_many_tasks_merge_into_one_factorisation(spark, monkeypatch):
+    monkeypatch.setattr(qr, "FAN_IN", 3)
+    dense = low_rank(30, 5, (1e6, 1, 1), 0)
+    with Scratch(spark, "qr") as scratch:
+        rows = frame(spark, "id bigint, x array<double>", enumerate(dense.tolist())).repartition(8)
+        basis, triangle = qr.orthonormalise(rows, 5, scratch)
+        columns = np.array([row.x for row in sorted(basis.collect())])
+    np.testing.assert_allclose(columns.T @ columns, np.eye(5), atol=1e-12)
+    np.testing.assert_allclose(columns @ triangle, dense, atol=1e-7)
+
+
+def test_iterations_that_have_not_settled_say_so(spark):
+    cells = cells_of(spark, low_rank(30, 40, (), 1))
+    with pytest.raises(ConvergenceError):
+        svd.leading_singular_vectors(cells, max_steps=1)
+    with pytest.raises(ConvergenceError):
+        fit_factors(cells, max_sweeps=1)
+
+
 def test_a_matrix_with_one_column_has_one_singular_vector(spark):
     (row,) = svd.leading_singular_vectors(cells_of(spark, {(0, 9): 3, (5, 9): 4})).collect()
     assert (row.component, row.j, row.singular_value, abs(row.loading)) == (1, 9, 5.0, 1.0)
