@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.geo import PICKUP
 from tallygrid.functions.numeric import hashed_fraction
+from tallygrid.functions.vectors import array_of
+from tallygrid.storage.scratch import Scratch
 
-# The first centres are chosen from a weighted summary of at most this many places.
-SUMMARY_SIZE = 2048
-
-_SEEDINGS = 16
-_SEEDING_STEPS = 15
+# This many searches start from different centres. They share every pass over the data.
+_ATTEMPTS = 16
 
 
 def pickup_clusters(
@@ -22,23 +23,25 @@ def pickup_clusters(
     """``count`` centres, or one per distinct position, each with its pickups and squared error.
 
     Lloyd's steps run over all pickups until one would lower the error by less than the share
-    ``tolerance``. They start from centres fitted to a small summary, which saves most of the passes
-    and avoids the poor optimum that a single random start often ends in.
+    ``tolerance``. They start from the best of several searches over all zones, weighted by their
+    pickups, which saves most of the passes and avoids the poor optimum that one start often ends in.
     """
     pickups = trips.where(PICKUP.is_usable())
     points = pickups.select(F.col(PICKUP.longitude).alias("x"), F.col(PICKUP.latitude).alias("y"))
     zones = pickups.groupBy(PICKUP.zone().alias("place")).agg(
         F.avg(PICKUP.longitude).alias("x"), F.avg(PICKUP.latitude).alias("y"), F.count("*").alias("n")
     )
-    summary = _summarize(zones, seed)
-    if len(summary) < count:
-        positions = points.groupBy("x", "y").agg(F.count("*").alias("n"))
-        summary = _summarize(positions.withColumn("place", F.struct("x", "y")), seed)
-    centres = _first_centres(summary, count, np.random.default_rng(seed))
+    with Scratch(trips.sparkSession, "places") as scratch:
+        places, seen = scratch.save_and_measure(zones, n_places=F.count("*"))
+        if seen["n_places"] < count:
+            positions = points.groupBy("x", "y").agg(F.count("*").alias("n"))
+            places = scratch.save(positions.withColumn("place", F.xxhash64("x", "y")))
+        centres = _best_refined(places, _seeds(places, count, seed), tolerance)
 
     while True:
         centres = centres[np.lexsort(centres.T[::-1])]
-        assigned = _assign(points, centres)
+        nearest = F.col("centres")[F.col("cluster_id")]
+        assigned = _assign(points, centres[None]).withColumns({"longitude": nearest[0], "latitude": nearest[1]})
         clusters = assigned.groupBy("cluster_id", "longitude", "latitude").agg(
             F.count("*").alias("n_pickups"),
             F.sum("distance").alias("sse"),
@@ -58,49 +61,53 @@ def pickup_clusters(
         centres = means
 
 
-def _assign(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Each point with its nearest centre, the first of equally near ones, and the squared distance."""
-    x, y = F.col("x"), F.col("y")
-    squares = [(x - cx) * (x - cx) + (y - cy) * (y - cy) for cx, cy in centres.tolist()]
-    longitudes, latitudes = (F.lit(axis).cast("array<double>") for axis in centres.T.tolist())
-    nearest = F.col("cluster_id")
+def _assign(points: DataFrame, attempts: np.ndarray) -> DataFrame:
+    """Each point once per ``attempt``: its nearest centre, the first on a tie, and the squared distance."""
+    listed = F.from_json(F.lit(json.dumps(attempts.tolist())), "array<array<array<double>>>")
+    squares = array_of(
+        " + ".join(f"({axis} - centres[{k}][{at}]) * ({axis} - centres[{k}][{at}])" for at, axis in enumerate("xy"))
+        for k in range(attempts.shape[1])
+    )
     return (
-        points.withColumn("squares", F.array(*squares).cast("array<double>"))
+        points.select("*", F.posexplode(listed).alias("attempt", "centres"))
+        .withColumn("squares", squares.cast("array<double>"))
         .withColumn("distance", F.array_min("squares"))
         .withColumn("cluster_id", (F.array_position("squares", F.col("distance")) - 1).cast("int"))
-        .withColumns({"longitude": longitudes[nearest], "latitude": latitudes[nearest]})
     )
 
 
-def _summarize(places: DataFrame, seed: int) -> np.ndarray:
-    """Rows of x, y and weight that stand for all places without bias (priority sampling)."""
-    priority = F.col("n") / hashed_fraction(seed, "place")
-    ranked = places.select("x", "y", "n", priority.alias("priority"))
-    drawn = np.array(ranked.orderBy(F.desc("priority")).take(SUMMARY_SIZE + 1)).reshape(-1, 4)
-    if len(drawn) > SUMMARY_SIZE:
-        drawn[:, 2] = np.maximum(drawn[:, 2], drawn[-1, 3])
-    return drawn[:SUMMARY_SIZE, :3]
-
-
-def _first_centres(summary: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on the summary."""
-    places, weights = summary[:, :2], summary[:, 2]
-    if len(places) <= count:
-        return places
-
-    def squares(centres: np.ndarray) -> np.ndarray:
-        return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
-
-    def attempt() -> np.ndarray:
-        centres, odds = np.empty((0, 2)), weights
-        while len(centres) < count:
-            centres = np.vstack([centres, random.choice(places, p=odds / odds.sum())])
-            odds = weights * squares(centres).min(axis=1)
-        for _ in range(_SEEDING_STEPS):
-            shares = np.eye(count)[squares(centres).argmin(axis=1)].T * weights
-            mass = shares.sum(axis=1, keepdims=True)
-            centres = np.divide(shares @ places, mass, out=centres, where=mass > 0)
-        return centres
-
-    attempts = (attempt() for _ in range(_SEEDINGS))
-    return min(attempts, key=lambda centres: weights @ squares(centres).min(axis=1))
+def _seeds(places: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Each attempt's first centres by k-means++: a pass draws one more, by weight times squared distance.
+
+    Every place waits an exponentially distributed time at that rate, and the earliest is drawn.
+    """
+    attempts, rate = np.empty((_ATTEMPTS, 0, 2)), F.col("n") * F.coalesce("distance", F.lit(1.0))
+    for turn in range(count):
+        wait = -F.log(hashed_fraction(seed, "attempt", F.size("centres"), "place")) / rate
+        drawn = _assign(places, attempts).where(rate > 0).groupBy("attempt").agg(F.min_by(F.array("x", "y"), wait))
+        centres = [[centre] for _, centre in sorted(drawn.collect())]
+        if len(centres) < _ATTEMPTS:
+            break
+        attempts = np.insert(attempts, [turn], centres, axis=1)
+    return attempts
+
+
+def _best_refined(places: DataFrame, attempts: np.ndarray, tolerance: float) -> np.ndarray:
+    """Run Lloyd's steps for all attempts until the least error stops falling, and return its centres."""
+
+    def total(name: str) -> Column:
+        return F.sum(F.col("n") * F.col(name))
+
+    least = np.inf
+    while True:
+        errors = np.zeros(len(attempts))
+        clusters = _assign(places, attempts).groupBy("attempt", "cluster_id")
+        for attempt, cluster, x, y, error in clusters.agg(
+            total("x") / F.sum("n"), total("y") / F.sum("n"), total("distance")
+        ).collect():
+            errors[attempt] += error
+            if error:
+                attempts[attempt, cluster] = x, y
+        if not 0 < errors.min() < least * (1 - tolerance):
+            return attempts[errors.argmin()]
+        least = errors.min()

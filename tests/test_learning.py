@@ -1,4 +1,4 @@
-"""Trip models and clusters on inputs that leave little to learn from."""
+"""Trip models and clusters on inputs at the extremes of what there is to learn from."""
 
 from math import isfinite
 
@@ -37,3 +37,11 @@ def test_positions_within_one_zone_still_give_all_centres(spark):
     found = pickup_clusters(frame(spark, TRIP_SCHEMA, reports)).collect()
     assert len({row.longitude for row in found}) == 10
     assert sum(row.n_pickups for row in found) == 30
+
+
+def test_a_few_remote_pickups_among_many_thousand_zones_get_their_own_centres(spark):
+    town = [(10 + n % 100 / 100 + 0.005, 20 + n // 100 / 100 + 0.005) for n in range(10_000)]
+    remote = [(-170.0, -80.0), (-170.0, 80.0), (170.0, -80.0), (170.0, 80.0)]
+    trips = frame(spark, "pickup_longitude double, pickup_latitude double", town + remote)
+    found = pickup_clusters(trips, 5).collect()
+    assert [(row.longitude, row.latitude) for row in found if row.n_pickups == 1] == remote
