@@ -63,6 +63,11 @@ def cents(amount: Column) -> Column:
     return F.when(size <= MAX_AMOUNT, sign * _nearest(size * 100)).otherwise(0)
 
 
+def sample_deviation(name: str) -> Column:
+    """Aggregate: the sample standard deviation. Equal values give exactly 0, which Spark's may miss."""
+    return F.when((F.count(name) > 1) & (F.min(name) == F.max(name)), 0.0).otherwise(F.stddev_samp(name))
+
+
 def hashed_fraction(seed: int, *values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but is the same when a task runs again."""
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 12) + 0.5) / 2.0**52

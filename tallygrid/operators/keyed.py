@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import finite_or_null, quotient, unsigned_zero
+from tallygrid.functions.numeric import finite_or_null, quotient, sample_deviation, unsigned_zero
 from tallygrid.operators.ordering import values_at_ranks
 from tallygrid.storage.scratch import materialize_and_measure
 
@@ -20,7 +20,7 @@ def key_statistics(measures: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count("v").alias("n_values"),
         F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("stddev"),
+        sample_deviation("v").alias("stddev"),
         F.min("v").alias("min_v"),
         F.max("v").alias("max_v"),
     )
