@@ -8,13 +8,14 @@ is only a neighbour is never a label.
 
 from __future__ import annotations
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.edges import ENDS, with_self_loops
-from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE, own, pin, receive, settle
+from tallygrid.operators.graph.frontier import LabelSearch, as_links, settle, with_shortcuts
+from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE, own, pin, receive
 from tallygrid.operators.relational import group_count, group_min, union_all
 from tallygrid.operators.skew import PinnedTable, lookup, lookup_each
 from tallygrid.storage.scratch import Scratch, materialize
@@ -86,35 +87,29 @@ def propagate_labels(edges: DataFrame, rounds: int = DEFAULT_ROUNDS) -> DataFram
 
 def converged_labels(edges: DataFrame) -> DataFrame:
     """The labels once nothing changes any more, with the ``hops`` that each label travelled."""
-    state = settle(with_self_loops(edges), initial_state(edges), _smallest_label(), ["label"])
-    return state.withColumnRenamed("changed_at", "hops")
+    with Scratch(edges.sparkSession, "shortcuts") as scratch:
+        return settle(with_shortcuts(as_links(edges), scratch), seed_labels(edges)).drop("parent")
 
 
 def round_progress(edges: DataFrame) -> DataFrame:
-    """Changed vertices, distinct labels and the largest group, up to the first idle round."""
-    state, tallies, rounds, youngest = initial_state(edges), [], 0, 0
-    with pin_edges(edges) as links, Scratch(edges.sparkSession, "label-history") as scratch:
-        while youngest == 0:
-            trail = [f"label_{step}" for step in range(ROUNDS_PER_SAVE)]
-            for name in trail:
-                state = next_round(links, state.withColumn(name, F.col("label")))
-            history, seen = scratch.save_and_measure(state, youngest=F.min("age"))
-            tallies.append(_labels_by_round(history, [*trail, "label"], rounds))
-            state, rounds, youngest = history.drop(*trail), rounds + len(trail), seen["youngest"]
-        first_idle_round = rounds - (youngest or 0) + 1
-        progress = (
-            union_all(*tallies)
-            .where((F.col("round_no") <= first_idle_round) & F.col("label").isNotNull())
-            .groupBy("round_no", "label")
-            .agg(F.count_if("changed").alias("n_changed"), F.count("*").alias("size"))
-            .groupBy("round_no")
-            .agg(
-                F.sum("n_changed").alias("n_changed"),
-                F.count("*").alias("n_labels"),
-                F.max("size").alias("largest_size"),
-            )
-        )
-        return materialize(progress, "label-progress")
+    """Changed vertices, distinct labels and the largest group, up to the first idle round.
+
+    The changes of a few rounds at a time are tallied into the size of each label, and then dropped.
+    """
+    spark, seeds = edges.sparkSession, seed_labels(edges)
+    sizes, report, n_changed = seeds.select("label", F.lit(1).alias("size")), [], None
+    with LabelSearch(as_links(edges), seeds, ROUNDS_PER_SAVE) as search, Scratch(spark, "sizes") as scratch:
+        while n_changed != 0:
+            frontiers, counts = [], []
+            while len(frontiers) < ROUNDS_PER_SAVE and n_changed != 0:
+                n_changed = search.advance()
+                frontiers.append(search.frontier)
+                counts.append((search.round_no, n_changed))
+            sizes, tallies = _tally(sizes, frontiers, scratch)
+            report += [(*count, *tally) for count, tally in zip(counts, tallies) if tally.n_labels]
+    columns = list(np.array(report, np.int64).reshape(-1, 4).T)
+    table = pa.table(columns, names=["round_no", "n_changed", "n_labels", "largest_size"])
+    return spark.createDataFrame(table).withColumn("round_no", F.col("round_no").cast("int"))
 
 
 def label_links(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -135,14 +130,15 @@ def _smallest_label() -> list[Column]:
     return [label.alias("label"), age.alias("age")]
 
 
-def _labels_by_round(history: DataFrame, trail: list[str], rounds_before: int) -> DataFrame:
-    """One ``round_no, label, changed`` row per vertex and round, from its successive labels."""
-    steps = [
-        F.struct(
-            F.lit(round_no).alias("round_no"),
-            F.col(after).alias("label"),
-            (~F.col(after).eqNullSafe(F.col(before))).alias("changed"),
-        )
-        for round_no, (before, after) in enumerate(pairwise(trail), start=rounds_before + 1)
-    ]
-    return history.select(F.inline(F.array(*steps)))
+def _tally(sizes: DataFrame, frontiers: list[DataFrame], scratch: Scratch) -> tuple[DataFrame, list[Row]]:
+    """The labels' sizes after successive rounds, and their number and the largest after each one."""
+    gain_and_loss = F.stack(F.lit(2), "state.label", F.lit(1), "old_label", F.lit(-1)).alias("label", "size")
+    moves = [frontier.select(gain_and_loss, F.lit(step).alias("step")) for step, frontier in enumerate(frontiers)]
+    names = [f"size_{step}" for step in range(len(frontiers))]
+    running = [F.sum(F.when(F.col("step") <= step, F.col("size"))).alias(name) for step, name in enumerate(names)]
+    history, seen = scratch.advance(
+        union_all(sizes.withColumn("step", F.lit(0)), *moves).dropna().groupBy("label").agg(*running),
+        **{name: F.struct(F.count_if(F.col(name) > 0).alias("n_labels"), F.max(name)) for name in names},
+    )
+    latest = history.select("label", F.col(names[-1]).alias("size")).where(F.col("size") > 0)
+    return latest, [seen[name] for name in names]

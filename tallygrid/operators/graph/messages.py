@@ -1,4 +1,4 @@
-"""Rounds in which vertices pass their state along edges.
+"""A few rounds in which all vertices pass their state along edges. For many, see ``frontier``.
 
 A vertex's state has its ``id`` and an ``age``, the number of rounds since it last changed. Only
 vertices of age 0 have news to send. The links must hold a self-loop at every vertex; see
@@ -7,25 +7,16 @@ vertices of age 0 have news to send. The links must hold a self-loop at every ve
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from contextlib import ExitStack
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.graph.edges import ENDS
-from tallygrid.operators.relational import union_all
-from tallygrid.operators.skew import PinnedTable, lookup_each
-from tallygrid.storage.scratch import Scratch, materialize
+from tallygrid.operators.skew import PinnedTable
 
 # Rounds that run as one plan before the state is written and its lineage cut.
 ROUNDS_PER_SAVE = 5
 
-# With fewer vertices than this, a round is too cheap to repay shrinking the graph.
-MIN_VERTICES_TO_SHRINK = 200_000
-
 
 def pin(links: DataFrame) -> PinnedTable:
     """The distinct links, prepared for repeated calls of ``receive``."""
@@ -42,44 +33,3 @@ def receive(links: PinnedTable, state: DataFrame, aggregates: Sequence[Column])
 def own(column: str) -> Column:
     """Within ``receive``, the value that the vertex itself had; null if it had no state yet."""
     return F.max(F.when(F.col("src") == F.col("dst"), F.col(column)))
-
-
-def settle(
-    links: DataFrame, state: DataFrame, aggregates: Sequence[Column], minima: Sequence[str] = ()
-) -> DataFrame:
-    """Run rounds until no vertex changes. ``changed_at`` is the round of a vertex's last change.
-
-    A vertex may change only by getting its first state, or by taking over a smaller value in one of
-    the columns ``minima``. It is therefore final once no smaller value is under way. Whenever half
-    of the vertices are final they leave the graph, so that the many rounds which a few long paths
-    need cost no more than those paths.
-    """
-    spark, has_news = state.sparkSession, F.col("age") == 0
-    under_way = {name: F.min(F.when(has_news, F.col(name))) for name in minima}
-    finished, rounds = [], 0
-    with Scratch(spark, "state") as states, Scratch(spark, "links") as rests, ExitStack() as cache:
-        pinned = cache.enter_context(pin(links))
-        while True:
-            for _ in range(ROUNDS_PER_SAVE):
-                state = receive(pinned, state, aggregates)
-            rounds += ROUNDS_PER_SAVE
-            state, seen = states.advance(
-                state, n_vertices=F.count("*"), n_with_news=F.count_if(has_news), **under_way
-            )
-            dated = state.withColumn("changed_at", rounds - F.col("age"))
-            if not seen["n_with_news"]:
-                states.keep_last()
-                return union_all(*finished, dated).drop("age")
-
-            is_final = reduce(operator.and_, (F.col(c) <= seen[c] for c in minima), ~has_news)
-            is_large = seen["n_vertices"] >= MIN_VERTICES_TO_SHRINK
-            if is_large and 2 * state.where(is_final).count() >= _count_vertices(pinned):
-                finished.append(materialize(dated.where(is_final), "final-state"))
-                rest = lookup_each(pinned.rows, finished[-1].select("id"), ENDS, "left_anti")
-                rest, _ = rests.advance(rest)
-                cache.close()
-                pinned, state = cache.enter_context(pin(rest)), state.where(~is_final)
-
-
-def _count_vertices(links: PinnedTable) -> int:
-    return links.rows.where(F.col("src") == F.col("dst")).count()

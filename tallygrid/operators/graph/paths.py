@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.components import connected_components
 from tallygrid.operators.graph.edges import both_ways, with_self_loops
+from tallygrid.operators.graph.frontier import as_links, settle, with_shortcuts
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
-from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE, own, settle
-from tallygrid.operators.relational import union_all
+from tallygrid.operators.graph.messages import ROUNDS_PER_SAVE
 from tallygrid.operators.skew import PinnedTable
 from tallygrid.storage.scratch import Scratch, materialize
 
@@ -21,17 +21,10 @@ def hop_distances(edges: DataFrame) -> DataFrame:
     nearer to the root. All components are searched at once.
     """
     components = connected_components(edges)
-    roots = components.where(F.col("id") == F.col("component")).toDF("id", "root")
-    state = roots.withColumns({"parent": F.lit(None).cast("bigint"), "age": F.lit(0)})
-    is_new = own("age").isNull()
-    aggregates = (
-        F.min("root").alias("root"),
-        F.when(is_new, F.min("src")).otherwise(own("parent")).alias("parent"),
-        F.when(is_new, 0).otherwise(own("age") + 1).alias("age"),
-    )
-    links = union_all(both_ways(edges), components.select("id", "id").toDF("src", "dst"))
-    tree = settle(links, state, aggregates)
-    return tree.select("id", "root", F.col("changed_at").alias("hops"), "parent")
+    roots = components.where(F.col("id") == F.col("component")).withColumn("label", F.lit(0))
+    with Scratch(edges.sparkSession, "shortcuts") as scratch:
+        tree = settle(with_shortcuts(as_links(both_ways(edges)), scratch), roots)
+    return components.join(tree, "id").select("id", F.col("component").alias("root"), "hops", "parent")
 
 
 def approximate_reach(edges: DataFrame, steps: int = DEFAULT_ROUNDS, precision: int = 10) -> DataFrame:

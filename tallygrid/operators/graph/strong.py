@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.components import connected_components, contract
 from tallygrid.operators.graph.edges import ENDS, linked_pairs, vertices
-from tallygrid.operators.graph.messages import own, settle
+from tallygrid.operators.graph.frontier import as_links, settle
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import lookup, lookup_each
+from tallygrid.session import side_by_side
 from tallygrid.storage.scratch import Scratch
 
+# Trimming goes on while a pass removes more than this share of the arcs.
+_WORTHWHILE_TRIM = 0.1
+
 
 def strong_components(edges: DataFrame) -> DataFrame:
     """The strong ``component`` of every vertex ``id``, named by its smallest id.
@@ -33,8 +39,9 @@ def strong_components(edges: DataFrame) -> DataFrame:
         arcs = scratch.save(contract(one_way, groups).where(src != dst).distinct())
 
         corridors = _corridors(arcs)
-        on_cycles, off_cycles = _split_by_cycles(contract(arcs, corridors).where(src != dst), scratch)
-        open_corridors = off_cycles.select(src.alias("component")).distinct()
+        between = scratch.save(contract(arcs, corridors).where(src != dst))
+        on_cycles = _on_cycles(between, scratch)
+        open_corridors = between.select(src.alias("component")).subtract(on_cycles.select(src).distinct())
         closed_corridors = lookup(corridors, open_corridors, "component", "left_anti")
 
         alone = vertices(edges).withColumn("component", F.col("id"))
@@ -42,35 +49,43 @@ def strong_components(edges: DataFrame) -> DataFrame:
         return connected_components(union_all(members, on_cycles))
 
 
+def _degrees(arcs: DataFrame) -> DataFrame:
+    """The arcs in and out of each ``id``, ``n_in`` and ``n_out``."""
+    ends, is_head = arcs.select(F.posexplode(F.array("src", "dst")).alias("end", "id")), F.col("end") == 1
+    return ends.groupBy("id").agg(F.count_if(is_head).alias("n_in"), F.count_if(~is_head).alias("n_out"))
+
+
 def _corridors(arcs: DataFrame) -> DataFrame:
     """The ``id, component`` of runs of vertices that each have one arc in and one arc out."""
-    ends = arcs.select(F.posexplode(F.array("src", "dst")).alias("is_head", "id"))
-    degrees = ends.groupBy("id").agg(F.count("*").alias("n_arcs"), F.sum("is_head").alias("n_in"))
-    narrow = degrees.where((F.col("n_arcs") == 2) & (F.col("n_in") == 1)).select("id")
+    narrow = _degrees(arcs).where("n_in = 1 AND n_out = 1").select("id")
     return connected_components(lookup_each(arcs, narrow, ENDS, "left_semi"))
 
 
-def _split_by_cycles(arcs: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The arcs that lie on a cycle, and those that do not.
+def _on_cycles(arcs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The arcs that lie on a cycle.
 
     Every vertex learns the best-ranked vertex that reaches it and the best-ranked one it reaches. An
     arc whose ends disagree on either is on no cycle. If its ends name one and the same vertex both
     times, they share a cycle with it. The other arcs are searched again among themselves.
     """
     agree = (F.col("src_up") == F.col("dst_up")) & (F.col("src_down") == F.col("dst_down"))
-    outcome = F.when(~agree, False).when(F.col("src_up") == F.col("src_down"), True)
-    is_open = F.col("on_cycle").isNull()
-    marked = arcs.select("src", "dst", F.lit(None).cast("boolean").alias("on_cycle"))
-    phases = []
-    while True:
-        marked, seen = scratch.save_and_measure(marked, open=F.count_if(is_open))
-        phases.append(marked)
-        if not seen["open"]:
-            break
-        arcs = marked.where(is_open).select("src", "dst")
-        marked = lookup_each(arcs, _best_ranks(arcs), ENDS).select(*ENDS, outcome.alias("on_cycle"))
-    marked, on_cycle = union_all(*phases), F.col("on_cycle")
-    return marked.where(on_cycle).drop("on_cycle"), marked.where(~on_cycle).drop("on_cycle")
+    on_cycle, found = F.col("src_up") == F.col("src_down"), [arcs.limit(0)]
+    while (arcs := _trimmed(arcs, scratch)) is not None:
+        ranked = lookup_each(arcs, scratch.save(_best_ranks(arcs)), ENDS).where(agree)
+        marked = scratch.save(ranked.select(*ENDS, on_cycle.alias("on_cycle")))
+        found.append(marked.where("on_cycle").select(*ENDS))
+        arcs = marked.where("NOT on_cycle").select(*ENDS)
+    return union_all(*found)
+
+
+def _trimmed(arcs: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The arcs, less most of those at vertices without a way in or a way out; None if none is left."""
+    n_arcs, n_before = arcs.count(), float("inf")
+    while 0 < n_arcs < (1 - _WORTHWHILE_TRIM) * n_before:
+        passable = scratch.save(_degrees(arcs).where("n_in > 0 AND n_out > 0").select("id"))
+        arcs, seen = scratch.save_and_measure(lookup_each(arcs, passable, ENDS, "left_semi"), n=F.count("*"))
+        n_before, n_arcs = n_arcs, seen["n"]
+    return arcs.select(*ENDS) if n_arcs else None
 
 
 def _best_ranks(arcs: DataFrame) -> DataFrame:
@@ -79,14 +94,7 @@ def _best_ranks(arcs: DataFrame) -> DataFrame:
     The rank is a hash that gives no two 64-bit ids the same value. Ranking by id itself would peel
     only one component at a time off a path with ascending ids.
     """
-    channels = arcs.selectExpr(
-        "stack(4, src, dst, true, false, dst, src, false, true,"
-        " src, src, true, true, dst, dst, true, true) AS (src, dst, along, against)"
-    )
-    up = F.min(F.when(F.col("along"), F.col("up")))
-    down = F.min(F.when(F.col("against"), F.col("down")))
-    age = F.when((up == own("up")) & (down == own("down")), F.max("age") + 1).otherwise(0)
-    aggregates = (up.alias("up"), down.alias("down"), age.alias("age"))
-    rank = F.xxhash64("id")
-    state = vertices(arcs).withColumns({"up": rank, "down": rank, "age": F.lit(0)})
-    return settle(channels, state, aggregates, ["up", "down"]).select("id", "up", "down")
+    seeds = vertices(arcs).withColumn("label", F.xxhash64("id"))
+    searches = (partial(settle, as_links(edges), seeds) for edges in (arcs, arcs.toDF("dst", "src")))
+    up, down = (found.select("id", "label") for found in side_by_side(arcs.sparkSession, *searches))
+    return up.toDF("id", "up").join(down.toDF("id", "down"), "id")

@@ -8,9 +8,8 @@ from pathlib import Path
 import pytest
 
 from tallygrid.operators import skew
-from tallygrid.operators.graph import components, messages
+from tallygrid.operators.graph import components
 from tallygrid.session import build_session
-from tallygrid.storage import stored
 from tests.odd_rows import write_with_odd_rows
 
 
@@ -48,7 +47,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
-    """Make a few rows take the paths of a large input: no broadcasts, hot keys, shards, many tasks."""
+    """Make a few rows take the paths of a large input: no broadcasts, hot keys, many tasks."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -57,13 +56,13 @@ def as_if_large(configure, monkeypatch):
     )
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 10)
     monkeypatch.setattr(components, "EDGES_PER_PASS", 500)
-    monkeypatch.setattr(messages, "MIN_VERTICES_TO_SHRINK", 10)
-    monkeypatch.setattr(stored, "MAX_UNDIVIDED_BYTES", 0)
 
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at their three scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

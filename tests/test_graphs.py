@@ -2,15 +2,17 @@
 
 import random
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
-from tallygrid.operators.graph import components, labels, messages, paths, structure
+from tallygrid.operators.graph import components, labels, paths, structure
 from tallygrid.operators.graph.communities import communities
 from tallygrid.operators.graph.edges import adjacency_lines
+from tallygrid.operators.graph.frontier import LabelSearch, as_links
 from tallygrid.operators.graph.strong import strong_components
 from tests import brute_force
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, rows_shuffled
 
 
 def graph(spark, edges):
@@ -50,29 +52,54 @@ def test_components_of_a_long_path_need_few_levels(spark, configure, monkeypatch
 
 
 @pytest.fixture
-def pinned_sizes(monkeypatch):
-    """The number of links in each graph that a search works on."""
-    sizes, pin = [], messages.pin
-    monkeypatch.setattr(messages, "pin", lambda links: sizes.append(links.count()) or pin(links))
-    return sizes
+def rounds(monkeypatch):
+    """The number of vertices that each round of a search has changed."""
+    changed, advance = [], LabelSearch.advance
+    monkeypatch.setattr(LabelSearch, "advance", lambda search: changed.append(advance(search)) or changed[-1])
+    return changed
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_final_labels_leave_the_graph_while_a_path_goes_on(spark, pinned_sizes):
-    edges = [*((0, leaf) for leaf in range(1, 40)), *pairwise(range(100, 108)), (107, 5)]
-    expected = [(0, 0, 0), *((leaf, 0, 1) for leaf in range(1, 40))]
-    expected += [(100 + hops, 100, hops) for hops in range(8)]
-    assert bag(labels.converged_labels(graph(spark, edges))) == bag(expected)
-    assert pinned_sizes[-1] < 10
+def test_a_late_round_on_a_settled_graph_shuffles_only_its_frontier(spark):
+    edges = graph(spark, [*((0, leaf) for leaf in range(100, 2100)), *pairwise([0, *range(5000, 5009)])])
+    with LabelSearch(as_links(edges), labels.seed_labels(edges)) as search:
+        for _ in range(6):
+            search.advance()
+        with rows_shuffled(spark) as shuffled:
+            assert search.advance() == 3
+        assert 0 < sum(shuffled) < 30
+        assert search.result().where("label = 0").count() == 1 + 2000 + 7
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_visited_vertices_leave_the_graph_during_a_search(spark, pinned_sizes):
-    edges = [*((leaf, 0) for leaf in range(1, 40)), (7, 100), (100, 3), *pairwise(range(100, 107))]
+def test_converged_labels_equal_an_unlimited_search(spark):
+    edges = [*tangle(5, 60, 70), *pairwise(range(100, 108)), (107, 5), *pairwise([200, 201, 202, 200])]
+    around = brute_force.neighbours(edges)
+    expected = brute_force.labels(edges, float("inf")).items()
+    expected = [(vertex, label, brute_force.distances(around, label)[vertex]) for vertex, label in expected]
+    assert bag(labels.converged_labels(graph(spark, edges))) == bag(expected)
+
+
+def test_a_long_tail_is_searched_in_few_rounds(spark, rounds):
+    edges = [*((leaf, 0) for leaf in range(1, 40)), (7, 100), (100, 3), *pairwise(range(100, 400))]
     expected = [(0, 0, 0, None), *((leaf, 0, 1, 0) for leaf in range(1, 40)), (100, 0, 2, 3)]
-    expected += [(100 + step, 0, 2 + step, 99 + step) for step in range(1, 7)]
+    expected += [(100 + step, 0, 2 + step, 99 + step) for step in range(1, 300)]
     assert bag(paths.hop_distances(graph(spark, edges))) == bag(expected)
-    assert pinned_sizes[-1] < 20
+    assert len(rounds) < 15
+
+
+def test_both_ways_round_a_ring_lead_to_the_smaller_parent(spark):
+    found = paths.hop_distances(graph(spark, pairwise([*range(8), 0])))
+    parents = [None, 0, 1, 2, 3, 6, 7, 0]
+    assert bag(found) == bag((n, 0, min(n, 8 - n), parent) for n, parent in enumerate(parents))
+
+
+def test_the_progress_report_holds_one_slice_of_rounds_at_a_time(spark, monkeypatch):
+    shared, held, tally = Path(spark.conf.get("spark.checkpoint.dir"), "tallygrid"), [], labels._tally
+    monkeypatch.setattr(labels, "_tally", lambda *a: held.append(len([*shared.glob("round-*")])) or tally(*a))
+    found = labels.round_progress(graph(spark, pairwise(range(12))))
+    expected = [(n, 12 - n, 12 - n, n + 1) for n in range(1, 12)]
+    assert bag(found) == bag([*expected, (12, 0, 1, 12)]) and held == [5, 5, 5]
 
 
 def test_strong_components_of_rings_corridors_and_a_tangle(spark):
