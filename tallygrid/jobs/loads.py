@@ -29,8 +29,7 @@ def load_delimited(
 ) -> DataFrame:
     """A new table of ``fields``, with the file and line that each row came from."""
     require_absent(lines.sparkSession, table)
-    with quarantine.screen(parse_delimited(lines, fields, LINE_KEY), "lines") as rows:
-        return save_table(rows, table)
+    return quarantine.save_screened(parse_delimited(lines, fields, LINE_KEY), "lines", table)
 
 
 def load_matrix_entries(lines: DataFrame, table: str, quarantine: Quarantine) -> DataFrame:

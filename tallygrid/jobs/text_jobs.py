@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from tallygrid.jobs.labelling import SavedLabelling
 from tallygrid.operators.graph.edges import explode_neighbours
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS, check_rounds
-from tallygrid.operators.matrix.blocks import BlockShape, add, tile
+from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, add, tile
 from tallygrid.operators.relational import group_count, group_mean, having_positive_mean
 from tallygrid.operators.staff import pair_with_departments
 from tallygrid.operators.trips.charges import BUCKET_LIMIT, bucket_of
+from tallygrid.session import side_by_side
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.block_tables import open_blocks, save_blocks
 from tallygrid.sources.block_text import write_block_text
@@ -41,6 +42,7 @@ from tallygrid.sources.quarantine import REJECTED, Quarantine
 from tallygrid.sources.text_sinks import write_tsv
 from tallygrid.sources.trip_files import parse_charges
 from tallygrid.storage.filesystem import require_absent
+from tallygrid.storage.scratch import materialize
 from tallygrid.storage.work_folder import WorkFolder
 
 
@@ -56,8 +58,7 @@ def mean_by_key(
     """From ``k,v`` lines, write each key, a tab and the mean of its values."""
     quarantine = _prepare(spark, output, quarantine)
     parsed = parse_delimited(read_lines(spark, source, line_sep), VALUE_FIELDS)
-    # Bad lines pass through the aggregation as groups of their own, so only its result is cached.
-    with quarantine.screen(group_mean(parsed, ["k", REJECTED], "v"), "values", "n_rows") as means:
+    with quarantine.screen_groups(group_mean(parsed, ["k", REJECTED], "v"), "values", "n_rows") as means:
         write_tsv(means, "k", ["mean"], output, single_file=single_file)
 
 
@@ -83,9 +84,8 @@ def employee_departments(
         quarantine.screen(parsed_employees.drop("address"), "employees") as staff,
         quarantine.screen(parsed_departments, "departments") as listings,
     ):
-        pairs = pair_with_departments(staff, listings)
-        names = ["ename", "dname"]
-        write_tsv(pairs, "dno", names, output, sort_values=True, single_file=single_file)
+        pairs = materialize(pair_with_departments(staff, listings), "pairs")
+    write_tsv(pairs, "dno", ["ename", "dname"], output, sort_values=True, single_file=single_file)
     return pairs
 
 
@@ -109,7 +109,7 @@ def trip_amount_by_distance(
     parsed = parse_charges(read_lines(spark, source, line_sep))
     bucketed = parsed.withColumn("bucket", bucket_of(F.col("distance"), high=bucket_limit))
     groups = group_mean(bucketed, ["bucket", REJECTED], "amount")
-    with quarantine.screen(groups, "trips", "n_rows") as means:
+    with quarantine.screen_groups(groups, "trips", "n_rows") as means:
         means = means.dropna(subset="bucket")
         means = having_positive_mean(means) if positive_only else means
         write_tsv(means, "bucket", ["mean"], output, single_file=single_file)
@@ -130,8 +130,8 @@ def matrix_add(
 ) -> None:
     """From two matrices of ``i,j,v`` lines, write their sum in the block text format.
 
-    Each matrix is first saved as a block table. With a ``work`` folder, a run that was stopped goes
-    on from the tables it had finished.
+    Both matrices are first saved as block tables, at the same time. With a ``work`` folder, a run that
+    was stopped goes on from the tables it had finished.
     """
     shape = BlockShape(block_rows, block_cols)
     quarantine = _prepare(spark, output, quarantine)
@@ -141,10 +141,11 @@ def matrix_add(
         with quarantine.screen(parsed, name) as entries:
             save_blocks(tile(entries, shape), table)
 
-    matrices = []
-    for name, source in (("left", left), ("right", right)):
-        stages = WorkFolder.for_inputs(spark, work, [source], shape, line_sep, quarantine.strict)
-        matrices.append(open_blocks(spark, stages.run("blocks", partial(convert, name, source)), shape))
+    def blocks_of(name: str, source: str) -> BlockMatrix:
+        stages = WorkFolder.for_inputs(spark, work, [source], name, shape, line_sep, quarantine.strict)
+        return open_blocks(spark, stages.run("blocks", partial(convert, name, source)), shape)
+
+    matrices = side_by_side(spark, partial(blocks_of, "left", left), partial(blocks_of, "right", right))
     write_block_text(add(*matrices, by_range=True), output, single_file=single_file)
 
 

@@ -17,8 +17,8 @@ from tallygrid.errors import BlockShapeError
 from tallygrid.functions.numeric import quotient
 from tallygrid.functions.vectors import array_of
 from tallygrid.operators.matrix.entries import is_valid_entry
-from tallygrid.operators.relational import union_all
-from tallygrid.partitioning import shuffle_partitions
+from tallygrid.operators.ordering import RANGE, split_by_range
+from tallygrid.operators.relational import numbered_parts, union_all
 
 BLOCK_SCHEMA = "bi bigint, bj bigint, data array<double>"
 
@@ -53,10 +53,14 @@ class BlockShape:
 
 @dataclass(frozen=True)
 class BlockMatrix:
-    """A table of blocks and their shape. Further columns, such as a name, part several matrices."""
+    """A table of blocks and their shape. Further columns, such as a name, part several matrices.
+
+    ``is_sorted`` tells that the blocks ascend by index, within and across their partitions.
+    """
 
     blocks: DataFrame
     shape: BlockShape
+    is_sorted: bool = False
 
     @property
     def name_columns(self) -> list[str]:
@@ -139,10 +143,11 @@ def align(left: BlockMatrix, right: BlockMatrix, *, by_range: bool = False) -> D
     if not by_range:
         return lefts.join(rights, ["bi", "bj"], "full_outer")
     return (
-        lefts.unionByName(rights, allowMissingColumns=True)
-        .repartitionByRange(shuffle_partitions(lefts.sparkSession), "bi", "bj")
-        .groupBy("bi", "bj")
+        split_by_range(lefts.unionByName(rights, allowMissingColumns=True), "bi", "bj")
+        .groupBy("bi", "bj", RANGE)
         .agg(*(F.first(side, ignorenulls=True).alias(side) for side in ("left", "right")))
+        .sortWithinPartitions("bi", "bj")
+        .drop(RANGE)
     )
 
 
@@ -151,7 +156,7 @@ def add(left: BlockMatrix, right: BlockMatrix, *, by_range: bool = False) -> Blo
     zeros = F.array_repeat(F.lit(0.0), left.shape.size)
     data = F.zip_with(F.coalesce("left", zeros), F.coalesce("right", zeros), lambda a, b: a + b + 0.0)
     aligned = align(left, right, by_range=by_range)
-    return BlockMatrix(aligned.select("bi", "bj", data.alias("data")), left.shape)
+    return BlockMatrix(aligned.select("bi", "bj", data.alias("data")), left.shape, is_sorted=by_range)
 
 
 def add_many(matrices: Sequence[BlockMatrix]) -> BlockMatrix:
@@ -176,12 +181,15 @@ def add_many(matrices: Sequence[BlockMatrix]) -> BlockMatrix:
     return BlockMatrix(_assemble(segments, ["bi", "bj", "n_matrices"], shape, 0.0), shape)
 
 
-def overlay(base: BlockMatrix, patch: BlockMatrix) -> BlockMatrix:
-    """``base`` with the non-null cells of ``patch`` written over it."""
-    old = F.coalesce("left", F.array_repeat(F.lit(0.0), base.shape.size))
-    patched = F.zip_with("right", old, lambda new, kept: F.coalesce(new, kept))
-    data = F.coalesce(patched, "left")
-    return BlockMatrix(align(base, patch).select("bi", "bj", data.alias("data")), base.shape)
+def overlay(patches: Sequence[DataFrame]) -> DataFrame:
+    """Tables of blocks of one shape laid over each other: each cell takes its last value that is not null."""
+    layers = F.sort_array(F.collect_list(F.struct("part", "data")))["data"]
+
+    def cover(below: Column, above: Column) -> Column:
+        return F.zip_with(above, below, lambda new, old: F.coalesce(new, old))
+
+    data = F.aggregate(layers, F.array().cast("array<double>"), cover)
+    return numbered_parts(patches).groupBy("bi", "bj").agg(data.alias("data"))
 
 
 def common_shape(shapes: Sequence[BlockShape]) -> BlockShape:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallygrid.operators.skew import SLICES, HotKeys, find_hot_keys
+from tallygrid.partitioning import shuffle_partitions
 from tallygrid.storage.scratch import materialize
 
+RANGE = "_range"
+
+_SAMPLES_PER_RANGE = 20
+
 
 def sort_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     """Sort globally, ascending. Ties are parted by their source partition, so they can be split."""
@@ -17,22 +25,35 @@ def sort_by_key(rows: DataFrame, *keys: str) -> DataFrame:
     return tagged.orderBy(*keys, "_source").drop("_source")
 
 
-def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the column ``name``, which counts from 0 without gaps in the order of a unique ``key``.
+def split_by_range(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows into ascending ranges of integer keys, one per partition, and add that ``RANGE``.
 
-    Each range of keys is sorted and numbered by its own task. Only the size of each range is fetched.
+    Spark's own range partitioning samples whole rows. This reads only the keys for its bounds, which
+    matters when the rows are large and stored by column.
     """
-    positioned = rows.orderBy(key).withColumns(
-        {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    )
-    ranges = materialize(positioned, "numbering")
-    sizes = sorted(ranges.groupBy("_range").agg(F.min("_position"), F.count("*")).collect())
-    shifts, before = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
-    for index, first_position, size in sizes:
-        shifts[index] = before - first_position
-        before += size
-    number = F.col("_position") + F.lit(shifts)[F.col("_range")]
-    return ranges.select(*rows.columns, number.alias(name))
+    n_ranges, key = shuffle_partitions(rows.sparkSession), F.struct(*keys)
+    sample = rows.select(key.alias("key")).orderBy(F.xxhash64("key")).limit(_SAMPLES_PER_RANGE * n_ranges)
+    drawn = sorted(row.key for row in sample.collect())
+    cuts = [drawn[cut * len(drawn) // n_ranges].asDict() for cut in range(1, n_ranges) if drawn]
+    listed = F.from_json(F.lit(json.dumps(cuts)), ArrayType(sample.schema["key"].dataType))
+    return rows.withColumn(RANGE, _count_below(listed, key, n_ranges)).repartitionById(n_ranges, RANGE)
+
+
+def with_total_before(rows: DataFrame, keys: Sequence[str], weight: Column, name: str) -> DataFrame:
+    """Add the column ``name``: the summed integer ``weight`` of all rows with smaller unique ``keys``.
+
+    Each range of keys is sorted and summed by its own task. Only the total of each range is fetched.
+    """
+    ranges = materialize(rows.orderBy(*keys).withColumn(RANGE, F.spark_partition_id()), "ranges")
+    totals = dict(ranges.groupBy(RANGE).agg(F.sum(weight)).collect())
+    earlier = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    within = F.sum(weight).over(Window.partitionBy(RANGE).orderBy(*keys)) - weight
+    return ranges.select(*rows.columns, (F.lit(list(earlier))[F.col(RANGE)] + within).alias(name))
+
+
+def number_rows(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column ``name``, which counts from 0 without gaps in the order of a unique ``key``."""
+    return with_total_before(rows, [key], F.lit(1), name)
 
 
 def with_rank(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -123,12 +144,16 @@ def _with_slice(rows: DataFrame, hot: HotKeys, order: str) -> DataFrame:
     sketches = hot.mark(rows).where(wanted > 1).groupBy(hot.key, SLICES).agg(quantiles.alias("_quantiles"))
     # The cuts are approximate, so they are saved before two parts of a plan use them.
     cuts = materialize(sketches.select(F.col(hot.key).alias("_cut_key"), thinned.alias("_cuts")), "cuts")
-    strides = F.lit([2**power for power in reversed(range(steps.bit_length()))])
+    number = F.when(F.col("_cuts").isNotNull(), _count_below(F.col("_cuts"), F.col(order), steps))
+    with_cuts = rows.join(F.broadcast(cuts), F.col(hot.key).eqNullSafe(F.col("_cut_key")), "left")
+    return with_cuts.select(*rows.columns, number.alias("_slice"))
+
+
+def _count_below(cuts: Column, value: Column, most_cuts: int) -> Column:
+    """How many of the ascending ``cuts`` lie below the value, by bisection."""
+    strides = F.lit([2**power for power in reversed(range(most_cuts.bit_length()))])
 
     def bisect(below: Column, stride: Column) -> Column:
-        passed = F.try_element_at("_cuts", below + stride) < F.col(order)
-        return F.when(passed, below + stride).otherwise(below)
+        return F.when(F.try_element_at(cuts, below + stride) < value, below + stride).otherwise(below)
 
-    number = F.when(F.col("_cuts").isNotNull(), F.aggregate(strides, F.lit(0), bisect))
-    with_cuts = rows.join(F.broadcast(cuts), F.col(hot.key).eqNullSafe(F.col("_cut_key")), "left")
-    return with_cuts.select(*rows.columns, number.alias("_slice"))
+    return F.aggregate(strides, F.lit(0), bisect)

@@ -34,14 +34,18 @@ def union_all(*tables: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), tables)
 
 
-def add_totals(stored: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+def add_totals(stored: DataFrame, delivery: DataFrame, *keys: str) -> DataFrame:
     """Two tables of counts and sums per key, added column by column."""
-    sums = [F.sum(name).alias(name) for name in stored.columns if name != key]
-    return union_all(stored, delivery).groupBy(key).agg(*sums)
+    sums = [F.sum(name).alias(name) for name in stored.columns if name not in keys]
+    return union_all(stored, delivery).groupBy(*keys).agg(*sums)
 
 
-def replace_keys(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows, with ``changes`` in place of those that share their unique key."""
-    changed = changes.select(F.col(key).alias("_changed"))
-    untouched = stored.join(changed, F.col(key).eqNullSafe(F.col("_changed")), "left_anti")
-    return union_all(untouched, changes)
+def numbered_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows of the tables, each with the position of its table as ``part``."""
+    return union_all(*(rows.withColumn("part", F.lit(number)) for number, rows in enumerate(parts)))
+
+
+def newest_by_key(parts: Sequence[DataFrame], key: str) -> DataFrame:
+    """Of tables that each hold a key at most once, each key's row from the last table that has it."""
+    values = [F.max_by(name, "part").alias(name) for name in parts[0].columns if name != key]
+    return numbered_parts(parts).groupBy(key).agg(*values)

@@ -29,7 +29,7 @@ def write_block_text(matrix: BlockMatrix, path: str, *, single_file: bool = Fals
     row_starts = F.sequence(F.lit(1), F.lit(shape.size), F.lit(shape.n_cols))
     header = F.concat_ws("\t", "bi", "bj", F.lit("\n"))
     text = F.concat_ws("", header, F.transform(row_starts, row_text))
-    ordered = in_file_order(matrix.blocks, ["bi", "bj"], single_file)
+    ordered = in_file_order(matrix.blocks, ["bi", "bj"], single_file, matrix.is_sorted)
     write_lines(ordered.select(text.alias("line")), path)
 
 

@@ -6,10 +6,10 @@ are archived as Parquet.
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallygrid.operators.ordering import with_total_before
 from tallygrid.storage.filesystem import require_absent
 from tallygrid.storage.scratch import materialize
 
@@ -25,10 +25,15 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
 
 
 def as_lines(text: DataFrame) -> DataFrame:
-    """The line table of a batch or streaming text source. ``line_no`` is null."""
+    """The line table of a batch or streaming text source.
+
+    ``line_no`` is null. In its stead, ``split_start`` is the byte offset of the part of the file that
+    holds the line.
+    """
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line"),
     )
 
@@ -39,26 +44,17 @@ def read_numbered_lines(spark: SparkSession, path: str, *, per_file: bool = True
     Large files are still read in parallel splits. Each line notes its position within its task, and
     one summary row per split then tells how far those positions lie from the line numbers.
     """
-    positioned = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    lines = materialize(positioned, "lines")
-    summary = lines.groupBy("file_name", "split").agg(
-        F.min("position").alias("first"), F.count("*").alias("n_lines")
-    )
-    splits = summary.toArrow().to_pandas().sort_values(["file_name", "split"])
-    counts = splits.groupby("file_name")["n_lines"] if per_file else splits["n_lines"]
-    splits["shift"] = counts.cumsum() - splits["n_lines"] - splits["first"] + 1
-    shifts = spark.createDataFrame(
-        pa.Table.from_pandas(splits[["file_name", "split", "shift"]], preserve_index=False),
-        "file_name string, split bigint, shift bigint",
-    )
-    line_no = F.col("position") + F.col("shift")
-    numbered = lines.join(shifts, ["file_name", "split"])
-    return numbered.select("file_name", line_no.alias("line_no"), "line")
+    split, n_lines = ["file_name", "split_start"], F.col("n_lines")
+    lines = materialize(read_lines(spark, path).withColumn("line_no", F.monotonically_increasing_id()), "lines")
+    splits = lines.groupBy(*split).agg(F.min("line_no").alias("first"), F.count("*").alias("n_lines"))
+    if per_file:
+        so_far = F.sum(n_lines).over(Window.partitionBy("file_name").orderBy("split_start"))
+        splits = splits.withColumn("before", so_far - n_lines)
+    else:
+        splits = with_total_before(splits, split, n_lines, "before")
+    shifts = materialize(splits.select(*split, (F.col("before") - F.col("first") + 1).alias("shift")), "shifts")
+    line_no = F.col("line_no") + F.col("shift")
+    return lines.join(shifts, split).select("file_name", line_no.alias("line_no"), "line")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ those lines aside, or stops the run.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from urllib.parse import quote
@@ -16,10 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.errors import MalformedInputError
-from tallygrid.storage.tables import cached, save_once
+from tallygrid.session import setting
+from tallygrid.storage.filesystem import FileSystem, OwnFolders
+from tallygrid.storage.scratch import Scratch
+from tallygrid.storage.tables import cached, empty_table, load_or_empty, load_table, save_once, save_table
 
 REJECTED = "rejected"
 
+# What makes a bad line the same as one that is on record.
+_SAME_LINE = ("file_name", "line_no", "line")
+
 
 def fault(field_no: Column | int, reason: Column | str) -> Column:
     """What is wrong with a line: the position of the field, from 1, and a short reason."""
@@ -29,8 +35,9 @@ def fault(field_no: Column | int, reason: Column | str) -> Column:
 def with_rejection(lines: DataFrame, columns: list[Column | str], first_fault: Column) -> DataFrame:
     """Finish a parse: select ``columns`` and add ``rejected`` where ``first_fault`` is not null."""
     found = F.col("_fault")
-    details = F.struct("file_name", "line_no", found.field_no, found.reason, "line").cast(
-        "struct<file_name string, line_no bigint, field_no int, reason string, line string>"
+    split_start = F.col("split_start") if "split_start" in lines.columns else F.lit(None)
+    details = F.struct("file_name", "line_no", split_start, found.field_no, found.reason, "line").cast(
+        "struct<file_name string, line_no bigint, split_start bigint, field_no int, reason string, line string>"
     )
     record = F.struct(*columns, F.when(found.isNotNull(), details).alias(REJECTED))
     # Filters cannot be pushed below a generator. If they were, each would parse the line again.
@@ -43,7 +50,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame, *extra: str) -> DataFrame:
-    """The bad lines of a parse: ``file_name, line_no, field_no, reason, line`` and ``extra``."""
+    """The bad lines of a parse: where each is, its ``field_no``, ``reason`` and ``line``, and ``extra``."""
     return parsed.where(F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*", *extra)
 
 
@@ -51,8 +58,9 @@ def rejected(parsed: DataFrame, *extra: str) -> DataFrame:
 class Quarantine:
     """Adds bad input to one Parquet table per input under ``folder``.
 
-    With ``strict``, bad input then also stops the run, before any output is written. With a
-    ``delivery`` name the rows form a partition of their own, which a repeated run leaves as it is.
+    What is on record is not added again, so a repeated run leaves the tables as they are. With
+    ``strict``, bad input then also stops the run, before any output is written. With a ``delivery``
+    name the rows form a partition of their own, which spares a stream the look at earlier ones.
     """
 
     folder: str
@@ -68,10 +76,10 @@ class Quarantine:
         """This quarantine, for the rows of one named delivery."""
         return replace(self, delivery=delivery)
 
-    def set_aside(self, bad_rows: DataFrame, name: str) -> None:
-        """Record the bad rows of the input called ``name``."""
+    def set_aside(self, bad_rows: DataFrame, name: str, identity: Sequence[str] | None = None) -> None:
+        """Record the bad rows of the input called ``name``. They are told apart by ``identity``, or all columns."""
         if self.delivery is None:
-            bad_rows.write.mode("append").parquet(f"{self.folder}/{name}")
+            _append_unrecorded(bad_rows, f"{self.folder}/{name}", identity or bad_rows.columns)
         else:
             save_once(bad_rows, f"{self.folder}/{name}/delivery={quote(self.delivery, safe='')}")
         example = bad_rows.first() if self.strict else None
@@ -81,12 +89,45 @@ class Quarantine:
                 f"for example {str(example.asDict()):.500}"
             )
 
+    def save_screened(self, parsed: DataFrame, name: str, table: str) -> DataFrame:
+        """Set the bad lines of a parse aside, and save the good rows as a new table, returned as read back.
+
+        One pass writes both kinds to a draft beside the table, whose good part then moves into place.
+        """
+        spark, good_schema = parsed.sparkSession, parsed.drop(REJECTED).schema
+        drafts = OwnFolders.beside(spark, table)
+        draft = drafts.new()
+        try:
+            # With a writer open for each kind, a task need not sort its rows by kind.
+            with setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+                parsed.withColumn("is_bad", F.col(REJECTED).isNotNull()).write.parquet(draft, partitionBy="is_bad")
+            self.set_aside(rejected(load_or_empty(spark, f"{draft}/is_bad=true", parsed.schema)), name, _SAME_LINE)
+            if not drafts.exists(f"{draft}/is_bad=false"):
+                return save_table(empty_table(spark, good_schema), table)
+            drafts.move(f"{draft}/is_bad=false", table)
+            return load_table(spark, table, good_schema)
+        finally:
+            drafts.remove_all_but(newest=0)
+
     @contextmanager
-    def screen(self, parsed: DataFrame, name: str, *extra: str) -> Iterator[DataFrame]:
-        """Set the bad lines of a parse aside, with their ``extra`` columns, and yield the good rows.
+    def screen(self, parsed: DataFrame, name: str) -> Iterator[DataFrame]:
+        """As ``save_screened``, with the good rows in a table that lasts as long as the block."""
+        with Scratch(parsed.sparkSession, "screened") as scratch:
+            yield self.save_screened(parsed, name, scratch.new_path())
 
-        Within the block the text is read and parsed only once.
+    @contextmanager
+    def screen_groups(self, groups: DataFrame, name: str, count: str) -> Iterator[DataFrame]:
+        """As ``screen``, for an aggregate in which bad lines are groups of their own, with a ``count``.
+
+        Only the aggregate is kept, on the executors, so the parsed lines are never stored at all.
         """
-        with cached(parsed):
-            self.set_aside(rejected(parsed, *extra), name)
-            yield accepted(parsed)
+        with cached(groups):
+            self.set_aside(rejected(groups, count), name, _SAME_LINE)
+            yield accepted(groups)
+
+
+def _append_unrecorded(rows: DataFrame, table: str, identity: Sequence[str]) -> None:
+    if FileSystem(rows.sparkSession, table).exists(table):
+        recorded = load_table(rows.sparkSession, table, rows.schema).select(*identity).distinct()
+        rows = rows.join(recorded, [rows[name].eqNullSafe(recorded[name]) for name in identity], "left_anti")
+    rows.write.mode("append").parquet(table)

@@ -8,19 +8,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tallygrid.errors import TooManyFilesError
 from tallygrid.functions.formatting import shortest_decimal
 from tallygrid.operators.ordering import sort_by_key
+from tallygrid.partitioning import shuffle_partitions
 from tallygrid.sources.lines import write_lines
 
+# Spark pads the numbers in file names to five digits, so more files would not sort by name.
+MAX_SORTED_FILES = 100_000
 
-def in_file_order(rows: DataFrame, keys: Sequence[str], single_file: bool) -> DataFrame:
-    """Sort rows so that files written from them, taken in name order, follow the keys.
+
+def in_file_order(rows: DataFrame, keys: Sequence[str], single_file: bool, is_sorted: bool = False) -> DataFrame:
+    """Sort rows, unless they are, so that files written from them follow the keys in name order.
 
     One file means one writing task, so ask for it only when the result is small.
     """
     if single_file:
         return rows.repartition(1).sortWithinPartitions(*keys)
-    return sort_by_key(rows, *keys)
+    if shuffle_partitions(rows.sparkSession) > MAX_SORTED_FILES:
+        raise TooManyFilesError(f"sorted text needs spark.sql.shuffle.partitions of at most {MAX_SORTED_FILES}")
+    return rows if is_sorted else sort_by_key(rows, *keys)
 
 
 def write_tsv(

@@ -5,6 +5,7 @@ from importlib import import_module
 import pytest
 
 from tallygrid.cli import main
+from tallygrid.plans.keyed import sort_by_key
 from tallygrid.plans.keyed_sql import GROUP_MEAN
 from tallygrid.plans.listing import named_queries
 from tests.comparison import assert_same_rows, run_sql
@@ -22,6 +23,12 @@ def test_query_matches_its_sql(spark, odd_tables, query, sql):
     assert_same_rows(query(spark, odd_tables), run_sql(odd_tables, sql))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_sorted_measures_arrive_in_order(spark, odd_tables):
+    found = sort_by_key(spark, odd_tables).toArrow()
+    assert found.equals(found.sort_by([("k", "ascending"), ("v", "ascending")], null_placement="at_start"))
+
+
 def test_the_command_line_lists_and_runs_queries(spark, odd_tables, tmp_path, capsys):
     assert main(["list-queries"]) == 0
     assert all(line.endswith(".") for line in capsys.readouterr().out.splitlines())

@@ -25,7 +25,13 @@ def largest_partition(rows):
 
 
 def test_hot_keys_get_slices_in_proportion(rows):
-    assert skew.find_hot_keys(rows, "k").slices == {7: 6, None: 3}
+    assert skew.find_hot_keys(rows, "k").slices == {7: 5, None: 2}
+
+
+def test_even_data_has_no_hot_keys_however_many_partitions(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 20_000})
+    loads = spark.range(2_000_000).selectExpr("id AS k", "60000 + id % 1000 AS load")
+    assert not skew.HotKeys.among(loads, "k")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -72,12 +78,21 @@ def test_many_to_many_join_splits_whichever_side_is_heavy(spark, rows):
     assert largest_partition(joined) < largest_partition(rows.join(other, "k"))
 
 
-def test_a_pinned_table_joins_without_being_shuffled_again(spark, rows):
+def test_a_key_that_is_heavy_on_one_side_only_is_split(spark, rows, monkeypatch):
+    split, scatter = [], skew.HotKeys.scatter
+    monkeypatch.setattr(skew.HotKeys, "scatter", lambda hot, *rest: split.append(hot.slices) or scatter(hot, *rest))
+    other = spark.range(3, 6).toDF("k")
+    assert bag(skew.balanced_join(rows, other, "k")) == bag(rows.join(other, "k"))
+    assert split == [{7: 6}]
+
+
+def test_a_pinned_table_joins_without_being_shuffled_or_sorted_again(spark, rows):
     state = spark.range(100).selectExpr("id AS k", "-id AS x")
     with skew.PinnedTable(rows, "k") as pinned:
         joined = pinned.join(state)
         plan = joined._jdf.queryExecution().executedPlan().toString()
-        assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
+        above_cache = plan[: plan.index("InMemoryTableScan")]
+        assert "SortMergeJoin" in above_cache and "Exchange" not in above_cache and "Sort [" not in above_cache
         assert bag(joined) == bag(rows.join(state, "k"))
 
 
@@ -110,6 +125,19 @@ def test_medians_of_hot_keys_are_exact(rows):
     assert bag(keyed.key_statistics(rows).select("k", "median")) == bag(expected)
 
 
+def test_equal_values_in_several_partitions_have_no_deviation(spark):
+    values = "array(1D, 123456789.123D, 1000000000000001D)[id % 3] AS v"
+    measures = spark.range(0, 3 * 196, 1, 4).selectExpr("id % 3 AS k", values)
+    assert [row.stddev for row in keyed.key_statistics(measures).collect()] == [0.0] * 3
+
+
+def test_ranges_ascend_from_partition_to_partition(spark):
+    rows = spark.range(400).selectExpr("hash(id) % 5 AS a", "xxhash64(id) AS b")
+    placed = sorted(ordering.split_by_range(rows, "a", "b").select("a", "b", F.spark_partition_id()).collect())
+    partitions = [partition for *_, partition in placed]
+    assert partitions == sorted(partitions) and max(map(partitions.count, range(8))) < 100
+
+
 def test_a_heavy_key_is_found_among_many_light_ones(spark):
     keys = spark.range(0, 50_000, 1, 8).selectExpr("if(id % 100 = 0, -1, id) AS k")
     assert keyed.heavy_keys(keys).collect() == [(-1, 500, 50_000)]

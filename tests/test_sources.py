@@ -5,14 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tallygrid.errors import BlockShapeError, MalformedInputError, OutputExistsError
+from tallygrid.errors import BlockShapeError, MalformedInputError, OutputExistsError, TooManyFilesError
 from tallygrid.jobs import conversions, loads
 from tallygrid.operators.graph.edges import explode_neighbours
 from tallygrid.operators.matrix.blocks import BlockShape, to_blocks
 from tallygrid.sources import block_tables
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.block_text import parse_block_text, write_block_text
-from tallygrid.sources.delimited import Field, parse_delimited
+from tallygrid.sources.delimited import VALUE_FIELDS, Field, parse_delimited
 from tallygrid.sources.lines import read_lines, read_numbered_lines
 from tallygrid.sources.quarantine import Quarantine, accepted, rejected
 from tallygrid.sources.text_sinks import write_tsv
@@ -69,6 +69,28 @@ def test_sorted_text_spreads_copies_of_one_row_over_several_files(spark, target)
         write_tsv(rows, "k", ["v"], target)
 
 
+def test_more_sorted_files_than_names_can_order_are_refused(spark, target, configure):
+    configure({"spark.sql.shuffle.partitions": 100_001})
+    with pytest.raises(TooManyFilesError):
+        write_tsv(spark.range(3), "id", ["id"], target)
+
+
+@pytest.mark.usefixtures("tiny_splits")
+def test_a_bad_line_of_a_large_file_is_recorded_with_its_split(spark, tmp_path):
+    source = write_file(tmp_path / "values.txt", *["1,2"] * 200, "1,oops")
+    (row,) = rejected(parse_delimited(read_lines(spark, source), VALUE_FIELDS)).collect()
+    assert 600 <= row.split_start <= 800
+
+
+@pytest.mark.parametrize(("lines", "loaded"), [(["1,2", "x"], [(1, 2.0)]), (["x"], [])])
+def test_a_load_caches_nothing_and_leaves_no_draft(spark, tmp_path, target, monkeypatch, lines, loaded):
+    source = line_table(spark, lines)
+    monkeypatch.setattr(type(source), "persist", None)
+    table = loads.load_delimited(source, VALUE_FIELDS, target, Quarantine.beside(target))
+    assert table.select("k", "v").collect() == loaded
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["target", "target_rejected"]
+
+
 @pytest.mark.usefixtures("tiny_splits")
 def test_block_text_reads_back_when_files_are_split(spark, tmp_path, target):
     cells, shape = [(n * 7 % 31, n, n / 8 - 3.125) for n in range(40) if n != 25], BlockShape(3, 2)
@@ -111,6 +133,13 @@ def test_loading_trips_again_adds_only_what_is_missing(spark, target):
     assert dates == ["pickup_date=2024-01-05", "pickup_date=2024-01-06"]
 
 
+def test_loading_trips_again_leaves_the_quarantine_as_it_is(spark, target):
+    lines, quarantine = line_table(spark, [trip_line(), "1,cut short", "1,cut short"]), Quarantine.beside(target)
+    for _ in range(2):
+        loads.load_trips(lines, target, quarantine)
+    assert bag(spark.read.parquet(f"{quarantine.folder}/trips").select("line_no")) == bag([(2,), (3,)])
+
+
 def test_trip_files_load_only_with_line_numbers(spark, tmp_path, target):
     source, quarantine = write_file(tmp_path / "t.csv", "VendorID", trip_line()), Quarantine.beside(target)
     with pytest.raises(Exception, match="read_numbered_lines"):

@@ -42,6 +42,13 @@ def test_strict_mode_fails_before_any_output(tmp_path, output, capsys):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_rerun_after_a_strict_failure_records_no_line_twice(spark, tmp_path, output):
+    source = write_file(tmp_path / "in.txt", "1,2", "1,abc", "1,abc")
+    assert main(["graph-component-sizes", source, output, "--rounds", "1", "--strict"]) == 1
+    assert main(["graph-component-sizes", source, output, "--rounds", "1"]) == 0
+    assert [row.line for row in spark.read.parquet(f"{output}_rejected/adjacency").collect()] == ["1,abc"] * 2
+
+
 @pytest.mark.parametrize(
     "command",
     [
