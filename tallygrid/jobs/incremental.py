@@ -1,14 +1,17 @@
 """Stored results that are kept up to date delivery by delivery, without rereading earlier input.
 
-All are ``StoredTable``s: a merge is atomic, and merging a delivery a second time changes nothing.
+All are ``StoredTable``s: a merge is atomic, writes in proportion to its delivery and not to the table,
+and changes nothing when it is repeated.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.operators.graph.components import connected_components, merge_components
+from tallygrid.errors import ChangedDeliveryError
+from tallygrid.operators.graph.components import chain_changes, component_changes, connected_components
 from tallygrid.operators.matrix.entries import invalid_entries, is_valid_entry, latest_cells
 from tallygrid.operators.relational import add_totals, union_all
 from tallygrid.operators.trips.charges import bucket_totals, priced_trips
@@ -16,28 +19,27 @@ from tallygrid.operators.trips.versions import as_versions, current_versions
 from tallygrid.sources.quarantine import Quarantine
 from tallygrid.sources.trip_files import TRIP_SCHEMA
 from tallygrid.storage.scratch import Scratch
-from tallygrid.storage.stored import Commit, StoredTable, shard_by_range
-
-# Keys per shard. A merge rewrites only the shards that its delivery touches.
-TRIPS_PER_SHARD = 2**24
-MATRIX_ROWS_PER_SHARD = 2**20
+from tallygrid.storage.stored import Commit, StoredTable
 
 
 class DistanceTotals:
     """The number of trips and their summed charge per rounded distance."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "bucket int, n_trips bigint, total double, n_added bigint"
+        schema = "bucket int, n_trips bigint, total double, n_added bigint, total_added double"
         self.table = StoredTable(spark, path, schema, states_kept=None)
 
     def merge(self, trips: DataFrame, delivery: str) -> None:
-        """Add the trips, unless a delivery of that name was merged at any earlier time."""
+        """Add the trips, unless a delivery of that name was merged at any earlier time.
+
+        If it added other counts or amounts then, ``ChangedDeliveryError`` is raised.
+        """
         self._merge_totals(bucket_totals(priced_trips(trips)), delivery)
 
     def merge_by_month(self, trips: DataFrame) -> None:
         """Merge each month of ``received_at``, oldest first, as a delivery named by its first day.
 
-        The trips are read once, however many months they span.
+        The trips are read once, however many months they span. A month must come whole.
         """
         month = F.trunc(F.col("received_at").cast("date"), "month").alias("month")
         with Scratch(self.table.spark, "month-totals") as scratch:
@@ -66,27 +68,36 @@ class DistanceTotals:
         return touched.select("delivery", "bucket", action, n_added, n_trips, mean)
 
     def _merge_totals(self, totals: DataFrame, delivery: str) -> None:
-        if any(commit.delivery == delivery for commit in self.table.history()):
-            return
-        self.table.merge(
-            totals.withColumn("n_added", F.col("n_trips")),
-            lambda stored, new: add_totals(stored.withColumn("n_added", F.lit(0)), new, "bucket"),
-            delivery,
-        )
+        merged = next((commit for commit in self.table.history() if commit.delivery == delivery), None)
+        totals = totals.withColumns({"n_added": F.col("n_trips"), "total_added": F.col("total")})
+        if merged is None:
+            stored = self.table.read().withColumns({"n_added": F.lit(0), "total_added": F.lit(0.0)})
+            self.table.replace(add_totals(stored, totals, "bucket"), delivery)
+        elif not _add_the_same(self.table.read(at=merged), totals):
+            raise ChangedDeliveryError(f"delivery {delivery} was merged earlier with other trips")
 
 
 class CurrentTrips:
     """The current version of every trip: the ``fields`` to keep, and its ``first_received_at``."""
 
     def __init__(self, spark: SparkSession, path: str, fields: str = TRIP_SCHEMA) -> None:
-        self.shard = shard_by_range(F.col("trip_id"), TRIPS_PER_SHARD)
         schema = f"{fields}, first_received_at timestamp_ntz"
-        self.table = StoredTable(spark, path, schema, self.shard)
+        self.table = StoredTable(spark, path, schema, lambda parts: current_versions(union_all(*parts)))
+
+    def versions_in(self, trips: DataFrame) -> DataFrame:
+        """Each trip's current version among these reports alone, with the table's columns."""
+        return current_versions(as_versions(trips).select(*self.table.columns))
+
+    def stored_versions_of(self, trips: DataFrame) -> DataFrame:
+        """What the table holds of these trips. Its row groups outside their range of ids are not read."""
+        trip_id = F.col("trip_id")
+        is_nearby = trip_id.between(*trips.agg(F.min(trip_id), F.max(trip_id)).first()) | trip_id.isNull()
+        wanted, is_wanted = trips.select(trip_id.alias("wanted")), trip_id.eqNullSafe(F.col("wanted"))
+        return self.table.read(narrow=lambda part: part.where(is_nearby).join(wanted, is_wanted, "left_semi"))
 
-    def merge(self, trips: DataFrame) -> set[str] | None:
-        """Insert new trips and update known ones. Returns the shards touched, or None for all."""
-        versions = as_versions(trips).select(*self.table.columns)
-        return self.table.merge(versions, lambda old, new: current_versions(union_all(old, new)))
+    def merge(self, trips: DataFrame) -> None:
+        """Insert new trips and update known ones."""
+        self.table.add(self.versions_in(trips))
 
 
 class CurrentCells:
@@ -94,7 +105,7 @@ class CurrentCells:
 
     def __init__(self, spark: SparkSession, path: str, quarantine: Quarantine) -> None:
         schema = "matrix string, i bigint, j bigint, v double, updated_at timestamp_ntz"
-        self.table = StoredTable(spark, path, schema, shard_by_range(F.col("i"), MATRIX_ROWS_PER_SHARD))
+        self.table = StoredTable(spark, path, schema, lambda parts: latest_cells(union_all(*parts)))
         self._quarantine = quarantine
 
     def merge(self, entries: DataFrame, delivery: str) -> None:
@@ -102,18 +113,35 @@ class CurrentCells:
         self._quarantine.for_delivery(delivery).set_aside(invalid_entries(entries), "entries")
         valid = entries.where(is_valid_entry())
         changes = valid.select("matrix", "i", "j", "v", F.col("received_at").alias("updated_at"))
-        self.table.merge(changes, lambda stored, new: latest_cells(union_all(stored, new)))
+        self.table.add(latest_cells(changes))
 
 
 class CurrentComponents:
-    """The connected component of every vertex. The edges themselves are not kept."""
+    """The connected component of every vertex. The edges themselves are not kept.
+
+    When components join, only their new name is stored; their vertices are renamed on reading.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, "id bigint, component bigint")
+        self.table = StoredTable(spark, path, "id bigint, component bigint, is_vertex boolean", chain_changes)
+
+    def components(self) -> DataFrame:
+        """``id, component`` after all deliveries so far."""
+        return self.table.read().where("is_vertex").drop("is_vertex")
 
     def merge(self, edges: DataFrame) -> None:
         """Add the vertices of new edges, and join the components that those edges link."""
-        if self.table.latest().folders:
-            self.table.merge(edges, merge_components)
-        else:
-            self.table.replace(connected_components(edges))
+        if not self.table.latest().parts:
+            self.table.add(connected_components(edges).withColumn("is_vertex", F.lit(True)))
+            return
+        with Scratch(self.table.spark, "component-changes") as scratch:
+            self.table.add(component_changes(self.components(), edges, scratch))
+
+
+def _add_the_same(*deliveries: DataFrame) -> bool:
+    """Whether two deliveries' totals, which have a row per bucket, agree up to the order of summing."""
+    first, second = (
+        np.array(sorted(totals.where("n_added > 0").select("bucket", "n_added", "total_added").collect()))
+        for totals in deliveries
+    )
+    return first.shape == second.shape and np.allclose(first, second, rtol=1e-11, atol=1e-6)

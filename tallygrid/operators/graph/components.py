@@ -14,7 +14,7 @@ from tallygrid.operators.ordering import number_rows
 from tallygrid.operators.relational import group_count, union_all
 from tallygrid.operators.skew import lookup, lookup_each
 from tallygrid.partitioning import rebalance
-from tallygrid.storage.scratch import Scratch, materialize
+from tallygrid.storage.scratch import Scratch
 
 # A task holds about this many edges in memory at once, however large its partition is.
 EDGES_PER_PASS = 4_000_000
@@ -70,17 +70,27 @@ def with_sizes(components: DataFrame) -> DataFrame:
     return sized.select("id", "component", "size")
 
 
-def merge_components(components: DataFrame, new_edges: DataFrame) -> DataFrame:
-    """Bring known components up to date with new edges. The old edges are not needed.
+def component_changes(components: DataFrame, new_edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """What new edges change in known components, as ``id, component, is_vertex`` rows.
 
-    Only the new edges are contracted, together with a link from each known vertex they touch to its
-    component. Merging the same edges again changes nothing.
+    There is a row for each new vertex, and one that gives the new name of each component that has
+    joined another. Only the new edges are contracted, together with a link from each known vertex they
+    touch to its component. The old edges are not needed, and known edges change nothing.
     """
-    touched = components.join(vertices(new_edges), "id", "left_semi")
-    anchors = materialize(touched.select("id", "component").toDF(*ENDS), "anchors")
+    touched = components.join(scratch.save(vertices(new_edges)), "id", "left_semi")
+    anchors = scratch.save(touched.select("id", "component").toDF(*ENDS))
     merged = connected_components(union_all(new_edges, anchors))
     added = merged.join(vertices(anchors), "id", "left_anti")
-    return union_all(rename(components, ["component"], merged), added)
+    renamed = merged.join(anchors.select(F.col("dst").alias("id")).distinct(), "id").where("id <> component")
+    return union_all(added.withColumn("is_vertex", F.lit(True)), renamed.withColumn("is_vertex", F.lit(False)))
+
+
+def chain_changes(changes: Sequence[DataFrame]) -> DataFrame:
+    """Successive ``component_changes`` as one."""
+    chained = changes[0]
+    for later in changes[1:]:
+        chained = union_all(rename(chained, ["component"], later.where("NOT is_vertex")), later)
+    return chained
 
 
 def number_largest_component(edges: DataFrame) -> DataFrame:

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import operator
+import sys
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import cents, is_finite, quotient, round_half_ceiling
+from tallygrid.functions.numeric import cents, is_finite, quotient, round_half_ceiling, sample_deviation
 from tallygrid.operators.ordering import values_at_ranks
 from tallygrid.operators.relational import group_mean, having_positive_mean
 
 # Buckets run from 0 to just below this limit. Greater distances are meter faults.
 BUCKET_LIMIT = 200
 
+_BITS_PER_SCALE = 12
+
 SURCHARGES = ("extra", "mta_tax", "improvement_surcharge")
 
 
@@ -64,6 +67,27 @@ def positive_means(totals: DataFrame) -> DataFrame:
     return having_positive_mean(means)
 
 
+def reversible_totals(priced: DataFrame, sign: int = 1) -> DataFrame:
+    """Totals per ``bucket`` and ``scale``, to which those with ``sign`` -1 can be added without a trace.
+
+    Sums of doubles would keep the rounding errors of amounts that were taken back. Here amounts of like
+    size are summed as decimal ``digits``, in units of two to the power ``scale``.
+    """
+    amount = F.col("total_amount")
+    scale = F.coalesce(F.floor(F.log2(F.abs(amount)) / _BITS_PER_SCALE) * _BITS_PER_SCALE, F.lit(0))
+    scale = F.greatest(scale, F.lit(sys.float_info.min_exp)).cast("int")
+    digits = (sign * amount / F.pow(F.lit(2), scale)).cast("decimal(38,18)")
+    return priced.groupBy("bucket", scale.alias("scale")).agg(
+        (sign * F.count("*")).alias("n_trips"), F.sum(digits).alias("digits")
+    )
+
+
+def as_plain_totals(reversible: DataFrame) -> DataFrame:
+    """``reversible_totals`` in the form that ``positive_means`` takes."""
+    total = F.col("digits").cast("double") * F.pow(F.lit(2), "scale")
+    return reversible.select("bucket", "n_trips", total.alias("total"))
+
+
 def distance_profile(trips: DataFrame) -> DataFrame:
     """Count, mean, spread and exact percentiles of the total per bucket, whatever the mean's sign.
 
@@ -73,7 +97,7 @@ def distance_profile(trips: DataFrame) -> DataFrame:
     moments = priced.groupBy("bucket").agg(
         F.count("*").alias("n_trips"),
         F.avg("total_amount").alias("mean"),
-        F.stddev_samp("total_amount").alias("stddev"),
+        sample_deviation("total_amount").alias("stddev"),
         F.min("total_amount").alias("min_amount"),
         F.max("total_amount").alias("max_amount"),
     )

@@ -127,9 +127,9 @@ def graph_components_incremental(spark: SparkSession, folder: str) -> DataFrame:
     is_new = F.col("received_at") >= F.lit(DELIVERY_START).cast("timestamp_ntz")
     current = CurrentComponents(spark, scratch_path(spark, "current-components"))
     current.merge(edges.valid_edges(rows.where(~is_new)))
-    before = current.table.read().withColumnRenamed("component", "old_component")
+    before = current.components().withColumnRenamed("component", "old_component")
     current.merge(edges.valid_edges(rows.where(is_new)))
-    return before.join(current.table.read(), "id", "right")
+    return before.join(current.components(), "id", "right")
 
 
 def graph_component_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,57 +4,43 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
-from tallygrid.functions.numeric import quotient
-from tallygrid.partitioning import estimated_bytes, gather_for_writing
 from tallygrid.storage.filesystem import OwnFolders
-from tallygrid.storage.tables import empty_table
+from tallygrid.storage.tables import empty_table, load_table
 
-MAX_SHARDS = 4096
+# Parts are merged no fewer than this many at a time.
+MIN_PARTS_TO_MERGE = 4
 
-# Up to this size, rewriting a table whole is cheaper than dividing it into shards.
-MAX_UNDIVIDED_BYTES = 256 * 2**20
-
-_SHARD = "table_shard"
-_WHOLE = "all"
-
-
-def shard_by_range(key: Column, span: int) -> Column:
-    """Shards of ``span`` neighbouring integer keys, so a delivery of recent keys touches few.
-
-    The ranges wrap around after ``MAX_SHARDS``, however widely the keys are spread.
-    """
-    return F.pmod(quotient(F.coalesce(key, F.lit(0)), span), F.lit(MAX_SHARDS))
+# Combines consecutive parts of a table, oldest first, into one that has the same effect.
+Resolver = Callable[[Sequence[DataFrame]], DataFrame]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished state of a table: the delivery that led to it, and each shard's folder."""
+    """One finished state of a table: the delivery that led to it, and each part's folder and rows."""
 
     version: int = 0
     delivery: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-
-    @property
-    def is_divided(self) -> bool:
-        return bool(self.folders) and _WHOLE not in self.folders
+    parts: dict[str, int] = field(default_factory=dict)
 
 
 class StoredTable:
     """A table whose updates are atomic and may be repeated. It expects one writer at a time.
 
-    An update writes the shards it changes to a new folder and then publishes a small commit file, so
-    a stop at any moment leaves the last finished state readable. An update that names the same
-    ``delivery`` as the last commit is skipped, which makes a replayed stream batch harmless.
+    An update writes only its own rows, as a new part, and then publishes a small commit file, so a stop
+    at any moment leaves the last finished state readable. An update that names the same ``delivery``
+    as the last commit is skipped, which makes a replayed stream batch harmless.
+
+    Readers combine the parts by ``resolve``. A part is merged with the newer ones once those together
+    are as large, so a table of n rows has about log n parts, and writes each row about that often.
 
-    ``shard`` is an integer expression over the table's columns, by which it is divided once it is large.
     ``states_kept`` recent states stay readable, or all if it is None. Older data is removed only if
     this object wrote it; what earlier runs left behind is never touched.
     """
@@ -64,7 +50,7 @@ class StoredTable:
         spark: SparkSession,
         path: str,
         schema: str,
-        shard: Column | None = None,
+        resolve: Resolver | None = None,
         *,
         states_kept: int | None = 10,
         write_options: Mapping[str, str] | None = None,
@@ -74,9 +60,9 @@ class StoredTable:
         self.spark = spark
         self._commits, self._data = f"{path}/commits", f"{path}/data"
         self._schema = StructType.fromDDL(schema)
-        self._shard = shard
+        self._resolve = resolve
         self._write_options = write_options or {}
-        self._files = OwnFolders(spark, self._data, "update")
+        self._files = OwnFolders(spark, self._data, "part")
         self._recent: deque[Commit] = deque(maxlen=states_kept)
         stems = [name.removesuffix(".json") for name in self._files.names(self._commits)]
         self._version = max((int(stem) for stem in stems if stem.isdigit()), default=0)
@@ -95,67 +81,50 @@ class StoredTable:
         """All commits, oldest first."""
         return [self._load(version) for version in range(1, self.latest().version + 1)]
 
-    def read(self, shards: Collection[str] | None = None, at: Commit | None = None) -> DataFrame:
-        """The rows of the given shards, by default all, now or as of the commit ``at``."""
-        folders = (at or self.latest()).folders
-        wanted = folders.keys() if shards is None else folders.keys() & shards
-        if not wanted:
+    def read(self, at: Commit | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows now, or as of the commit ``at``. ``narrow`` picks keys from each part beforehand."""
+        folders = (at or self.latest()).parts
+        parts = [load_table(self.spark, f"{self._data}/{folder}", self._schema) for folder in folders]
+        parts = list(map(narrow, parts)) if narrow else parts
+        if not parts:
             return empty_table(self.spark, self._schema)
-        paths = [f"{self._data}/{folders[shard]}" for shard in wanted]
-        return self.spark.read.schema(self._schema).parquet(*paths)
+        return (self._resolve(parts) if len(parts) > 1 else parts[0]).select(*self.columns)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        delivery: str | None = None,
-    ) -> set[str] | None:
-        """Replace the shards that ``changes`` touches by ``combine(their rows, changes)``.
-
-        Returns those shards, or None if the whole table was concerned.
-        """
-        base = self.latest()
-        touched = self._shards_of(changes) if base.is_divided else None
-        if delivery is None or delivery != base.delivery:
-            stored = self.read(touched, base)
-            kept = {s: f for s, f in base.folders.items() if touched is not None and s not in touched}
-            divide = base.is_divided or self._outgrown(stored, changes)
-            written = self._write(combine(stored, changes), divide)
-            self._publish(Commit(base.version + 1, delivery, kept | written))
-        return touched
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        version = self.latest().version + 1
-        self._publish(Commit(version, None, self._write(rows, self._outgrown(rows))))
+    def add(self, changes: DataFrame, delivery: str | None = None) -> None:
+        """Add rows as the newest part. They must need no resolving among themselves."""
+        if self._resolve is None:
+            raise ValueError("a table without a resolver can only be replaced")
+        self._update(delivery, lambda parts: self._merged(parts | self._write(changes)))
 
-    def _outgrown(self, *parts: DataFrame) -> bool:
-        return self._shard is not None and sum(map(estimated_bytes, parts)) > MAX_UNDIVIDED_BYTES
-
-    def _shards_of(self, rows: DataFrame) -> set[str]:
-        return {str(shard) for shard in rows.agg(F.collect_set(self._shard)).first()[0]}
+    def replace(self, rows: DataFrame, delivery: str | None = None) -> None:
+        """Make ``rows`` the whole content of the table."""
+        self._update(delivery, lambda _: self._write(rows))
 
-    def _write(self, rows: DataFrame, divide: bool) -> dict[str, str]:
-        """Write the rows to a new folder, and return where each of their shards lies."""
-        path = self._files.new()
-        folder = path.rpartition("/")[2]
-        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema))
-        if not divide:
-            rows.write.options(**self._write_options).parquet(path)
-            return {_WHOLE: folder}
-        sharded = gather_for_writing(rows.withColumn(_SHARD, self._shard), _SHARD)
-        sharded.write.options(**self._write_options).partitionBy(_SHARD).parquet(path)
-        names = [name for name in self._files.names(path) if name.startswith(_SHARD)]
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-
-    def _publish(self, commit: Commit) -> None:
+    def _update(self, delivery: str | None, change: Callable[[dict[str, int]], dict[str, int]]) -> None:
+        base = self.latest()
+        if delivery is not None and delivery == base.delivery:
+            return
+        commit = Commit(base.version + 1, delivery, change(base.parts))
         try:
             self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
         except OutputExistsError as error:
             raise ConcurrentWriteError(f"{self._commits} changed during this update") from error
         self._recent.append(commit)
-        updates = {f.partition("/")[0] for state in self._recent for f in state.folders.values()}
-        self._files.remove_unneeded({f"{self._data}/{update}" for update in updates})
+        self._files.remove_unneeded({f"{self._data}/{part}" for state in self._recent for part in state.parts})
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write the rows to a new folder, and return it with their number, unless there are none."""
+        path, written = self._files.new(), Observation()
+        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema))
+        rows.observe(written, F.count("*").alias("n")).write.options(**self._write_options).parquet(path)
+        return {path.rpartition("/")[2]: written.get["n"]} if written.get["n"] else {}
+
+    def _merged(self, parts: dict[str, int]) -> dict[str, int]:
+        listed = list(parts.items())
+        for first in range(len(listed) - MIN_PARTS_TO_MERGE + 1):
+            if listed[first][1] <= sum(size for _, size in listed[first + 1 :]):
+                return dict(listed[:first]) | self._write(self.read(Commit(parts=dict(listed[first:]))))
+        return parts
 
     def _load(self, version: int) -> Commit:
         return Commit(**json.loads(self._files.read_text(self._commit_path(version))))

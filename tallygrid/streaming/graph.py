@@ -23,7 +23,7 @@ class RunningComponents(StreamJob):
 
     def components(self) -> DataFrame:
         """``id, component`` as of the last finished batch."""
-        return self._components.table.read()
+        return self._components.components()
 
     def result(self) -> DataFrame:
         return group_count(self.components(), "component")

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.functions.numeric import is_finite
-from tallygrid.operators.relational import replace_keys
-from tallygrid.storage.stored import StoredTable, shard_by_range
-from tallygrid.storage.tables import cached
+from tallygrid.operators.relational import newest_by_key
+from tallygrid.storage.stored import StoredTable
 from tallygrid.streaming.base import StreamJob
 
-KEYS_PER_SHARD = 2**26
-
 
 class RunningMeans(StreamJob):
     """From ``k, v, received_at`` rows: each key's count and mean of finite values, and latest time.
@@ -29,7 +26,7 @@ class RunningMeans(StreamJob):
             spark,
             f"{folder}/means",
             "k bigint, n_values bigint, mean double, last_received_at timestamp_ntz",
-            shard_by_range(F.col("k"), KEYS_PER_SHARD),
+            partial(newest_by_key, key="k"),
         )
 
     def sinks(self, measures: DataFrame) -> dict[str, DataStreamWriter]:
@@ -48,5 +45,4 @@ class RunningMeans(StreamJob):
         return self._means.read()
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            self._means.merge(changed, partial(replace_keys, key="k"))
+        self._means.add(changed)

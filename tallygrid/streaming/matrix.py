@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.functions.numeric import unsigned_zero
-from tallygrid.jobs.incremental import MATRIX_ROWS_PER_SHARD
 from tallygrid.operators.matrix.blocks import (
     BLOCK_SCHEMA,
     BlockMatrix,
@@ -18,8 +17,7 @@ from tallygrid.operators.matrix.blocks import (
 )
 from tallygrid.operators.matrix.entries import is_valid_entry
 from tallygrid.sources.block_tables import block_write_options
-from tallygrid.storage.stored import StoredTable, shard_by_range
-from tallygrid.storage.tables import cached
+from tallygrid.storage.stored import StoredTable
 from tallygrid.streaming.base import StreamJob
 
 
@@ -27,7 +25,7 @@ class RunningBlockSum(StreamJob):
     """Keeps a block table of the sum of the matrices named ``left`` and ``right``.
 
     Spark's state store holds each cell's smallest value so far in either matrix, so a repeat is never
-    added twice. Each batch writes the cells it changed over the stored blocks.
+    added twice. Each batch stores only the blocks it changed, with nulls in the cells it left alone.
     """
 
     def __init__(
@@ -36,9 +34,8 @@ class RunningBlockSum(StreamJob):
         super().__init__(spark, folder)
         self._names = (left, right)
         self._shape = shape
-        shard = shard_by_range(F.col("bi"), max(1, MATRIX_ROWS_PER_SHARD // shape.n_rows))
         options = block_write_options(shape)
-        self._blocks = StoredTable(spark, f"{folder}/blocks", BLOCK_SCHEMA, shard, write_options=options)
+        self._blocks = StoredTable(spark, f"{folder}/blocks", BLOCK_SCHEMA, overlay, write_options=options)
 
     def sinks(self, entries: DataFrame) -> dict[str, DataStreamWriter]:
         matrix = F.col("matrix")
@@ -54,14 +51,11 @@ class RunningBlockSum(StreamJob):
 
     def matrix(self) -> BlockMatrix:
         """The sum as of the last finished batch."""
-        return BlockMatrix(self._blocks.read(), self._shape)
+        filled = F.transform("data", lambda value: F.coalesce(value, F.lit(0.0)))
+        return BlockMatrix(self._blocks.read().withColumn("data", filled), self._shape)
 
     def result(self) -> DataFrame:
         return block_cells(self.matrix())
 
     def _upsert(self, changed_cells: DataFrame, batch_id: int) -> None:
-        with cached(to_blocks(changed_cells, self._shape, fill=None).blocks) as patches:
-            self._blocks.merge(patches, self._overlay)
-
-    def _overlay(self, stored: DataFrame, patches: DataFrame) -> DataFrame:
-        return overlay(BlockMatrix(stored, self._shape), BlockMatrix(patches, self._shape)).blocks
+        self._blocks.add(to_blocks(changed_cells, self._shape, fill=None).blocks)

@@ -8,20 +8,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.jobs.incremental import TRIPS_PER_SHARD, CurrentTrips
-from tallygrid.operators.relational import add_totals, replace_keys
+from tallygrid.functions.numeric import quotient
+from tallygrid.jobs.incremental import CurrentTrips
+from tallygrid.operators.relational import add_totals, newest_by_key, union_all
 from tallygrid.operators.skew import lookup
-from tallygrid.operators.trips.charges import bucket_of, bucket_totals, positive_means, priced_trips
+from tallygrid.operators.trips.charges import (
+    as_plain_totals,
+    bucket_of,
+    bucket_totals,
+    positive_means,
+    priced_trips,
+    reversible_totals,
+)
 from tallygrid.operators.trips.timing import hourly_totals, is_late
-from tallygrid.operators.trips.versions import unseen_reports
+from tallygrid.operators.trips.versions import current_versions, unseen_reports
 from tallygrid.partitioning import gather_for_writing
 from tallygrid.sources.quarantine import REJECTED, Quarantine
 from tallygrid.sources.trip_files import TRIP_SCHEMA, parse_charges
 from tallygrid.storage.scratch import Scratch
-from tallygrid.storage.stored import StoredTable, shard_by_range
-from tallygrid.storage.tables import append_table, cached, load_or_empty
+from tallygrid.storage.stored import StoredTable
+from tallygrid.storage.tables import append_table, load_or_empty
 from tallygrid.streaming.base import StreamJob
 
+# The table of reports is divided by ranges of this many trip ids, which wrap around after so many.
+TRIPS_PER_SHARD = 2**24
+MAX_SHARDS = 4096
+
 _VERSION_SCHEMA = "trip_id long, trip_distance double, total_amount double, received_at timestamp_ntz"
 _TOTALS_SCHEMA = "bucket int, n_trips bigint, total double"
 _MEANS_SCHEMA = "bucket int, n_trips bigint, mean double"
@@ -50,23 +62,23 @@ class RunningDistanceMeans(StreamJob):
     def _merge(self, charges: DataFrame, batch_id: int) -> None:
         delivery = f"batch-{batch_id}"
         groups = bucket_totals(charges, REJECTED, amount="amount")
-        with self._quarantine.for_delivery(delivery).screen(groups, "trips", "n_trips") as totals:
-            self._totals.merge(totals.dropna(subset="bucket"), partial(add_totals, key="bucket"), delivery)
+        with self._quarantine.for_delivery(delivery).screen_groups(groups, "trips", "n_trips") as totals:
+            summed = add_totals(self._totals.read(), totals.dropna(subset="bucket"), "bucket")
+            self._totals.replace(summed, delivery)
         self._means.replace(positive_means(self._totals.read()))
 
 
 class CorrectedDistanceMeans(StreamJob):
     """As ``RunningDistanceMeans``, from typed reports of which only each trip's newest counts.
 
-    Totals are kept for each shard of the trip table. A batch replaces those of the shards it touches,
-    which takes back what replaced versions had added. Subtracting their amounts instead would let
-    rounding errors pile up.
+    A batch looks up the stored versions of its own trips, takes back what they had added to the totals,
+    and adds the versions that count from now on. It writes those trips and the small totals, no more.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._trips = CurrentTrips(spark, f"{folder}/trips", _VERSION_SCHEMA)
-        schema = f"shard string, {_TOTALS_SCHEMA}"
+        schema = "bucket int, scale int, n_trips bigint, digits decimal(38,18)"
         self._totals = StoredTable(spark, f"{folder}/totals", schema)
         self._means = StoredTable(spark, f"{folder}/means", _MEANS_SCHEMA)
 
@@ -77,13 +89,17 @@ class CorrectedDistanceMeans(StreamJob):
         return self._means.read()
 
     def _merge(self, trips: DataFrame, batch_id: int) -> None:
-        touched = self._trips.merge(trips)
-        current = priced_trips(self._trips.table.read(touched))
-        fresh = bucket_totals(current, self._trips.shard.cast("string").alias("shard"))
-        if touched is not None:
-            fresh = fresh.unionByName(self._totals.read().where(~F.col("shard").isin(touched)))
-        self._totals.replace(fresh)
-        self._means.replace(positive_means(self._totals.read()))
+        delivery = f"batch-{batch_id}"
+        with Scratch(self.spark, "versions") as scratch:
+            arrived = scratch.save(self._trips.versions_in(trips))
+            replaced = scratch.save(self._trips.stored_versions_of(arrived))
+            current = current_versions(union_all(replaced, arrived))
+            change = union_all(reversible_totals(priced_trips(current)), reversible_totals(priced_trips(replaced), -1))
+            totals = add_totals(self._totals.read(), change, "bucket", "scale")
+            # The totals go first: a replay skips them, so it does not matter what the trips hold by then.
+            self._totals.replace(totals.where(F.col("n_trips") > 0), delivery)
+            self._trips.table.add(arrived, delivery)
+        self._means.replace(positive_means(as_plain_totals(self._totals.read())))
 
 
 class HourlyTrips(StreamJob):
@@ -92,7 +108,7 @@ class HourlyTrips(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "window_start timestamp_ntz, n_trips bigint, n_late bigint, revenue_cents bigint"
-        self._hours = StoredTable(spark, f"{folder}/hours", schema)
+        self._hours = StoredTable(spark, f"{folder}/hours", schema, partial(newest_by_key, key="window_start"))
 
     def sinks(self, trips: DataFrame) -> dict[str, DataStreamWriter]:
         return {
@@ -108,8 +124,7 @@ class HourlyTrips(StreamJob):
         return load_or_empty(self.spark, f"{self.folder}/late", TRIP_SCHEMA)
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            self._hours.merge(changed, partial(replace_keys, key="window_start"))
+        self._hours.add(changed)
 
 
 class DistinctReports(StreamJob):
@@ -134,7 +149,7 @@ class DistinctReports(StreamJob):
         return load_or_empty(self.spark, self._table, f"{TRIP_SCHEMA}, shard bigint")
 
     def _append(self, trips: DataFrame, batch_id: int) -> None:
-        shard = shard_by_range(F.col("trip_id"), TRIPS_PER_SHARD)
+        shard = F.pmod(quotient(F.coalesce("trip_id", F.lit(0)), TRIPS_PER_SHARD), F.lit(MAX_SHARDS))
         with Scratch(self.spark, "trip-ids") as scratch:
             ids, touched = scratch.save_and_measure(
                 trips.select("trip_id").distinct(), shards=F.collect_set(shard)

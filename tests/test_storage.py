@@ -7,29 +7,50 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrid.errors import ConcurrentWriteError, SharedFolderError
+from tallygrid.errors import ChangedDeliveryError, ConcurrentWriteError, SharedFolderError
 from tallygrid.jobs.incremental import CurrentCells, CurrentComponents, CurrentTrips, DistanceTotals
-from tallygrid.operators.relational import add_totals
+from tallygrid.operators.relational import newest_by_key
 from tallygrid.plans.catalog import SCHEMAS
+from tallygrid.session import setting, side_by_side
 from tallygrid.sources.quarantine import Quarantine
 from tallygrid.storage.scratch import Scratch, shared_folder
-from tallygrid.storage.stored import StoredTable, shard_by_range
-from tests.helpers import bag, frame
+from tallygrid.storage.stored import Commit, StoredTable
+from tests import brute_force
+from tests.helpers import bag, frame, rows_written
 from tests.odd_rows import EARLY, LATE, trip
 
 COUNTS = "k bigint, n bigint"
-add_counts = partial(add_totals, key="k")
+EDGES = "src bigint, dst bigint"
 
 
 @pytest.fixture
 def counts(spark, tmp_path):
-    return StoredTable(spark, str(tmp_path), COUNTS, shard_by_range(F.col("k"), 10))
+    return StoredTable(spark, str(tmp_path), COUNTS, partial(newest_by_key, key="k"))
+
+
+def session_without_checkpoints(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+
+@pytest.mark.parametrize(("master", "warehouse"), [("local[2]", "file:/tables"), ("yarn", "hdfs://host/tables")])
+def test_the_warehouse_stands_in_for_the_checkpoint_folder(master, warehouse):
+    assert shared_folder(session_without_checkpoints(master, warehouse)).startswith(f"{warehouse}/")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SharedFolderError):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(session_without_checkpoints("yarn", "file:/tables"))
+
+
+def test_a_setting_is_restored_after_blocks_that_overlap(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    first, second = setting(spark, key, 3), setting(spark, key, 3)
+    side_by_side(spark, first.__enter__, second.__enter__)
+    first.__exit__(None, None, None)
+    assert spark.conf.get(key) == "3"
+    second.__exit__(None, None, None)
+    assert spark.conf.get(key) == "0"
 
 
 def test_scratch_lies_in_the_shared_folder_and_keeps_only_its_result(spark):
@@ -42,23 +63,24 @@ def test_scratch_lies_in_the_shared_folder_and_keeps_only_its_result(spark):
     assert len(list(Path(spark.conf.get("spark.checkpoint.dir")).rglob("counting-*"))) == 1
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_a_merge_rewrites_only_the_shards_it_touches(spark, counts):
-    counts.merge(frame(spark, COUNTS, [(1, 1), (None, 1), (15, 1)]), add_counts, "first")
-    for _ in range(2):
-        assert counts.merge(frame(spark, COUNTS, [(15, 2), (16, 2)]), add_counts, "second") == {"1"}
-    first, second = counts.history()
-    assert first.folders["0"] == second.folders["0"] and first.folders["1"] != second.folders["1"]
-    assert bag(counts.read()) == bag([(1, 1), (None, 1), (15, 3), (16, 2)])
+def test_an_update_writes_only_its_own_rows_and_only_once(spark, tmp_path, counts):
+    counts.add(frame(spark, COUNTS, [(1, 1), (None, 1), (15, 1)]), "first")
+    with rows_written(tmp_path) as written:
+        for _ in range(2):
+            counts.add(frame(spark, COUNTS, [(15, 3), (None, None)]), "second")
+    first, _ = counts.history()
+    assert sum(written) == 2
+    assert bag(counts.read()) == bag([(1, 1), (None, None), (15, 3)])
     assert bag(counts.read(at=first)) == bag([(1, 1), (None, 1), (15, 1)])
 
 
-def test_a_table_is_divided_once_it_has_grown(spark, counts, monkeypatch):
-    counts.merge(frame(spark, COUNTS, [(1, 1), (15, 1)]), add_counts)
-    assert not counts.latest().is_divided
-    monkeypatch.setattr("tallygrid.storage.stored.MAX_UNDIVIDED_BYTES", 0)
-    assert counts.merge(frame(spark, COUNTS, [(15, 1)]), add_counts) is None
-    assert bag(counts.read({"0"})) == bag([(1, 1)]) and bag(counts.read({"1"})) == bag([(15, 2)])
+def test_small_parts_are_merged_without_rewriting_a_large_one(spark, counts):
+    counts.add(spark.range(100).selectExpr("id AS k", "0 AS n"))
+    for n in range(1, 9):
+        counts.add(frame(spark, COUNTS, [(n % 3, n)]))
+    first, *_, last = counts.history()
+    assert len(last.parts) <= 4 and first.parts.items() <= last.parts.items()
+    assert dict(counts.read().collect()) == dict.fromkeys(range(100), 0) | {0: 6, 1: 7, 2: 8}
 
 
 def test_a_table_removes_only_outdated_data_of_its_own(spark, tmp_path):
@@ -66,7 +88,7 @@ def test_a_table_removes_only_outdated_data_of_its_own(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), COUNTS, states_kept=2)
     for n in (1, 2, 3):
         table.replace(frame(spark, COUNTS, [(1, n)]))
-    left = [(tmp_path / "data" / commit.folders["all"]).exists() for commit in table.history()]
+    left = [(tmp_path / "data" / part).exists() for commit in table.history() for part in commit.parts]
     assert left == [True, False, True, True]
     assert table.read().collect() == [(1, 3)]
 
@@ -78,13 +100,11 @@ def test_a_failed_merge_leaves_the_last_state(spark, counts):
     assert bag(counts.read()) == bag([(1, 1)])
 
 
-def test_a_second_writer_is_noticed(spark, counts):
-    def combine_slowly(stored, changes):
-        counts.replace(frame(spark, COUNTS, [(2, 2)]))
-        return changes
-
-    with pytest.raises(ConcurrentWriteError):
-        counts.merge(frame(spark, COUNTS, [(1, 1)]), combine_slowly)
+def test_a_second_writer_is_noticed(spark, counts, monkeypatch):
+    counts.replace(frame(spark, COUNTS, [(2, 2)]))
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(counts, "latest", Commit)
+        counts.add(frame(spark, COUNTS, [(1, 1)]))
     assert bag(counts.read()) == bag([(2, 2)])
 
 
@@ -95,6 +115,16 @@ def test_an_old_delivery_is_not_added_to_the_totals_again(spark, tmp_path):
     assert totals.means().collect() == [(150, 2, -10.0)]
 
 
+def test_a_month_that_comes_back_with_new_trips_is_refused(spark, tmp_path):
+    totals = DistanceTotals(spark, str(tmp_path))
+    totals.merge_by_month(frame(spark, SCHEMAS["trips"], [trip(1)]))
+    with pytest.raises(ChangedDeliveryError):
+        totals.merge_by_month(frame(spark, SCHEMAS["trips"], [trip(1), trip(2)]))
+    with pytest.raises(ChangedDeliveryError):
+        totals.merge_by_month(frame(spark, SCHEMAS["trips"], [trip(2, total_amount=7.0)]))
+    assert totals.means().collect() == [(150, 1, 20.0)]
+
+
 def test_an_older_trip_version_never_replaces_a_newer_one(spark, tmp_path):
     current = CurrentTrips(spark, str(tmp_path))
     newer, older = trip(1, total_amount=5.0, received_at=LATE), trip(1, tip_amount=3.0)
@@ -117,7 +147,16 @@ def test_cells_keep_their_newest_valid_value(spark, tmp_path):
 def test_new_edges_join_stored_components_once(spark, tmp_path):
     current = CurrentComponents(spark, str(tmp_path))
     old, new = [(5, 6), (7, 8), (8, 9), (20, None)], [(6, 9), (9, 2), (30, None)]
-    for delivery in (old, new, new):
-        current.merge(frame(spark, "src bigint, dst bigint", delivery))
-    expected = [*((vertex, 2) for vertex in (2, 5, 6, 7, 8, 9)), (20, 20), (30, 30)]
-    assert bag(current.table.read()) == bag(expected)
+    deliveries = [old, new, new, [(30, 20)], [(1, 7)], [(30, 5)]]
+    for delivery in deliveries:
+        current.merge(frame(spark, EDGES, delivery))
+    assert bag(current.components()) == bag(brute_force.components(sum(deliveries, [])).items())
+
+
+def test_an_edge_between_two_large_components_writes_one_row(spark, tmp_path):
+    current = CurrentComponents(spark, str(tmp_path))
+    current.merge(spark.range(2000).selectExpr("id AS src", "id % 2 AS dst"))
+    with rows_written(tmp_path) as written:
+        current.merge(frame(spark, EDGES, [(500, 501)]))
+    assert sum(written) == 1
+    assert bag(current.components()) == bag((vertex, 0) for vertex in range(2000))

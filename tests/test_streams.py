@@ -5,15 +5,19 @@ All input is made up for the tests, including the line that is cut short.
 
 from datetime import timedelta
 from math import nan
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallygrid.operators.matrix.blocks import BlockShape
 from tallygrid.plans.catalog import SCHEMAS
 from tallygrid.sources.lines import as_lines
 from tallygrid.storage.filesystem import FileSystem
 from tallygrid.storage.tables import append_table
+from tallygrid.streaming.graph import RunningComponents
 from tallygrid.streaming.keyed import RunningMeans
+from tallygrid.streaming.matrix import RunningBlockSum
 from tallygrid.streaming.replay import split_by_arrival
 from tallygrid.streaming.staff import DepartmentPairs
 from tallygrid.streaming.trips import (
@@ -22,7 +26,7 @@ from tallygrid.streaming.trips import (
     HourlyTrips,
     RunningDistanceMeans,
 )
-from tests.helpers import bag, frame, write_file
+from tests.helpers import bag, frame, rows_written, write_file
 from tests.odd_rows import EARLY, LATE, trip, trip_line
 
 
@@ -60,6 +64,14 @@ def crash(monkeypatch):
     return run
 
 
+def forget_last_batch(folder, checkpoint):
+    """Leave a checkpoint as a stop does between a batch's output and Spark's note that it is done."""
+    commits = Path(folder, "checkpoints", checkpoint, "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for path in [*commits.glob(f"{last}*"), *commits.glob(f".{last}.*")]:
+        path.unlink()
+
+
 def test_a_replayed_batch_of_measures_counts_once(spark, folder, deliver, crash):
     stream = deliver("keyed_values", [(1, 2.0, LATE), (1, 4.0, EARLY), (None, 5.0, EARLY)])
     crash(RunningMeans(spark, folder), stream)
@@ -68,6 +80,47 @@ def test_a_replayed_batch_of_measures_counts_once(spark, folder, deliver, crash)
     assert bag(job.result()) == bag([(1, 2, 3.0, LATE), (None, 1, 5.0, EARLY)])
 
 
+def test_one_measure_writes_one_row_of_a_large_table(spark, folder, deliver):
+    job = RunningMeans(spark, folder)
+    job.catch_up(deliver("keyed_values", [(key, 1.0, EARLY) for key in range(2000)]))
+    with rows_written(folder) as written:
+        job.catch_up(deliver("keyed_values", [(7, 3.0, LATE)]))
+    assert sum(written) == 1
+    assert job.result().where("n_values > 1").collect() == [(7, 2, 2.0, LATE)] and job.result().count() == 2000
+
+
+def test_one_entry_writes_one_block_and_a_replayed_batch_counts_once(spark, folder, deliver, crash):
+    job = RunningBlockSum(spark, folder, "M", "N", BlockShape(1, 3))
+    job.catch_up(deliver("matrix_entries", [("M", i, j, 5.0, EARLY) for i in range(500) for j in (0, 1)]))
+    stream = deliver("matrix_entries", [("M", 7, 0, 2.0, LATE), ("N", 7, 0, 0.5, LATE)])
+    with rows_written(folder) as written:
+        crash(job, stream)
+    RunningBlockSum(spark, folder, "M", "N", BlockShape(1, 3)).catch_up(stream)
+    assert sum(written) == 1
+    blocks = {row.bi: row.data for row in job.matrix().blocks.collect()}
+    assert blocks == {i: [2.5 if i == 7 else 5.0, 5.0, 0.0] for i in range(500)}
+
+
+def test_one_edge_writes_one_row_and_a_replayed_batch_counts_once(spark, folder, deliver, crash):
+    job = RunningComponents(spark, folder)
+    job.catch_up(deliver("graph_edges", [(vertex, vertex % 3, EARLY) for vertex in range(3000)]))
+    stream = deliver("graph_edges", [(301, 302, LATE)])
+    with rows_written(folder) as written:
+        crash(job, stream)
+        RunningComponents(spark, folder).catch_up(stream)
+    assert sum(written) == 1
+    assert bag(job.result()) == bag([(0, 1000), (1, 2000)])
+
+
+def test_one_correction_writes_its_trip_and_the_small_totals(spark, folder, deliver):
+    job = CorrectedDistanceMeans(spark, folder)
+    job.catch_up(deliver("trips", [trip(number) for number in range(2000)]))
+    with rows_written(folder) as written:
+        job.catch_up(deliver("trips", [trip(5, trip_distance=3.0, total_amount=0.25, received_at=LATE)]))
+    assert sum(written) == 1 + 2 + 2
+    assert bag(job.result()) == bag([(3, 1, 0.25), (150, 1999, 20.0)])
+
+
 def test_a_bucket_is_withdrawn_and_a_replayed_batch_counts_once(spark, tmp_path, folder, crash):
     job = RunningDistanceMeans(spark, folder)
     write_file(tmp_path / "in/a.csv", trip_line("1", "4"), trip_line("2", "6"), "1,cut short")
@@ -98,14 +151,17 @@ def test_a_correction_moves_or_removes_its_trip(spark, folder, deliver, crash):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_heavy_department_stays_split_across_a_restart(spark, folder, deliver):
-    staff = [(f"e{n}", 7, None, EARLY) for n in range(60)]
+def test_a_department_that_turns_heavy_is_spread_and_a_replayed_batch_counts_once(spark, folder, deliver):
+    staff = [(f"e{n}", 7, None, EARLY) for n in range(400)]
     listings = [("old", 7, EARLY), ("new", 7, LATE)]
-    history = frame(spark, SCHEMAS["employees"], staff), frame(spark, SCHEMAS["departments"], listings)
-    job = DepartmentPairs(spark, folder, history)
-    job.catch_up(deliver("employees", staff[:40]), deliver("departments", listings[:1]))
-    restarted = DepartmentPairs(spark, folder)
-    restarted.catch_up(deliver("employees", staff[40:]), deliver("departments", listings[1:]))
+    job = DepartmentPairs(spark, folder)
+    job.catch_up(deliver("employees", staff[:1]), deliver("departments", listings[:1]))
+    streams = deliver("employees", staff[1:]), deliver("departments", listings[1:])
+    with rows_written(folder) as written_by_task:
+        DepartmentPairs(spark, folder, slices=1).catch_up(*streams)
+    forget_last_batch(folder, "pairs")
+    DepartmentPairs(spark, folder).catch_up(*streams)
+    assert max(written_by_task) < sum(written_by_task) / 2
     assert bag(job.result()) == bag((7, e[0], name, at) for e in staff for name, _, at in listings)
 
 
@@ -125,9 +181,13 @@ def test_seen_reports_outlast_a_restart_and_a_replayed_batch(spark, folder, deli
     assert bag(kept) == bag([("NaN", EARLY), (None, LATE)])
 
 
-def test_late_reports_go_to_the_side_table(spark, folder, deliver):
+def test_late_reports_go_to_the_side_table_and_replayed_batches_count_once(spark, folder, deliver, crash):
     job = HourlyTrips(spark, folder)
-    job.catch_up(deliver("trips", [trip(1), trip(2, received_at=LATE), trip(3, pickup_at=LATE)]))
+    stream = deliver("trips", [trip(1), trip(2, received_at=LATE), trip(3, pickup_at=LATE)])
+    crash(job, stream)
+    HourlyTrips(spark, folder).catch_up(stream)
+    forget_last_batch(folder, "late")
+    HourlyTrips(spark, folder).catch_up(stream)
     assert job.result().collect() == [(EARLY - timedelta(hours=1), 1, 1, 2000)]
     assert [row.trip_id for row in job.late_reports().collect()] == [2]
 
