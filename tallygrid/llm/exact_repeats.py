@@ -93,10 +93,12 @@ def _repeated_spans(strings: DataFrame, window: int, grams: Sequence[int], scrat
 
 def _fetch(segments: DataFrame, strings: DataFrame) -> DataFrame:
     """The ``data`` of each distinct segment, and the number of its ``copies``."""
-    sample = [F.first(name).alias(name) for name in (*KEY, "origin", "size", "load")]
-    kinds = segments.groupBy(*_SEGMENT_KEY).agg(*sample, F.sum("copies").alias("copies"))
+    # The sample is a minimum, so that a task which runs again sends it to the same place.
+    sample = F.min(F.struct(*KEY, "origin", "size", "load")).alias("sample")
+    kinds = segments.groupBy(*_SEGMENT_KEY).agg(sample, F.sum("copies").alias("copies")).select("*", "sample.*")
+    listed = F.collect_list(F.struct(*_SEGMENT_KEY, "origin", "size", "load", "copies"))
+    wanted = kinds.groupBy(*KEY).agg(listed.alias("kinds"))
     cut = F.substr("data", (F.col("origin") + 1).cast("int"), F.col("size").cast("int"))
-    wanted = kinds.groupBy(*KEY).agg(F.collect_list(F.struct(*kinds.drop(*KEY).columns)).alias("kinds"))
     return (
         strings.select(*KEY, "data")
         .join(wanted, list(KEY))
