@@ -131,7 +131,7 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
 def _cut(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, length: int
 ) -> Iterator[pa.RecordBatch]:
-    native = tiktoken.Encoding("pieces", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    native = tiktoken.Encoding("bpe", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     end = np.array([end_id], ID_TYPE)
 
     def tokenise(text: str) -> np.ndarray:

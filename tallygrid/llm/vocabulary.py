@@ -66,7 +66,9 @@ class Vocabulary:
             return [whole]
         # ``ends[start]`` closes the token at ``start``, or is 0 inside one; ``starts[end]`` opens it.
         ends, starts = [*range(1, size + 1), 0], list(range(-1, size))
-        pairs = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+        pairs = [
+            (rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None
+        ]
         heapq.heapify(pairs)
         while pairs:
             _, start, middle, end = heapq.heappop(pairs)

@@ -65,8 +65,9 @@ def test_planted_passages_are_cut_from_later_documents_only(spark, tmp_path):
         (5, edited(near, *range(0, 120, 12))),
         *ODD_DOCUMENTS,
     ]
+    recased = exact.replace("the", "THE")
     cases = {
-        10_001: (f"{prose(16, 40)}\n{exact.replace('the', 'THE')}\n{prose(17, 40)}", f"{prose(16, 40)}\n{prose(17, 40)}"),
+        10_001: (f"{prose(16, 40)}\n{recased}\n{prose(17, 40)}", f"{prose(16, 40)}\n{prose(17, 40)}"),
         10_002: (f"{edited(near, 30, 85)} {prose(18, 9)}", prose(18, 9)),
         10_003: (f"{exact} {prose(19, 60)} {far_inside}", f"{prose(19, 60)} "),
         10_004: (near, ""),

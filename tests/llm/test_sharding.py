@@ -89,7 +89,8 @@ def test_the_query_isolates_oversized_groups_and_evens_out_the_rest(spark, data_
 
 @pytest.mark.usefixtures("as_if_large")
 def test_fixed_shards_are_filled_as_group_by_group_despite_nulls_and_repeats(spark):
-    rows = [(n, f"site{n % 700}", 1 + n % 700 % 2 * 9) for n in range(1400)] + [(None, None, 1)] * 700 + [(1, "x", None)]
+    rows = [(n, f"site{n % 700}", 1 + n % 700 % 2 * 9) for n in range(1400)]
+    rows += [(None, None, 1)] * 700 + [(1, "x", None)]
     table = with_clashing_columns(frame(spark, "doc_id bigint, site string, weight bigint", rows))
     placed = assign_shards(table, F.col("weight"), F.col("site"), capacity=1001).collect()
     assert bag(row[:3] for row in placed) == bag(rows) and {row.group for row in placed} == {"group"}
