@@ -28,4 +28,5 @@ _PARSERS = {
 
 def malformed_line_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the headerless inputs that would stop a strict job, with field and reason."""
-    return malformed_lines({name: parse(table(spark, folder, name)) for name, parse in _PARSERS.items()})
+    parses = {name: parse(table(spark, folder, name)) for name, parse in _PARSERS.items()}
+    return malformed_lines(parses).drop("split_start")
