@@ -22,13 +22,16 @@ def write_block_text(matrix: BlockMatrix, path: str, *, single_file: bool = Fals
     """Write the blocks, ordered by ``bi`` and then ``bj``. An existing path is refused."""
     shape = matrix.shape
 
-    def row_text(start: Column) -> Column:
-        cells = F.transform(F.slice("data", start, shape.n_cols), three_decimals)
-        return F.concat(F.lit("\t"), F.array_join(cells, "\t"), F.lit("\n"))
+    def row_texts(data: Column) -> Column:
+        def row_text(start: Column) -> Column:
+            cells = F.transform(F.slice(data, start, shape.n_cols), three_decimals)
+            return F.concat(F.lit("\t"), F.array_join(cells, "\t"), F.lit("\n"))
 
-    row_starts = F.sequence(F.lit(1), F.lit(shape.size), F.lit(shape.n_cols))
-    header = F.concat_ws("\t", "bi", "bj", F.lit("\n"))
-    text = F.concat_ws("", header, F.transform(row_starts, row_text))
+        return F.transform(F.sequence(F.lit(1), F.lit(shape.size), F.lit(shape.n_cols)), row_text)
+
+    # As a lambda's argument the cells are computed once. Named inside it, they might be for every row.
+    rows = F.transform(F.array("data"), row_texts)[0]
+    text = F.concat_ws("", F.concat_ws("\t", "bi", "bj", F.lit("\n")), rows)
     ordered = in_file_order(matrix.blocks, ["bi", "bj"], single_file, matrix.is_sorted)
     write_lines(ordered.select(text.alias("line")), path)
 

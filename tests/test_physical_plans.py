@@ -29,7 +29,8 @@ def test_a_line_is_split_once_however_it_is_filtered(plan_of):
 
 def test_fresh_blocks_are_added_in_the_jvm_without_a_further_shuffle(plan_of):
     plan = plan_of(matrices.blocks_add)
-    assert plan.count("Exchange") == 2
+    one_matrix = plan_of(lambda spark, folder: matrices.blocks_of(spark, folder, "M").blocks)
+    assert plan.count("Exchange") == 2 * one_matrix.count("Exchange") == 4
     assert "Python" not in plan and "Arrow" not in plan
 
 

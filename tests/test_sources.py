@@ -1,5 +1,6 @@
 """Readers, writers and loads. Broken input is made up for the tests."""
 
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from tallygrid.errors import BlockShapeError, MalformedInputError, OutputExistsError, TooManyFilesError
 from tallygrid.jobs import conversions, loads
 from tallygrid.operators.graph.edges import explode_neighbours
-from tallygrid.operators.matrix.blocks import BlockShape, to_blocks
+from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, to_blocks
 from tallygrid.sources import block_tables
 from tallygrid.sources.adjacency import parse_adjacency
 from tallygrid.sources.block_text import parse_block_text, write_block_text
@@ -100,6 +101,15 @@ def test_block_text_reads_back_when_files_are_split(spark, tmp_path, target):
     assert bag(loaded) == bag(cells)
 
 
+def test_a_block_is_computed_once_and_not_for_each_printed_row(spark, target):
+    data = "transform(sequence(1, 60000), n -> double(id + n)) AS data"
+    matrix = BlockMatrix(spark.range(1).selectExpr("id AS bi", "id AS bj", data), BlockShape(60_000, 1), is_sorted=True)
+    started = time.monotonic()
+    write_block_text(matrix, target)
+    # Computing it for each of its rows would take billions of steps.
+    assert time.monotonic() - started < 30 and output_text(target).endswith("\t60000.000\n\n")
+
+
 def test_a_damaged_block_is_rejected_without_harm_to_the_next(spark, tmp_path):
     blocks = {
         "wrong_row_count": "0\t0\t\n\t1.000\t2.000\n",
