@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tallygrid.llm.arrays import flat_bytes, run_starts, sliding_argmin, steps
+from tallygrid.llm.arrays import bounded_run_starts, flat_bytes, run_starts, sliding_argmin, steps
 
 # A segment lies at ``origin`` in its string. Its anchor occurs there at ``sightings`` places.
 SEGMENTS = (
@@ -67,9 +67,7 @@ def _runs(hashes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tup
     rows, starts, stops = rows[inside], edges[:-1][inside], edges[1:][inside]
     anchors = hashes[chosen[starts]]
 
-    alike = run_starts(rows, anchors)
-    depth = starts - np.repeat(starts[alike], np.diff(alike, append=len(starts)))
-    firsts = run_starts(rows, anchors, depth // WINDOWS_PER_SEGMENT)
+    firsts = bounded_run_starts(starts, WINDOWS_PER_SEGMENT, rows, anchors)
     sightings = np.diff(firsts, append=len(starts))
     ends = stops[firsts + sightings - 1] + window - 1
     return rows[firsts], starts[firsts], ends, sightings, anchors[firsts]

@@ -62,6 +62,13 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def bounded_run_starts(positions: np.ndarray, reach: int, *columns: np.ndarray) -> np.ndarray:
+    """As ``run_starts``, but cutting a run each time its ascending ``positions`` have advanced by ``reach``."""
+    firsts = run_starts(*columns)
+    advance = positions - np.repeat(positions[firsts], np.diff(firsts, append=len(positions)))
+    return run_starts(*columns, advance // reach)
+
+
 def expand(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The numbers of all the ranges, one after the other, and the range that each belongs to."""
     lengths = stops - starts

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tallygrid.llm.arrays import odd_multipliers, run_starts, sliding_argmin, steps
+from tallygrid.llm.arrays import bounded_run_starts, odd_multipliers, run_starts, sliding_argmin, steps
 from tallygrid.llm.words import Words
 
 # The passages with this min-hash start between two byte offsets, and the last of them stops at ``end``.
@@ -31,7 +31,7 @@ _HALF = np.uint64(32)
 class WideNodes:
     """Nodes of a Cartesian tree, each with the positions from ``left`` to ``right`` below it.
 
-    Equal hashes that follow each other closely, as in periodic text, are one node from ``first`` to ``last``.
+    Equal hashes within one passage's length, as in periodic text, are one node from ``first`` to ``last``.
     """
 
     left: np.ndarray
@@ -49,7 +49,7 @@ def wide_nodes(hashes: np.ndarray, width: int) -> WideNodes:
     walled = np.pad(hashes, width, constant_values=WALL)
     minima = sliding_argmin(walled, width)
     nodes = minima[run_starts(minima)]
-    firsts = run_starts(walled[nodes])
+    firsts = bounded_run_starts(nodes, width, walled[nodes])
     first, last = nodes[firsts], nodes[np.append(firsts[1:], len(nodes)) - 1]
     ranks = walled[first] >> _HALF
     before = _nearest_before(ranks, np.greater)

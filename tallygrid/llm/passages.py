@@ -8,12 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
 from tallygrid.llm.passage_check import PassageRule, confirmed_spans
 from tallygrid.llm.rows import KEY, ROW, SPANS, keyed, keyed_bytes, unwrap, without_spans
 from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
 
+# A text's collisions are joined within sections of this many bytes, which bounds a candidate's size.
+SECTION_BYTES = 8192
+
 _SOURCE = ("source", "source_variant")
 _EXCERPT = (*_SOURCE, "source_start", "source_end")
 
@@ -82,19 +86,21 @@ def _overlapping(collisions: DataFrame, agreeing: int) -> DataFrame:
     one ``alignment``. The second sweep finds the ``depth`` to which an alignment's intervals of starts
     overlap. Windows of one hash function never share a start, so that many hash functions agree there.
     """
+    pairing = (*KEY, *_SOURCE, "section")
     least_shift, most_shift = F.col("source_start") - F.col("last_start"), F.col("source_end") - F.col("first_start")
-    by_shift = Window.partitionBy(*KEY, *_SOURCE).orderBy(least_shift)
+    by_shift = Window.partitionBy(*pairing).orderBy(least_shift)
     reach = F.max(most_shift).over(by_shift.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (least_shift > reach), least_shift)
 
     events = F.stack(F.lit(2), "first_start", F.lit(1), "last_start", F.lit(-1)).alias("at", "change")
-    by_start = Window.partitionBy(*KEY, *_SOURCE, "alignment").orderBy("at", F.desc("change"))
+    by_start = Window.partitionBy(*pairing, "alignment").orderBy("at", F.desc("change"))
     return (
-        collisions.withColumn("opening", opening)
+        collisions.withColumn("section", quotient(F.col("first_start"), SECTION_BYTES))
+        .withColumn("opening", opening)
         .withColumn("alignment", F.max("opening").over(by_shift))
         .select("*", events)
         .withColumn("depth", F.sum("change").over(by_start))
-        .groupBy(*KEY, *_SOURCE, "alignment")
+        .groupBy(*pairing, "alignment")
         .agg(
             F.min("first_start").alias("start"),
             F.min("source_start").alias("source_start"),

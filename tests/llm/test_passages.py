@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallygrid.llm import queries
+from tallygrid.llm import passages, queries
 from tallygrid.llm.compact_windows import wide_nodes
 from tallygrid.llm.passage_check import PassageRule
 from tallygrid.llm.passages import remove_repeated_passages
@@ -49,9 +49,9 @@ def test_wide_nodes_are_the_top_of_the_cartesian_tree(values, width):
     assert list(zip(nodes.left, nodes.first, nodes.right)) == expected
 
 
-def test_periodic_text_has_one_window():
-    nodes = wide_nodes(np.tile(np.array([5, 3, 9], np.uint64) << np.uint64(32), 1000), 10)
-    assert list(zip(nodes.left, nodes.right)) == [(0, 2999)]
+def test_periodic_text_has_few_windows_and_no_long_one():
+    nodes = wide_nodes(np.tile(np.array([5, 3, 9], np.uint64) << np.uint64(32), 1000), 30)
+    assert nodes.first.tolist() == list(range(1, 3000, 30)) and max(nodes.last - nodes.first) < 30
 
 
 def test_planted_passages_are_cut_from_later_documents_only(spark, tmp_path):
@@ -102,6 +102,20 @@ def test_a_passage_in_every_document_takes_linear_work_and_stays_once(spark):
     assert max(shuffled) < 40 * len(rows)
 
 
+def test_two_long_texts_that_share_many_phrases_exchange_only_short_excerpts(spark, monkeypatch):
+    phrases = [prose(seed, 20) for seed in range(2000)]
+    rows = [(n, " ".join(np.random.default_rng(n).permutation(phrases))) for n in (1, 2)]
+    longest, excerpts = [], passages._excerpts
+
+    def measured(candidates, strings):
+        longest.append(candidates.selectExpr("max(source_end - source_start)").first()[0])
+        return excerpts(candidates, strings)
+
+    monkeypatch.setattr(passages, "_excerpts", measured)
+    assert bag(remove_repeated_passages(documents(spark, rows)).drop("removed")) == bag(rows)
+    assert longest[0] < 2 * passages.SECTION_BYTES
+
+
 def test_impossible_rules_are_refused():
     with pytest.raises(ValueError, match="shingle"):
         PassageRule(words=4)
