@@ -31,25 +31,21 @@ def with_shortcuts(links: DataFrame, scratch: Scratch) -> DataFrame:
     change no distance, but a search gets through a corridor of n vertices in about log n rounds.
     """
     links = scratch.save(links)
-    lower, upper = F.min("dst"), F.max("dst")
-    exits = links.groupBy(F.col("src").alias("id")).agg(F.array(lower, upper).alias("exits"), F.count("*").alias("n"))
-    narrow = scratch.save(exits.where(F.col("n") <= 2).select(F.col("id").alias("dst"), "exits"))
+    exits = F.array(F.min("dst"), F.max("dst")).alias("exits")
+    narrow = links.groupBy("src").agg(exits, F.count("*").alias("n_exits")).where("n_exits <= 2")
     ways_on = F.array_except("exits", F.array("src"))
+    # A jump also has its ``first`` step, the step that is ``next`` after it, and its ``least`` vertex.
     jumps = (
-        lookup(links, narrow, "dst")
+        lookup(links, scratch.save(narrow.select(F.col("src").alias("dst"), "exits")), "dst")
         .where(F.size(ways_on) == 1)
-        .select(*links.columns, F.col("dst").alias("first"), ways_on[0].alias("next"))
+        .withColumns({"first": F.col("dst"), "next": F.get(ways_on, 0), "least": F.col("dst")})
     )
-    jumps, seen = scratch.save_and_measure(jumps, n=F.count("*"))
-    levels, length, longest = [links], 1, seen["n"]
-    while seen["n"] and 2 * length <= longest:
-        heads = jumps.select(F.col("src").alias("start"), F.col("first").alias("opening"), "dst", "next")
-        doubled = heads.toDF("start", "opening", "src", "first").join(jumps, ["src", "first"])
-        length *= 2
-        doubled = doubled.withColumns({"src": F.col("start"), "first": F.col("opening"), "length": F.lit(length)})
-        jumps, seen = scratch.save_and_measure(doubled.select(*jumps.columns), n=F.count("*"))
+    levels = [links]
+    while True:
+        jumps, seen = scratch.save_and_measure(_doubled(jumps), n_jumps=F.count("*"))
+        if not seen["n_jumps"]:
+            return union_all(*levels)
         levels.append(jumps.select(*links.columns))
-    return union_all(*levels)
 
 
 class LabelSearch:
@@ -140,6 +136,16 @@ def settle(links: DataFrame, seeds: DataFrame) -> DataFrame:
         return materialize(search.result(), "settled")
 
 
+def _doubled(jumps: DataFrame) -> DataFrame:
+    """Each jump followed by the next. Two with the same least vertex have gone round a ring, and end."""
+    follows = F.expr("head.dst = tail.src AND head.next = tail.first AND head.least <> tail.least")
+    return jumps.alias("head").join(jumps.alias("tail"), follows).selectExpr(
+        *("head.src", "head.first", "tail.via", "tail.dst", "tail.next"),
+        "head.length + tail.length AS length",
+        "least(head.least, tail.least) AS least",
+    )
+
+
 def _offer(label: Column, hops: Column, parent: Column, round_no: int) -> Column:
     """States compare field by field. The round comes last, so an equal offer never wins."""
     fields = {"label": label.cast("bigint"), "hops": hops, "parent": parent.cast("bigint"), "round_no": F.lit(round_no)}
