@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.llm.rows import KEY, keyed, text_or_empty, unwrap
 from tallygrid.llm.signatures import SETS, SKETCHES, MinHashRule, full_sets, link_tile, sketch
-from tallygrid.operators.graph.components import connected_components
+from tallygrid.operators.graph.components import connected_components, rename
 from tallygrid.operators.skew import HotKeys, lookup
 from tallygrid.storage.scratch import Scratch, materialize
 
-# Each side of a tile holds at most about this many documents, and this many shingles.
+# A block, which is one side of a tile, holds at most about this many documents, and this many shingles.
 DOCUMENTS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 2**19
 
@@ -26,27 +26,33 @@ def find_near_duplicates(documents: DataFrame, rule: MinHashRule = MinHashRule()
     text has none and is linked with nothing. So is a row without an id, which is kept with a null
     component. Rows that share an id share a component. Other columns are ignored.
 
-    Equal sets are folded into one before anything is compared. Each document is then compared with
-    the first of each of its buckets, which connects even a huge group of near copies in linear time.
-    Only where a bucket's other members still lie in several components are those compared with each
-    other, in tiles of bounded size. No candidate is left out, and no list of all pairs is ever made.
+    Equal sets are folded into one before anything is compared. The first document of a bucket is its
+    leader, and all who share a leader's buckets meet it in one tile of bounded size. A crowd too large
+    for that gets several tiles, each with the leader, which connects even a huge group of near copies
+    in linear time. Only where its buckets then still hold several components are their members compared
+    across tiles. No candidate is left out, and no list of all pairs is ever made.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc"), text_or_empty().alias("text"))
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.save(texts.mapInArrow(partial(sketch, rule=rule), SKETCHES))
         originals, copies = _fold_copies(sketches.where("doc IS NOT NULL AND n_shingles > 0"), scratch)
         members = _shared_buckets(originals, scratch)
-        wanted = texts.join(scratch.save(members.select("doc").distinct()), "doc", "left_semi")
-        sets = scratch.save(wanted.distinct().mapInArrow(partial(full_sets, rule=rule), SETS))
-
-        links = _link(_against_leaders(members), sets, rule, scratch)
-        undecided = _undecided(members, connected_components(links), scratch)
-        viable = _without_outsiders(undecided, sets, rule.similarity, scratch)
-        links = links.union(_link(_across_components(viable, scratch), sets, rule, scratch))
-
-        doc, component = F.col("doc"), F.col("component")
-        labelled = _with_components(sketches.select("doc", "n_shingles"), connected_components(links.union(copies)))
-        result = labelled.select(doc, "n_shingles", component, doc.eqNullSafe(component))
+        crowds = scratch.save(members.drop("bucket").distinct())
+        wanted = texts.join(crowds.select("doc"), "doc", "left_semi").distinct()
+        sets = scratch.save(wanted.mapInArrow(partial(full_sets, rule=rule), SETS))
+
+        sizes = crowds.where("doc <> leader").groupBy("leader").agg(F.ceil(_room()).alias("n_tiles"))
+        divided, seen = scratch.save_and_measure(sizes.where("n_tiles > 1"), n_crowds=F.count("*"))
+        links = scratch.save(_link(_crowd_tiles(crowds, divided), sets, rule))
+        components = connected_components(links.union(copies))
+        labelled = _with_components(sketches.select("doc", "n_shingles"), components)
+        if seen["n_crowds"]:
+            undecided = _undecided(members.join(divided, "leader", "left_semi"), components, scratch)
+            viable = _without_outsiders(undecided, sets, rule.similarity, scratch)
+            links, seen = scratch.save_and_measure(_link(_bucket_tiles(viable, scratch), sets, rule), n=F.count("*"))
+            labelled = rename(labelled, ["component"], connected_components(links)) if seen["n"] else labelled
+
+        result = labelled.select("doc", "n_shingles", "component", F.col("doc").eqNullSafe(F.col("component")))
         return materialize(result.toDF("doc_id", "n_shingles", "component_id", "kept"), "duplicate-groups")
 
 
@@ -58,52 +64,62 @@ def drop_near_duplicates(documents: DataFrame, rule: MinHashRule = MinHashRule()
 
 def _fold_copies(sketches: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The sketch of the first document with each set, and a link to it from each of the others."""
-    groups = sketches.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*").alias("load"))
-    groups = scratch.save(groups.where(F.col("load") > 1))
-    joined = HotKeys.among(groups, "digest").join(sketches, groups.drop("load"), "left")
-    is_copy = F.coalesce(F.col("doc") != F.col("original"), F.lit(False))
-    return joined.where(~is_copy), joined.where(is_copy).select("doc", "original")
+    alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets")]
+    groups = sketches.groupBy("digest").agg(F.min("doc").alias("doc"), F.count("*").alias("load"), *alike)
+    originals = scratch.save(groups)
+    copied = originals.where("load > 1").select("digest", F.col("doc").alias("original"), "load")
+    copies = HotKeys.among(copied, "digest").join(sketches.select("digest", "doc"), copied)
+    return originals, copies.where("doc <> original").select("doc", "original")
 
 
 def _shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of each ``bucket`` with several documents, beside the first of them, its ``leader``."""
-    sketches = scratch.save(sketches.select("doc", "n_shingles", "buckets"))
     members = sketches.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = scratch.save(
-        members.groupBy("bucket")
-        .agg(F.min("doc").alias("leader"), F.max("doc").alias("last"), F.count("*").alias("load"))
-        .where(F.col("leader") < F.col("last"))
+    buckets = members.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("load"))
+    buckets = scratch.save(buckets.where("load > 1"))
+    return scratch.save(HotKeys.among(buckets, "bucket").join(members, buckets.drop("load")))
+
+
+def _room() -> Column:
+    """Aggregate: how many blocks the documents fill, as a fraction."""
+    return F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK)))
+
+
+def _blocks(n_blocks: Column, visits_all: Column) -> Column:
+    """A row for the document's own block, or for each of them."""
+    own = F.array(F.pmod(F.xxhash64("doc"), n_blocks))
+    return F.explode(F.when(visits_all, F.sequence(F.lit(0), n_blocks - 1)).otherwise(own))
+
+
+def _crowd_tiles(crowds: DataFrame, divided: DataFrame) -> DataFrame:
+    """Tiles of a leader and a block of its crowd, in which all are compared with all."""
+    return crowds.join(divided, "leader", "left").select(
+        F.col("leader").alias("group"),
+        _blocks(F.coalesce("n_tiles", F.lit(1)), F.col("doc") == F.col("leader")).alias("tile"),
+        "doc",
+        F.col("doc").alias("component"),
+        *(F.lit(True).alias(side) for side in ("is_left", "is_right")),
     )
-    shared = HotKeys.among(buckets, "bucket").join(members, buckets.select("bucket", "leader"))
-    return scratch.save(shared.distinct())
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add each ``doc``'s ``component``, which is its own id if it has no link."""
-    labelled = lookup(rows, components.toDF("doc", "component"), "doc", "left")
+    labelled = rows.join(components.toDF("doc", "component"), "doc", "left")
     return labelled.withColumn("component", F.coalesce("component", "doc"))
 
 
-def _against_leaders(members: DataFrame) -> DataFrame:
-    """The sides of one comparison per leader: itself, against all who share one of its buckets."""
-    is_leader = F.col("doc") == F.col("leader")
-    sides = members.select("leader", "doc", "n_shingles", F.col("doc").alias("component"), is_leader)
-    return sides.toDF("group", "doc", "n_shingles", "component", "is_left").distinct()
-
-
 def _undecided(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
     """The members but the leader of each bucket in which they lie in several components.
 
     A ``group`` is named after its members, so buckets with the same members become one.
     """
-    labelled = scratch.save(_with_components(members.where(F.col("doc") != F.col("leader")), components))
+    labelled = scratch.save(_with_components(members.where("doc <> leader"), components))
     buckets = labelled.groupBy("bucket").agg(
         F.bit_xor(F.xxhash64("doc", "n_shingles")).alias("group"),
-        (F.min("component") < F.max("component")).alias("is_divided"),
+        (F.min("component") < F.max("component")).alias("is_undecided"),
     )
-    divided = scratch.save(buckets.where("is_divided").select("bucket", "group"))
-    groups = lookup(labelled, divided, "bucket").select("group", "doc", "n_shingles", "component")
-    return scratch.save(groups.distinct())
+    groups = scratch.save(buckets.where("is_undecided").groupBy("group").agg(F.min("bucket").alias("bucket")))
+    return scratch.save(lookup(labelled, groups, "bucket").select("group", "doc", "n_shingles", "component"))
 
 
 def _without_outsiders(members: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
@@ -112,7 +128,9 @@ def _without_outsiders(members: DataFrame, sets: DataFrame, similarity: float, s
     This exact bound empties, in linear time, the buckets that only a widespread passage has filled.
     """
     listed = sets.join(members.select("doc").distinct(), "doc", "left_semi")
-    shingles = listed.select("doc", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    has_one_text = F.count("*").over(Window.partitionBy("doc")) == 1
+    sized = listed.select("doc", "shingles", F.when(has_one_text, F.size("shingles")).alias("n_shingles"))
+    shingles = sized.select("doc", "n_shingles", F.explode("shingles").alias("shingle"))
     outsiders = (
         shingles.groupBy("shingle")
         .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc", "n_shingles")))
@@ -124,41 +142,28 @@ def _without_outsiders(members: DataFrame, sets: DataFrame, similarity: float, s
     return scratch.save(members.join(outsiders, ["doc", "n_shingles"], "left_anti"))
 
 
-def _across_components(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The sides of one comparison per group: those outside its largest component, against all."""
-    groups = (
-        members.groupBy("group", "component")
-        .count()
-        .groupBy("group")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("n_components"))
-        .where(F.col("n_components") > 1)
+def _bucket_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Tiles in which each block of a group meets each block of those outside its largest component."""
+    parts = members.groupBy("group", "component").agg(_room().alias("room"))
+    shapes = parts.groupBy("group").agg(
+        F.max_by("component", "room").alias("largest"),
+        F.ceil(F.sum("room") - F.max("room")).alias("n_left"),
+        F.ceil(F.sum("room")).alias("n_right"),
     )
-    is_left = F.when(F.col("component") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    return lookup(members, scratch.save(groups), "group").select(
-        "group", "doc", "n_shingles", "component", F.explode(is_left).alias("is_left")
-    )
-
-
-def _link(sides: DataFrame, sets: DataFrame, rule: MinHashRule, scratch: Scratch) -> DataFrame:
-    """Compare the two sides of each group. Each is cut into blocks, and a task takes one of either."""
     is_left = F.col("is_left")
-    share = F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK))
+    sides = F.when(F.col("component") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
+    return (
+        lookup(members, scratch.save(shapes.where("n_left > 0")), "group")
+        .withColumn("is_left", F.explode(sides))
+        .withColumn("left", _blocks(F.col("n_left"), ~is_left))
+        .withColumn("right", _blocks(F.col("n_right"), is_left))
+        .withColumns({"tile": F.col("left") * F.col("n_right") + F.col("right"), "is_right": ~is_left})
+        .select("group", "tile", "doc", "component", "is_left", "is_right")
+    )
 
-    def blocks_met(is_own_side: Column, n_blocks: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("doc"), n_blocks))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_blocks) - 1)))
 
-    sides = scratch.save(sides)
-    shapes = sides.groupBy("group").agg(
-        F.ceil(F.sum(F.when(is_left, share))).alias("n_left"),
-        F.ceil(F.sum(F.when(~is_left, share))).alias("n_right"),
-    )
+def _link(tiles: DataFrame, sets: DataFrame, rule: MinHashRule) -> DataFrame:
+    """Bring each tile its members' signatures and sets, and return the links between components."""
     similarity, fewest_matches = rule.similarity, rule.fewest_matches()
-    return scratch.save(
-        lookup(sides, scratch.save(shapes), "group")
-        .withColumn("left_block", blocks_met(is_left, "n_left"))
-        .withColumn("right_block", blocks_met(~is_left, "n_right"))
-        .join(sets, "doc")
-        .groupBy("group", "left_block", "right_block")
-        .applyInArrow(lambda tile: link_tile(tile, similarity, fewest_matches), "src bigint, dst bigint")
-    )
+    filled = tiles.join(sets, "doc").groupBy("group", "tile")
+    return filled.applyInArrow(lambda tile: link_tile(tile, similarity, fewest_matches), "src bigint, dst bigint")

@@ -95,35 +95,36 @@ def full_sets(batches: Iterator[pa.RecordBatch], rule: MinHashRule) -> Iterator[
 
 
 def link_tile(tile: pa.Table, similarity: float, fewest_matches: dict[int, int]) -> pa.Table:
-    """Confirmed ``src, dst`` links that connect whatever the links across a tile's two sides connect.
+    """``src, dst`` links between the components of a tile's near duplicates, confirmed on their full sets.
 
-    The rows are ``SETS`` with ``is_left`` and their ``component`` so far. Documents that are connected
-    already are not compared, so there are fewer links than rows.
+    The rows are ``SETS`` with their ``component`` so far. Each that ``is_left`` is compared with each that
+    ``is_right``, unless the two are connected already, so there are fewer links than rows.
     """
-    docs, components = tile["doc"].to_numpy(), tile["component"].to_numpy().copy()
-    is_left = tile["is_left"].to_numpy()
-    signatures = flat_bytes(tile["signature"].combine_chunks())[0].view(np.uint32).reshape(len(docs), -1)
+    tile = tile.sort_by("doc")
+    components, is_right = tile["component"].to_numpy().copy(), tile["is_right"].to_numpy()
+    signatures = flat_bytes(tile["signature"].combine_chunks())[0].view(np.uint32).reshape(len(tile), -1)
     shingles = tile["shingles"].combine_chunks()
     numbered = shingles.flatten().dictionary_encode()
     sizes = shingles.value_lengths().to_numpy()
     sets = np.split(numbered.indices.to_numpy().astype(np.intp), np.cumsum(sizes)[:-1])
     is_held = np.zeros(len(numbered.dictionary), bool)
 
-    right, sources, targets = np.flatnonzero(~is_left & (sizes > 0)), [], []
-    for one in np.flatnonzero(is_left):
-        others = _survivors(signatures, one, right[components[right] != components[one]], fewest_matches)
+    sources, targets = [], []
+    for one in np.flatnonzero(tile["is_left"].to_numpy()):
+        is_right[one] = False
+        apart = np.flatnonzero(is_right & (components != components[one]))
+        others = _survivors(signatures, one, apart, fewest_matches)
         if not len(others):
             continue
         is_held[sets[one]] = True
         hits = is_held[np.concatenate([sets[other] for other in others])]
         is_held[sets[one]] = False
         shared = np.add.reduceat(hits, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
-        others = others[shared / (sizes[one] + sizes[others] - shared) >= similarity]
-        joined, firsts = np.unique(components[others], return_index=True)
+        joined = np.unique(components[others[shared / (sizes[one] + sizes[others] - shared) >= similarity]])
         components[np.isin(components, joined)] = components[one]
-        sources += [one] * len(firsts)
-        targets += others[firsts].tolist()
-    return pa.table({"src": docs[sources], "dst": docs[targets]})
+        sources += [components[one]] * len(joined)
+        targets += joined.tolist()
+    return pa.table({"src": np.array(sources, np.int64), "dst": np.array(targets, np.int64)})
 
 
 def _survivors(
@@ -132,11 +133,11 @@ def _survivors(
     """Those of ``others`` that stay plausible near duplicates of ``one`` after every batch of hashes."""
     matches = np.zeros(len(others), np.int64)
     for start, seen in pairwise([0, *fewest_matches]):
+        if not len(others):
+            break
         matches += np.count_nonzero(signatures[others, start:seen] == signatures[one, start:seen], axis=1)
         is_plausible = matches >= fewest_matches[seen]
         others, matches = others[is_plausible], matches[is_plausible]
-        if not len(others):
-            break
     return others
 
 
