@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import quotient
-from tallygrid.llm.rows import SPANS, text_or_empty
+from tallygrid.llm.rows import SPANS, text_or_empty, without_mass_repeats
 from tallygrid.operators.ordering import with_rank
-from tallygrid.operators.skew import SLICES, find_hot_keys
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -72,7 +71,7 @@ def rotate_perspectives(
 
     part = quotient(F.col("rank") - 1, turns_per_part).cast("int")
     dialogues = (
-        with_rank(_without_mass_repeats(said), "conv_id", "place")
+        with_rank(without_mass_repeats(said, "conv_id"), "conv_id", "place")
         .groupBy("conv_id", part.alias("part"))
         .agg(F.sort_array(F.collect_set(F.struct("place", "speaker", "content"))).alias("turns"))
     )
@@ -98,14 +97,6 @@ def rotate_perspectives(
     )
 
 
-def _without_mass_repeats(said: DataFrame) -> DataFrame:
-    """Fold the repeated rows of huge dialogues, which ranking would send to one task."""
-    if not (hot := find_hot_keys(said, "conv_id")):
-        return said
-    marked, is_huge = hot.mark(said), F.col(SLICES).isNotNull()
-    return marked.where(~is_huge).union(marked.where(is_huge).distinct()).drop(SLICES)
-
-
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(template.header(message))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.skew import find_hot_keys
+from tallygrid.operators.skew import SLICES, find_hot_keys
 
 # What identifies a document inside an operator: its id, and a hash that parts texts which share an id.
 KEY = ("doc", "variant")
@@ -62,6 +62,14 @@ def with_ticket(rows: DataFrame, *identity: str | Column) -> DataFrame:
     return hot.scatter(rows, "salt").withColumn("ticket", F.col("ticket").bitwiseXOR(F.col("salt"))).drop("salt")
 
 
+def without_mass_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Fold the repeated rows of each ``key`` that is too heavy for one task. The others are not shuffled."""
+    if not (hot := find_hot_keys(rows, key)):
+        return rows
+    marked, is_heavy = hot.mark(rows), F.col(SLICES).isNotNull()
+    return marked.where(~is_heavy).union(marked.where(is_heavy).distinct()).drop(SLICES)
+
+
 def without_spans(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` outside sorted, disjoint ``SPANS`` of byte offsets."""
     starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
