@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
+import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate, groupby, pairwise, repeat
 from operator import itemgetter
@@ -11,14 +13,19 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.arrays import binary_array, byte_lengths, flat_bytes, step_bounds, steps
+from tallygrid.llm.arrays import steps
+from tallygrid.llm.merging import PieceEncoder
 from tallygrid.llm.rows import text_or_empty
-from tallygrid.llm.vocabulary import ID_BYTES, ID_TYPE, PieceEncoder, Vocabulary
+from tallygrid.llm.vocabulary import Vocabulary
 
-_ENCODED = "doc_id bigint, ids binary"
+# A task encodes about this many pre-tokens at a time.
+PIECES_PER_STEP = 2**20
+
+# A document's id and its pre-tokens.
+_Pieces = tuple[int | None, pa.Array]
 
 # The end of a chunk may have cut its last pre-token short, and changed the one before, as in "we'l|l".
 _UNSURE_PIECES = 2
@@ -27,7 +34,7 @@ _UNSURE_PIECES = 2
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768, overlap_chars: int = 256
 ) -> DataFrame:
-    """Each row's ``doc_id`` and ``ids``, as little-endian unsigned 32-bit numbers in one binary value.
+    """Each row's ``doc_id``, and the array of its text's ``ids``.
 
     A text of more than one chunk is cut into chunks that overlap, and separate tasks pre-tokenise
     them. The chunks are stitched where their pre-token boundaries agree, so the ids are those of the
@@ -39,44 +46,37 @@ def encode(
     if not 0 <= overlap_chars <= chunk_chars or chunk_chars < 1:
         raise ValueError("a chunk must not be empty, nor shorter than the overlap")
     texts = documents.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8(text_or_empty()).alias("text"))
-    is_long = F.length("text") > chunk_chars
-    short = texts.where(~is_long).mapInArrow(partial(_encode_whole, vocabulary=vocabulary), _ENCODED)
-
-    pattern = vocabulary.pattern
+    is_long, pattern = F.length("text") > chunk_chars, regex.compile(vocabulary.pattern)
 
     @F.arrow_udf("array<int>")
     def piece_lengths(chunks: pa.Array) -> pa.Array:
-        split = regex.compile(pattern).findall
-        lengths = [np.fromiter(map(len, split(chunk.as_py())), np.int32) for chunk in chunks]
+        lengths = [np.fromiter(map(len, pattern.findall(chunk.as_py())), np.int32) for chunk in chunks]
         return pa.array(lengths, pa.list_(pa.int32()))
 
-    long = (
+    def encoded(rows: DataFrame, read_pieces: Callable[..., Iterator[_Pieces]]) -> DataFrame:
+        kernel = partial(_encode, read_pieces=partial(read_pieces, pattern=pattern), vocabulary=vocabulary)
+        return rows.mapInArrow(kernel, "doc_id bigint, ids array<int>")
+
+    chunks = (
         _chunks(texts.where(is_long), chunk_chars, overlap_chars)
         .withColumn("lengths", piece_lengths("chunk"))
         .repartition("document")
         .sortWithinPartitions("document", "index")
-        .mapInArrow(partial(_encode_chunked, vocabulary=vocabulary, stride=chunk_chars), _ENCODED)
     )
-    return short.union(long)
+    return encoded(texts.where(~is_long), _whole).union(encoded(chunks, partial(_stitched, stride=chunk_chars)))
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the raw bytes of the tokens in ``ids``, which need not be valid UTF-8.
+def decode(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The raw bytes of the tokens, one after the other, which need not be valid UTF-8.
 
-    Null ids, and ids that the vocabulary lacks, give no bytes. All other columns pass through.
+    A null id, or one that the vocabulary lacks, gives no bytes. A null array gives null.
     """
-    tokens = pa.array([*vocabulary.tokens(), b""], pa.large_binary())
+    return _spelled(ids, vocabulary.tokens())
 
-    @F.arrow_udf("binary")
-    def concatenate(ids: pa.Array) -> pa.Array:
-        parts = []
-        for start, stop in step_bounds(byte_lengths(ids)):
-            packed, rows = flat_bytes(ids[start:stop])
-            data, bounds = flat_bytes(tokens.take(np.minimum(packed.view(ID_TYPE), len(tokens) - 1)))
-            parts.append(binary_array(data, bounds[rows // ID_BYTES]))
-        return pa.concat_arrays(parts)
 
-    return encoded.withColumn("decoded", concatenate("ids"))
+def as_little_endian(ids: Column, vocabulary: Vocabulary) -> Column:
+    """The ids as training loaders read them: unsigned, 32 bits each, in one binary value."""
+    return _spelled(ids, [number.to_bytes(4, "little") for number in range(len(vocabulary.tokens()))])
 
 
 def stitch(chunks: list[str], lengths: Iterable[list[int]], stride: int, pattern: regex.Pattern) -> Iterator[list[str]]:
@@ -99,14 +99,21 @@ def stitch(chunks: list[str], lengths: Iterable[list[int]], stride: int, pattern
         yield [text[start:end] for start, end in pairwise(bounds)]
 
 
+def _spelled(ids: Column, spellings: Sequence[bytes]) -> Column:
+    listed = json.dumps([base64.b64encode(spelling).decode() for spelling in spellings])
+    # Spark joins only strings, but these casts leave the bytes as they are, valid UTF-8 or not.
+    table = F.from_json(F.lit(listed), "array<binary>").cast("array<string>")
+    return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
+
+
 def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
-    """The chunks of each ``document``, spread over the tasks. Repeated rows are counted as ``copies``."""
+    """The chunks of each ``document``, spread over the tasks. A partition's repeated rows are its ``copies``."""
     parts = F.col("parts")
     chunks = F.transform(parts, lambda part, at: F.concat_ws("", part, F.left(F.get(parts, at + 1), F.lit(overlap))))
     return (
         texts.select(
             "doc_id",
-            F.concat_ws(":", "doc_id", F.sha2("text", 256)).alias("document"),
+            F.concat_ws(":", F.spark_partition_id(), F.sha2("text", 256), "doc_id").alias("document"),
             F.regexp_extract_all("text", F.lit(f"(?s).{{1,{size}}}+"), 0).alias("parts"),
         )
         .select("doc_id", "document", F.posexplode(chunks).alias("index", "chunk"))
@@ -115,23 +122,42 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
     )
 
 
-def _encode_whole(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-    encoder, split = PieceEncoder(vocabulary), regex.compile(vocabulary.pattern).findall
-    for batch in steps(batches, "text"):
-        ids = [encoder.encode(split(text)) for text in batch["text"].to_pylist()]
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-
-def _encode_chunked(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, stride: int
+def _encode(
+    batches: Iterator[pa.RecordBatch], read_pieces: Callable[..., Iterator[_Pieces]], vocabulary: Vocabulary
 ) -> Iterator[pa.RecordBatch]:
-    encoder, pattern = PieceEncoder(vocabulary), regex.compile(vocabulary.pattern)
+    encoder = PieceEncoder(vocabulary)
+    for step in _in_steps(read_pieces(batches)):
+        doc_ids, pieces = zip(*step)
+        by_piece = encoder.encode(pa.concat_arrays(pieces))
+        bounds = by_piece.offsets.take(list(accumulate(map(len, pieces), initial=0)))
+        ids = pa.ListArray.from_arrays(bounds, by_piece.values)
+        yield pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "ids": ids})
+
+
+def _in_steps(documents: Iterator[_Pieces]) -> Iterator[list[_Pieces]]:
+    pending, size = [], 0
+    for doc_id, pieces in documents:
+        pending.append((doc_id, pieces))
+        size += len(pieces) + 1
+        if size >= PIECES_PER_STEP:
+            yield pending
+            pending, size = [], 0
+    if pending:
+        yield pending
+
+
+def _whole(batches: Iterator[pa.RecordBatch], pattern: regex.Pattern) -> Iterator[_Pieces]:
+    for batch in batches:
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            yield doc_id, pa.array(pattern.findall(text.as_py()), pa.string())
+
+
+def _stitched(batches: Iterator[pa.RecordBatch], pattern: regex.Pattern, stride: int) -> Iterator[_Pieces]:
     for _, group in groupby(_chunk_rows(batches), itemgetter("document")):
         rows = list(group)
         runs = stitch([row["chunk"] for row in rows], (row["lengths"].tolist() for row in rows), stride, pattern)
-        ids = b"".join(map(encoder.encode, runs))
-        encoded = pa.record_batch({"doc_id": pa.array([rows[0]["doc_id"]], pa.int64()), "ids": [ids]})
-        yield from repeat(encoded, rows[0]["copies"])
+        pieces = pa.concat_arrays([pa.array(run, pa.string()) for run in runs])
+        yield from repeat((rows[0]["doc_id"], pieces), rows[0]["copies"])
 
 
 def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

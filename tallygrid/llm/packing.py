@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.arrays import binary_array, expand, steps
+from tallygrid.llm.merging import PieceEncoder
 from tallygrid.llm.rows import ROW, text_or_empty, unwrap, with_ticket
-from tallygrid.llm.vocabulary import ID_TYPE, PieceEncoder, Vocabulary
+from tallygrid.llm.vocabulary import Vocabulary
 from tallygrid.storage.scratch import materialize_and_measure
 
 # One task packs about this many pieces together. Each such lot leaves about one sequence part empty.
 PIECES_PER_LOT = 8192
 
+# Ids are kept as training loaders read them: little-endian, unsigned, 32 bits each.
+ID_TYPE = "<u4"
+
 # The pattern engine of tiktoken gives up on runs of a million like characters.
 _MAX_NATIVE_CHARS = 500_000
 
@@ -132,12 +136,13 @@ def _cut(
     batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, end_id: int, length: int
 ) -> Iterator[pa.RecordBatch]:
     native = tiktoken.Encoding("bpe", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    end = np.array([end_id], ID_TYPE)
+    encoder, end = PieceEncoder(vocabulary), np.array([end_id], ID_TYPE)
 
     def tokenise(text: str) -> np.ndarray:
         if len(text) <= _MAX_NATIVE_CHARS:
             return native.encode_to_numpy(text, disallowed_special=())
-        return np.frombuffer(PieceEncoder(vocabulary).encode(regex.findall(vocabulary.pattern, text)), ID_TYPE)
+        pieces = pa.array((match[0] for match in regex.finditer(vocabulary.pattern, text)), pa.string())
+        return encoder.encode(pieces).flatten().to_numpy().astype(ID_TYPE)
 
     for batch in steps(batches, "text"):
         ids = [np.concatenate([tokenise(text), end]) for text in batch["text"].to_pylist()]

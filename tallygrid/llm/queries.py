@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import quotient
 from tallygrid.llm import bpe
 from tallygrid.llm.chat import rotate_perspectives
 from tallygrid.llm.exact_repeats import remove_exact_repeats
@@ -17,7 +16,7 @@ from tallygrid.llm.passages import remove_repeated_passages
 from tallygrid.llm.quality import assess_quality
 from tallygrid.llm.rows import span_bytes, text_bytes
 from tallygrid.llm.sharding import assign_shards
-from tallygrid.llm.vocabulary import ID_BYTES, Vocabulary, tokenizer_file
+from tallygrid.llm.vocabulary import Vocabulary, tokenizer_file
 from tallygrid.storage.scratch import materialize
 from tallygrid.storage.tables import load_table
 
@@ -76,11 +75,12 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Digests of each text's multilingual BPE ids, and of the bytes that they decode to."""
     vocabulary = Vocabulary.from_ranks_file(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_folder))
-    return bpe.decode(bpe.encode(_texts(spark, folder), vocabulary), vocabulary).select(
+    ids = F.col("ids")
+    return bpe.encode(_texts(spark, folder), vocabulary).select(
         "doc_id",
-        quotient(F.octet_length("ids"), ID_BYTES).alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(bpe.as_little_endian(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
     )
 
 

@@ -1,25 +1,16 @@
-"""Byte-level BPE vocabularies, and the merging of one pre-token's bytes into ids."""
+"""Byte-level BPE vocabularies, read from the files of public tokenizers."""
 
 from __future__ import annotations
 
 import base64
-import heapq
 import json
 import os
-import struct
 from dataclasses import dataclass
 from pathlib import Path
 
 # The split pattern of GPT-2: contractions, words, numbers, punctuation and white space.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Ids are kept as binary values, as training loaders read them: little-endian, unsigned, 32 bits each.
-ID_TYPE = "<u4"
-ID_BYTES = 4
-
-# A task remembers the ids of pre-tokens up to about this many characters in all.
-_CACHED_CHARACTERS = 5_000_000
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -59,49 +50,6 @@ class Vocabulary:
             tokens[rank] = token
         return tokens
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token: join the leftmost pair of lowest rank until no pair is a token."""
-        rank_of, size = self.ranks.get, len(piece)
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        # ``ends[start]`` closes the token at ``start``, or is 0 inside one; ``starts[end]`` opens it.
-        ends, starts = [*range(1, size + 1), 0], list(range(-1, size))
-        pairs = [
-            (rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None
-        ]
-        heapq.heapify(pairs)
-        while pairs:
-            _, start, middle, end = heapq.heappop(pairs)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], starts[end] = end, 0, start
-            if start and (rank := rank_of(piece[starts[start] : end])) is not None:
-                heapq.heappush(pairs, (rank, starts[start], start, end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heapq.heappush(pairs, (rank, start, end, ends[end]))
-        return [self.ranks[piece[start:end]] for start, end in enumerate(ends) if end]
-
-
-class PieceEncoder(dict):
-    """Encodes pre-tokens, remembering a bounded number of them."""
-
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
-        self._characters = 0
-
-    def __missing__(self, piece: str) -> bytes:
-        if self._characters > _CACHED_CHARACTERS:
-            self.clear()
-            self._characters = 0
-        self._characters += len(piece)
-        ids = self._vocabulary.merge(piece.encode())
-        packed = self[piece] = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
-
-    def encode(self, pieces: list[str]) -> bytes:
-        """The ids of the pre-tokens, one after the other."""
-        return b"".join(map(self.__getitem__, pieces))
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in ``folder``, or by default in the folder that the variable ``TOKENIZER_DIR`` names."""

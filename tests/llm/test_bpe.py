@@ -3,14 +3,17 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallygrid.llm import bpe, queries
-from tallygrid.llm.vocabulary import GPT2_PATTERN, ID_TYPE, Vocabulary, tokenizer_file
+from tallygrid.llm.merging import PieceEncoder
+from tallygrid.llm.vocabulary import GPT2_PATTERN, Vocabulary, tokenizer_file
 from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, folder_with, sample_documents, with_clashing_columns
 
@@ -26,7 +29,16 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def expected_ids(vocabulary):
     encoding = tiktoken.Encoding("test", pat_str=GPT2_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text or ""), ID_TYPE).tobytes()
+    return lambda text: encoding.encode_ordinary(text or "")
+
+
+@pytest.fixture(scope="module")
+def encoder(vocabulary):
+    return PieceEncoder(vocabulary)
+
+
+def digest(data):
+    return hashlib.sha256(data).hexdigest()
 
 
 @pytest.mark.parametrize("pattern", [GPT2_PATTERN, GROUPED_DIGITS], ids=["gpt2", "grouped digits"])
@@ -42,16 +54,17 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole(pattern, parts, stride
     assert sum(bpe.stitch(chunks, lengths, stride, compiled), []) == compiled.findall(text)
 
 
-@given(st.text("aehtnrsü日本", min_size=1, max_size=200))
-def test_merging_matches_tiktoken(vocabulary, expected_ids, word):
-    assert np.array(vocabulary.merge(word.encode()), ID_TYPE).tobytes() == expected_ids(word)
+@given(st.lists(st.tuples(st.text("aehtnrsü日本", min_size=1, max_size=30), st.sampled_from([1, 1, 3, 40]))))
+def test_merging_short_and_long_words_matches_tiktoken(encoder, expected_ids, repeated):
+    words = [word * times for word, times in repeated]
+    assert encoder.encode(pa.array(words, pa.string())).to_pylist() == list(map(expected_ids, words))
 
 
 def test_the_query_matches_tiktoken_on_samples_and_odd_rows(spark, data_dir, tmp_path, expected_ids):
     unbroken = [(5000, "x" * 70_000), (5001, " " * 70_000 + "end"), (5002, "a😀" * 40_000)]
     rows = [*sample_documents(data_dir / "sf0.001"), *ODD_DOCUMENTS, *unbroken]
     expected = [
-        (doc_id, len(ids) // 4, *(hashlib.sha256(data).hexdigest() for data in (ids, (text or "").encode())))
+        (doc_id, len(ids), digest(np.array(ids, "<u4")), digest((text or "").encode()))
         for doc_id, text in rows
         for ids in [expected_ids(text)]
     ]
@@ -61,10 +74,10 @@ def test_the_query_matches_tiktoken_on_samples_and_odd_rows(spark, data_dir, tmp
 @pytest.mark.usefixtures("as_if_large")
 def test_tiny_chunks_change_no_id(spark, vocabulary, expected_ids):
     encoded = bpe.encode(with_clashing_columns(documents(spark, ODD_DOCUMENTS)), vocabulary, 23, 9)
-    assert bag(encoded) == bag((doc_id, expected_ids(text)) for doc_id, text in ODD_DOCUMENTS)
+    expected = [(doc_id, *expected_ids(text)) for doc_id, text in ODD_DOCUMENTS]
+    assert bag((doc_id, *ids) for doc_id, ids in encoded.collect()) == bag(expected)
 
 
 def test_decoding_gives_raw_bytes_and_skips_unknown_ids(spark, vocabulary):
-    ids = np.array([vocabulary.ranks[b"\xc3"], 10**6], ID_TYPE).tobytes()
-    decoded = bpe.decode(frame(spark, "ids binary", [(ids,), (None,)]), vocabulary)
-    assert [row.decoded for row in decoded.collect()] == [b"\xc3", b""]
+    rows = frame(spark, "ids array<int>", [([vocabulary.ranks[b"\xc3"], 10**6, -1, None],), (None,)])
+    assert rows.select(bpe.decode(F.col("ids"), vocabulary)).collect() == [(b"\xc3",), (None,)]

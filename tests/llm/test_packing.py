@@ -12,8 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tallygrid.llm import packing, queries
-from tallygrid.llm.packing import Capacity, assemble_sequences, best_fit, cut_pieces, pack
-from tallygrid.llm.vocabulary import ID_TYPE, Vocabulary, tokenizer_file
+from tallygrid.llm.packing import ID_TYPE, Capacity, assemble_sequences, best_fit, cut_pieces, pack
+from tallygrid.llm.vocabulary import Vocabulary, tokenizer_file
 from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, folder_with, sample_documents, with_clashing_columns
 
