@@ -59,7 +59,7 @@ class LabelSearch:
     """
 
     def __init__(self, links: DataFrame, seeds: DataFrame, rounds_kept: int = 1) -> None:
-        start = _offer(F.col("label").cast("bigint"), F.lit(0), F.lit(None).cast("bigint"), 0)
+        start = _offer("label", "0", "NULL")
         self._recent = seeds.select(F.col("id").cast("bigint"), start.alias("state"))
         self._links = links.withColumn("to_beat", F.lit(None).cast(self._recent.dtypes[1][1]))
         self._rounds_kept = rounds_kept
@@ -84,21 +84,21 @@ class LabelSearch:
     @property
     def frontier(self) -> DataFrame:
         """The ``id`` and new ``state`` of each vertex that the last round changed, and its ``old_label``."""
-        return self._recent.where(F.col("state.round_no") == self.round_no)
+        return self._recent.where("state.is_new")
 
     def advance(self) -> int:
         """Run one round, and return the number of vertices that it changed."""
         senders = self.frontier.select(F.col("id").alias("src"), "state.label", "state.hops")
         self.round_no += 1
-        state = _offer(F.col("label"), F.col("hops") + F.col("length"), F.col("via"), self.round_no)
+        state = _offer("label", "hops + length", "via")
         offers = self._pinned.join(senders).where(fails(F.col("to_beat") < state))
-        rivals = offers.select("dst", state, "to_beat.label").union(self._recent.select("id", "state", "state.label"))
+        rivals = offers.select("dst", state, "to_beat.label").union(self._held().select("*", "state.label"))
         best = (
             rivals.toDF("id", "state", "old_label")
             .groupBy("id")
             .agg(F.min("state").alias("state"), F.min("old_label").alias("old_label"))
         )
-        is_new = F.col("state.round_no") == self.round_no
+        is_new = F.col("state.is_new")
         self._recent, seen = self._rounds.save_and_measure(
             best, n_new=F.count_if(is_new), n_idle=F.count_if(~is_new), best=F.min(F.when(is_new, F.col("state")))
         )
@@ -106,16 +106,19 @@ class LabelSearch:
         # Setting states aside costs a shuffle of the links, so it waits until they have cost as much.
         self._idle_rows_moved += seen["n_idle"]
         if 0 < 4 * seen["n_new"] <= seen["n_idle"] and 2 * self._idle_rows_moved >= self._n_links:
-            self._set_aside(_offer(F.lit(seen["best"].label), F.lit(seen["best"].hops + 1), F.lit(None), 0))
+            self._set_aside(_offer(seen["best"].label, seen["best"].hops + 1, "NULL"))
         return seen["n_new"]
 
     def result(self) -> DataFrame:
         """The ``id, label, hops, parent`` of each vertex that has been reached so far."""
-        states = union_all(*self._at_rest, self._recent.select("id", "state"))
-        return group_min(states, "id", "state").select("id", "state.*").drop("round_no")
+        states = union_all(*self._at_rest, self._held())
+        return group_min(states, "id", "state").select("id", "state.*").drop("is_new")
+
+    def _held(self) -> DataFrame:
+        return self._recent.select("id", F.col("state").withField("is_new", F.lit(False)).alias("state"))
 
     def _set_aside(self, best_possible: Column) -> None:
-        self._at_rest.append(self._rests.save(self._recent.select("id", "state")))
+        self._at_rest.append(self._rests.save(self._held()))
         links = lookup(self._links, self._at_rest[-1].withColumnRenamed("id", "dst"), "dst", "left")
         links = links.withColumn("to_beat", F.least("to_beat", "state")).drop("state")
         self._pin(links.where(fails(F.col("to_beat") < best_possible)))
@@ -146,7 +149,6 @@ def _doubled(jumps: DataFrame) -> DataFrame:
     )
 
 
-def _offer(label: Column, hops: Column, parent: Column, round_no: int) -> Column:
-    """States compare field by field. The round comes last, so an equal offer never wins."""
-    fields = {"label": label.cast("bigint"), "hops": hops, "parent": parent.cast("bigint"), "round_no": F.lit(round_no)}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+def _offer(label: str | int, hops: str | int, parent: str) -> Column:
+    """States compare field by field. ``is_new`` comes last, so an offer loses to an equal state."""
+    return F.expr(f"struct(bigint({label}) AS label, {hops} AS hops, bigint({parent}) AS parent, true AS is_new)")
