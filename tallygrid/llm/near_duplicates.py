@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallygrid.llm.rows import KEY, keyed, text_or_empty, unwrap
+from tallygrid.llm.rows import KEY, growing, keyed, text_or_empty, unwrap
 from tallygrid.llm.signatures import SETS, SKETCHES, MinHashRule, full_sets, link_tile, sketch
 from tallygrid.operators.graph.components import connected_components, rename
 from tallygrid.operators.skew import HotKeys, lookup
@@ -38,7 +38,7 @@ def find_near_duplicates(documents: DataFrame, rule: MinHashRule = MinHashRule()
         originals, copies = _fold_copies(sketches.where("doc IS NOT NULL AND n_shingles > 0"), scratch)
         members = _shared_buckets(originals, scratch)
         crowds = scratch.save(members.drop("bucket").distinct())
-        wanted = texts.join(crowds.select("doc"), "doc", "left_semi").distinct()
+        wanted = texts.join(growing(crowds.select("doc")), "doc", "left_semi").distinct()
         sets = scratch.save(wanted.mapInArrow(partial(full_sets, rule=rule), SETS))
 
         sizes = crowds.where("doc <> leader").groupBy("leader").agg(F.ceil(_room()).alias("n_tiles"))
@@ -77,7 +77,7 @@ def _shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     members = sketches.select("doc", "n_shingles", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc").alias("leader"), F.count("*").alias("load"))
     buckets = scratch.save(buckets.where("load > 1"))
-    return scratch.save(HotKeys.among(buckets, "bucket").join(members, buckets.drop("load")))
+    return scratch.save(HotKeys.among(buckets, "bucket").join(members, growing(buckets.drop("load"))))
 
 
 def _room() -> Column:

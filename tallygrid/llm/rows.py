@@ -50,6 +50,11 @@ def unwrap(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(fields | {name: F.col(f"new_{name}").alias(name) for name in columns}).values())
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that a trial run joins it as the full run must."""
+    return table.hint("merge")
+
+
 def with_ticket(rows: DataFrame, *identity: str | Column) -> DataFrame:
     """Add ``ticket``, a hash of the ``identity`` columns by which rows can be dealt out evenly.
 
