@@ -85,7 +85,7 @@ def _repeated_spans(strings: DataFrame, window: int, grams: Sequence[int], scrat
     )
     if seen["n_crowded"]:
         crowded = kinds.where(is_crowded).withColumnsRenamed(dict(zip(_SEGMENT_KEY, KEY)))
-        spans = spans.union(_repeated_spans(crowded, window, longer, scratch))
+        spans = spans.union(scratch.save(_repeated_spans(crowded, window, longer, scratch)))
     placed = hot.join(suspects, scratch.save(spans), also_on=["digest"])
     ends = [(F.col("origin") + F.col(end)).alias(end) for end in ("start", "end")]
     return _merge_spans(placed.select(*KEY, *ends))
