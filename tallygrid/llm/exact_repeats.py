@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.anchors import SEGMENTS, cut_segments
 from tallygrid.llm.arrays import flat_bytes, merge_ranges, steps
-from tallygrid.llm.rows import KEY, ROW, SPANS, keyed, keyed_bytes, text_bytes, unwrap, without_spans
+from tallygrid.llm.rows import KEY, ROW, SPANS, growing, keyed, keyed_bytes, text_bytes, unwrap, without_spans
 from tallygrid.llm.suffix_array import permuted_lcp, suffix_array
 from tallygrid.operators.skew import HotKeys
 from tallygrid.storage.scratch import Scratch
@@ -51,7 +51,7 @@ def remove_exact_repeats(documents: DataFrame, window: int = 400) -> DataFrame:
         per_document = scratch.save(spans.groupBy(*KEY).agg(listed))
         scratch.keep_last()
     removed = F.coalesce("spans", F.array().cast(SPANS))
-    joined = keyed(documents).join(per_document, list(KEY), "left")
+    joined = keyed(documents).join(growing(per_document), list(KEY), "left")
     return unwrap(joined, removed=removed, kept_bytes=without_spans(text_bytes(f"{ROW}.text"), removed))
 
 
@@ -71,7 +71,7 @@ def _repeated_spans(strings: DataFrame, window: int, grams: Sequence[int], scrat
             .where(F.col("seen") > 1)
         )
         hot = HotKeys.among(anchors, "anchor")
-        suspects = scratch.save(hot.join(segments, anchors.drop("seen")))
+        suspects = scratch.save(hot.join(segments, growing(anchors.drop("seen"))))
 
     is_crowded = (F.col("load") > SEGMENTS_PER_ANCHOR) & F.lit(bool(longer))
     kinds, seen = scratch.save_and_measure(_fetch(suspects, strings), n_crowded=F.count_if(is_crowded))
@@ -101,7 +101,7 @@ def _fetch(segments: DataFrame, strings: DataFrame) -> DataFrame:
     cut = F.substr("data", (F.col("origin") + 1).cast("int"), F.col("size").cast("int"))
     return (
         strings.select(*KEY, "data")
-        .join(wanted, list(KEY))
+        .join(growing(wanted), list(KEY))
         .select("data", F.inline("kinds"))
         .select(*_SEGMENT_KEY, "load", "copies", cut.alias("data"))
         .distinct()
