@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
 from tallygrid.llm.passage_check import PassageRule, confirmed_spans
-from tallygrid.llm.rows import KEY, ROW, SPANS, keyed, keyed_bytes, unwrap, without_spans
+from tallygrid.llm.rows import KEY, ROW, SPANS, keyed, keyed_bytes, unwrap, without_mass_repeats, without_spans
 from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
 
@@ -38,7 +38,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     the source's excerpt is sent to the document and compared with it exactly. Nothing is cut without
     that check, but a passage can be missed if too few of its min-hashes first occur in one source.
     """
-    strings = keyed_bytes(documents)
+    strings = without_mass_repeats(keyed_bytes(documents), "doc")
     with Scratch(documents.sparkSession, "passages") as scratch:
         candidates = scratch.save(_overlapping(_collisions(strings, rule, scratch), rule.agreeing))
         excerpts = scratch.save(_excerpts(candidates, strings))
@@ -76,7 +76,7 @@ def _collisions(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> Data
     is_source = F.col("doc") == F.col("source")
     place = F.struct(*(F.col(old).alias(new) for old, new in zip(("variant", "first_start", "end"), _EXCERPT[1:])))
     firsts = shared.where(is_source).groupBy("minhash").agg(F.min(place).alias("place"))
-    return hot.join(shared.where(~is_source), scratch.save(firsts.select("minhash", "place.*"))).distinct()
+    return hot.join(shared.where(~is_source), scratch.save(firsts.select("minhash", "place.*")))
 
 
 def _overlapping(collisions: DataFrame, agreeing: int) -> DataFrame:

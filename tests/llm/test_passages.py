@@ -94,10 +94,10 @@ def test_every_exact_repeat_in_the_samples_goes_and_unrelated_documents_stay(spa
 @pytest.mark.usefixtures("as_if_large")
 def test_a_passage_in_every_document_takes_linear_work_and_stays_once(spark):
     passage = prose(1, 60)
-    rows = [(n, f"{passage} {prose(100 + n, 8)}") for n in range(600)]
+    rows = [(n, f"{passage} {prose(100 + n, 8)}") for n in [*range(600), *[0, 1] * 150]]
     with rows_shuffled(spark) as shuffled:
         found = remove_repeated_passages(with_clashing_columns(documents(spark, rows))).collect()
-    assert bag(row[:2] for row in found) == bag([rows[0], *((n, prose(100 + n, 8)) for n in range(1, 600))])
+    assert bag(row[:2] for row in found) == bag((n, prose(100 + n, 8) if n else text) for n, text in rows)
     assert {(row.candidates, row.Excerpt, row["a.b"]) for row in found} == {("candidates", "Excerpt", "a.b")}
     assert max(shuffled) < 40 * len(rows)
 
