@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
 from tallygrid.llm.passage_check import PassageRule, confirmed_spans
-from tallygrid.llm.rows import KEY, ROW, SPANS, keyed, keyed_bytes, unwrap, without_mass_repeats, without_spans
+from tallygrid.llm.rows import KEY, ROW, SPANS, growing, keyed, keyed_bytes, unwrap, without_mass_repeats, without_spans
 from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
 
@@ -54,7 +54,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     data = F.col(ROW)["text"].cast("binary")
     # Being marked as nondeterministic keeps the optimizer from running the check once per use.
     removed = confirm.asNondeterministic()(F.when(F.col("candidates").isNotNull(), data), "candidates")
-    checked = keyed(documents).join(per_document, list(KEY), "left").select(ROW, removed.alias("removed"))
+    checked = keyed(documents).join(growing(per_document), list(KEY), "left").select(ROW, removed.alias("removed"))
     return unwrap(checked, text=without_spans(data, F.col("removed")).cast("string"), removed=F.col("removed"))
 
 
@@ -71,7 +71,7 @@ def _collisions(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> Data
             .where(F.col("source") < F.col("latest"))
         )
         hot = HotKeys.among(holders, "minhash")
-        shared = scratch.save(hot.join(windows, holders.select("minhash", "source")))
+        shared = scratch.save(hot.join(windows, growing(holders.select("minhash", "source"))))
 
     is_source = F.col("doc") == F.col("source")
     place = F.struct(*(F.col(old).alias(new) for old, new in zip(("variant", "first_start", "end"), _EXCERPT[1:])))
@@ -118,7 +118,7 @@ def _excerpts(candidates: DataFrame, strings: DataFrame) -> DataFrame:
     excerpt = F.substr("data", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
     return (
         strings.toDF(*_SOURCE, "data")
-        .join(wanted, list(_SOURCE))
+        .join(growing(wanted), list(_SOURCE))
         .select(*_SOURCE, "data", F.inline("ranges"))
         .select(*_EXCERPT, excerpt.alias("excerpt"))
         .distinct()
