@@ -9,15 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallygrid.plans.catalog import SCHEMAS
-
 
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of ``sql`` with the folder's tables registered under their names."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
