@@ -1,12 +1,11 @@
 """Quality rules against SQL and against made-up texts that each break one rule."""
 
-import duckdb
 import pytest
 
 from tallygrid.llm import queries
 from tallygrid.llm.quality import Rule, assess_quality, drop_low_quality
 from tallygrid.llm.queries_sql import QUALITY_RULES
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_DOCUMENTS, documents, folder_with, prose, sample_documents, with_clashing_columns
 
 BREAKING = {
@@ -27,9 +26,7 @@ def test_counts_and_verdicts_match_sql(spark, data_dir, tmp_path):
     windows = ["a a a", "a a a a", "a b c a b c", "a b A a b a", "a b a b a x", "a\r\na\na\n\n\n"]
     rows = [*sample_documents(data_dir / "sf0.001"), *ODD_DOCUMENTS, *enumerate([*BREAKING.values(), *windows], 5000)]
     folder = folder_with(tmp_path, rows)
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet/*.parquet").to_view("documents")
-        assert_same_rows(queries.quality_rules(spark, folder), connection.sql(QUALITY_RULES).to_arrow_table())
+    assert_same_rows(queries.quality_rules(spark, folder), run_sql(folder, QUALITY_RULES))
 
 
 def test_each_rule_is_named_when_it_alone_is_broken(spark):
@@ -49,6 +46,7 @@ def test_a_table_of_ones_own_is_compiled(spark):
 def test_the_filter_splits_each_text_once_without_python_or_a_shuffle(spark, data_dir, capsys):
     drop_low_quality(queries.table(spark, str(data_dir / "sf0.001"), "documents")).explain()
     plan = capsys.readouterr().out
+    # One search each finds the words, the symbols and the words with a letter.
     assert plan.count("regexp_extract_all(coalesce(text") == 3
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow"))
 
