@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallygrid.llm.arrays import byte_lengths, expand, merge_ranges, scramble, step_bounds
+from tallygrid.llm.arrays import byte_lengths, expand, merge_ranges, scramble, step_bounds, steps
 from tallygrid.llm.words import Words
 
+# Byte ranges of a text. One without a fingerprint is confirmed; one with it is a passage yet to be looked up.
+RANGES = "doc bigint, variant bigint, start int, end int, fingerprint bigint"
+
 _PASSAGES_PER_STEP = 8192
 
 
@@ -39,40 +43,57 @@ class PassageRule:
         return self.words - self.shingle_words + 1
 
 
-def confirmed_spans(texts: pa.Array, candidates: pa.Array, rule: PassageRule) -> pa.Array:
-    """For each text, the sorted byte ranges that near-duplicate passages cover.
+def check_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """Turn ``doc, variant, data, candidates, stretches`` rows into their ``RANGES``.
 
-    A text's candidates are structs: the bytes from ``start`` to ``end`` may repeat ``excerpt``.
+    A candidate says that the bytes from ``start`` to ``end`` may repeat ``excerpt``, and the ranges that
+    its near-duplicate passages cover are confirmed. A stretch says that the passages which begin from
+    ``first_start`` to ``last_start`` may occur elsewhere word for word. Each of those gets a fingerprint
+    unless an excerpt holds it, so the first occurrence of a passage always gets one.
     """
-    parts = [_confirm(texts[a:b], candidates[a:b], rule) for a, b in step_bounds(byte_lengths(texts))]
-    return pa.concat_arrays(parts)
-
-
-def _confirm(texts: pa.Array, candidates: pa.Array, rule: PassageRule) -> pa.Array:
-    words, listed = Words.of(texts), candidates.flatten()
-    shingles = words.shingles(rule.shingle_words)
-    rows = np.repeat(np.arange(len(texts)), candidates.value_lengths().fill_null(0).to_numpy())
-    firsts, stops = (
-        np.searchsorted(words.starts, words.origins[rows] + listed.field(edge).to_numpy())
-        for edge in ("start", "end")
-    )
-    excerpts, found = listed.field("excerpt"), [np.empty((2, 0), np.int64)]
+    for batch in steps(batches, "data"):
+        words = Words.of(batch["data"])
+        shingles = words.shingles(rule.shingle_words)
+        firsts, stops, is_quoted = _confirm(words, shingles, batch["candidates"], rule)
+        yield _as_ranges(batch, words, firsts, stops, pa.nulls(len(firsts), pa.int64()))
+
+        _, firsts, lasts = _word_places(words, batch["stretches"], "first_start", "last_start")
+        starts, _ = expand(firsts, lasts + 1)
+        starts = starts[~is_quoted[starts]]
+        yield _as_ranges(batch, words, starts, starts + rule.words, _fingerprints(shingles, starts, rule))
+
+
+def _word_places(words: Words, lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
+    """The text of each listed struct, and for each of its byte offsets the first word from there on."""
+    rows, listed = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
+    offsets = (words.origins[rows] + listed.field(name).to_numpy() for name in fields)
+    return rows, *(np.searchsorted(words.starts, offset) for offset in offsets)
+
+
+def _confirm(words: Words, shingles: np.ndarray, candidates: pa.Array, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """The ranges of enough words that near duplicates cover, and the words at which an exact one begins."""
+    rows, firsts, stops = _word_places(words, candidates, "start", "end")
+    excerpts, found = candidates.flatten().field("excerpt"), [np.empty((2, 0), np.int64)]
+    is_quoted = np.zeros(len(shingles), bool)
     for a, b in step_bounds(byte_lengths(excerpts) + words.ends[stops - 1] - words.starts[firsts]):
         places, pairs = expand(firsts[a:b], stops[a:b] - rule.shingle_words + 1)
-        heads, tails = _shared_stretches(shingles[places], pairs, Words.of(excerpts[a:b]), rule)
+        heads, tails, exact = _near_repeats(shingles[places], pairs, Words.of(excerpts[a:b]), rule)
+        is_quoted[places[exact]] = True
         # Adding the row keeps the ranges of neighbouring texts from touching.
         shift = rows[a:b][pairs[heads]]
         found.append(merge_ranges(places[heads] + shift, places[tails] + rule.shingle_words + shift))
-    return _as_byte_ranges(words, *merge_ranges(*np.concatenate(found, axis=1)), rule.words)
+    firsts, stops = merge_ranges(*np.concatenate(found, axis=1))
+    shift = np.searchsorted(words.offsets + np.arange(len(words.offsets)), firsts, side="right") - 1
+    long_enough = stops - firsts >= rule.words
+    return (firsts - shift)[long_enough], (stops - shift)[long_enough], is_quoted
 
 
-def _shared_stretches(
-    own: np.ndarray, pairs: np.ndarray, excerpts: Words, rule: PassageRule
-) -> tuple[np.ndarray, np.ndarray]:
+def _near_repeats(own: np.ndarray, pairs: np.ndarray, excerpts: Words, rule: PassageRule) -> tuple[np.ndarray, ...]:
     """The first and last shared shingle of each passage of ``own`` that its excerpt nearly repeats.
 
     ``pairs`` names the excerpt of each shingle. A passage is laid against the excerpt so that its
-    first shared shingle lines up, and failing that so that its last one does.
+    first shared shingle lines up, and failing that so that its last one does. The third result is the
+    starts of the passages that are repeated word for word.
     """
     width = rule.shingles
     places, sources = expand(excerpts.offsets[:-1], excerpts.offsets[1:] - rule.shingle_words + 1)
@@ -88,14 +109,16 @@ def _shared_stretches(
     limits = np.searchsorted(sources, np.arange(len(excerpts.offsets)))
     lowest, highest = limits[pairs[starts]], limits[pairs[starts] + 1] - width
     own_passages, other_passages = sliding_window_view(own, width), sliding_window_view(other, width)
-    is_confirmed = np.zeros(len(starts), bool)
+    is_confirmed, is_exact = np.zeros((2, len(starts)), bool)
     for pivots in (heads, tails):
         aligned = np.clip(partner[pivots] - (pivots - starts), lowest, highest)
         pending = np.flatnonzero(~is_confirmed)
         for part in np.array_split(pending, len(pending) // _PASSAGES_PER_STEP + 1):
-            similarity = _jaccard(own_passages[starts[part]], other_passages[aligned[part]])
-            is_confirmed[part] = similarity >= rule.similarity
-    return heads[is_confirmed], tails[is_confirmed]
+            left, right = own_passages[starts[part]], other_passages[aligned[part]]
+            differs = (left != right).any(axis=1)
+            is_confirmed[part] = is_exact[part] = ~differs
+            is_confirmed[part[differs]] = _jaccard(left[differs], right[differs]) >= rule.similarity
+    return heads[is_confirmed], tails[is_confirmed], starts[is_exact]
 
 
 def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -104,20 +127,30 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     def n_distinct(sets: np.ndarray) -> np.ndarray:
         return 1 + np.count_nonzero(np.diff(np.sort(sets)), axis=1)
 
-    similarity, differs = np.ones(len(left)), (left != right).any(axis=1)
-    left, right = left[differs], right[differs]
     union = n_distinct(np.hstack([left, right]))
-    similarity[differs] = (n_distinct(left) + n_distinct(right) - union) / union
-    return similarity
+    return (n_distinct(left) + n_distinct(right) - union) / union
 
 
-def _as_byte_ranges(words: Words, firsts: np.ndarray, stops: np.ndarray, min_words: int) -> pa.Array:
-    """List the ranges of enough words by text, each with the white space that follows it."""
-    long_enough = stops - firsts >= min_words
-    all_rows = np.arange(len(words.offsets))
-    rows = np.searchsorted(words.offsets + all_rows, firsts[long_enough], side="right") - 1
-    firsts, stops = firsts[long_enough] - rows, stops[long_enough] - rows
+def _fingerprints(shingles: np.ndarray, starts: np.ndarray, rule: PassageRule) -> pa.Array:
+    """A hash of the passage at each start, from shingles that together hold all its words."""
+    combined = shingles[starts + rule.shingles - 1]
+    for shift in range(0, rule.shingles - 1, rule.shingle_words):
+        combined = scramble(combined) + shingles[starts + shift]
+    return pa.array(combined.view(np.int64))
+
+
+def _as_ranges(
+    batch: pa.RecordBatch, words: Words, firsts: np.ndarray, stops: np.ndarray, fingerprints: pa.Array
+) -> pa.RecordBatch:
+    """Ranges of words as ``RANGES``, each with the white space that follows it."""
+    rows = np.searchsorted(words.offsets, firsts, side="right") - 1
     ends = np.minimum(np.append(words.starts, words.origins[-1])[stops], words.origins[rows + 1] - 1)
-    origins = words.origins[rows]
-    spans = pa.StructArray.from_arrays([words.starts[firsts] - origins, ends - origins], ["start", "end"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows, all_rows).astype(np.int32), spans)
+    return pa.record_batch(
+        {
+            "doc": batch["doc"].take(rows),
+            "variant": batch["variant"].take(rows),
+            "start": (words.starts[firsts] - words.origins[rows]).astype(np.int32),
+            "end": (ends - words.origins[rows]).astype(np.int32),
+            "fingerprint": fingerprints,
+        }
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
-from tallygrid.llm.passage_check import PassageRule, confirmed_spans
+from tallygrid.llm.passage_check import RANGES, PassageRule, check_passages
 from tallygrid.llm.rows import KEY, ROW, SPANS, growing, keyed, keyed_bytes, unwrap, without_mass_repeats, without_spans
 from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
@@ -35,44 +35,71 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
     Each compact window is paired with the first window of the corpus that has its min-hash, so the
     work stays linear however often a passage occurs. Where enough such pairs overlap on both sides,
-    the source's excerpt is sent to the document and compared with it exactly. Nothing is cut without
-    that check, but a passage can be missed if too few of its min-hashes first occur in one source.
+    the source's excerpt is sent to the document and compared with it exactly. The first holder need not
+    be the true source, so the passages whose min-hashes are all shared, and which no excerpt holds, are
+    then looked up by fingerprint. Hence no word-for-word repeat is ever missed. An edited one can be,
+    if too few of its min-hashes first occur in one source.
     """
     strings = without_mass_repeats(keyed_bytes(documents), "doc")
     with Scratch(documents.sparkSession, "passages") as scratch:
-        candidates = scratch.save(_overlapping(_collisions(strings, rule, scratch), rule.agreeing))
-        excerpts = scratch.save(_excerpts(candidates, strings))
-        quoted = find_hot_keys(candidates, "source").join(candidates, excerpts, also_on=_EXCERPT[1:])
-        listed = F.collect_list(F.struct("start", "end", "excerpt")).alias("candidates")
-        per_document = scratch.save(quoted.groupBy(*KEY).agg(listed))
+        suspects, _ = scratch.advance(_suspects(strings, rule, scratch))
+        checked = strings.join(growing(suspects), list(KEY)).mapInArrow(partial(check_passages, rule=rule), RANGES)
+        ranges, _ = scratch.advance(checked)
+        spans = scratch.save(_as_spans(_repeated(ranges, scratch)))
         scratch.keep_last()
 
-    @F.arrow_udf(SPANS)
-    def confirm(texts: pa.Array, suspects: pa.Array) -> pa.Array:
-        return confirmed_spans(texts, suspects, rule)
+    data, removed = F.col(ROW)["text"].cast("binary"), F.coalesce("spans", F.array().cast(SPANS))
+    marked = keyed(documents).join(growing(spans), list(KEY), "left")
+    return unwrap(marked, text=without_spans(data, removed).cast("string"), removed=removed)
 
-    data = F.col(ROW)["text"].cast("binary")
-    # Being marked as nondeterministic keeps the optimizer from running the check once per use.
-    removed = confirm.asNondeterministic()(F.when(F.col("candidates").isNotNull(), data), "candidates")
-    checked = keyed(documents).join(growing(per_document), list(KEY), "left").select(ROW, removed.alias("removed"))
-    return unwrap(checked, text=without_spans(data, F.col("removed")).cast("string"), removed=F.col("removed"))
 
-
-def _collisions(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
-    """Each window whose min-hash an earlier document has, beside the first window that has it."""
+def _suspects(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
+    """The documents to check, each with its lists of ``candidates`` and ``stretches``; one may be null."""
     builder = partial(
         compact_windows, n_hashes=rule.n_hashes, passage_words=rule.words, shingle_words=rule.shingle_words
     )
-    with Scratch(strings.sparkSession, "windows") as passing:
-        windows = passing.save(strings.mapInArrow(builder, WINDOWS))
-        holders = passing.save(
-            windows.groupBy("minhash")
-            .agg(F.min("doc").alias("source"), F.max("doc").alias("latest"), F.count("*").alias("load"))
-            .where(F.col("source") < F.col("latest"))
-        )
-        hot = HotKeys.among(holders, "minhash")
-        shared = scratch.save(hot.join(windows, growing(holders.select("minhash", "source"))))
+    shared, hot = _shared(scratch.save(strings.mapInArrow(builder, WINDOWS)), "minhash", scratch)
+    shared, _ = scratch.advance(shared)
+    with scratch.superseding():
+        stretches = scratch.save(_wholly_shared(shared, rule.n_hashes))
+        candidates = scratch.save(_overlapping(_collisions(shared, hot, scratch), rule.agreeing))
+    excerpts = scratch.save(_excerpts(candidates, strings))
+    quoted = find_hot_keys(candidates, "source").join(candidates, excerpts, also_on=_EXCERPT[1:])
+    listed = F.collect_list(F.struct("start", "end", "excerpt")).alias("candidates")
+    return quoted.groupBy(*KEY).agg(listed).join(stretches, list(KEY), "full")
+
+
+def _shared(rows: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, HotKeys]:
+    """The rows whose ``key`` several documents have, with the first of them as ``source``; and the hot keys."""
+    holders = scratch.save(
+        rows.groupBy(key)
+        .agg(F.min("doc").alias("source"), F.max("doc").alias("latest"), F.count("*").alias("load"))
+        .where(F.col("source") < F.col("latest"))
+    )
+    hot = HotKeys.among(holders, key)
+    return hot.join(rows, growing(holders.select(key, "source"))), hot
+
+
+def _wholly_shared(shared: DataFrame, n_hashes: int) -> DataFrame:
+    """Each document's ``stretches``: the intervals of starts where shared windows of all hash functions overlap."""
+    by_start = Window.partitionBy(*KEY).orderBy("at", F.desc("change"))
+    depth = F.sum("change").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        shared.select(*KEY, _interval_edges())
+        .withColumns({"depth": depth, "last_start": F.lead("at").over(by_start)})
+        .where(F.col("depth") >= n_hashes)
+        .groupBy(*KEY)
+        .agg(F.collect_list(F.struct(F.col("at").alias("first_start"), "last_start")).alias("stretches"))
+    )
+
 
+def _interval_edges() -> Column:
+    """Two rows for a window's interval of starts: ``at`` each end, the ``change`` in the number of open ones."""
+    return F.stack(F.lit(2), "first_start", F.lit(1), "last_start", F.lit(-1)).alias("at", "change")
+
+
+def _collisions(shared: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
+    """Each window whose min-hash an earlier document has, beside the first window that has it."""
     is_source = F.col("doc") == F.col("source")
     place = F.struct(*(F.col(old).alias(new) for old, new in zip(("variant", "first_start", "end"), _EXCERPT[1:])))
     firsts = shared.where(is_source).groupBy("minhash").agg(F.min(place).alias("place"))
@@ -92,13 +119,12 @@ def _overlapping(collisions: DataFrame, agreeing: int) -> DataFrame:
     reach = F.max(most_shift).over(by_shift.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (least_shift > reach), least_shift)
 
-    events = F.stack(F.lit(2), "first_start", F.lit(1), "last_start", F.lit(-1)).alias("at", "change")
     by_start = Window.partitionBy(*pairing, "alignment").orderBy("at", F.desc("change"))
     return (
         collisions.withColumn("section", quotient(F.col("first_start"), SECTION_BYTES))
         .withColumn("opening", opening)
         .withColumn("alignment", F.max("opening").over(by_shift))
-        .select("*", events)
+        .select("*", _interval_edges())
         .withColumn("depth", F.sum("change").over(by_start))
         .groupBy(*pairing, "alignment")
         .agg(
@@ -123,3 +149,24 @@ def _excerpts(candidates: DataFrame, strings: DataFrame) -> DataFrame:
         .select(*_EXCERPT, excerpt.alias("excerpt"))
         .distinct()
     )
+
+
+def _repeated(ranges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The confirmed ranges, and the passages whose fingerprint an earlier document has."""
+    is_confirmed = F.col("fingerprint").isNull()
+    shared, _ = _shared(ranges.where(~is_confirmed), "fingerprint", scratch)
+    return ranges.where(is_confirmed).union(shared.where(F.col("doc") > F.col("source")).select(*ranges.columns))
+
+
+def _as_spans(ranges: DataFrame) -> DataFrame:
+    """The union of each document's ranges, as sorted ``spans`` that neither overlap nor touch."""
+    by_start = Window.partitionBy(*KEY).orderBy("start")
+    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.withColumn("opening", F.when(reach.isNull() | (F.col("start") > reach), F.col("start")))
+        .withColumn("start", F.max("opening").over(by_start))
+        .groupBy(*KEY, "start")
+        .agg(F.max("end").alias("end"))
+        .groupBy(*KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).cast(SPANS).alias("spans"))
+    )

@@ -42,6 +42,12 @@ def covered_by_earlier(rows, width):
     return covered
 
 
+def words_cut(text, spans):
+    """The places of the words that the byte ranges cover."""
+    data = text.encode()
+    return {place for span in spans for place in range(*(len(data[:edge].split()) for edge in span))}
+
+
 @given(st.lists(st.integers(1, 10**6), unique=True, max_size=80), st.integers(1, 12))
 def test_wide_nodes_are_the_top_of_the_cartesian_tree(values, width):
     nodes = wide_nodes(np.array(values, np.uint64) << np.uint64(32), width)
@@ -85,12 +91,29 @@ def test_every_exact_repeat_in_the_samples_goes_and_unrelated_documents_stay(spa
     rows = sample_documents(data_dir / "sf0.01")
     texts, repeated, related = dict(rows), covered_by_earlier(rows, 50), covered_by_earlier(rows, 20)
     for row in queries.substring_dedup(spark, str(data_dir / "sf0.01")).collect():
-        data = texts[row.doc_id].encode()
-        cut = {place for span in row.removed for place in range(*(len(data[:edge].split()) for edge in span))}
+        cut = words_cut(texts[row.doc_id], row.removed)
         assert repeated[row.doc_id] <= cut
         assert len(cut) <= 2 * len(related[row.doc_id])
 
 
+def test_a_repeat_goes_although_its_min_hashes_first_occur_in_a_shorter_quote(spark):
+    passage = prose(1, 50)
+    quote = passage.rsplit(" ", 1)[0]
+    earlier = [(1, f"{quote} {prose(2, 1)}"), (2, f"{prose(3, 20)} {passage}")]
+    found = remove_repeated_passages(documents(spark, [*earlier, (3, f"{passage} {prose(4, 20)}")]))
+    assert bag(found.drop("removed")) == bag([*earlier, (3, prose(4, 20))])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_exactly_the_repeats_go_from_texts_made_of_common_phrases(spark):
+    phrases, choose = [prose(seed, 9 + seed) for seed in range(12)], np.random.default_rng(0)
+    texts = {n: " ".join(choose.permutation(phrases)[: choose.integers(2, 12)]) for n in range(400)}
+    found = remove_repeated_passages(documents(spark, texts.items()), PassageRule(similarity=1)).collect()
+    repeated = covered_by_earlier(texts.items(), 50)
+    assert sum(map(bool, repeated.values())) > 100
+    assert {row.doc_id: words_cut(texts[row.doc_id], row.removed) for row in found} == repeated
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_passage_in_every_document_takes_linear_work_and_stays_once(spark):
     passage = prose(1, 60)
