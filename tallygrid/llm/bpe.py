@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tallygrid.llm.arrays import steps
 from tallygrid.llm.merging import PieceEncoder
 from tallygrid.llm.rows import text_or_empty
+from tallygrid.llm.splitting import mask_new_characters, pre_tokens
 from tallygrid.llm.vocabulary import Vocabulary
 
 # A task encodes about this many pre-tokens at a time.
@@ -50,7 +51,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def piece_lengths(chunks: pa.Array) -> pa.Array:
-        lengths = [np.fromiter(map(len, pattern.findall(chunk.as_py())), np.int32) for chunk in chunks]
+        lengths = [np.fromiter(map(len, pre_tokens(pattern, chunk.as_py())), np.int32) for chunk in chunks]
         return pa.array(lengths, pa.list_(pa.int32()))
 
     def encoded(rows: DataFrame, read_pieces: Callable[..., Iterator[_Pieces]]) -> DataFrame:
@@ -86,14 +87,15 @@ def stitch(chunks: list[str], lengths: Iterable[list[int]], stride: int, pattern
     next chunk's, all that chunk's later boundaries are true. Where the overlap is too short for that,
     as inside a very long word, the pattern is run on from the last true boundary until the two agree.
     """
-    text, reached = "".join(chunk[:stride] for chunk in chunks), 0
+    text = "".join(chunk[:stride] for chunk in chunks)
+    masked, reached = mask_new_characters(text), 0
     for index, own_lengths in enumerate(lengths):
         own = list(accumulate(own_lengths, initial=index * stride))
         if own[-1] < len(text):
             del own[-_UNSURE_PIECES:]
         bounds = [reached]
         while (at := bisect_left(own, bounds[-1])) < len(own) and own[at] != bounds[-1]:
-            bounds.append(pattern.match(text, bounds[-1]).end())
+            bounds.append(pattern.match(masked, bounds[-1]).end())
         bounds += own[at + 1 :]
         reached = bounds[-1]
         yield [text[start:end] for start, end in pairwise(bounds)]
@@ -149,7 +151,7 @@ def _in_steps(documents: Iterator[_Pieces]) -> Iterator[list[_Pieces]]:
 def _whole(batches: Iterator[pa.RecordBatch], pattern: regex.Pattern) -> Iterator[_Pieces]:
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            yield doc_id, pa.array(pattern.findall(text.as_py()), pa.string())
+            yield doc_id, pa.array(pre_tokens(pattern, text.as_py()), pa.string())
 
 
 def _stitched(batches: Iterator[pa.RecordBatch], pattern: regex.Pattern, stride: int) -> Iterator[_Pieces]:

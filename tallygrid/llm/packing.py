@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallygrid.llm.arrays import binary_array, expand, steps
 from tallygrid.llm.merging import PieceEncoder
 from tallygrid.llm.rows import ROW, text_or_empty, unwrap, with_ticket
+from tallygrid.llm.splitting import pre_tokens
 from tallygrid.llm.vocabulary import Vocabulary
 from tallygrid.storage.scratch import materialize_and_measure
 
@@ -141,7 +142,7 @@ def _cut(
     def tokenise(text: str) -> np.ndarray:
         if len(text) <= _MAX_NATIVE_CHARS:
             return native.encode_to_numpy(text, disallowed_special=())
-        pieces = pa.array((match[0] for match in regex.finditer(vocabulary.pattern, text)), pa.string())
+        pieces = pa.array(pre_tokens(regex.compile(vocabulary.pattern), text), pa.string())
         return encoder.encode(pieces).flatten().to_numpy().astype(ID_TYPE)
 
     for batch in steps(batches, "text"):

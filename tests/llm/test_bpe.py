@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm import bpe, queries
 from tallygrid.llm.merging import PieceEncoder
+from tallygrid.llm.splitting import pre_tokens
 from tallygrid.llm.vocabulary import GPT2_PATTERN, Vocabulary, tokenizer_file
 from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_DOCUMENTS, documents, folder_with, sample_documents, with_clashing_columns
@@ -60,6 +61,20 @@ def test_merging_short_and_long_words_matches_tiktoken(encoder, expected_ids, re
     assert encoder.encode(pa.array(words, pa.string())).to_pylist() == list(map(expected_ids, words))
 
 
+def test_every_assigned_character_is_split_as_by_tiktoken(encoder, expected_ids):
+    characters = regex.findall(r"[^\p{Cn}\p{Cs}\p{Co}]", "".join(map(chr, range(0x110000))))
+    # The apostrophe starts a contraction after a letter or a number, and otherwise joins the character.
+    text = "'s".join(characters)
+    pieces = pa.array(pre_tokens(regex.compile(GPT2_PATTERN), text), pa.string())
+    assert np.array_equal(encoder.encode(pieces).flatten(), expected_ids(text))
+
+
+def test_letters_new_to_unicode_get_the_ids_of_tiktoken_in_any_chunks(spark, vocabulary, expected_ids):
+    rows = [(times, "a\u088f's \U000323b0'll " * times) for times in (1, 2, 30)]
+    encoded = bpe.encode(documents(spark, rows), vocabulary, chunk_chars=13, overlap_chars=0)
+    assert dict(encoded.collect()) == {doc_id: expected_ids(text) for doc_id, text in rows}
+
+
 def test_the_query_matches_tiktoken_on_samples_and_odd_rows(spark, data_dir, tmp_path, expected_ids):
     unbroken = [(5000, "x" * 70_000), (5001, " " * 70_000 + "end"), (5002, "a😀" * 40_000)]
     rows = [*sample_documents(data_dir / "sf0.001"), *ODD_DOCUMENTS, *unbroken]

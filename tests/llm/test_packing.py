@@ -38,7 +38,7 @@ def sequence_lengths(packed):
 
 
 def test_the_query_places_every_token_once_in_nearly_full_sequences(spark, data_dir, tmp_path):
-    edges = [(5000, " a" * 2047), (5001, " a" * 2048), (5002, "\n" * 1_100_000 + "end")]
+    edges = [(5000, " a" * 2047), (5001, " a" * 2048), (5002, "\n" * 1_100_000 + "end\u088f's")]
     rows = [*sample_documents(data_dir / "sf0.001"), *ODD_DOCUMENTS, *edges]
     packed = queries.best_fit_packing(spark, folder_with(tmp_path, rows)).collect()
     assert bag(row[:5] for row in packed) == bag(expected_pieces(rows))
