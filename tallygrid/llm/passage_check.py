@@ -7,12 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallygrid.llm.arrays import byte_lengths, expand, merge_ranges, scramble, step_bounds, steps
 from tallygrid.llm.words import Words
 
-# Byte ranges of a text. One without a fingerprint is confirmed; one with it is a passage yet to be looked up.
+# A byte range without a fingerprint is confirmed, and one with it is a passage yet to be looked up.
+# A fingerprint without a range is that of a passage which repeats nothing, but may be repeated.
 RANGES = "doc bigint, variant bigint, start int, end int, fingerprint bigint"
 
 _PASSAGES_PER_STEP = 8192
@@ -44,35 +46,44 @@ class PassageRule:
 
 
 def check_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """Turn ``doc, variant, data, candidates, stretches`` rows into their ``RANGES``.
+    """Turn rows of ``STRETCHES`` with their text's ``data`` and ``candidates`` into ``RANGES``.
 
     A candidate says that the bytes from ``start`` to ``end`` may repeat ``excerpt``, and the ranges that
-    its near-duplicate passages cover are confirmed. A stretch says that the passages which begin from
-    ``first_start`` to ``last_start`` may occur elsewhere word for word. Each of those gets a fingerprint
-    unless an excerpt holds it, so the first occurrence of a passage always gets one.
+    its near-duplicate passages cover are confirmed. Each passage that begins in a stretch gets a
+    fingerprint unless an excerpt holds it word for word, so its first occurrence always gets one.
     """
     for batch in steps(batches, "data"):
         words = Words.of(batch["data"])
         shingles = words.shingles(rule.shingle_words)
         firsts, stops, is_quoted = _confirm(words, shingles, batch["candidates"], rule)
-        yield _as_ranges(batch, words, firsts, stops, pa.nulls(len(firsts), pa.int64()))
+        yield _as_ranges(batch, words, firsts, stops=stops)
 
-        _, firsts, lasts = _word_places(words, batch["stretches"], "first_start", "last_start")
-        starts, _ = expand(firsts, lasts + 1)
-        starts = starts[~is_quoted[starts]]
-        yield _as_ranges(batch, words, starts, starts + rule.words, _fingerprints(shingles, starts, rule))
+        is_inherited = _within(words, batch["inherited"])
+        firsts = np.flatnonzero(is_inherited & ~is_quoted)
+        yield _as_ranges(batch, words, firsts, firsts + rule.words, _fingerprints(shingles, firsts, rule))
 
+        firsts = np.flatnonzero(_within(words, batch["shared"]) & ~is_inherited)
+        yield _as_ranges(batch, words, firsts, fingerprints=_fingerprints(shingles, firsts, rule))
 
-def _word_places(words: Words, lists: pa.Array, *fields: str) -> tuple[np.ndarray, ...]:
-    """The text of each listed struct, and for each of its byte offsets the first word from there on."""
+
+def _word_ranges(words: Words, lists: pa.Array) -> tuple[np.ndarray, ...]:
+    """The text of each listed range of bytes, and the range of the words that begin in it."""
     rows, listed = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten()
-    offsets = (words.origins[rows] + listed.field(name).to_numpy() for name in fields)
+    offsets = (words.origins[rows] + listed.field(edge).to_numpy() for edge in ("start", "end"))
     return rows, *(np.searchsorted(words.starts, offset) for offset in offsets)
 
 
+def _within(words: Words, lists: pa.Array) -> np.ndarray:
+    """Whether each word begins in one of its text's listed ranges of bytes."""
+    _, firsts, stops = _word_ranges(words, lists)
+    is_within = np.zeros(len(words.starts), bool)
+    is_within[expand(firsts, stops)[0]] = True
+    return is_within
+
+
 def _confirm(words: Words, shingles: np.ndarray, candidates: pa.Array, rule: PassageRule) -> tuple[np.ndarray, ...]:
     """The ranges of enough words that near duplicates cover, and the words at which an exact one begins."""
-    rows, firsts, stops = _word_places(words, candidates, "start", "end")
+    rows, firsts, stops = _word_ranges(words, candidates)
     excerpts, found = candidates.flatten().field("excerpt"), [np.empty((2, 0), np.int64)]
     is_quoted = np.zeros(len(shingles), bool)
     for a, b in step_bounds(byte_lengths(excerpts) + words.ends[stops - 1] - words.starts[firsts]):
@@ -98,8 +109,7 @@ def _near_repeats(own: np.ndarray, pairs: np.ndarray, excerpts: Words, rule: Pas
     width = rule.shingles
     places, sources = expand(excerpts.offsets[:-1], excerpts.offsets[1:] - rule.shingle_words + 1)
     own, other = own ^ scramble(pairs), excerpts.shingles(rule.shingle_words)[places] ^ scramble(sources)
-    distinct, first_places = np.unique(other, return_index=True)
-    partner = first_places[np.searchsorted(distinct, own).clip(max=len(distinct) - 1)]
+    partner = pc.index_in(own, pa.array(other)).fill_null(0).to_numpy()
     is_shared = other[partner] == own
     shared, n_before = np.flatnonzero(is_shared), np.cumulative_sum(is_shared, include_initial=True)
 
@@ -109,7 +119,10 @@ def _near_repeats(own: np.ndarray, pairs: np.ndarray, excerpts: Words, rule: Pas
     limits = np.searchsorted(sources, np.arange(len(excerpts.offsets)))
     lowest, highest = limits[pairs[starts]], limits[pairs[starts] + 1] - width
     own_passages, other_passages = sliding_window_view(own, width), sliding_window_view(other, width)
-    is_confirmed, is_exact = np.zeros((2, len(starts)), bool)
+    # A passage whose shingles follow one another in the excerpt too needs no further look.
+    n_in_order = np.cumulative_sum(is_shared[:-1] & is_shared[1:] & (np.diff(partner) == 1), include_initial=True)
+    is_exact = n_in_order[starts + width - 1] - n_in_order[starts] == width - 1
+    is_confirmed = is_exact.copy()
     for pivots in (heads, tails):
         aligned = np.clip(partner[pivots] - (pivots - starts), lowest, highest)
         pending = np.flatnonzero(~is_confirmed)
@@ -131,26 +144,33 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (n_distinct(left) + n_distinct(right) - union) / union
 
 
-def _fingerprints(shingles: np.ndarray, starts: np.ndarray, rule: PassageRule) -> pa.Array:
+def _fingerprints(shingles: np.ndarray, starts: np.ndarray, rule: PassageRule) -> np.ndarray:
     """A hash of the passage at each start, from shingles that together hold all its words."""
     combined = shingles[starts + rule.shingles - 1]
     for shift in range(0, rule.shingles - 1, rule.shingle_words):
         combined = scramble(combined) + shingles[starts + shift]
-    return pa.array(combined.view(np.int64))
+    return combined.view(np.int64)
 
 
 def _as_ranges(
-    batch: pa.RecordBatch, words: Words, firsts: np.ndarray, stops: np.ndarray, fingerprints: pa.Array
+    batch: pa.RecordBatch,
+    words: Words,
+    firsts: np.ndarray,
+    stops: np.ndarray | None = None,
+    fingerprints: np.ndarray | None = None,
 ) -> pa.RecordBatch:
-    """Ranges of words as ``RANGES``, each with the white space that follows it."""
+    """Ranges of words as ``RANGES``, each with the white space that follows it. What is not given is null."""
     rows = np.searchsorted(words.offsets, firsts, side="right") - 1
-    ends = np.minimum(np.append(words.starts, words.origins[-1])[stops], words.origins[rows + 1] - 1)
+    starts = ends = pa.nulls(len(rows), pa.int32())
+    if stops is not None:
+        ends = np.minimum(np.append(words.starts, words.origins[-1])[stops], words.origins[rows + 1] - 1)
+        starts, ends = ((edges - words.origins[rows]).astype(np.int32) for edges in (words.starts[firsts], ends))
     return pa.record_batch(
         {
             "doc": batch["doc"].take(rows),
             "variant": batch["variant"].take(rows),
-            "start": (words.starts[firsts] - words.origins[rows]).astype(np.int32),
-            "end": (ends - words.origins[rows]).astype(np.int32),
-            "fingerprint": fingerprints,
+            "start": starts,
+            "end": ends,
+            "fingerprint": pa.nulls(len(rows), pa.int64()) if fingerprints is None else fingerprints,
         }
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
 from tallygrid.llm.passage_check import RANGES, PassageRule, check_passages
 from tallygrid.llm.rows import KEY, ROW, SPANS, growing, keyed, keyed_bytes, unwrap, without_mass_repeats, without_spans
+from tallygrid.llm.stretches import STRETCHES, find_stretches
 from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
 
@@ -54,14 +54,15 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
 
 
 def _suspects(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
-    """The documents to check, each with its lists of ``candidates`` and ``stretches``; one may be null."""
+    """The documents to check, each with its ``candidates`` and its ``STRETCHES``; either may be null."""
     builder = partial(
         compact_windows, n_hashes=rule.n_hashes, passage_words=rule.words, shingle_words=rule.shingle_words
     )
-    shared, hot = _shared(scratch.save(strings.mapInArrow(builder, WINDOWS)), "minhash", scratch)
-    shared, _ = scratch.advance(shared)
+    windows = scratch.save(strings.mapInArrow(builder, WINDOWS))
+    sources, hot = _first_holders(windows, "minhash", scratch)
+    shared, _ = scratch.advance(hot.join(windows, sources))
     with scratch.superseding():
-        stretches = scratch.save(_wholly_shared(shared, rule.n_hashes))
+        stretches = scratch.save(_stretches(shared, rule.n_hashes))
         candidates = scratch.save(_overlapping(_collisions(shared, hot, scratch), rule.agreeing))
     excerpts = scratch.save(_excerpts(candidates, strings))
     quoted = find_hot_keys(candidates, "source").join(candidates, excerpts, also_on=_EXCERPT[1:])
@@ -69,35 +70,26 @@ def _suspects(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFr
     return quoted.groupBy(*KEY).agg(listed).join(stretches, list(KEY), "full")
 
 
-def _shared(rows: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, HotKeys]:
-    """The rows whose ``key`` several documents have, with the first of them as ``source``; and the hot keys."""
+def _first_holders(rows: DataFrame, key: str, scratch: Scratch) -> tuple[DataFrame, HotKeys]:
+    """Each ``key`` that several documents have, with the first of them as ``source``; and the hot keys."""
     holders = scratch.save(
         rows.groupBy(key)
         .agg(F.min("doc").alias("source"), F.max("doc").alias("latest"), F.count("*").alias("load"))
         .where(F.col("source") < F.col("latest"))
     )
-    hot = HotKeys.among(holders, key)
-    return hot.join(rows, growing(holders.select(key, "source"))), hot
+    return growing(holders.select(key, "source")), HotKeys.among(holders, key)
 
 
-def _wholly_shared(shared: DataFrame, n_hashes: int) -> DataFrame:
-    """Each document's ``stretches``: the intervals of starts where shared windows of all hash functions overlap."""
-    by_start = Window.partitionBy(*KEY).orderBy("at", F.desc("change"))
-    depth = F.sum("change").over(by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+def _stretches(shared: DataFrame, n_hashes: int) -> DataFrame:
+    """Join each document's shared windows on overlapping intervals of starts, whatever their sources."""
     return (
-        shared.select(*KEY, _interval_edges())
-        .withColumns({"depth": depth, "last_start": F.lead("at").over(by_start)})
-        .where(F.col("depth") >= n_hashes)
-        .groupBy(*KEY)
-        .agg(F.collect_list(F.struct(F.col("at").alias("first_start"), "last_start")).alias("stretches"))
+        shared.select(*KEY, "first_start", "last_start", (F.col("doc") > F.col("source")).alias("is_inherited"))
+        .repartition(*KEY)
+        .sortWithinPartitions(F.xxhash64(*KEY))
+        .mapInArrow(partial(find_stretches, n_hashes=n_hashes), STRETCHES)
     )
 
 
-def _interval_edges() -> Column:
-    """Two rows for a window's interval of starts: ``at`` each end, the ``change`` in the number of open ones."""
-    return F.stack(F.lit(2), "first_start", F.lit(1), "last_start", F.lit(-1)).alias("at", "change")
-
-
 def _collisions(shared: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
     """Each window whose min-hash an earlier document has, beside the first window that has it."""
     is_source = F.col("doc") == F.col("source")
@@ -119,12 +111,13 @@ def _overlapping(collisions: DataFrame, agreeing: int) -> DataFrame:
     reach = F.max(most_shift).over(by_shift.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(reach.isNull() | (least_shift > reach), least_shift)
 
+    events = F.stack(F.lit(2), "first_start", F.lit(1), "last_start", F.lit(-1)).alias("at", "change")
     by_start = Window.partitionBy(*pairing, "alignment").orderBy("at", F.desc("change"))
     return (
         collisions.withColumn("section", quotient(F.col("first_start"), SECTION_BYTES))
         .withColumn("opening", opening)
         .withColumn("alignment", F.max("opening").over(by_shift))
-        .select("*", _interval_edges())
+        .select("*", events)
         .withColumn("depth", F.sum("change").over(by_start))
         .groupBy(*pairing, "alignment")
         .agg(
@@ -154,8 +147,9 @@ def _excerpts(candidates: DataFrame, strings: DataFrame) -> DataFrame:
 def _repeated(ranges: DataFrame, scratch: Scratch) -> DataFrame:
     """The confirmed ranges, and the passages whose fingerprint an earlier document has."""
     is_confirmed = F.col("fingerprint").isNull()
-    shared, _ = _shared(ranges.where(~is_confirmed), "fingerprint", scratch)
-    return ranges.where(is_confirmed).union(shared.where(F.col("doc") > F.col("source")).select(*ranges.columns))
+    sources, hot = _first_holders(ranges.where(~is_confirmed), "fingerprint", scratch)
+    repeats = hot.join(ranges.dropna(), sources).where(F.col("doc") > F.col("source"))
+    return ranges.where(is_confirmed).union(repeats.select(*ranges.columns))
 
 
 def _as_spans(ranges: DataFrame) -> DataFrame:

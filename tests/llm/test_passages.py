@@ -1,6 +1,7 @@
 """Compact windows against a whole Cartesian tree, and passage removal on planted cases."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from tallygrid.llm import passages, queries
 from tallygrid.llm.compact_windows import wide_nodes
 from tallygrid.llm.passage_check import PassageRule
 from tallygrid.llm.passages import remove_repeated_passages
+from tallygrid.llm.stretches import find_stretches
 from tests.helpers import bag, rows_shuffled
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -60,6 +62,24 @@ def test_periodic_text_has_few_windows_and_no_long_one():
     assert nodes.first.tolist() == list(range(1, 3000, 30)) and max(nodes.last - nodes.first) < 30
 
 
+@given(
+    st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3), st.booleans()), min_size=1),
+    st.integers(1, 3),
+    st.integers(1, 9),
+)
+def test_stretches_are_where_enough_windows_overlap_however_these_are_batched(windows, depth, batch_size):
+    rows = [
+        {"doc": doc, "variant": 0, "first_start": 100 * at, "last_start": 100 * at + 5, "is_inherited": is_inherited}
+        for doc, at, is_inherited in sorted(windows)
+    ]
+    batches = find_stretches(pa.Table.from_pylist(rows).to_batches(batch_size), depth)
+    found = pa.Table.from_batches(batches).to_pylist()
+    for kind, counted in {"shared": rows, "inherited": [row for row in rows if row["is_inherited"]]}.items():
+        ranges = [(row["doc"], row["first_start"], row["last_start"] + 1) for row in counted]
+        expected = sorted({one for one in ranges if ranges.count(one) >= depth})
+        assert [(row["doc"], *stretch.values()) for row in found for stretch in row[kind]] == expected
+
+
 def test_planted_passages_are_cut_from_later_documents_only(spark, tmp_path):
     exact, short, near, own = prose(1, 50), prose(2, 49), prose(3, 120), prose(4, 80)
     far_inside = " ".join(dict(ODD_DOCUMENTS)[9013].split()[39_000:39_070])
