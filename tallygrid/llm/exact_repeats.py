@@ -7,12 +7,24 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.anchors import SEGMENTS, cut_segments
 from tallygrid.llm.arrays import flat_bytes, merge_ranges, steps
-from tallygrid.llm.rows import KEY, ROW, SPANS, growing, keyed, keyed_bytes, text_bytes, unwrap, without_spans
+from tallygrid.llm.rows import (
+    KEY,
+    ROW,
+    SPANS,
+    growing,
+    keyed,
+    keyed_bytes,
+    list_spans,
+    merge_spans,
+    text_bytes,
+    unwrap,
+    without_spans,
+)
 from tallygrid.llm.suffix_array import permuted_lcp, suffix_array
 from tallygrid.operators.skew import HotKeys
 from tallygrid.storage.scratch import Scratch
@@ -46,9 +58,7 @@ def remove_exact_repeats(documents: DataFrame, window: int = 400) -> DataFrame:
     grams = sorted({max(1, window // 4), window - window // 10, window})
     strings = keyed_bytes(documents).withColumn("copies", F.lit(1).cast("bigint"))
     with Scratch(documents.sparkSession, "exact-repeats") as scratch:
-        spans = _repeated_spans(strings, window, grams, scratch)
-        listed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-        per_document = scratch.save(spans.groupBy(*KEY).agg(listed))
+        per_document = scratch.save(list_spans(_repeated_spans(strings, window, grams, scratch)))
         scratch.keep_last()
     removed = F.coalesce("spans", F.array().cast(SPANS))
     joined = keyed(documents).join(growing(per_document), list(KEY), "left")
@@ -88,7 +98,7 @@ def _repeated_spans(strings: DataFrame, window: int, grams: Sequence[int], scrat
         spans = spans.union(scratch.save(_repeated_spans(crowded, window, longer, scratch)))
     placed = hot.join(suspects, scratch.save(spans), also_on=["digest"])
     ends = [(F.col("origin") + F.col(end)).alias(end) for end in ("start", "end")]
-    return _merge_spans(placed.select(*KEY, *ends))
+    return merge_spans(placed.select(*KEY, *ends))
 
 
 def _fetch(segments: DataFrame, strings: DataFrame) -> DataFrame:
@@ -108,19 +118,6 @@ def _fetch(segments: DataFrame, strings: DataFrame) -> DataFrame:
     )
 
 
-def _merge_spans(spans: DataFrame) -> DataFrame:
-    """Unite the ranges of each string that overlap or touch."""
-    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
-    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.distinct()
-        .withColumn("opening", F.when(reach.isNull() | (F.col("start") > reach), F.col("start")))
-        .withColumn("opening", F.max("opening").over(in_order))
-        .groupBy(*KEY, F.col("opening").alias("start"))
-        .agg(F.max("end").alias("end"))
-    )
-
-
 def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Gather segments, sorted by anchor, into shards that divide no anchor, and search each shard."""
     pending, size = [], 0

@@ -10,7 +10,19 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
 from tallygrid.llm.passage_check import RANGES, PassageRule, check_passages
-from tallygrid.llm.rows import KEY, ROW, SPANS, growing, keyed, keyed_bytes, unwrap, without_mass_repeats, without_spans
+from tallygrid.llm.rows import (
+    KEY,
+    ROW,
+    SPANS,
+    growing,
+    keyed,
+    keyed_bytes,
+    list_spans,
+    merge_spans,
+    unwrap,
+    without_mass_repeats,
+    without_spans,
+)
 from tallygrid.llm.stretches import STRETCHES, find_stretches
 from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
@@ -45,7 +57,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
         suspects, _ = scratch.advance(_suspects(strings, rule, scratch))
         checked = strings.join(growing(suspects), list(KEY)).mapInArrow(partial(check_passages, rule=rule), RANGES)
         ranges, _ = scratch.advance(checked)
-        spans = scratch.save(_as_spans(_repeated(ranges, scratch)))
+        spans = scratch.save(list_spans(merge_spans(_repeated(ranges, scratch))))
         scratch.keep_last()
 
     data, removed = F.col(ROW)["text"].cast("binary"), F.coalesce("spans", F.array().cast(SPANS))
@@ -150,17 +162,3 @@ def _repeated(ranges: DataFrame, scratch: Scratch) -> DataFrame:
     sources, hot = _first_holders(ranges.where(~is_confirmed), "fingerprint", scratch)
     repeats = hot.join(ranges.dropna(), sources).where(F.col("doc") > F.col("source"))
     return ranges.where(is_confirmed).union(repeats.select(*ranges.columns))
-
-
-def _as_spans(ranges: DataFrame) -> DataFrame:
-    """The union of each document's ranges, as sorted ``spans`` that neither overlap nor touch."""
-    by_start = Window.partitionBy(*KEY).orderBy("start")
-    reach = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        ranges.withColumn("opening", F.when(reach.isNull() | (F.col("start") > reach), F.col("start")))
-        .withColumn("start", F.max("opening").over(by_start))
-        .groupBy(*KEY, "start")
-        .agg(F.max("end").alias("end"))
-        .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).cast(SPANS).alias("spans"))
-    )

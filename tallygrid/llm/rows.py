@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import SLICES, find_hot_keys
@@ -75,6 +75,25 @@ def without_mass_repeats(rows: DataFrame, key: str) -> DataFrame:
     return marked.where(~is_heavy).union(marked.where(is_heavy).distinct()).drop(SLICES)
 
 
+def merge_spans(ranges: DataFrame) -> DataFrame:
+    """Unite the ``start, end`` ranges of each ``KEY`` that overlap or touch."""
+    in_order = Window.partitionBy(*KEY).orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        ranges.select(*KEY, "start", "end")
+        .distinct()
+        .withColumn("opening", F.when(reach.isNull() | (F.col("start") > reach), F.col("start")))
+        .withColumn("opening", F.max("opening").over(in_order))
+        .groupBy(*KEY, F.col("opening").alias("start"))
+        .agg(F.max("end").alias("end"))
+    )
+
+
+def list_spans(ranges: DataFrame) -> DataFrame:
+    """One row per ``KEY``, with its disjoint ranges as sorted ``spans``."""
+    return ranges.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).cast(SPANS).alias("spans"))
+
+
 def without_spans(data: Column, spans: Column) -> Column:
     """The bytes of ``data`` outside sorted, disjoint ``SPANS`` of byte offsets."""
     starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
