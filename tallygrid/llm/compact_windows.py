@@ -18,7 +18,8 @@ import pyarrow as pa
 from tallygrid.llm.arrays import bounded_run_starts, odd_multipliers, run_starts, sliding_argmin, steps
 from tallygrid.llm.words import Words
 
-# The passages with this min-hash start between two byte offsets, and the last of them stops at ``end``.
+# The passages with this min-hash start between two byte offsets, and the last of them stops at ``end``,
+# after the white space that follows it.
 WINDOWS = "doc bigint, variant bigint, minhash bigint, first_start int, last_start int, end int"
 
 # A hash below every shingle's. It parts texts, so that no subtree reaches from one into the next.
@@ -68,6 +69,7 @@ def compact_windows(
         words = Words.of(batch["data"])
         shingles, owners = words.shingles(shingle_words), words.owners()
         overhanging = np.flatnonzero(np.arange(len(owners)) + shingle_words > words.offsets[owners + 1])
+        stops = np.minimum(np.append(words.starts, words.origins[-1])[1:], words.origins[owners + 1] - 1)
         for multiplier in odd_multipliers(n_hashes):
             hashes = shingles * multiplier | np.uint64(1) << _HALF
             hashes[overhanging] = WALL
@@ -83,7 +85,7 @@ def compact_windows(
                     "minhash": hashes[nodes.first].view(np.int64),
                     "first_start": (words.starts[first_start] - origins).astype(np.int32),
                     "last_start": (words.starts[last_start] - origins).astype(np.int32),
-                    "end": (words.ends[last_start + passage_words - 1] - origins).astype(np.int32),
+                    "end": (stops[last_start + passage_words - 1] - origins).astype(np.int32),
                 }
             )
 

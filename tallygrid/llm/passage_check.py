@@ -58,11 +58,11 @@ def check_passages(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iter
         firsts, stops, is_quoted = _confirm(words, shingles, batch["candidates"], rule)
         yield _as_ranges(batch, words, firsts, stops=stops)
 
-        is_inherited = _within(words, batch["inherited"])
+        is_inherited = within(words, batch["inherited"])
         firsts = np.flatnonzero(is_inherited & ~is_quoted)
         yield _as_ranges(batch, words, firsts, firsts + rule.words, _fingerprints(shingles, firsts, rule))
 
-        firsts = np.flatnonzero(_within(words, batch["shared"]) & ~is_inherited)
+        firsts = np.flatnonzero(within(words, batch["shared"]) & ~is_inherited)
         yield _as_ranges(batch, words, firsts, fingerprints=_fingerprints(shingles, firsts, rule))
 
 
@@ -73,7 +73,7 @@ def _word_ranges(words: Words, lists: pa.Array) -> tuple[np.ndarray, ...]:
     return rows, *(np.searchsorted(words.starts, offset) for offset in offsets)
 
 
-def _within(words: Words, lists: pa.Array) -> np.ndarray:
+def within(words: Words, lists: pa.Array) -> np.ndarray:
     """Whether each word begins in one of its text's listed ranges of bytes."""
     _, firsts, stops = _word_ranges(words, lists)
     is_within = np.zeros(len(words.starts), bool)
@@ -130,11 +130,11 @@ def _near_repeats(own: np.ndarray, pairs: np.ndarray, excerpts: Words, rule: Pas
             left, right = own_passages[starts[part]], other_passages[aligned[part]]
             differs = (left != right).any(axis=1)
             is_confirmed[part] = is_exact[part] = ~differs
-            is_confirmed[part[differs]] = _jaccard(left[differs], right[differs]) >= rule.similarity
+            is_confirmed[part[differs]] = jaccard(left[differs], right[differs]) >= rule.similarity
     return heads[is_confirmed], tails[is_confirmed], starts[is_exact]
 
 
-def _jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of each row of ``left``, as a set, with the same row of ``right``."""
 
     def n_distinct(sets: np.ndarray) -> np.ndarray:

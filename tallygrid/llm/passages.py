@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
 from tallygrid.llm.passage_check import RANGES, PassageRule, check_passages
+from tallygrid.llm.passage_tiles import COVERED, search_tiles
 from tallygrid.llm.rows import (
     KEY,
     ROW,
@@ -23,13 +24,16 @@ from tallygrid.llm.rows import (
     without_mass_repeats,
     without_spans,
 )
-from tallygrid.llm.stretches import STRETCHES, find_stretches
-from tallygrid.operators.skew import HotKeys, find_hot_keys
+from tallygrid.llm.stretches import STRETCHES, find_stretches, keep_agreeing
+from tallygrid.operators.skew import HotKeys, find_hot_keys, lookup
 from tallygrid.storage.scratch import Scratch
 
 # A text's collisions are joined within sections of this many bytes, which bounds a candidate's size.
 SECTION_BYTES = 8192
 
+# A block, which is half of a tile, holds about this many bytes of text.
+BLOCK_BYTES = 2**21
+
 _SOURCE = ("source", "source_variant")
 _EXCERPT = (*_SOURCE, "source_start", "source_end")
 
@@ -45,37 +49,45 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     Every row gives one row. A null text stays null, and a short or empty one as it is. A null id counts
     as the largest. Rows that share an id, repeated rows among them, are never each other's source.
 
-    Each compact window is paired with the first window of the corpus that has its min-hash, so the
-    work stays linear however often a passage occurs. Where enough such pairs overlap on both sides,
-    the source's excerpt is sent to the document and compared with it exactly. The first holder need not
-    be the true source, so the passages whose min-hashes are all shared, and which no excerpt holds, are
-    then looked up by fingerprint. Hence no word-for-word repeat is ever missed. An edited one can be,
-    if too few of its min-hashes first occur in one source.
+    A passage is held against every earlier one with which ``rule.agreeing`` min-hashes agree, so no
+    word-for-word repeat is ever missed. Most are settled in linear time, however often they occur: by
+    an excerpt of the first document that has their min-hashes, or else by fingerprint. Each compact
+    window with words still uncut then meets all earlier holders of its min-hash, in tiles of bounded size.
     """
     strings = without_mass_repeats(keyed_bytes(documents), "doc")
     with Scratch(documents.sparkSession, "passages") as scratch:
-        suspects, _ = scratch.advance(_suspects(strings, rule, scratch))
-        checked = strings.join(growing(suspects), list(KEY)).mapInArrow(partial(check_passages, rule=rule), RANGES)
-        ranges, _ = scratch.advance(checked)
-        spans = scratch.save(list_spans(merge_spans(_repeated(ranges, scratch))))
+        shared, hot = _shared_windows(strings, rule, scratch)
+        with scratch.superseding(), Scratch(documents.sparkSession, "first-holders") as early:
+            suspects, _ = early.advance(_suspects(strings, shared, hot, rule, early))
+            checked = strings.join(growing(suspects), list(KEY)).mapInArrow(partial(check_passages, rule=rule), RANGES)
+            ranges, _ = early.advance(checked)
+            cut = scratch.save(list_spans(merge_spans(_repeated(ranges, early))))
+            windows = scratch.save(_agreeing_windows(shared, cut, rule.agreeing))
+        tiles = _tiles(_quoted(_regions(windows, hot, scratch), strings, cut), scratch)
+        covered = tiles.groupBy("lot").applyInArrow(lambda regions: search_tiles(regions, rule), COVERED)
+        spans = scratch.save(list_spans(merge_spans(cut.select(*KEY, F.inline("spans")).union(covered))))
         scratch.keep_last()
 
-    data, removed = F.col(ROW)["text"].cast("binary"), F.coalesce("spans", F.array().cast(SPANS))
+    data, removed = F.col(ROW)["text"].cast("binary"), F.col("removed")
     marked = keyed(documents).join(growing(spans), list(KEY), "left")
+    marked = marked.withColumn("removed", _long_enough(data, F.col("spans"), rule.words))
     return unwrap(marked, text=without_spans(data, removed).cast("string"), removed=removed)
 
 
-def _suspects(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
-    """The documents to check, each with its ``candidates`` and its ``STRETCHES``; either may be null."""
+def _shared_windows(strings: DataFrame, rule: PassageRule, scratch: Scratch) -> tuple[DataFrame, HotKeys]:
+    """The windows whose min-hash several documents have, with the first as ``source``; and the hot min-hashes."""
     builder = partial(
         compact_windows, n_hashes=rule.n_hashes, passage_words=rule.words, shingle_words=rule.shingle_words
     )
     windows = scratch.save(strings.mapInArrow(builder, WINDOWS))
     sources, hot = _first_holders(windows, "minhash", scratch)
-    shared, _ = scratch.advance(hot.join(windows, sources))
-    with scratch.superseding():
-        stretches = scratch.save(_stretches(shared, rule.n_hashes))
-        candidates = scratch.save(_overlapping(_collisions(shared, hot, scratch), rule.agreeing))
+    return scratch.advance(hot.join(windows, sources))[0], hot
+
+
+def _suspects(strings: DataFrame, shared: DataFrame, hot: HotKeys, rule: PassageRule, scratch: Scratch) -> DataFrame:
+    """The documents to check, each with its ``candidates`` and its ``STRETCHES``; either may be null."""
+    stretches = scratch.save(_stretches(shared, rule.n_hashes))
+    candidates = scratch.save(_overlapping(_collisions(shared, hot, scratch), rule.agreeing))
     excerpts = scratch.save(_excerpts(candidates, strings))
     quoted = find_hot_keys(candidates, "source").join(candidates, excerpts, also_on=_EXCERPT[1:])
     listed = F.collect_list(F.struct("start", "end", "excerpt")).alias("candidates")
@@ -162,3 +174,100 @@ def _repeated(ranges: DataFrame, scratch: Scratch) -> DataFrame:
     sources, hot = _first_holders(ranges.where(~is_confirmed), "fingerprint", scratch)
     repeats = hot.join(ranges.dropna(), sources).where(F.col("doc") > F.col("source"))
     return ranges.where(is_confirmed).union(repeats.select(*ranges.columns))
+
+
+def _agreeing_windows(shared: DataFrame, cut: DataFrame, agreeing: int) -> DataFrame:
+    """The windows that enough shared ones overlap. One ``is_open`` if it has an earlier holder and uncut words."""
+    is_cut = F.exists("spans", lambda span: (span["start"] <= F.col("first_start")) & (span["end"] >= F.col("end")))
+    is_open = (F.col("doc") > F.col("source")) & ~F.coalesce(is_cut, F.lit(False))
+    joined = shared.repartition(*KEY).join(growing(cut), list(KEY), "left")
+    marked = joined.select(*shared.columns, is_open.alias("is_open")).sortWithinPartitions(*KEY)
+    return marked.mapInArrow(partial(keep_agreeing, agreeing=agreeing), marked.schema)
+
+
+def _regions(windows: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
+    """Each document's ``regions``: its open windows, and those whose min-hash is open in a later document.
+
+    All holders of a min-hash are in one ``group``, named after the section in which it first occurs.
+    A passage's min-hashes mostly share that, so its windows unite and its text is sent once.
+    """
+    first = F.min(F.when(F.col("doc") == F.col("source"), F.col("first_start")))
+    wanted = windows.groupBy("minhash").agg(
+        F.xxhash64(F.min("source"), quotient(first, SECTION_BYTES)).alias("group"),
+        F.min("doc").alias("earliest"),
+        F.max(F.when(F.col("is_open"), F.col("doc"))).alias("latest"),
+    )
+    wanted = scratch.save(wanted.where(F.col("earliest") < F.col("latest")).drop("earliest"))
+    in_order = Window.partitionBy(*KEY, "group", "section").orderBy("first_start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        hot.join(windows, growing(wanted))
+        .where(F.col("is_open") | (F.col("doc") < F.col("latest")))
+        .repartition(*KEY)
+        .withColumn("section", quotient(F.col("first_start"), SECTION_BYTES))
+        .withColumn("start", F.when(reach.isNull() | (F.col("first_start") > reach), F.col("first_start")))
+        .withColumn("start", F.max("start").over(in_order))
+        .groupBy(*KEY, "group", "section", "start")
+        .agg(F.max("end").alias("end"), F.max("is_open").alias("is_open"))
+        .groupBy(*KEY)
+        .agg(F.collect_list(F.struct("group", "start", "end", "is_open")).alias("regions"))
+    )
+
+
+def _quoted(regions: DataFrame, strings: DataFrame, cut: DataFrame) -> DataFrame:
+    """Each region with its text and its ``settled`` ranges. Equal ones that are only sources fold into the first."""
+    start, end, is_open = F.col("start"), F.col("end"), F.col("is_open")
+
+    def clipped(span: Column) -> Column:
+        return F.struct(F.greatest(span["start"], start) - start, F.least(span["end"], end) - start)
+
+    inside = F.filter("spans", lambda span: (span["start"] < end) & (span["end"] > start))
+    settled = F.when(is_open, inside).otherwise(F.array(F.struct(start, end)).cast(SPANS))
+    return (
+        strings.join(growing(regions), list(KEY))
+        .join(growing(cut), list(KEY), "left")
+        .select(*KEY, "data", "spans", F.inline("regions"))
+        .select(
+            "group",
+            "doc",
+            F.substr("data", start + 1, end - start).alias("data"),
+            F.transform(settled, clipped).cast(SPANS).alias("settled"),
+            F.when(is_open, F.struct(*KEY, start)).alias("place"),
+        )
+        .groupBy("group", "data", "settled", "place")
+        .agg(F.min("doc").alias("doc"))
+        .select("group", "doc", "place.variant", "place.start", "data", "settled")
+    )
+
+
+def _tiles(regions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Deal the regions out so that any two of a group meet in a ``tile``, and the tiles into ``lot``s.
+
+    A group of more than two blocks has a tile for each pair of them. Smaller groups share lots.
+    """
+    size = F.sum(F.octet_length("data"))
+    regions, seen = scratch.save_and_measure(regions, size=size)
+    blocks = regions.groupBy("group").agg(F.ceil(size / BLOCK_BYTES).alias("n_blocks"))
+    n_blocks, n_lots = F.col("n_blocks"), (seen["size"] or 0) // BLOCK_BYTES + 1
+    own, other = F.col("own"), F.col("other")
+    return (
+        lookup(regions, scratch.save(blocks.where(n_blocks > 2)), "group", "left")
+        .withColumn("own", F.pmod(F.xxhash64(*KEY, "start", "data"), n_blocks))
+        .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), n_blocks - 1), own)))
+        .withColumn("tile", F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
+        .withColumn("lot", F.when(n_blocks.isNull(), F.pmod("tile", F.lit(n_lots))).otherwise(F.col("tile")))
+        .select("lot", "tile", *KEY, "start", "data", "settled")
+    )
+
+
+def _long_enough(data: Column, spans: Column, n_words: int) -> Column:
+    """Those of the ``spans``, which begin at words of ``data``, that hold at least ``n_words``; none for a null."""
+
+    def chosen(whole: Column) -> Column:
+        def is_long(span: Column) -> Column:
+            text = F.substr(whole, (span["start"] + 1).cast("int"), (span["end"] - span["start"]).cast("int"))
+            return F.size(F.split(text.cast("string"), r"\s(?=\S)", n_words)) == n_words
+
+        return F.filter(spans, is_long)
+
+    return F.when(spans.isNull(), F.array().cast(SPANS)).otherwise(F.transform(F.array(data), chosen)[0])

@@ -25,9 +25,7 @@ _BRIDGED_BYTES = 24
 def find_stretches(batches: Iterator[pa.RecordBatch], n_hashes: int) -> Iterator[pa.RecordBatch]:
     """Turn shared windows, in which those of a text lie together, into the ``STRETCHES`` of texts with any."""
     for windows in _whole_texts(batches, n_hashes):
-        firsts = _text_starts(windows)
-        texts = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(windows)))
-        intervals = np.stack([texts << 32 | windows[edge].to_numpy() for edge in ("first_start", "last_start")])
+        firsts, intervals = _text_starts(windows), _intervals(windows)
         found = pa.record_batch(
             {
                 **{name: windows[name].to_numpy()[firsts] for name in ("doc", "variant")},
@@ -38,6 +36,40 @@ def find_stretches(batches: Iterator[pa.RecordBatch], n_hashes: int) -> Iterator
         yield found.filter(found["shared"].value_lengths().to_numpy() > 0)
 
 
+def keep_agreeing(batches: Iterator[pa.RecordBatch], agreeing: int) -> Iterator[pa.RecordBatch]:
+    """Of shared windows, in which those of a text lie together, the ones with a start that ``agreeing`` have.
+
+    No other holds a passage that enough min-hashes tie to another text. Likewise, ``is_open`` stays
+    set only where that many open windows overlap.
+    """
+    for windows in _whole_texts(batches, agreeing):
+        intervals, is_open = _intervals(windows), windows["is_open"].to_numpy().copy()
+        is_open[is_open] = _reaches_depth(intervals[:, is_open], agreeing)
+        marked = windows.set_column(windows.column_names.index("is_open"), "is_open", pa.array(is_open))
+        yield from marked.filter(_reaches_depth(intervals, agreeing)).to_batches()
+
+
+def _intervals(windows: pa.Table) -> np.ndarray:
+    """The first and the last start of each window, with the number of its text in their high halves."""
+    firsts = _text_starts(windows)
+    texts = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(windows)))
+    return np.stack([texts << 32 | windows[edge].to_numpy() for edge in ("first_start", "last_start")])
+
+
+def _reaches_depth(intervals: np.ndarray, depth: int) -> np.ndarray:
+    """Whether each closed interval has a point at which ``depth`` of them overlap."""
+    lows, highs = _deep_parts(intervals, depth)
+    return np.searchsorted(lows, intervals[1], side="right") > np.searchsorted(highs, intervals[0])
+
+
+def _deep_parts(intervals: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Closed intervals, ascending at both ends, that cover where ``depth`` of the given ones overlap."""
+    openings, closings = np.sort(intervals)
+    lows = openings[depth - 1 :]
+    highs = closings[: len(lows)]
+    return lows[lows <= highs], highs[lows <= highs]
+
+
 def _text_starts(windows: pa.Table) -> np.ndarray:
     return run_starts(windows["doc"].to_numpy(), windows["variant"].to_numpy())
 
@@ -60,10 +92,8 @@ def _whole_texts(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.T
 
 def _overlaps(intervals: np.ndarray, depth: int, n_texts: int) -> pa.Array:
     """For each text, where ``depth`` of the closed intervals overlap. The high half of a bound is its text."""
-    openings, closings = np.sort(intervals)
-    lows = openings[depth - 1 :]
-    highs = closings[: len(lows)]
-    starts, stops = merge_ranges(lows[lows <= highs], highs[lows <= highs] + 1 + _BRIDGED_BYTES)
+    lows, highs = _deep_parts(intervals, depth)
+    starts, stops = merge_ranges(lows, highs + 1 + _BRIDGED_BYTES)
     ranges = [(edges % 2**32).astype(np.int32) for edges in (starts, stops - _BRIDGED_BYTES)]
     bounds = np.searchsorted(starts >> 32, np.arange(n_texts + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(ranges, ["start", "end"]))

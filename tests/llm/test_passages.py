@@ -7,10 +7,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallygrid.llm import passages, queries
+from tallygrid.llm.arrays import odd_multipliers
 from tallygrid.llm.compact_windows import wide_nodes
 from tallygrid.llm.passage_check import PassageRule
+from tallygrid.llm.passage_tiles import search_tiles
 from tallygrid.llm.passages import remove_repeated_passages
 from tallygrid.llm.stretches import find_stretches
+from tallygrid.llm.words import Words
 from tests.helpers import bag, rows_shuffled
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -50,6 +53,25 @@ def words_cut(text, spans):
     return {place for span in spans for place in range(*(len(data[:edge].split()) for edge in span))}
 
 
+def nearly_repeated(rows, rule, agreeing):
+    """For each id, the places of the words that near duplicates with that many equal min-hashes cover."""
+    seen, covered = [], {}
+    for doc_id, text in sorted(rows):
+        shingles, own, covered[doc_id] = Words.of(pa.array([text])).shingles(rule.shingle_words), [], set()
+        for at in range(len(shingles) - rule.words + 1):
+            run = shingles[at : at + rule.shingles]
+            held, signature = set(run.tolist()), (run[:, None] * odd_multipliers(rule.n_hashes)).min(axis=0)
+            own.append((held, signature))
+            for other, minima in seen:
+                n_common = len(held & other)
+                is_near = n_common / (len(held) + len(other) - n_common) >= rule.similarity
+                if is_near and sum(signature == minima) >= agreeing:
+                    common = [at + shift for shift, shingle in enumerate(run.tolist()) if shingle in other]
+                    covered[doc_id].update(range(common[0], common[-1] + rule.shingle_words))
+        seen += own
+    return covered
+
+
 @given(st.lists(st.integers(1, 10**6), unique=True, max_size=80), st.integers(1, 12))
 def test_wide_nodes_are_the_top_of_the_cartesian_tree(values, width):
     nodes = wide_nodes(np.array(values, np.uint64) << np.uint64(32), width)
@@ -124,6 +146,45 @@ def test_a_repeat_goes_although_its_min_hashes_first_occur_in_a_shorter_quote(sp
     assert bag(found.drop("removed")) == bag([*earlier, (3, prose(4, 20))])
 
 
+def test_an_edited_passage_goes_although_its_shingles_first_occur_in_unrelated_documents(spark):
+    # The texts and the edit are made up for the test.
+    passage = prose(1, 70)
+    quotes = [" ".join(passage.split()[at : at + 5]) for at in range(66)]
+    earlier = [(n, f"{prose(100 + n, 45)} x{n} {quote} y{n}") for n, quote in enumerate(quotes * 8)]
+    earlier.append((1000, passage))
+    copy = (1001, f"{edited(passage, 35)} \n{prose(2, 9)}")
+    found = remove_repeated_passages(documents(spark, [*earlier, copy]))
+    assert bag(found.drop("removed")) == bag([*earlier, (1001, prose(2, 9))])
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_chain_of_edits_is_followed_across_tiles(spark, monkeypatch):
+    # Made up for the test: each text is the one before it with one word changed.
+    rule, texts = PassageRule(), {0: prose(1, 60)}
+    for n in range(1, 60):
+        texts[n] = edited(texts[n - 1], (15, 30, 45)[n % 3], mark=n)
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 2000)
+    found = remove_repeated_passages(documents(spark, texts.items())).collect()
+    covered = nearly_repeated(texts.items(), rule, rule.agreeing)
+    assert sum(len(places) == 60 for places in covered.values()) > 50
+    assert {row.doc_id: words_cut(texts[row.doc_id], row.removed) for row in found} == covered
+
+
+@given(
+    st.lists(st.lists(st.sampled_from("abcd"), min_size=8, max_size=24).map(" ".join), min_size=1, max_size=8),
+    st.sampled_from([0.4, 0.6, 0.75, 1]),
+    st.integers(0, 8),
+)
+def test_a_tile_covers_what_comparing_all_its_passages_does(texts, similarity, n_settled):
+    rule, settled = PassageRule(8, 2, similarity), [{"start": 0, "end": max(0, 2 * n_settled - 1)}]
+    alike = {"tile": 0, "variant": 0, "start": 0, "settled": settled}
+    regions = [{"doc": n, "data": text.encode(), **alike} for n, text in enumerate(texts)]
+    found = search_tiles(pa.Table.from_pylist(regions[::-1]), rule).to_pylist()
+    for n, places in nearly_repeated(enumerate(texts), rule, agreeing=0).items():
+        spans = [(row["start"], row["end"]) for row in found if row["doc"] == n]
+        assert words_cut(texts[n], spans) == places - set(range(n_settled))
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_exactly_the_repeats_go_from_texts_made_of_common_phrases(spark):
     phrases, choose = [prose(seed, 9 + seed) for seed in range(12)], np.random.default_rng(0)
