@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import quotient
 from tallygrid.llm.rows import SPANS, text_or_empty, without_mass_repeats
 from tallygrid.operators.ordering import with_rank
+from tallygrid.operators.skew import lookup
+from tallygrid.storage.scratch import materialize_and_measure
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -58,8 +60,9 @@ def rotate_perspectives(
     ``text``, and its mask ``loss_spans``: the ranges of code points that hold the assistant's contents
     and closing markers.
 
-    A dialogue of more than ``turns_per_part`` turns is rendered in consecutive parts, each for those who
-    speak in it, so no task gathers an unbounded one. A null text is empty, a null speaker is
+    A dialogue of more than ``turns_per_part`` turns is rendered in consecutive parts, so no task gathers
+    an unbounded one. Every participant gets every part, and each part begins with the dialogue's opening:
+    what narrators say before anyone else speaks. A null text is empty, a null speaker is
     ``UNKNOWN_SPEAKER``, null turns come last, and null ids make one dialogue. Turns with equal numbers
     follow a hash of their content, and a repeated row is rendered once. A dialogue of narrators only
     has no perspective, and gives no row.
@@ -68,13 +71,7 @@ def rotate_perspectives(
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).cast("decimal(19)")
     place = number * 2**32 + F.hash(who, text_or_empty())
     said = turns.select("conv_id", place.alias("place"), who.alias("speaker"), text_or_empty().alias("content"))
-
-    part = quotient(F.col("rank") - 1, turns_per_part).cast("int")
-    dialogues = (
-        with_rank(without_mass_repeats(said, "conv_id"), "conv_id", "place")
-        .groupBy("conv_id", part.alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct("place", "speaker", "content"))).alias("turns"))
-    )
+    parts = _parts(without_mass_repeats(said, "conv_id"), narrators, turns_per_part)
 
     def as_message(turn: Column) -> Column:
         is_own, is_narrator = turn["speaker"] == F.col("perspective"), turn["speaker"].isin(*narrators)
@@ -88,15 +85,52 @@ def rotate_perspectives(
     def rendered(message: Column) -> Column:
         return F.concat(template.header(message), template.body(message), F.lit(template.separator))
 
-    participants = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(*narrators))
     return (
-        dialogues.withColumn("perspective", F.explode(participants))
-        .select("conv_id", "part", "perspective", F.transform("turns", as_message).alias("messages"))
+        parts.select("conv_id", "part", "perspective", F.transform("turns", as_message).alias("messages"))
         .withColumn("text", F.array_join(F.transform("messages", rendered), ""))
         .withColumn("loss_spans", _loss_spans(F.col("messages"), template))
     )
 
 
+def _parts(said: DataFrame, narrators: Collection[str], turns_per_part: int) -> DataFrame:
+    """The ``turns`` of each ``part``, after its dialogue's opening, once for each ``perspective`` of the dialogue."""
+
+    def in_order(is_wanted: Column) -> Column:
+        return F.sort_array(F.collect_set(F.when(is_wanted, F.struct("place", "speaker", "content"))))
+
+    def part_of(rank: Column) -> Column:
+        return quotient(rank - 1, turns_per_part).cast("int")
+
+    ranked = with_rank(said, "conv_id", "place").withColumn("part", part_of(F.col("rank")))
+    parts = ranked.groupBy("conv_id", "part").agg(in_order(F.lit(True)).alias("turns"))
+    speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(*narrators))
+
+    # Inside a struct, null ids are equal in a join.
+    dialogue, is_spoken = F.struct("conv_id").alias("dialogue"), ~F.col("speaker").isin(*narrators)
+    said, first_spoken = said.select("*", dialogue), F.min(F.when(is_spoken, F.col("place"))).alias("first_spoken")
+    outlines = said.groupBy("dialogue").agg(part_of(F.count("*")).alias("last_part"), first_spoken)
+    divided, seen = materialize_and_measure(outlines.where("last_part > 0").dropna(), "dialogues", n=F.count("*"))
+    if not seen["n"]:
+        return parts.withColumn("perspective", F.explode(speakers))
+
+    contexts = (
+        lookup(said, divided, "dialogue")
+        .groupBy("dialogue", "last_part")
+        .agg(
+            in_order(F.col("place") < F.col("first_spoken")).alias("opening"),
+            F.collect_set(F.when(is_spoken, F.col("speaker"))).alias("participants"),
+        )
+        .withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
+    )
+    carried = F.filter("opening", lambda turn: turn["place"] < F.col("turns")[0]["place"])
+    return (
+        parts.select("*", dialogue)
+        .join(contexts, ["dialogue", "part"], "left")
+        .withColumn("turns", F.coalesce(F.concat(carried, "turns"), "turns"))
+        .select("conv_id", "part", "turns", F.explode(F.coalesce("participants", speakers)).alias("perspective"))
+    )
+
+
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(template.header(message))

@@ -68,3 +68,18 @@ def test_a_huge_dialogue_is_rendered_whole_in_bounded_parts(spark):
     found = sorted(rotate_perspectives(frame(spark, TURNS, rows), turns_per_part=100).collect())
     parts = [[message.content for message in row.messages] for row in found if row.perspective == "a"]
     assert parts == [list(map(str, range(start, min(start + 100, 450)))) for start in range(0, 450, 100)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_every_participant_gets_every_part_and_each_part_the_opening(spark):
+    # Made up for the test: b is silent after the first part, and the third has only system turns.
+    roles = ["system", "system", "a", "b", *"aaaa", *["system"] * 4, "a"]
+    rows = [(None, turn, role, str(turn)) for turn, role in enumerate(roles)] + [(2, 0, "c", "0")]
+    rendered = rotate_perspectives(frame(spark, TURNS, rows), BRACKETS, turns_per_part=4).collect()
+    found = {row[:3]: row for row in rendered}
+    parts = [[0, 1, 2, 3], [0, 1, 4, 5, 6, 7], [0, 1, 8, 9, 10, 11], [0, 1, 12]]
+    expected = {(None, n, name): part for n, part in enumerate(parts) for name in "ab"} | {(2, 0, "c"): [0]}
+    assert len(rendered) == len(expected)
+    assert {key: [int(message.content) for message in row.messages] for key, row in found.items()} == expected
+    assert found[None, 3, "a"].text == "[[system\n0]][[system\n1]][[assistant\n12]]"
+    assert (trained_texts(found[None, 3, "a"]), trained_texts(found[None, 3, "b"])) == (["12]]"], [])
