@@ -53,6 +53,29 @@ def binary_array(items: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return values.cast(pa.binary())
 
 
+def list_array(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One list for the ``values`` between each two neighbouring ``bounds``."""
+    return pa.ListArray.from_arrays(np.asarray(bounds, np.int32), values)
+
+
+def struct_array(**fields: pa.Array | np.ndarray) -> pa.Array:
+    """One struct for each row of the equally long ``fields``."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def numbered(first: pa.Array | np.ndarray, *others: pa.Array | np.ndarray) -> np.ndarray:
+    """Equal rows of the columns get one number, counted from 0 in the order of their first occurrences."""
+    numbers = pc.dictionary_encode(first).indices.to_numpy()
+    for column in others:
+        numbers = numbered(numbers.astype(np.int64) << 32 | numbered(column))
+    return numbers
+
+
+def first_occurrences(numbers: np.ndarray) -> np.ndarray:
+    """Where each number that ``numbered`` gave occurs first."""
+    return run_starts(np.maximum.accumulate(numbers))
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows begins."""
     opens = np.zeros(len(columns[0]), bool)

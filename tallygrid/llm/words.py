@@ -1,47 +1,67 @@
-"""Words and shingles as 64-bit hashes. Words are parted by ASCII white space, and A-Z are lower-cased."""
+"""Splitting texts into words, and hashing words and shingles to 64 bits."""
 
 from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallygrid.llm.arrays import expand, flat_bytes, scramble
+from tallygrid.llm.arrays import binary_array, expand, flat_bytes, scramble
 
-_FOLDED = bytes.maketrans(
-    f"{string.ascii_uppercase}\t\n\v\f\r".encode(), f"{string.ascii_lowercase}     ".encode()
-)
 _LIMB = 8
 _LIMB_MASKS = np.array([256**size - 1 for size in range(_LIMB + 1)], np.uint64)
 _STRIDE = np.uint64(0xD6E8FEB86659FD93)
 
 
+def folding(separators: str = string.whitespace, *, lower_case: bool = True) -> bytes:
+    """A translation table that turns ASCII ``separators`` into spaces, and by default A-Z into a-z."""
+    letters = string.ascii_lowercase if lower_case else string.ascii_uppercase
+    return bytes.maketrans((string.ascii_uppercase + separators).encode(), (letters + " " * len(separators)).encode())
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts, laid end to end.
 
     Text ``t`` has the words from ``offsets[t]`` to ``offsets[t + 1]``. ``starts`` and ``ends`` are byte
-    positions, in which text ``t`` begins at ``origins[t]`` and is followed by one separating byte.
+    positions in ``folded``, where text ``t`` begins at ``origins[t]`` and is followed by one separating byte.
     """
 
-    hashes: np.ndarray
+    folded: bytes
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
     origins: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        """Split strings or UTF-8 bytes. A null has no words."""
+    def of(cls, texts: pa.Array, table: bytes = folding()) -> Words:
+        """Split strings or UTF-8 bytes at what the ``folding`` table turns into spaces. A null has no words."""
         spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
         data, origins = flat_bytes(spaced)
-        folded = data.tobytes().translate(_FOLDED) + b" " * _LIMB
+        folded = data.tobytes().translate(table) + b" " * _LIMB
         edges = np.flatnonzero(np.diff(np.frombuffer(folded, np.uint8) != ord(" "), prepend=False))
         starts, ends = edges.reshape(-1, 2).T.copy()
-        return cls(_hash_words(folded, starts, ends), starts, ends, np.searchsorted(starts, origins), origins)
+        return cls(folded, starts, ends, np.searchsorted(starts, origins), origins)
+
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each word."""
+        return _hash_words(self.folded, self.starts, self.ends)
+
+    def spelled(self, places: np.ndarray | None = None) -> pa.Array:
+        """The bytes of the words at these places, or of all words."""
+        bounds = np.append(np.column_stack([self.starts, self.ends]), self.origins[-1])
+        words_and_gaps = binary_array(np.frombuffer(self.folded, np.uint8), bounds)
+        return words_and_gaps.take(2 * (np.arange(len(self.starts)) if places is None else places))
+
+    def byte_offsets(self, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Where each word begins in its text. For the place after a text's last word, where the text ends."""
+        starts = np.append(self.starts, self.origins[-1])[places]
+        return np.minimum(starts, self.origins[texts + 1] - 1) - self.origins[texts]
 
     def owners(self) -> np.ndarray:
         """The text that each word belongs to."""
