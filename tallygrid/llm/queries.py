@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numeric import quotient
 from tallygrid.llm import bpe
 from tallygrid.llm.chat import rotate_perspectives
+from tallygrid.llm.collocations import mine_collocations
+from tallygrid.llm.decontamination import find_contamination
 from tallygrid.llm.exact_repeats import remove_exact_repeats
 from tallygrid.llm.language_model import score_documents
 from tallygrid.llm.near_duplicates import find_near_duplicates
 from tallygrid.llm.neighbours import nearest_neighbours
 from tallygrid.llm.packing import Capacity, cut_pieces, pack
 from tallygrid.llm.passages import remove_repeated_passages
+from tallygrid.llm.periodic_runs import collapse_periodic_runs, strongest_run
 from tallygrid.llm.quality import assess_quality
-from tallygrid.llm.rows import span_bytes, text_bytes
+from tallygrid.llm.rows import span_bytes, text_bytes, text_or_empty
 from tallygrid.llm.sharding import assign_shards
 from tallygrid.llm.vocabulary import Vocabulary, tokenizer_file
 from tallygrid.storage.scratch import materialize
@@ -25,7 +29,7 @@ RECORD_HEADER_BYTES = 16
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``documents``, ``embeddings`` or ``conversations``."""
+    """Read ``documents``, ``benchmark``, ``embeddings`` or ``conversations``."""
     return load_table(spark, f"{folder}/{name}.parquet")
 
 
@@ -126,5 +130,40 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of benchmark items, and of which items."""
+    item_ids = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return find_contamination(_texts(spark, folder), table(spark, folder, "benchmark"), window=10).select(
+        "doc_id",
+        "n_words",
+        span_bytes(F.col("word_spans")).alias("n_hit"),
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(item_ids, 256).alias("items_sha256"),
+        (F.size("word_spans") > 0).alias("contaminated"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 best phrases, with their count ``a``, that of their parts ``l`` and ``r``, and its ``n``."""
+    found = mine_collocations(table(spark, folder, "documents"), top=2000)
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return found.withColumn("rank", F.col("rank").cast("bigint")).withColumnsRenamed(short_names)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, the most repetitive of them, and digests of all runs and the words kept."""
+    lines = F.transform("runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"]))
+    kept_words = F.trim(F.regexp_replace(text_or_empty(), r"\s{2,}|[\t-\r]", " "))
+    collapsed = collapse_periodic_runs(documents.select("doc_id", "text"))
+    return collapsed.withColumn("strongest", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        quotient(1000 * F.col("strongest.length"), F.col("strongest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(kept_words, 256).alias("collapsed_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "documents").select("doc_id", "text")
