@@ -21,6 +21,11 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "3g",
+        # Tests read the shuffle counts of their own stages from what the session retains.
+        "spark.ui.retainedStages": "3000",
+        "spark.ui.retainedJobs": "3000",
+        "spark.sql.ui.retainedExecutions": "50",
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }

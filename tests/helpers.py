@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -58,16 +58,30 @@ def rows_written(folder: Path | str) -> Iterator[list[int]]:
     counts += [pq.read_metadata(path).num_rows for path in set(Path(folder).rglob("*.parquet")) - before]
 
 
-@contextmanager
-def rows_shuffled(spark: SparkSession) -> Iterator[list[int]]:
+def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the block, the number of rows that each of its stages wrote to a shuffle."""
-    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    return _stage_metric(spark, "shuffleWriteRecords")
+
+
+def bytes_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the block, the number of bytes that each of its stages wrote to a shuffle."""
+    return _stage_metric(spark, "shuffleWriteBytes")
+
+
+@contextmanager
+def _stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    context, group, values = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
-        yield counts
+        yield values
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counts += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    tracker, store, completed = context.statusTracker(), context._jsc.sc().statusStore(), {}
+    for job in tracker.getJobIdsForGroup(group):
+        # Spark forgets skipped stages first, however recent. They wrote nothing, but all others must be there.
+        known = {n: store.lastStageAttempt(n) for n in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(n)}
+        ran = {n: stage for n, stage in known.items() if stage.status().name() == "COMPLETE"}
+        assert len(ran) >= store.job(job).numCompletedStages(), "raise spark.ui.retainedStages"
+        completed |= ran
+    values += [getattr(stage, metric)() for stage in completed.values()]
