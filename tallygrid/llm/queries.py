@@ -73,6 +73,7 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
         span_bytes(F.col("removed")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )
 
 

@@ -56,7 +56,7 @@ def test_the_query_matches_brute_force_on_samples_and_odd_rows(spark, data_dir,
     halves = [passage[600:900], passage[900:1200], passage[600:1200]]
     rows = [*sample_documents(data_dir / "sf0.001"), *ODD_DOCUMENTS, *enumerate(near_the_limit + halves, 5000)]
     expected = [
-        (doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), bool(spans))
         for doc_id, data, spans, kept in brute_force(rows, 400)
     ]
     assert bag(queries.suffix_array_dedup(spark, folder_with(tmp_path, rows))) == bag(expected)
