@@ -30,6 +30,13 @@ class BalancedTree:
         self._root, key = _pop(self._root, bound)
         return key
 
+    def pop_largest(self) -> Any:
+        """Remove and return the largest key of a tree that is not empty."""
+        node = self._root
+        while node.right is not None:
+            node = node.right
+        return self.pop_at_least(node.key)
+
 
 def _insert(node: _Node | None, key: Any) -> _Node:
     if node is None:

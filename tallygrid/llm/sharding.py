@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -48,16 +47,17 @@ def assign_shards(
     """Add a ``shard``, the same for all rows of a ``group``, and a ``slot`` that counts from 0 within it.
 
     Groups go from the largest down into the shard with the least room that is enough. Give either the
-    shards' ``capacity``, to get few shards, or ``n_shards``, to get the smallest capacity that needs no
-    more, and so nearly equal sizes. A group above the capacity gets a shard of its own. Slots follow a
-    hash of the ``identity`` column, which mixes the rows.
+    shards' ``capacity``, to get few shards, or ``n_shards``, to get that many of nearly equal size. A
+    group above the capacity, or above an even share, gets a shard of its own. Slots follow a hash of the
+    ``identity`` column, which mixes the rows.
 
     Groups of one size are interchangeable, so the packing needs only their number. Spark counts the
     groups, numbers them and joins them to that plan; no list of groups is ever fetched.
 
     A null or negative size counts as 0, and null groups are one group. Repeated rows get a slot each.
-    The new columns replace any of the same name; all others pass through. ``rows`` is read more than
-    once, so pass a scan or a saved table.
+    A very long text is never cut; it only weighs more. Among groups of equal size a hash decides. The
+    new columns replace any of the same name; all others pass through. ``rows`` is read more than once,
+    so pass a scan or a saved table.
     """
     if (capacity is None) == (n_shards is None) or (capacity or n_shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
@@ -69,7 +69,7 @@ def assign_shards(
     with Scratch(rows.sparkSession, "sharding") as scratch:
         groups = scratch.save(sized.groupBy("group").agg(_rounded_up(F.sum("size")).alias("size")))
         histogram = dict(groups.groupBy("size").count().collect())
-        plan = best_fit_decreasing(histogram, capacity or smallest_capacity(histogram, n_shards))
+        plan = best_fit_decreasing(histogram, capacity) if capacity else even_best_fit(histogram, n_shards)
         shards = scratch.save(_follow(plan, _numbered(groups, "size", "group", "rank")))
         placed = lookup(with_ticket(sized.drop("size"), F.col(ROW)[identity]), shards, "group")
         placed = materialize(placed.select(ROW, "ticket", "shard"), "shards")
@@ -95,21 +95,34 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> list[Pla
     return plan
 
 
-def smallest_capacity(histogram: Mapping[int, int], n_shards: int) -> int:
-    """Search upward from an even division for a capacity at which ``n_shards`` just suffice."""
+def even_best_fit(histogram: Mapping[int, int], n_shards: int) -> list[Placement]:
+    """As ``best_fit_decreasing``, with all ``n_shards`` open from the start and an even share as their capacity.
+
+    A group that fits nowhere enters the emptiest shard. Apart from those with a single group above the
+    share, any two shards then differ by no more than the largest group.
+    """
+    by_room, plan, share = BalancedTree(), [], even_share(histogram, n_shards)
+    for shard in range(n_shards):
+        by_room.add((share, shard))
+    for size, count in sorted(histogram.items(), reverse=True):
+        done = 0
+        while done < count:
+            room, shard = by_room.pop_at_least((size, 0)) or by_room.pop_largest()
+            taken = max(1, min(count - done, room // size))
+            plan.append(Placement(size, done, done + taken - 1, shard))
+            by_room.add((room - taken * size, shard))
+            done += taken
+    return plan
 
-    def suffices(capacity: int) -> bool:
-        return all(placement.shard < n_shards for placement in best_fit_decreasing(histogram, capacity))
 
-    total, n_sharing = sum(size * count for size, count in histogram.items()), n_shards
+def even_share(histogram: Mapping[int, int], n_shards: int) -> int:
+    """What each shard holds, rounded down, once every group above that amount has a shard of its own."""
+    total = sum(size * count for size, count in histogram.items())
     for size, count in sorted(histogram.items(), reverse=True):
-        if size * n_sharing <= total:
+        if size * n_shards <= total:
             break
-        total, n_sharing = total - size * count, n_sharing - count
-    even, slack = max(1, -(-total // n_sharing)), 0
-    while not suffices(even + slack):
-        slack = 4 * slack + 1
-    return even + bisect_left(range(even, even + slack), True, lo=slack // 4, key=suffices)
+        total, n_shards = total - size * count, n_shards - count
+    return total // n_shards
 
 
 def _rounded_up(size: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm import queries
 from tallygrid.llm.balanced_tree import BalancedTree
-from tallygrid.llm.sharding import assign_shards, best_fit_decreasing, smallest_capacity
+from tallygrid.llm.sharding import assign_shards, best_fit_decreasing, even_best_fit, even_share
 from tests.helpers import bag, frame
 from tests.llm.corpus import ODD_DOCUMENTS, folder_with, prose, sample_documents, with_clashing_columns
 
@@ -68,11 +68,21 @@ def test_packing_a_histogram_equals_packing_group_by_group(group_sizes, capacity
     assert loads == dict(enumerate(one_by_one(group_sizes, capacity)))
 
 
-@given(sizes, st.integers(1, 8))
-def test_the_capacity_found_suffices_and_is_near_an_even_share(group_sizes, n_shards):
-    capacity = smallest_capacity(Counter(group_sizes), n_shards)
-    assert len(one_by_one(group_sizes, capacity)) <= n_shards
-    assert capacity <= sum(group_sizes) / n_shards + max(group_sizes, default=1)
+@given(sizes, st.lists(st.integers(31, 500), max_size=3), st.integers(1, 8))
+def test_even_shards_differ_by_at_most_one_group(small_sizes, large_sizes, n_shards):
+    histogram, shards = Counter(small_sizes + large_sizes), [[] for _ in range(n_shards)]
+    for size, first, last, shard in even_best_fit(histogram, n_shards):
+        shards[shard] += [size] * (last - first + 1)
+    assert Counter(sum(shards, [])) == histogram and sum(map(bool, shards)) == min(n_shards, histogram.total())
+    shared = [groups for groups in shards if len(groups) != 1 or groups[0] <= even_share(histogram, n_shards)]
+    assert max(map(sum, shared)) - min(map(sum, shared)) <= max(sum(shared, []), default=0)
+
+
+@pytest.mark.parametrize("n_texts", [41, 121, 4001])
+def test_texts_of_equal_size_fill_all_shards_alike(spark, tmp_path, n_texts):
+    folder = folder_with(tmp_path, [(n, f"{n:0100}") for n in range(n_texts)])
+    counts = Counter(row.shard for row in queries.balanced_shards(spark, folder).collect())
+    assert sorted(counts) == list(range(40)) and set(counts.values()) == {n_texts // 40, n_texts // 40 + 1}
 
 
 def test_the_query_isolates_oversized_groups_and_evens_out_the_rest(spark, data_dir, tmp_path):
