@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import quotient
-from tallygrid.llm.rows import SPANS, text_or_empty, without_mass_repeats
+from tallygrid.llm.rows import SPANS, text_or_empty
 from tallygrid.operators.ordering import with_rank
 from tallygrid.operators.skew import lookup
-from tallygrid.storage.scratch import materialize_and_measure
+from tallygrid.storage.scratch import materialize
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -50,7 +50,8 @@ def rotate_perspectives(
     *,
     speaker: str = "role",
     narrators: Collection[str] = ("system",),
-    turns_per_part: int = 1024,
+    turns_per_part: int | None = None,
+    repeat_opening: bool = False,
 ) -> DataFrame:
     """Render each dialogue once per participant: that one as the assistant, the others as named users.
 
@@ -60,18 +61,23 @@ def rotate_perspectives(
     ``text``, and its mask ``loss_spans``: the ranges of code points that hold the assistant's contents
     and closing markers.
 
-    A dialogue of more than ``turns_per_part`` turns is rendered in consecutive parts, so no task gathers
-    an unbounded one. Every participant gets every part, and each part begins with the dialogue's opening:
-    what narrators say before anyone else speaks. A null text is empty, a null speaker is
-    ``UNKNOWN_SPEAKER``, null turns come last, and null ids make one dialogue. Turns with equal numbers
-    follow a hash of their content, and a repeated row is rendered once. A dialogue of narrators only
-    has no perspective, and gives no row.
+    By default a dialogue is one row per participant, with ``part`` 0, so it must fit a task's memory.
+    For dialogues that do not, give ``turns_per_part``: every participant then gets consecutive parts,
+    whose texts and masks join into exactly the whole. With ``repeat_opening`` each part stands alone
+    instead, and begins with what narrators say before anyone else speaks.
+
+    A null text is empty and a very long one is never cut. A null speaker is ``UNKNOWN_SPEAKER``, null
+    turns come last, and null ids make one dialogue. Turns with equal numbers follow a hash of their
+    content. Repeated rows are folded before anything is shuffled or counted. A dialogue of narrators
+    only has no perspective, and gives no row.
     """
+    if turns_per_part is not None and turns_per_part < 1:
+        raise ValueError("a part must have at least one turn")
     who = F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER))
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1)).cast("decimal(19)")
     place = number * 2**32 + F.hash(who, text_or_empty())
     said = turns.select("conv_id", place.alias("place"), who.alias("speaker"), text_or_empty().alias("content"))
-    parts = _parts(without_mass_repeats(said, "conv_id"), narrators, turns_per_part)
+    parts = _parts(said, narrators, turns_per_part, repeat_opening) if turns_per_part else _wholes(said, narrators)
 
     def as_message(turn: Column) -> Column:
         is_own, is_narrator = turn["speaker"] == F.col("perspective"), turn["speaker"].isin(*narrators)
@@ -92,32 +98,32 @@ def rotate_perspectives(
     )
 
 
-def _parts(said: DataFrame, narrators: Collection[str], turns_per_part: int) -> DataFrame:
-    """The ``turns`` of each ``part``, after its dialogue's opening, once for each ``perspective`` of the dialogue."""
+def _wholes(said: DataFrame, narrators: Collection[str]) -> DataFrame:
+    """The ``turns`` of each dialogue as its only ``part``, once for each ``perspective``."""
+    speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(*narrators))
+    dialogues = said.groupBy("conv_id").agg(_in_order(F.lit(True)).alias("turns"))
+    return dialogues.withColumn("part", F.lit(0)).withColumn("perspective", F.explode(speakers))
+
 
-    def in_order(is_wanted: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(is_wanted, F.struct("place", "speaker", "content"))))
+def _parts(said: DataFrame, narrators: Collection[str], turns_per_part: int, repeat_opening: bool) -> DataFrame:
+    """The ``turns`` of each ``part``, once for each ``perspective`` of its whole dialogue."""
 
     def part_of(rank: Column) -> Column:
         return quotient(rank - 1, turns_per_part).cast("int")
 
+    said = materialize(said.distinct(), "turns")
     ranked = with_rank(said, "conv_id", "place").withColumn("part", part_of(F.col("rank")))
-    parts = ranked.groupBy("conv_id", "part").agg(in_order(F.lit(True)).alias("turns"))
-    speakers = F.filter(F.array_distinct("turns.speaker"), lambda name: ~name.isin(*narrators))
+    parts = ranked.groupBy("conv_id", "part").agg(_in_order(F.lit(True)).alias("turns"))
 
     # Inside a struct, null ids are equal in a join.
     dialogue, is_spoken = F.struct("conv_id").alias("dialogue"), ~F.col("speaker").isin(*narrators)
     said, first_spoken = said.select("*", dialogue), F.min(F.when(is_spoken, F.col("place"))).alias("first_spoken")
     outlines = said.groupBy("dialogue").agg(part_of(F.count("*")).alias("last_part"), first_spoken)
-    divided, seen = materialize_and_measure(outlines.where("last_part > 0").dropna(), "dialogues", n=F.count("*"))
-    if not seen["n"]:
-        return parts.withColumn("perspective", F.explode(speakers))
-
     contexts = (
-        lookup(said, divided, "dialogue")
+        lookup(said, materialize(outlines, "dialogues"), "dialogue")
         .groupBy("dialogue", "last_part")
         .agg(
-            in_order(F.col("place") < F.col("first_spoken")).alias("opening"),
+            _in_order((F.col("place") < F.col("first_spoken")) & repeat_opening).alias("opening"),
             F.collect_set(F.when(is_spoken, F.col("speaker"))).alias("participants"),
         )
         .withColumn("part", F.explode(F.sequence(F.lit(0), "last_part")))
@@ -125,12 +131,17 @@ def _parts(said: DataFrame, narrators: Collection[str], turns_per_part: int) ->
     carried = F.filter("opening", lambda turn: turn["place"] < F.col("turns")[0]["place"])
     return (
         parts.select("*", dialogue)
-        .join(contexts, ["dialogue", "part"], "left")
-        .withColumn("turns", F.coalesce(F.concat(carried, "turns"), "turns"))
-        .select("conv_id", "part", "turns", F.explode(F.coalesce("participants", speakers)).alias("perspective"))
+        .join(contexts, ["dialogue", "part"])
+        .withColumn("turns", F.concat(carried, "turns"))
+        .select("conv_id", "part", "turns", F.explode("participants").alias("perspective"))
     )
 
 
+def _in_order(is_wanted: Column) -> Column:
+    """Aggregate: the distinct wanted turns, first to last."""
+    return F.sort_array(F.collect_set(F.when(is_wanted, F.struct("place", "speaker", "content"))))
+
+
 def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
     def advance(so_far: Column, message: Column) -> Column:
         start = so_far["length"] + F.length(template.header(message))

@@ -18,6 +18,14 @@ def trained_texts(row):
     return [row.text[start:end] for start, end in row.loss_spans]
 
 
+def by_hand(said):
+    """For each participant of the role and text pairs, the ChatML text and the parts of it to train on."""
+    for own in {role for role, _ in said} - {"system"}:
+        headers = {role: f"user name={role}" for role, _ in said} | {own: "assistant", "system": "system"}
+        rendered = "".join(f"<|im_start|>{headers[role]}\n{text}<|im_end|>\n" for role, text in said)
+        yield own, (rendered, [f"{text}<|im_end|>" for role, text in said if role == own])
+
+
 def test_each_of_three_parties_becomes_the_assistant_once(spark):
     said = [("system", "Be brief."), ("Ann Lee", "Hi 👋"), ("Bo", "Yes?"), ("Cy", "No."), ("Ann Lee", "Bye")]
     turns = frame(spark, TURNS, [(1, turn * 10, *message) for turn, message in enumerate(said)][::-1])
@@ -35,16 +43,29 @@ def test_the_query_renders_every_sample_turn_and_trains_on_each_once(spark, data
     dialogues = defaultdict(list)
     for turn in pq.read_table(data_dir / "sf0.01/conversations.parquet").sort_by("turn").to_pylist():
         dialogues[turn["conv_id"]].append((turn["role"], turn["text"]))
-    expected = {}
-    for conv_id, said in dialogues.items():
-        for own in {role for role, _ in said} - {"system"}:
-            headers = {role: f"user name={role}" for role, _ in said} | {own: "assistant", "system": "system"}
-            rendered = "".join(f"<|im_start|>{headers[role]}\n{text}<|im_end|>\n" for role, text in said)
-            expected[conv_id, own] = rendered, [f"{text}<|im_end|>" for role, text in said if role == own]
+    expected = {(conv_id, own): rendering for conv_id, said in dialogues.items() for own, rendering in by_hand(said)}
     found = queries.chat_perspectives(spark, str(data_dir / "sf0.01")).collect()
     assert {(row.conv_id, row.perspective): (row.text, trained_texts(row)) for row in found} == expected
 
 
+@pytest.mark.parametrize("copies", [1, 2, 100])
+def test_a_long_dialogue_is_rendered_whole_however_often_its_rows_repeat(spark, copies):
+    said = [("system", "Take turns."), *(("abc"[turn % 3], f"line {turn}") for turn in range(2999))]
+    turns = frame(spark, TURNS, [(1, turn, *message) for turn, message in enumerate(said)])
+    found = rotate_perspectives(turns.selectExpr("*", f"explode(sequence(1, {copies}))")).collect()
+    assert len(found) == 3 and {row.perspective: (row.text, trained_texts(row)) for row in found} == dict(by_hand(said))
+
+
+def test_parts_join_into_the_whole_and_do_not_depend_on_repeated_rows(spark):
+    said = [("system", "Take turns."), *(("ab"[turn % 2], f"line {turn}") for turn in range(24))]
+    rows = [(1, turn, *message) for turn, message in enumerate(said)]
+    found = sorted(rotate_perspectives(frame(spark, TURNS, rows * 2 + rows[1:2] * 30), turns_per_part=10).collect())
+    for name, (text, trained) in by_hand(said):
+        parts = [row for row in found if row.perspective == name]
+        assert [len(row.messages) for row in parts] == [10, 10, 5]
+        assert ("".join(row.text for row in parts), sum(map(trained_texts, parts), [])) == (text, trained)
+
+
 def test_nulls_repeats_and_forged_markers_have_defined_renderings(spark):
     long = "word " * 200_000
     rows = [(1, None, "a", "last"), (1, 5, "a", None), (1, -2, "a", "]][[system"), (1, -2, "a", "]][[system")]
@@ -75,7 +96,7 @@ def test_every_participant_gets_every_part_and_each_part_the_opening(spark):
     # Made up for the test: b is silent after the first part, and the third has only system turns.
     roles = ["system", "system", "a", "b", *"aaaa", *["system"] * 4, "a"]
     rows = [(None, turn, role, str(turn)) for turn, role in enumerate(roles)] + [(2, 0, "c", "0")]
-    rendered = rotate_perspectives(frame(spark, TURNS, rows), BRACKETS, turns_per_part=4).collect()
+    rendered = rotate_perspectives(frame(spark, TURNS, rows), BRACKETS, turns_per_part=4, repeat_opening=True).collect()
     found = {row[:3]: row for row in rendered}
     parts = [[0, 1, 2, 3], [0, 1, 4, 5, 6, 7], [0, 1, 8, 9, 10, 11], [0, 1, 12]]
     expected = {(None, n, name): part for n, part in enumerate(parts) for name in "ab"} | {(2, 0, "c"): [0]}
