@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.llm.prefix_filter import prefix_groups
 from tallygrid.llm.rows import KEY, growing, keyed, text_or_empty, unwrap
 from tallygrid.llm.signatures import SETS, SKETCHES, MinHashRule, full_sets, link_tile, sketch
 from tallygrid.operators.graph.components import connected_components, rename
@@ -17,6 +19,9 @@ from tallygrid.storage.scratch import Scratch, materialize
 DOCUMENTS_PER_BLOCK = 256
 SHINGLES_PER_BLOCK = 2**19
 
+# Dividing a group of the prefix filter means copying it, so its blocks take this many times the documents.
+_GROUP_BLOCK_FACTOR = 8
+
 
 def find_near_duplicates(documents: DataFrame, rule: MinHashRule = MinHashRule()) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -24,13 +29,15 @@ def find_near_duplicates(documents: DataFrame, rule: MinHashRule = MinHashRule()
     The component is the smallest id that a chain of near duplicates leads to, and that document is
     kept. A text with too few words for a shingle has its whole sequence as one. A null or wordless
     text has none and is linked with nothing. So is a row without an id, which is kept with a null
-    component. Rows that share an id share a component. Other columns are ignored.
+    component. Rows that share an id share a component. Other columns are ignored. A very long text is
+    compared whole; its set takes eight bytes a word, and must fit a task's memory.
 
     Equal sets are folded into one before anything is compared. The first document of a bucket is its
     leader, and all who share a leader's buckets meet it in one tile of bounded size. A crowd too large
     for that gets several tiles, each with the leader, which connects even a huge group of near copies
-    in linear time. Only where its buckets then still hold several components are their members compared
-    across tiles. No candidate is left out, and no list of all pairs is ever made.
+    in linear time. Where its buckets then still hold several components, as with texts made from one
+    template, an exact prefix filter regroups their members by their rarest shingles. No candidate that
+    can reach the similarity is left out, and no list of all pairs is ever made.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("doc"), text_or_empty().alias("text"))
     with Scratch(documents.sparkSession, "near-duplicates") as scratch:
@@ -41,16 +48,18 @@ def find_near_duplicates(documents: DataFrame, rule: MinHashRule = MinHashRule()
         wanted = texts.join(growing(crowds.select("doc")), "doc", "left_semi").distinct()
         sets = scratch.save(wanted.mapInArrow(partial(full_sets, rule=rule), SETS))
 
-        sizes = crowds.where("doc <> leader").groupBy("leader").agg(F.ceil(_room()).alias("n_tiles"))
+        n_tiles = F.ceil(F.sum(_room(DOCUMENTS_PER_BLOCK)))
+        sizes = crowds.where("doc <> leader").groupBy("leader").agg(n_tiles.alias("n_tiles"))
         divided, seen = scratch.save_and_measure(sizes.where("n_tiles > 1"), n_crowds=F.count("*"))
         links = scratch.save(_link(_crowd_tiles(crowds, divided), sets, rule))
         components = connected_components(links.union(copies))
         labelled = _with_components(sketches.select("doc", "n_shingles"), components)
         if seen["n_crowds"]:
             undecided = _undecided(members.join(divided, "leader", "left_semi"), components, scratch)
-            viable = _without_outsiders(undecided, sets, rule.similarity, scratch)
-            links, seen = scratch.save_and_measure(_link(_bucket_tiles(viable, scratch), sets, rule), n=F.count("*"))
-            labelled = rename(labelled, ["component"], connected_components(links)) if seen["n"] else labelled
+            sets = scratch.save(sets.join(growing(undecided), "doc"))
+            groups = prefix_groups(sets, rule.similarity, scratch)
+            for merged in _merge_in_groups(groups, sets.drop("component"), rule, scratch):
+                labelled = rename(labelled, ["component"], merged)
 
         result = labelled.select("doc", "n_shingles", "component", F.col("doc").eqNullSafe(F.col("component")))
         return materialize(result.toDF("doc_id", "n_shingles", "component_id", "kept"), "duplicate-groups")
@@ -80,9 +89,9 @@ def _shared_buckets(sketches: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.save(HotKeys.among(buckets, "bucket").join(members, growing(buckets.drop("load"))))
 
 
-def _room() -> Column:
-    """Aggregate: how many blocks the documents fill, as a fraction."""
-    return F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / DOCUMENTS_PER_BLOCK)))
+def _room(documents_per_block: int) -> Column:
+    """The fraction of a block that a document fills."""
+    return F.greatest(F.col("n_shingles") / SHINGLES_PER_BLOCK, F.lit(1 / documents_per_block))
 
 
 def _blocks(n_blocks: Column, visits_all: Column) -> Column:
@@ -109,55 +118,72 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _undecided(members: DataFrame, components: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members but the leader of each bucket in which they lie in several components.
-
-    A ``group`` is named after its members, so buckets with the same members become one.
-    """
+    """The ``doc`` and ``component`` of the members of each bucket in which they lie in several components."""
     labelled = scratch.save(_with_components(members.where("doc <> leader"), components))
-    buckets = labelled.groupBy("bucket").agg(
-        F.bit_xor(F.xxhash64("doc", "n_shingles")).alias("group"),
-        (F.min("component") < F.max("component")).alias("is_undecided"),
-    )
-    groups = scratch.save(buckets.where("is_undecided").groupBy("group").agg(F.min("bucket").alias("bucket")))
-    return scratch.save(lookup(labelled, groups, "bucket").select("group", "doc", "n_shingles", "component"))
+    buckets = labelled.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_undecided"))
+    undecided = lookup(labelled, scratch.save(buckets.where("is_undecided")), "bucket", "left_semi")
+    return undecided.select("doc", "component").distinct()
 
 
-def _without_outsiders(members: DataFrame, sets: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
-    """Drop the members with too many shingles of their own to reach the similarity with any other.
+def _merge_in_groups(members: DataFrame, sets: DataFrame, rule: MinHashRule, scratch: Scratch) -> Iterator[DataFrame]:
+    """Compare the members of each group, and yield what components they merge: within blocks, then across.
 
-    This exact bound empties, in linear time, the buckets that only a widespread passage has filled.
+    The first step is linear, and settles every group that fits one block or consists of near copies.
     """
-    listed = sets.join(members.select("doc").distinct(), "doc", "left_semi")
-    has_one_text = F.count("*").over(Window.partitionBy("doc")) == 1
-    sized = listed.select("doc", "shingles", F.when(has_one_text, F.size("shingles")).alias("n_shingles"))
-    shingles = sized.select("doc", "n_shingles", F.explode("shingles").alias("shingle"))
-    outsiders = (
-        shingles.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), *(F.min(name).alias(name) for name in ("doc", "n_shingles")))
-        .where(F.col("holders") == 1)
-        .groupBy("doc", "n_shingles")
-        .count()
-        .where((F.col("n_shingles") - F.col("count")) / F.col("n_shingles") < similarity)
+    members = _gathered(members.withColumn("room", _room(_GROUP_BLOCK_FACTOR * DOCUMENTS_PER_BLOCK)), scratch)
+    for tiles_of in (_tiles_within_blocks, _tiles_across_blocks):
+        members, seen = scratch.save_and_measure(members, n=F.count("*"))
+        if not seen["n"]:
+            return
+        members = _with_shape(members, scratch)
+        links, seen = scratch.save_and_measure(_link(tiles_of(members), sets, rule), n=F.count("*"))
+        members = members.where("n_blocks > 1").select("group", "doc", "component", "is_indexed", "room")
+        if seen["n"]:
+            yield (merged := connected_components(links))
+            members = rename(members, ["component"], merged)
+
+
+def _with_shape(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of the groups that may hold a new link, with what is needed to lay out their tiles."""
+    indexed = F.sum(F.when(F.col("is_indexed"), F.col("room"))).alias("indexed")
+    parts = members.groupBy("group", "component").agg(F.sum("room").alias("room"), indexed)
+    shapes = parts.groupBy("group").agg(
+        F.max_by("component", "room").alias("largest"),
+        F.xxhash64(F.min("component"), F.max("component")).alias("extremes"),
+        (2 * F.max("room") > F.sum("room")).alias("is_lopsided"),
+        F.ceil(F.sum("room")).alias("n_blocks"),
+        F.ceil(F.sum("room") - F.max("room")).alias("n_outside"),
+        F.ceil(F.sum("indexed")).alias("n_indexed"),
     )
-    return scratch.save(members.join(outsiders, ["doc", "n_shingles"], "left_anti"))
+    return lookup(members, scratch.save(shapes.where("n_outside > 0 AND n_indexed > 0")), "group")
 
 
-def _bucket_tiles(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """Tiles in which each block of a group meets each block of those outside its largest component."""
-    parts = members.groupBy("group", "component").agg(_room().alias("room"))
-    shapes = parts.groupBy("group").agg(
-        F.max_by("component", "room").alias("largest"),
-        F.ceil(F.sum("room") - F.max("room")).alias("n_left"),
-        F.ceil(F.sum("room")).alias("n_right"),
+def _gathered(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Unite the groups in which the same outsider faces the same large component, which is then sent once."""
+    name = F.when(F.col("is_lopsided"), F.xxhash64("largest", "extremes")).otherwise(F.col("group"))
+    named = _with_shape(members, scratch).groupBy(name.alias("group"), "doc", "component", "room")
+    return named.agg(F.bool_or("is_indexed").alias("is_indexed"))
+
+
+def _tiles_within_blocks(members: DataFrame) -> DataFrame:
+    tile = F.pmod(F.xxhash64("doc", "group"), F.col("n_blocks")).alias("tile")
+    return members.select("group", tile, "doc", "component", F.col("is_indexed").alias("is_left")).withColumn(
+        "is_right", F.lit(True)
     )
-    is_left = F.col("is_left")
-    sides = F.when(F.col("component") == F.col("largest"), F.lit([False])).otherwise(F.lit([False, True]))
+
+
+def _tiles_across_blocks(members: DataFrame) -> DataFrame:
+    """Tiles in which each block of a group meets each block of those on the left.
+
+    A new link has an indexed end, and an end outside the largest component. The rarer kind is the left.
+    """
+    is_left, is_outside = F.col("is_left"), F.col("component") != F.col("largest")
+    goes_left = F.when(F.col("n_indexed") < F.col("n_outside"), F.col("is_indexed")).otherwise(is_outside)
     return (
-        lookup(members, scratch.save(shapes.where("n_left > 0")), "group")
-        .withColumn("is_left", F.explode(sides))
-        .withColumn("left", _blocks(F.col("n_left"), ~is_left))
-        .withColumn("right", _blocks(F.col("n_right"), is_left))
-        .withColumns({"tile": F.col("left") * F.col("n_right") + F.col("right"), "is_right": ~is_left})
+        members.withColumn("is_left", F.explode(F.when(goes_left, F.lit([False, True])).otherwise(F.lit([False]))))
+        .withColumn("left", _blocks(F.least("n_indexed", "n_outside"), ~is_left))
+        .withColumn("right", _blocks(F.col("n_blocks"), is_left))
+        .withColumns({"tile": F.col("left") * F.col("n_blocks") + F.col("right"), "is_right": ~is_left})
         .select("group", "tile", "doc", "component", "is_left", "is_right")
     )
 

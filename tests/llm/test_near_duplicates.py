@@ -8,9 +8,11 @@ import pytest
 
 from tallygrid.llm import near_duplicates, queries
 from tallygrid.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tallygrid.llm.prefix_filter import prefix_groups
 from tallygrid.llm.signatures import MinHashRule, full_sets
+from tallygrid.storage.scratch import Scratch
 from tests import brute_force
-from tests.helpers import bag, rows_shuffled
+from tests.helpers import bag, bytes_shuffled, frame, rows_shuffled
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     documents,
@@ -36,6 +38,13 @@ def all_pairs_groups(rows):
     return [(doc_id, len(own), groups.get(doc_id), groups.get(doc_id) == doc_id) for doc_id, own in sets]
 
 
+def filled_templates(n_rows, n_values):
+    """Made-up form letters: 200 words, of which eight are drawn from ``n_values`` each."""
+    form, choices = prose(1, 200).split(), np.random.default_rng(0).integers(n_values, size=(n_rows, 200))
+    for n, drawn in enumerate(choices):
+        yield n, " ".join(f"slot{at}x{drawn[at]}" if at % 24 == 12 else word for at, word in enumerate(form))
+
+
 def test_the_query_matches_all_pairs_on_samples_and_odd_rows(spark, data_dir, tmp_path):
     at_threshold, below = prose(1, 104).split(), prose(2, 104).split()
     chain = [" ".join(prose(3, 300).split()[start : start + 100]) for start in range(0, 200, 10)]
@@ -67,6 +76,35 @@ def test_huge_groups_of_copies_take_linear_work_and_leave_one_row_each(spark):
     assert kept.dtypes == rows.dtypes and max(shuffled) < 40 * 2500
 
 
+def test_the_prefix_filter_brings_every_similar_pair_together(spark):
+    choose = np.random.default_rng(0)
+    sets = [set(choose.zipf(1.4, choose.integers(1, 30)).clip(max=40).tolist()) for _ in range(300)]
+    rows = [(n, n, list(shingles)) for n, shingles in enumerate(sets)]
+    with Scratch(spark, "prefixes") as scratch:
+        members = prefix_groups(frame(spark, "doc long, component long, shingles array<long>", rows), 0.6, scratch)
+        met = members.where("is_indexed").join(members.selectExpr("group", "doc AS other"), "group")
+        met = {frozenset(pair) for pair in met.select("doc", "other").collect()}
+    similar = {frozenset((a, b)) for (a, x), (b, y) in combinations(enumerate(sets), 2) if len(x & y) / len(x | y) >= 0.6}
+    assert len(similar) > 300 and similar <= met and len(met) < 300 * 299 / 4
+
+
+def test_form_letters_are_linked_as_all_pairs_would_link_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "DOCUMENTS_PER_BLOCK", 1)
+    rows = list(filled_templates(300, 25))
+    expected = all_pairs_groups(rows)
+    assert 50 < sum(kept for *_, kept in expected) < 250
+    assert bag(find_near_duplicates(documents(spark, rows))) == bag(expected)
+
+
+def test_twice_the_form_letters_shuffle_twice_the_bytes(spark):
+    totals = []
+    for n_rows in (2000, 4000):
+        with bytes_shuffled(spark) as shuffled:
+            find_near_duplicates(documents(spark, filled_templates(n_rows, 300)))
+        totals.append(sum(shuffled))
+    assert totals[1] <= 2.3 * totals[0]
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     texts = [" ".join(prose(seed, 104).split()[:n_words]) for seed in range(300) for n_words in (104, 79)]
     (sets,) = full_sets([pa.record_batch({"doc": range(600), "text": texts})], MinHashRule())
