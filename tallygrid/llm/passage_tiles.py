@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tallygrid.llm.arrays import expand, run_starts, scramble
+from tallygrid.llm.arrays import expand, first_occurrences, numbered, run_starts, scramble
 from tallygrid.llm.passage_check import PassageRule, jaccard, within
 from tallygrid.llm.words import Words
 
@@ -40,32 +40,92 @@ def search_tiles(regions: pa.Table, rule: PassageRule) -> pa.Table:
     )
 
 
-class _Search:
-    """An index of the shingles of texts that lie in the order of their ids. It prunes by exact bounds only."""
+class Passages:
+    """The shingle sets of all passages of some texts. Texts of different ``families`` share no shingle."""
 
-    def __init__(self, words: Words, tiles: np.ndarray, docs: np.ndarray, is_open: np.ndarray, rule: PassageRule):
+    def __init__(self, words: Words, families: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> None:
         self.rule, self.is_open, self.owners = rule, is_open, words.owners()
         places = np.arange(len(is_open))
         words_left = words.offsets[self.owners + 1] - places
-        self.is_whole = words_left >= rule.words
-        shingles = words.shingles(rule.shingle_words) ^ scramble(tiles)[self.owners]
-        overhanging = np.flatnonzero(words_left < rule.shingle_words)
-        shingles[overhanging] = scramble(overhanging)
+        self.is_whole, self.has_shingle = words_left >= rule.words, words_left >= rule.shingle_words
+        self.shingles = words.shingles(rule.shingle_words) ^ scramble(families)[self.owners]
+        self.shingles[~self.has_shingle] = scramble(places[~self.has_shingle])
 
-        self.tiles, self.codes = _numbered(tiles)[self.owners], _numbered(shingles)
+        self.codes = numbered(self.shingles)
         self.order = np.sort(self.codes.astype(np.int64) << 32 | places) & (2**32 - 1)
-        codes = self.codes[self.order]
-        self.by_code, self.by_doc = run_starts(codes), run_starts(codes, docs[self.owners[self.order]])
-        again = np.flatnonzero((np.diff(codes) == 0) & (np.diff(self.order) < rule.shingles))
+        again = np.flatnonzero((np.diff(self.codes[self.order]) == 0) & (np.diff(self.order) < rule.shingles))
         self.recurring = self.order[again], self.order[again + 1]
         self.previous = np.full(len(places), -1, np.int32)
         self.previous[self.recurring[1]] = self.recurring[0]
-        self.sizes = self._set_sums(np.ones(len(places), bool))
+        self.sizes = self.set_sums(np.ones(len(places), bool))
+
+    def set_sums(self, values: np.ndarray) -> np.ndarray:
+        """For the passage at each word, the sum of the values of its different shingles."""
+        width, values = self.rule.shingles, values.astype(np.int64, copy=False)
+        (before, after), doubles = self.recurring, np.zeros_like(values)
+        np.add.at(doubles, (after - width + 1).clip(0), values[before])
+        np.subtract.at(doubles, before + 1, values[before])
+        totals = np.cumulative_sum(np.pad(values, (0, width - 1)), include_initial=True)
+        return totals[width:] - totals[:-width] - np.cumsum(doubles)
+
+    def needed(self, starts: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+        """The fewest shingles that each passage shares with a near duplicate of at least that size."""
+        sizes, similarity = self.sizes[starts], self.rule.similarity
+        return np.ceil(similarity * np.maximum(sizes, (sizes + other_sizes) / (1 + similarity)) - 1e-9)
+
+    def viable(self, is_held: np.ndarray, smallest: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In steps, the passages with open words and enough held shingles, and the number they each need.
+
+        ``smallest`` has for each text the least size of a set that its passages may be compared with.
+        """
+        n_shared = self.set_sums(is_held)
+        starts = np.flatnonzero(self.is_whole & (n_shared / self.sizes >= self.rule.similarity))
+        n_open = np.cumulative_sum(self.is_open, include_initial=True)
+        starts = starts[n_open[starts + self.rule.words] > n_open[starts]]
+        needed = self.needed(starts, smallest[self.owners[starts]])
+        has_enough = n_shared[starts] >= needed
+        starts, needed = starts[has_enough], needed[has_enough]
+        for first in range(0, len(starts), _PASSAGES_PER_STEP):
+            yield starts[first : first + _PASSAGES_PER_STEP], needed[first : first + _PASSAGES_PER_STEP]
+
+    def rarest(self, starts: np.ndarray, counts: np.ndarray, needed: np.ndarray) -> np.ndarray:
+        """Mark the shingles with the lowest ``counts`` in each passage: one more than a near duplicate may lack."""
+        is_new = rows_from(self.previous, starts, self.rule.shingles) < starts[:, None]
+        return ((counts * is_new).argsort().argsort() <= self.rule.shingles - needed[:, None]) & is_new
+
+    def probes(self, starts: np.ndarray, counts: np.ndarray, rarest: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """Mark shingles of which a source must hold one to cover an open word within the passage's ``reach``.
+
+        It holds one of the ``rarest``, and one outside any run of settled words. The kind with the lower
+        ``counts`` of holders is taken.
+        """
+        rule, is_open = self.rule, rows_from(self.is_open, starts, self.rule.words)
+        n_open = np.cumulative_sum(is_open, axis=1, include_initial=True)
+        is_apart = n_open != n_open[:, [rule.words // 2]]
+        outside = is_apart[:, : rule.shingles] | is_apart[:, rule.shingle_words :]
+        is_cheaper = (counts * outside).sum(axis=1) < (counts * rarest).sum(axis=1)
+        can_gain = (reach & is_open).any(axis=1, keepdims=True)
+        return np.where(is_cheaper[:, None], outside, rarest) & (counts > 0) & can_gain
+
+    def covered(self, is_shared: np.ndarray) -> np.ndarray:
+        """Mark the words of each passage from its first shared shingle to its last."""
+        shifts = np.arange(self.rule.words)
+        heads, tails = is_shared.argmax(axis=1), is_shared[:, ::-1].argmax(axis=1)
+        return (shifts >= heads[:, None]) & (shifts[::-1] >= tails[:, None])
+
+
+class _Search(Passages):
+    """An index of the shingles of texts that lie in the order of their ids. It prunes by exact bounds only."""
+
+    def __init__(self, words: Words, tiles: np.ndarray, docs: np.ndarray, is_open: np.ndarray, rule: PassageRule):
+        super().__init__(words, tiles, is_open, rule)
+        self.tiles, codes = numbered(tiles), self.codes[self.order]
+        self.by_code, self.by_doc = run_starts(codes), run_starts(codes, docs[self.owners[self.order]])
 
         # Of the passages with the same shingles, the first stands for all as a source.
         starts = np.flatnonzero(self.is_whole)
-        kinds = _numbered(self._set_sums(scramble(shingles).view(np.int64))[starts])
-        self.sources = starts[run_starts(np.maximum.accumulate(kinds))]
+        kinds = numbered(self.set_sums(scramble(self.shingles).view(np.int64))[starts])
+        self.sources = starts[first_occurrences(kinds)]
 
     def run(self) -> None:
         """Clear ``is_open`` from the first to the last shared shingle of every near duplicate."""
@@ -73,7 +133,8 @@ class _Search:
         classes = np.digitize(self.sizes[self.sources], sorted([self.rule.shingle_words, self.rule.shingles]))
         for each in np.flatnonzero(np.bincount(classes)):
             self._index(self.sources[classes == each])
-            self._search()
+            for starts, needed in self.viable(self.n_earlier > 0, self.smallest[self.tiles]):
+                self._settle(starts, needed)
 
     def _index(self, sources: np.ndarray) -> None:
         """List each shingle's first place in each source as ``holders``, from ``firsts`` on and in order."""
@@ -88,51 +149,15 @@ class _Search:
         self.n_earlier[self.order] = np.repeat(n_before[self.by_doc], np.diff(self.by_doc, append=len(is_held)))
         self.n_earlier -= self.firsts[self.codes]
         self.smallest = np.full(self.tiles.max() + 1, self.rule.shingles)
-        np.minimum.at(self.smallest, self.tiles[sources], self.sizes[sources])
-
-    def _search(self) -> None:
-        """Settle the passages with open words, of whose shingles earlier documents hold enough."""
-        n_shared = self._set_sums(self.n_earlier > 0)
-        starts = np.flatnonzero(self.is_whole & (n_shared / self.sizes >= self.rule.similarity))
-        n_open = np.cumulative_sum(self.is_open, include_initial=True)
-        starts = starts[n_open[starts + self.rule.words] > n_open[starts]]
-        starts = starts[n_shared[starts] >= self._needed(starts, self.smallest[self.tiles[starts]])]
-        for first in range(0, len(starts), _PASSAGES_PER_STEP):
-            self._settle(starts[first : first + _PASSAGES_PER_STEP])
+        np.minimum.at(self.smallest, self.tiles[self.owners[sources]], self.sizes[sources])
 
-    def _set_sums(self, values: np.ndarray) -> np.ndarray:
-        """For the passage at each word, the sum of the values of its different shingles."""
-        width, values = self.rule.shingles, values.astype(np.int64, copy=False)
-        (before, after), doubles = self.recurring, np.zeros_like(values)
-        np.add.at(doubles, (after - width + 1).clip(0), values[before])
-        np.subtract.at(doubles, before + 1, values[before])
-        totals = np.cumulative_sum(np.pad(values, (0, width - 1)), include_initial=True)
-        return totals[width:] - totals[:-width] - np.cumsum(doubles)
-
-    def _needed(self, starts: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
-        """The fewest shingles that each passage shares with a near duplicate of at least that size."""
-        sizes, similarity = self.sizes[starts], self.rule.similarity
-        return np.ceil(similarity * np.maximum(sizes, (sizes + other_sizes) / (1 + similarity)) - 1e-9)
-
-    def _settle(self, starts: np.ndarray) -> None:
-        """Try the earlier holders of each passage's probes, until none is left or it has nothing to gain.
-
-        A source that covers an open word holds one of the rarest shingles, which are more than it may
-        lack, and one outside any run of settled words. The kind with fewer holders left are the probes.
-        """
-        rule, counts = self.rule, _rows(self.n_earlier, starts, self.rule.shingles)
-        spare = rule.shingles - self._needed(starts, self.smallest[self.tiles[starts]])
-        is_new = _rows(self.previous, starts, rule.shingles) < starts[:, None]
-        rarest = ((counts * is_new).argsort().argsort() <= spare[:, None]) & is_new
-        reach, stride = self._covered(counts > 0), 1
+    def _settle(self, starts: np.ndarray, needed: np.ndarray) -> None:
+        """Try the earlier holders of each passage's probes, until none is left or it has nothing to gain."""
+        counts = rows_from(self.n_earlier, starts, self.rule.shingles)
+        rarest, reach, stride = self.rarest(starts, counts, needed), self.covered(counts > 0), 1
         while len(starts):
-            is_open = _rows(self.is_open, starts, rule.words)
-            n_open = np.cumulative_sum(is_open, axis=1, include_initial=True)
-            is_apart = n_open != n_open[:, [rule.words // 2]]
-            outside = is_apart[:, : rule.shingles] | is_apart[:, rule.shingle_words :]
-            is_cheaper = (counts * outside).sum(axis=1) < (counts * rarest).sum(axis=1)
-            is_probe = np.where(is_cheaper[:, None], outside, rarest) & (counts > 0)
-            is_pending = is_probe.any(axis=1) & (reach & is_open).any(axis=1)
+            is_probe = self.probes(starts, counts, rarest, reach)
+            is_pending = is_probe.any(axis=1)
             starts, counts, rarest, reach = (each[is_pending] for each in (starts, counts, rarest, reach))
 
             rows, shifts = np.arange(len(starts)), is_probe[is_pending].argmax(axis=1)
@@ -149,32 +174,22 @@ class _Search:
         """Compare each passage with the sources in which its holder's shingle first occurs at that place."""
         width = self.rule.shingles
         around = (holders[:, None] + np.arange(1 - width, width)).clip(0, len(self.codes) - 1)
-        is_hit = _is_in_row(self.codes[around], _rows(self.codes, starts, width))
+        is_hit = _is_in_row(self.codes[around], rows_from(self.codes, starts, width))
         n_hits, others = np.cumulative_sum(is_hit, axis=1, include_initial=True), around[:, :width]
         is_viable = self.is_source[others] & (self.owners[others] == self.owners[holders, None])
         is_viable &= others > self.previous[holders, None]
         most = np.minimum(n_hits[:, width:] - n_hits[:, :-width], self.sizes[others]).clip(max=self.sizes[starts, None])
-        is_viable &= most >= self._needed(starts[:, None], self.sizes[others])
+        is_viable &= most >= self.needed(starts[:, None], self.sizes[others])
         starts, others = np.divmod(np.unique((starts[:, None] << 32 | others)[is_viable]), 2**32)
 
-        own, other = _rows(self.codes, starts, width), _rows(self.codes, others, width)
+        own, other = rows_from(self.codes, starts, width), rows_from(self.codes, others, width)
         is_near = jaccard(own, other) >= self.rule.similarity
-        rows, shifts = np.nonzero(self._covered(_is_in_row(own[is_near], other[is_near])))
+        rows, shifts = np.nonzero(self.covered(_is_in_row(own[is_near], other[is_near])))
         self.is_open[starts[is_near][rows] + shifts] = False
 
-    def _covered(self, is_shared: np.ndarray) -> np.ndarray:
-        """Mark the words of each passage from its first shared shingle to its last."""
-        shifts = np.arange(self.rule.words)
-        heads, tails = is_shared.argmax(axis=1), is_shared[:, ::-1].argmax(axis=1)
-        return (shifts >= heads[:, None]) & (shifts[::-1] >= tails[:, None])
-
-
-def _numbered(values: np.ndarray) -> np.ndarray:
-    """Equal values get one number, counted from 0 in the order of their first occurrences."""
-    return pa.array(values).dictionary_encode().indices.to_numpy()
-
 
-def _rows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+def rows_from(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` values from each of the ``starts`` on."""
     return values[starts[:, None] + np.arange(width)]
 
 

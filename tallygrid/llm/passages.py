@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numeric import quotient
 from tallygrid.llm.compact_windows import WINDOWS, compact_windows
 from tallygrid.llm.passage_check import RANGES, PassageRule, check_passages
-from tallygrid.llm.passage_tiles import COVERED, search_tiles
+from tallygrid.llm.region_search import excerpt, search_regions
 from tallygrid.llm.rows import (
     KEY,
     ROW,
@@ -25,7 +25,7 @@ from tallygrid.llm.rows import (
     without_spans,
 )
 from tallygrid.llm.stretches import STRETCHES, find_stretches, keep_agreeing
-from tallygrid.operators.skew import HotKeys, find_hot_keys, lookup
+from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
 
 # A text's collisions are joined within sections of this many bytes, which bounds a candidate's size.
@@ -47,12 +47,14 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
     all others pass through.
 
     Every row gives one row. A null text stays null, and a short or empty one as it is. A null id counts
-    as the largest. Rows that share an id, repeated rows among them, are never each other's source.
+    as the largest. Rows that share an id, repeated rows among them, are never each other's source. A
+    very long text is searched whole, and must fit a task's memory.
 
     A passage is held against every earlier one with which ``rule.agreeing`` min-hashes agree, so no
     word-for-word repeat is ever missed. Most are settled in linear time, however often they occur: by
     an excerpt of the first document that has their min-hashes, or else by fingerprint. Each compact
     window with words still uncut then meets all earlier holders of its min-hash, in tiles of bounded size.
+    Where those are many, as with boilerplate, it meets only the ones that hold its rarest shingles.
     """
     strings = without_mass_repeats(keyed_bytes(documents), "doc")
     with Scratch(documents.sparkSession, "passages") as scratch:
@@ -63,8 +65,7 @@ def remove_repeated_passages(documents: DataFrame, rule: PassageRule = PassageRu
             ranges, _ = early.advance(checked)
             cut = scratch.save(list_spans(merge_spans(_repeated(ranges, early))))
             windows = scratch.save(_agreeing_windows(shared, cut, rule.agreeing))
-        tiles = _tiles(_quoted(_regions(windows, hot, scratch), strings, cut), scratch)
-        covered = tiles.groupBy("lot").applyInArrow(lambda regions: search_tiles(regions, rule), COVERED)
+        covered = search_regions(_quoted(_regions(windows, hot, scratch), strings, cut), rule, BLOCK_BYTES, scratch)
         spans = scratch.save(list_spans(merge_spans(cut.select(*KEY, F.inline("spans")).union(covered))))
         scratch.keep_last()
 
@@ -158,12 +159,12 @@ def _excerpts(candidates: DataFrame, strings: DataFrame) -> DataFrame:
     """Cut each distinct ``excerpt`` that the candidates name out of its source, once."""
     ranges = F.collect_list(F.struct("source_start", "source_end")).alias("ranges")
     wanted = candidates.select(*_EXCERPT).distinct().groupBy(*_SOURCE).agg(ranges)
-    excerpt = F.substr("data", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
+    quoted = F.substr("data", F.col("source_start") + 1, F.col("source_end") - F.col("source_start"))
     return (
         strings.toDF(*_SOURCE, "data")
         .join(growing(wanted), list(_SOURCE))
         .select(*_SOURCE, "data", F.inline("ranges"))
-        .select(*_EXCERPT, excerpt.alias("excerpt"))
+        .select(*_EXCERPT, quoted.alias("excerpt"))
         .distinct()
     )
 
@@ -216,50 +217,18 @@ def _regions(windows: DataFrame, hot: HotKeys, scratch: Scratch) -> DataFrame:
 
 def _quoted(regions: DataFrame, strings: DataFrame, cut: DataFrame) -> DataFrame:
     """Each region with its text and its ``settled`` ranges. Equal ones that are only sources fold into the first."""
-    start, end, is_open = F.col("start"), F.col("end"), F.col("is_open")
-
-    def clipped(span: Column) -> Column:
-        return F.struct(F.greatest(span["start"], start) - start, F.least(span["end"], end) - start)
-
-    inside = F.filter("spans", lambda span: (span["start"] < end) & (span["end"] > start))
-    settled = F.when(is_open, inside).otherwise(F.array(F.struct(start, end)).cast(SPANS))
+    place = F.when(F.col("is_open"), F.struct(*KEY, "start"))
     return (
         strings.join(growing(regions), list(KEY))
         .join(growing(cut), list(KEY), "left")
         .select(*KEY, "data", "spans", F.inline("regions"))
-        .select(
-            "group",
-            "doc",
-            F.substr("data", start + 1, end - start).alias("data"),
-            F.transform(settled, clipped).cast(SPANS).alias("settled"),
-            F.when(is_open, F.struct(*KEY, start)).alias("place"),
-        )
+        .select("group", "doc", *excerpt(F.col("spans"), F.col("start"), F.col("end")), place.alias("place"))
         .groupBy("group", "data", "settled", "place")
         .agg(F.min("doc").alias("doc"))
         .select("group", "doc", "place.variant", "place.start", "data", "settled")
     )
 
 
-def _tiles(regions: DataFrame, scratch: Scratch) -> DataFrame:
-    """Deal the regions out so that any two of a group meet in a ``tile``, and the tiles into ``lot``s.
-
-    A group of more than two blocks has a tile for each pair of them. Smaller groups share lots.
-    """
-    size = F.sum(F.octet_length("data"))
-    regions, seen = scratch.save_and_measure(regions, size=size)
-    blocks = regions.groupBy("group").agg(F.ceil(size / BLOCK_BYTES).alias("n_blocks"))
-    n_blocks, n_lots = F.col("n_blocks"), (seen["size"] or 0) // BLOCK_BYTES + 1
-    own, other = F.col("own"), F.col("other")
-    return (
-        lookup(regions, scratch.save(blocks.where(n_blocks > 2)), "group", "left")
-        .withColumn("own", F.pmod(F.xxhash64(*KEY, "start", "data"), n_blocks))
-        .withColumn("other", F.explode_outer(F.array_remove(F.sequence(F.lit(0), n_blocks - 1), own)))
-        .withColumn("tile", F.xxhash64("group", F.least(own, other), F.greatest(own, other)))
-        .withColumn("lot", F.when(n_blocks.isNull(), F.pmod("tile", F.lit(n_lots))).otherwise(F.col("tile")))
-        .select("lot", "tile", *KEY, "start", "data", "settled")
-    )
-
-
 def _long_enough(data: Column, spans: Column, n_words: int) -> Column:
     """Those of the ``spans``, which begin at words of ``data``, that hold at least ``n_words``; none for a null."""
 

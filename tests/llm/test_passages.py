@@ -6,15 +6,18 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallygrid.llm import passages, queries
+from tallygrid.llm import passages, queries, region_search
 from tallygrid.llm.arrays import odd_multipliers
 from tallygrid.llm.compact_windows import wide_nodes
 from tallygrid.llm.passage_check import PassageRule
 from tallygrid.llm.passage_tiles import search_tiles
 from tallygrid.llm.passages import remove_repeated_passages
+from tallygrid.llm.region_search import search_regions
+from tallygrid.llm.rows import SPANS
 from tallygrid.llm.stretches import find_stretches
 from tallygrid.llm.words import Words
-from tests.helpers import bag, rows_shuffled
+from tallygrid.storage.scratch import Scratch
+from tests.helpers import bag, bytes_shuffled, frame, rows_shuffled
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     documents,
@@ -206,6 +209,29 @@ def test_a_passage_in_every_document_takes_linear_work_and_stays_once(spark):
     assert max(shuffled) < 40 * len(rows)
 
 
+def test_a_crowded_group_covers_what_comparing_all_its_passages_does(spark, monkeypatch):
+    monkeypatch.setattr(region_search, "FIRST_SOURCES", 2)
+    rule, choose = PassageRule(8, 2, 0.6), np.random.default_rng(0)
+    texts = [" ".join(choose.choice(list("abcdefghij"[: 2 + n % 9]), choose.integers(8, 24))) for n in range(90)]
+    regions = [(7, n, 0, 0, text.encode(), [(0, max(0, 2 * (n % 7) - 1))]) for n, text in enumerate(texts)]
+    schema = f"group bigint, doc bigint, variant bigint, start int, data binary, settled {SPANS}"
+    with Scratch(spark, "regions") as scratch:
+        found = search_regions(frame(spark, schema, regions), rule, 300, scratch).collect()
+    for n, places in nearly_repeated(enumerate(texts), rule, agreeing=0).items():
+        assert words_cut(texts[n], [row[2:] for row in found if row.doc == n]) == places - set(range(n % 7))
+
+
+def test_twice_the_boilerplate_shuffles_twice_the_bytes(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BLOCK_BYTES", 30_000)
+    lines, totals = [prose(1, 35), prose(2, 47)], []
+    for n_rows in (1000, 2000):
+        rows = [(n, f"{prose(10 + n, 40)} a{n} {lines[n % 2]} b{n} {prose(9000 + n, 40)}") for n in range(n_rows)]
+        with bytes_shuffled(spark) as shuffled:
+            assert bag(remove_repeated_passages(documents(spark, rows)).drop("removed")) == bag(rows)
+        totals.append(sum(shuffled))
+    assert totals[1] <= 2.3 * totals[0]
+
+
 def test_two_long_texts_that_share_many_phrases_exchange_only_short_excerpts(spark, monkeypatch):
     phrases = [prose(seed, 20) for seed in range(2000)]
     rows = [(n, " ".join(np.random.default_rng(n).permutation(phrases))) for n in (1, 2)]
