@@ -3,21 +3,36 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 
-from tallygrid.llm.projected_index import ProjectedIndex, chi_square_quantile
+from tallygrid.functions.numeric import hashed_fraction
+from tallygrid.llm.arrays import list_array
+from tallygrid.llm.projected_index import ProjectedIndex, TreeTop, chi_square_quantile, projection
+from tallygrid.operators.skew import lookup
 from tallygrid.storage.scratch import Scratch, materialize
 
 # A task searches one shard with about this many components for one block with about this many.
 COMPONENTS_PER_SHARD = 2**20
 COMPONENTS_PER_QUERY_BLOCK = 2**19
 
+# The top of the tree has at most this many levels, and is fitted on the projections of this many vectors.
+MAX_DEPTH = 14
+SAMPLE_SIZE = 2**18
+
+_CELL = ["dimension", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_QUERIES_PER_STEP = 32
+
+# Squaring a distance again must not lose the vectors that lie exactly at it.
+_ROUNDING = 1 + 1e-12
 
 
 def nearest_neighbours(
@@ -33,9 +48,13 @@ def nearest_neighbours(
     """For each query, the ``k`` nearest vectors found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the exact
-    distance in double precision. Ranks count from 1, and ties go to the smaller id. Every vector is
-    indexed, in shards that each block of queries visits, and each true neighbour is found with
-    probability ``confidence`` or more.
+    distance in double precision. Ranks count from 1, and ties go to the smaller id. Each true neighbour
+    is found with probability ``confidence`` or more.
+
+    The top of one kd-tree, fitted on at most ``SAMPLE_SIZE`` projections, divides all vectors into cells.
+    A query searches its own cell first. It then travels only to the cells whose boxes pass the
+    chi-square test for the k-th distance found there. On clustered vectors those are few; on vectors
+    without any structure they are nearly all.
 
     A row takes no part if its id is null, or its vector is null, empty, zero or has a null or non-finite
     component. Only vectors of equal length are compared. Repeated rows count once, and queries that
@@ -45,45 +64,116 @@ def nearest_neighbours(
         raise ValueError("k must be positive, the confidence in (0, 1), and the projections even, 2 to 64")
     quantile = chi_square_quantile(confidence, n_projections)
 
+    @F.arrow_udf("array<double>")
+    def project(embeddings: pa.Array) -> pa.Array:
+        points, dimensions = np.empty((len(embeddings), n_projections)), embeddings.value_lengths().to_numpy()
+        for dimension in np.unique(dimensions):
+            is_such = dimensions == dimension
+            points[is_such] = projection(dimension, n_projections, seed)(_matrix(embeddings.filter(is_such)))
+        return list_array(points.ravel(), np.arange(len(points) + 1) * n_projections)
+
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         found = []
         if len(block) and len(shard):
-            index = ProjectedIndex(shard["vec_id"].to_numpy(), _matrix(shard), n_projections, seed)
-            for query_id, query in zip(block["vec_id"].to_pylist(), _matrix(block)):
-                ids, distances, _ = index.search(query, k, quantile, query_id if exclude_own_id else None)
+            index = ProjectedIndex(shard["vec_id"].to_numpy(), _matrix(shard["embedding"]), n_projections, seed)
+            asked = zip(block["vec_id"].to_pylist(), _matrix(block["embedding"]), block["radius"].to_pylist())
+            for query_id, query, radius in asked:
+                ids, distances, _ = index.search(query, k, quantile, query_id if exclude_own_id else None, radius)
                 found.append(pa.record_batch([np.full(len(ids), query_id), ids, distances], _FOUND))
         return pa.Table.from_batches(found, _FOUND).combine_chunks()
 
     with Scratch(vectors.sparkSession, "neighbours") as scratch:
-        queries, n_blocks = _usable(queries, COMPONENTS_PER_QUERY_BLOCK, scratch)
-        vectors, n_shards = _usable(vectors, COMPONENTS_PER_SHARD, scratch)
-        blocks = _dealt(queries, own=("block", n_blocks), visited=("shard", n_shards))
-        shards = _dealt(vectors, own=("shard", n_shards), visited=("block", n_blocks))
-        found = blocks.cogroup(shards).applyInArrow(search, "query_id bigint, vec_id bigint, score double")
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-        return materialize(ranked.where(F.col("rank") <= k), "nearest")
-
-
-def _usable(rows: DataFrame, components_per_part: int, scratch: Scratch) -> tuple[DataFrame, int]:
-    """The distinct rows that take part, and the number of parts to divide them into."""
+        queries = scratch.save(_usable(queries).distinct().withColumn("point", project("embedding")))
+        vectors, seen = scratch.save_and_measure(
+            _first_copies(_usable(vectors), k + 1).withColumn("point", project("embedding")),
+            n_vectors=F.count("*"),
+            n_components=F.sum("dimension"),
+        )
+        top = _fit_top(vectors, seen["n_vectors"], seen["n_components"] or 0, n_projections, seed)
+        queries, vectors = _located(queries, top), _located(vectors, top)
+        cells = scratch.save(_cells(vectors, n_projections))
+        if len(boxes := cells.select("cell", "lows", "highs").toArrow()):
+            top.enclose(boxes["cell"].to_numpy(), _matrix(boxes["lows"]), _matrix(boxes["highs"]))
+
+        visit = partial(_visit, vectors=vectors, cells=cells, search=search, scratch=scratch)
+        at_home = scratch.save(_nearest(visit(queries.withColumn("radius", F.lit(math.inf))), k))
+        radii = at_home.where(F.col("rank") == k).select("query_id", F.col("score") * _ROUNDING)
+        queries = lookup(queries, radii.toDF("vec_id", "radius"), "vec_id", "left").fillna(math.inf, "radius")
+        travelling = queries.mapInArrow(partial(_travel, top=top, quantile=quantile), queries.schema)
+        return materialize(_nearest(at_home.drop("rank").union(visit(travelling)), k), "nearest")
+
+
+def _usable(rows: DataFrame) -> DataFrame:
+    """The ``vec_id``, ``embedding`` and ``dimension`` of the rows that take part."""
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    usable = rows.where(is_usable).select(F.col("vec_id").cast("bigint"), "embedding").distinct()
-    saved, seen = scratch.save_and_measure(usable, n_components=F.sum(F.size("embedding")))
-    return saved, math.ceil((seen["n_components"] or 1) / components_per_part)
-
-
-def _dealt(rows: DataFrame, own: tuple[str, int], visited: tuple[str, int]) -> GroupedData:
-    """Put each row in one of its ``own`` parts, and copy it for each of the ``visited`` ones."""
-    return (
-        rows.withColumn("dimension", F.size("embedding"))
-        .withColumn(own[0], F.pmod(F.hash("vec_id", "embedding"), F.lit(own[1])))
-        .withColumn(visited[0], F.explode(F.sequence(F.lit(0), F.lit(visited[1] - 1))))
-        .groupBy("dimension", "block", "shard")
+    return rows.where(is_usable).selectExpr("bigint(vec_id)", "embedding", "size(embedding) AS dimension")
+
+
+def _first_copies(vectors: DataFrame, count: int) -> DataFrame:
+    """Fold the copies of each vector into those with the ``count`` smallest ids, which win every tie."""
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return vectors.distinct().withColumn("place", place).where(F.col("place") <= count).drop("place")
+
+
+def _fit_top(vectors: DataFrame, n_vectors: int, n_components: int, n_projections: int, seed: int) -> TreeTop:
+    depth = min(MAX_DEPTH, (max(n_components - 1, 0) // COMPONENTS_PER_SHARD).bit_length())
+    wanted = min(SAMPLE_SIZE, 256 * 2**depth)
+    drawn = vectors.where(hashed_fraction(seed, "vec_id") * n_vectors < wanted).select("point").limit(wanted).toArrow()
+    return TreeTop(drawn["point"].combine_chunks().flatten().to_numpy().reshape(-1, n_projections), depth)
+
+
+def _located(rows: DataFrame, top: TreeTop) -> DataFrame:
+    @F.arrow_udf("bigint")
+    def locate(points: pa.Array) -> pa.Array:
+        return pa.array(top.locate(_matrix(points)))
+
+    return rows.withColumn("cell", locate("point"))
+
+
+def _cells(vectors: DataFrame, n_projections: int) -> DataFrame:
+    """The box of each cell that has vectors, and its number of shards; more than one only if it is overfull."""
+    coordinates = [F.col("point")[axis] for axis in range(n_projections)]
+    return vectors.groupBy(*_CELL).agg(
+        F.array(*map(F.min, coordinates)).alias("lows"),
+        F.array(*map(F.max, coordinates)).alias("highs"),
+        F.ceil(F.sum("dimension") / (2 * COMPONENTS_PER_SHARD)).alias("n_shards"),
     )
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
-    components = rows["embedding"].combine_chunks().flatten().cast(pa.float64())
-    return components.to_numpy().reshape(len(rows), -1)
+def _travel(batches: Iterator[pa.RecordBatch], top: TreeTop, quantile: float) -> Iterator[pa.RecordBatch]:
+    """Copy each query to every ``cell`` but its own that may hold a vector within its ``radius``."""
+    for batch in batches:
+        for first in range(0, len(batch), _QUERIES_PER_STEP):
+            queries = batch[first : first + _QUERIES_PER_STEP]
+            rows, cells = top.within(_matrix(queries["point"]), quantile * queries["radius"].to_numpy() ** 2)
+            is_away = cells != queries["cell"].to_numpy()[rows]
+            yield queries.take(rows[is_away]).set_column(batch.column_names.index("cell"), "cell", cells[is_away])
+
+
+def _visit(queries: DataFrame, vectors: DataFrame, cells: DataFrame, search: Callable, scratch: Scratch) -> DataFrame:
+    """Let each query search its ``cell``. A cell is copied once for each block of its visitors."""
+    blocks = queries.groupBy(*_CELL).agg(F.ceil(F.sum("dimension") / COMPONENTS_PER_QUERY_BLOCK).alias("n_blocks"))
+    shapes = scratch.save(blocks.join(cells.select(*_CELL, "n_shards"), _CELL))
+
+    def dealt(rows: DataFrame, own: str, visited: str) -> GroupedData:
+        return (
+            rows.drop("point")
+            .join(shapes.toDF(*shapes.columns), _CELL)
+            .withColumn(own, F.pmod(F.xxhash64("vec_id", "embedding"), F.col(f"n_{own}s")))
+            .withColumn(visited, F.explode(F.sequence(F.lit(0), F.col(f"n_{visited}s") - 1)))
+            .groupBy(*_CELL, "block", "shard")
+        )
+
+    meetings = dealt(queries, "block", "shard").cogroup(dealt(vectors, "shard", "block"))
+    return meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Lists of equal length as the rows of a matrix of doubles."""
+    return pc.list_flatten(lists).cast(pa.float64()).to_numpy().reshape(len(lists), -1)

@@ -9,7 +9,7 @@ degrees of freedom. A vector that is far away in projection is therefore unlikel
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -30,6 +30,55 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     return high
 
 
+def projection(dimension: int, n_projections: int, seed: int) -> Callable[[np.ndarray], np.ndarray]:
+    """The function that turns rows of ``dimension`` components into their Gaussian projections."""
+    directions = np.random.default_rng(seed).standard_normal((n_projections, dimension))
+    # Unlike a matrix product, this gives equal vectors equal projections to the last bit.
+    return lambda vectors: np.einsum("nd,md->nm", vectors, directions)
+
+
+class TreeTop:
+    """The upper ``depth`` levels of one kd-tree over all points, fitted on a sample. Its leaves are ``cell``s.
+
+    Node 1 is the root, and node n has the children 2n and 2n + 1.
+    """
+
+    def __init__(self, sample: np.ndarray, depth: int) -> None:
+        self._depth = depth
+        self._axes, self._cuts = np.zeros(2**depth, np.int64), np.zeros(2**depth)
+        self._lows, self._highs = (np.full((2 * 2**depth, sample.shape[1]), edge) for edge in (np.inf, -np.inf))
+        parts = {1: sample}
+        for node in range(1, 2**depth):
+            if len(points := parts.pop(node)):
+                self._axes[node] = points.var(axis=0).argmax()
+                self._cuts[node] = np.median(points[:, self._axes[node]])
+            is_above = points[:, self._axes[node]] > self._cuts[node]
+            parts |= {2 * node: points[~is_above], 2 * node + 1: points[is_above]}
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        nodes = np.ones(len(points), np.int64)
+        for _ in range(self._depth):
+            nodes = 2 * nodes + (points[np.arange(len(points)), self._axes[nodes]] > self._cuts[nodes])
+        return nodes
+
+    def enclose(self, cells: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> None:
+        """Widen the boxes of these cells, and of all nodes above them, to take in the given ones."""
+        for level in range(self._depth + 1):
+            np.minimum.at(self._lows, cells >> level, lows)
+            np.maximum.at(self._highs, cells >> level, highs)
+
+    def within(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each point's row, ascending, beside each cell whose box reaches into its radius."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self._depth):
+            rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
+            gaps = np.maximum(self._lows[nodes] - points[rows], points[rows] - self._highs[nodes]).clip(min=0)
+            is_near = _squared_norms(gaps) <= squared_radii[rows]
+            rows, nodes = rows[is_near], nodes[is_near]
+        return rows, nodes
+
+
 class KdTree:
     """Points divided at the median of their widest coordinate, again and again, down to small leaves."""
 
@@ -72,18 +121,19 @@ class ProjectedIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, n_projections: int, seed: int) -> None:
         self._ids, self._vectors = ids, vectors
-        self._directions = np.random.default_rng(seed).standard_normal((n_projections, vectors.shape[1]))
+        self._project = projection(vectors.shape[1], n_projections, seed)
         self._tree = KdTree(self._project(vectors))
 
     def search(
-        self, query: np.ndarray, k: int, quantile: float, excluded_id: int | None
+        self, query: np.ndarray, k: int, quantile: float, excluded_id: int | None, radius: float = math.inf
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and distances of the ``k`` nearest vectors found, and how many were verified.
 
         Projected neighbours are verified in turn, until the next one's squared distance is more than
-        ``quantile`` times the true squared distance of the k-th best so far.
+        ``quantile`` times the true squared distance of the k-th best so far. Where other shards have
+        already given ``k`` vectors within a ``radius``, the search begins with that distance.
         """
-        ids, best, horizon, n_verified = np.empty(0, np.int64), np.empty(0), np.inf, 0
+        ids, best, horizon, n_verified = np.empty(0, np.int64), np.empty(0), radius * radius, 0
         for rows, projected in self._tree.nearest_first(self._project(query[None])[0]):
             is_within = projected <= quantile * horizon
             rows = rows[is_within & (self._ids[rows] != excluded_id)]
@@ -93,15 +143,11 @@ class ProjectedIndex:
             ids, best = np.append(ids, self._ids[rows[is_close]]), np.append(best, exact[is_close])
             nearest = np.lexsort((ids, np.sqrt(best)))[:k]
             ids, best = ids[nearest], best[nearest]
-            horizon = best[-1] if len(best) == k else np.inf
+            horizon = best[-1] if len(best) == k else horizon
             if not is_within.all():
                 break
         return ids, np.sqrt(best), n_verified
 
-    def _project(self, vectors: np.ndarray) -> np.ndarray:
-        # Unlike a matrix product, this gives equal vectors equal projections to the last bit.
-        return np.einsum("nd,md->nm", vectors, self._directions)
-
 
 def _squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.einsum("nd,nd->n", rows, rows)

@@ -8,8 +8,8 @@ import pytest
 
 from tallygrid.llm import neighbours, queries
 from tallygrid.llm.neighbours import nearest_neighbours
-from tallygrid.llm.projected_index import KdTree, ProjectedIndex, chi_square_quantile
-from tests.helpers import bag, frame
+from tallygrid.llm.projected_index import KdTree, ProjectedIndex, TreeTop, chi_square_quantile
+from tests.helpers import bag, bytes_shuffled, frame
 from tests.llm.corpus import with_clashing_columns
 
 VECTORS = "vec_id bigint, embedding array<float>"
@@ -51,6 +51,34 @@ def test_the_query_has_exact_scores_and_high_recall_over_many_shards(spark, data
     assert n_true >= 0.95 * len(found)
 
 
+def test_the_top_of_the_tree_routes_a_point_to_every_cell_with_a_point_in_its_radius():
+    points = np.random.default_rng(2).normal(size=(4000, 3))
+    top = TreeTop(points[:500], depth=5)
+    cells = top.locate(points)
+    top.enclose(cells, points, points)
+    rows, near = top.within(points[:50], np.full(50, 0.09))
+    assert np.bincount(cells).max() < 2 * 4000 / 32 and len(rows) < 50 * 32 / 4
+    for row in range(50):
+        assert set(cells[np.linalg.norm(points - points[row], axis=1) <= 0.3]) <= set(near[rows == row])
+
+
+def test_twice_the_clustered_vectors_and_queries_shuffle_about_twice_the_bytes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_SHARD", 32 * 250)
+    monkeypatch.setattr(neighbours, "COMPONENTS_PER_QUERY_BLOCK", 32 * 50)
+    random, totals = np.random.default_rng(3), []
+    for n_rows in (4000, 8000):
+        centres = np.repeat(random.normal(size=(n_rows // 40, 32)), 40, axis=0)
+        vectors = (centres + 0.05 * random.normal(size=(n_rows, 32))).astype(np.float32)
+        rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+        with bytes_shuffled(spark) as shuffled:
+            found = nearest_neighbours(rows.where("vec_id % 10 = 0"), rows).select("query_id", "vec_id")
+        nearest = {query: np.linalg.norm(vectors - vectors[query], axis=1).argsort() for query in range(0, n_rows, 10)}
+        assert sum(other in nearest[query][1:11] for query, other in found.collect()) >= 0.95 * n_rows
+        totals.append(sum(shuffled))
+    # If every block of queries visited every shard, the bytes would grow fourfold.
+    assert totals[1] <= 2.5 * totals[0]
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [-inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (2, [4.0, 4.0]), (2, [4.0, 4.0]), (None, [1.0, 0.0]), (3, [1.0, 0.0, 0.0])]
