@@ -24,14 +24,17 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, keep the document with the smallest id."""
+    """Of each group of near duplicates, keep the document with the smallest id.
+
+    A very long text is compared whole, and a null or wordless one always stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds, and drop a document if that leaves no word.
 
-    Where a text changes, its ``n_chars`` is counted anew.
+    Where a text changes, its ``n_chars`` is counted anew. A very long text is searched whole.
     """
     others = F.struct("*").withField("text", F.lit(""))
     cut = remove_repeated_passages(docs.select("doc_id", "text", others.alias(ROW)))

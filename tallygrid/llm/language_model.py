@@ -58,6 +58,7 @@ def score_documents(documents: DataFrame, held_out: Column | None = None, order:
 
     A null or empty text is the end alone. Every row is counted and scored on its own, also if it is
     repeated or has no id. Without training documents all scores are 0. Other columns are ignored.
+    A very long text is scored whole, as a block of its own, and must fit a task's memory.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be 1 to {MAX_ORDER}")

@@ -1,4 +1,6 @@
-"""Quality rules against SQL and against made-up texts that each break one rule."""
+"""Quality rules against SQL, against plain Python, and against made-up texts that each break one rule."""
+
+from collections import Counter
 
 import pytest
 
@@ -6,6 +8,7 @@ from tallygrid.llm import queries
 from tallygrid.llm.quality import Rule, assess_quality, drop_low_quality
 from tallygrid.llm.queries_sql import QUALITY_RULES
 from tests.comparison import assert_same_rows, run_sql
+from tests.helpers import bag
 from tests.llm.corpus import ODD_DOCUMENTS, documents, folder_with, prose, sample_documents, with_clashing_columns
 
 BREAKING = {
@@ -22,11 +25,24 @@ BREAKING = {
 }
 
 
-def test_counts_and_verdicts_match_sql(spark, data_dir, tmp_path):
+def counted_by_hand(doc_id, text):
+    data = (text or "").encode()
+    words, lines = data.split(), [line for line in data.split(b"\n") if line.split()]
+    triples = list(zip(words, words[1:], words[2:]))
+    times = Counter(triples)
+    n_repeated = len({at + shift for at, triple in enumerate(triples) if times[triple] > 1 for shift in range(3)})
+    n_chars, n_symbols = len(b"".join(words).decode()), sum(map(data.count, b"#*$%&|<>"))
+    has_failed = len(words) < 50 or 2 * n_repeated > len(words)
+    return doc_id, len(words), n_chars, n_symbols, len(lines) - len(set(lines)), n_repeated, has_failed
+
+
+def test_counts_and_verdicts_match_sql_and_plain_python(spark, data_dir, tmp_path):
     windows = ["a a a", "a a a a", "a b c a b c", "a b A a b a", "a b a b a x", "a\r\na\na\n\n\n"]
     rows = [*sample_documents(data_dir / "sf0.001"), *ODD_DOCUMENTS, *enumerate([*BREAKING.values(), *windows], 5000)]
     folder = folder_with(tmp_path, rows)
-    assert_same_rows(queries.quality_rules(spark, folder), run_sql(folder, QUALITY_RULES))
+    found = queries.quality_rules(spark, folder)
+    assert_same_rows(found, run_sql(folder, QUALITY_RULES))
+    assert bag(found.drop("kept", "failed_rules")) == bag(counted_by_hand(*row) for row in rows)
 
 
 def test_each_rule_is_named_when_it_alone_is_broken(spark):
