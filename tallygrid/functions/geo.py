@@ -40,6 +40,7 @@ class Position:
 
 PICKUP = Position("pickup_longitude", "pickup_latitude")
 DROPOFF = Position("dropoff_longitude", "dropoff_latitude")
+COORDINATES = (PICKUP.longitude, PICKUP.latitude, DROPOFF.longitude, DROPOFF.latitude)
 
 
 def zone_x(zone: Column) -> Column:

@@ -38,11 +38,16 @@ def unsigned_zero(value: Column) -> Column:
     return value + 0.0
 
 
-def quotient(value: Column, divisor: int) -> Column:
+def quotient(value: Column, divisor: Column | int) -> Column:
     """Integer division toward zero, exact over the whole 64-bit range."""
     return F.call_function("div", value, F.lit(divisor))
 
 
+def floor_quotient(value: Column, divisor: int) -> Column:
+    """Integer division by a positive number, toward -infinity."""
+    return quotient(value - F.pmod(value, F.lit(divisor)), divisor)
+
+
 def round_half_ceiling(value: Column) -> Column:
     """The nearest int, ties going toward +infinity: 2.5 gives 3 and -0.5 gives 0.
 

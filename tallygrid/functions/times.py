@@ -1,10 +1,16 @@
-"""Durations between local times. The session's time zone plays no part in them."""
+"""Local times, and the durations between them. The session's time zone plays no part in them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numeric import floor_quotient
+
+MICROSECONDS_PER_HOUR = 3_600_000_000
+
+_EPOCH = "1970-01-01 00:00:00"
+
 
 def hours(count: int) -> Column:
     """An interval to compare with the difference of two times."""
@@ -14,3 +20,28 @@ def hours(count: int) -> Column:
 def minutes_between(start: Column, end: Column) -> Column:
     """The fractional minutes from ``start`` to ``end``, exact to the microsecond."""
     return (end - start).cast("decimal(18,6)").cast("double") / 60
+
+
+def local_time(text: str) -> Column:
+    """The local time that ``text`` spells."""
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def microseconds(time: Column) -> Column:
+    """A local time as the microseconds since the start of 1970."""
+    return ((time - local_time(_EPOCH)).cast("decimal(20,6)") * 1_000_000).cast("bigint")
+
+
+def time_at(count: Column) -> Column:
+    """The local time of which ``microseconds`` gives that count."""
+    return local_time(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * count
+
+
+def hour_number(time: Column) -> Column:
+    """The clock hour that holds a local time, counted from the start of 1970."""
+    return floor_quotient(microseconds(time), MICROSECONDS_PER_HOUR)
+
+
+def hour_start(number: Column) -> Column:
+    """The time at which the clock hour of that ``hour_number`` begins."""
+    return time_at(number.cast("bigint") * MICROSECONDS_PER_HOUR)

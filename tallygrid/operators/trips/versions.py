@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.geo import COORDINATES, DROPOFF, PICKUP
 from tallygrid.functions.numeric import finite_or_null
 from tallygrid.operators.relational import union_all
 
@@ -51,3 +52,13 @@ def unseen_reports(trips: DataFrame, seen: DataFrame) -> DataFrame:
         .where("_is_new")
         .select(*trips.columns)
     )
+
+
+def latest_journeys(trips: DataFrame) -> DataFrame:
+    """Each ``trip_id`` with ``pickup_at`` and the ``COORDINATES`` of its newest report that has them all.
+
+    Among reports received at once, the greatest in those five columns wins.
+    """
+    located = trips.where(F.col("pickup_at").isNotNull() & PICKUP.is_usable() & DROPOFF.is_usable())
+    newest = located.groupBy("trip_id").agg(F.max(F.struct("received_at", "pickup_at", *COORDINATES)).alias("report"))
+    return newest.select("trip_id", "report.*").drop("received_at")

@@ -49,6 +49,14 @@ def write_tsv(
     write_lines(ordered.select(line.alias("line")), path)
 
 
+def write_columns(
+    rows: DataFrame, columns: Sequence[str], path: str, *, order: Sequence[str], single_file: bool = False
+) -> None:
+    """Write the ``columns`` parted by tabs, sorted by the columns in ``order``."""
+    line = F.concat_ws("\t", *(_as_text(rows, name) for name in columns))
+    write_lines(in_file_order(rows, order, single_file).select(line.alias("line")), path)
+
+
 def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read numeric ``key, tab, value`` lines back into the two columns of ``schema``."""
     return spark.read.csv(path, schema, sep="\t", mode="FAILFAST")

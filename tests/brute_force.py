@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
 
 Edges = Iterable[tuple[int, int | None]]
 
@@ -59,3 +60,64 @@ def modularity(edges: Edges, community: dict[int, int]) -> float:
     ends = [(community[a], community[b]) for a in graph for b in graph[a]]
     volumes = Counter(a for a, _ in ends).values()
     return sum(a == b for a, b in ends) / len(ends) - sum((v / len(ends)) ** 2 for v in volumes)
+
+
+def core_numbers(edges: Edges) -> dict[int, int]:
+    """Each vertex's core number, by peeling off a vertex of least degree again and again."""
+    graph, found, core = neighbours(edges, directed=False), {}, 0
+    while graph:
+        vertex = min(graph, key=lambda each: len(graph[each]))
+        found[vertex] = core = max(core, len(graph[vertex]))
+        for other in graph.pop(vertex):
+            graph[other].remove(vertex)
+    return found
+
+
+def suggestions(edges: Edges, per_vertex: int) -> Iterator[tuple[int, int, int, int]]:
+    """Each vertex with the rank, id and shared neighbours of its best strangers."""
+    graph = neighbours(edges, directed=False)
+    for vertex, known in graph.items():
+        shared = Counter(other for middle in known for other in graph[middle] - known - {vertex})
+        best = sorted((-count, other) for other, count in shared.items() if count >= 2)[:per_vertex]
+        yield from ((vertex, rank, other, -count) for rank, (count, other) in enumerate(best, start=1))
+
+
+def cut_vertices(edges: list) -> Iterator[tuple[int, int, int, int]]:
+    """Each vertex whose removal leaves several pieces, its component, their number and all but the largest's size."""
+    graph, component = neighbours(edges, directed=False), components(edges)
+    for vertex in graph:
+        without, left, sizes = graph | {vertex: set()}, set(graph[vertex]), []
+        while left:
+            piece = distances(without, left.pop()).keys() - {vertex}
+            left -= piece
+            sizes.append(len(piece))
+        if len(sizes) > 1:
+            yield vertex, component[vertex], len(sizes), sum(sizes) - max(sizes)
+
+
+def spanning_forest(links: list[tuple[int, int, float]]) -> list[tuple[int, int, float, int]]:
+    """Kruskal's forest, with each link's component."""
+    trees, kept = {}, []
+    for v, i, j in sorted((v, min(i, j), max(i, j)) for i, j, v in links):
+        small, large = sorted((trees.setdefault(end, {end}) for end in (i, j)), key=len)
+        if small is not large:
+            large |= small
+            trees |= dict.fromkeys(small, large)
+            kept.append((i, j, v))
+    return [(i, j, v, min(trees[i])) for i, j, v in kept]
+
+
+def cheapest_routes(cells: list[tuple[int, int, float]], target: int) -> list[tuple[int, float | None, int | None]]:
+    """Dijkstra's cost from each vertex to the target, and the smallest next vertex that achieves it."""
+    arriving, costs, queue, steps = defaultdict(list), {}, [(0.0, target)], {}
+    for i, j, v in cells:
+        arriving[j] += [(i, v)] if v > 0 and i != j else []
+    while queue:
+        cost, j = heappop(queue)
+        if j not in costs:
+            costs[j] = cost
+            for i, v in arriving[j]:
+                heappush(queue, (cost + v, i))
+    for j in sorted(costs, reverse=True):
+        steps |= {i: j for i, v in arriving[j] if costs[j] + v == costs[i]}
+    return [(vertex, costs.get(vertex), steps.get(vertex)) for vertex in {end for cell in cells for end in cell[:2]}]

@@ -51,15 +51,16 @@ def configure(spark):
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make a few rows take the paths of a large input: no broadcasts, hot keys, many tasks."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+def without_broadcasts(configure, monkeypatch):
+    """Make a few rows take the joins of a large input: no broadcasts, and hot keys."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     monkeypatch.setattr(skew, "MIN_SLICE_ROWS", 10)
+
+
+@pytest.fixture
+def as_if_large(without_broadcasts, configure, monkeypatch):
+    """As ``without_broadcasts``, with many tasks too."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     monkeypatch.setattr(components, "EDGES_PER_PASS", 500)
 
 

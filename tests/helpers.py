@@ -10,6 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +34,23 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def tuples(table: pa.Table) -> list[tuple]:
+    """The rows of an Arrow table."""
+    return list(zip(*table.to_pydict().values()))
+
+
+def calls_of(monkeypatch: pytest.MonkeyPatch, owner: object, name: str) -> list[tuple]:
+    """A list that gains the arguments of each later call of a function or method."""
+    calls, function = [], getattr(owner, name)
+
+    def noted(*args, **options):
+        calls.append(args)
+        return function(*args, **options)
+
+    monkeypatch.setattr(owner, name, noted)
+    return calls
+
+
 def write_file(path: Path, *lines: str) -> str:
     """Write the lines to a text file, and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)
