@@ -42,7 +42,7 @@ from tallygrid.sources.quarantine import REJECTED, Quarantine
 from tallygrid.sources.text_sinks import write_tsv
 from tallygrid.sources.trip_files import parse_charges
 from tallygrid.storage.filesystem import require_absent
-from tallygrid.storage.scratch import materialize
+from tallygrid.storage.scratch import Scratch, materialize
 from tallygrid.storage.work_folder import WorkFolder
 
 
@@ -56,7 +56,7 @@ def mean_by_key(
     single_file: bool = False,
 ) -> None:
     """From ``k,v`` lines, write each key, a tab and the mean of its values."""
-    quarantine = _prepare(spark, output, quarantine)
+    quarantine = prepare_output(spark, output, quarantine)
     parsed = parse_delimited(read_lines(spark, source, line_sep), VALUE_FIELDS)
     with quarantine.screen_groups(group_mean(parsed, ["k", REJECTED], "v"), "values", "n_rows") as means:
         write_tsv(means, "k", ["mean"], output, single_file=single_file)
@@ -77,13 +77,15 @@ def employee_departments(
     Each pair is written as the number, a tab, and the two names parted by a space. Names may hold
     spaces themselves, so the pairs are also returned as ``dno, ename, dname``.
     """
-    quarantine = _prepare(spark, output, quarantine)
+    quarantine = prepare_output(spark, output, quarantine)
     parsed_employees = parse_delimited(read_lines(spark, employees, line_sep), EMPLOYEE_FIELDS)
     parsed_departments = parse_delimited(read_lines(spark, departments, line_sep), DEPARTMENT_FIELDS)
-    with (
-        quarantine.screen(parsed_employees.drop("address"), "employees") as staff,
-        quarantine.screen(parsed_departments, "departments") as listings,
-    ):
+    with Scratch(spark, "screened") as scratch:
+        staff, listings = side_by_side(
+            spark,
+            partial(quarantine.save_screened, parsed_employees.drop("address"), "employees", scratch.new_path()),
+            partial(quarantine.save_screened, parsed_departments, "departments", scratch.new_path()),
+        )
         pairs = materialize(pair_with_departments(staff, listings), "pairs")
     write_tsv(pairs, "dno", ["ename", "dname"], output, sort_values=True, single_file=single_file)
     return pairs
@@ -105,7 +107,7 @@ def trip_amount_by_distance(
     Distances from 0 to below ``bucket_limit`` are kept. Refunds count toward a mean, and with
     ``positive_only`` a distance whose mean is not above zero is left out.
     """
-    quarantine = _prepare(spark, output, quarantine)
+    quarantine = prepare_output(spark, output, quarantine)
     parsed = parse_charges(read_lines(spark, source, line_sep))
     bucketed = parsed.withColumn("bucket", bucket_of(F.col("distance"), high=bucket_limit))
     groups = group_mean(bucketed, ["bucket", REJECTED], "amount")
@@ -134,7 +136,7 @@ def matrix_add(
     was stopped goes on from the tables it had finished.
     """
     shape = BlockShape(block_rows, block_cols)
-    quarantine = _prepare(spark, output, quarantine)
+    quarantine = prepare_output(spark, output, quarantine)
 
     def convert(name: str, source: str, table: str) -> None:
         parsed = parse_delimited(read_lines(spark, source, line_sep), ENTRY_FIELDS)
@@ -166,7 +168,7 @@ def graph_component_sizes(
     one with more rounds, goes on from the last finished round.
     """
     check_rounds(rounds)
-    quarantine = _prepare(spark, output, quarantine)
+    quarantine = prepare_output(spark, output, quarantine)
     labelling = SavedLabelling(WorkFolder.for_inputs(spark, work, [source], line_sep, quarantine.strict))
     if not labelling.has_graph():
         parsed = parse_adjacency(read_lines(spark, source, line_sep))
@@ -176,6 +178,7 @@ def graph_component_sizes(
     write_tsv(sizes, "label", ["size"], output, single_file=single_file)
 
 
-def _prepare(spark: SparkSession, output: str, quarantine: Quarantine | None) -> Quarantine:
+def prepare_output(spark: SparkSession, output: str, quarantine: Quarantine | None) -> Quarantine:
+    """Refuse an output that exists, and return the quarantine to use: the given one, or one beside the output."""
     require_absent(spark, output)
     return quarantine or Quarantine.beside(output)
