@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.errors import ChangedDeliveryError
 from tallygrid.operators.graph.components import chain_changes, component_changes, connected_components
+from tallygrid.operators.graph.edges import vertices
 from tallygrid.operators.matrix.entries import invalid_entries, is_valid_entry, latest_cells
 from tallygrid.operators.relational import add_totals, union_all
 from tallygrid.operators.trips.charges import bucket_totals, priced_trips
@@ -78,23 +79,19 @@ class DistanceTotals:
 
 
 class CurrentTrips:
-    """The current version of every trip: the ``fields`` to keep, and its ``first_received_at``."""
+    """The current version of every trip: the ``fields`` to keep, and its ``first_received_at``.
 
-    def __init__(self, spark: SparkSession, path: str, fields: str = TRIP_SCHEMA) -> None:
-        schema = f"{fields}, first_received_at timestamp_ntz"
-        self.table = StoredTable(spark, path, schema, lambda parts: current_versions(union_all(*parts)))
+    A table that is kept ``for_lookups`` is written in buckets by ``trip_id``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: str = TRIP_SCHEMA, *, for_lookups: bool = False) -> None:
+        schema, key = f"{fields}, first_received_at timestamp_ntz", "trip_id" if for_lookups else None
+        self.table = StoredTable(spark, path, schema, lambda parts: current_versions(union_all(*parts)), key=key)
 
     def versions_in(self, trips: DataFrame) -> DataFrame:
         """Each trip's current version among these reports alone, with the table's columns."""
         return current_versions(as_versions(trips).select(*self.table.columns))
 
-    def stored_versions_of(self, trips: DataFrame) -> DataFrame:
-        """What the table holds of these trips. Its row groups outside their range of ids are not read."""
-        trip_id = F.col("trip_id")
-        is_nearby = trip_id.between(*trips.agg(F.min(trip_id), F.max(trip_id)).first()) | trip_id.isNull()
-        wanted, is_wanted = trips.select(trip_id.alias("wanted")), trip_id.eqNullSafe(F.col("wanted"))
-        return self.table.read(narrow=lambda part: part.where(is_nearby).join(wanted, is_wanted, "left_semi"))
-
     def merge(self, trips: DataFrame) -> None:
         """Insert new trips and update known ones."""
         self.table.add(self.versions_in(trips))
@@ -123,7 +120,7 @@ class CurrentComponents:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, "id bigint, component bigint, is_vertex boolean", chain_changes)
+        self.table = StoredTable(spark, path, "id bigint, component bigint, is_vertex boolean", chain_changes, key="id")
 
     def components(self) -> DataFrame:
         """``id, component`` after all deliveries so far."""
@@ -135,7 +132,15 @@ class CurrentComponents:
             self.table.add(connected_components(edges).withColumn("is_vertex", F.lit(True)))
             return
         with Scratch(self.table.spark, "component-changes") as scratch:
-            self.table.add(component_changes(self.components(), edges, scratch))
+            self.table.add(component_changes(self._components_of(vertices(edges), scratch), edges, scratch))
+
+    def _components_of(self, ids: DataFrame, scratch: Scratch) -> DataFrame:
+        """``id, component`` of the known ones. Each part is also asked for the names that earlier parts gave."""
+        found = []
+        for part in self.table.latest().part_by_part():
+            wanted = union_all(ids, *(rows.select(F.col("component").alias("id")) for rows in found))
+            found.append(scratch.save(self.table.lookup(wanted, scratch, at=part)))
+        return chain_changes(found).where("is_vertex").select("id", "component")
 
 
 def _add_the_same(*deliveries: DataFrame) -> bool:

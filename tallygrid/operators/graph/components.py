@@ -70,14 +70,14 @@ def with_sizes(components: DataFrame) -> DataFrame:
     return sized.select("id", "component", "size")
 
 
-def component_changes(components: DataFrame, new_edges: DataFrame, scratch: Scratch) -> DataFrame:
+def component_changes(touched: DataFrame, new_edges: DataFrame, scratch: Scratch) -> DataFrame:
     """What new edges change in known components, as ``id, component, is_vertex`` rows.
 
-    There is a row for each new vertex, and one that gives the new name of each component that has
-    joined another. Only the new edges are contracted, together with a link from each known vertex they
-    touch to its component. The old edges are not needed, and known edges change nothing.
+    ``touched`` has the ``id, component`` of each known vertex of those edges. There is a row for each new
+    vertex, and one that gives the new name of each component that has joined another. Only the new edges
+    are contracted, together with a link from each touched vertex to its component. The old edges are not
+    needed, and known edges change nothing.
     """
-    touched = components.join(scratch.save(vertices(new_edges)), "id", "left_semi")
     anchors = scratch.save(touched.select("id", "component").toDF(*ENDS))
     merged = connected_components(union_all(new_edges, anchors))
     added = merged.join(vertices(anchors), "id", "left_anti")

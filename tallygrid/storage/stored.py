@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.errors import ConcurrentWriteError, OutputExistsError
+from tallygrid.storage.buckets import Layout, WantedKeys, write_buckets
 from tallygrid.storage.filesystem import OwnFolders
+from tallygrid.storage.scratch import Scratch
 from tallygrid.storage.tables import empty_table, load_table
 
 # Parts are merged no fewer than this many at a time.
@@ -24,11 +26,16 @@ Resolver = Callable[[Sequence[DataFrame]], DataFrame]
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished state of a table: the delivery that led to it, and each part's folder and rows."""
+    """One finished state of a table: the delivery that led to it, each part's folder and rows, and its buckets."""
 
     version: int = 0
     delivery: str | None = None
     parts: dict[str, int] = field(default_factory=dict)
+    layouts: dict[str, Sequence] = field(default_factory=dict)
+
+    def part_by_part(self) -> list[Commit]:
+        """Each part as a state of its own, oldest first."""
+        return [Commit(parts={folder: n_rows}, layouts=self.layouts) for folder, n_rows in self.parts.items()]
 
 
 class StoredTable:
@@ -41,6 +48,9 @@ class StoredTable:
     Readers combine the parts by ``resolve``. A part is merged with the newer ones once those together
     are as large, so a table of n rows has about log n parts, and writes each row about that often.
 
+    With an integer ``key``, parts are written in buckets by it, and ``lookup`` finds rows without moving
+    the table. If the ``key_may_be_hot``, its values are counted before each write, and heavy ones split.
+
     ``states_kept`` recent states stay readable, or all if it is None. Older data is removed only if
     this object wrote it; what earlier runs left behind is never touched.
     """
@@ -52,6 +62,8 @@ class StoredTable:
         schema: str,
         resolve: Resolver | None = None,
         *,
+        key: str | None = None,
+        key_may_be_hot: bool = False,
         states_kept: int | None = 10,
         write_options: Mapping[str, str] | None = None,
     ) -> None:
@@ -61,6 +73,8 @@ class StoredTable:
         self._commits, self._data = f"{path}/commits", f"{path}/data"
         self._schema = StructType.fromDDL(schema)
         self._resolve = resolve
+        self._key, self._key_may_be_hot = key, key_may_be_hot
+        self._layouts: dict[str, Sequence] = {}
         self._write_options = write_options or {}
         self._files = OwnFolders(spark, self._data, "part")
         self._recent: deque[Commit] = deque(maxlen=states_kept)
@@ -83,12 +97,26 @@ class StoredTable:
 
     def read(self, at: Commit | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """The rows now, or as of the commit ``at``. ``narrow`` picks keys from each part beforehand."""
-        folders = (at or self.latest()).parts
-        parts = [load_table(self.spark, f"{self._data}/{folder}", self._schema) for folder in folders]
-        parts = list(map(narrow, parts)) if narrow else parts
-        if not parts:
-            return empty_table(self.spark, self._schema)
-        return (self._resolve(parts) if len(parts) > 1 else parts[0]).select(*self.columns)
+        parts = list(map(self._part, (at or self.latest()).parts))
+        return self._combined(list(map(narrow, parts)) if narrow else parts)
+
+    def lookup(self, keys: DataFrame, scratch: Scratch, at: Commit | None = None) -> DataFrame:
+        """As ``read``, for the values in the ``key`` column of ``keys``. Null finds null.
+
+        The shuffle is in proportion to the keys and what they find: a part moves only if it has fewer rows.
+        """
+        commit = at or self.latest()
+        if not commit.parts:
+            return self._combined([])
+        layouts = {folder: Layout(*commit.layouts[folder]) for folder in commit.parts if folder in commit.layouts}
+        wanted = WantedKeys(keys.select(self._key), list(layouts.values()), scratch)
+        parts = [
+            wanted.in_buckets(f"{self._data}/{folder}", self._schema, self._key, layouts[folder])
+            if folder in layouts and n_rows > len(wanted)
+            else wanted.among(self._part(folder), self._key)
+            for folder, n_rows in commit.parts.items()
+        ]
+        return self._combined(parts)
 
     def add(self, changes: DataFrame, delivery: str | None = None) -> None:
         """Add rows as the newest part. They must need no resolving among themselves."""
@@ -100,11 +128,22 @@ class StoredTable:
         """Make ``rows`` the whole content of the table."""
         self._update(delivery, lambda _: self._write(rows))
 
+    def _part(self, folder: str) -> DataFrame:
+        return load_table(self.spark, f"{self._data}/{folder}", self._schema)
+
+    def _combined(self, parts: Sequence[DataFrame]) -> DataFrame:
+        if not parts:
+            return empty_table(self.spark, self._schema)
+        return (self._resolve(parts) if len(parts) > 1 else parts[0]).select(*self.columns)
+
     def _update(self, delivery: str | None, change: Callable[[dict[str, int]], dict[str, int]]) -> None:
         base = self.latest()
         if delivery is not None and delivery == base.delivery:
             return
-        commit = Commit(base.version + 1, delivery, change(base.parts))
+        self._layouts = dict(base.layouts)
+        parts = change(base.parts)
+        layouts = {folder: layout for folder, layout in self._layouts.items() if folder in parts}
+        commit = Commit(base.version + 1, delivery, parts, layouts)
         try:
             self._files.publish_text(self._commit_path(commit.version), json.dumps(asdict(commit)))
         except OutputExistsError as error:
@@ -114,10 +153,18 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         """Write the rows to a new folder, and return it with their number, unless there are none."""
-        path, written = self._files.new(), Observation()
+        path = self._files.new()
+        folder = path.rpartition("/")[2]
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schema))
-        rows.observe(written, F.count("*").alias("n")).write.options(**self._write_options).parquet(path)
-        return {path.rpartition("/")[2]: written.get["n"]} if written.get["n"] else {}
+        if self._key:
+            self._layouts[folder], n_rows = write_buckets(
+                rows, path, self._key, may_be_hot=self._key_may_be_hot, options=self._write_options
+            )
+        else:
+            written = Observation()
+            rows.observe(written, F.count("*").alias("n")).write.options(**self._write_options).parquet(path)
+            n_rows = written.get["n"]
+        return {folder: n_rows} if n_rows else {}
 
     def _merged(self, parts: dict[str, int]) -> dict[str, int]:
         listed = list(parts.items())

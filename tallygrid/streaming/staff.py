@@ -2,53 +2,75 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.partitioning import shuffle_partitions, stable_hash
-from tallygrid.storage.filesystem import FileSystem
-from tallygrid.storage.tables import load_or_empty
+from tallygrid.operators.relational import union_all
+from tallygrid.operators.skew import balanced_join
+from tallygrid.session import side_by_side
+from tallygrid.storage.scratch import Scratch
+from tallygrid.storage.stored import StoredTable
 from tallygrid.streaming.base import StreamJob
 
+_ARRIVALS = "dno bigint, name string, received_at timestamp_ntz"
+_PAIRS = "dno bigint, ename string, dname string, matched_at timestamp_ntz"
+
 
 class DepartmentPairs(StreamJob):
     """Appends each pair of an employee and a department once, whichever of the two arrives first.
 
-    A stream cannot know which departments will grow large, and rows cannot move once they are in
-    Spark's state. So the employees of every department are dealt to ``slices`` parts of the state, and
-    each department row is copied to all of them. The default is one slice per state partition, which
-    spreads even a department that holds every employee; where none can hold more than a share s of
-    them, s times as many slices do. The number is fixed when the job first starts.
+    Both sides are stored once, in buckets by department number. A batch fetches its own partners from
+    there, and nothing else moves. A department is split among tasks only while it is heavy.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, slices: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        if slices is not None and slices < 1:
-            raise ValueError("there must be at least one slice")
-        self._wanted_slices = slices
+        self._employees, self._departments = (
+            StoredTable(spark, f"{folder}/{side}", _ARRIVALS, _appended, key="dno", key_may_be_hot=True)
+            for side in ("employees", "departments")
+        )
+        self._pairs = StoredTable(spark, f"{folder}/pairs", _PAIRS, _appended)
 
     def sinks(self, employees: DataFrame, departments: DataFrame) -> dict[str, DataStreamWriter]:
-        slices = self._fixed_slices()
-        staff = employees.select("dno", "ename", F.col("received_at").alias("employee_at"))
-        staff = staff.withColumn("slice", F.pmod(stable_hash(staff), F.lit(slices)))
-        listings = departments.select(
-            "dno",
-            F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"),
-            "dname",
-            F.col("received_at").alias("department_at"),
+        arrivals = union_all(
+            employees.selectExpr("dno", "ename AS name", "received_at", "true AS is_employee"),
+            departments.selectExpr("dno", "dname AS name", "received_at", "false AS is_employee"),
         )
-        pairs = staff.join(listings, ["dno", "slice"]).select(
-            "dno", "ename", "dname", F.greatest("employee_at", "department_at").alias("matched_at")
-        )
-        return {"pairs": self.append_to(pairs, "pairs")}
+        return {"pairs": arrivals.dropna(subset="dno").writeStream.foreachBatch(self._merge)}
 
     def result(self) -> DataFrame:
-        schema = "dno bigint, ename string, dname string, matched_at timestamp_ntz"
-        return load_or_empty(self.spark, f"{self.folder}/pairs", schema)
-
-    def _fixed_slices(self) -> int:
-        files, path = FileSystem(self.spark, self.folder), f"{self.folder}/slices"
-        if not files.exists(path):
-            files.publish_text(path, str(self._wanted_slices or shuffle_partitions(self.spark)))
-        return int(files.read_text(path))
+        return self._pairs.read()
+
+    def _merge(self, arrivals: DataFrame, batch_id: int) -> None:
+        delivery = f"batch-{batch_id}"
+        with Scratch(self.spark, "arrivals") as scratch:
+            arrivals = scratch.save(arrivals)
+            staff, listings = (arrivals.where(side).drop("is_employee") for side in ("is_employee", "NOT is_employee"))
+            known = union_all(
+                self._employees.lookup(listings, scratch).withColumn("is_employee", F.lit(True)),
+                self._departments.lookup(staff, scratch).withColumn("is_employee", F.lit(False)),
+            )
+            known = scratch.save(known)
+            all_listings = union_all(known, arrivals).where("NOT is_employee")
+            # The pairs go first: a replay skips them, so it does not matter what the sides hold by then.
+            self._pairs.add(union_all(_paired(staff, all_listings), _paired(known.where("is_employee"), listings)), delivery)
+            side_by_side(
+                self.spark, partial(self._employees.add, staff, delivery), partial(self._departments.add, listings, delivery)
+            )
+
+
+def _paired(staff: DataFrame, listings: DataFrame) -> DataFrame:
+    pairs = balanced_join(
+        staff.selectExpr("dno", "name AS ename", "received_at AS employee_at"),
+        listings.selectExpr("dno", "name AS dname", "received_at AS department_at"),
+        "dno",
+    )
+    return pairs.select("dno", "ename", "dname", F.greatest("employee_at", "department_at").alias("matched_at"))
+
+
+def _appended(parts: Sequence[DataFrame]) -> DataFrame:
+    return union_all(*parts)

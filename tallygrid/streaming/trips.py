@@ -72,12 +72,12 @@ class CorrectedDistanceMeans(StreamJob):
     """As ``RunningDistanceMeans``, from typed reports of which only each trip's newest counts.
 
     A batch looks up the stored versions of its own trips, takes back what they had added to the totals,
-    and adds the versions that count from now on. It writes those trips and the small totals, no more.
+    and adds the versions that count from now on. It moves and writes those trips and the small totals.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._trips = CurrentTrips(spark, f"{folder}/trips", _VERSION_SCHEMA)
+        self._trips = CurrentTrips(spark, f"{folder}/trips", _VERSION_SCHEMA, for_lookups=True)
         schema = "bucket int, scale int, n_trips bigint, digits decimal(38,18)"
         self._totals = StoredTable(spark, f"{folder}/totals", schema)
         self._means = StoredTable(spark, f"{folder}/means", _MEANS_SCHEMA)
@@ -92,7 +92,7 @@ class CorrectedDistanceMeans(StreamJob):
         delivery = f"batch-{batch_id}"
         with Scratch(self.spark, "versions") as scratch:
             arrived = scratch.save(self._trips.versions_in(trips))
-            replaced = scratch.save(self._trips.stored_versions_of(arrived))
+            replaced = scratch.save(self._trips.table.lookup(arrived, scratch))
             current = current_versions(union_all(replaced, arrived))
             change = union_all(reversible_totals(priced_trips(current)), reversible_totals(priced_trips(replaced), -1))
             totals = add_totals(self._totals.read(), change, "bucket", "scale")

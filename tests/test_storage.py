@@ -4,19 +4,20 @@ from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tallygrid.errors import ChangedDeliveryError, ConcurrentWriteError, SharedFolderError
 from tallygrid.jobs.incremental import CurrentCells, CurrentComponents, CurrentTrips, DistanceTotals
-from tallygrid.operators.relational import newest_by_key
+from tallygrid.operators.relational import newest_by_key, union_all
 from tallygrid.plans.catalog import SCHEMAS
 from tallygrid.session import setting, side_by_side
 from tallygrid.sources.quarantine import Quarantine
 from tallygrid.storage.scratch import Scratch, shared_folder
 from tallygrid.storage.stored import Commit, StoredTable
 from tests import brute_force
-from tests.helpers import bag, frame, rows_written
+from tests.helpers import bag, frame, rows_shuffled, rows_written
 from tests.odd_rows import EARLY, LATE, trip
 
 COUNTS = "k bigint, n bigint"
@@ -83,6 +84,27 @@ def test_small_parts_are_merged_without_rewriting_a_large_one(spark, counts):
     assert dict(counts.read().collect()) == dict.fromkeys(range(100), 0) | {0: 6, 1: 7, 2: 8}
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_lookup_finds_hot_and_null_keys_in_their_buckets_alone(spark, tmp_path):
+    path = tmp_path / "it's a table"
+    table = StoredTable(spark, str(path), COUNTS, lambda parts: union_all(*parts), key="k", key_may_be_hot=True)
+    rows = [(key, n) for n in range(1000) for key in (7, n, None)]
+    with rows_written(path) as written_by_task:
+        table.add(frame(spark, COUNTS, rows))
+    table.add(frame(spark, COUNTS, [(999, -1)]))
+    with Scratch(spark, "keys") as scratch, rows_shuffled(spark) as shuffled:
+        found = table.lookup(frame(spark, "k int", [(7,), (None,), (999,), (999,), (-5,)]), scratch).collect()
+    assert bag(found) == bag(row for row in [*rows, (999, -1)] if row[0] in (7, None, 999))
+    assert max(written_by_task) < 1000 and sum(shuffled) < 50 and not spark.catalog.listTables()
+
+    # Damage made up for the test: only the bucket that holds the key stays readable.
+    for file in path.rglob("*.parquet"):
+        if 500 not in pq.read_table(file)["k"].to_pylist() and pq.read_metadata(file).num_rows > 1:
+            file.write_bytes(b"damaged")
+    with Scratch(spark, "keys") as scratch:
+        assert table.lookup(frame(spark, "k int", [(500,)]), scratch).collect() == [(500, 500)]
+
+
 def test_a_table_removes_only_outdated_data_of_its_own(spark, tmp_path):
     StoredTable(spark, str(tmp_path), COUNTS).replace(frame(spark, COUNTS, [(1, 0)]))
     table = StoredTable(spark, str(tmp_path), COUNTS, states_kept=2)
