@@ -19,6 +19,7 @@ from tallygrid.streaming.graph import RunningComponents
 from tallygrid.streaming.keyed import RunningMeans
 from tallygrid.streaming.matrix import RunningBlockSum
 from tallygrid.streaming.replay import split_by_arrival
+from tallygrid.streaming.routes import TopRoutes
 from tallygrid.streaming.staff import DepartmentPairs
 from tallygrid.streaming.trips import (
     CorrectedDistanceMeans,
@@ -26,7 +27,7 @@ from tallygrid.streaming.trips import (
     HourlyTrips,
     RunningDistanceMeans,
 )
-from tests.helpers import bag, frame, rows_written, write_file
+from tests.helpers import bag, frame, rows_shuffled, rows_written, write_file
 from tests.odd_rows import EARLY, LATE, trip, trip_line
 
 
@@ -157,14 +158,55 @@ def test_a_department_that_turns_heavy_is_spread_and_a_replayed_batch_counts_onc
     job = DepartmentPairs(spark, folder)
     job.catch_up(deliver("employees", staff[:1]), deliver("departments", listings[:1]))
     streams = deliver("employees", staff[1:]), deliver("departments", listings[1:])
-    with rows_written(folder) as written_by_task:
-        DepartmentPairs(spark, folder, slices=1).catch_up(*streams)
+    with rows_written(f"{folder}/pairs") as written_by_task:
+        DepartmentPairs(spark, folder).catch_up(*streams)
     forget_last_batch(folder, "pairs")
     DepartmentPairs(spark, folder).catch_up(*streams)
     assert max(written_by_task) < sum(written_by_task) / 2
     assert bag(job.result()) == bag((7, e[0], name, at) for e in staff for name, _, at in listings)
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize(
+    ("job_type", "schema", "stored", "batch"),
+    [
+        (RunningComponents, "src long, dst long", [(n, n % 3) for n in range(5000)], [(0, 4999)]),
+        (CorrectedDistanceMeans, SCHEMAS["trips"], list(map(trip, range(5000))), [trip(0), trip(9000)]),
+        (
+            DepartmentPairs,
+            "dno long, name string, received_at timestamp_ntz, is_employee boolean",
+            [(n // 2, "old", EARLY, n % 2 == 0) for n in range(5000)],
+            [(0, "new", LATE, True), (2499, "new", LATE, True), (0, "new", LATE, False), (2499, "new", LATE, False)],
+        ),
+    ],
+    ids=["components", "corrections", "pairs"],
+)
+def test_a_small_batch_moves_none_of_the_stored_rows(spark, folder, job_type, schema, stored, batch):
+    job = job_type(spark, folder)
+    with rows_written(folder) as written:
+        job._merge(frame(spark, schema, stored), 0)
+    with rows_shuffled(spark) as shuffled:
+        job._merge(frame(spark, schema, batch), 1)
+    assert 0 < sum(shuffled) < 100 and sum(written) < 2 * len(stored)
+
+
+def test_routes_leave_the_ranking_and_a_trip_counts_once_per_window(spark, folder, deliver, crash):
+    def report(trip_id, longitude, hours=0):
+        return trip(trip_id, pickup_longitude=longitude, pickup_at=EARLY + timedelta(hours=hours))
+
+    def leaders():
+        return {(row.window_start - EARLY) // timedelta(hours=1): (row.from_x, row.n_trips) for row in job.result().collect()}
+
+    job = TopRoutes(spark, folder, top=1)
+    job.catch_up(deliver("trips", [report(1, 1.0), report(1, 1.0), report(2, 2.0)]))
+    assert leaders() == dict.fromkeys(range(-23, 1), (100, 1))
+    stream = deliver("trips", [report(1, 1.0, hours=2), report(3, 2.0, hours=-20)])
+    crash(job, stream)
+    TopRoutes(spark, folder, top=1).catch_up(stream)
+    spans = {range(-43, -23): (200, 1), range(-23, -19): (200, 2), range(-19, 3): (100, 1)}
+    assert leaders() == {hour: leader for hours, leader in spans.items() for hour in hours}
+
+
 def test_seen_reports_outlast_a_restart_and_a_replayed_batch(spark, folder, deliver, monkeypatch):
     def append_and_fail(*args, **options):
         append_table(*args, **options)
