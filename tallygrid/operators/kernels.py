@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 
 # These functions travel with their tasks, so executors need not have the package installed.
@@ -24,6 +26,59 @@ def local_roots(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     return map(_roots, _gathered(batches, limit))
 
 
+def local_forests(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Keep the minimum spanning forest of about ``limit`` links at a time, and add the number of that ``pass``.
+
+    A link joins ``src`` and ``dst``, and links are ordered by ``v``, ``i`` and ``j``.
+    """
+    for number, links in enumerate(_gathered(batches, limit), start=TaskContext.get().partitionId() * _BLOCKS_PER_TASK):
+        links = links.sort_by([(name, "ascending") for name in "vij"])
+        ids, left, right = _numbered_ends(links)
+        rows, is_kept, root = np.arange(len(links)), np.zeros(len(links), bool), np.arange(len(ids))
+        while len(rows):
+            cheapest = np.full(len(ids), len(links))
+            for end in (left, right):
+                np.minimum.at(cheapest, root[end[rows]], rows)
+            taken = cheapest[cheapest < len(links)]
+            is_kept[taken] = True
+            root = _united(root, root[left[taken]], root[right[taken]])
+            rows = rows[root[left[rows]] != root[right[rows]]]
+        yield from links.append_column("pass", [np.full(len(links), number)]).filter(is_kept).to_batches()
+
+
+def local_lists(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Fuse the ``id, before, after, length`` pieces of lists that meet, about ``limit`` pieces at a time.
+
+    Each piece gets the ``head`` of its run, null in a ring, and its ``position`` there. The head also gets the
+    ``after`` and the ``length`` of the whole run.
+    """
+    for table in _gathered(batches, limit):
+        ids, before, after, length = (column.combine_chunks() for column in table.columns)
+        own, length = np.arange(len(ids)), length.to_numpy()
+        previous = pc.index_in(before, after, skip_nulls=True).fill_null(-1).to_numpy()
+        head, position = np.where(previous < 0, own, previous), np.where(previous < 0, 0, length[previous])
+        for _ in range(len(ids).bit_length()):
+            if (previous[head] < 0).all():
+                break
+            head, position = head[head], position + position[head]
+        is_last, last = np.ones(len(ids), bool), own.copy()
+        is_last[previous[previous >= 0]] = False
+        last[head[is_last]] = own[is_last]
+        placed = {"id": ids, "head": pa.array(ids.to_numpy()[head], mask=previous[head] >= 0), "position": position}
+        yield pa.record_batch(placed | {"before": before, "after": after.take(last), "length": (position + length)[last]})
+
+
+def fold_spelling(texts: pa.Array) -> pa.Array:
+    """Each text decomposed, without nonspacing marks, in lower case, and without spaces."""
+
+    def unmarked(text: str) -> str:
+        return "".join(part for part in unicodedata.normalize("NFD", text) if unicodedata.category(part) != "Mn")
+
+    is_special = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+    special = pa.array([unmarked(text).lower() for text in texts.filter(is_special).to_pylist()], texts.type)
+    return pc.replace_substring(pc.replace_with_mask(pc.ascii_lower(texts), is_special, special), " ", "")
+
+
 def local_qr(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Factor blocks of ``id, x`` rows. ``x`` becomes a row of Q; a block's first row also gets its R."""
     first_block = TaskContext.get().partitionId() * _BLOCKS_PER_TASK
@@ -91,10 +146,18 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def _roots(edges: pa.Table) -> pa.RecordBatch:
-    ends = np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()])
-    ids, places = np.unique(ends, return_inverse=True)
-    left, right = places.reshape(2, -1)
-    root = np.arange(len(ids))
+    ids, left, right = _numbered_ends(edges)
+    return pa.record_batch([ids, ids[_united(np.arange(len(ids)), left, right)]], names=["id", "root"])
+
+
+def _numbered_ends(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted ids, and the places among them of each ``src`` and ``dst``."""
+    ids, places = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
+    return ids, *places.reshape(2, -1)
+
+
+def _united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each vertex's smallest root, once the roots in ``left`` have been linked to those in ``right``."""
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(above := root[root], root):
@@ -102,4 +165,4 @@ def _roots(edges: pa.Table) -> pa.RecordBatch:
         left, right = root[left], root[right]
         apart = left != right
         left, right = left[apart], right[apart]
-    return pa.record_batch([ids, ids[root]], names=["id", "root"])
+    return root
