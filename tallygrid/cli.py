@@ -1,4 +1,4 @@
-"""The command line: the five text jobs, and the named queries."""
+"""The command line: the jobs that read text files, and the named queries."""
 
 from __future__ import annotations
 
@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 
 import tallygrid
 from tallygrid.errors import TallygridError
-from tallygrid.jobs import text_jobs
+from tallygrid.jobs import graph_jobs, staff_jobs, text_jobs
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
+from tallygrid.operators.graph.suggestions import DEFAULT_SUGGESTIONS
 from tallygrid.operators.trips.charges import BUCKET_LIMIT
 from tallygrid.plans.listing import named_queries
 from tallygrid.session import build_session
@@ -73,6 +74,19 @@ def build_parser() -> argparse.ArgumentParser:
     graph.add_argument("--work", help=_WORK_HELP)
     _bind_text_job(graph, text_jobs.graph_component_sizes)
 
+    suggestions = commands.add_parser("graph-link-suggestions", help="each vertex's likeliest missing links")
+    suggestions.add_argument("source", help="file or folder of adjacency lines")
+    suggestions.add_argument("--per-vertex", type=int, default=DEFAULT_SUGGESTIONS, help="suggestions per vertex")
+    _bind_text_job(suggestions, graph_jobs.graph_link_suggestions)
+
+    cuts = commands.add_parser("graph-cut-vertices", help="the vertices whose loss would split their component")
+    cuts.add_argument("source", help="file or folder of adjacency lines")
+    _bind_text_job(cuts, graph_jobs.graph_cut_vertices)
+
+    linkage = commands.add_parser("employee-record-linkage", help="a table of the lines that describe one person")
+    linkage.add_argument("source", help="file or folder of ename,dno,address lines")
+    _bind_job(linkage, staff_jobs.employee_record_linkage)
+
     listing = commands.add_parser("list-queries", help="the named queries and what they return")
     listing.set_defaults(run=_list_queries)
 
@@ -85,9 +99,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _bind_text_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> None:
+    _bind_job(command, job)
+    command.add_argument("--single-file", action="store_true", help="write one merged file")
+
+
+def _bind_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> None:
     command.set_defaults(run=partial(_run_text_job, job))
     command.add_argument("output", help=_OUTPUT_HELP)
-    command.add_argument("--single-file", action="store_true", help="write one merged file")
     command.add_argument("--strict", action="store_true", help="fail if a line is malformed")
     command.add_argument("--rejected", help="folder for malformed lines (default: OUTPUT_rejected)")
 

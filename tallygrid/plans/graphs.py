@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.jobs import conversions, text_jobs
+from tallygrid.jobs import conversions, graph_jobs, text_jobs
 from tallygrid.jobs.incremental import CurrentComponents
 from tallygrid.jobs.labelling import SavedLabelling
 from tallygrid.jobs.loads import load_adjacency
@@ -13,6 +13,7 @@ from tallygrid.operators import relational
 from tallygrid.operators.graph import edges, labels, paths, structure
 from tallygrid.operators.graph.communities import communities
 from tallygrid.operators.graph.components import connected_components, with_sizes
+from tallygrid.operators.graph.cores import core_numbers
 from tallygrid.operators.graph.ranking import pagerank
 from tallygrid.operators.graph.strong import strong_components
 from tallygrid.plans.catalog import table, unpack
@@ -183,6 +184,23 @@ def graph_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(_edges(spark, folder), 10)
 
 
+def graph_core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vertex's core number, which tells the dense cores of the graph from its fringe."""
+    return core_numbers(_edges(spark, folder))
+
+
+def graph_link_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job that suggests five missing links per vertex on the adjacency files, and return them."""
+    source, output = unpack(table(spark, folder, "adjacency_lines")), scratch_path(spark, "suggestions")
+    return graph_jobs.graph_link_suggestions(spark, source, output, line_sep=LINE_FEED)
+
+
+def graph_cut_vertices(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job that finds the single points of failure in the adjacency files, and return them."""
+    source, output = unpack(table(spark, folder, "adjacency_lines")), scratch_path(spark, "cut-vertices")
+    return graph_jobs.graph_cut_vertices(spark, source, output, line_sep=LINE_FEED)
+
+
 def stream_graph_component_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """The size of each connected component, after all edges have been streamed in."""
     job = RunningComponents(spark, scratch_path(spark, "running-components"))

@@ -232,3 +232,14 @@ WITH {_graph()}, scores_0 AS MATERIALIZED (
 ), {_PAGERANK_ROUNDS}
 SELECT id, score FROM scores_10
 """
+
+GRAPH_LINK_SUGGESTIONS = f"""
+WITH {_graph(f"(SELECT id AS src, unnest(neighbours) AS dst FROM {_ADJACENCY})")},
+pairs AS (
+    SELECT one.dst AS id, other.dst AS suggested_id, count(*) AS n_shared
+    FROM links one JOIN links other ON one.src = other.src AND one.dst <> other.dst
+    GROUP BY ALL HAVING n_shared >= 2)
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY n_shared DESC, suggested_id)::INT AS rank, suggested_id, n_shared
+FROM pairs ANTI JOIN links ON src = id AND dst = suggested_id
+QUALIFY rank <= 5
+"""

@@ -10,7 +10,9 @@ from tallygrid.jobs import text_jobs
 from tallygrid.jobs.conversions import tile_matrices
 from tallygrid.jobs.incremental import CurrentCells
 from tallygrid.jobs.loads import load_matrix_entries
+from tallygrid.jobs.matrix_jobs import export_least_squares, export_spanning_forest
 from tallygrid.operators import relational
+from tallygrid.operators.graph.routes import cheapest_routes
 from tallygrid.operators.matrix import algebra, blocks, summaries
 from tallygrid.operators.matrix.blocks import BlockMatrix, BlockShape, block_cells, tile, to_blocks
 from tallygrid.operators.matrix.completion import Factors, fit_factors
@@ -170,6 +172,23 @@ def matrix_completion(spark: SparkSession, folder: str) -> DataFrame:
     return Factors.load(spark, path).predict(cells.where(is_held_out))
 
 
+def matrix_least_squares(spark: SparkSession, folder: str, damping: float = 10_000) -> DataFrame:
+    """Solve M x = V by damped least squares, write x as coordinate text, and return it as read back."""
+    matrix, vector = (_entries(spark, folder).where(F.col("matrix") == name) for name in "MV")
+    solution = export_least_squares(matrix, vector, scratch_path(spark, "solution"), damping)
+    return solution.elements.withColumn("residual", F.lit(solution.residual))
+
+
+def matrix_cheapest_routes(spark: SparkSession, folder: str, target: int = 0) -> DataFrame:
+    """With M as the costs of one-way links, each vertex's cheapest route to vertex 0."""
+    return cheapest_routes(_cells_of(spark, folder, "M"), target)
+
+
+def matrix_spanning_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """With M as the costs of two-way links, write its minimum spanning forest as coordinate text, and return it."""
+    return export_spanning_forest(_entries(spark, folder).where(F.col("matrix") == "M"), scratch_path(spark, "forest"))
+
+
 def matrix_cell_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the entries into stored matrices in two deliveries, and return each cell's newest value."""
     path = scratch_path(spark, "current-cells")

@@ -183,3 +183,22 @@ FROM matrix_entries
 WHERE {_IS_VALID}
 QUALIFY row_number() OVER (PARTITION BY matrix, i, j ORDER BY received_at DESC, v) = 1
 """
+
+MATRIX_CHEAPEST_ROUTES = f"""
+WITH RECURSIVE cells AS {cells_of("M")},
+links AS (SELECT * FROM cells WHERE v > 0 AND i <> j),
+costs(id, cost) USING KEY (id) AS (
+    SELECT 0::BIGINT, 0::DOUBLE
+    UNION ALL
+    SELECT i, min(v + sender.cost)
+    FROM costs sender JOIN links ON j = sender.id LEFT JOIN recurring.costs known ON known.id = i
+    WHERE known.cost IS NULL OR v + sender.cost < known.cost
+    GROUP BY i),
+steps AS (
+    SELECT i AS id, min(j) AS next_id
+    FROM links JOIN costs here ON here.id = i JOIN costs there ON there.id = j
+    WHERE v + there.cost = here.cost
+    GROUP BY i)
+SELECT id, cost, next_id
+FROM (SELECT i AS id FROM cells UNION SELECT j FROM cells) LEFT JOIN costs USING (id) LEFT JOIN steps USING (id)
+"""

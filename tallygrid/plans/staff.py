@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.jobs import text_jobs
 from tallygrid.jobs.loads import load_delimited
+from tallygrid.jobs.staff_jobs import link_employee_lines
 from tallygrid.operators import staff
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.delimited import EMPLOYEE_FIELDS
@@ -50,6 +51,11 @@ def employee_current_department(spark: SparkSession, folder: str) -> DataFrame:
     return staff.with_current_department(*_both_tables(spark, folder))
 
 
+def employee_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the employee lines that probably describe one person, and return that table as read back."""
+    return link_employee_lines(table(spark, folder, "employee_lines"), scratch_path(spark, "persons"))
+
+
 def stream_employee_departments(spark: SparkSession, folder: str) -> DataFrame:
     """All pairs, with the time each became known, after both tables have been streamed in."""
     job = DepartmentPairs(spark, scratch_path(spark, "running-pairs"))

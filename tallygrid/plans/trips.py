@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions import numeric
+from tallygrid.functions.geo import COORDINATES
 from tallygrid.jobs import text_jobs
 from tallygrid.jobs.audits import audit_trip_files
 from tallygrid.jobs.conversions import export_flow_matrix
 from tallygrid.jobs.incremental import CurrentTrips, DistanceTotals
 from tallygrid.jobs.loads import LINE_KEY, load_trips
+from tallygrid.jobs.trip_jobs import publish_anonymous_trips, publish_forecast
+from tallygrid.operators.drift import weekly_drift
 from tallygrid.operators.sampling import stratified_sample
 from tallygrid.operators.trips import charges, timing, vendors, zones
 from tallygrid.operators.trips.clusters import pickup_clusters
+from tallygrid.operators.trips.fleet import peak_fleet
+from tallygrid.operators.trips.forecast import Horizon
 from tallygrid.operators.trips.models import AMOUNT_MODEL, DURATION_MODEL, Effects, TripModel
+from tallygrid.operators.trips.sharing import shared_rides
 from tallygrid.operators.trips.versions import PRECEDENCE, with_finite_measures
 from tallygrid.plans.catalog import table, unpack
 from tallygrid.sources.lines import LINE_FEED, read_lines
@@ -23,6 +31,7 @@ from tallygrid.sources.text_sinks import read_tsv
 from tallygrid.sources.trip_files import data_lines, parse_charges
 from tallygrid.storage.scratch import scratch_path
 from tallygrid.streaming.replay import replay_lines, replay_tables, split_by_arrival
+from tallygrid.streaming.routes import TopRoutes
 from tallygrid.streaming.trips import (
     CorrectedDistanceMeans,
     DistinctReports,
@@ -32,6 +41,9 @@ from tallygrid.streaming.trips import (
 
 # The models learn from pickups before this time and are tried on the later ones.
 TRAINING_END = "2024-02-12 00:00:00"
+FORECAST_HORIZON = Horizon("2024-01-01 00:00:00", training_weeks=6, forecast_weeks=2)
+
+MONITORED_FIELDS = ("passenger_count", "trip_distance", *COORDINATES, "fare_amount", "tip_amount", "total_amount")
 
 
 def trip_amount_by_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,6 +182,31 @@ def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
     return _backtest(DURATION_MODEL, _trips(spark, folder))
 
 
+def trip_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast each zone's hourly pickups for two weeks from the six before, and return that table as read back."""
+    return publish_forecast(_trips(spark, folder), scratch_path(spark, "forecast"), FORECAST_HORIZON)
+
+
+def trip_shared_rides(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip's best partner for sharing a cab: one that goes the same way within five minutes."""
+    return shared_rides(_trips(spark, folder))
+
+
+def trip_peak_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """The most trips that each vendor has under way at once, day by day."""
+    return peak_fleet(_trips(spark, folder))
+
+
+def trip_anonymous_release(spark: SparkSession, folder: str, min_size: int = 5) -> DataFrame:
+    """Publish the trips in groups of at least five, and return that table as read back."""
+    return publish_anonymous_trips(_trips(spark, folder), scratch_path(spark, "release"), min_size).groups
+
+
+def trip_delivery_drift(spark: SparkSession, folder: str, fields: Sequence[str] = MONITORED_FIELDS) -> DataFrame:
+    """How far each field of each week's delivery has shifted from all earlier deliveries."""
+    return weekly_drift(_trips(spark, folder), fields)
+
+
 def trip_amount_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the trips month by month into stored totals, and return what each month changed."""
     totals = DistanceTotals(spark, scratch_path(spark, "distance-totals"))
@@ -210,6 +247,11 @@ def stream_trip_deduplicate(spark: SparkSession, folder: str) -> DataFrame:
     return reports.select("trip_id", "vendor_id", "pickup_at", "trip_distance", "total_amount")
 
 
+def stream_trip_top_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest routes of the 24 hours from each clock hour, after all reports have been streamed in."""
+    return replay_tables(TopRoutes(spark, scratch_path(spark, "top-routes")), _trips(spark, folder))
+
+
 def _trips(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "trips")
 

@@ -1,6 +1,8 @@
 """What the queries of ``plans.trips`` return, stated in DuckDB SQL."""
 
+from tallygrid.functions.geo import COORDINATES
 from tallygrid.plans.common_sql import components, finite, integer, number
+from tallygrid.plans.trips import MONITORED_FIELDS
 from tallygrid.sources.trip_files import TRIP_FIELDS
 
 
@@ -287,3 +289,101 @@ SELECT trip_id, vendor_id, pickup_at, {finite("trip_distance")} AS trip_distance
     {finite("total_amount")} AS total_amount
 FROM (SELECT DISTINCT * EXCLUDE (received_at) FROM trips)
 """
+
+_LOCATED = f"(SELECT * FROM trips WHERE pickup_at IS NOT NULL AND {_usable('pickup')} AND {_usable('dropoff')})"
+_JOURNEYS = f"""(
+    SELECT * FROM {_LOCATED}
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id ORDER BY received_at DESC, pickup_at DESC, {" DESC, ".join(COORDINATES)} DESC) = 1)"""
+_ROUTE = ("from_x", "from_y", "to_x", "to_y")
+
+
+def _route(level: int = 0) -> str:
+    return ", ".join(f"floor({value} * 100 / {2**level})::INT AS {name}" for value, name in zip(COORDINATES, _ROUTE))
+
+
+def _release_level(level: int) -> str:
+    return f"""level_{level} AS MATERIALIZED (
+        SELECT *, count(*) OVER (PARTITION BY period_start, {", ".join(_ROUTE)}) AS n_trips
+        FROM (
+            SELECT pickup_at, {", ".join(COORDINATES)}, {level} AS level, {_route(level)},
+                time_bucket(INTERVAL {2**level} HOUR, pickup_at, TIMESTAMP '1970-01-01') AS period_start
+            FROM {f"level_{level - 1} WHERE n_trips < 5" if level else _JOURNEYS}))"""
+
+
+TRIP_SHARED_RIDES = f"""
+WITH journeys AS MATERIALIZED (SELECT *, epoch_us(pickup_at) AS moment FROM {_JOURNEYS}),
+partners AS (
+    SELECT own.trip_id, other.trip_id AS partner_id, other.moment - own.moment AS gap
+    FROM journeys own JOIN journeys other ON other.moment BETWEEN own.moment - 300000000 AND own.moment + 300000000
+    WHERE own.trip_id <> other.trip_id
+        AND greatest({", ".join(f"abs(own.{name} - other.{name})" for name in COORDINATES)}) <= 0.01::DOUBLE
+    QUALIFY row_number() OVER (PARTITION BY own.trip_id ORDER BY abs(gap), partner_id) = 1)
+SELECT trip_id, partner_id, gap / 1e6 AS gap_seconds FROM journeys LEFT JOIN partners USING (trip_id)
+"""
+
+TRIP_PEAK_FLEET = """
+WITH parts AS MATERIALIZED (
+    SELECT vendor_id, service_date, greatest(pickup_at, service_date::TIMESTAMP) AS begins,
+        least(dropoff_at, (service_date + 1)::TIMESTAMP) AS ends
+    FROM (
+        SELECT *, unnest([pickup_at::DATE, pickup_at::DATE + 1]) AS service_date
+        FROM (SELECT DISTINCT trip_id, vendor_id, pickup_at, dropoff_at FROM trips)
+        WHERE dropoff_at > pickup_at AND dropoff_at <= pickup_at + INTERVAL 6 HOUR)
+    WHERE begins < ends),
+levels AS (
+    SELECT moments.*, count(*) AS peak
+    FROM (SELECT DISTINCT vendor_id AS vendor, service_date AS day, begins AS peak_at FROM parts) moments
+    JOIN parts ON vendor IS NOT DISTINCT FROM vendor_id AND day = service_date AND begins <= peak_at AND peak_at < ends
+    GROUP BY vendor, day, peak_at
+    QUALIFY row_number() OVER (PARTITION BY vendor, day ORDER BY count(*) DESC, peak_at) = 1)
+SELECT vendor_id, service_date, count(*) AS n_trips, peak, peak_at,
+    sum(epoch_us(ends) - epoch_us(begins)) / 60e6 AS busy_minutes
+FROM parts JOIN levels ON vendor IS NOT DISTINCT FROM vendor_id AND day = service_date
+GROUP BY ALL
+"""
+
+TRIP_ANONYMOUS_RELEASE = f"""
+WITH {", ".join(map(_release_level, range(8)))}
+SELECT DISTINCT level, period_start, {", ".join(_ROUTE)}, n_trips
+FROM ({" UNION ALL ".join(f"SELECT * FROM level_{level}" for level in range(8))})
+WHERE n_trips >= 5
+"""
+
+_MEASURES = " UNION ALL ".join(
+    f"SELECT received_at, '{name}' AS field, {finite(f'{name}::DOUBLE')} + 0 AS value FROM trips"
+    for name in MONITORED_FIELDS
+)
+
+TRIP_DELIVERY_DRIFT = f"""
+WITH measures AS MATERIALIZED (SELECT date_trunc('week', received_at)::DATE AS week, field, value FROM ({_MEASURES})),
+compared AS MATERIALIZED (
+    SELECT week_start, field, value, week = week_start AS is_own
+    FROM measures JOIN (SELECT DISTINCT week AS week_start FROM measures) ON week <= week_start
+    WHERE week_start > (SELECT min(week) FROM measures)),
+totals AS (
+    SELECT week_start, field, count(value) FILTER (is_own) AS n_values,
+        count(*) FILTER (is_own AND value IS NULL) AS n_missing, count(value) FILTER (NOT is_own) AS n_earlier
+    FROM compared GROUP BY ALL),
+differences AS (
+    SELECT week_start, field,
+        abs(sum(is_own::INT) OVER below / n_values - sum(1 - is_own::INT) OVER below / n_earlier) AS difference
+    FROM compared JOIN totals USING (week_start, field)
+    WHERE value IS NOT NULL AND n_values > 0 AND n_earlier > 0
+    WINDOW below AS (PARTITION BY week_start, field ORDER BY value))
+SELECT *, drift > 1.63::DOUBLE * sqrt(1 / nullif(n_values, 0) + 1 / nullif(n_earlier, 0)) AS drifted
+FROM totals
+LEFT JOIN (SELECT week_start, field, max(difference) AS drift FROM differences GROUP BY ALL) USING (week_start, field)
+"""
+
+STREAM_TRIP_TOP_ROUTES = f"""
+SELECT window_start,
+    row_number() OVER (PARTITION BY window_start ORDER BY n_trips DESC, {", ".join(_ROUTE)})::INT AS rank,
+    {", ".join(_ROUTE)}, n_trips
+FROM (
+    SELECT date_trunc('hour', pickup_at) - to_hours(earlier) AS window_start, {_route()},
+        count(DISTINCT trip_id) AS n_trips
+    FROM {_LOCATED}, range(24) AS hours(earlier)
+    GROUP BY ALL)
+QUALIFY rank <= 10
+"""
