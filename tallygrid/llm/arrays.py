@@ -33,6 +33,18 @@ def steps(
             yield batch[start:stop]
 
 
+def gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The batches joined into tables of about that many rows, none of them empty."""
+    pending, size = [], 0
+    for batch in batches:
+        pending.append(batch)
+        if (size := size + len(batch)) >= n_rows:
+            yield pa.Table.from_batches(pending)
+            pending, size = [], 0
+    if size:
+        yield pa.Table.from_batches(pending)
+
+
 def byte_lengths(values: pa.Array) -> np.ndarray:
     """The size of each string or binary value; 0 for a null."""
     return pc.binary_length(values).fill_null(0).to_numpy()

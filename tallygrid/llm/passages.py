@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numeric import quotient
-from tallygrid.llm.compact_windows import WINDOWS, compact_windows
+from tallygrid.llm.compact_windows import compact_windows
 from tallygrid.llm.passage_check import RANGES, PassageRule, check_passages
 from tallygrid.llm.region_search import excerpt, search_regions
 from tallygrid.llm.rows import (
@@ -25,6 +25,7 @@ from tallygrid.llm.rows import (
     without_spans,
 )
 from tallygrid.llm.stretches import STRETCHES, find_stretches, keep_agreeing
+from tallygrid.llm.window_blocks import colliding_windows
 from tallygrid.operators.skew import HotKeys, find_hot_keys
 from tallygrid.storage.scratch import Scratch
 
@@ -80,7 +81,7 @@ def _shared_windows(strings: DataFrame, rule: PassageRule, scratch: Scratch) ->
     builder = partial(
         compact_windows, n_hashes=rule.n_hashes, passage_words=rule.words, shingle_words=rule.shingle_words
     )
-    windows = scratch.save(strings.mapInArrow(builder, WINDOWS))
+    windows, _ = scratch.advance(colliding_windows(strings, builder, scratch))
     sources, hot = _first_holders(windows, "minhash", scratch)
     return scratch.advance(hot.join(windows, sources))[0], hot
 
