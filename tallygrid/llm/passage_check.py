@@ -7,10 +7,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallygrid.llm.arrays import byte_lengths, expand, merge_ranges, scramble, step_bounds, steps
+from tallygrid.llm.arrays import (
+    byte_lengths,
+    expand,
+    first_occurrences,
+    merge_ranges,
+    numbered,
+    scramble,
+    step_bounds,
+    steps,
+)
 from tallygrid.llm.words import Words
 
 # A byte range without a fingerprint is confirmed, and one with it is a passage yet to be looked up.
@@ -109,8 +117,10 @@ def _near_repeats(own: np.ndarray, pairs: np.ndarray, excerpts: Words, rule: Pas
     width = rule.shingles
     places, sources = expand(excerpts.offsets[:-1], excerpts.offsets[1:] - rule.shingle_words + 1)
     own, other = own ^ scramble(pairs), excerpts.shingles(rule.shingle_words)[places] ^ scramble(sources)
-    partner = pc.index_in(own, pa.array(other)).fill_null(0).to_numpy()
-    is_shared = other[partner] == own
+    codes = numbered(np.concatenate([other, own]))
+    other, own = np.split(codes, [len(other)])
+    partner = first_occurrences(codes)[own]
+    is_shared = partner < len(other)
     shared, n_before = np.flatnonzero(is_shared), np.cumulative_sum(is_shared, include_initial=True)
 
     is_whole = pairs[: len(pairs) - width + 1] == pairs[width - 1 :]
@@ -122,18 +132,29 @@ def _near_repeats(own: np.ndarray, pairs: np.ndarray, excerpts: Words, rule: Pas
     # A passage whose shingles follow one another in the excerpt too needs no further look.
     n_in_order = np.cumulative_sum(is_shared[:-1] & is_shared[1:] & (np.diff(partner) == 1), include_initial=True)
     is_exact = n_in_order[starts + width - 1] - n_in_order[starts] == width - 1
-    is_confirmed = is_exact.copy()
+    is_confirmed, n_shared = is_exact.copy(), n_before[starts + width] - n_before[starts]
+    is_own_full, is_other_full = _has_no_repeats(own, width)[starts], _has_no_repeats(other, width)
     for pivots in (heads, tails):
         aligned = np.clip(partner[pivots] - (pivots - starts), lowest, highest)
-        pending = np.flatnonzero(~is_confirmed)
+        # Two full sets share at most what the excerpt holds, and at least what lines up.
+        are_full = is_own_full & is_other_full[aligned]
+        pending = np.flatnonzero(~is_confirmed & (~are_full | (n_shared / (2 * width - n_shared) >= rule.similarity)))
         for part in np.array_split(pending, len(pending) // _PASSAGES_PER_STEP + 1):
             left, right = own_passages[starts[part]], other_passages[aligned[part]]
-            differs = (left != right).any(axis=1)
-            is_confirmed[part] = is_exact[part] = ~differs
-            is_confirmed[part[differs]] = jaccard(left[differs], right[differs]) >= rule.similarity
+            n_alike = np.count_nonzero(left == right, axis=1)
+            is_exact[part] = n_alike == width
+            is_sure = is_exact[part] | are_full[part] & (n_alike / (2 * width - n_alike) >= rule.similarity)
+            is_confirmed[part] = is_sure
+            is_confirmed[part[~is_sure]] = jaccard(left[~is_sure], right[~is_sure]) >= rule.similarity
     return heads[is_confirmed], tails[is_confirmed], starts[is_exact]
 
 
+def _has_no_repeats(codes: np.ndarray, width: int) -> np.ndarray:
+    """For each ``width`` neighbouring codes, whether none of them occurs anywhere else among all codes."""
+    n_repeated = np.cumulative_sum(np.bincount(codes)[codes] > 1, include_initial=True)
+    return n_repeated[width:] == n_repeated[:-width]
+
+
 def jaccard(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The Jaccard similarity of each row of ``left``, as a set, with the same row of ``right``."""
 
