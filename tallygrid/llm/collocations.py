@@ -69,7 +69,7 @@ def mine_collocations(documents: DataFrame, rule: PhraseRule = PhraseRule(), top
             .where(_grade() >= F.col("lowest_grade"))
             .withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= top)
-            .select("lang", "rank", "phrase", "count", "left_count", "right_count", F.col("n").alias("n_words"), "score")
+            .select("lang", "rank", "phrase", "count", "left_count", "right_count", "n_words", "score")
         )
         # However many phrases tie, each task then passes on only its own best.
         with setting(spark, "spark.sql.optimizer.windowGroupLimitThreshold", max(top, 1)):
@@ -111,7 +111,7 @@ def _scored(phrases: DataFrame) -> DataFrame:
     def cut(place: Column) -> Column:
         left, right, count = F.col("prefix_counts")[place - 1], F.col("suffix_counts")[place], F.col("count")
         score = F.call_function("div", wide(count) * wide(count) * FULL_SCORE, wide(left) * wide(right))
-        return F.struct(score.alias("score"), place.alias("place"), left.alias("left_count"), right.alias("right_count"))
+        return F.struct(score.alias("score"), place.alias("k"), left.alias("left_count"), right.alias("right_count"))
 
     weakest = F.array_min(F.transform(F.sequence(F.lit(1), F.size("words") - 1), cut))
     return phrases.select("lang", F.array_join("words", " ").alias("phrase"), "count", F.inline(F.array(weakest)))

@@ -54,7 +54,7 @@ _BLOCKS = "stream binary, word array<binary>, lang array<string>, totals array<s
 
 
 class PhraseCounts(NamedTuple):
-    """The number of words, ``n``, of each ``lang``; and a table of frequent phrases for each length from 1.
+    """The ``n_words`` of each ``lang``; and a table of frequent phrases for each length from 1.
 
     All tables have ``rank`` and ``count``. That of single words has ``word`` and ``lang``. The others have
     ``left`` and ``right``: the ranks, in the table before, of the phrase without its last or its first word.
@@ -72,7 +72,7 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, scratch: Scr
         ),
         n_blocks=F.count("*"),
     )
-    totals = blocks.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n"))
+    totals = blocks.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n_words"))
     n_blocks = max(seen["n_blocks"], 1)
     n_lots = max(n_blocks, shuffle_partitions(texts.sparkSession))
     tile_bits = min(_MAX_TILE_BITS, (max(ENTRIES_PER_TILE // n_blocks, 1).bit_length() - 1) // 2)

@@ -145,7 +145,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each language's 2,000 best phrases, with their count ``a``, that of their parts ``l`` and ``r``, and its ``n``."""
+    """Each language's 2,000 best phrases, counted as ``a``, their parts as ``l`` and ``r``, all words as ``n``."""
     found = mine_collocations(table(spark, folder, "documents"), top=2000)
     short_names = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
     return found.withColumn("rank", F.col("rank").cast("bigint")).withColumnsRenamed(short_names)

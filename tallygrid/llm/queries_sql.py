@@ -83,7 +83,8 @@ PHRASE_COLLOCATIONS = rf"""
 WITH pieces AS MATERIALIZED (
     SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
     FROM (
-        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER_CASED}, '[.,;:!?\x0A-\x0D]')) AS piece
+        SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array({_LOWER_CASED}, '[.,;:!?\x0A-\x0D]')) AS piece
         FROM documents)
 ), frequent AS MATERIALIZED (
     SELECT lang, words, count(*) AS f

@@ -20,6 +20,8 @@ from tests.llm.corpus import ODD_DOCUMENTS, with_clashing_columns, words_of
 
 TEXTS = "lang string, text string"
 
+some_ranks = st.sampled_from([1, 2, 3, 5, 9, 70, 2**40])
+
 
 def every_phrase(rows, rule=PhraseRule(), top=2000):
     counts = defaultdict(Counter)
@@ -45,7 +47,7 @@ def every_phrase(rows, rule=PhraseRule(), top=2000):
         yield from ((lang, rank, *row) for rank, row in enumerate(scored[:top], start=1))
 
 
-@given(st.lists(st.tuples(*[st.sampled_from([1, 2, 3, 5, 9, 70, 2**40])] * 2, st.integers(1, 2**40))), st.integers(0, 4))
+@given(st.lists(st.tuples(some_ranks, some_ranks, st.integers(1, 2**40))), st.integers(0, 4))
 def test_tiles_add_up_every_pair(entries, tile_bits):
     left, right, weights = np.array(entries, np.int64).reshape(-1, 3).T
     found, expected = count_pairs(left, right, tile_bits, weights), Counter()

@@ -84,7 +84,8 @@ def test_the_prefix_filter_brings_every_similar_pair_together(spark):
         members = prefix_groups(frame(spark, "doc long, component long, shingles array<long>", rows), 0.6, scratch)
         met = members.where("is_indexed").join(members.selectExpr("group", "doc AS other"), "group")
         met = {frozenset(pair) for pair in met.select("doc", "other").collect()}
-    similar = {frozenset((a, b)) for (a, x), (b, y) in combinations(enumerate(sets), 2) if len(x & y) / len(x | y) >= 0.6}
+    pairs = combinations(enumerate(sets), 2)
+    similar = {frozenset((a, b)) for (a, x), (b, y) in pairs if len(x & y) / len(x | y) >= 0.6}
     assert len(similar) > 300 and similar <= met and len(met) < 300 * 299 / 4
 
 
