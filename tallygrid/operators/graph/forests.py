@@ -41,7 +41,8 @@ def spanning_forest(links: DataFrame) -> DataFrame:
     with Scratch(links.sparkSession, "forest") as scratch, Scratch(links.sparkSession, "level") as levels:
         while True:
             dealt = rebalance(left.withColumn("range", quotient(F.least(*ENDS), _IDS_PER_RANGE)), "range")
-            left, seen = levels.advance(dealt.drop("range").mapInArrow(thin, schema), first=F.min("pass"), last=F.max("pass"))
+            thinned = dealt.drop("range").mapInArrow(thin, schema)
+            left, seen = levels.advance(thinned, first=F.min("pass"), last=F.max("pass"))
             if seen["first"] == seen["last"]:
                 break
             cheapest = F.min(F.struct("v", "i", "j", *ENDS)).alias("link")
@@ -76,6 +77,7 @@ def depth_first_numbers(forest: DataFrame, scratch: Scratch) -> DataFrame:
     )
     visits = scratch.save(visits)
     below = visits.where("id <> component").withColumn("size", quotient(F.col("left") - F.col("entered"), 2) + 1)
-    roots = visits.groupBy("component").agg(F.count("*").alias("size")).selectExpr("*", "component AS id", "0L AS entered")
+    roots = visits.groupBy("component").agg(F.count("*").alias("size"))
+    roots = roots.selectExpr("*", "component AS id", "0L AS entered")
     vertices = below.drop("left").unionByName(roots, allowMissingColumns=True)
     return scratch.save(with_total_before(vertices, ["component", "entered"], F.lit(1), "first").drop("entered"))

@@ -67,7 +67,7 @@ def _circles(ties: DataFrame, scratch: Scratch) -> DataFrame | None:
         return None
     circles = profiles.groupBy("digest").agg(F.min("id").alias("circle"), F.count("*").alias("n_members"))
     members = lookup(profiles, scratch.save(circles.where("n_members > 1")), "digest", "left")
-    return members.selectExpr("id", "n_middles", "coalesce(circle, id) AS circle", "coalesce(n_members, 1) AS n_members")
+    return members.selectExpr("id", "n_middles", "nvl(circle, id) AS circle", "nvl(n_members, 1) AS n_members")
 
 
 def _overlaps(spokes: DataFrame, hubs: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -80,7 +80,8 @@ def _overlaps(spokes: DataFrame, hubs: DataFrame, links: DataFrame, scratch: Scr
         "first.circle AS circle", "second.circle AS other", "first.n_members + second.n_members = 2 AS are_single"
     )
     pairs = scratch.save(pairs.groupBy(*pairs.columns).count())
-    shared_hubs = lookup(pairs, at_hubs, "circle").join(at_hubs.toDF("other", "middle"), ["other", "middle"], "left_semi")
+    tried = lookup(pairs, at_hubs, "circle")
+    shared_hubs = tried.join(at_hubs.toDF("other", "middle"), ["other", "middle"], "left_semi")
     totals = union_all(pairs, shared_hubs.withColumn("count", F.lit(1)).drop("middle"))
     return (
         totals.groupBy("circle", "other", "are_single")
@@ -106,7 +107,8 @@ def _best_strangers(
         nearest = _top(overlaps, "circle", depth).selectExpr("circle", "other AS listed", "n_shared")
         shortlists = _top(lookup(nearest, smallest, "listed"), "circle", depth)
         offered = lookup(asking, shortlists, "circle").join(links, F.expr("id = src AND other = dst"), "left")
-        offered = scratch.save(offered.selectExpr("id", "circle", "other", "n_shared", "src IS NULL AND id <> other AS is_new"))
+        offered = offered.selectExpr("id", "circle", "other", "n_shared", "src IS NULL AND id <> other AS is_new")
+        offered = scratch.save(offered)
         yield offered.where("is_new").select("id", "other", "n_shared")
 
         is_short = (F.count("*") == depth) & (F.count_if("is_new") < wanted)

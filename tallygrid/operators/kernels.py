@@ -65,7 +65,8 @@ def local_lists(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
         is_last[previous[previous >= 0]] = False
         last[head[is_last]] = own[is_last]
         placed = {"id": ids, "head": pa.array(ids.to_numpy()[head], mask=previous[head] >= 0), "position": position}
-        yield pa.record_batch(placed | {"before": before, "after": after.take(last), "length": (position + length)[last]})
+        fused = {"before": before, "after": after.take(last), "length": (position + length)[last]}
+        yield pa.record_batch(placed | fused)
 
 
 def fold_spelling(texts: pa.Array) -> pa.Array:

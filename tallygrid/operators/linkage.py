@@ -46,8 +46,8 @@ def link_employees(employees: DataFrame, scratch: Scratch) -> DataFrame:
     listed = listed.withColumn("spelling", F.concat_ws(" ", "name", "block"))
     spellings = scratch.save(listed.groupBy("spelling", "block", "name").agg(F.min("id").alias("entry")))
 
-    copies = lookup(listed, spellings.select("spelling", "entry"), "spelling").select("id", "entry").where("id <> entry")
-    links = (similar_names(spellings, scratch), copies, records.select("id", "id"))
+    copies = lookup(listed, spellings.select("spelling", "entry"), "spelling").where("id <> entry")
+    links = (similar_names(spellings, scratch), copies.select("id", "entry"), records.select("id", "id"))
     groups = with_sizes(connected_components(union_all(*(table.toDF("src", "dst") for table in links))))
     firsts = records.select("id", "file_name", "line_no").toDF("component", "first_file", "first_line")
     return records.join(lookup(groups, firsts, "component"), "id").select(
@@ -122,7 +122,8 @@ def _divided(rows: DataFrame) -> DataFrame:
     def bound(quarter: Column) -> Column:
         return quotient(F.col("size") * quarter, _QUARTERS).cast("int")
 
-    cuts = [F.lit(0), bound(first), bound(first + 1) + shift, bound(second) + shift, bound(second + 1) + surplus, length]
+    inner = [bound(first), bound(first + 1) + shift, bound(second) + shift, bound(second + 1) + surplus]
+    cuts = [F.lit(0), *inner, length]
     head, edited, middle, also_edited, tail = (F.substr("rest", low + 1, high - low) for low, high in pairwise(cuts))
     is_possible = (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]) & ((second == first + 1) | (F.abs(surplus - shift) <= 1))
     return (

@@ -61,7 +61,9 @@ def solve_damped(
 class _Solver:
     """Works on a table with a row per column ``j``: its ``weight``, the estimate ``x`` and the ``gradient``."""
 
-    def __init__(self, by_column: PinnedTable, by_row: PinnedTable, vector: DataFrame, damping: float, scratch: Scratch):
+    def __init__(
+        self, by_column: PinnedTable, by_row: PinnedTable, vector: DataFrame, damping: float, scratch: Scratch
+    ) -> None:
         self._by_column, self._by_row, self._vector = by_column, by_row, vector
         self._damping, self._scratch = damping, scratch
 
@@ -70,7 +72,7 @@ class _Solver:
         terms = self._vector.union(self._terms(state, -F.col("x")))
         misfit, fit = self._scratch.save_and_measure(_summed(terms), square=_dot("v", "v"))
         gradient = (F.col("product") - self._damping * F.col("x")).alias("gradient")
-        state = state.select("j", "weight", "x").join(self._transposed(misfit), "j").select("j", "weight", "x", gradient)
+        state = state.join(self._transposed(misfit), "j").select("j", "weight", "x", gradient)
         state, seen = self._scratch.advance(state, square=_dot("gradient", "gradient"))
         return state, math.sqrt(seen["square"]), math.sqrt(fit["square"])
 

@@ -37,9 +37,8 @@ def anonymous_groups(trips: DataFrame, min_size: int, scratch: Scratch, n_levels
     left = latest_journeys(trips).select(hour_number(F.col("pickup_at")), *zones, F.lit(1)).toDF(*_CELL, "n_trips")
     levels, is_large = [], F.col("n_trips") >= min_size
     for level in range(n_levels):
-        cells, seen = scratch.save_and_measure(
-            left.groupBy(*_CELL).agg(F.sum("n_trips").alias("n_trips")), n_left=F.sum(F.when(~is_large, F.col("n_trips")))
-        )
+        cells = left.groupBy(*_CELL).agg(F.sum("n_trips").alias("n_trips"))
+        cells, seen = scratch.save_and_measure(cells, n_left=F.sum(F.when(~is_large, F.col("n_trips"))))
         start = hour_start(F.shiftleft("period", level)).alias("period_start")
         levels.append(cells.where(is_large).select(F.lit(level).alias("level"), start, *_PLACES, "n_trips"))
         if not seen["n_left"]:

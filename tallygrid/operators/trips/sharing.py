@@ -58,7 +58,8 @@ def shared_rides(trips: DataFrame, closeness: Closeness = Closeness()) -> DataFr
         elsewhere = visit(_promising_slices(seekers, stretches, closeness))
 
         offer = F.when(F.col("gap").isNotNull(), F.struct(F.abs("gap"), "partner_id", "gap"))
-        best = union_all(own.select(*_FOUND), simultaneous, elsewhere).groupBy("trip_id").agg(F.min(offer).alias("best"))
+        found = union_all(own.select(*_FOUND), simultaneous, elsewhere)
+        best = found.groupBy("trip_id").agg(F.min(offer).alias("best"))
         seconds = (F.col("best.gap") / 1e6).alias("gap_seconds")
         return materialize(best.select("trip_id", "best.partner_id", seconds), "partners")
 

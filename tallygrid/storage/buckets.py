@@ -73,7 +73,8 @@ class WantedKeys:
 
     def among(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows with a wanted key, by an ordinary join."""
-        return rows.where(self._is_in_range(key)).join(self._slots, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
+        nearby = rows.where(self._is_in_range(key))
+        return nearby.join(self._slots, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
 
     def in_buckets(self, path: str, schema: StructType, key: str, layout: Layout) -> DataFrame:
         """The rows with a wanted key in a table of buckets. It is not shuffled, and untouched buckets not read."""

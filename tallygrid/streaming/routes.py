@@ -67,10 +67,11 @@ class TopRoutes(StreamJob):
         with Scratch(self.spark, "sightings") as scratch:
             arrived = scratch.save(_united([sightings]))
             known = self._sightings.lookup(arrived, scratch).withColumnRenamed("windows", "counted")
-            fresh = arrived.join(known, _SIGHTING, "left")
-            fresh = scratch.save(fresh.selectExpr(*_SIGHTING, "windows & ~nvl(counted, 0) AS windows").where("windows <> 0"))
+            fresh = arrived.join(known, _SIGHTING, "left").withColumn("windows", F.expr("windows & ~nvl(counted, 0)"))
+            fresh = scratch.save(fresh.where("windows <> 0").drop("counted"))
             bits = (F.getbit("windows", F.lit(hour)).alias(name) for hour, name in enumerate(_COUNTS))
-            gains = scratch.save(_summed([fresh.select(F.xxhash64("route", "day").alias("route_day"), "route", "day", *bits)]))
+            route_day = F.xxhash64("route", "day").alias("route_day")
+            gains = scratch.save(_summed([fresh.select(route_day, "route", "day", *bits)]))
             # Each table is computed from those after it, so a replay finds the inputs of whatever is missing.
             self._rankings.add(self._reranked(_summed([gains, self._counts.lookup(gains, scratch)]), gains), delivery)
             self._counts.add(gains, delivery)

@@ -56,10 +56,13 @@ class DepartmentPairs(StreamJob):
             )
             known = scratch.save(known)
             all_listings = union_all(known, arrivals).where("NOT is_employee")
+            pairs = union_all(_paired(staff, all_listings), _paired(known.where("is_employee"), listings))
             # The pairs go first: a replay skips them, so it does not matter what the sides hold by then.
-            self._pairs.add(union_all(_paired(staff, all_listings), _paired(known.where("is_employee"), listings)), delivery)
+            self._pairs.add(pairs, delivery)
             side_by_side(
-                self.spark, partial(self._employees.add, staff, delivery), partial(self._departments.add, listings, delivery)
+                self.spark,
+                partial(self._employees.add, staff, delivery),
+                partial(self._departments.add, listings, delivery),
             )
 
 

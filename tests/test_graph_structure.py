@@ -40,7 +40,8 @@ def test_cliques_a_hub_and_long_chains_settle_in_few_rounds(spark, monkeypatch):
     monkeypatch.setattr(states, "MIN_ROWS_TO_SET_ASIDE", 1)
     hub, ring = [(0, leaf) for leaf in range(1000, 1800)], list(pairwise([*range(500, 600), 500]))
     bridge, tail = list(pairwise([1, *range(200, 300), 50])), shuffled_path(1, range(2000, 3500))
-    edges = [*combinations(range(40), 2), *combinations(range(50, 55), 2), *hub, *ring, *bridge, *tail, (-1, None), (-2, -2)]
+    cliques = [*combinations(range(40), 2), *combinations(range(50, 55), 2)]
+    edges = [*cliques, *hub, *ring, *bridge, *tail, (-1, None), (-2, -2)]
     rounds = calls_of(monkeypatch, VertexStates, "advance")
     assert bag(core_numbers(frame(spark, EDGES, edges))) == bag(brute_force.core_numbers(edges).items())
     assert len(rounds) < 15
@@ -81,8 +82,9 @@ def test_every_range_gets_its_extremes(spark, monkeypatch):
     numbers = random.Random(6).sample(range(70), 70)
     values = frame(spark, "position long, low long, high long", [(at, n, n) for at, n in enumerate(numbers)])
     asked = [(n, *ends) for n, ends in enumerate(combinations(range(71), 2))]
+    with_empty = frame(spark, "id long, start long, stop long", [*asked, (-1, 3, 3)])
     with Scratch(spark, "extremes") as scratch:
-        found = ranges.range_extremes(values, frame(spark, "id long, start long, stop long", [*asked, (-1, 3, 3)]), scratch)
+        found = ranges.range_extremes(values, with_empty, scratch)
         assert bag(found) == bag((n, min(numbers[start:stop]), max(numbers[start:stop])) for n, start, stop in asked)
 
 

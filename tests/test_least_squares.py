@@ -29,7 +29,8 @@ def assert_solves(elements, residual, cells, vector, damping, tolerance):
 
 
 def test_the_query_meets_its_error_bound_on_the_samples(spark, odd_tables):
-    cells, vector = (tuples(run_sql(odd_tables, f"FROM {rows}")) for rows in (cells_of("M"), f"{cells_of('V')} WHERE j = 0"))
+    cells = tuples(run_sql(odd_tables, f"FROM {cells_of('M')}"))
+    vector = tuples(run_sql(odd_tables, f"FROM {cells_of('V')} WHERE j = 0"))
     found = matrix_least_squares(spark, odd_tables).collect()
     (residual,) = {row.residual for row in found}
     assert_solves([row[:2] for row in found], residual, cells, vector, 10_000, 1e-5)
@@ -45,7 +46,8 @@ def test_a_full_column_and_a_full_row_are_split(spark):
 
 
 def test_a_vector_that_no_column_touches_gives_zeros_in_coordinate_text(spark, tmp_path):
-    matrix, vector = frame(spark, CELLS, [(0, 4, 2.0), (1, 9, 0.0)]), frame(spark, CELLS, [(1, 0, 3.0), (5, 0, 4.0), (0, 1, 7.0)])
+    matrix = frame(spark, CELLS, [(0, 4, 2.0), (1, 9, 0.0)])
+    vector = frame(spark, CELLS, [(1, 0, 3.0), (5, 0, 4.0), (0, 1, 7.0)])
     solution = export_least_squares(matrix, vector, str(tmp_path / "x"), damping=0)
     assert (bag(solution.elements), solution.residual, solution.n_steps) == (bag([(4, 0.0), (9, 0.0)]), 5.0, 0)
     assert sorted(output_text(tmp_path / "x").split()) == ["4,0,0.0", "9,0,0.0"]

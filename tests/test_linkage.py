@@ -79,7 +79,9 @@ def test_the_job_follows_chains_across_files_and_sets_bad_lines_aside(spark, tmp
     write_file(tmp_path / "in/b.txt", "", "ZOE  LINDT,2,1 élm way", "Zoey Lindts,+02,2 Oak Row", " ,1, ")
     command = ["employee-record-linkage", str(tmp_path / "in"), str(tmp_path / "out")]
     assert [main([*command, "--strict"]), main(command), main(command)] == [1, 0, 1]
-    found = spark.read.parquet(command[-1]).selectExpr("right(file_name, 5)", "line_no", "right(first_file, 5)", "first_line", "n_lines")
+    found = spark.read.parquet(command[-1]).selectExpr(
+        "right(file_name, 5)", "line_no", "right(first_file, 5)", "first_line", "n_lines"
+    )
     assert sorted(found.collect()) == [
         *(("a.txt", 1, "a.txt", 1, 3), ("a.txt", 3, "a.txt", 3, 1), ("a.txt", 4, "a.txt", 4, 1)),
         *(("b.txt", 2, "a.txt", 1, 3), ("b.txt", 3, "a.txt", 1, 3), ("b.txt", 4, "b.txt", 4, 1)),

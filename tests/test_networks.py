@@ -27,8 +27,9 @@ def test_lists_are_ranked_across_tasks_and_rings_left_out(spark, configure):
     configure({"spark.sql.shuffle.partitions": 2})
     ids = random.Random(1).sample(range(1000), 260)
     lists, ring = [ids[:200], ids[200:202], ids[202:203]], ids[203:]
-    elements = [(own, own if at else None, after) for each in lists for at, (own, after) in enumerate(pairwise([*each, None]))]
-    elements += [(own, own, after) for own, after in pairwise([*ring, ring[0]])]
+    elements = [(own, own, after) for own, after in pairwise([*ring, ring[0]])]
+    for each in lists:
+        elements += zip(each, [None, *each[1:]], [*each[1:], None])
     with Scratch(spark, "lists") as scratch:
         found = rank_lists(frame(spark, "id bigint, before bigint, after bigint", elements), scratch)
         assert bag(found) == bag((own, each[0], at) for each in lists for at, own in enumerate(each))
@@ -63,7 +64,8 @@ def test_routes_along_long_corridors_equal_dijkstra_to_the_last_bit(spark, monke
     one_way, ring = list(pairwise([*range(3000, 4500), 3])), list(pairwise([*range(100, 120), 100]))
     links = [*street, *(link[::-1] for link in street), *one_way, *ring, (1, 7), (2, 7), (3, 7), (7, 8)]
     cells = [(i, j, choose.random()) for i, j in [*links, *((leaf, 7) for leaf in range(5000, 6000))]]
-    ties = [(20, 7, 1.0), (21, 7, 2.0), (22, 21, 1.0), (22, 20, 2.0), (31, 7, 1e300), (30, 31, 1.0), (31, 5, 1.0), (5, 31, 1.0)]
+    ties = [(20, 7, 1.0), (21, 7, 2.0), (22, 21, 1.0), (22, 20, 2.0)]
+    ties += [(31, 7, 1e300), (30, 31, 1.0), (31, 5, 1.0), (5, 31, 1.0)]
     cells += [*ties, (40, 7, 0.0), (41, 7, -1.0), (42, 42, 1.0)]
     rounds = calls_of(monkeypatch, VertexStates, "advance")
     assert bag(cheapest_routes(frame(spark, CELLS, cells), target=7)) == bag(brute_force.cheapest_routes(cells, 7))

@@ -195,7 +195,8 @@ def test_routes_leave_the_ranking_and_a_trip_counts_once_per_window(spark, folde
         return trip(trip_id, pickup_longitude=longitude, pickup_at=EARLY + timedelta(hours=hours))
 
     def leaders():
-        return {(row.window_start - EARLY) // timedelta(hours=1): (row.from_x, row.n_trips) for row in job.result().collect()}
+        rows = job.result().collect()
+        return {(row.window_start - EARLY) // timedelta(hours=1): (row.from_x, row.n_trips) for row in rows}
 
     job = TopRoutes(spark, folder, top=1)
     job.catch_up(deliver("trips", [report(1, 1.0), report(1, 1.0), report(2, 2.0)]))

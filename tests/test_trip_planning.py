@@ -50,7 +50,8 @@ def test_partners_are_those_among_all_pairs_also_right_at_the_limits(spark, monk
     monkeypatch.setattr(sharing, "TRIPS_PER_SLICE", 40)
     choose = random.Random(1)
     rows = [ride(n, 20 * choose.randrange(60), *(choose.randrange(9, 17) / 200 for _ in range(4))) for n in range(700)]
-    rows += [ride(-1, 0, 0.01), ride(-2, 300, 0.02), ride(-3, 600.000001, 0.02), ride(-4, 0, 0.020000001), ride(-5, 0, -50.0)]
+    rows += [ride(-1, 0, 0.01), ride(-2, 300, 0.02), ride(-3, 600.000001, 0.02)]
+    rows += [ride(-4, 0, 0.020000001), ride(-5, 0, -50.0)]
     expected = list(partners_among_all_pairs(rows))
     assert {(-1, -2, 300.0), (-2, -4, -300.0), (-3, None, None)} <= set(expected)
     assert bag(shared_rides(trips_of(spark, rows))) == bag(expected)
@@ -111,7 +112,8 @@ def test_the_forecast_learns_a_zones_own_hours_and_ignores_later_trips(spark):
 
     training, horizon = pickups(10.005, 8, range(21)) + pickups(11.005, 22, range(21)), Horizon("2024-01-01", 3, 1)
     surprise = pickups(10.005, 3, range(21, 28)) + pickups(12.005, 8, range(21, 28))
-    first, second = (sorted(forecast_demand(trips_of(spark, rows), horizon).collect()) for rows in (training, training + surprise))
+    first = sorted(forecast_demand(trips_of(spark, training), horizon).collect())
+    second = sorted(forecast_demand(trips_of(spark, training + surprise), horizon).collect())
     assert [row.predicted for row in first] == pytest.approx([row.predicted for row in second], rel=1e-9)
     usual = [20 * ((row.x, row.hour_start.hour) in {(1000, 8), (1100, 22)}) for row in first]
     assert [row.predicted for row in first] == pytest.approx(usual, abs=0.5)
