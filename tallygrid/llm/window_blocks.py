@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.arrays import gathered
+from tallygrid.llm.arrays import gathered, scramble
 from tallygrid.llm.compact_windows import WINDOWS
 from tallygrid.llm.counting import joined, pack, total_counts, unpack
 from tallygrid.storage.scratch import Scratch
@@ -41,10 +41,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], builder: Builder) -> Iterator[pa.
 
 
 def _tally(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(unpack(block["minhash"][0].as_py(), np.uint64), return_counts=True)
+    # Keys are dealt out by their highest bits, in which minima hardly differ.
+    return np.unique(scramble(unpack(block["minhash"][0].as_py(), np.uint64)), return_counts=True)
 
 
 def _colliding(block: pa.Table, totals: pa.Table) -> pa.Table:
     columns = {name: unpack(block[name][0].as_py(), f"u{size}") for name, size in _SIZES.items()}
-    collides = joined(totals)[np.unique(columns["minhash"], return_inverse=True)[1]] > 1
+    collides = joined(totals)[np.unique(scramble(columns["minhash"]), return_inverse=True)[1]] > 1
     return pa.table({name: columns[name][collides].view(f"i{size}") for name, size in _SIZES.items()})
