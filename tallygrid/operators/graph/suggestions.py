@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.digests import set_digest
 from tallygrid.operators.graph.edges import both_ways
 from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import balanced_join, lookup
@@ -60,8 +61,7 @@ def _circles(ties: DataFrame, scratch: Scratch) -> DataFrame | None:
 
     Sets of middles are told apart by 128-bit digests. A circle is named after its smallest member.
     """
-    digest = F.concat_ws(" ", *(F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "middle"))) for seed in range(2)))
-    profiles = ties.groupBy("id").agg(F.count("*").alias("n_middles"), digest.alias("digest"))
+    profiles = ties.groupBy("id").agg(F.count("*").alias("n_middles"), set_digest("middle").alias("digest"))
     profiles, seen = scratch.save_and_measure(profiles.where(F.col("n_middles") >= MIN_SHARED), n=F.count("*"))
     if not seen["n"]:
         return None
