@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.digests import set_digest
 from tallygrid.llm.rows import (
     KEY,
     ROW,
     SPANS,
+    growing,
     keyed,
     list_spans,
     merge_spans,
@@ -20,10 +23,22 @@ from tallygrid.llm.rows import (
     without_spans,
 )
 from tallygrid.llm.winnowing import FINGERPRINTS, Sieve, fingerprint_documents, fingerprint_items
-from tallygrid.operators.skew import find_hot_keys, lookup
+from tallygrid.operators.skew import balanced_join, find_hot_keys, lookup
 from tallygrid.storage.scratch import Scratch, materialize
 
 
+class _Findings(NamedTuple):
+    """What a search finds. A ``source`` stands for the set of all items that hold some passage.
+
+    ``texts`` has every row's ``KEY``, ``doc_id`` and ``n_words``. ``matches`` has the ``KEY``, ``start``, ``end``
+    and ``source`` of each shared window. ``sources`` pairs each source with every ``item_id`` in it.
+    """
+
+    texts: DataFrame
+    matches: DataFrame
+    sources: DataFrame
+
+
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, the ``word_spans`` and ``byte_spans`` it shares, and their ``item_ids``.
 
@@ -35,16 +50,21 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     Both sides are winnowed, and their fingerprints joined. Each hit is extended to the windows that chose
     it, and these are compared word for word, so nothing is missed and no hash collision is reported. The
     texts are read once and never shuffled. A sieve of bounded size keeps most fingerprints out of the
-    join; the benchmark itself may have any size.
+    join; the benchmark itself may have any size. Texts that quote the same sets of items share one list of
+    them, so an instruction that many items and many texts hold never pairs the two.
 
     A null or wordless text shares nothing, and has empty lists. Every row gives one row, also if it is
     repeated or has no id. Items that share an id are listed once. An item without an id marks words, but
     is not listed. Other columns are ignored. A text of any length is searched whole, by one task.
     """
     with Scratch(documents.sparkSession, "decontamination") as scratch:
-        texts, shared = _search(documents, benchmark, window, scratch)
-        found = find_hot_keys(texts, "doc").join(texts, shared, "left", also_on=["variant"])
-        report = found.select(
+        texts, matches, sources = _search(documents, benchmark, window, scratch)
+        mixes, item_lists = _item_lists(matches, sources, scratch)
+        shared = list_spans(merge_spans(matches)).join(mixes, list(KEY))
+        found = scratch.save(find_hot_keys(texts, "doc").join(texts, shared, "left", also_on=["variant"]))
+        hit, clean = found.where("mix IS NOT NULL"), found.where("mix IS NULL")
+        listed = find_hot_keys(hit, "mix").join(hit, growing(item_lists))
+        report = listed.unionByName(clean, allowMissingColumns=True).select(
             "doc_id",
             "n_words",
             _spans(_word_number).alias("word_spans"),
@@ -62,15 +82,14 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
     once, so pass a scan or a saved table.
     """
     with Scratch(documents.sparkSession, "decontamination") as scratch:
-        texts, shared = _search(documents, benchmark, window, scratch)
-        hot, shared = find_hot_keys(texts, "doc"), materialize(shared.drop("item_ids"), "contamination")
+        texts, matches, _ = _search(documents, benchmark, window, scratch)
+        hot, shared = find_hot_keys(texts, "doc"), materialize(list_spans(merge_spans(matches)), "contamination")
     marked = hot.join(keyed(documents), shared, "left", also_on=["variant"]).withColumn("removed", _spans(_byte_offset))
     rest = without_spans(F.col(ROW)["text"].cast("binary"), F.col("removed"))
     return unwrap(marked, text=rest.cast("string"), removed=F.col("removed"))
 
 
-def _search(documents: DataFrame, benchmark: DataFrame, window: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``KEY``, ``doc_id`` and ``n_words``; and the ``spans`` and ``item_ids`` of each ``KEY`` with any."""
+def _search(documents: DataFrame, benchmark: DataFrame, window: int, scratch: Scratch) -> _Findings:
     if window < 1:
         raise ValueError("a window must have at least one word")
     items = benchmark.select("item_id", text_bytes().alias("data"))
@@ -95,11 +114,19 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, scratch: Sc
 
     # A hit meets each distinct passage once, however many items begin with the same instruction.
     quoted = scratch.save(_windows(items, "item_id").select("passage", "item_id").distinct())
-    passages = scratch.save(quoted.select("passage").distinct())
-    matches = scratch.save(lookup(_windows(hits, *KEY), passages, "passage", "left_semi"))
-    sources = lookup(matches.select(*KEY, "passage").distinct(), quoted, "passage")
-    item_ids = sources.groupBy(*KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    return winnowed.where("fingerprint IS NULL"), list_spans(merge_spans(matches)).join(item_ids, list(KEY))
+    passages = scratch.save(quoted.groupBy("passage").agg(set_digest("item_id").alias("source")))
+    matches = scratch.save(lookup(_windows(hits, *KEY), passages, "passage").drop("passage"))
+    sources = lookup(quoted, passages, "passage").select("source", "item_id").distinct()
+    return _Findings(winnowed.where("fingerprint IS NULL").select(*KEY, "doc_id", "n_words"), matches, sources)
+
+
+def _item_lists(matches: DataFrame, sources: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Each matched ``KEY`` with the ``mix`` that stands for its set of sources; and each mix with its ``item_ids``."""
+    cited = matches.select(*KEY, "source").distinct().groupBy(*KEY)
+    mixes = scratch.save(cited.agg(set_digest("source").alias("mix"), F.collect_list("source").alias("sources")))
+    parts = scratch.save(mixes.select("mix", F.explode("sources").alias("source")).distinct())
+    items = balanced_join(parts, scratch.save(sources), "source").groupBy("mix")
+    return mixes.drop("sources"), items.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _windows(fingerprints: DataFrame, *kept: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tallygrid.llm.queries_sql import BENCHMARK_DECONTAMINATION
 from tallygrid.llm.winnowing import Sieve, winnow
 from tallygrid.llm.words import Words
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, frame, rows_shuffled
+from tests.helpers import bag, bytes_shuffled, frame, rows_shuffled
 from tests.llm.corpus import ODD_DOCUMENTS, documents, folder_with, prose, sample_documents, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -111,6 +111,20 @@ def test_an_opening_that_all_items_and_documents_share_makes_no_pairs(spark):
     assert bag(reported(found)) == bag(every_window(rows, items)) and max(shuffled) < 10 * 1000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_an_instruction_that_all_items_and_documents_quote_is_shuffled_in_linear_size(spark):
+    def shuffled_for(size):
+        instruction = prose(1, 20)
+        items = [(7919 * n, f"{instruction} q{n} {prose(10_000 + n, 3)}") for n in range(size)]
+        rows = [(n, f"{instruction} d{n}") for n in range(size)] + [(size, items[7][1])]
+        with bytes_shuffled(spark) as shuffled:
+            found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items))
+        assert bag(reported(found)) == bag(every_window(rows, items))
+        return sum(shuffled)
+
+    assert shuffled_for(1200) <= 2.3 * shuffled_for(600)
+
+
 def test_shared_passages_are_cut_and_other_columns_pass_through(spark):
     item = prose(1, 30).split()
     texts = {1: f"Café: «x» {', '.join(item[:10])}!\nrest", 2: " ".join(item[:9]), 3: None, 4: " ".join(item[5:])}
