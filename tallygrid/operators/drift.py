@@ -15,6 +15,7 @@ from tallygrid.storage.scratch import materialize, materialize_and_measure
 CRITICAL_VALUE = 1.63
 
 _DELIVERY = ["field", "week_start"]
+_RANGE = ["field", "range"]
 
 
 def weekly_drift(rows: DataFrame, fields: Sequence[str], critical_value: float = CRITICAL_VALUE) -> DataFrame:
@@ -26,6 +27,7 @@ def weekly_drift(rows: DataFrame, fields: Sequence[str], critical_value: float =
 
     Equal values are counted first, and the distinct ones cut into ranges. The shares at the ends of the
     ranges bound the difference inside them, and only ranges that may hold the greatest are looked into.
+    There a value is held against all earlier weeks at once, so the work grows with the logarithm of their number.
     """
     if not fields:
         raise ValueError("name at least one field to compare")
@@ -40,13 +42,15 @@ def weekly_drift(rows: DataFrame, fields: Sequence[str], critical_value: float =
     counts, seen = materialize_and_measure(
         counts.withColumn("range", F.spark_partition_id()),
         "value-counts",
-        weeks=F.collect_set("week_start").cast("array<string>"),
+        weeks=F.sort_array(F.collect_set("week_start")).cast("array<string>"),
     )
 
     totals = counts.groupBy(*_DELIVERY).agg(_total(has_value).alias("n_values"), _total(~has_value).alias("n_missing"))
     totals = totals.withColumn("n_earlier", F.sum("n_values").over(_before(["field"], "week_start"))).dropna()
     known, weeks = counts.where(has_value), F.lit(seen["weeks"]).cast("array<date>")
-    distances = _distances(known, materialize(_contending_ranges(known, weeks), "contending-ranges"))
+    ranges = materialize(_contending_ranges(known, weeks), "contending-ranges")
+    numbered = known.withColumn("week", F.array_position(weeks, F.col("week_start")) - 1)
+    distances = _distances(numbered, ranges, len(seen["weeks"]))
     scale = F.sqrt(F.try_divide(F.lit(1), "n_values") + F.try_divide(F.lit(1), "n_earlier"))
     drifted = (F.col("drift") > critical_value * scale).alias("drifted")
     compared = totals.join(distances, _DELIVERY, "left")
@@ -55,10 +59,10 @@ def weekly_drift(rows: DataFrame, fields: Sequence[str], critical_value: float =
 
 def _contending_ranges(counts: DataFrame, weeks: Column) -> DataFrame:
     """For each delivery the ranges to look into, with both sides' values ``below`` the range and in ``all``."""
-    gaps = counts.select("field", "range").distinct().withColumn("week_start", F.explode(weeks))
+    gaps = counts.select(*_RANGE).distinct().withColumn("week_start", F.explode(weeks))
     grid = counts.unionByName(gaps, allowMissingColumns=True).groupBy(*_DELIVERY, "range")
     grid = grid.agg(_total(F.col("count").isNotNull()).alias("own"))
-    grid = grid.withColumn("earlier", F.sum("own").over(_before(["field", "range"], "week_start"))).dropna()
+    grid = grid.withColumn("earlier", F.sum("own").over(_before(_RANGE, "week_start"))).dropna()
     delivery = Window.partitionBy(*_DELIVERY)
     for side in ("own", "earlier"):
         below = F.coalesce(F.sum(side).over(_before(_DELIVERY, "range")), F.lit(0))
@@ -73,19 +77,37 @@ def _contending_ranges(counts: DataFrame, weeks: Column) -> DataFrame:
     )
 
 
-def _distances(counts: DataFrame, ranges: DataFrame) -> DataFrame:
-    week, so_far = F.col("week"), Window.partitionBy(*_DELIVERY, "range").orderBy("value")
-    own, earlier = (_total(side).over(so_far) for side in (week == F.col("week_start"), week < F.col("week_start")))
+def _distances(counts: DataFrame, ranges: DataFrame, n_weeks: int) -> DataFrame:
+    """A delivery's share leads most at one of its own values, and trails most just below one."""
+    counts = counts.join(ranges.select(*_RANGE).distinct(), _RANGE, "left_semi").repartition(*_RANGE)
+    sums = {
+        "own_up_to": F.sum("count").over(Window.partitionBy(*_RANGE, "week").orderBy("value")),
+        "earlier_up_to": _earlier_up_to(n_weeks),
+        "earlier_at": F.coalesce(F.sum("count").over(_before([*_RANGE, "value"], "week")), F.lit(0)),
+    }
+    own, earlier = F.col("own_up_to"), F.col("earlier_up_to")
+    lead, lag = _difference(own, earlier), _difference(own - F.col("count"), earlier - F.col("earlier_at"))
     return (
-        counts.withColumnRenamed("week_start", "week")
-        .join(ranges, ["field", "range"])
-        .where(week <= F.col("week_start"))
-        .withColumn("drift", F.abs(_difference(own, earlier)))
+        counts.withColumns(sums)
+        .join(ranges, [*_DELIVERY, "range"])
         .groupBy(*_DELIVERY)
-        .agg(F.max("drift").alias("drift"))
+        .agg(F.max(F.greatest(F.abs(lead), F.abs(lag))).alias("drift"))
     )
 
 
+def _earlier_up_to(n_weeks: int) -> Column:
+    """How many values of a row's range, in the weeks before its own, are at most its value.
+
+    As in a Fenwick tree, those weeks form one aligned block for each bit that is set in its ``week``.
+    """
+    total = F.lit(0)
+    for bit in range(max(n_weeks - 1, 0).bit_length()):
+        is_later = F.getbit("week", F.lit(bit)) == 1
+        both_blocks = Window.partitionBy(*_RANGE, F.shiftright("week", bit + 1)).orderBy("value")
+        total += F.when(is_later, _total(~is_later).over(both_blocks)).otherwise(0)
+    return total
+
+
 def _difference(own: Column, earlier: Column) -> Column:
     """The difference of the two shares after that many of each side's values in a range."""
     own_share = F.try_divide(F.col("own_below") + own, "own_all")
