@@ -1,25 +1,28 @@
-"""The command line: the jobs that read text files, and the named queries."""
+"""The command line: the jobs that read text files or a table of trips, and the named queries."""
 
 from __future__ import annotations
 
 import argparse
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 import tallygrid
 from tallygrid.errors import TallygridError
-from tallygrid.jobs import graph_jobs, staff_jobs, text_jobs
+from tallygrid.jobs import graph_jobs, matrix_jobs, staff_jobs, text_jobs, trip_jobs
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
 from tallygrid.operators.graph.suggestions import DEFAULT_SUGGESTIONS
 from tallygrid.operators.trips.charges import BUCKET_LIMIT
+from tallygrid.operators.trips.forecast import Horizon
 from tallygrid.plans.listing import named_queries
 from tallygrid.session import build_session
 from tallygrid.sources.quarantine import Quarantine
 from tallygrid.storage.filesystem import require_absent
-from tallygrid.storage.tables import save_table
+from tallygrid.storage.tables import load_table, save_table
 
 _OUTPUT_HELP = "output folder, which must not exist"
 _WORK_HELP = "keep finished stages in this folder, and go on from them after a stop"
@@ -87,6 +90,26 @@ def build_parser() -> argparse.ArgumentParser:
     linkage.add_argument("source", help="file or folder of ename,dno,address lines")
     _bind_job(linkage, staff_jobs.employee_record_linkage)
 
+    solver = commands.add_parser("matrix-least-squares", help="the damped least-squares solution of a sparse system")
+    solver.add_argument("matrix", help="file or folder of i,j,v lines")
+    solver.add_argument("vector", help="file or folder of i,0,v lines")
+    solver.add_argument("--damping", type=float, required=True, help="weight of the solution's squared length")
+    _bind_job(solver, matrix_jobs.matrix_least_squares)
+
+    forest = commands.add_parser("matrix-spanning-forest", help="the cheapest links that keep a network connected")
+    forest.add_argument("source", help="file or folder of i,j,cost lines")
+    _bind_job(forest, matrix_jobs.matrix_spanning_forest)
+
+    forecast = commands.add_parser("trip-demand-forecast", help="a table of each zone's coming hourly pickups")
+    forecast.add_argument("--start", type=date.fromisoformat, required=True, help="first day to learn from")
+    forecast.add_argument("--training-weeks", type=int, default=Horizon.training_weeks, help="weeks to learn from")
+    forecast.add_argument("--forecast-weeks", type=int, default=Horizon.forecast_weeks, help="weeks to predict")
+    _bind_trip_job(forecast, _run_forecast)
+
+    release = commands.add_parser("trip-anonymous-release", help="a table of trips in groups, fit for publication")
+    release.add_argument("--min-size", type=int, default=trip_jobs.MIN_GROUP_SIZE, help="fewest trips in a group")
+    _bind_trip_job(release, _run_release)
+
     listing = commands.add_parser("list-queries", help="the named queries and what they return")
     listing.set_defaults(run=_list_queries)
 
@@ -110,6 +133,12 @@ def _bind_job(command: argparse.ArgumentParser, job: Callable[..., object]) -> N
     command.add_argument("--rejected", help="folder for malformed lines (default: OUTPUT_rejected)")
 
 
+def _bind_trip_job(command: argparse.ArgumentParser, run: Callable[..., None]) -> None:
+    command.set_defaults(run=run)
+    command.add_argument("trips", help="Parquet table of typed trip reports")
+    command.add_argument("output", help=_OUTPUT_HELP)
+
+
 def _run_text_job(
     job: Callable[..., object], output: str, rejected: str | None, strict: bool, **options: object
 ) -> None:
@@ -117,6 +146,20 @@ def _run_text_job(
     job(build_session(f"tallygrid {job.__name__}"), output=output, quarantine=quarantine, **options)
 
 
+def _run_forecast(trips: str, output: str, start: date, training_weeks: int, forecast_weeks: int) -> None:
+    horizon = Horizon(start.isoformat(), training_weeks, forecast_weeks)
+    trip_jobs.publish_forecast(_open_trips(trips, "forecast"), output, horizon)
+
+
+def _run_release(trips: str, output: str, min_size: int) -> None:
+    release = trip_jobs.publish_anonymous_trips(_open_trips(trips, "release"), output, min_size)
+    print(f"trips withheld: {release.n_withheld}")
+
+
+def _open_trips(table: str, purpose: str) -> DataFrame:
+    return load_table(build_session(f"tallygrid {purpose}"), table)
+
+
 def _list_queries() -> None:
     for name, query in named_queries().items():
         print(f"{name:32}{query.__doc__}")

@@ -1,16 +1,43 @@
-"""Jobs from typed matrix entries to ``i,j,v`` text, which the other matrix jobs read. Invalid entries are ignored."""
+"""Jobs that write ``i,j,v`` text, which the other matrix jobs read.
+
+Those that take typed entries ignore the invalid ones. Those that take files or folders of such text set
+malformed lines aside in the ``quarantine``, by default ``<output>_rejected``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.jobs.text_jobs import prepare_output
 from tallygrid.operators.graph.forests import spanning_forest
 from tallygrid.operators.matrix.entries import is_valid_entry, to_cells
 from tallygrid.operators.matrix.least_squares import Solution, solve_damped
+from tallygrid.sources.delimited import ENTRY_FIELDS, parse_delimited
+from tallygrid.sources.lines import read_lines
+from tallygrid.sources.quarantine import Quarantine
 from tallygrid.sources.text_sinks import read_entries, write_entries
 from tallygrid.storage.filesystem import require_absent
 
 
+def matrix_least_squares(
+    spark: SparkSession, matrix: str, vector: str, output: str, damping: float, *, quarantine: Quarantine | None = None
+) -> Solution:
+    """As ``export_least_squares``, from the text of a matrix and of a vector."""
+    quarantine = prepare_output(spark, output, quarantine)
+    with _entries(spark, matrix, "matrix", quarantine) as cells, _entries(spark, vector, "vector", quarantine) as b:
+        return export_least_squares(cells, b, output, damping)
+
+
+def matrix_spanning_forest(
+    spark: SparkSession, source: str, output: str, *, quarantine: Quarantine | None = None
+) -> DataFrame:
+    """As ``export_spanning_forest``, from the text of a matrix."""
+    with _entries(spark, source, "matrix", prepare_output(spark, output, quarantine)) as entries:
+        return export_spanning_forest(entries, output)
+
+
 def export_least_squares(matrix: DataFrame, vector: DataFrame, output: str, damping: float) -> Solution:
     """Solve ``matrix`` x = column 0 of ``vector`` by ``solve_damped``, and write x as ``j,0,x`` lines.
 
@@ -28,3 +55,7 @@ def export_spanning_forest(entries: DataFrame, output: str) -> DataFrame:
     forest = spanning_forest(entries.where(is_valid_entry()))
     write_entries(forest, output)
     return forest
+
+
+def _entries(spark: SparkSession, source: str, name: str, quarantine: Quarantine) -> AbstractContextManager[DataFrame]:
+    return quarantine.screen(parse_delimited(read_lines(spark, source), ENTRY_FIELDS), name)

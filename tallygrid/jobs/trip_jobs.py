@@ -12,6 +12,8 @@ from tallygrid.storage.filesystem import FileSystem, require_absent
 from tallygrid.storage.scratch import Scratch
 from tallygrid.storage.tables import save_table
 
+MIN_GROUP_SIZE = 5
+
 
 def publish_forecast(trips: DataFrame, table: str, horizon: Horizon) -> DataFrame:
     """Save each zone's predicted pickups in the hours after the training weeks, beside those that took place."""
@@ -19,7 +21,7 @@ def publish_forecast(trips: DataFrame, table: str, horizon: Horizon) -> DataFram
     return save_table(forecast_demand(trips, horizon), table)
 
 
-def publish_anonymous_trips(trips: DataFrame, table: str, min_size: int = 5) -> Release:
+def publish_anonymous_trips(trips: DataFrame, table: str, min_size: int = MIN_GROUP_SIZE) -> Release:
     """Save counts of trips in groups of at least ``min_size``, without ids or exact places and times.
 
     The number of trips that fit no group is returned, and noted in the table's ``_report.json``.
