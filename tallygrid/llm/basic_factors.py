@@ -6,6 +6,10 @@ Rosenberg, "Rapid Identification of Repeated Patterns in Strings, Trees and Arra
 Take a run of period q, and the power of two L with L < q <= 2L. Among the q factors of length L that
 begin in the run's first period, one occurs only once per period. Its successive occurrences therefore
 lie exactly q apart, and a run of e periods holds at least e - 1 of them.
+
+A square, which has only two periods, may hold that factor just once. For it, take L <= q < 2L, and join
+the occurrences of a factor that lie at most L / 2 apart into progressions. Some factor within the first
+period recurs q later as the head of a progression; otherwise the whole square would have a shorter period.
 """
 
 from __future__ import annotations
@@ -20,6 +24,9 @@ from tallygrid.llm.arrays import numbered
 # The name of a factor that occurs only once, or does not fit. It matches nothing, not even itself.
 _UNIQUE = -1
 
+# The heads of a factor's progressions lie over half its length apart, so at most this many begin within it.
+_HEADS_PER_LENGTH = 2
+
 
 class _Level(NamedTuple):
     """The factors of one ``length``: all their ``names``, and the places of those that recur, by name."""
@@ -37,7 +44,7 @@ def find_runs(symbols: np.ndarray, min_periods: int, min_length: int) -> np.ndar
     dictionary, proposals = [], [np.empty((2, 0), np.int64)]
     for level in _levels(symbols):
         dictionary.append(level.names)
-        proposals.append(_progressions(level, n_terms=min_periods - 1))
+        proposals.append(_progressions(level, n_terms=min_periods - 1) if min_periods > 2 else _later_heads(level))
     places, periods = np.concatenate(proposals, axis=1)
     starts, stops = places.copy(), places.copy()
     for power, names in reversed(list(enumerate(dictionary))):
@@ -45,7 +52,9 @@ def find_runs(symbols: np.ndarray, min_periods: int, min_length: int) -> np.ndar
         starts -= _recurs(names, starts - (1 << power), periods) << power
     lengths = stops + periods - starts
     is_long = lengths >= np.maximum(min_length, min_periods * periods)
-    return np.unique(np.stack([starts, periods, lengths])[:, is_long], axis=1)
+    runs = np.unique(np.stack([starts, periods, lengths])[:, is_long], axis=1)
+    # A multiple of a run's period extends to the same stretch, and is sorted after it.
+    return runs[:, np.sort(np.unique(runs[0] << 32 | runs[2], return_index=True)[1])]
 
 
 def _levels(symbols: np.ndarray) -> Iterator[_Level]:
@@ -67,9 +76,24 @@ def _progressions(level: _Level, n_terms: int) -> np.ndarray:
     edges = np.flatnonzero(np.diff(steps, prepend=-1, append=-1))
     firsts = edges[:-1][np.diff(edges) >= n_terms - 1]
     firsts = firsts[(steps[firsts] > (length if length > 1 else 0)) & (steps[firsts] <= 2 * length)]
-    firsts = firsts[np.argsort(places[firsts])]
-    places, steps = places[firsts], steps[firsts]
-    # Factors that overlap or touch, and recur at the same step, lie in the same run.
+    return _one_per_run(places[firsts], steps[firsts], length)
+
+
+def _later_heads(level: _Level) -> np.ndarray:
+    """Two rows: where a factor occurs; and each step, of one to under two lengths, to a progression of it."""
+    length, names, places = level
+    keys = names[places].astype(np.int64) << 32 | places
+    is_head = np.diff(keys, prepend=-length) > length // 2
+    heads = np.append(keys[is_head], [np.iinfo(np.int64).max] * _HEADS_PER_LENGTH)
+    steps = heads[np.searchsorted(heads, keys + length) + np.arange(_HEADS_PER_LENGTH)[:, None]] - keys
+    is_near = steps < 2 * length
+    return _one_per_run(places[is_near.nonzero()[1]], steps[is_near], length)
+
+
+def _one_per_run(places: np.ndarray, steps: np.ndarray, length: int) -> np.ndarray:
+    """Factors that overlap or touch, and recur at the same step, lie in the same run. Keep the first of them."""
+    order = np.lexsort((places, steps))
+    places, steps = places[order], steps[order]
     is_new = (np.diff(steps, prepend=0) != 0) | (np.diff(places, prepend=0) > length)
     return np.stack([places, steps])[:, is_new]
 

@@ -24,14 +24,17 @@ _AS_WRITTEN = folding(lower_case=False)
 
 @dataclass(frozen=True)
 class RunRule:
-    """A run counts if it has at least ``min_periods`` whole periods and at least ``min_words`` words."""
+    """A run counts if it has at least ``min_periods`` whole periods and at least ``min_words`` words.
+
+    With two periods, a sentence or paragraph that was pasted twice in a row is a run too.
+    """
 
     min_periods: int = 4
     min_words: int = 6
 
     def __post_init__(self) -> None:
-        if self.min_periods < 3:
-            raise ValueError("a run must have at least three periods")
+        if self.min_periods < 2:
+            raise ValueError("a run must have at least two periods")
 
 
 def collapse_periodic_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:

@@ -34,12 +34,12 @@ def fibonacci_word(length):
     return word
 
 
-@given(loops, st.integers(3, 6), st.integers(1, 9))
+@given(loops, st.integers(2, 6), st.integers(1, 9))
 def test_nested_loops_have_the_runs_that_trying_every_period_finds(symbols, min_periods, min_words):
     assert runs_of(symbols, min_periods, min_words) == every_run(symbols, min_periods, min_words)
 
 
-@pytest.mark.parametrize("min_periods", [3, 4])
+@pytest.mark.parametrize("min_periods", [2, 3, 4])
 def test_every_short_root_is_found_with_no_period_to_spare(min_periods):
     for length in range(1, 11):
         for root in product((0, 1), repeat=length):
@@ -52,6 +52,14 @@ def test_the_fibonacci_word_has_many_cubes_and_no_fourth_power():
     assert runs_of(word, 3) == every_run(word, 3) != [] and runs_of(word, 4) == []
 
 
+def test_squares_are_found_where_they_crowd_and_where_their_halves_are_periodic():
+    thue_morse = [n.bit_count() % 2 for n in range(1024)]
+    broken_loops = [(root * 40 + root[:cut]) * 2 for root in ([0, 1], [0, 0, 1], [0, 1, 2, 1, 1]) for cut in (1, -1)]
+    noise = np.random.default_rng(0).integers(2, size=(300, 60)).tolist()
+    for word in (fibonacci_word(1000), thue_morse, *broken_loops, *noise):
+        assert runs_of(word, 2, 1) == every_run(word, 2, 1) != []
+
+
 def test_the_report_matches_brute_force_on_samples_and_odd_rows(spark, data_dir):
     planted = [
         *("a " * 5, "a " * 6, "a " * 3, "a " * 3, "a A " * 4, "a b " * 3 + "a", "x\ty\n\n" * 4 + "x"),
@@ -78,7 +86,15 @@ def test_a_loop_of_a_million_words_is_one_run_and_needs_no_shuffle(spark, capsys
     assert "Exchange" not in capsys.readouterr().out
 
 
-def test_an_empty_table_gives_no_rows_and_squares_are_refused(spark):
+def test_a_paragraph_that_was_pasted_twice_stays_once(spark):
+    paragraph = f"{prose(1, 300)}.\n\n"
+    rows = documents(spark, [(1, f"Title\n{paragraph * 2}End"), (2, paragraph), (3, paragraph), (4, "he had had it")])
+    found = collapse_periodic_runs(rows.coalesce(1), RunRule(min_periods=2)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == [f"Title\n{paragraph}End", paragraph, paragraph, "he had had it"]
+    assert [row.runs for row in found] == [[(1, 600, 300)], [], [], []]
+
+
+def test_an_empty_table_gives_no_rows_and_a_single_period_is_refused(spark):
     assert periodic_run_report(documents(spark, [])).count() == 0
-    with pytest.raises(ValueError, match="three periods"):
-        RunRule(min_periods=2)
+    with pytest.raises(ValueError, match="two periods"):
+        RunRule(min_periods=1)
