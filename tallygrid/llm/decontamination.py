@@ -89,7 +89,52 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
     return unwrap(marked, text=rest.cast("string"), removed=F.col("removed"))
 
 
+def find_exposed_items(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The search of ``find_contamination`` seen from the benchmark, to tell which items can still test a model.
+
+    Each item gets its ``item_id``, ``n_words``, and the ``word_spans`` and ``byte_spans`` that some document
+    holds. ``n_holders`` is the most distinct texts that hold any one of its windows, which tells a leak
+    from a stock phrase. ``first_doc_id`` is the smallest id of a document that holds any.
+
+    Hits are counted per passage before they meet the items, so documents and items are never paired. Every
+    row of ``benchmark`` gives one row, also if it is repeated or has no id. An unexposed, null or wordless
+    item has empty lists, no holders and a null ``first_doc_id``. Other columns are ignored, and texts of
+    any length are searched whole.
+    """
+    key = F.struct(F.xxhash64(text_bytes()).alias("doc"), F.xxhash64(F.lit(1), text_bytes()).alias("variant"))
+    rows = benchmark.select("item_id", key.alias("key"), "text")
+    with Scratch(documents.sparkSession, "decontamination") as scratch:
+        wordings = rows.select(F.col("key").alias("item_id"), "text").distinct()
+        items, _, hits = _fingerprints(documents, wordings, window, scratch)
+        holders = _windows(hits, "variant", "doc_id").groupBy("passage", "variant").agg(F.min("doc_id").alias("doc_id"))
+        held = holders.groupBy("passage").agg(F.count("*").alias("n_holders"), F.min("doc_id").alias("doc_id"))
+        windows = scratch.save(lookup(_windows(items, "item_id.*"), scratch.save(held), "passage", "left"))
+        totals = windows.groupBy(*KEY).agg(
+            _word_number(F.max("end")).alias("n_words"),
+            F.max("n_holders").alias("n_holders"),
+            F.min("doc_id").alias("first_doc_id"),
+        )
+        exposure = totals.join(list_spans(merge_spans(windows.where("n_holders > 0"))), list(KEY), "left")
+        listed = rows.select("item_id", "key.*")
+        report = find_hot_keys(listed, "doc").join(listed, exposure, "left", also_on=["variant"])
+        spans = (_spans(_word_number).alias("word_spans"), _spans(_byte_offset).alias("byte_spans"))
+        report = report.select("item_id", "n_words", *spans, "n_holders", "first_doc_id")
+        return materialize(report.fillna(0, ["n_words", "n_holders"]), "exposure")
+
+
 def _search(documents: DataFrame, benchmark: DataFrame, window: int, scratch: Scratch) -> _Findings:
+    items, texts, hits = _fingerprints(documents, benchmark, window, scratch)
+    # A hit meets each distinct passage once, however many items begin with the same instruction.
+    quoted = scratch.save(_windows(items, "item_id").select("passage", "item_id").distinct())
+    passages = scratch.save(quoted.groupBy("passage").agg(set_digest("item_id").alias("source")))
+    matches = scratch.save(lookup(_windows(hits, *KEY), passages, "passage").drop("passage"))
+    return _Findings(texts, matches, lookup(quoted, passages, "passage").select("source", "item_id").distinct())
+
+
+def _fingerprints(
+    documents: DataFrame, benchmark: DataFrame, window: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The items' ``FINGERPRINTS``; the ``texts`` of ``_Findings``; and those of their fingerprints that an item has."""
     if window < 1:
         raise ValueError("a window must have at least one word")
     items = benchmark.select("item_id", text_bytes().alias("data"))
@@ -111,13 +156,7 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, scratch: Sc
     )
     sieve.unpersist()
     hits = lookup(winnowed.where("fingerprint IS NOT NULL"), known, "fingerprint", "left_semi")
-
-    # A hit meets each distinct passage once, however many items begin with the same instruction.
-    quoted = scratch.save(_windows(items, "item_id").select("passage", "item_id").distinct())
-    passages = scratch.save(quoted.groupBy("passage").agg(set_digest("item_id").alias("source")))
-    matches = scratch.save(lookup(_windows(hits, *KEY), passages, "passage").drop("passage"))
-    sources = lookup(quoted, passages, "passage").select("source", "item_id").distinct()
-    return _Findings(winnowed.where("fingerprint IS NULL").select(*KEY, "doc_id", "n_words"), matches, sources)
+    return items, winnowed.where("fingerprint IS NULL").select(*KEY, "doc_id", "n_words"), hits
 
 
 def _item_lists(matches: DataFrame, sources: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:

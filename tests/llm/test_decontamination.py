@@ -12,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallygrid.llm import queries, winnowing
-from tallygrid.llm.decontamination import find_contamination, remove_contamination
+from tallygrid.llm.decontamination import find_contamination, find_exposed_items, remove_contamination
 from tallygrid.llm.queries_sql import BENCHMARK_DECONTAMINATION
 from tallygrid.llm.winnowing import Sieve, winnow
 from tallygrid.llm.words import Words
@@ -44,6 +44,20 @@ def every_window(rows, items, window=10):
         yield doc_id, len(words), frozenset(hit), tuple(sorted(item_ids))
 
 
+def every_exposure(rows, items, window=10):
+    """Each item's id, its number of words, the places of those exposed, its most holders and the first of them."""
+    texts = [(doc_id, text, f" {' '.join(words_in(text))} ") for doc_id, text in rows]
+    for item_id, words in ((item_id, words_in(text)) for item_id, text in items):
+        exposed, n_holders, doc_ids = set(), 0, set()
+        for at in range(max(len(words) - window + 1, bool(words))):
+            passage = f" {' '.join(words[at : at + window])} "
+            if holders := [(doc_id, text) for doc_id, text, spaced in texts if passage in spaced]:
+                exposed.update(range(at, min(at + window, len(words))))
+                n_holders = max(n_holders, len({text for _, text in holders}))
+                doc_ids.update(doc_id for doc_id, _ in holders)
+        yield item_id, len(words), frozenset(exposed), n_holders, min(doc_ids - {None}, default=None)
+
+
 def reported(found):
     for row in found.collect():
         assert all(before.end < after.start for before, after in zip(row.word_spans, row.word_spans[1:]))
@@ -137,6 +151,30 @@ def test_shared_passages_are_cut_and_other_columns_pass_through(spark):
     assert report == (4, 25, [(0, 25)], [(0, len(texts[4].encode()))], ["quiz/1"])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_exposed_items_match_brute_force_and_are_never_paired_with_documents(spark):
+    instruction, question = prose(1, 11), prose(2, 40).split()
+    items = [(n, f"{instruction} q{n}") for n in range(300)] + [(300, " ".join(question))] * 50
+    items += [(301, None), (302, "?!"), (303, "ONE"), (303, "la " * 30), (None, prose(9012, 12)), (304, prose(3, 20))]
+    rows = [(n, f"d{n} {instruction}") for n in range(300)] + ODD_DOCUMENTS
+    rows += [(400 + n, " ".join(question[start : start + 10])) for n, start in enumerate((30, 0, 0, 7))]
+    with rows_shuffled(spark) as shuffled:
+        tables = map(with_clashing_columns, (documents(spark, rows), frame(spark, ITEMS, items)))
+        found = find_exposed_items(*tables).collect()
+    assert bag(every_exposure(rows, items)) == bag(
+        (*row[:2], frozenset(place for span in row.word_spans for place in range(*span)), *row[4:]) for row in found
+    )
+    assert max(shuffled) < 10 * len(rows + items)
+    text, spans = " ".join(question).encode(), next(row.byte_spans for row in found if row.item_id == 300)
+    assert [text[start:end].decode().split() for start, end in spans] == [question[:17], question[30:]]
+
+
+def test_without_documents_no_item_is_exposed_and_without_items_there_are_no_rows(spark):
+    rows, items = documents(spark, [(1, "a b")]), frame(spark, "item_id string, text string", [("quiz/1", "a")])
+    assert find_exposed_items(rows.limit(0), items).collect() == [("quiz/1", 1, [], [], 0, None)]
+    assert find_exposed_items(rows, items.limit(0)).count() == 0
+
+
 def test_without_items_all_documents_are_clean_and_without_documents_there_are_no_rows(spark):
     rows, items = documents(spark, [(1, "a b")]), frame(spark, ITEMS, [(1, "a")])
     assert find_contamination(rows, items.limit(0)).collect() == [(1, 2, [], [], [])]
