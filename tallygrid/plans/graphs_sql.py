@@ -233,8 +233,10 @@ WITH {_graph()}, scores_0 AS MATERIALIZED (
 SELECT id, score FROM scores_10
 """
 
+_GRAPH_OF_FILES = _graph(f"(SELECT id AS src, unnest(neighbours) AS dst FROM {_ADJACENCY})")
+
 GRAPH_LINK_SUGGESTIONS = f"""
-WITH {_graph(f"(SELECT id AS src, unnest(neighbours) AS dst FROM {_ADJACENCY})")},
+WITH {_GRAPH_OF_FILES},
 pairs AS (
     SELECT one.dst AS id, other.dst AS suggested_id, count(*) AS n_shared
     FROM links one JOIN links other ON one.src = other.src AND one.dst <> other.dst
@@ -243,3 +245,31 @@ SELECT id, row_number() OVER (PARTITION BY id ORDER BY n_shared DESC, suggested_
 FROM pairs ANTI JOIN links ON src = id AND dst = suggested_id
 QUALIFY rank <= 5
 """
+
+# Each step peels the vertices with at most k neighbours off the k-core. What is left is the next core.
+GRAPH_CORE_NUMBERS = f"""
+WITH RECURSIVE {_graph()}, peeled(k, src, dst) AS (
+    SELECT 1, src, dst FROM links
+    UNION ALL
+    SELECT if(min(degree) OVER () > k, k + 1, k), src, dst
+    FROM (SELECT *, least(count(*) OVER (PARTITION BY src), count(*) OVER (PARTITION BY dst)) AS degree FROM peeled)
+    QUALIFY degree > k)
+SELECT id, coalesce(max(k), 0) AS core FROM vertices LEFT JOIN peeled ON src = id GROUP BY id
+"""
+
+# Each vertex is removed in turn, and each piece that is left is named after its smallest neighbour of that vertex.
+# The work grows with the square of a component's size, so this suits only small graphs.
+GRAPH_CUT_VERTICES = f"""
+WITH RECURSIVE {_GRAPH_OF_FILES}, {_COMPONENTS}, pieces(removed, id, piece) USING KEY (removed, id) AS (
+    SELECT src, dst, dst FROM links
+    UNION ALL
+    SELECT sender.removed, dst, min(sender.piece)
+    FROM pieces sender
+    JOIN links ON src = sender.id AND dst <> sender.removed
+    LEFT JOIN recurring.pieces known ON known.removed = sender.removed AND known.id = dst
+    WHERE known.piece IS NULL OR sender.piece < known.piece
+    GROUP BY sender.removed, dst)
+SELECT id, component, count(*) AS n_pieces, (sum(size) - max(size))::BIGINT AS n_cut_off
+FROM (SELECT removed, count(*) AS size FROM pieces GROUP BY removed, piece) JOIN components ON id = removed
+GROUP BY id, component HAVING n_pieces > 1
+"""

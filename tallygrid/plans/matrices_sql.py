@@ -1,6 +1,6 @@
 """What the queries of ``plans.matrices`` return, stated in DuckDB SQL."""
 
-from tallygrid.plans.common_sql import integer, number, shortest, three_places, with_fields
+from tallygrid.plans.common_sql import components, integer, number, shortest, three_places, with_fields
 
 _IS_VALID = "coalesce(i >= 0 AND j >= 0 AND isfinite(v), false)"
 _CELLS = f"(SELECT matrix, i, j, min(v) AS v FROM matrix_entries WHERE {_IS_VALID} GROUP BY ALL)"
@@ -202,3 +202,20 @@ steps AS (
 SELECT id, cost, next_id
 FROM (SELECT i AS id FROM cells UNION SELECT j FROM cells) LEFT JOIN costs USING (id) LEFT JOIN steps USING (id)
 """
+
+# Prim's method: each component's tree grows from its smallest index, by the cheapest link that leaves it.
+MATRIX_SPANNING_FOREST = f"""
+WITH RECURSIVE links AS (
+    SELECT unnest([i, j]) AS src, unnest([j, i]) AS dst, least(i, j) AS low, greatest(i, j) AS high, v + 0 AS cost
+    FROM {cells_of("M")}
+    WHERE i <> j),
+{components("components", "(SELECT DISTINCT src AS id FROM links)", "links")},
+tree(id, i, j, v, component) USING KEY (id) AS (
+    SELECT id, NULL::BIGINT, NULL::BIGINT, NULL::DOUBLE, id FROM components WHERE id = component
+    UNION ALL
+    SELECT dst, low, high, cost, component
+    FROM recurring.tree JOIN links ON src = id
+    WHERE component IN (SELECT component FROM tree) AND dst NOT IN (SELECT id FROM recurring.tree)
+    QUALIFY row_number() OVER (PARTITION BY component ORDER BY cost, low, high) = 1)
+SELECT i, j, v, component FROM tree WHERE id <> component
+"""
