@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.errors import ConvergenceError
+from tallygrid.operators.matrix.entries import to_cells
 from tallygrid.operators.skew import PinnedTable
 from tallygrid.storage.scratch import Scratch, materialize
 
@@ -28,13 +29,22 @@ class Solution(NamedTuple):
 
 
 def solve_damped(
-    cells: DataFrame, vector: DataFrame, damping: float, tolerance: float = 1e-5, max_steps: int = 1000
+    cells: DataFrame,
+    vector: DataFrame,
+    damping: float,
+    tolerance: float = 1e-5,
+    max_steps: int = 1000,
+    *,
+    start: DataFrame | None = None,
 ) -> Solution:
     """Minimise |Mx - b|^2 + damping |x|^2 for the ``i, j, v`` cells of M and the ``i, v`` elements of b.
 
     The result keeps |M'(b - Mx) - damping x| within ``tolerance`` times |M'b|. That is computed afresh
     from the result, not taken from the recurrence. If ``max_steps`` do not get there, or the numbers
     overflow, ``ConvergenceError`` is raised. Full rows and columns of M are divided among tasks.
+
+    The search begins at zero, or at the ``j, x`` elements of ``start``, such as the solution before the latest
+    corrections. That saves steps and leaves the bound as it is. Missing and invalid elements count as zero.
     """
     if not (0 <= damping < math.inf and tolerance > 0):
         raise ValueError("the damping must be finite and not negative, and the tolerance above zero")
@@ -47,6 +57,9 @@ def solve_damped(
             state = cells.groupBy("j").agg(F.when(weight > 0, weight).otherwise(1.0).alias("weight"))
             state, error, residual = solver.assess(state.withColumn("x", F.lit(0.0)))
             allowed, n_steps = tolerance * error, 0
+            if start is not None and error > allowed:
+                given = to_cells(start.selectExpr("0 AS i", "j", "x AS v")).selectExpr("j", "v AS x")
+                state, error, residual = solver.assess(state.drop("x").join(given, "j", "left").fillna(0.0, "x"))
             while not error <= allowed < math.inf:
                 for state, error in solver.steps(state):
                     n_steps += 1

@@ -45,6 +45,19 @@ def test_a_full_column_and_a_full_row_are_split(spark):
     assert_solves(solution.elements.collect(), solution.residual, cells, vector, 200.0, 1e-5)
 
 
+def test_an_earlier_solution_saves_steps_and_keeps_the_bound(spark):
+    random = np.random.default_rng(1)
+    cells = [(i, j, random.normal()) for i in range(40) for j in (i, i + 1, i + 7)] + [(50, 50, 1.0)]
+    vector = [(i, 0, random.normal()) for i in range(40)]
+    earlier = solve_damped(frame(spark, CELLS, cells), frame(spark, CELLS, vector), damping=5.0)
+    strays = frame(spark, "j bigint, x double", [(3, 1e9), (4, np.nan), (None, 1.0), (999, 1.0)])
+    cells[0] = (0, 0, cells[0][2] + 0.01)
+    start = earlier.elements.where("j <> 50").union(strays)
+    later = solve_damped(frame(spark, CELLS, cells), frame(spark, CELLS, vector), damping=5.0, start=start)
+    assert_solves(later.elements.collect(), later.residual, cells, vector, 5.0, 1e-5)
+    assert 0 < later.n_steps <= earlier.n_steps / 2
+
+
 def test_a_vector_that_no_column_touches_gives_zeros_in_coordinate_text(spark, tmp_path):
     matrix = frame(spark, CELLS, [(0, 4, 2.0), (1, 9, 0.0)])
     vector = frame(spark, CELLS, [(1, 0, 3.0), (5, 0, 4.0), (0, 1, 7.0)])
