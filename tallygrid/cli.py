@@ -17,7 +17,9 @@ from tallygrid.jobs import graph_jobs, matrix_jobs, staff_jobs, text_jobs, trip_
 from tallygrid.operators.graph.labels import DEFAULT_ROUNDS
 from tallygrid.operators.graph.suggestions import DEFAULT_SUGGESTIONS
 from tallygrid.operators.trips.charges import BUCKET_LIMIT
+from tallygrid.operators.trips.fleet import MAX_TRIP_HOURS
 from tallygrid.operators.trips.forecast import Horizon
+from tallygrid.operators.trips.ride_search import Closeness
 from tallygrid.plans.listing import named_queries
 from tallygrid.session import build_session
 from tallygrid.sources.quarantine import Quarantine
@@ -86,6 +88,10 @@ def build_parser() -> argparse.ArgumentParser:
     cuts.add_argument("source", help="file or folder of adjacency lines")
     _bind_text_job(cuts, graph_jobs.graph_cut_vertices)
 
+    cores = commands.add_parser("graph-core-numbers", help="how deep in a dense part of the graph each vertex lies")
+    cores.add_argument("source", help="file or folder of adjacency lines")
+    _bind_text_job(cores, graph_jobs.graph_core_numbers)
+
     linkage = commands.add_parser("employee-record-linkage", help="a table of the lines that describe one person")
     linkage.add_argument("source", help="file or folder of ename,dno,address lines")
     _bind_job(linkage, staff_jobs.employee_record_linkage)
@@ -94,8 +100,14 @@ def build_parser() -> argparse.ArgumentParser:
     solver.add_argument("matrix", help="file or folder of i,j,v lines")
     solver.add_argument("vector", help="file or folder of i,0,v lines")
     solver.add_argument("--damping", type=float, required=True, help="weight of the solution's squared length")
+    solver.add_argument("--start", help="an earlier solution to begin from, which saves steps")
     _bind_job(solver, matrix_jobs.matrix_least_squares)
 
+    routes = commands.add_parser("matrix-cheapest-routes", help="each vertex's cheapest route to a target")
+    routes.add_argument("source", help="file or folder of from,to,cost lines")
+    routes.add_argument("--target", type=int, default=0, help="the vertex at which all routes end")
+    _bind_text_job(routes, matrix_jobs.matrix_cheapest_routes)
+
     forest = commands.add_parser("matrix-spanning-forest", help="the cheapest links that keep a network connected")
     forest.add_argument("source", help="file or folder of i,j,cost lines")
     _bind_job(forest, matrix_jobs.matrix_spanning_forest)
@@ -106,6 +118,15 @@ def build_parser() -> argparse.ArgumentParser:
     forecast.add_argument("--forecast-weeks", type=int, default=Horizon.forecast_weeks, help="weeks to predict")
     _bind_trip_job(forecast, _run_forecast)
 
+    rides = commands.add_parser("trip-shared-rides", help="a table of each trip's best partner for sharing a cab")
+    rides.add_argument("--seconds", type=float, default=Closeness.seconds, help="most time between two pickups")
+    rides.add_argument("--degrees", type=float, default=Closeness.degrees, help="most difference in each coordinate")
+    _bind_trip_job(rides, _run_shared_rides)
+
+    fleet = commands.add_parser("trip-peak-fleet", help="a table of the cabs that each vendor needs each day")
+    fleet.add_argument("--max-hours", type=int, default=MAX_TRIP_HOURS, help="leave out trips that last longer")
+    _bind_trip_job(fleet, _run_peak_fleet)
+
     release = commands.add_parser("trip-anonymous-release", help="a table of trips in groups, fit for publication")
     release.add_argument("--min-size", type=int, default=trip_jobs.MIN_GROUP_SIZE, help="fewest trips in a group")
     _bind_trip_job(release, _run_release)
@@ -151,6 +172,14 @@ def _run_forecast(trips: str, output: str, start: date, training_weeks: int, for
     trip_jobs.publish_forecast(_open_trips(trips, "forecast"), output, horizon)
 
 
+def _run_shared_rides(trips: str, output: str, seconds: float, degrees: float) -> None:
+    trip_jobs.publish_shared_rides(_open_trips(trips, "shared rides"), output, Closeness(seconds, degrees))
+
+
+def _run_peak_fleet(trips: str, output: str, max_hours: int) -> None:
+    trip_jobs.publish_peak_fleet(_open_trips(trips, "peak fleet"), output, max_hours)
+
+
 def _run_release(trips: str, output: str, min_size: int) -> None:
     release = trip_jobs.publish_anonymous_trips(_open_trips(trips, "release"), output, min_size)
     print(f"trips withheld: {release.n_withheld}")

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.jobs.text_jobs import prepare_output
+from tallygrid.operators.graph.cores import core_numbers
 from tallygrid.operators.graph.cuts import cut_vertices
 from tallygrid.operators.graph.edges import explode_neighbours
 from tallygrid.operators.graph.suggestions import DEFAULT_SUGGESTIONS, check_suggestions, suggest_links
@@ -57,6 +58,22 @@ def graph_cut_vertices(
     return found
 
 
+def graph_core_numbers(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    line_sep: str | None = None,
+    quarantine: Quarantine | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Write and return each vertex with its core number, which is 0 for one without neighbours."""
+    with _edges(spark, source, line_sep, prepare_output(spark, output, quarantine)) as edges:
+        found = core_numbers(edges)
+    write_columns(found, ["id", "core"], output, order=["id"], single_file=single_file)
+    return found
+
+
 @contextmanager
 def _edges(spark: SparkSession, source: str, line_sep: str | None, quarantine: Quarantine) -> Iterator[DataFrame]:
     with quarantine.screen(parse_adjacency(read_lines(spark, source, line_sep)), "adjacency") as lists:

@@ -1,4 +1,4 @@
-"""Jobs that write ``i,j,v`` text, which the other matrix jobs read.
+"""Jobs that solve systems and search networks. A matrix or vector that results is written as ``i,j,v`` text.
 
 Those that take typed entries ignore the invalid ones. Those that take files or folders of such text set
 malformed lines aside in the ``quarantine``, by default ``<output>_rejected``.
@@ -6,28 +6,59 @@ malformed lines aside in the ``quarantine``, by default ``<output>_rejected``.
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.jobs.text_jobs import prepare_output
 from tallygrid.operators.graph.forests import spanning_forest
+from tallygrid.operators.graph.routes import cheapest_routes
 from tallygrid.operators.matrix.entries import is_valid_entry, to_cells
 from tallygrid.operators.matrix.least_squares import Solution, solve_damped
 from tallygrid.sources.delimited import ENTRY_FIELDS, parse_delimited
 from tallygrid.sources.lines import read_lines
 from tallygrid.sources.quarantine import Quarantine
-from tallygrid.sources.text_sinks import read_entries, write_entries
+from tallygrid.sources.text_sinks import read_entries, write_columns, write_entries
 from tallygrid.storage.filesystem import require_absent
 
 
 def matrix_least_squares(
-    spark: SparkSession, matrix: str, vector: str, output: str, damping: float, *, quarantine: Quarantine | None = None
+    spark: SparkSession,
+    matrix: str,
+    vector: str,
+    output: str,
+    damping: float,
+    *,
+    start: str | None = None,
+    quarantine: Quarantine | None = None,
 ) -> Solution:
-    """As ``export_least_squares``, from the text of a matrix and of a vector."""
+    """As ``export_least_squares``, from the text of a matrix, of a vector and perhaps of an earlier solution."""
     quarantine = prepare_output(spark, output, quarantine)
-    with _entries(spark, matrix, "matrix", quarantine) as cells, _entries(spark, vector, "vector", quarantine) as b:
-        return export_least_squares(cells, b, output, damping)
+    with (
+        _entries(spark, matrix, "matrix", quarantine) as cells,
+        _entries(spark, vector, "vector", quarantine) as b,
+        _entries(spark, start, "start", quarantine) if start else nullcontext() as earlier,
+    ):
+        return export_least_squares(cells, b, output, damping, start=earlier)
+
+
+def matrix_cheapest_routes(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    target: int = 0,
+    *,
+    quarantine: Quarantine | None = None,
+    single_file: bool = False,
+) -> DataFrame:
+    """Write and return each index with its cost of reaching the ``target``, and the next index on that route.
+
+    The lines are in the order of their indices, with tabs between the fields. What does not exist is left empty.
+    """
+    with _entries(spark, source, "matrix", prepare_output(spark, output, quarantine)) as entries:
+        routes = cheapest_routes(to_cells(entries), target)
+    write_columns(routes, ["id", "cost", "next_id"], output, order=["id"], single_file=single_file)
+    return routes
 
 
 def matrix_spanning_forest(
@@ -38,13 +69,17 @@ def matrix_spanning_forest(
         return export_spanning_forest(entries, output)
 
 
-def export_least_squares(matrix: DataFrame, vector: DataFrame, output: str, damping: float) -> Solution:
+def export_least_squares(
+    matrix: DataFrame, vector: DataFrame, output: str, damping: float, *, start: DataFrame | None = None
+) -> Solution:
     """Solve ``matrix`` x = column 0 of ``vector`` by ``solve_damped``, and write x as ``j,0,x`` lines.
 
-    The solution is returned as read back. Nothing is written unless it is accurate enough.
+    The search begins at column 0 of ``start``, if given. The solution is returned as read back. Nothing is
+    written unless it is accurate enough.
     """
     require_absent(matrix.sparkSession, output)
-    solution = solve_damped(to_cells(matrix), to_cells(vector.where("j = 0")), damping)
+    elements = None if start is None else start.where("j = 0").selectExpr("i AS j", "v AS x")
+    solution = solve_damped(to_cells(matrix), to_cells(vector.where("j = 0")), damping, start=elements)
     write_entries(solution.elements.selectExpr("j AS i", "0 AS j", "x AS v"), output)
     return solution._replace(elements=read_entries(matrix.sparkSession, output).selectExpr("i AS j", "v AS x"))
 

@@ -7,7 +7,10 @@ import json
 from pyspark.sql import DataFrame
 
 from tallygrid.operators.trips.anonymity import Release, anonymous_groups
+from tallygrid.operators.trips.fleet import MAX_TRIP_HOURS, peak_fleet
 from tallygrid.operators.trips.forecast import Horizon, forecast_demand
+from tallygrid.operators.trips.ride_search import Closeness
+from tallygrid.operators.trips.sharing import shared_rides
 from tallygrid.storage.filesystem import FileSystem, require_absent
 from tallygrid.storage.scratch import Scratch
 from tallygrid.storage.tables import save_table
@@ -21,6 +24,18 @@ def publish_forecast(trips: DataFrame, table: str, horizon: Horizon) -> DataFram
     return save_table(forecast_demand(trips, horizon), table)
 
 
+def publish_shared_rides(trips: DataFrame, table: str, closeness: Closeness = Closeness()) -> DataFrame:
+    """Save each trip with the partner nearest in time with whom it could have shared a cab."""
+    require_absent(trips.sparkSession, table)
+    return save_table(shared_rides(trips, closeness), table)
+
+
+def publish_peak_fleet(trips: DataFrame, table: str, max_hours: int = MAX_TRIP_HOURS) -> DataFrame:
+    """Save the most trips that each vendor has under way at once, day by day."""
+    require_absent(trips.sparkSession, table)
+    return save_table(peak_fleet(trips, max_hours), table)
+
+
 def publish_anonymous_trips(trips: DataFrame, table: str, min_size: int = MIN_GROUP_SIZE) -> Release:
     """Save counts of trips in groups of at least ``min_size``, without ids or exact places and times.
 

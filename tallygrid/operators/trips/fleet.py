@@ -10,10 +10,13 @@ from tallygrid.functions.times import MICROSECONDS_PER_HOUR, microseconds, time_
 from tallygrid.operators.ordering import with_running_weight
 from tallygrid.storage.scratch import materialize
 
+# A longer trip is taken for a meter that was left running.
+MAX_TRIP_HOURS = 6
+
 _DAY = 24 * MICROSECONDS_PER_HOUR
 
 
-def peak_fleet(trips: DataFrame, max_hours: int = 6) -> DataFrame:
+def peak_fleet(trips: DataFrame, max_hours: int = MAX_TRIP_HOURS) -> DataFrame:
     """Per ``vendor_id`` and ``service_date``: ``n_trips``, the ``peak`` at once, ``peak_at`` and ``busy_minutes``.
 
     A trip is a distinct id, vendor, pickup and dropoff, and counts if it lasts above zero and at most

@@ -1,6 +1,6 @@
 """The commands for linear systems, networks and trip tables, from their input paths to their output folders."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +24,30 @@ def test_a_system_is_solved_from_text_and_its_bad_lines_are_set_aside(spark, tmp
     assert main(command) == 1
 
 
+@pytest.mark.usefixtures("spark")
+def test_a_start_that_is_accurate_enough_is_the_solution(tmp_path):
+    matrix, vector = write_file(tmp_path / "m.txt", "0,3,2"), write_file(tmp_path / "b.txt", "0,0,10")
+    start, output = write_file(tmp_path / "start.txt", "3,0,4.000001", "3,1,-7"), tmp_path / "x"
+    assert main(["matrix-least-squares", matrix, vector, str(output), "--damping", "1", "--start", start]) == 0
+    assert output_text(output) == "3,0,4.000001\n"
+
+
+@pytest.mark.usefixtures("spark")
+def test_routes_are_written_in_order_with_empty_fields_where_there_is_none(tmp_path):
+    source = write_file(tmp_path / "costs.txt", "10,2,4", "10,2,0.5", "2,7,1", "10,7,2", "7,9,1", "9,7,-1", "9,7")
+    command = ["matrix-cheapest-routes", source, str(tmp_path / "routes"), "--target", "7"]
+    assert [main([*command, "--strict"]), main(command), main(command)] == [1, 0, 1]
+    assert output_text(tmp_path / "routes") == "2\t1.0\t7\n7\t0.0\t\n9\t\t\n10\t1.5\t2\n"
+
+
+@pytest.mark.usefixtures("spark")
+def test_core_numbers_are_written_in_order_with_lone_vertices(tmp_path):
+    source = write_file(tmp_path / "graph.txt", "1,2,3", "2,3,10", "9", "-4,-4", "9,x")
+    command = ["graph-core-numbers", source, str(tmp_path / "cores")]
+    assert [main([*command, "--strict"]), main(command), main(command)] == [1, 0, 1]
+    assert output_text(tmp_path / "cores") == "-4\t0\n1\t2\n2\t2\n3\t2\n9\t0\n10\t1\n"
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_spanning_forest_is_written_as_text_that_is_its_own_forest(tmp_path):
     source = write_file(tmp_path / "costs.txt", "0,1,4", "1,0,0.5", "1,2,-1", "0,2,3", "7,7,1", "9,8,2", "-1,0,1")
@@ -41,6 +65,22 @@ def test_a_forecast_covers_the_weeks_that_were_asked_for(spark, data_dir, tmp_pa
     assert spark.read.parquet(command[-1]).agg(*hours).first() == (datetime(2024, 1, 29), datetime(2024, 2, 4, 23), 168)
 
 
+def test_rides_and_fleets_keep_the_limits_that_were_asked_for(spark, tmp_path):
+    def ride(trip_id, start, end, at):
+        times = {"pickup_at": EARLY + timedelta(minutes=start), "dropoff_at": EARLY + timedelta(minutes=end)}
+        return trip(trip_id, vendor_id=1, **times, **dict.fromkeys(COORDINATES, at))
+
+    source, rides, fleet = (str(tmp_path / name) for name in ("trips", "rides", "fleet"))
+    rows = [ride(1, 0, 30, 10.0), ride(2, 8, 40, 10.03), ride(3, 20, 120, 10.0)]
+    frame(spark, SCHEMAS["trips"], rows).write.parquet(source)
+    assert main(["trip-shared-rides", source, rides, "--seconds", "0"]) == 1
+    assert main(["trip-shared-rides", source, rides, "--seconds", "600", "--degrees", "0.05"]) == 0
+    assert bag(spark.read.parquet(rides)) == bag([(1, 2, 480.0), (2, 1, -480.0), (3, None, None)])
+    assert main(["trip-peak-fleet", source, fleet, "--max-hours", "1"]) == 0
+    assert spark.read.parquet(fleet).select("n_trips", "peak", "busy_minutes").collect() == [(2, 2, 62.0)]
+    assert main(["trip-peak-fleet", source, fleet]) == 1
+
+
 def test_a_release_says_how_many_trips_it_withheld(spark, tmp_path, capsys):
     places = [10.005, 10.005, 60.0]
     rows = [trip(trip_id, pickup_at=EARLY, **dict.fromkeys(COORDINATES, at)) for trip_id, at in enumerate(places)]
