@@ -31,6 +31,10 @@ Tally = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 _MESSAGES = "block bigint, part bigint, keys binary, counts binary"
 _ANSWERS = "block bigint, part bigint, totals binary"
 
+# One range of many blocks, added up. Each of the ``askers`` sent ``sizes`` keys, and the ``gaps`` between their
+# places among the ``keys`` take about a byte each. So the keys themselves need not travel again for the answers.
+_SUMS = "block bigint, keys binary, counts binary, part bigint, askers array<bigint>, sizes binary, gaps binary"
+
 
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers. Bytes of like significance go together, since they are alike."""
@@ -65,10 +69,10 @@ def _exchange(blocks: DataFrame, tally: Tally, n_blocks: int, scratch: Scratch,
     )
     if n_groups == 1:
         return messages.groupBy("adder").applyInArrow(_answer_with_sums, _ANSWERS)
-    by_adder = scratch.save(messages).groupBy("adder")
-    sums = by_adder.applyInArrow(_sums_as_block, "block bigint, keys binary, counts binary")
-    above = scratch.save(_exchange(sums, _stored_tally, n_groups, scratch, bits))
-    return by_adder.cogroup(above.groupBy("block")).applyInArrow(_answer_from_above, _ANSWERS)
+    sums = scratch.save(messages.groupBy("adder").applyInArrow(_sums_as_block, _SUMS))
+    above = scratch.save(_exchange(sums.select("block", "keys", "counts"), _stored_tally, n_groups, scratch, bits))
+    waiting = sums.drop("keys", "counts").groupBy("block")
+    return waiting.cogroup(above.groupBy("block")).applyInArrow(_answer_from_above, _ANSWERS)
 
 
 def _ask(batches: Iterator[pa.RecordBatch], tally: Tally, bits: int) -> Iterator[pa.RecordBatch]:
@@ -107,13 +111,26 @@ def _answer_with_sums(messages: pa.Table) -> pa.Table:
     return _answers(messages, sums, places)
 
 
-def _answer_from_above(messages: pa.Table, above: pa.Table) -> pa.Table:
-    return _answers(messages, joined(above), _add_up(messages)[2])
+def _answer_from_above(sums: pa.Table, above: pa.Table) -> pa.Table:
+    (row,) = sums.to_pylist()
+    gaps = np.split(unpack(row["gaps"]), np.cumsum(unpack(row["sizes"]))[:-1])
+    askers = pa.table({"block": row["askers"], "part": np.full(len(gaps), row["part"])})
+    return _answers(askers, joined(above), [np.cumsum(own) for own in gaps])
 
 
 def _sums_as_block(messages: pa.Table) -> pa.Table:
-    keys, sums, _ = _add_up(messages)
-    return pa.table({"block": messages["adder"][:1], "keys": [pack(keys)], "counts": [pack(sums)]})
+    keys, sums, places = _add_up(messages)
+    return pa.table(
+        {
+            "block": messages["adder"][:1],
+            "keys": [pack(keys)],
+            "counts": [pack(sums)],
+            "part": messages["part"][:1],
+            "askers": [messages["block"].to_pylist()],
+            "sizes": [pack(np.array([len(own) for own in places]))],
+            "gaps": [pack(np.concatenate([np.diff(own, prepend=0) for own in places]))],
+        }
+    )
 
 
 def _stored_tally(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
