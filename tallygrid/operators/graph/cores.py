@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tallygrid.operators.graph.components import connected_components
 from tallygrid.operators.graph.edges import both_ways
+from tallygrid.operators.graph.regions import Regions
 from tallygrid.operators.graph.states import VertexStates
+from tallygrid.operators.kernels import local_cores
 from tallygrid.operators.skew import PinnedTable, lookup
 from tallygrid.storage.scratch import Scratch, materialize
 
@@ -28,19 +30,21 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     A vertex keeps only a histogram: the number ``n`` of its neighbours at each ``level`` up to its own
     value, so a hub's state is small. A round sends news only from the vertices that fell. Chains, along
-    which a fall would travel one vertex per round, are brought down at once.
+    which a fall would travel one vertex per round, are brought down at once. If the falls still go on for
+    long, as when a mesh is peeled layer by layer, a round follows them through whole ``Regions``.
     """
     with Scratch(edges.sparkSession, "cores") as scratch, VertexStates(edges.sparkSession) as states:
         links = scratch.save(both_ways(edges).distinct())
         degrees = scratch.save(links.groupBy("src").agg(F.count_if(F.col("src") != F.col("dst")).alias("level")))
-        with PinnedTable(links.where("src <> dst"), "src") as pinned:
+        links = links.where("src <> dst")
+        with PinnedTable(links, "src") as pinned, Regions(links.withColumn("v", F.lit(1.0))) as regions:
             offers = pinned.join(degrees).groupBy(F.col("dst").alias("id"), "level").agg(F.count("*").alias("n"))
-            _settle(offers.withColumn("core", F.lit(None).cast("bigint")), pinned, states)
+            _settle(offers.withColumn("core", F.lit(None).cast("bigint")), pinned, regions, states)
         cores = _one_row_each(states.all_rows()).select("id", "core").union(degrees.where("level = 0"))
         return materialize(cores.withColumn("core", F.col("core").cast("int")), "core-numbers")
 
 
-def _settle(histograms: DataFrame, links: PinnedTable, states: VertexStates) -> None:
+def _settle(histograms: DataFrame, links: PinnedTable, regions: Regions, states: VertexStates) -> None:
     pause = next_search = ROUNDS_BEFORE_CHAINS
     with Scratch(histograms.sparkSession, "chains") as scratch:
         for round_no in count(1):
@@ -50,6 +54,8 @@ def _settle(histograms: DataFrame, links: PinnedTable, states: VertexStates) ->
             falls = links.join(_one_row_each(fallen).select(F.col("id").alias("src"), "before", "core"))
             changes = falls.selectExpr("dst AS id", "stack(2, before, -1, core, 1) AS (level, n)")
             news = changes.groupBy("id", "level").agg(F.sum("n").alias("n"))
+            if regions.pay_off(round_no):
+                news = news.unionByName(_consequences(news, regions, states), allowMissingColumns=True)
             if round_no == next_search:
                 doomed, seen = scratch.advance(_doomed(states.all_rows(), falls, links, scratch), n=F.count("*"))
                 news = news.unionByName(doomed.selectExpr("id", "core - 1 AS core"), allowMissingColumns=True)
@@ -82,6 +88,13 @@ def _one_row_each(histograms: DataFrame) -> DataFrame:
     return histograms.where("level = core")
 
 
+def _consequences(news: DataFrame, regions: Regions, states: VertexStates) -> DataFrame:
+    """The ``id`` and ``core`` of the vertices that the news brings down in the regions that get most of it."""
+    chosen = regions.choose(news, -F.count("*"))
+    histograms = states.around(regions.members(chosen)).unionByName(news, allowMissingColumns=True)
+    return regions.visit(chosen, histograms, local_cores, "id bigint, core bigint")
+
+
 def _doomed(histograms: DataFrame, falls: DataFrame, links: PinnedTable, scratch: Scratch) -> DataFrame:
     """The ``id`` and ``core`` of vertices that cannot keep that value once the ``falls`` have spread.
 

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.numeric import fails, quotient
-from tallygrid.operators.graph.edges import ENDS, linked_pairs
-from tallygrid.operators.graph.lists import rank_lists
+from tallygrid.functions.numeric import fails
+from tallygrid.operators.graph.edges import ENDS
+from tallygrid.operators.graph.regions import Regions
 from tallygrid.operators.graph.states import VertexStates
+from tallygrid.operators.kernels import local_routes
 from tallygrid.operators.skew import PinnedTable, lookup_each
 from tallygrid.storage.scratch import Scratch, materialize
 
-# A search passes this many links of a corridor in one round.
-LINKS_PER_LANE = 1024
+_STATE = "id bigint, cost double, sent double"
 
 
 def cheapest_routes(cells: DataFrame, target: int = 0) -> DataFrame:
@@ -24,16 +26,17 @@ def cheapest_routes(cells: DataFrame, target: int = 0) -> DataFrame:
     vertex through which the cost is reached. Both are null without a route; the target has 0 and null.
 
     Vertices pass their cost on in buckets, cheapest first, so that few have to do it twice (Meyer and
-    Sanders, "Delta-Stepping", 2003). A round moves only the vertices that changed lately.
+    Sanders, "Delta-Stepping", 2003). A round moves only the vertices that changed lately. A search that
+    goes on for long also crosses whole ``Regions`` in a round, so routes may have any number of links.
     """
     spark = cells.sparkSession
     with Scratch(spark, "routes") as scratch:
         cells = scratch.save(cells)
         # The search runs from the target, against the direction of travel.
-        links = cells.where("v > 0 AND i <> j").selectExpr("bigint(j) AS src", "bigint(i) AS dst", "v")
-        lanes, seen = scratch.save_and_measure(_lanes(links, target, scratch), typical=F.avg(F.col("steps")[0]["v"]))
-        with PinnedTable(lanes, "src") as pinned, VertexStates(spark) as states:
-            _search(spark.range(target, target + 1), pinned, states, width=2 * (seen["typical"] or 0.0))
+        links = cells.where("v > 0 AND i <> j").selectExpr("bigint(j) AS src", "bigint(i) AS dst", "double(v) AS v")
+        links, seen = scratch.save_and_measure(links, typical=F.avg("v"))
+        with PinnedTable(links, "src") as pinned, Regions(links) as regions, VertexStates(spark) as states:
+            _search(spark.range(target, target + 1), pinned, regions, states, width=2 * (seen["typical"] or 0.0))
             costs = scratch.save(states.all_rows().select("id", "cost"))
         tight = lookup_each(links, costs, ENDS).where("src_cost + v = dst_cost")
         steps = tight.groupBy(F.col("dst").alias("id")).agg(F.min("src").alias("next_id"))
@@ -41,61 +44,22 @@ def cheapest_routes(cells: DataFrame, target: int = 0) -> DataFrame:
         return materialize(vertices.join(costs, "id", "left").join(steps, "id", "left"), "routes")
 
 
-def _search(start: DataFrame, lanes: PinnedTable, states: VertexStates, width: float) -> None:
+def _search(start: DataFrame, links: PinnedTable, regions: Regions, states: VertexStates, width: float) -> None:
     """Lower each ``cost`` until all have been ``sent``. A bucket takes at least half of the waiting vertices."""
     is_waiting = fails(F.col("sent") == F.col("cost"))
     waiting = F.when(is_waiting, F.col("cost"))
     bucket_end = F.greatest(F.min(waiting) + width, F.percentile_approx(waiting, 0.5, 100))
     rows = start.selectExpr("id", "0D AS cost", "double(NULL) AS sent")
-    while True:
+    for round_no in count(1):
         active, seen = states.advance(rows, is_waiting, bucket_end=bucket_end)
         if not seen["n_active"]:
             return
         is_due = F.col("cost") <= seen["bucket_end"]
-        walked = lanes.join(active.where(is_due).selectExpr("id AS src", "cost")).select(F.inline(_walk()))
-        offers = walked.groupBy("id").agg(F.min("cost").alias("cost"))
+        walked = links.join(active.where(is_due).selectExpr("id AS src", "cost"))
+        offers = walked.groupBy(F.col("dst").alias("id")).agg(F.min(F.col("cost") + F.col("v")).alias("cost"))
+        if regions.pay_off(round_no):
+            reached = regions.visit(regions.choose(active, F.min("cost")), active, local_routes, _STATE)
+            offers = offers.unionByName(reached, allowMissingColumns=True)
         held = states.around(offers).withColumn("sent", F.when(is_due, F.col("cost")).otherwise(F.col("sent")))
         rivals = held.unionByName(offers, allowMissingColumns=True)
         rows = rivals.groupBy("id").agg(F.min("cost").alias("cost"), F.min("sent").alias("sent"))
-
-
-def _walk() -> Column:
-    """The ``id`` and ``cost`` after each of a lane's ``steps``, added up one by one."""
-
-    def take(walked: Column, step: Column) -> Column:
-        cost = F.coalesce(F.try_element_at(walked, F.lit(-1))["cost"], "cost") + step["v"]
-        return F.array_append(walked, F.struct(step["dst"].alias("id"), cost.alias("cost")))
-
-    return F.aggregate("steps", F.array().cast("array<struct<id:bigint,cost:double>>"), take)
-
-
-def _lanes(links: DataFrame, target: int, scratch: Scratch) -> DataFrame:
-    """The links as ``src, steps``, strung together where they pass vertices that have only two neighbours.
-
-    At such a vertex a route has one way on, since turning back never pays. It has a joint for each
-    direction in which it can be passed.
-    """
-    sides = linked_pairs(links).selectExpr(
-        "stack(2, src, dst, forward, backward, dst, src, backward, forward) AS (id, other, sends, receives)"
-    )
-    side = F.struct("other", "sends", "receives")
-    narrow = sides.groupBy("id").agg(F.min(side).alias("low"), F.max(side).alias("high"), F.count("*").alias("n"))
-    narrow = narrow.where((F.col("n") == 2) & (F.col("id") != target))
-    joints = narrow.withColumn("joint", 2 * F.monotonically_increasing_id()).selectExpr(
-        "id",
-        "low.other AS low",
-        "if(low.receives AND high.sends, joint, NULL) AS upward",
-        "if(high.receives AND low.sends, joint + 1, NULL) AS downward",
-    )
-    jointed = lookup_each(links, scratch.save(joints), ENDS, "left").selectExpr(
-        *links.columns,
-        "monotonically_increasing_id() AS id",
-        "if(dst = src_low, src_downward, src_upward) AS before",
-        "if(src = dst_low, dst_upward, dst_downward) AS after",
-    )
-    jointed, is_alone = scratch.save(jointed), F.coalesce("before", "after").isNull()
-    strung = jointed.where(~is_alone).join(rank_lists(jointed.where(~is_alone), scratch), "id")
-    steps = F.sort_array(F.collect_list(F.struct("position", "dst", "v")))
-    lanes = strung.groupBy("head", quotient(F.col("position"), LINKS_PER_LANE))
-    lanes = lanes.agg(F.min_by("src", "position").alias("src"), steps.alias("steps")).select("src", "steps")
-    return lanes.union(jointed.where(is_alone).selectExpr("src", "array(struct(0L AS position, dst, v))"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +71,54 @@ def local_lists(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
         yield pa.record_batch(placed | fused)
 
 
+def local_routes(starts: pa.Table, links: pa.Table) -> pa.Table:
+    """Dijkstra's search from the ``id, cost`` of the starts along ``src, dst, v`` links, as ``id, cost, sent``.
+
+    ``sent`` repeats the cost of a vertex that has passed it on, and is null if its links lie elsewhere.
+    """
+    leaving, costs = defaultdict(list), dict(_tuples(starts, "id", "cost"))
+    for src, dst, v in _tuples(links, "src", "dst", "v"):
+        leaving[src].append((dst, v))
+    queue = sorted((cost, vertex) for vertex, cost in costs.items())
+    while queue:
+        cost, vertex = heappop(queue)
+        if cost > costs[vertex]:
+            continue
+        for other, v in leaving.get(vertex, ()):
+            if other not in costs or cost + v < costs[other]:
+                costs[other] = cost + v
+                heappush(queue, (cost + v, other))
+    sent = pa.array([cost if vertex in leaving else None for vertex, cost in costs.items()], pa.float64())
+    return pa.table({"id": list(costs), "cost": list(costs.values()), "sent": sent})
+
+
+def local_cores(histograms: pa.Table, links: pa.Table) -> pa.Table:
+    """The ``id`` and new ``core`` of the vertices that fall while all beyond these ``src, dst`` links stay.
+
+    A vertex has ``n`` neighbours at each ``level``, added over its rows; some of these rows give its ``core``.
+    """
+    before = dict(_tuples(histograms.select(["id", "core"]).drop_null(), "id", "core"))
+    cores, counts, neighbours = dict(before), defaultdict(Counter), defaultdict(list)
+    for vertex, level, n in _tuples(histograms, "id", "level", "n"):
+        counts[vertex][min(level, cores[vertex])] += n
+    for src, dst in _tuples(links, "src", "dst"):
+        neighbours[src].append(dst)
+    pending = deque(cores)
+    while pending:
+        vertex = pending.popleft()
+        old = new = cores[vertex]
+        while counts[vertex][new] < new:
+            counts[vertex][new - 1] += counts[vertex].pop(new, 0)
+            cores[vertex] = new = new - 1
+        for other in neighbours[vertex] if new < old else ():
+            if cores.get(other, 0) > new:
+                counts[other][min(old, cores[other])] -= 1
+                counts[other][new] += 1
+                pending.append(other)
+    fallen = np.array([row for row in cores.items() if row[1] < before[row[0]]], np.int64).reshape(-1, 2)
+    return pa.table({"id": fallen[:, 0], "core": fallen[:, 1]})
+
+
 def fold_spelling(texts: pa.Array) -> pa.Array:
     """Each text decomposed, without nonspacing marks, in lower case, and without spaces."""
 
@@ -136,6 +186,10 @@ def _gathered(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Tabl
         yield pa.Table.from_batches(pending)
 
 
+def _tuples(table: pa.Table, *columns: str) -> Iterator[tuple]:
+    return zip(*(table[column].to_numpy().tolist() for column in columns))
+
+
 def _as_matrix(lists: pa.Array) -> np.ndarray:
     """Lists of equal length as rows, with NaN for null."""
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)

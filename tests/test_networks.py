@@ -7,7 +7,7 @@ import pytest
 
 from tallygrid.errors import OutputExistsError
 from tallygrid.jobs.matrix_jobs import export_spanning_forest
-from tallygrid.operators.graph import routes, states
+from tallygrid.operators.graph import regions, states
 from tallygrid.operators.graph.lists import rank_lists
 from tallygrid.operators.graph.routes import cheapest_routes
 from tallygrid.operators.graph.states import VertexStates
@@ -57,7 +57,7 @@ def test_a_forest_full_of_ties_is_found_across_tasks_and_written(spark, configur
 
 @pytest.mark.usefixtures("without_broadcasts")
 def test_routes_along_long_corridors_equal_dijkstra_to_the_last_bit(spark, monkeypatch):
-    monkeypatch.setattr(routes, "LINKS_PER_LANE", 600)
+    monkeypatch.setattr(regions, "ENDS_PER_REGION", 1000)
     monkeypatch.setattr(states, "MIN_ROWS_TO_SET_ASIDE", 1)
     choose = random.Random(3)
     street = list(pairwise([1, *choose.sample(range(1000, 2000), 1000), 2]))
