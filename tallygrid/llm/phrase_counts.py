@@ -5,8 +5,8 @@ have been counted, each is replaced by its rank by frequency, or by 0 if it is r
 then form pairs, the frequent pairs are ranked in turn, and their ranks become the stream. So a phrase
 of n + 1 words is the pair of its first n and its last n words, and is counted only if both are frequent.
 
-A block tallies its own stream first, and deals the entries out to ``lot``s, which tasks add up. It gets
-the ranks back in the order of its entries. No vocabulary is ever broadcast or fetched.
+A block tallies its own stream first, and gets the ranks of its entries through ``rank_exchange``. No
+vocabulary is ever broadcast or fetched.
 """
 
 from __future__ import annotations
@@ -22,21 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.arrays import (
-    byte_lengths,
-    first_occurrences,
-    flat_bytes,
-    list_array,
-    numbered,
-    run_starts,
-    steps,
-    struct_array,
-)
+from tallygrid.llm.arrays import byte_lengths, first_occurrences, flat_bytes, numbered, steps, struct_array
 from tallygrid.llm.counting import pack, unpack
 from tallygrid.llm.pair_tiles import count_pairs, tile_hashes
+from tallygrid.llm.rank_exchange import Ranking, Tally, most_senders, one_list
 from tallygrid.llm.words import Words, folding
-from tallygrid.operators.ordering import with_total_before
-from tallygrid.partitioning import shuffle_partitions
 from tallygrid.storage.scratch import Scratch
 
 # No phrase reaches across these characters.
@@ -44,7 +34,7 @@ BREAKS = ".,;:!?\n\v\f\r"
 
 BYTES_PER_BLOCK = 2**22
 
-# Even if every block fills a tile, the task that adds it up gets no more entries than this from it.
+# Even if every block fills a tile, the task that adds it up gets about this many entries from it at most.
 ENTRIES_PER_TILE = 2**18
 
 _MAX_TILE_BITS = 7
@@ -74,26 +64,15 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int, scratch: Scr
     )
     totals = blocks.select(F.inline("totals")).groupBy("lang").agg(F.sum("n").alias("n_words"))
     n_blocks = max(seen["n_blocks"], 1)
-    n_lots = max(n_blocks, shuffle_partitions(texts.sparkSession))
-    tile_bits = min(_MAX_TILE_BITS, (max(ENTRIES_PER_TILE // n_blocks, 1).bit_length() - 1) // 2)
+    tile_bits = min(_MAX_TILE_BITS, (max(ENTRIES_PER_TILE // most_senders(n_blocks), 1).bit_length() - 1) // 2)
 
     levels = []
     for counter in [_WordCounter(), *[_PairCounter(tile_bits)] * (max_words - 1)]:
-        exchange = _Exchange(counter, n_lots, min_count)
-        lots = scratch.save(exchange.add_up(blocks))
-        levels.append(scratch.save(_ranked(lots)))
+        ranking = Ranking(blocks, n_blocks, counter, min_count, scratch)
+        levels.append(ranking.entries)
         if len(levels) < max_words:
-            blocks = scratch.save(exchange.with_ranks(blocks, lots, levels[-1]))
-    return PhraseCounts(totals, [level.drop("lot", "slot") for level in levels])
-
-
-class _Tally(NamedTuple):
-    """A block's distinct ``entries`` with the ``hashes`` that deal them out, and the entry at each of ``places``."""
-
-    entries: dict[str, pa.Array | np.ndarray]
-    hashes: np.ndarray
-    places: np.ndarray
-    rows: np.ndarray
+            blocks = scratch.save(ranking.ranked_blocks())
+    return PhraseCounts(totals, levels)
 
 
 class _WordCounter:
@@ -102,11 +81,14 @@ class _WordCounter:
     columns = ("stream", "word", "lang")
     fields = {"word": "binary", "lang": "string", "count": "bigint"}
 
-    def tally(self, block: pa.RecordBatch | pa.Table) -> _Tally:
+    def tally(self, block: pa.RecordBatch | pa.Table) -> Tally:
         stream, words = unpack(block["stream"][0].as_py()), block["word"][0].values
         places = np.flatnonzero(stream)
         entries = {"word": words, "lang": block["lang"][0].values, "count": np.bincount(stream)[1:]}
-        return _Tally(entries, Words.of(words).hashes, places, stream[places] - 1)
+        return Tally(entries, places, stream[places] - 1)
+
+    def hashes(self, entries: dict) -> np.ndarray:
+        return Words.of(entries["word"]).hashes
 
     def add_up(self, word: pa.Array, lang: pa.Array, count: pa.Array) -> tuple[pa.Array, np.ndarray]:
         rows = numbered(word, lang)
@@ -123,88 +105,20 @@ class _PairCounter:
     columns = ("stream",)
     fields = {"left": "bigint", "right": "bigint", "count": "bigint"}
 
-    def tally(self, block: pa.RecordBatch | pa.Table) -> _Tally:
+    def tally(self, block: pa.RecordBatch | pa.Table) -> Tally:
         stream = unpack(block["stream"][0].as_py())
         places = np.flatnonzero((stream[:-1] > 0) & (stream[1:] > 0))
         left, right, counts, rows = count_pairs(stream[places], stream[places + 1], self.tile_bits)
-        entries = {"left": left, "right": right, "count": counts}
-        return _Tally(entries, tile_hashes(left, right, self.tile_bits), places, rows)
+        return Tally({"left": left, "right": right, "count": counts}, places, rows)
+
+    def hashes(self, entries: dict) -> np.ndarray:
+        return tile_hashes(np.asarray(entries["left"]), np.asarray(entries["right"]), self.tile_bits)
 
     def add_up(self, left: pa.Array, right: pa.Array, count: pa.Array) -> tuple[pa.Array, np.ndarray]:
         sums = count_pairs(left.to_numpy(), right.to_numpy(), self.tile_bits, count.to_numpy())
         return struct_array(left=sums.left, right=sums.right, count=sums.counts), sums.rows
 
 
-@dataclass(frozen=True)
-class _Exchange:
-    """The way of one length's entries from the blocks to the lots, and of their ranks back."""
-
-    counter: _WordCounter | _PairCounter
-    n_lots: int
-    min_count: int
-
-    def add_up(self, blocks: DataFrame) -> DataFrame:
-        """A row per ``lot``: its ``frequent`` entries, and for all that it was sent their ``slots`` among these.
-
-        Slots count from 1, and 0 stands for a rare entry. They follow the ``senders``, who sent ``n_entries`` each.
-        """
-        fields = self.counter.fields.items()
-        lists = ", ".join(f"{name} array<{kind}>" for name, kind in fields)
-        entry = ",".join(f"{name}:{kind}" for name, kind in fields)
-        own = blocks.select("block", *self.counter.columns)
-        return own.mapInArrow(self._deal, f"block bigint, lot bigint, {lists}").groupBy("lot").applyInArrow(
-            lambda messages: self._add_up_lot(messages),
-            f"lot bigint, frequent array<struct<{entry}>>, slots binary, senders array<bigint>, n_entries array<int>",
-        )
-
-    def with_ranks(self, blocks: DataFrame, lots: DataFrame, ranked: DataFrame) -> DataFrame:
-        """The blocks, with the rank of the entry that begins at each place as their new ``stream``."""
-        by_lot = lots.drop("frequent").groupBy("lot").cogroup(ranked.select("lot", "slot", "rank").groupBy("lot"))
-        answers = by_lot.applyInArrow(_answer, "block bigint, lot bigint, ranks array<bigint>")
-        by_block = blocks.select("block", *self.counter.columns).groupBy("block").cogroup(answers.groupBy("block"))
-        return by_block.applyInArrow(lambda block, ranks: self._rewrite(block, ranks), "block bigint, stream binary")
-
-    def _tally_by_lot(self, block: pa.RecordBatch | pa.Table) -> tuple[_Tally, np.ndarray, np.ndarray]:
-        """The block's tally, the order in which its entries are sent, and their lots in that order."""
-        tally = self.counter.tally(block)
-        lots = (tally.hashes % np.uint64(self.n_lots)).view(np.int64)
-        in_order = np.sort(lots << 32 | np.arange(len(lots)))
-        return tally, in_order & (2**32 - 1), in_order >> 32
-
-    def _deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                tally, order, lots = self._tally_by_lot(batch[row : row + 1])
-                firsts = run_starts(lots)
-                bounds = np.append(firsts, len(lots))
-                lists = {name: list_array(values.take(order), bounds) for name, values in tally.entries.items()}
-                yield pa.record_batch({"block": np.full(len(firsts), block), "lot": lots[firsts], **lists})
-
-    def _add_up_lot(self, messages: pa.Table) -> pa.Table:
-        lists = {name: messages[name].combine_chunks() for name in self.counter.fields}
-        sums, rows = self.counter.add_up(**{name: values.flatten() for name, values in lists.items()})
-        is_frequent = sums.field("count").to_numpy() >= self.min_count
-        return pa.table(
-            {
-                "lot": messages["lot"][:1],
-                "frequent": _one_list(sums.filter(is_frequent)),
-                "slots": [pack((np.cumsum(is_frequent) * is_frequent)[rows])],
-                "senders": _one_list(messages["block"].combine_chunks()),
-                "n_entries": _one_list(lists["count"].value_lengths()),
-            }
-        )
-
-    def _rewrite(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        tally, order, _ = self._tally_by_lot(block)
-        ranks = np.empty(len(order), np.int64)
-        ranks[order] = answers.sort_by("lot")["ranks"].combine_chunks().flatten().to_numpy()
-        stream = np.zeros(tally.places.max(initial=0) + 1, np.int64)
-        stream[tally.places] = ranks[tally.rows]
-        # One 0 is enough to part two phrases.
-        is_needed = (stream > 0) | (np.roll(stream, 1) > 0)
-        return pa.table({"block": block["block"], "stream": [pack(stream[is_needed])]})
-
-
 def _tokenise(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Turn ``lang, data`` rows into ``_BLOCKS``. In their streams, a 0 precedes each piece of text."""
     for batch in steps(batches, "data", limit):
@@ -216,9 +130,9 @@ def _tokenise(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Reco
         yield pa.record_batch(
             {
                 "stream": [pack(np.insert(codes.astype(np.int64) + 1, _piece_starts(batch["data"], words), 0))],
-                "word": _one_list(spelled.take(firsts)),
-                "lang": _one_list(batch["lang"].take(owners[firsts])),
-                "totals": _one_list(struct_array(lang=batch["lang"].take(first_occurrences(langs)), n=n_words)),
+                "word": one_list(spelled.take(firsts)),
+                "lang": one_list(batch["lang"].take(owners[firsts])),
+                "totals": one_list(struct_array(lang=batch["lang"].take(first_occurrences(langs)), n=n_words)),
             }
         )
 
@@ -228,23 +142,3 @@ def _piece_starts(texts: pa.Array, words: Words) -> np.ndarray:
     breaks = np.flatnonzero(_IS_BREAK[flat_bytes(texts)[0]])
     breaks += np.searchsorted(np.cumsum(byte_lengths(texts)), breaks, side="right")
     return np.union1d(np.searchsorted(words.starts, breaks), words.offsets)
-
-
-def _ranked(lots: DataFrame) -> DataFrame:
-    """The frequent entries with their ``lot`` and ``slot``, and a ``rank`` from 1 by falling count."""
-    entries = lots.select("lot", F.posexplode("frequent").alias("place", "entry"))
-    entries = entries.selectExpr("lot", "place + 1 AS slot", "entry.*", "-entry.count AS rarity")
-    ranked = with_total_before(entries, ["rarity", "lot", "slot"], F.lit(1), "rank")
-    return ranked.withColumn("rank", F.col("rank") + 1).drop("rarity")
-
-
-def _answer(lot: pa.Table, ranked: pa.Table) -> pa.Table:
-    ranks = np.zeros(len(ranked) + 1, np.int64)
-    ranks[ranked["slot"].to_numpy()] = ranked["rank"].to_numpy()
-    senders, bounds = lot["senders"][0].values, np.cumulative_sum(lot["n_entries"][0].values, include_initial=True)
-    lists = list_array(ranks[unpack(lot["slots"][0].as_py())], bounds)
-    return pa.table({"block": senders, "lot": pa.repeat(lot["lot"][0], len(senders)), "ranks": lists})
-
-
-def _one_list(values: pa.Array) -> pa.Array:
-    return list_array(values, [0, len(values)])

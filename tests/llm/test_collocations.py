@@ -8,14 +8,14 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tallygrid.llm import collocations, pair_tiles, phrase_counts, queries
+from tallygrid.llm import collocations, pair_tiles, phrase_counts, queries, rank_exchange
 from tallygrid.llm.collocations import PhraseRule, mine_collocations
 from tallygrid.llm.pair_tiles import count_pairs
 from tallygrid.llm.phrase_counts import count_phrases
 from tallygrid.llm.queries_sql import PHRASE_COLLOCATIONS
 from tallygrid.storage.scratch import Scratch
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, frame
+from tests.helpers import bag, calls_of, frame
 from tests.llm.corpus import ODD_DOCUMENTS, with_clashing_columns, words_of
 
 TEXTS = "lang string, text string"
@@ -104,6 +104,23 @@ def test_long_phrases_are_counted_across_many_blocks(spark, monkeypatch):
     assert bag(mine_collocations(frame(spark, TEXTS, rows), rule, top=300)) == bag(every_phrase(rows, rule, 300))
 
 
+def test_no_task_hears_from_all_blocks_although_each_has_the_same_phrase(spark, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "BYTES_PER_BLOCK", 1)
+    monkeypatch.setattr(rank_exchange, "SENDERS_PER_LOT", 5)
+    choose = np.random.default_rng(2)
+    texts = [" ".join(f"w{n}" for n in choose.zipf(1.5, 60)) + ". all rights reserved" for _ in range(100)]
+    # This phrase reaches the minimum only in the last sum.
+    rows = [("ab"[n % 2], f"{text}. thinly spread" if n % 10 == 0 else text) for n, text in enumerate(texts)]
+    rows += [("a", None), (None, "alone")]
+    rankings = calls_of(monkeypatch, rank_exchange.Ranking, "ranked_blocks")
+    monkeypatch.setattr(Scratch, "remove_all_but", lambda scratch, newest: None)
+    found = mine_collocations(frame(spark, TEXTS, rows))
+    assert bag(found) == bag(every_phrase(rows)) and found.where("phrase = 'thinly spread'").count() == 1
+    hops = [lots for (ranking,) in rankings for _, _, lots in ranking._hops]
+    n_senders = [lots.selectExpr("max(size(senders))").first()[0] for lots in hops]
+    assert len(hops) == 2 * 3 and max(n_senders) <= 3 * 5
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     count, left, right = 3 * 10**14, 3 * 10**14 + 1, 9 * 10**14
     schema = "lang string, words array<string>, count long, prefix_counts array<long>, suffix_counts array<long>"
