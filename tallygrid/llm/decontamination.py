@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from tallygrid.llm.rows import (
     SPANS,
     growing,
     keyed,
+    keyed_bytes,
     list_spans,
     merge_spans,
     text_bytes,
@@ -23,9 +24,13 @@ from tallygrid.llm.rows import (
     without_spans,
 )
 from tallygrid.llm.winnowing import FINGERPRINTS, Sieve, fingerprint_documents, fingerprint_items
+from tallygrid.operators.relational import union_all
 from tallygrid.operators.skew import balanced_join, find_hot_keys, lookup
 from tallygrid.storage.scratch import Scratch, materialize
 
+# A text whose cuts have made a new shared passage this many times over is cut whole.
+MAX_RECHECKS = 3
+
 
 class _Findings(NamedTuple):
     """What a search finds. A ``source`` stands for the set of all items that hold some passage.
@@ -75,18 +80,25 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
 
 def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """Cut from each ``text`` the bytes that ``find_contamination`` reports, and list them as ``removed``.
+    """Cut passages from each ``text`` until ``find_contamination`` finds none, and list their bytes as ``removed``.
+
+    The words on either side of a cut become neighbours, and may complete a window, as when an instruction
+    stands between a question and its answer. So the texts that were cut, and only those, are searched
+    again. One that is not clean after ``MAX_RECHECKS`` such searches is cut whole.
 
-    That column replaces any of its name; all others pass through. A null text stays null. The words on
-    either side of a cut become neighbours, and are not searched again. ``documents`` is read more than
+    ``removed`` counts bytes of the text as it was given, and replaces any column of its name; all others
+    pass through. A null text stays null, and repeated rows are cut alike. ``documents`` is read more than
     once, so pass a scan or a saved table.
     """
     with Scratch(documents.sparkSession, "decontamination") as scratch:
         texts, matches, _ = _search(documents, benchmark, window, scratch)
-        hot, shared = find_hot_keys(texts, "doc"), materialize(list_spans(merge_spans(matches)), "contamination")
-    marked = hot.join(keyed(documents), shared, "left", also_on=["variant"]).withColumn("removed", _spans(_byte_offset))
-    rest = without_spans(F.col(ROW)["text"].cast("binary"), F.col("removed"))
-    return unwrap(marked, text=rest.cast("string"), removed=F.col("removed"))
+        hot, cuts = find_hot_keys(texts, "doc"), scratch.save(_byte_ranges(matches))
+        suspects = hot.join(keyed_bytes(documents), list_spans(cuts), also_on=["variant"]).dropDuplicates(list(KEY))
+        cuts = union_all(cuts, *_further_cuts(suspects, benchmark, window, scratch))
+        shared = materialize(list_spans(merge_spans(cuts)), "contamination")
+    marked, removed = hot.join(keyed(documents), shared, "left", also_on=["variant"]), F.coalesce("spans", F.array())
+    rest = without_spans(F.col(ROW)["text"].cast("binary"), removed)
+    return unwrap(marked, text=rest.cast("string"), removed=removed)
 
 
 def find_exposed_items(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -131,6 +143,39 @@ def _search(documents: DataFrame, benchmark: DataFrame, window: int, scratch: Sc
     return _Findings(texts, matches, lookup(quoted, passages, "passage").select("source", "item_id").distinct())
 
 
+def _further_cuts(suspects: DataFrame, benchmark: DataFrame, window: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """Tables of the byte ranges that must also go from each ``KEY``, once its ``data`` has lost its ``spans``."""
+    for _ in range(MAX_RECHECKS):
+        # A changed text has another key, so a number ties it to the first. Blanks keep all offsets as they were.
+        number, rest = F.monotonically_increasing_id().alias("doc_id"), _blanked(F.col("data"), F.col("spans"))
+        texts, seen = scratch.save_and_measure(suspects.select(*KEY, number, rest.alias("text")), n=F.count("*"))
+        if not seen["n"]:
+            return
+        found = _byte_ranges(_search(texts.drop(*KEY), benchmark, window, scratch).matches)
+        cuts = found.selectExpr("doc AS doc_id", "start", "end").join(texts, "doc_id")
+        yield (cuts := scratch.save(cuts.select(*KEY, "start", "end")))
+        suspects = texts.select(*KEY, text_bytes().alias("data")).join(list_spans(cuts), list(KEY))
+    yield suspects.selectExpr(*KEY, "0L AS start", "bigint(octet_length(data)) AS end")
+
+
+def _byte_ranges(matches: DataFrame) -> DataFrame:
+    return merge_spans(matches).withColumns({edge: _byte_offset(F.col(edge)) for edge in ("start", "end")})
+
+
+def _blanked(data: Column, spans: Column) -> Column:
+    """The text of ``data``, with a space for each byte in its sorted, disjoint ``spans``."""
+    size = F.octet_length(data).cast("bigint")
+    starts, ends = F.array_prepend(spans["end"], F.lit(0).cast("bigint")), F.array_append(spans["start"], size)
+    blanks = F.array_append(F.transform(spans, lambda span: F.repeat(F.lit(" "), span["end"] - span["start"])), "")
+
+    def with_blanks(whole: Column) -> Column:
+        kept = F.zip_with(starts, ends, lambda start, end: F.substr(whole, start + 1, end - start).cast("string"))
+        return F.array_join(F.zip_with(kept, blanks, lambda words, blank: F.concat(words, blank)), "")
+
+    # Binding the bytes once spares a copy of them for each span.
+    return F.transform(F.array(data), with_blanks)[0]
+
+
 def _fingerprints(
     documents: DataFrame, benchmark: DataFrame, window: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

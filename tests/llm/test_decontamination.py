@@ -151,6 +151,25 @@ def test_shared_passages_are_cut_and_other_columns_pass_through(spark):
     assert report == (4, 25, [(0, 25)], [(0, len(texts[4].encode()))], ["quiz/1"])
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_passages_that_a_cut_completes_are_cut_too(spark):
+    items = [(1, "open shut"), (2, "what is two and two four"), (3, "think step by step")]
+    texts = {
+        1: "É: What is two and two? Think step by step. Four! Ünd so on",
+        2: "keep open open open shut shut shut this, open shut; and this",
+        3: f"lost {'open ' * 50}{'shut ' * 50}too",
+        4: "open and shut",
+        None: "ß open open shut shut",
+    }
+    rows, benchmark = [*texts.items(), *[(1, texts[1])] * 40, (1, "open shut"), (5, None)], frame(spark, ITEMS, items)
+    found = remove_contamination(with_clashing_columns(documents(spark, rows)), benchmark).collect()
+    expected = [(1, "É: Ünd so on")] * 41 + [(2, "keep this, and this"), (3, ""), (4, texts[4]), (None, "ß ")]
+    assert bag(row[:2] for row in found) == bag([*expected, (1, ""), (5, None)])
+    assert not any(hit for _, _, hit, _ in every_window((row[:2] for row in found), items))
+    assert [row.removed for row in found if row.doc_id == 2] == [[(5, 35), (41, 52)]]
+    assert remove_contamination(documents(spark, []), benchmark).count() == 0
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_exposed_items_match_brute_force_and_are_never_paired_with_documents(spark):
     instruction, question = prose(1, 11), prose(2, 40).split()
