@@ -84,7 +84,7 @@ def remove_contamination(documents: DataFrame, benchmark: DataFrame, window: int
 
     The words on either side of a cut become neighbours, and may complete a window, as when an instruction
     stands between a question and its answer. So the texts that were cut, and only those, are searched
-    again. One that is not clean after ``MAX_RECHECKS`` such searches is cut whole.
+    again. If ``MAX_RECHECKS`` such searches all find more, the text is cut whole.
 
     ``removed`` counts bytes of the text as it was given, and replaces any column of its name; all others
     pass through. A null text stays null, and repeated rows are cut alike. ``documents`` is read more than
