@@ -21,7 +21,9 @@ from tallygrid.streaming.base import StreamJob
 _HOURS = 24
 
 # A day's windows are those that start on it, one each hour. ``windows`` has a bit for each, and a route a count.
+# ``earlier_windows`` has the bits of the day before. It is null in stored parts that list that day as its own row.
 _SIGHTING = ["trip_id", "route", "day"]
+_WINDOWS = ["windows", "earlier_windows"]
 _COUNTS = [f"n{hour}" for hour in range(_HOURS)]
 
 
@@ -36,7 +38,7 @@ class TopRoutes(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, top: int = 10) -> None:
         super().__init__(spark, folder)
         self._top = top
-        sightings = "trip_id bigint, route bigint, day bigint, windows int"
+        sightings = "trip_id bigint, route bigint, day bigint, windows int, earlier_windows int"
         self._sightings = StoredTable(spark, f"{folder}/trips", sightings, _united, key="trip_id", key_may_be_hot=True)
         counts = ", ".join(f"{name} bigint" for name in ("route_day", "route", "day", *_COUNTS))
         self._counts = StoredTable(spark, f"{folder}/counts", counts, _summed, key="route_day")
@@ -66,25 +68,23 @@ class TopRoutes(StreamJob):
         delivery = f"batch-{batch_id}"
         with Scratch(self.spark, "sightings") as scratch:
             arrived = scratch.save(_united([sightings]))
-            known = self._sightings.lookup(arrived, scratch).withColumnRenamed("windows", "counted")
-            fresh = arrived.join(known, _SIGHTING, "left").withColumn("windows", F.expr("windows & ~nvl(counted, 0)"))
-            fresh = scratch.save(fresh.where("windows <> 0").drop("counted"))
+            fresh = _uncounted(arrived, self._sightings.lookup(arrived, scratch))
             bits = (F.getbit("windows", F.lit(hour)).alias(name) for hour, name in enumerate(_COUNTS))
             route_day = F.xxhash64("route", "day").alias("route_day")
-            gains = scratch.save(_summed([fresh.select(route_day, "route", "day", *bits)]))
+            gains = _summed([fresh.select(route_day, "route", "day", *bits)])
+            gains, touched = scratch.save_and_measure(gains, days=F.collect_set("day"))
+            counts = _summed([gains, self._counts.lookup(gains, scratch)])
             # Each table is computed from those after it, so a replay finds the inputs of whatever is missing.
-            self._rankings.add(self._reranked(_summed([gains, self._counts.lookup(gains, scratch)]), gains), delivery)
+            self._rankings.add(self._reranked(counts, touched["days"]), delivery)
             self._counts.add(gains, delivery)
-            self._sightings.add(fresh, delivery)
+            self._sightings.add(arrived, delivery)
 
-    def _reranked(self, counts: DataFrame, gains: DataFrame) -> DataFrame:
-        """The new ``leaders`` of each window on the days that have gained trips."""
+    def _reranked(self, counts: DataFrame, days: list[int]) -> DataFrame:
+        """The new ``leaders`` of each window on the ``days`` that have gained trips."""
         raised = counts.select("route", "day", F.posexplode(F.array(*_COUNTS)).alias("offset", "n_trips"))
         raised = raised.where("n_trips > 0").selectExpr(f"day * {_HOURS} + offset AS hour", "route", "n_trips")
-        days = gains.select("day").distinct()
-        standing = self._rankings.read(
-            narrow=lambda part: part.join(days, floor_quotient(F.col("hour"), _HOURS) == F.col("day"), "left_semi")
-        )
+        is_touched = floor_quotient(F.col("hour"), _HOURS).isin(days)
+        standing = self._rankings.read(narrow=lambda part: part.where(is_touched))
         contenders = union_all(self._leaders(raised), standing.select("hour", F.inline("leaders")))
         leaders = self._leaders(contenders.groupBy("hour", "route").agg(F.max("n_trips").alias("n_trips")))
         return leaders.groupBy("hour").agg(F.collect_list(F.struct("rank", "route", "n_trips")).alias("leaders"))
@@ -95,20 +95,28 @@ class TopRoutes(StreamJob):
 
 
 def _sightings(trips: DataFrame) -> DataFrame:
-    """Each usable report on its own day and the day before, with the ``windows`` of that day that hold it."""
+    """Each usable report on its ``day``, with the ``windows`` and ``earlier_windows`` that hold it."""
     hour = hour_number(F.col("pickup_at"))
     placed = with_route(trips.dropna(subset=["trip_id", "pickup_at"])).select(
         "trip_id",
         (F.col("from_zone") * ZONE_COUNT + F.col("to_zone")).alias("route"),
-        floor_quotient(hour, _HOURS).alias("own_day"),
-        (F.call_function("shiftleft", F.lit(2), F.pmod(hour, F.lit(_HOURS)).cast("int")) - 1).alias("begun"),
+        floor_quotient(hour, _HOURS).alias("day"),
+        (F.call_function("shiftleft", F.lit(2), F.pmod(hour, F.lit(_HOURS)).cast("int")) - 1).alias("windows"),
     )
-    days = f"stack(2, own_day, begun, own_day - 1, {2**_HOURS - 1} - begun) AS (day, windows)"
-    return placed.selectExpr("trip_id", "route", days)
+    return placed.withColumn("earlier_windows", 2**_HOURS - 1 - F.col("windows"))
+
+
+def _uncounted(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """Each trip, route and day with the ``windows`` that hold an arrived sighting but no known one."""
+    both = union_all(arrived.withColumn("is_known", F.lit(False)), known.withColumn("is_known", F.lit(True)))
+    days = "stack(2, day, windows, day - 1, earlier_windows) AS (day, windows)"
+    by_day = both.selectExpr("trip_id", "route", "is_known", days).groupBy(*_SIGHTING)
+    uncounted = F.expr("bit_or(windows) & ~bit_or(if(is_known, windows, 0))")
+    return by_day.agg(uncounted.alias("windows")).where("windows <> 0")
 
 
 def _united(parts: Sequence[DataFrame]) -> DataFrame:
-    return union_all(*parts).groupBy(*_SIGHTING).agg(F.bit_or("windows").alias("windows"))
+    return union_all(*parts).groupBy(*_SIGHTING).agg(*(F.bit_or(name).alias(name) for name in _WINDOWS))
 
 
 def _summed(parts: Sequence[DataFrame]) -> DataFrame:

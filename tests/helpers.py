@@ -76,6 +76,11 @@ def rows_written(folder: Path | str) -> Iterator[list[int]]:
     counts += [pq.read_metadata(path).num_rows for path in set(Path(folder).rglob("*.parquet")) - before]
 
 
+def rows_read(spark: SparkSession) -> AbstractContextManager[list[int]]:
+    """After the block, the number of rows that each of its stages read from files."""
+    return _stage_metric(spark, "inputRecords")
+
+
 def rows_shuffled(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """After the block, the number of rows that each of its stages wrote to a shuffle."""
     return _stage_metric(spark, "shuffleWriteRecords")

@@ -3,7 +3,7 @@
 All input is made up for the tests, including the line that is cut short.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from math import nan
 from pathlib import Path
 
@@ -14,7 +14,9 @@ from tallygrid.operators.matrix.blocks import BlockShape
 from tallygrid.plans.catalog import SCHEMAS
 from tallygrid.sources.lines import as_lines
 from tallygrid.storage.filesystem import FileSystem
-from tallygrid.storage.tables import append_table
+from tallygrid.storage.stored import StoredTable
+from tallygrid.storage.tables import append_table, save_table
+from tallygrid.streaming import routes
 from tallygrid.streaming.graph import RunningComponents
 from tallygrid.streaming.keyed import RunningMeans
 from tallygrid.streaming.matrix import RunningBlockSum
@@ -27,7 +29,7 @@ from tallygrid.streaming.trips import (
     HourlyTrips,
     RunningDistanceMeans,
 )
-from tests.helpers import bag, frame, rows_shuffled, rows_written, write_file
+from tests.helpers import bag, frame, rows_read, rows_shuffled, rows_written, write_file
 from tests.odd_rows import EARLY, LATE, trip, trip_line
 
 
@@ -208,6 +210,40 @@ def test_routes_leave_the_ranking_and_a_trip_counts_once_per_window(spark, folde
     assert leaders() == {hour: leader for hours, leader in spans.items() for hour in hours}
 
 
+def test_ranking_a_batch_takes_few_passes_and_stores_one_row_per_trip(spark, tmp_path, folder):
+    reports = save_table(frame(spark, SCHEMAS["trips"], map(trip, range(2000))), str(tmp_path / "trips"))
+    job = TopRoutes(spark, folder)
+    with rows_read(spark) as read, rows_written(f"{folder}/trips") as written:
+        job._merge(routes._sightings(reports), 0)
+    assert sum(read) < 5 * 2000 and sum(written) == 2000
+    assert bag(job.result().select("rank", "n_trips")) == {(1, 2000): 24}
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_rankings_pass_over_odd_reports_and_count_a_moved_trip_once_per_window(spark, folder):
+    def report(trip_id, hours):
+        return trip(trip_id, pickup_at=datetime(1970, 1, 1) + timedelta(hours=hours))
+
+    odd = [trip(None), trip(7, pickup_at=None), trip(8, pickup_longitude=nan), trip(9, dropoff_latitude=0.0)]
+    pickups = [[(1, -1), (1, -1), (1, 5), (2, 23)], [(1, -1)], [(1, 40), (2, 24)], [(1, 20), (3, 0), (2, -30)]]
+    job = TopRoutes(spark, folder)
+    for batch_id, rows in enumerate([[], *([report(*pickup) for pickup in batch] + odd for batch in pickups)]):
+        job._merge(routes._sightings(frame(spark, SCHEMAS["trips"], rows)), batch_id)
+    counted = {(trip_id, hour - back) for batch in pickups for trip_id, hour in batch for back in range(24)}
+    starts = bag((datetime(1970, 1, 1) + timedelta(hours=hour),) for _, hour in counted)
+    assert bag(job.result().select("window_start", "n_trips")) == bag((*start, n) for start, n in starts.items())
+
+
+def test_trips_that_are_stored_with_a_row_for_each_day_are_not_counted_again(spark, folder):
+    sightings = routes._sightings(frame(spark, SCHEMAS["trips"], map(trip, range(5))))
+    both_days = "stack(2, day, windows, day - 1, earlier_windows) AS (day, windows)"
+    days = sightings.selectExpr("trip_id", "route", both_days)
+    StoredTable(spark, f"{folder}/trips", days.schema.toDDL(), key="trip_id").replace(days)
+    job = TopRoutes(spark, folder)
+    job._merge(routes._sightings(frame(spark, SCHEMAS["trips"], [trip(1, pickup_at=EARLY)])), 1)
+    assert job.result().select("window_start", "n_trips").collect() == [(EARLY, 1)]
+
+
 def test_seen_reports_outlast_a_restart_and_a_replayed_batch(spark, folder, deliver, monkeypatch):
     def append_and_fail(*args, **options):
         append_table(*args, **options)
