trip_shared_rides: reread only the listings near the ends of slices

Symptom: After the first search, every step that looks across slices scanned all listings again, and all trips were shuffled once more to pick a partner that nearly all of them already had.
Evidence: On 1,404,000 reports the 3,675,217 listings were scanned seven times: 33,090,211 rows read, 33 stages, 465 MB shuffled, 906 CPU seconds a GB, 76 MB in the largest task.
Fix: Only listings within the time limit of a slice's end can match across slices, so the one write puts them in folders of their own, and the visits read just those. Settled trips go straight to the result, and copies that nothing reads again are not written.
Effect: at 1 GB of input CPU 904 -> 598 s, shuffle 4.21 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 1.52 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 3903 -> 2596 s, shuffle 24.28 -> 12.38 GB, spill 0.00 -> 0.00 GB, read 32.71 -> 10.67 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 370 -> 339 MB; with hot keys, at 1 GB of input CPU 942 -> 519 s, shuffle 4.21 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 5.89 -> 1.52 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -34,22 +34,26 @@ def shared_rides(trips: DataFrame, closeness: Closeness = Closeness()) -> DataFr
 
     Each trip is listed in every grid cell that it is near, and the listings are sorted by cell and time and
     cut into slices of equal size, however busy a cell is. A trip searches its own slice outward from its
-    own time. Only if a better partner could lie beyond that slice's ends does it visit others. Pairs of
-    trips are never listed.
+    own time. Only if a better partner could lie beyond that slice's ends does it visit others, and
+    those visits read only the listings near the ends of slices. Pairs of trips are never listed.
     """
     with Scratch(trips.sparkSession, "shared-rides") as scratch:
         journeys = latest_journeys(trips.where(F.col("trip_id").isNotNull()))
         listings = _listings(scratch.save(journeys), closeness.degrees).orderBy("cell", "at", "trip_id")
         added = ", ".join(f"{name} bigint" for name in ("slice", "partner_id", "gap", "first_at", "last_at"))
         search = partial(search_own_slices, limit=TRIPS_PER_SLICE, closeness=closeness)
-        listings = scratch.save(listings.mapInArrow(search, f"{listings.schema.toDDL()}, {added}"))
+        listings = listings.mapInArrow(search, f"{listings.schema.toDDL()}, {added}")
 
-        at, reach = F.col("at"), F.col("reach")
-        own = listings.where("is_home").withColumn("reach", F.coalesce(F.abs("gap"), F.lit(closeness.microseconds)))
-        seekers = own.where((at - reach <= F.col("first_at")) | (at + reach >= F.col("last_at")))
-        divided = listings.where("first_at IS NOT NULL OR last_at IS NOT NULL")
-        stretches = scratch.save(_stretches(divided, closeness))
-        visit = partial(_visit, listings=divided, closeness=closeness, scratch=scratch)
+        # Two listings in different slices can match only if each is within the time limit of its slice's end.
+        limit = F.lit(closeness.microseconds)
+        listings = listings.withColumn("is_border", _reaches_an_end(limit)).where("is_home OR is_border")
+        listings = scratch.save_divided(listings, "is_home", "is_border")
+        settled, border = listings.where("NOT is_border"), listings.where("is_border")
+
+        own = border.where("is_home").withColumn("reach", F.coalesce(F.abs("gap"), limit))
+        seekers = own.where(_reaches_an_end(F.col("reach")))
+        stretches = scratch.save(_stretches(border, closeness))
+        visit = partial(_visit, listings=border, closeness=closeness, scratch=scratch)
 
         # Of the trips that start at one instant, the first slice has the smallest ids, so a match there is final.
         openings = stretches.groupBy("cell", F.col("latest").alias("at")).agg(F.min("other_slice").alias("slice"))
@@ -60,8 +64,9 @@ def shared_rides(trips: DataFrame, closeness: Closeness = Closeness()) -> DataFr
         offer = F.when(F.col("gap").isNotNull(), F.struct(F.abs("gap"), "partner_id", "gap"))
         found = union_all(own.select(*_FOUND), simultaneous, elsewhere)
         best = found.groupBy("trip_id").agg(F.min(offer).alias("best"))
-        seconds = (F.col("best.gap") / 1e6).alias("gap_seconds")
-        return materialize(best.select("trip_id", "best.partner_id", seconds), "partners")
+        partners = union_all(settled.select(*_FOUND), best.select("trip_id", "best.partner_id", "best.gap"))
+        seconds = (F.col("gap") / 1e6).alias("gap_seconds")
+        return materialize(partners.select("trip_id", "partner_id", seconds), "partners")
 
 
 def _listings(journeys: DataFrame, degrees: float) -> DataFrame:
@@ -77,6 +82,12 @@ def _listings(journeys: DataFrame, degrees: float) -> DataFrame:
     return rows.withColumns(named).select(*_TRIP, "is_home")
 
 
+def _reaches_an_end(reach: Column) -> Column:
+    """Whether a listing is within ``reach`` of an end of its slice, beyond which its cell may go on. Never null."""
+    at = F.col("at")
+    return F.coalesce((at - reach <= F.col("first_at")) | (at + reach >= F.col("last_at")), F.lit(False))
+
+
 def _period(time: Column, closeness: Closeness) -> Column:
     return floor_quotient(time, closeness.microseconds)
 

@@ -76,6 +76,17 @@ class Scratch:
         """As ``save``, also returning aggregates that are measured during the write."""
         return _write_and_measure(rows, self.new_path(), metrics)
 
+    def save_divided(self, rows: DataFrame, *flags: str) -> DataFrame:
+        """As ``save``, with a folder for each combination of a few boolean ``flags``. Filters on them skip folders."""
+        spark, path = rows.sparkSession, self.new_path()
+        # A task that may keep a file open in every folder need not sort its rows first.
+        with (
+            setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 2 ** len(flags) + 1),
+            setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True),
+        ):
+            rows.write.parquet(path, partitionBy=list(flags))
+        return load_table(spark, path, rows.schema)
+
     def advance(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
         """Save and measure the next state of a loop, and remove the earlier ones."""
         saved = self.save_and_measure(rows, **metrics)

@@ -20,8 +20,9 @@ from tallygrid.operators.trips.sharing import shared_rides
 from tallygrid.plans import trips as queries
 from tallygrid.plans.catalog import SCHEMAS
 from tallygrid.plans.trips_sql import TRIP_PEAK_FLEET
+from tallygrid.storage.tables import save_table
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import bag, frame, rows_shuffled
+from tests.helpers import bag, frame, rows_read, rows_shuffled
 from tests.odd_rows import EARLY, LATE, trip
 
 MONDAY = datetime(2024, 1, 1)
@@ -65,6 +66,23 @@ def test_a_crowd_at_one_place_and_instant_takes_linear_work(spark, monkeypatch):
     assert bag(found) == bag(partners_among_all_pairs(rows)) and max(shuffled) < 3 * len(rows)
 
 
+def test_only_the_ends_of_a_busy_cells_slices_are_read_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharing, "TRIPS_PER_SLICE", 500)
+    choose = random.Random(3)
+    rows = [ride(n, 100 * n, *(10 + choose.randrange(-2, 3) / 200 for _ in range(4))) for n in range(3000)]
+    trips = save_table(trips_of(spark, rows), str(tmp_path / "trips"))
+    with rows_read(spark) as read:
+        found = shared_rides(trips)
+    assert bag(found) == bag(partners_among_all_pairs(rows)) and sum(read) < 8 * len(rows)
+
+
+def test_rides_pass_over_unusable_reports_and_count_a_repeated_trip_once(spark):
+    unusable = [trip(None), trip(7, pickup_at=None), trip(8, pickup_longitude=nan), trip(9, dropoff_latitude=0.0)]
+    assert shared_rides(trips_of(spark, unusable)).collect() == []
+    rows = [ride(1, 0), ride(1, 0), ride(2, 9000), ride(2, 60) | {"received_at": LATE}, ride(3, 9000), *unusable]
+    assert bag(shared_rides(trips_of(spark, rows))) == bag([(1, 2, 60.0), (2, 1, -60.0), (3, None, None)])
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_fleets_count_touching_trips_once_and_peak_at_midnight(spark, tmp_path):
     def shift(trip_id, vendor_id, start, minutes):
