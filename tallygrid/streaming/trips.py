@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,6 +25,7 @@ from tallygrid.operators.trips.versions import current_versions, unseen_reports
 from tallygrid.partitioning import gather_for_writing
 from tallygrid.sources.quarantine import REJECTED, Quarantine
 from tallygrid.sources.trip_files import TRIP_SCHEMA, parse_charges
+from tallygrid.storage.filesystem import FileSystem
 from tallygrid.storage.scratch import Scratch
 from tallygrid.storage.stored import StoredTable
 from tallygrid.storage.tables import append_table, load_or_empty
@@ -133,6 +134,7 @@ class DistinctReports(StreamJob):
     The table itself is the memory of what was seen, which also makes a replayed batch harmless. Spark's
     own deduplication would keep a second copy of it as state, and send all copies of a report to one
     task. The table is divided by ranges of trip ids, and a batch reads only those that it touches.
+    Within them it skips the files that lie wholly below its lowest id or above its highest.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -149,12 +151,22 @@ class DistinctReports(StreamJob):
         return load_or_empty(self.spark, self._table, f"{TRIP_SCHEMA}, shard bigint")
 
     def _append(self, trips: DataFrame, batch_id: int) -> None:
-        shard = F.pmod(quotient(F.coalesce("trip_id", F.lit(0)), TRIPS_PER_SHARD), F.lit(MAX_SHARDS))
         with Scratch(self.spark, "trip-ids") as scratch:
-            ids, touched = scratch.save_and_measure(
-                trips.select("trip_id").distinct(), shards=F.collect_set(shard)
-            )
-            nearby = self._stored().where(F.col("shard").isin(touched["shards"])).drop("shard")
-            fresh = unseen_reports(trips, lookup(nearby, ids, "trip_id", "left_semi"))
-            fresh = gather_for_writing(fresh.withColumn("shard", shard), "shard")
+            fresh = unseen_reports(trips, self._stored_reports_of(trips, scratch))
+            fresh = gather_for_writing(fresh.withColumn("shard", _shard()), "shard")
             append_table(fresh, self._table, partition_by="shard")
+
+    def _stored_reports_of(self, trips: DataFrame, scratch: Scratch) -> DataFrame:
+        """The stored reports with the ids of these trips. The trips are not read while nothing is stored."""
+        if not FileSystem(self.spark, self._table).exists(self._table):
+            return self.result()
+        trip_id = F.col("trip_id")
+        ids, touched = scratch.save_and_measure(
+            trips.select(trip_id).distinct(), shards=F.collect_set(_shard()), low=F.min(trip_id), high=F.max(trip_id)
+        )
+        is_nearby = F.col("shard").isin(touched["shards"]) & trip_id.between(touched["low"], touched["high"])
+        return lookup(self._stored().where(is_nearby).drop("shard"), ids, "trip_id", "left_semi")
+
+
+def _shard() -> Column:
+    return F.pmod(quotient(F.coalesce("trip_id", F.lit(0)), TRIPS_PER_SHARD), F.lit(MAX_SHARDS))

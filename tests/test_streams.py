@@ -30,7 +30,7 @@ from tallygrid.streaming.trips import (
     RunningDistanceMeans,
 )
 from tests.helpers import bag, frame, rows_read, rows_shuffled, rows_written, write_file
-from tests.odd_rows import EARLY, LATE, trip, trip_line
+from tests.odd_rows import EARLY, LATE, LONG_MAX, LONG_MIN, trip, trip_line
 
 
 @pytest.fixture
@@ -260,6 +260,28 @@ def test_seen_reports_outlast_a_restart_and_a_replayed_batch(spark, folder, deli
     assert bag(kept) == bag([("NaN", EARLY), (None, LATE)])
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_first_batch_is_read_once_and_a_later_one_skips_reports_outside_its_ids(spark, tmp_path, folder):
+    job = DistinctReports(spark, folder)
+    first = save_table(frame(spark, SCHEMAS["trips"], map(trip, range(2000))), str(tmp_path / "trips"))
+    with rows_read(spark) as read:
+        job._append(first, 0)
+    assert sum(read) == 2000
+    job._append(frame(spark, SCHEMAS["trips"], [trip(2000), trip(2001)]), 1)
+    with rows_read(spark) as read:
+        job._append(frame(spark, SCHEMAS["trips"], [trip(2001, received_at=LATE), trip(2002)]), 2)
+    assert sum(read) < 20 and bag(job.result().select("trip_id")) == bag((n,) for n in range(2003))
+
+
+def test_resent_reports_are_dropped_at_both_ends_of_a_batchs_ids_and_around_odd_batches(spark, folder):
+    job, ends = DistinctReports(spark, folder), [trip(LONG_MIN), trip(LONG_MAX)]
+    batches = [[], [*ends, trip(5), trip(5)], [trip(None), trip(None)], [], [*ends, trip(5, vendor_id=None)], [trip(5)]]
+    for batch_id, rows in enumerate(batches):
+        job._append(frame(spark, SCHEMAS["trips"], rows), batch_id)
+    kept = [(LONG_MIN, 9001), (LONG_MAX, 9001), (5, 9001), (5, None), (None, 9001)]
+    assert bag(job.result().select("trip_id", "vendor_id")) == bag(kept)
+
+
 def test_late_reports_go_to_the_side_table_and_replayed_batches_count_once(spark, folder, deliver, crash):
     job = HourlyTrips(spark, folder)
     stream = deliver("trips", [trip(1), trip(2, received_at=LATE), trip(3, pickup_at=LATE)])
